@@ -28,6 +28,16 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(sizes)
 
 
+def _with_salt(rows: DataFrame, salts: int | str) -> DataFrame:
+    """Add a `_salt` drawn from the row's plain values, so that a retried task gives it the same one."""
+    plain = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return rows.selectExpr("*", f"int(pmod(xxhash64({plain}), {salts})) AS _salt")
+
+
+def _for_each_salt(table: DataFrame, salts: int | str) -> DataFrame:
+    return table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, computed once and measured.
@@ -52,8 +62,7 @@ class Lookup:
         if self.is_small:
             table, strategy = self.table, "broadcast"
         else:
-            rows = rows.selectExpr("*", f"int(pmod(xxhash64(*), {LOOKUP_SALTS})) AS _salt")
-            table = self.table.selectExpr("*", f"explode(sequence(0, {LOOKUP_SALTS - 1})) AS _salt")
+            rows, table = _with_salt(rows, LOOKUP_SALTS), _for_each_salt(self.table, LOOKUP_SALTS)
             on, strategy = [*on, "_salt"], "merge"
         keys = {key: f"_lookup_{key}" for key in on}
         condition = " AND ".join([*(f"{key} = {twin}" for key, twin in keys.items()), f"({where})"])
@@ -76,6 +85,4 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = f"if({key} IN ({', '.join(f'{hot}L' for hot in hot_keys)}), {partitions}, 1)" if hot_keys else "1"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _with_salt(rows, salts).join(_for_each_salt(table, salts), [*on, "_salt"], how).drop("_salt")

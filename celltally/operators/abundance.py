@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup, join_lookup
 from celltally.core.scratch import checkpoint, checkpoint_and_measure, store
-from celltally.functions.alignments import blocks, gaps, total_length
+from celltally.functions.alignments import SUPPLEMENTARY, blocks, gaps, has_flag, total_length
 from celltally.operators.annotation import exon_index
-from celltally.operators.fragments import FRAGMENT, IS_PLACEMENT, with_blocks, with_records
+from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, with_blocks, with_records
 from celltally.operators.intervals import IntervalIndex
 from celltally.sources.refflat import INTRONS
 
@@ -66,18 +66,17 @@ def _iterate_by_joins(classes: DataFrame, iterations: int) -> DataFrame:
     return totals.join(weights, keys)
 
 
-def share_fragments(fits: DataFrame, iterations: int = ITERATIONS, task_limit: int = MAX_MEMBERS_PER_TASK) -> DataFrame:
+def share_fragments(fragments: DataFrame, iterations: int = ITERATIONS, task_limit: int = MAX_MEMBERS_PER_TASK) -> DataFrame:
     """Each sample's `expected` fragments per `target`, with its sole_fragments and shared_fragments.
 
-    `fits` pairs fragments with the (target, length) that they may come from. All targets start
+    Each of `fragments` has `candidates`, the (target, length) that it may come from. All targets start
     at weight 1. An iteration splits each fragment in proportion to weight over length, and sets
     each weight to the total received. A sample whose classes have at most `task_limit` members
     is iterated in one task, and a larger one by joins; the results agree.
     """
-    candidates = summarize(fits, FRAGMENT, candidates="sort_array(collect_set(struct(target, length)))")
-    classes, measured = checkpoint_and_measure(
-        summarize(candidates, ["sample_name", "candidates"], fragments="count(*)"), members="sum(size(candidates))"
-    )
+    classes = summarize(derive(fragments, candidates="sort_array(candidates)"), ["sample_name", "candidates"], fragments="count(*)")
+    classes, measured = checkpoint_and_measure(classes, members="sum(size(candidates))")
+    classes = classes.where("size(candidates) > 0")
     if (measured["members"] or 0) > task_limit:
         sizes = summarize(classes, ["sample_name"], members="sum(size(candidates))")
         large = Lookup.of(sizes.where(f"members > {task_limit}"))
@@ -89,18 +88,21 @@ def share_fragments(fits: DataFrame, iterations: int = ITERATIONS, task_limit: i
 
 
 def touched_genes(records: DataFrame, exons: DataFrame) -> DataFrame:
-    """Placements, secondary ones included, once for every exon they overlap, with its `gene`."""
-    return exon_index(exons).join(with_blocks(records.where(IS_PLACEMENT)))
+    """One row per fragment with `genes1` and `genes2`: the genes under any placement of each mate."""
+    hits = exon_index(exons).join(with_blocks(records.where(f"NOT {has_flag(SUPPLEMENTARY)}")), "left")
+    genes = {f"genes{mate}": f"collect_set(if(mate = {mate}, gene, NULL))" for mate in (1, 2)}
+    return summarize(hits, FRAGMENT, has_primary=f"max({MAY_BE_PRIMARY})", **genes).where("has_primary")
 
 
 def rescue_multimappers(records: DataFrame, exons: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Share multi-mapped and ambiguous fragments among their genes instead of discarding them."""
-    fits = touched_genes(records, exons).selectExpr(*FRAGMENT, "gene AS target", "1L AS length")
-    return share_fragments(fits, iterations).withColumnRenamed("target", "gene")
+    candidates = "transform(array_union(genes1, genes2), gene -> struct(gene AS target, 1L AS length))"
+    shares = share_fragments(derive(touched_genes(records, exons), candidates=candidates), iterations)
+    return shares.withColumnRenamed("target", "gene")
 
 
 def fitting_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Pair unique fragments with the (line_no, length) of each transcript that explains them.
+    """The unique fragments that fit any transcript, with those as `candidates`, named by `line_no`.
 
     A transcript explains a block's positions that lie in its exons, and a gap's positions if the
     gap is one of its introns. It fits if that adds up to all of the fragment's positions.
@@ -120,14 +122,14 @@ def fitting_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFra
     alike = "is_gap = is_intron AND (is_gap = 0 OR (start_pos = feature_start AND end_pos = feature_end))"
     hits = IntervalIndex.of(parts).join(spans, where=alike)
     explained = summarize(hits, [*FRAGMENT, "positions", "line_no", "length"], explained="sum(overlap)")
-    return explained.where("explained = positions").select(*FRAGMENT, "line_no", "length")
+    candidates = "collect_list(struct(string(line_no) AS target, length))"
+    return summarize(explained.where("explained = positions"), FRAGMENT, candidates=candidates)
 
 
 def estimate_isoforms(fragments: DataFrame, transcripts: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each sample's `fitting_fragments` and `expected` fragments per transcript that any fit."""
     transcripts = checkpoint(transcripts)
-    fits = derive(fitting_transcripts(fragments, transcripts), target="string(line_no)")
-    shares = derive(share_fragments(fits, iterations), line_no="bigint(target)")
+    shares = derive(share_fragments(fitting_transcripts(fragments, transcripts), iterations), line_no="bigint(target)")
     return join_lookup(shares, transcripts.select("line_no", "gene", "transcript"), ["line_no"]).selectExpr(
         "sample_name", "line_no", "gene", "transcript", "sole_fragments + shared_fragments AS fitting_fragments", "expected"
     )

@@ -133,7 +133,7 @@ def assemble_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFr
         length="aggregate(zip_with(starts, ends, (low, high) -> high - low + 1), 0L, (total, size) -> total + size)",
     )
     models = with_position(models, ["contig", "starts", "ends", "strand", "gene", "known_transcript"], "line_no")
-    shares = share_fragments(derive(fitting_transcripts(fragments, models), target="string(line_no)"))
+    shares = share_fragments(fitting_transcripts(fragments, models))
     pooled = summarize(derive(shares, line_no="bigint(target)"), ["line_no"], samples="count(*)", fragments="sum(expected)")
     found, measured = checkpoint_and_measure(join_lookup(pooled, models, ["line_no"]), rate="sum(fragments / length)")
     return found.selectExpr(

@@ -11,7 +11,6 @@ from celltally.functions.alignments import SECONDARY, SUPPLEMENTARY, blocks, gap
 FRAGMENT = ["read_id", "sample_name"]
 RECORD_FIELDS = ("mate", "flag", "contig", "pos", "mapq", "cigar", "nh", "read_len")
 MAY_BE_PRIMARY = f"NOT {has_flag(SECONDARY | SUPPLEMENTARY)}"
-IS_PLACEMENT = f"pos IS NOT NULL AND NOT {has_flag(SUPPLEMENTARY)}"
 
 
 def mark_primary(records: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from celltally.core.graphs import connected_components
 from celltally.core.joins import join_lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.abundance import touched_genes
-from celltally.operators.fragments import FRAGMENT
 
 
 def group_confusable_genes(records: DataFrame, exons: DataFrame) -> DataFrame:
@@ -18,8 +17,8 @@ def group_confusable_genes(records: DataFrame, exons: DataFrame) -> DataFrame:
     Genes are linked if one mate's placements touch both, and a group is all that links connect.
     Linking each of a mate's genes to its first one is enough, so no pairs are listed.
     """
-    mates = summarize(touched_genes(records, exons), [*FRAGMENT, "mate"], genes="sort_array(collect_set(gene))")
-    gene_sets = checkpoint(summarize(mates, ["genes"], mates="count(*)"))
+    mates = touched_genes(records, exons).selectExpr("explode(array(sort_array(genes1), sort_array(genes2))) AS genes")
+    gene_sets = checkpoint(summarize(mates.where("size(genes) > 0"), ["genes"], mates="count(*)"))
     roots = connected_components(gene_sets.selectExpr("genes[0] AS a", "explode(genes) AS b"))
     facts = union_all(
         [exons.select("gene"), roots.selectExpr("node AS gene", "root"), gene_sets.selectExpr("genes[0] AS gene", "mates")]
