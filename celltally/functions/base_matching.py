@@ -64,7 +64,8 @@ def best_split(seq: str, strand: str, left: str, right: str, split: str, anchor:
             cost[:, 1:] = 2 * (wrong_before.view(np.int8) - wrong_after.view(np.int8))
             np.cumsum(cost, axis=1, out=cost)
             cost += ~(
-                starts_with(before, b"GT") & ends_with(after, b"AG") | starts_with(before, b"CT") & ends_with(after, b"AC")
+                starts_with(before, b"GT") & ends_with(after, b"AG")
+                | starts_with(before, b"CT") & ends_with(after, b"AC")
             )
 
             place, last, fixed = np.arange(width + 1), lengths[rows, None] - anchor, given[rows, None]
@@ -72,7 +73,11 @@ def best_split(seq: str, strand: str, left: str, right: str, split: str, anchor:
             free = (fixed < 0) & anchored[:, None] & (place >= anchor) & (place <= last)
             cost[~(free | (place == fixed))] = impossible
             best_cost[rows], best_place[rows] = cost.min(axis=1), cost.argmin(axis=1)
-        fields = [pa.array(best_cost // 2, mask=best_cost == impossible), pa.array(best_place), pa.array(best_cost % 2 == 0)]
+        fields = [
+            pa.array(best_cost // 2, mask=best_cost == impossible), pa.array(best_place), pa.array(best_cost % 2 == 0)
+        ]
         return pa.StructArray.from_arrays(fields, ["mismatches", "split", "canonical"])
 
-    return arrow_call(search, "struct<mismatches: int, split: int, canonical: boolean>", seq, strand, left, right, split)
+    return arrow_call(
+        search, "struct<mismatches: int, split: int, canonical: boolean>", seq, strand, left, right, split
+    )

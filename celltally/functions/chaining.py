@@ -54,7 +54,9 @@ def _indel_moves(key: np.ndarray, min_intron: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(lower + upper), np.concatenate(upper + lower)
 
 
-def _best_paths(found: _Diagonals, known: np.ndarray, min_intron: int, max_intron: int) -> tuple[np.ndarray, np.ndarray]:
+def _best_paths(
+    found: _Diagonals, known: np.ndarray, min_intron: int, max_intron: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per read position and diagonal, the best score of a path that ends there and its previous diagonal.
 
     An option is packed as score * size + source, so that a plain maximum picks both. Source 0
@@ -93,7 +95,9 @@ def _best_paths(found: _Diagonals, known: np.ndarray, min_intron: int, max_intro
     return score, came_from - 1
 
 
-def _describe(found: _Diagonals, came_from: np.ndarray, diagonal: int, last: int, min_intron: int) -> tuple[int, str, int]:
+def _describe(
+    found: _Diagonals, came_from: np.ndarray, diagonal: int, last: int, min_intron: int
+) -> tuple[int, str, int]:
     """Follow a path back from its last base, giving its position, CIGAR and mismatches."""
     operations, mismatches = [(found.length[diagonal] - 1 - last, "S")], 0
     while True:

@@ -55,18 +55,24 @@ def _iterate_in_tasks(classes: DataFrame, iterations: int) -> DataFrame:
 def _iterate_by_joins(classes: DataFrame, iterations: int) -> DataFrame:
     """Solve samples of any size, with one join and one stored table of weights per iteration."""
     numbered = store(classes.selectExpr("*", "monotonically_increasing_id() AS class_id"))
-    members = numbered.selectExpr("sample_name", "class_id", "fragments", "size(candidates) = 1 AS sole", "inline(candidates)")
+    members = numbered.selectExpr(
+        "sample_name", "class_id", "fragments", "size(candidates) = 1 AS sole", "inline(candidates)"
+    )
     keys = ["sample_name", "target"]
     weights = derive(members.select(*keys).distinct(), expected="1D")
     for _ in range(iterations):
         pulled = derive(members.join(weights, keys), pull="expected / length")
         shared = derive(pulled, received="fragments * (pull / sum(pull) OVER (PARTITION BY class_id))")
         weights = store(summarize(shared, keys, expected="sum(received)"))
-    totals = summarize(members, keys, sole_fragments="sum(if(sole, fragments, 0))", shared_fragments="sum(if(sole, 0, fragments))")
+    totals = summarize(
+        members, keys, sole_fragments="sum(if(sole, fragments, 0))", shared_fragments="sum(if(sole, 0, fragments))"
+    )
     return totals.join(weights, keys)
 
 
-def share_fragments(fragments: DataFrame, iterations: int = ITERATIONS, task_limit: int = MAX_MEMBERS_PER_TASK) -> DataFrame:
+def share_fragments(
+    fragments: DataFrame, iterations: int = ITERATIONS, task_limit: int = MAX_MEMBERS_PER_TASK
+) -> DataFrame:
     """Each sample's `expected` fragments per `target`, with its sole_fragments and shared_fragments.
 
     Each of `fragments` has `candidates`, the (target, length) that it may come from. All targets start
@@ -74,7 +80,9 @@ def share_fragments(fragments: DataFrame, iterations: int = ITERATIONS, task_lim
     each weight to the total received. A sample whose classes have at most `task_limit` members
     is iterated in one task, and a larger one by joins; the results agree.
     """
-    classes = summarize(derive(fragments, candidates="sort_array(candidates)"), ["sample_name", "candidates"], fragments="count(*)")
+    classes = summarize(
+        derive(fragments, candidates="sort_array(candidates)"), ["sample_name", "candidates"], fragments="count(*)"
+    )
     classes, measured = checkpoint_and_measure(classes, members="sum(size(candidates))")
     classes = classes.where("size(candidates) > 0")
     if (measured["members"] or 0) > task_limit:
@@ -107,11 +115,9 @@ def fitting_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFra
     A transcript explains a block's positions that lie in its exons, and a gap's positions if the
     gap is one of its introns. It fits if that adds up to all of the fragment's positions.
     """
+    exons = "transform(exons, exon -> struct(exon.start_pos, exon.end_pos))"
     parts = transcripts.selectExpr(
-        "contig",
-        "line_no",
-        "length",
-        f"posexplode(array(transform(exons, exon -> struct(exon.start_pos, exon.end_pos)), {INTRONS})) AS (is_intron, spans)",
+        "contig", "line_no", "length", f"posexplode(array({exons}, {INTRONS})) AS (is_intron, spans)"
     ).selectExpr("* EXCEPT (spans)", "inline(spans)")
     positions = " + ".join(f"coalesce({total_length('MN=X', f'mate{mate}.cigar')}, 0)" for mate in (1, 2))
     spans = (
@@ -131,5 +137,10 @@ def estimate_isoforms(fragments: DataFrame, transcripts: DataFrame, iterations:
     transcripts = checkpoint(transcripts)
     shares = derive(share_fragments(fitting_transcripts(fragments, transcripts), iterations), line_no="bigint(target)")
     return join_lookup(shares, transcripts.select("line_no", "gene", "transcript"), ["line_no"]).selectExpr(
-        "sample_name", "line_no", "gene", "transcript", "sole_fragments + shared_fragments AS fitting_fragments", "expected"
+        "sample_name",
+        "line_no",
+        "gene",
+        "transcript",
+        "sole_fragments + shared_fragments AS fitting_fragments",
+        "expected",
     )

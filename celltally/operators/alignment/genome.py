@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive, summarize, union_all
 from celltally.core.scratch import checkpoint
 from celltally.functions.base_matching import best_split
 from celltally.functions.reads import reverse_complement
@@ -24,7 +24,9 @@ def junction_words(introns: DataFrame, genome: Tiles) -> DataFrame:
     flanked = derive(introns, origin=f"greatest(first_pos - {SEED - 1}, 1)")
     flanked = genome.with_bases(flanked, "origin", "first_pos - origin", "before")
     flanked = genome.with_bases(flanked, "last_pos + 1", str(SEED - 1), "after")
-    joined = flanked.selectExpr("contig", "origin", "string(concat(before, after)) AS bases").where(f"length(bases) >= {SEED}")
+    joined = flanked.selectExpr("contig", "origin", "string(concat(before, after)) AS bases").where(
+        f"length(bases) >= {SEED}"
+    )
     words = hash_words(joined, "bases", f"explode(sequence(0, length(bases) - {SEED})) AS offset")
     return words.selectExpr("contig", "origin + offset AS pos", "ahead", "word", "side")
 
@@ -32,15 +34,17 @@ def junction_words(introns: DataFrame, genome: Tiles) -> DataFrame:
 def splice_sites(introns: DataFrame) -> IntervalIndex:
     """Both ends of each intron. A read that lines up after the intron starts `shift` positions earlier."""
     gap = "last_pos - first_pos + 1"
-    ends = introns.selectExpr("contig", f"{gap} AS gap", f"stack(2, first_pos, 0L, last_pos + 1, {gap}) AS (start_pos, shift)")
+    ends = introns.selectExpr(
+        "contig", f"{gap} AS gap", f"stack(2, first_pos, 0L, last_pos + 1, {gap}) AS (start_pos, shift)"
+    )
     return IntervalIndex.of(derive(ends, end_pos="start_pos"))
 
 
-def across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overhang: int) -> DataFrame:
+def _across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overhang: int) -> DataFrame:
     """A candidate for each known intron that begins or ends within a read's diagonal."""
     inner = derive(diagonals, start_pos=f"start + {min_overhang}", end_pos=f"start + {READ_LENGTH} - {min_overhang}")
     return sites.join(inner).selectExpr(
-        "seq", "contig", "start - shift AS pos", "strand", "gap", "int(feature_start - start) AS split"
+        "seq", "contig", "start - shift AS pos", "strand", "gap", "int(feature_start - start) AS split", "to_beat"
     )
 
 
@@ -57,6 +61,7 @@ def _across_new_introns(diagonals: DataFrame, index: SeedIndex, settings: Aligne
         "contig",
         "strand",
         "start",
+        "to_beat",
         f"if({at_head}, 1, -1) AS direction",
         f"start + if({at_head}, {READ_LENGTH} - {SEED}, 0) AS without_gap",
         f"xxhash64(binary(if(strand = '+', {other_end}, {reverse_complement(other_end)}))) AS ahead",
@@ -69,24 +74,27 @@ def _across_new_introns(diagonals: DataFrame, index: SeedIndex, settings: Aligne
         .join(places.hint("merge"), ["ahead", "contig", "band"])
         .selectExpr("*", "direction * (found_at - without_gap) AS gap")
         .where(f"gap BETWEEN {settings.min_intron} AND {settings.max_intron}")
-        .selectExpr("seq", "contig", "if(direction = 1, start, start - gap) AS pos", "strand", "gap", "int(NULL) AS split")
+        .selectExpr("*", "if(direction = 1, start, start - gap) AS pos")
+        .selectExpr(*_LOCUS, "int(NULL) AS split", "to_beat")
     )
 
 
 def _verify_gapped(candidates: DataFrame, genome: Tiles) -> DataFrame:
+    """The candidates with fewer mismatches than `to_beat`, each with how its `intron` ranks."""
     beside = genome.with_bases(candidates, "pos", READ_LENGTH, "before")
     beside = genome.with_bases(beside, "pos + gap", READ_LENGTH, "after")
     inside = beside.where(f"before IS NOT NULL AND length(after) = {READ_LENGTH}")
-    return inside.withColumn("best", best_split("seq", "strand", "before", "after", "split", SEED)).selectExpr(
+    scored = inside.withColumn("best", best_split("seq", "strand", "before", "after", "split", SEED))
+    return scored.where("best.mismatches < to_beat").selectExpr(
         *_LOCUS,
         "best.mismatches",
         "struct(split IS NULL AS is_new, NOT (best.canonical AND gap >= 4) AS is_unusual, best.split) AS intron",
     )
 
 
-def _best_loci(hits: DataFrame, settings: AlignerSettings) -> DataFrame:
+def _best_loci(hits: DataFrame) -> DataFrame:
     """Fewest mismatches, then no gap; at one locus a known intron, then a canonical one, then the leftmost."""
-    best = keep_best(hits.where(f"mismatches <= {mismatch_budget(settings.max_mismatches)}"), "mismatches, gap > 0")
+    best = keep_best(hits, "mismatches, gap > 0")
     return summarize(best, _LOCUS, mismatches="min(mismatches)", split="min(intron).split")
 
 
@@ -117,21 +125,23 @@ def place_on_genome(
     genome = index.tiles.reaching(mates.longest)
     seeds = index.rarest_seeds(mates.sequences(), settings.max_mismatches)
     diagonals = verify(index.diagonals(seeds, index.words.unionByName(junction_words(introns, genome))), genome)
-    diagonals = derive(diagonals, settled="min(mismatches) OVER (PARTITION BY seq) = 0")
-    diagonals = checkpoint(diagonals.where("mismatches = 0 OR NOT settled"))
-    unsettled = diagonals.where("NOT settled").drop("settled", "mismatches")
+    too_many = f"{mismatch_budget(settings.max_mismatches)} + 1"
+    diagonals = derive(diagonals, to_beat=f"least(min(mismatches) OVER (PARTITION BY seq), {too_many})")
+    diagonals = checkpoint(diagonals.where("mismatches = 0 OR to_beat > 0"))
+    unsettled = diagonals.where("to_beat > 0").drop("mismatches")
 
-    candidates = across_known_introns(unsettled, splice_sites(introns), settings.min_overhang)
+    candidates = _across_known_introns(unsettled, splice_sites(introns), settings.min_overhang)
     candidates = candidates.unionByName(_across_new_introns(unsettled, index, settings))
-    contiguous = diagonals.selectExpr("seq", "contig", "start AS pos", "strand", "0L AS gap", "mismatches")
-    hits = _verify_gapped(candidates, genome).unionByName(contiguous, allowMissingColumns=True)
+    contiguous = derive(diagonals.where(f"mismatches = to_beat AND to_beat < {too_many}"), pos="start", gap="0L")
+    hits = union_all([_verify_gapped(candidates, genome), contiguous.select(*_LOCUS, "mismatches")])
 
     if two_pass:
-        hits = checkpoint(hits.where(f"mismatches <= {settings.max_mismatches}"))
-        discovered = checkpoint(_discover_introns(_best_loci(hits, settings), mates, introns))
-        unsettled = unsettled.unionByName(index.diagonals(seeds, junction_words(discovered, genome)))
-        candidates = across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
+        hits = checkpoint(hits)
+        discovered = checkpoint(_discover_introns(_best_loci(hits), mates, introns))
+        spanning = index.diagonals(seeds, junction_words(discovered, genome))
+        unsettled = unsettled.unionByName(derive(spanning, to_beat=too_many))
+        candidates = _across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
         hits = hits.unionByName(_verify_gapped(candidates, genome))
 
     cigar = f"if(gap = 0, concat({READ_LENGTH}, 'M'), concat(split, 'M', gap, 'N', {READ_LENGTH} - split, 'M'))"
-    return gather_placements(derive(_best_loci(hits, settings), cigar=cigar), settings.max_loci)
+    return gather_placements(derive(_best_loci(hits), cigar=cigar), settings.max_loci)

@@ -67,7 +67,9 @@ def gather_placements(hits: DataFrame, max_loci: int, *details: str) -> DataFram
     """Each `seq` with its sorted `placements`. Of more than `max_loci`, one extra is kept to show it."""
     placement = f"struct({', '.join(['contig', 'pos', 'strand', 'cigar', 'mismatches', *details])})"
     numbered = derive(hits, _hit="row_number() OVER (PARTITION BY seq ORDER BY contig, pos, strand, cigar)")
-    return summarize(numbered.where(f"_hit <= {max_loci + 1}"), ["seq"], placements=f"sort_array(collect_list({placement}))")
+    return summarize(
+        numbered.where(f"_hit <= {max_loci + 1}"), ["seq"], placements=f"sort_array(collect_list({placement}))"
+    )
 
 
 def list_hits(mates: DataFrame, max_loci: int) -> DataFrame:

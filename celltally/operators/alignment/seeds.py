@@ -41,7 +41,11 @@ def seed_table(genome: Tiles, k: int = SEED, max_occurrences: int = 50) -> DataF
     tiles = spread(genome.lookup.table).where(f"length(tile_bases) >= {k}")
     words = (
         tiles.selectExpr("*", _word_offsets(genome, k))
-        .selectExpr("contig", f"tile * {genome.step} + offset + 1 AS pos", f"string(substr(tile_bases, offset + 1, {k})) AS kmer")
+        .selectExpr(
+            "contig",
+            f"tile * {genome.step} + offset + 1 AS pos",
+            f"string(substr(tile_bases, offset + 1, {k})) AS kmer",
+        )
         .where("NOT contains(kmer, 'N')")
     )
     frequent = summarize(words, ["kmer"], seen="count(*)").where(f"seen > {max_occurrences}")

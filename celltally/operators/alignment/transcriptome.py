@@ -29,7 +29,8 @@ def _project(hits: DataFrame, transcripts: DataFrame) -> DataFrame:
         "seq", "strand", "mismatches", "contig AS line_no", "start - 1 AS low", f"start - 1 + {READ_LENGTH} AS high"
     )
     crossing = derive_once(
-        join_lookup(stretches, models, ["line_no"]), crossed="filter(skips, skip -> skip.offset > low AND skip.offset < high)"
+        join_lookup(stretches, models, ["line_no"]),
+        crossed="filter(skips, skip -> skip.offset > low AND skip.offset < high)",
     )
     return crossing.selectExpr(
         "seq",
@@ -37,7 +38,8 @@ def _project(hits: DataFrame, transcripts: DataFrame) -> DataFrame:
         "aggregate(skips, origin + low, (pos, skip) -> pos + if(skip.offset <= low, skip.gap, 0)) AS pos",
         "strand",
         """concat_ws('',
-            transform(crossed, (skip, i) -> concat(skip.offset - coalesce(get(crossed, i - 1).offset, low), 'M', skip.gap, 'N')),
+            transform(crossed, (skip, i) ->
+                concat(skip.offset - coalesce(get(crossed, i - 1).offset, low), 'M', skip.gap, 'N')),
             concat(high - coalesce(try_element_at(crossed, -1).offset, low), 'M')) AS cigar""",
         "mismatches",
     )

@@ -13,7 +13,9 @@ from celltally.operators.intervals import IntervalIndex, merge_intervals
 
 def exon_index(exons: DataFrame) -> IntervalIndex:
     """The distinct exons, each with its `gene` and `gene_strand`."""
-    return IntervalIndex.of(exons.selectExpr("contig", "start_pos", "end_pos", "gene", "strand AS gene_strand").distinct())
+    return IntervalIndex.of(
+        exons.selectExpr("contig", "start_pos", "end_pos", "gene", "strand AS gene_strand").distinct()
+    )
 
 
 def gene_segments(exons: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -33,6 +35,14 @@ def gene_segments(exons: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return pieces.selectExpr("contig", *keys, "start_pos", "gene", f"{end} AS end_pos")
 
 
+def segment_index(exons: DataFrame, stranded: bool = True) -> IntervalIndex:
+    """Stretches with their set of `genes`, disjoint on each `gene_strand` or else regardless of strand."""
+    strands = "if(strand = '.', array('+', '-'), array(strand))" if stranded else "array('.')"
+    segments = gene_segments(exons.selectExpr("*", f"explode({strands}) AS gene_strand"), ["gene_strand"])
+    keys = ["contig", "gene_strand", "start_pos", "end_pos"]
+    return IntervalIndex.of(summarize(segments, keys, genes="sort_array(collect_list(gene))"))
+
+
 def flatten_annotation(exons: DataFrame) -> DataFrame:
     """The `gene_segments` with `gene_count`; reads are ambiguous where it is above 1."""
     return derive(gene_segments(exons), gene_count="int(count(*) OVER (PARTITION BY contig, start_pos))")

@@ -75,7 +75,9 @@ def _grow_isoforms(locus: pd.DataFrame) -> pd.DataFrame:
     explained, models = locus["explained"].to_numpy(copy=True), []
     for seed in locus.index:
         if not explained[seed]:
-            chain = [*_extend(seed, -last, -first, -low, support)[::-1], seed, *_extend(seed, first, last, high, support)]
+            chain = [
+                *_extend(seed, -last, -first, -low, support)[::-1], seed, *_extend(seed, first, last, high, support)
+            ]
             explained[chain] = True
             named = locus.loc[sorted(chain)].dropna(subset="gene")
             strand, gene = named.iloc[0][["strand", "gene"]] if len(named) else (".", None)
@@ -84,44 +86,71 @@ def _grow_isoforms(locus: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(models, columns=["contig", "strand", "gene", "starts", "ends"])
 
 
+def _annotate(seen: DataFrame, introns: DataFrame) -> DataFrame:
+    """The known or well-supported junctions, with the `gene` and `strand` of a known splice site they use.
+
+    A junction is `explained` if it needs no isoform of its own.
+    """
+    junctions = seen.join(summarize(introns, JUNCTION, in_guide="max(is_guide)"), JUNCTION, "left")
+    for site in ("first_pos", "last_pos"):
+        owners = summarize(introns, ["contig", site], **{f"{site}_owner": "min(struct(gene, strand))"})
+        junctions = junctions.join(owners, ["contig", site], "left")
+    weak = f"support < {MIN_JUNCTION_FRAGMENTS}"
+    usable = derive(
+        junctions.where(f"in_guide IS NOT NULL OR NOT {weak}"), owner="coalesce(first_pos_owner, last_pos_owner)"
+    )
+    return usable.selectExpr(*JUNCTION, "support", "owner.*", f"coalesce(in_guide, false) OR {weak} AS explained")
+
+
+def _new_isoforms(junctions: DataFrame, depth: DataFrame) -> DataFrame:
+    """Grow isoforms locus by locus. A task sees only a locus's distinct junctions, never its reads."""
+    junctions = checkpoint(_with_reach(junctions, depth))
+    loci = IntervalIndex.of(_islands(junctions)).join(junctions)
+    wanting = derive(
+        loci, all_explained="min(explained) OVER (PARTITION BY contig, feature_start)"
+    ).where("NOT all_explained")
+    return wanting.groupBy("contig", "feature_start").applyInPandas(_grow_isoforms, _MODEL_SCHEMA)
+
+
+def _single_exons(covered: DataFrame, models: DataFrame) -> DataFrame:
+    """The long `covered` stretches that touch no exon of `models`."""
+    exons = IntervalIndex.of(models.selectExpr("contig", "inline(arrays_zip(starts, ends)) AS (start_pos, end_pos)"))
+    long_enough = covered.where(f"end_pos - start_pos + 1 >= {MIN_SINGLE_EXON_LENGTH}")
+    apart = summarize(exons.join(long_enough, "left"), covered.columns, shared="count(overlap)").where("shared = 0")
+    return apart.selectExpr("contig", "'.' AS strand", "array(start_pos) AS starts", "array(end_pos) AS ends")
+
+
 def assemble_models(fragments: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Transcript models (contig, strand, gene, known_transcript, starts, ends); both inputs are read often."""
+    """Transcript models (contig, strand, gene, known_transcript, starts, ends). `fragments` is read twice."""
+    spark, crossed = fragments.sparkSession, junction_support(fragments.where("is_unique"))
     seen, depth = concurrently(
-        fragments.sparkSession,
-        lambda: checkpoint(junction_support(fragments.where("is_unique")).selectExpr(*JUNCTION, "unique_fragments AS support")),
+        spark,
+        lambda: checkpoint(crossed.selectExpr(*JUNCTION, "unique_fragments AS support")),
         lambda: checkpoint(coverage_depth(fragments)),
     )
-    introns = transcripts.selectExpr("*", f"inline_outer({INTRONS}) AS (first_pos, last_pos)").join(seen, JUNCTION, "left")
-    introns = checkpoint(derive(introns, guides="min(first_pos IS NULL OR support IS NOT NULL) OVER (PARTITION BY line_no)"))
-    guides = introns.where("guides").selectExpr(
-        "contig", "strand", "gene", "transcript AS known_transcript", "exons.start_pos AS starts", "exons.end_pos AS ends"
-    )
-
-    named = summarize(introns, JUNCTION, explained="max(guides)", source="min(struct(gene, strand))")
-    junctions = (
-        seen.join(named, JUNCTION, "left")
-        .where(f"support >= {MIN_JUNCTION_FRAGMENTS} OR source IS NOT NULL")
-        .selectExpr(*JUNCTION, "support", "source.*", f"explained <=> true OR support < {MIN_JUNCTION_FRAGMENTS} AS explained")
+    introns = transcripts.selectExpr("*", f"inline_outer({INTRONS}) AS (first_pos, last_pos)")
+    all_seen = "min(first_pos IS NULL OR support IS NOT NULL) OVER (PARTITION BY line_no)"
+    introns = checkpoint(derive(introns.join(seen, JUNCTION, "left"), is_guide=all_seen))
+    guides = introns.where("is_guide").selectExpr(
+        "contig",
+        "strand",
+        "gene",
+        "transcript AS known_transcript",
+        "exons.start_pos AS starts",
+        "exons.end_pos AS ends",
     )
-    junctions = checkpoint(_with_reach(junctions, depth))
-    loci, covered = concurrently(
-        fragments.sparkSession,
-        lambda: IntervalIndex.of(_islands(junctions)),
+    spliced, covered = concurrently(
+        spark,
+        lambda: checkpoint(union_all([guides.distinct(), _new_isoforms(_annotate(seen, introns), depth)])),
         lambda: checkpoint(_islands(depth.where(f"depth >= {MIN_SINGLE_EXON_DEPTH}"), MAX_COVERAGE_GAP)),
     )
-    isoforms = loci.join(junctions).groupBy("contig", "feature_start").applyInPandas(_grow_isoforms, _MODEL_SCHEMA)
-    spliced = checkpoint(union_all([guides.distinct(), isoforms]))
-
-    exons = IntervalIndex.of(spliced.selectExpr("contig", "inline(arrays_zip(starts, ends)) AS (start_pos, end_pos)"))
-    long_enough = covered.where(f"end_pos - start_pos + 1 >= {MIN_SINGLE_EXON_LENGTH}")
-    apart = summarize(exons.join(long_enough, "left"), covered.columns, shared="count(overlap)").where("shared = 0")
-    return union_all([spliced, apart.selectExpr("contig", "'.' AS strand", "array(start_pos) AS starts", "array(end_pos) AS ends")])
+    return union_all([spliced, _single_exons(covered, spliced)])
 
 
 def assemble_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The assembled transcripts that some fragment fits, with their abundance over all samples.
 
-    `known_transcript` is null for a new one, and `gene` too unless it shares an intron with a
+    `known_transcript` is null for a new one, and `gene` too unless it shares a splice site with a
     known one. `fragments` sums the samples' estimates, and `tpm` scales that by length.
     """
     fragments, transcripts = concurrently(
@@ -129,12 +158,14 @@ def assemble_transcripts(fragments: DataFrame, transcripts: DataFrame) -> DataFr
     )
     models = derive(
         assemble_models(fragments, transcripts),
-        exons="zip_with(starts, ends, (start_pos, end_pos) -> named_struct('start_pos', start_pos, 'end_pos', end_pos))",
+        exons="zip_with(starts, ends, (low, high) -> named_struct('start_pos', low, 'end_pos', high))",
         length="aggregate(zip_with(starts, ends, (low, high) -> high - low + 1), 0L, (total, size) -> total + size)",
     )
     models = with_position(models, ["contig", "starts", "ends", "strand", "gene", "known_transcript"], "line_no")
     shares = share_fragments(fitting_transcripts(fragments, models))
-    pooled = summarize(derive(shares, line_no="bigint(target)"), ["line_no"], samples="count(*)", fragments="sum(expected)")
+    pooled = summarize(
+        derive(shares, line_no="bigint(target)"), ["line_no"], samples="count(*)", fragments="sum(expected)"
+    )
     found, measured = checkpoint_and_measure(join_lookup(pooled, models, ["line_no"]), rate="sum(fragments / length)")
     return found.selectExpr(
         "concat('TX', line_no) AS transcript_id",

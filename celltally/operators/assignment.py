@@ -7,13 +7,15 @@ they keep the partitioning of `primary_fragments` and add no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import join_lookup
 from celltally.functions.alignments import first_mate_strand, total_length
-from celltally.operators.annotation import exon_index, gene_segments
+from celltally.operators.annotation import exon_index, segment_index
 from celltally.operators.fragments import FRAGMENT, with_blocks, with_records
 from celltally.operators.intervals import IntervalIndex
 from celltally.operators.measures import ASSIGNED_READS, sample_metrics
@@ -33,22 +35,12 @@ SET_MODES = {
     "intersection-nonempty": _IN_EVERY_SET,
 }
 
-# Each counter's metric names, with the status that each one counts.
-OVERLAP_METRICS = {ASSIGNED_READS: "assigned"} | {
-    f"QC_featureCount_unassigned_{status}": status
-    for status in ("ambiguity", "multimapping", "nofeatures", "unmapped", "mappingquality")
-}
-SET_METRICS = {
-    f"QC_HTSeq_{status}": status
-    for status in ("no_feature", "ambiguous", "too_low_aQual", "not_aligned", "alignment_not_unique")
-}
-
 GENE_BUCKETS = 64
 
 
-def _per_fragment(fragments: DataFrame, index: IntervalIndex, where: str, **aggregates: str) -> DataFrame:
+def _per_fragment(fragments: DataFrame, index: IntervalIndex, strandedness: str, **aggregates: str) -> DataFrame:
     """Add aggregates over the features that a fragment's blocks overlap."""
-    hits = index.join(with_blocks(with_records(fragments)), "left", f"is_unique AND {where}")
+    hits = index.join(with_blocks(with_records(fragments)), "left", f"is_unique AND {STRANDEDNESS[strandedness]}")
     carried = {name: f"first({name})" for name in fragments.columns if name not in FRAGMENT}
     return summarize(hits, FRAGMENT, **carried, **aggregates)
 
@@ -67,67 +59,103 @@ def _judge(rows: DataFrame, min_mapq: int, statuses: Sequence[str]) -> DataFrame
     return derive(judged, gene="if(status = 'assigned', get(candidates, 0), NULL)").drop("candidates")
 
 
-def assign_by_overlap(
-    fragments: DataFrame, exons: DataFrame, strandedness: str = "none", min_mapq: int = 0, min_overlap: int = 1
-) -> DataFrame:
-    """Add `status` and `gene`: the one gene with an exon that shares `min_overlap` bases with a block.
+@dataclass(frozen=True)
+class OverlapCounter:
+    """Assigns a fragment to the one gene with an exon that shares `min_overlap` bases with a block.
 
     Genes that both mates hit beat those that only one hits. The status is the first of unmapped,
     multimapping, mappingquality, nofeatures, ambiguity and assigned.
     """
-    hit = {f"genes{mate}": f"collect_set(if(mate = {mate}, gene, NULL))" for mate in (1, 2)}
-    where = f"{STRANDEDNESS[strandedness]} AND least(end_pos, feature_end) - greatest(start_pos, feature_start) + 1"
-    rows = _per_fragment(fragments, exon_index(exons), f"{where} >= {min_overlap}", **hit)
-    candidates = "if(arrays_overlap(genes1, genes2), array_intersect(genes1, genes2), concat(genes1, genes2))"
-    statuses = ("unmapped", "multimapping", "mappingquality", "nofeatures", "ambiguity")
-    return _judge(derive(rows, candidates=candidates).drop(*hit), min_mapq, statuses)
-
-
-def _gene_set_index(exons: DataFrame, stranded: bool, disjoint: bool) -> IntervalIndex:
-    """Stretches with their `genes` and `gene_strand`. Only the intersections need them disjoint."""
-    if not disjoint:
-        columns = ("contig", "start_pos", "end_pos", "array(gene) AS genes", "strand AS gene_strand")
-        return IntervalIndex.of(exons.selectExpr(*columns).distinct())
-    strands = "if(strand = '.', array('+', '-'), array(strand))" if stranded else "array('.')"
-    segments = gene_segments(exons.selectExpr("*", f"explode({strands}) AS gene_strand"), ["gene_strand"])
-    keys = ["contig", "gene_strand", "start_pos", "end_pos"]
-    return IntervalIndex.of(summarize(segments, keys, genes="sort_array(collect_list(gene))"))
-
-
-def assign_by_set_mode(
-    fragments: DataFrame,
-    exons: DataFrame,
-    modes: Sequence[str] = ("union",),
-    strandedness: str = "forward",
-    min_mapq: int = 10,
-) -> DataFrame:
-    """Add `set_mode`, `status` and `gene`, in one row for each of `modes`.
-
-    Every aligned base has the set of genes with an exon there. The candidates are the union of
-    these sets, their intersection (strict), or that of the non-empty ones. The status is the first
-    of not_aligned, alignment_not_unique, too_low_aQual, no_feature, ambiguous and assigned.
+
+    strandedness: str = "none"
+    min_mapq: int = 0
+    min_overlap: int = 1
+
+    failures: ClassVar[Sequence[str]] = ("unmapped", "multimapping", "mappingquality", "nofeatures", "ambiguity")
+
+    @property
+    def metrics(self) -> dict[str, str]:
+        """Its metrics' names, with the status that each counts."""
+        return {ASSIGNED_READS: "assigned"} | {f"QC_featureCount_unassigned_{name}": name for name in self.failures}
+
+    def index(self, exons: DataFrame) -> IntervalIndex:
+        """The annotation in the form that `assign` needs."""
+        return exon_index(exons)
+
+    def assign(self, fragments: DataFrame, index: IntervalIndex) -> DataFrame:
+        """Add `status` and `gene`."""
+        hit = {
+            f"genes{mate}": f"collect_set(if(mate = {mate} AND overlap >= {self.min_overlap}, gene, NULL))"
+            for mate in (1, 2)
+        }
+        rows = _per_fragment(fragments, index, self.strandedness, **hit)
+        candidates = "if(arrays_overlap(genes1, genes2), array_intersect(genes1, genes2), concat(genes1, genes2))"
+        return _judge(derive(rows, candidates=candidates).drop(*hit), self.min_mapq, self.failures)
+
+
+@dataclass(frozen=True)
+class SetCounter:
+    """Assigns a fragment by the set of genes that has an exon at each of its aligned bases.
+
+    The candidates are the union of these sets, their intersection (strict), or that of the
+    non-empty ones. The status is the first of not_aligned, alignment_not_unique, too_low_aQual,
+    no_feature, ambiguous and assigned.
     """
-    index = _gene_set_index(exons, stranded=strandedness != "none", disjoint=set(modes) != {"union"})
-    rows = _per_fragment(
-        fragments, index, STRANDEDNESS[strandedness], gene_sets="collect_set(genes)", annotated_bases="sum(overlap)"
+
+    modes: Sequence[str] = ("union",)
+    strandedness: str = "forward"
+    min_mapq: int = 10
+
+    failures: ClassVar[Sequence[str]] = (
+        "not_aligned", "alignment_not_unique", "too_low_aQual", "no_feature", "ambiguous"
     )
-    choices = ", ".join(f"struct('{mode}' AS set_mode, {SET_MODES[mode]} AS candidates)" for mode in modes)
-    rows = rows.selectExpr("* EXCEPT (gene_sets, annotated_bases)", f"inline(array({choices}))")
-    return _judge(rows, min_mapq, ("not_aligned", "alignment_not_unique", "too_low_aQual", "no_feature", "ambiguous"))
+
+    @property
+    def metrics(self) -> dict[str, str]:
+        """Its metrics' names, with the status that each counts."""
+        return {f"QC_HTSeq_{name}": name for name in self.failures}
+
+    @property
+    def intersects(self) -> bool:
+        """Whether a mode needs the exact set at each base. A union can do with overlapping exons."""
+        return set(self.modes) != {"union"}
+
+    def index(self, exons: DataFrame) -> IntervalIndex:
+        """The annotation in the form that `assign` needs."""
+        return segment_index(exons, stranded=self.strandedness != "none") if self.intersects else exon_index(exons)
+
+    def assign(self, fragments: DataFrame, index: IntervalIndex) -> DataFrame:
+        """Add `set_mode`, `status` and `gene`, in one row for each mode."""
+        sets = "collect_set(genes)" if self.intersects else "array(collect_set(gene))"
+        rows = _per_fragment(fragments, index, self.strandedness, gene_sets=sets, annotated_bases="sum(overlap)")
+        choices = ", ".join(f"struct('{mode}' AS set_mode, {SET_MODES[mode]} AS candidates)" for mode in self.modes)
+        rows = rows.selectExpr("* EXCEPT (gene_sets, annotated_bases)", f"inline(array({choices}))")
+        return _judge(rows, self.min_mapq, self.failures)
+
+
+Counter = OverlapCounter | SetCounter
+
+
+def assign(fragments: DataFrame, exons: DataFrame, counter: Counter = OverlapCounter()) -> DataFrame:
+    """Add each fragment's `status` and, if that is assigned, its `gene`."""
+    return counter.assign(fragments, counter.index(exons))
 
 
 def assign_by_both(fragments: DataFrame, exons: DataFrame) -> DataFrame:
     """Add both counters' default verdicts: overlap_status, overlap_gene, union_status and union_gene."""
-    first = assign_by_overlap(fragments, exons).withColumnsRenamed({"status": "overlap_status", "gene": "overlap_gene"})
-    return assign_by_set_mode(first, exons).withColumnsRenamed({"status": "union_status", "gene": "union_gene"})
+    index = exon_index(exons)
+    for name, counter in (("overlap", OverlapCounter()), ("union", SetCounter())):
+        verdict = {"status": f"{name}_status", "gene": f"{name}_gene"}
+        fragments = counter.assign(fragments, index).withColumnsRenamed(verdict)
+    return fragments
 
 
-def assignment_metrics(assigned: DataFrame, **metrics_by_column: dict[str, str]) -> DataFrame:
-    """Count each sample's fragments by status, as in `assignment_metrics(rows, status=SET_METRICS)`."""
+def assignment_metrics(assigned: DataFrame, **counter_by_column: Counter) -> DataFrame:
+    """Count each sample's fragments by status, as in `assignment_metrics(rows, status=counter)`."""
     tallies = {
         feature: f"count_if({column} = '{status}')"
-        for column, metrics in metrics_by_column.items()
-        for feature, status in metrics.items()
+        for column, counter in counter_by_column.items()
+        for feature, status in counter.metrics.items()
     }
     return sample_metrics(assigned, tallies)
 
@@ -167,4 +195,6 @@ def count_exons(fragments: DataFrame, exons: DataFrame) -> DataFrame:
     touched = index.join(with_blocks(with_records(fragments.where("is_unique")))).selectExpr(
         *FRAGMENT, "gene", "contig", "feature_start AS start_pos", "feature_end AS end_pos"
     )
-    return summarize(touched.distinct(), ["sample_name", "gene", "contig", "start_pos", "end_pos"], fragments="count(*)")
+    return summarize(
+        touched.distinct(), ["sample_name", "gene", "contig", "start_pos", "end_pos"], fragments="count(*)"
+    )

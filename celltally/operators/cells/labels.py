@@ -47,7 +47,11 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     A sample is in the test subset if any of its rows is held out, and in train otherwise.
     """
     samples = summarize(
-        labels, ["sample_name"], lowest=f"min({column})", highest=f"max({column})", subset="if(max(held_out), 'test', 'train')"
+        labels,
+        ["sample_name"],
+        lowest=f"min({column})",
+        highest=f"max({column})",
+        subset="if(max(held_out), 'test', 'train')",
     )
     return samples.where("lowest = highest").selectExpr("sample_name", f"lowest AS {column}", "subset")
 
@@ -69,14 +73,18 @@ def classify_cell_types(gene_counts: DataFrame, labels: DataFrame) -> Prediction
         "gene", "cell_type AS candidate", "level / sqrt(sum(level * level) OVER (PARTITION BY cell_type)) AS weight"
     )
     cell = ["sample_name", "subset", "cell_type"]
-    scores = summarize(Lookup.of(weights).join(levels, ["gene"], "left"), [*cell, "candidate"], score="sum(log_level * weight)")
+    scores = summarize(
+        Lookup.of(weights).join(levels, ["gene"], "left"), [*cell, "candidate"], score="sum(log_level * weight)"
+    )
     best = summarize(scores, cell, best="min(struct(-coalesce(score, 0), candidate)).candidate")
     predicted, tested = checkpoint_and_measure(
         best.withColumn("predicted_type", F.coalesce("best", F.lit(measured["first_type"]))),
         cells="count_if(subset = 'test')",
         accuracy="avg(if(subset = 'test', int(predicted_type <=> cell_type), NULL))",
     )
-    return Prediction(predicted.select("sample_name", "subset", "predicted_type"), "accuracy", tested["accuracy"], tested["cells"])
+    return Prediction(
+        predicted.select("sample_name", "subset", "predicted_type"), "accuracy", tested["accuracy"], tested["cells"]
+    )
 
 
 def predict_damaged_cells(measures: DataFrame, labels: DataFrame) -> Prediction:
@@ -91,12 +99,16 @@ def predict_damaged_cells(measures: DataFrame, labels: DataFrame) -> Prediction:
         for subset in ("train", "test")
         for name, test in (("damaged", "damaged"), ("intact", "NOT damaged"))
     }
-    samples, measured = checkpoint_and_measure(_with_labels(cell_figures(measures), labels, "damaged"), **means, **counts)
+    samples, measured = checkpoint_and_measure(
+        _with_labels(cell_figures(measures), labels, "damaged"), **means, **counts
+    )
     samples = derive(samples, label="double(damaged)")
 
     if measured["train_damaged"] and measured["train_intact"]:
         filled = [F.coalesce(F.expr(sql), F.lit(measured[mean] or 0.0)) for sql, mean in zip(DAMAGE_FEATURES, means)]
-        training = samples.where("subset = 'train'").select("label", array_to_vector(F.array(*filled)).alias("features"))
+        training = samples.where("subset = 'train'").select(
+            "label", array_to_vector(F.array(*filled)).alias("features")
+        )
         model = LogisticRegression(regParam=DAMAGE_REGULARISATION, tol=1e-4).fit(training)
         log_odds = sum((figure * float(weight) for figure, weight in zip(filled, model.coefficients)), model.intercept)
         scored = samples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
@@ -105,5 +117,9 @@ def predict_damaged_cells(measures: DataFrame, labels: DataFrame) -> Prediction:
 
     auc = None
     if measured["test_damaged"] and measured["test_intact"]:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scored.where("subset = 'test'"))
-    return Prediction(scored.select("sample_name", "subset", "risk"), "auc", auc, measured["test_damaged"] + measured["test_intact"])
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(
+            scored.where("subset = 'test'")
+        )
+    return Prediction(
+        scored.select("sample_name", "subset", "risk"), "auc", auc, measured["test_damaged"] + measured["test_intact"]
+    )

@@ -40,7 +40,9 @@ class _InvertedFile:
     def of(cls, profiles: Profiles, shard_size: int) -> _InvertedFile:
         lists = min(math.isqrt(profiles.cell_count), MAX_MODEL_VALUES // (profiles.gene_count + 1))
         centres = _unit_rows(refine_centres(profiles, profiles.first(lists, *RANDOM_ORDER)[1][None], CENTRE_PASSES))
-        sizes = profiles.total((lists,), lambda _, matrix: np.bincount((matrix @ centres.T).argmax(axis=1), minlength=lists))
+        sizes = profiles.total(
+            (lists,), lambda _, matrix: np.bincount((matrix @ centres.T).argmax(axis=1), minlength=lists)
+        )
         return cls(centres[sizes > 0], sizes[sizes > 0], np.ceil(sizes[sizes > 0] / shard_size).astype(np.int64))
 
     def closest_lists(self, matrix: np.ndarray) -> np.ndarray:
@@ -142,10 +144,14 @@ def nearest_cells(
     """
     count = min(count, profiles.cell_count - 1)
     if count < 1:
-        return profiles.cells.selectExpr("sample_name", "0 AS neighbour_no", "'' AS neighbour", "0D AS similarity").limit(0)
+        return profiles.cells.selectExpr(
+            "sample_name", "0 AS neighbour_no", "'' AS neighbour", "0D AS similarity"
+        ).limit(0)
     norm = "sqrt(aggregate(levels, 0D, (total, one) -> total + one.level * one.level))"
     scaled = "transform(levels, one -> struct(one.gene_no, one.level / norm AS level))"
-    unit = derive_once(profiles.cells, norm=norm).selectExpr("sample_name", f"{scaled} AS levels", "xxhash64(sample_name, 2) AS draw")
+    unit = derive_once(profiles.cells, norm=norm).selectExpr(
+        "sample_name", f"{scaled} AS levels", "xxhash64(sample_name, 2) AS draw"
+    )
     profiles = replace(profiles, cells=checkpoint(unit))
 
     index = _InvertedFile.of(profiles, shard_size)

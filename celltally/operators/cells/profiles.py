@@ -50,14 +50,18 @@ class Profiles:
         levels = checkpoint(normalize_cpm(gene_counts).select("sample_name", "gene", "log_level"))
         genes = with_position(levels.select("gene").distinct(), ["gene"], "position")
         numbered = join_lookup(levels.where("log_level > 0"), genes, ["gene"])
-        cells = summarize(numbered, ["sample_name"], levels="collect_list(struct(int(position - 1) AS gene_no, log_level AS level))")
+        cells = summarize(
+            numbered, ["sample_name"], levels="collect_list(struct(int(position - 1) AS gene_no, log_level AS level))"
+        )
         cells, measured = checkpoint_and_measure(cells, cell_count="count(*)")
         return cls(cells, measured["cell_count"], genes.count())
 
     def first(self, count: int, *order: str) -> tuple[list[str], np.ndarray]:
         """The names and profiles of the first `count` cells in the order of some SQL expressions."""
         self._check_size(count * self.gene_count)
-        ranked = self.cells.selectExpr("*", f"struct({', '.join(order)}) AS place").orderBy("place").limit(count).toArrow()
+        ranked = self.cells.selectExpr(
+            "*", f"struct({', '.join(order)}) AS place"
+        ).orderBy("place").limit(count).toArrow()
         blocks = [matrix for _, matrix in dense_blocks(ranked.to_batches(), self.gene_count)]
         return ranked["sample_name"].to_pylist(), np.vstack(blocks)
 

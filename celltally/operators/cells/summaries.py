@@ -94,11 +94,16 @@ def marker_genes(gene_counts: DataFrame, cell_types: DataFrame) -> DataFrame:
         found="struct(sum(n) AS cells, sum(tally) AS tally, sum(n * twice_rank) AS twice_ranks)",
     )
     genes = summarize(
-        sums, ["gene"], zeros=f"{all_cells} - sum(found.cells)", by_type="map_from_entries(collect_list(struct(cell_type, found)))"
+        sums,
+        ["gene"],
+        zeros=f"{all_cells} - sum(found.cells)",
+        by_type="map_from_entries(collect_list(struct(cell_type, found)))",
     )
     types = Lookup.of(derive(sizes, bucket=f"pmod(hash(cell_type), {buckets})"))
     rows = types.join(genes.selectExpr("*", f"explode(sequence(0, {buckets - 1})) AS bucket"), ["bucket"])
-    rows = derive(rows, found="coalesce(try_element_at(by_type, cell_type), struct(0L AS cells, 0L AS tally, 0L AS twice_ranks))")
+    rows = derive(
+        rows, found="coalesce(try_element_at(by_type, cell_type), struct(0L AS cells, 0L AS tally, 0L AS twice_ranks))"
+    )
     twice_ranks = "found.twice_ranks + 2 * zeros * found.cells + (cells - found.cells) * (zeros + 1)"
     return rows.selectExpr(
         "cell_type",

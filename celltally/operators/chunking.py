@@ -1,58 +1,84 @@
-"""Cut each sample's fragments into chunks of about equal size."""
+"""Cut each sample's fragments into chunks of about equal size.
+
+The cuts are planned from line lengths alone, so the running total behind them never moves a
+read. Fragments then find their chunk in the small plan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import join_lookup
+from celltally.core.joins import Lookup
 from celltally.core.ordering import running_totals, with_position
 from celltally.functions.reads import chunk_line
 from celltally.operators.pairing import IS_COMPLETE
 
 DEFAULT_CHUNK_BYTES = 256 << 20
 
+# The plan has a row for each chunk within each section of this many consecutive records.
+SECTION = "shiftright(record_no, 17)"
+
 
-def assign_chunks(pairs: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Give each row of `pair_by_position` its `line_text`, `size_bytes`, `chunk_no` and `chunk_file`.
+def plan_chunks(lines: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Where the chunks of `sample_lines` begin and end: a row per (sample_name, section, chunk_no).
 
     A fragment's `chunk_no` is the uncompressed size of the sample's earlier fragments divided by
-    `max_bytes`. No fragment is split, and a running total decides all boundaries at once. A record
-    without a partner goes into no chunk: its `lone_mate` is 1 or 2, and is null for all others.
+    `max_bytes`, so no fragment is split. Records without a partner go into no chunk and are
+    counted in `only_mate1` and `only_mate2`; a row that has only those has 0 `fragments`.
     """
     if max_bytes < 1:
         raise ValueError("the chunk size must be at least one byte")
-    lines = pairs.selectExpr(
-        "sample_name",
-        "extension",
-        "block",
-        "record_no",
-        f"if({IS_COMPLETE}, NULL, nvl2(header1, 1, 2)) AS lone_mate",
-        f"{chunk_line()} AS line_text",
+    records = summarize(
+        lines,
+        ["sample_name", "record_no", "paired", "extension"],
+        lone_mate="if(paired AND min(mate) = max(mate), min(mate), NULL)",
+        text_bytes="sum(octet_length(line_text))",
+    )
+    sized = derive(records, size="if(lone_mate IS NULL, text_bytes + if(paired, 8, 4), 0)")
+    summed = running_totals(sized, ["sample_name", "extension"], "record_no", {"bytes_so_far": "size"})
+    return summarize(
+        derive(summed, section=SECTION, chunk_no=f"(bytes_so_far - size) div {max_bytes}"),
+        ["sample_name", "section", "chunk_no", "extension"],
+        chunk_file="concat(sample_name, '_part', chunk_no, extension, '.gz')",
+        first_record="min(if(size > 0, record_no, NULL))",
+        last_record="max(if(size > 0, record_no, NULL))",
+        fragments="count_if(size > 0)",
+        size_bytes="sum(size)",
+        only_mate1="count_if(lone_mate = 1)",
+        only_mate2="count_if(lone_mate = 2)",
+    )
+
+
+def assign_chunks(pairs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The complete rows of `pair_by_position` as (chunk_file, line_no, sample_name, record_no, line_text)."""
+    before = "sum(fragments) OVER (PARTITION BY chunk_file ORDER BY section) - fragments"
+    bounds = plan.selectExpr(
+        "sample_name", "section", "chunk_file", "first_record", "last_record", f"{before} AS before"
+    )
+    placed = Lookup.of(bounds).join(
+        derive(pairs.where(IS_COMPLETE), section=SECTION, line_text=chunk_line()),
+        ["sample_name", "section"],
+        where="record_no BETWEEN first_record AND last_record",
     )
-    sized = derive(lines, size_bytes="if(lone_mate IS NULL, octet_length(line_text) + 1L, 0L)")
-    totals = {"bytes_so_far": "size_bytes", "fragment_no": "int(lone_mate IS NULL)"}
-    summed = running_totals(sized, ["sample_name"], "record_no", totals, block="block")
-    numbered = derive(summed, chunk_no=f"(bytes_so_far - size_bytes) div {max_bytes}")
-    named = derive(numbered, chunk_file="concat(sample_name, '_part', chunk_no, extension, '.gz')")
-    return named.drop("bytes_so_far", "extension", "block")
+    line_no = "before + row_number() OVER (PARTITION BY chunk_file, section ORDER BY record_no)"
+    return placed.selectExpr("chunk_file", f"{line_no} AS line_no", "sample_name", "record_no", "line_text")
 
 
-def chunk_manifest(fragments: DataFrame) -> DataFrame:
+def chunk_manifest(plan: DataFrame) -> DataFrame:
     """One row per chunk, with `report_line` its place among all chunk names in text order."""
     chunks = summarize(
-        fragments.where("lone_mate IS NULL"),
+        plan.where("fragments > 0"),
         ["sample_name", "chunk_no", "chunk_file"],
-        first_record="min(record_no)",
-        last_record="max(record_no)",
-        fragments="count(*)",
+        first_record="min(first_record)",
+        last_record="max(last_record)",
+        fragments="sum(fragments)",
         size_bytes="sum(size_bytes)",
     )
     return with_position(chunks, ["chunk_file"], "report_line")
 
 
-def number_chunk_lines(fragments: DataFrame) -> DataFrame:
-    """Add each fragment's `line_no` in its chunk. `fragments` is read twice."""
-    starts = summarize(fragments, ["chunk_file"], first_fragment="min(fragment_no)")
-    numbered = derive(join_lookup(fragments, starts, ["chunk_file"]), line_no="fragment_no - first_fragment + 1")
-    return numbered.drop("first_fragment")
+def unmatched_mates(plan: DataFrame) -> DataFrame:
+    """The samples with records that have no partner, as (sample_name, only_mate1, only_mate2)."""
+    surplus = plan.where("only_mate1 + only_mate2 > 0")
+    return summarize(surplus, ["sample_name"], only_mate1="sum(only_mate1)", only_mate2="sum(only_mate2)")

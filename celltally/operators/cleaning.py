@@ -35,7 +35,9 @@ def _fail(reads: DataFrame, condition: Callable[[int], str]) -> DataFrame:
     return derive(reads, **{name: f"if({condition(mate)}, left({name}, 0), {name})" for name, mate in columns})
 
 
-def clip_adapters(reads: DataFrame, adapters: Sequence[str], seed_mismatches: int = 2, min_score: int = 100) -> DataFrame:
+def clip_adapters(
+    reads: DataFrame, adapters: Sequence[str], seed_mismatches: int = 2, min_score: int = 100
+) -> DataFrame:
     """Cut each mate before the leftmost place where one of `adapters` starts.
 
     The first 16 bases of the overlap may hold `seed_mismatches`, and the whole overlap must reach
@@ -43,7 +45,9 @@ def clip_adapters(reads: DataFrame, adapters: Sequence[str], seed_mismatches: in
     """
     return _keep(
         reads,
-        lambda mate: read_scans.bases_before_adapters(f"seq{mate}", f"qual{mate}", adapters, seed_mismatches, min_score),
+        lambda mate: read_scans.bases_before_adapters(
+            f"seq{mate}", f"qual{mate}", adapters, seed_mismatches, min_score
+        ),
     )
 
 

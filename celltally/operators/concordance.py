@@ -16,17 +16,17 @@ MAX_PAIR_SPAN = 20_000
 
 
 def _facing_placements(placements: DataFrame, max_span: int) -> DataFrame:
-    """The concordant combinations, by a band join: only placements within `max_span` ever meet."""
-    forward = placements.where("strand = '+'").selectExpr(
+    """The concordant combinations, by a band join: only nearby placements ever meet."""
+    width = 4 * max_span
+    bands = f"explode(sequence(pos div {width}, (pos + {max_span - 1}) div {width})) AS band"
+    forward = placements.where("strand = '+'").selectExpr(*FRAGMENT, "contig", "mate", "pos", "end_pos", bands)
+    backward = placements.where("strand = '-'").selectExpr(
         *FRAGMENT,
         "contig",
-        "mate",
-        "pos",
-        "end_pos",
-        f"explode(sequence(pos div {max_span}, (pos + {max_span - 1}) div {max_span})) AS band",
-    )
-    backward = placements.where("strand = '-'").selectExpr(
-        *FRAGMENT, "contig", "3 - mate AS mate", "pos AS back_pos", "end_pos AS back_end", f"end_pos div {max_span} AS band"
+        "3 - mate AS mate",
+        "pos AS back_pos",
+        "end_pos AS back_end",
+        f"end_pos div {width} AS band",
     )
     return (
         forward.join(backward, [*FRAGMENT, "contig", "mate", "band"])

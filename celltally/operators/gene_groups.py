@@ -21,7 +21,11 @@ def group_confusable_genes(records: DataFrame, exons: DataFrame) -> DataFrame:
     gene_sets = checkpoint(summarize(mates.where("size(genes) > 0"), ["genes"], mates="count(*)"))
     roots = connected_components(gene_sets.selectExpr("genes[0] AS a", "explode(genes) AS b"))
     facts = union_all(
-        [exons.select("gene"), roots.selectExpr("node AS gene", "root"), gene_sets.selectExpr("genes[0] AS gene", "mates")]
+        [
+            exons.select("gene"),
+            roots.selectExpr("node AS gene", "root"),
+            gene_sets.selectExpr("genes[0] AS gene", "mates"),
+        ]
     )
     genes = checkpoint(summarize(facts, ["gene"], group_name="coalesce(max(root), gene)", mates="sum(mates)"))
     groups = summarize(genes, ["group_name"], group_size="count(*)", group_mates="coalesce(sum(mates), 0)")

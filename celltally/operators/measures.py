@@ -35,7 +35,9 @@ def union_measures(*tables: DataFrame) -> DataFrame:
     def as_measures(table: DataFrame) -> DataFrame:
         if "gene" in table.columns:
             return table.selectExpr("sample_name", "'gene' AS kind", "gene AS feature", "tally")
-        return table.selectExpr("sample_name", "kind" if "kind" in table.columns else "'qc' AS kind", "feature", "tally")
+        return table.selectExpr(
+            "sample_name", "kind" if "kind" in table.columns else "'qc' AS kind", "feature", "tally"
+        )
 
     return union_all(map(as_measures, tables))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import join_lookup, join_skewed
-from celltally.core.ordering import block_of, running_totals
+from celltally.core.ordering import running_totals
 from celltally.core.scratch import checkpoint
 from celltally.functions.reads import MATE_FIELDS, MATES, read_id
 from celltally.sources.fastq import record_lines
@@ -24,8 +24,7 @@ def pair_by_position(lines: DataFrame) -> DataFrame:
     """Match the nth records of a sample's files, whatever their ids, given its `sample_lines`.
 
     One aggregation both assembles the records and pairs them. The fields of a mate whose file
-    has no such record are null; `IS_COMPLETE` holds for the rows that are whole fragments. Rows
-    are partitioned by `block` of consecutive records, so chunking needs no second shuffle.
+    has no such record are null; `IS_COMPLETE` holds for the rows that are whole fragments.
     """
     found = {
         f"{field}{mate}": f"max(if(mate = {mate} AND slot = {slot}, line_text, NULL))"
@@ -37,9 +36,7 @@ def pair_by_position(lines: DataFrame) -> DataFrame:
         for mate in MATES
         for field in MATE_FIELDS
     }
-    blocked = derive(lines, block=block_of("record_no")).repartition("sample_name", "block")
-    keys = ["record_no", "sample_name", "block", "paired", "extension"]
-    return derive(summarize(blocked, keys, **found), **blanks_filled)
+    return derive(summarize(lines, ["sample_name", "record_no", "paired"], **found), **blanks_filled)
 
 
 def audit_pairing(pairs: DataFrame, manifest: DataFrame) -> DataFrame:

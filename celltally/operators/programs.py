@@ -115,7 +115,10 @@ def _read_back(chunk: Chunk) -> Iterator[pa.RecordBatch]:
                         "file_name": pa.repeat(chunk.name, count),
                         "mate": np.full(count, mate, np.int32),
                         "record_no": np.arange(done + 1, done + count + 1),
-                        **{part: pa.array(lines[slot : 4 * count : 4], pa.string()) for slot, part in enumerate(MATE_FIELDS)},
+                        **{
+                            part: pa.array(lines[slot : 4 * count : 4], pa.string())
+                            for slot, part in enumerate(MATE_FIELDS)
+                        },
                         "paired": pa.repeat(len(chunk.fastq_names) == 2, count),
                     }
                 )
@@ -146,7 +149,10 @@ class ScriptRecipe:
         records = checkpoint(for_each_chunk(reads, [self.program, *self.files], work, f"{schema}, paired boolean"))
         pairs = pair_by_id(records.where("paired"), "file_name").withColumnRenamed("pair_no", "line_no")
         singles = records.where("NOT paired").selectExpr(
-            "file_name", "record_no AS line_no", f"{read_id('header')} AS read_id", *(f"{part} AS {part}1" for part in MATE_FIELDS)
+            "file_name",
+            "record_no AS line_no",
+            f"{read_id('header')} AS read_id",
+            *(f"{part} AS {part}1" for part in MATE_FIELDS),
         )
         return derive(union_all([pairs.drop("record1", "record2"), singles]), sample_name=sample_of_file("file_name"))
 

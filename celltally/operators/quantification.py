@@ -70,6 +70,15 @@ class Analysis:
         """The built-in aligner that `aligner` names."""
         return ALIGNERS[self.aligner.lower()]
 
+    @property
+    def counting(self) -> assignment.Counter:
+        """The built-in counter that `counter` names, with the chosen options."""
+        chosen = {"strandedness": self.strandedness, "min_mapq": self.min_mapq}
+        options = {name: value for name, value in chosen.items() if value is not None}
+        if COUNTERS[self.counter.lower()] == "overlap":
+            return assignment.OverlapCounter(**options)
+        return assignment.SetCounter([self.set_mode], **options)
+
 
 def place(mates: Mates, genome: Tiles, transcripts: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
     """The `placements` of each distinct `seq` under the analysis's aligner. `transcripts` is read twice."""
@@ -91,38 +100,35 @@ def align(mates: Mates, genome: Tiles, transcripts: DataFrame, analysis: Analysi
     return list_hits(placed, analysis.alignment.max_loci)
 
 
-def count(fragments: DataFrame, exons: DataFrame, analysis: Analysis = Analysis()) -> tuple[DataFrame, DataFrame]:
-    """The stored, assigned fragments, and the measures of the counter: gene counts and statuses."""
-    chosen = {"strandedness": analysis.strandedness, "min_mapq": analysis.min_mapq}
-    options = {name: value for name, value in chosen.items() if value is not None}
-    if COUNTERS[analysis.counter.lower()] == "overlap":
-        assigned, statuses = assignment.assign_by_overlap(fragments, exons, **options), assignment.OVERLAP_METRICS
-    else:
-        assigned = assignment.assign_by_set_mode(fragments, exons, [analysis.set_mode], **options)
-        statuses = assignment.SET_METRICS
-    assigned = checkpoint(assigned)
+def counter_measures(assigned: DataFrame, exons: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
+    """The gene counts and the counter's metrics of `assigned`, which is read twice."""
     genes = assignment.count_genes(assigned, exons if analysis.zeros else None)
-    return assigned.select(*fragments.columns), union_measures(genes, assignment.assignment_metrics(assigned, status=statuses))
+    return union_measures(genes, assignment.assignment_metrics(assigned, status=analysis.counting))
 
 
 def quantify(
     mates: Mates, genome: Tiles, exons: DataFrame, transcripts: DataFrame, analysis: Analysis = Analysis()
 ) -> DataFrame:
     """Every sample's gene counts and its aligner's, counter's and optional RNA metrics, as measures."""
-    records = as_records(align(mates, genome, transcripts, analysis))
-    by_transcripts = analysis.method == "transcriptome"
+    spark, by_transcripts = exons.sparkSession, analysis.method == "transcriptome"
+    records, exon_index, regions = concurrently(
+        spark,
+        lambda: as_records(align(mates, genome, transcripts, analysis)),
+        lambda: analysis.counting.index(exons),
+        lambda: rna_metrics.region_index(transcripts) if analysis.rna_metrics else None,
+    )
     if by_transcripts:
         records = checkpoint(records)
-    fragments, counted = count(primary_fragments(records), exons, analysis)
+    assigned = checkpoint(analysis.counting.assign(primary_fragments(records), exon_index))
+    fragments = assigned.drop("gene")
 
+    steps = [lambda: counter_measures(assigned, exons, analysis)]
     if by_transcripts:
-        steps = [lambda: concordance.concordance_metrics(concordance.pair_alignments(records))]
+        steps.append(lambda: concordance.concordance_metrics(concordance.pair_alignments(records)))
     else:
-        steps = [
-            lambda: mapping.mapping_metrics(fragments, analysis.alignment.max_loci),
-            lambda: mapping.splice_metrics(fragments, genome, known_introns(transcripts)),
-        ]
+        steps.append(lambda: mapping.mapping_metrics(fragments, analysis.alignment.max_loci))
+        steps.append(lambda: mapping.splice_metrics(fragments, genome, known_introns(transcripts)))
     if analysis.rna_metrics:
-        steps.append(lambda: rna_metrics.base_region_metrics(fragments, transcripts))
+        steps.append(lambda: rna_metrics.base_region_metrics(fragments, regions, ribosomal=False))
         steps.append(lambda: rna_metrics.strand_metrics(fragments, transcripts, [analysis.strand_specificity]))
-    return union_measures(counted, *concurrently(exons.sparkSession, *steps))
+    return union_measures(*concurrently(spark, *steps))

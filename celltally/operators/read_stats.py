@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,40 +11,56 @@ from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
 from celltally.core.scratch import checkpoint_and_measure
-from celltally.functions.matrices import joined_bytes
-from celltally.functions.reads import PHRED_OFFSET
+from celltally.functions.matrices import byte_lengths, joined_bytes
+from celltally.functions.reads import MATES, PHRED_OFFSET
 from celltally.operators.recipes import BASES, Q30_BASES
-from celltally.sources.chunks import each_mate
 
 BASES_PER_SLAB = 1 << 23
 BASE_CODES = np.frombuffer(bytes.maketrans(b"ACGTN", bytes([0, 1, 2, 3, 0])), np.uint8)
+WEAK, STRONG, UNKNOWN = range(3)
+BASE_CLASSES = np.frombuffer(bytes.maketrans(b"ATGCN", bytes([WEAK, WEAK, STRONG, STRONG, UNKNOWN])), np.uint8)
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
+def _count_bases(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch's bases counted by sample, mate, cycle, quality and class, all packed into one sort key."""
+    samples = batch["sample_name"].dictionary_encode()
+    for mate in MATES:
+        lengths = byte_lengths(batch[f"seq{mate}"])
+        bases, qualities = (np.frombuffer(joined_bytes(batch[f"{name}{mate}"]), np.uint8) for name in ("seq", "qual"))
+        cycles = lengths.max(initial=1)
+        origins = samples.indices.to_numpy() * cycles - (np.cumsum(lengths) - lengths)
+        places = np.arange(len(bases)) + np.repeat(origins, lengths)
+        keys, seen = np.unique((places << 8 | qualities) << 2 | BASE_CLASSES[bases], return_counts=True)
+        yield pa.record_batch(
+            {
+                "sample_name": samples.dictionary.take((keys >> 10) // cycles),
+                "mate": np.full(len(keys), mate, np.int32),
+                "cycle_no": ((keys >> 10) % cycles + 1).astype(np.int32),
+                "quality": ((keys >> 2 & 255) - PHRED_OFFSET).astype(np.int32),
+                "base_class": keys & 3,
+                "seen": seen,
+            }
+        )
+
+
 def cycle_quality_profile(reads: DataFrame) -> DataFrame:
     """Base content and mean and median quality per sample, mate and cycle.
 
-    Bases are first counted per quality value, which map tasks do for the most part. The exact
-    median then comes from that histogram of at most 94 values.
+    Each batch is first reduced to counts per quality value, so no base becomes a row. The exact
+    median then comes from the summed histogram, which has at most 94 values.
     """
-    bases = (
-        each_mate(reads, ["sample_name"], seq="binary(seq{m})", qual="binary(qual{m})")
-        .selectExpr("*", "explode(sequence(1, length(seq))) AS cycle_no")
-        .selectExpr(
-            "sample_name",
-            "mate",
-            "cycle_no",
-            "ascii(substr(seq, cycle_no, 1)) AS base",
-            f"ascii(substr(qual, cycle_no, 1)) - {PHRED_OFFSET} AS quality",
-        )
+    counts = reads.select("sample_name", "seq1", "qual1", "seq2", "qual2").mapInArrow(
+        lambda batches: chain.from_iterable(map(_count_bases, batches)),
+        "sample_name string, mate int, cycle_no int, quality int, base_class bigint, seen bigint",
     )
     keys = ["sample_name", "mate", "cycle_no"]
     histogram = summarize(
-        bases,
+        counts,
         [*keys, "quality"],
-        seen="count(*)",
-        gc="count_if(base IN (ascii('G'), ascii('C')))",
-        unknown="count_if(base = ascii('N'))",
+        seen="sum(seen)",
+        gc=f"sum(if(base_class = {STRONG}, seen, 0))",
+        unknown=f"sum(if(base_class = {UNKNOWN}, seen, 0))",
     )
     cycle = f"PARTITION BY {', '.join(keys)} ORDER BY quality"
     everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

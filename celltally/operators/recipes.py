@@ -44,6 +44,12 @@ class AdapterRecipe:
 
     needs_whole_samples: ClassVar[bool] = False
 
+    @classmethod
+    def from_adapters(cls, adapters: Mapping[str, str]) -> AdapterRecipe:
+        """The recipe with the file's first pair of prefixes, which kits name `PrefixNX/1` and the like."""
+        pairs = (name.removesuffix("/1") for name in adapters if name.startswith("Prefix") and name.endswith("/1"))
+        return cls(adapters, next(pairs, cls.prefix))
+
     @property
     def prefixes(self) -> list[str]:
         """What precedes each mate's insert; empty if it is not given."""

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
+from celltally.core.scratch import checkpoint
 from celltally.operators.measures import ASSIGNED_READS, INPUT_READS, MEASURE_KEY
-from celltally.sources.reports import (
-    ALIGNER_LOG,
-    ALIGNER_SUMMARY,
-    COUNT_SUMMARY,
-    COUNT_TABLE,
-    SET_COUNTS,
-    ReportFormat,
-    report_tallies,
-)
-
-
-def sum_reports(entries: DataFrame) -> DataFrame:
-    """The measures that `report_entries` add up to, with the number of `reports` behind each."""
-    return summarize(report_tallies(entries), MEASURE_KEY, tally="sum(tally)", reports="count(*)")
+from celltally.sources.reports import ALIGNER_LOG, ALIGNER_SUMMARY, COUNT_SUMMARY, COUNT_TABLE, SET_COUNTS, ReportFormat
+
+
+def sum_reports(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `report_entries` add up to, and what could not be read, from one pass over them.
+
+    The first table is measures, with the number of `reports` behind each. The second is the
+    (file_name, feature, value) of figures whose value is missing or not a number.
+    """
+    figures = derive(
+        entries.where("feature IS NOT NULL"), unreadable="if(tally IS NULL, struct(file_name, value), NULL)"
+    )
+    by_report = summarize(figures, ["file_name", *MEASURE_KEY, "unreadable"], tally="sum(tally)")
+    sums = checkpoint(summarize(by_report, [*MEASURE_KEY, "unreadable"], tally="sum(tally)", reports="count(*)"))
+    return (
+        sums.where("unreadable IS NULL").drop("unreadable"),
+        sums.where("unreadable IS NOT NULL").select("unreadable.file_name", "feature", "unreadable.value"),
+    )
 
 
 def audit_chunk_reports(entries: DataFrame) -> DataFrame:

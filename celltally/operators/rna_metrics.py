@@ -51,21 +51,21 @@ def region_index(transcripts: DataFrame, ribosomal: DataFrame | None = None) ->
     return IntervalIndex.of(runs.selectExpr("contig", "start_pos", "end_pos", f"CASE {cases} END AS region"))
 
 
-def base_region_metrics(fragments: DataFrame, transcripts: DataFrame, ribosomal: DataFrame | None = None) -> DataFrame:
-    """Each sample's bases, aligned bases, and aligned bases by region.
+def base_region_metrics(fragments: DataFrame, regions: IntervalIndex, ribosomal: bool = True) -> DataFrame:
+    """Each sample's bases, aligned bases, and aligned bases by `region_index`; `fragments` is read twice.
 
-    Without `ribosomal` intervals that region has no row. `fragments` is read twice.
+    Unset `ribosomal` if the index was given no such intervals, so that no 0 is reported for them.
     """
     records = _passing_records(fragments)
     lengths = records.selectExpr("sample_name", "read_len", f"{total_length('M=X')} AS aligned")
-    overlaps = region_index(transcripts, ribosomal).join(with_blocks(records)).select("sample_name", "region", "overlap")
+    overlaps = regions.join(with_blocks(records)).select("sample_name", "region", "overlap")
     tallies = {
         "pf_bases": "sum(read_len)",
         "pf_aligned_bases": "sum(aligned)",
         **{f"{region}_bases": f"sum(if(region = '{region}', overlap, 0))" for region in REGIONS},
         "intergenic_bases": "sum(aligned) - coalesce(sum(overlap), 0)",
     }
-    if ribosomal is None:
+    if not ribosomal:
         del tallies["ribosomal_bases"]
     return sample_metrics(union_all([lengths, overlaps]), {f"QC_picard_{name}": sql for name, sql in tallies.items()})
 
@@ -91,7 +91,11 @@ def strand_metrics(
         agrees = f"if({one_source}, max(strand = {first_mate_strand()}), NULL)"
         judged = summarize(hits, [*FRAGMENT, "mate", "ignored"], agrees=agrees)
     counts = summarize(
-        judged, ["sample_name"], ignored="count_if(ignored)", agreeing="count_if(agrees)", disagreeing="count_if(NOT agrees)"
+        judged,
+        ["sample_name"],
+        ignored="count_if(ignored)",
+        agreeing="count_if(agrees)",
+        disagreeing="count_if(NOT agrees)",
     )
     features = ("ignored_reads", "correct_strand_reads", "incorrect_strand_reads")
     rows = [
@@ -121,7 +125,9 @@ def gene_body_coverage(fragments: DataFrame, transcripts: DataFrame, bins: int =
         f"explode_outer(sequence({bins} * low div length, {bins} * (low + overlap - 1) div length)) AS bin_no",
     )
     bin_low, bin_high = (f"(({edge}) * length + {bins - 1}) div {bins}" for edge in ("bin_no", "bin_no + 1"))
-    covered = summarize(stretches, ["sample_name", "bin_no"], bases=f"sum(least(high, {bin_high}) - greatest(low, {bin_low}))")
+    covered = summarize(
+        stretches, ["sample_name", "bin_no"], bases=f"sum(least(high, {bin_high}) - greatest(low, {bin_low}))"
+    )
     profiles = summarize(
         covered,
         ["sample_name"],

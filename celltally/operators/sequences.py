@@ -86,5 +86,9 @@ def splice_transcripts(transcripts: DataFrame, genome: Tiles) -> DataFrame:
 def transcript_sequences(transcripts: DataFrame, genome: Tiles) -> DataFrame:
     """Each transcript's (line_no, gene, transcript, seq, seq_length) in the direction of transcription."""
     return splice_transcripts(transcripts, genome).selectExpr(
-        "line_no", "gene", "transcript", f"if(strand = '-', {reverse_complement('seq')}, seq) AS seq", "length AS seq_length"
+        "line_no",
+        "gene",
+        "transcript",
+        f"if(strand = '-', {reverse_complement('seq')}, seq) AS seq",
+        "length AS seq_length",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
-from celltally.core.frames import derive, names_frame
+from celltally.core.frames import concurrently, derive, names_frame
 from celltally.core.scratch import checkpoint
 from celltally.functions.text import sample_of_file
 from celltally.operators.recipes import Recipe
@@ -23,7 +23,9 @@ def _still_needed(files: DataFrame, finished: set[str], whole_samples: bool) ->
     if not whole_samples:
         return unfinished
     sample = sample_of_file("file_name")
-    return derive(files, sample_name=sample).join(unfinished.selectExpr(f"{sample} AS sample_name"), "sample_name", "left_semi")
+    return derive(files, sample_name=sample).join(
+        unfinished.selectExpr(f"{sample} AS sample_name"), "sample_name", "left_semi"
+    )
 
 
 def clean_chunks(
@@ -47,20 +49,29 @@ def clean_chunks(
     """
     listed = None if manifest is None else chunks.listed_chunks(spark, source, manifest)
     files = (list_files(spark, source) if listed is None else listed).where(f"file_name RLIKE {chunks.CHUNK_NAME}")
-    output_run, report_run = open_outputs([output, report], mode, job="clean", source=source, manifest=manifest, recipe=recipe)
+    output_run, report_run = open_outputs(
+        [output, report], mode, job="clean", source=source, manifest=manifest, recipe=recipe
+    )
 
-    # Rejected lines are set aside before any chunk is written, so later starts need not look for them.
+    # Once the rejected lines have been set aside, nothing more is needed of the finished chunks.
     finished = output_run.finished_files()
     if finished and StoredTable(spark, storage.join(report, REJECTED)).has_applied(report_run.run_id):
         listed = _still_needed(files, finished, recipe.needs_whole_samples)
     checked = chunks.check_chunk_lines(read_lines(spark, source, only=listed))
-    write_table(rejected_lines(checked), report_run, REJECTED)
 
-    cleaned = recipe.clean(chunks.valid_reads(checked))
-    if keep_result:
-        cleaned = checkpoint(cleaned)
-    write_chunks(cleaned, output_run, even_if_empty=files)
-    write_lists(report_run, {CHUNK_LIST: files})
+    def write_cleaned() -> DataFrame:
+        survivors = recipe.clean(chunks.valid_reads(checked))
+        if keep_result:
+            survivors = checkpoint(survivors)
+        write_chunks(survivors, output_run, even_if_empty=files)
+        return survivors
+
+    cleaned, *_ = concurrently(
+        spark,
+        write_cleaned,
+        lambda: write_table(rejected_lines(checked), report_run, REJECTED),
+        lambda: write_lists(report_run, {CHUNK_LIST: files}),
+    )
     report_run.mark_complete()
     output_run.mark_complete()
     return cleaned

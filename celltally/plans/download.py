@@ -48,8 +48,8 @@ def download_runs(
 
     lines = archive.lines(run_files(runs))
     samples = checkpoint(check_samples(found, lines.select("file_name").distinct(), "accession"))
-    chunks = chunk_manifest(split_samples(lines, samples, output_run, report_run, max_bytes, failed))
+    plan, _ = split_samples(lines, samples, output_run, report_run, max_bytes, failed)
     origins = samples.where("status = 'ok'").selectExpr("sample_name", "accession", "file2 IS NOT NULL AS paired")
-    return join_lookup(chunks, origins, ["sample_name"]).select(
+    return join_lookup(chunk_manifest(plan), origins, ["sample_name"]).select(
         "chunk_file", "accession", "sample_name", "paired", "fragments", "size_bytes", "report_line"
     )

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.scratch import checkpoint
 from celltally.operators.programs import STDERR, STDOUT, Tool, run_tools
 from celltally.plans.merge import publish_reports
 from celltally.sinks.files import Mode, open_outputs
@@ -47,10 +46,23 @@ def htseq_count(command: Sequence[str], annotation: str, extra: Sequence[str] =
     return Tool([*command, "-f", "sam", *extra, ALIGNMENTS, annotation], reports={reports.SET_COUNTS.ending: STDOUT})
 
 
-def picard_rna_metrics(command: Sequence[str], transcripts: str, strand: str = "NONE", extra: Sequence[str] = ()) -> Tool:
+def picard_rna_metrics(
+    command: Sequence[str], transcripts: str, strand: str = "NONE", extra: Sequence[str] = ()
+) -> Tool:
     """Picard's CollectRnaSeqMetrics with refFlat `transcripts`."""
     options = [f"I={ALIGNMENTS}", "O=rna_metrics.txt", f"REF_FLAT={transcripts}", f"STRAND={strand}"]
-    return Tool([*command, "CollectRnaSeqMetrics", *options, *extra], reports={reports.RNA_METRICS.ending: "rna_metrics.txt"})
+    return Tool(
+        [*command, "CollectRnaSeqMetrics", *options, *extra], reports={reports.RNA_METRICS.ending: "rna_metrics.txt"}
+    )
+
+
+# Each known interface, with the usual name of its program.
+ALIGNERS = {"star": (star, "STAR"), "hisat": (hisat2, "hisat2"), "hisat2": (hisat2, "hisat2")}
+COUNTERS = {
+    "featurecount": (feature_counts, "featureCounts"),
+    "featurecounts": (feature_counts, "featureCounts"),
+    "htseq": (htseq_count, "htseq-count"),
+}
 
 
 def quantify_with_tools(
@@ -74,4 +86,4 @@ def quantify_with_tools(
     checked = chunks.check_chunk_lines(read_lines(spark, source))
     (run,) = open_outputs([output], mode, job="external", source=source, tools=tools, files=files)
     write_table(rejected_lines(checked), run, REJECTED)
-    return publish_reports(checkpoint(run_tools(chunks.valid_reads(checked), tools, files)), run)
+    return publish_reports(run_tools(chunks.valid_reads(checked), tools, files), run)

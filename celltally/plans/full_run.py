@@ -25,7 +25,9 @@ STAGE_FOLDERS = ("chunks", "split_report", "cleaned", "clean_report", "results")
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """The measures in a finished run's two CSV files."""
     return union_all(
-        derive(read_matrices(read_lines(spark, storage.join(folder, name))), kind=f"'{kind}'").select(*MEASURE_KEY, "tally")
+        derive(
+            read_matrices(read_lines(spark, storage.join(folder, name))), kind=f"'{kind}'"
+        ).select(*MEASURE_KEY, "tally")
         for kind, name in (("gene", EXPRESSION_FILE), ("qc", QC_FILE))
     )
 

@@ -12,7 +12,12 @@ from celltally.sources.lines import read_lines
 
 
 def index_genome(
-    spark: SparkSession, genome: str, output: str, k: int = SEED, max_occurrences: int = 50, mode: Mode | str = Mode.ERROR
+    spark: SparkSession,
+    genome: str,
+    output: str,
+    k: int = SEED,
+    max_occurrences: int = 50,
+    mode: Mode | str = Mode.ERROR,
 ) -> DataFrame:
     """Write where every `k`-base word of a FASTA genome lies to the table `seeds`, and return it."""
     lines = read_lines(spark, genome)

@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently, derive, summarize, union_all
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint
 from celltally.operators.measures import CHUNK, latest_attempts
 from celltally.operators.report_audit import sum_reports
-from celltally.plans.quantify import publish_measures
 from celltally.sinks.files import Mode, open_outputs
+from celltally.sinks.matrix import write_reports
 from celltally.sinks.table import StoredTable, write_table
 from celltally.sources.lines import read_lines
 from celltally.sources.matrix import read_matrices
-from celltally.sources.reports import current_reports, read_reports, report_entries, unreadable_values
+from celltally.sources.reports import current_reports, read_reports, report_entries
 
 
 def publish_reports(reports: DataFrame, run: Run) -> DataFrame:
-    """End a run with the measures of (file_name, report_text) rows, which are read twice."""
-    entries = report_entries(reports)
-    write_table(unreadable_values(entries), run, "unreadable")
-    return publish_measures(sum_reports(entries), run)
+    """End a run with the measures that (file_name, report_text) rows add up to, and return those."""
+    measures, unreadable = sum_reports(report_entries(reports))
+    concurrently(
+        reports.sparkSession, lambda: write_reports(measures, run), lambda: write_table(unreadable, run, "unreadable")
+    )
+    run.mark_complete()
+    return measures
 
 
 def merge_reports(spark: SparkSession, source: str, output: str, mode: Mode | str = Mode.ERROR) -> DataFrame:
@@ -33,19 +35,25 @@ def merge_reports(spark: SparkSession, source: str, output: str, mode: Mode | st
     """
     uploads = read_reports(spark, source)
     (run,) = open_outputs([output], mode, job="merge reports", source=source)
-    return publish_reports(checkpoint(current_reports(uploads)), run)
+    return publish_reports(current_reports(uploads), run)
 
 
-def merge_matrices(spark: SparkSession, matrices: Sequence[str], output: str, mode: Mode | str = Mode.ERROR) -> DataFrame:
+def merge_matrices(
+    spark: SparkSession, matrices: Sequence[str], output: str, mode: Mode | str = Mode.ERROR
+) -> DataFrame:
     """Add up the expression matrices of separate runs, matching samples and genes by name.
 
     `output` gets the table `counts` of (sample_name, gene, tally, runs), which is returned.
     """
     files = concurrently(spark, *(lambda location=location: read_lines(spark, location) for location in matrices))
     (run,) = open_outputs([output], mode, job="merge matrices", matrices=list(matrices))
-    lines = union_all(derive(rows, file_name=f"concat('{place}:', file_name)") for place, rows in enumerate(files, start=1))
+    lines = union_all(
+        derive(rows, file_name=f"concat('{place}:', file_name)") for place, rows in enumerate(files, start=1)
+    )
     cells = read_matrices(lines).withColumnRenamed("feature", "gene")
-    merged = write_table(summarize(cells, ["sample_name", "gene"], tally="sum(tally)", runs="int(count(*))"), run, "counts")
+    merged = write_table(
+        summarize(cells, ["sample_name", "gene"], tally="sum(tally)", runs="int(count(*))"), run, "counts"
+    )
     run.mark_complete()
     return merged
 

@@ -10,10 +10,11 @@ from celltally.core.frames import concurrently
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
 from celltally.operators.alignment.mates import Mates
+from celltally.operators.assignment import assign
 from celltally.operators.fragments import primary_fragments
 from celltally.operators.mapping import mapping_metrics
 from celltally.operators.measures import union_measures
-from celltally.operators.quantification import Analysis, count, quantify
+from celltally.operators.quantification import Analysis, counter_measures, quantify
 from celltally.operators.sequences import Tiles
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import write_reports
@@ -71,8 +72,11 @@ def quantify_chunks(
 
     def load_mates() -> Mates:
         checked = chunks.check_chunk_lines(lines)
-        write_table(rejected_lines(checked), run, REJECTED)
-        return Mates.of(chunks.valid_reads(checked))
+        return concurrently(
+            spark,
+            lambda: Mates.of(chunks.valid_reads(checked)),
+            lambda: write_table(rejected_lines(checked), run, REJECTED),
+        )[0]
 
     inputs = concurrently(
         spark,
@@ -98,6 +102,11 @@ def count_alignments(
     """
     checked = sam.check_sam_lines(read_lines(spark, source))
     (run,) = open_outputs([output], mode, job="count", source=source, annotation=annotation, analysis=analysis)
-    exons, _ = concurrently(spark, lambda: annotation.load(spark), lambda: write_table(rejected_lines(checked), run, REJECTED))
-    fragments, counted = count(primary_fragments(sam.valid_records(checked)), exons, analysis)
-    return publish_measures(union_measures(counted, mapping_metrics(fragments, analysis.alignment.max_loci)), run)
+    exons = annotation.load(spark)
+    assigned, _ = concurrently(
+        spark,
+        lambda: checkpoint(assign(primary_fragments(sam.valid_records(checked)), exons, analysis.counting)),
+        lambda: write_table(rejected_lines(checked), run, REJECTED),
+    )
+    mapped = mapping_metrics(assigned, analysis.alignment.max_loci)
+    return publish_measures(union_measures(counter_measures(assigned, exons, analysis), mapped), run)

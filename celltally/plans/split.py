@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import summarize
+from celltally.core.frames import concurrently
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint, store
-from celltally.operators.chunking import DEFAULT_CHUNK_BYTES, assign_chunks
+from celltally.core.scratch import checkpoint
+from celltally.operators.chunking import DEFAULT_CHUNK_BYTES, assign_chunks, plan_chunks, unmatched_mates
 from celltally.operators.pairing import pair_by_position, sample_lines
 from celltally.sinks.files import Mode, open_outputs, write_lines, write_lists
-from celltally.sources.lines import list_files, read_lines
+from celltally.sources.lines import is_table, list_files, read_lines
 from celltally.sources.manifest import mate_files, read_manifest
 
 CHUNK_LIST = "chunks.txt"
@@ -20,22 +20,23 @@ UNMATCHED_MATES = "unmatched_mates.tsv"
 
 def split_samples(
     lines: DataFrame, samples: DataFrame, output: Run, report: Run, max_bytes: int, more_lists: dict[str, DataFrame]
-) -> DataFrame:
-    """Write the ok `samples` as chunks, then the report; returns the rows of `assign_chunks` written."""
-    rows = store(assign_chunks(pair_by_position(sample_lines(lines, samples)), max_bytes))
-    fragments = rows.where("lone_mate IS NULL")
-    write_lines(fragments.selectExpr("chunk_file AS file_name", "record_no AS line_no", "line_text"), output)
-
-    surplus = {f"only_mate{mate}": f"count_if(lone_mate = {mate})" for mate in (1, 2)}
+) -> tuple[DataFrame, DataFrame]:
+    """Write the ok `samples` as chunks, and the report. Returns the chunks' plan and their fragments."""
+    lines = sample_lines(lines, samples)
+    plan = checkpoint(plan_chunks(lines, max_bytes))
+    fragments = assign_chunks(pair_by_position(lines), plan)
     lists = {
-        CHUNK_LIST: fragments.select("chunk_file").distinct(),
+        CHUNK_LIST: plan.where("fragments > 0").select("chunk_file").distinct(),
         REJECTED_SAMPLES: samples.where("status != 'ok'").select(samples.columns[0], "status", "file1", "file2"),
-        UNMATCHED_MATES: summarize(rows.where("lone_mate IS NOT NULL"), ["sample_name"], **surplus),
+        UNMATCHED_MATES: unmatched_mates(plan),
     }
-    write_lists(report, lists | more_lists)
+    in_order = fragments.selectExpr("chunk_file AS file_name", "record_no AS line_no", "line_text")
+    concurrently(
+        lines.sparkSession, lambda: write_lines(in_order, output), lambda: write_lists(report, lists | more_lists)
+    )
     report.mark_complete()
     output.mark_complete()
-    return fragments
+    return plan, fragments
 
 
 def split_fastq(
@@ -55,4 +56,5 @@ def split_fastq(
     """
     samples = checkpoint(read_manifest(read_lines(spark, manifest), list_files(spark, source)))
     runs = open_outputs([output, report], mode, job="split", manifest=manifest, source=source, max_bytes=max_bytes)
-    return split_samples(read_lines(spark, source, only=mate_files(samples)), samples, *runs, max_bytes, {})
+    lines = read_lines(spark, source, only=None if is_table(source) else mate_files(samples))
+    return split_samples(lines, samples, *runs, max_bytes, {})[1]

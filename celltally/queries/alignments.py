@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltally.core.frames import concurrently
 from celltally.core.scratch import checkpoint
 from celltally.operators import abundance, assembly, assignment, concordance, depth, gene_groups, mapping, rna_metrics
 from celltally.operators.fragments import mark_primary
@@ -18,8 +19,12 @@ def read_sam(spark: SparkSession, folder: str) -> DataFrame:
     """The usable records with each mate's primary one marked; the others are set aside."""
     study = Study(spark, folder)
     checked = check_sam_lines(study.lines("sam_lines"))
-    StoredTable(spark, study.new_output("rejected")).replace(rejected_lines(checked))
-    return mark_primary(checkpoint(valid_records(checked)))
+    records, _ = concurrently(
+        spark,
+        lambda: checkpoint(valid_records(checked)),
+        lambda: StoredTable(spark, study.new_output("rejected")).replace(rejected_lines(checked)),
+    )
+    return mark_primary(records)
 
 
 def pair_alignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +51,10 @@ def mapping_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def splice_junction_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every junction seen, with its motif, whether it is annotated, and its support."""
     study = Study(spark, folder)
-    junctions = mapping.junction_support(study.fragments())
-    return mapping.describe_junctions(junctions, study.genome(), known_introns(study.transcripts())).select(
+    junctions, genome = concurrently(
+        spark, lambda: checkpoint(mapping.junction_support(study.fragments())), study.genome
+    )
+    return mapping.describe_junctions(junctions, genome, known_introns(study.transcripts())).select(
         *mapping.JUNCTION, "motif", "annotated", "unique_fragments", "other_fragments", "samples"
     )
 
@@ -55,19 +62,20 @@ def splice_junction_table(spark: SparkSession, folder: str) -> DataFrame:
 def splice_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's splices: in total, annotated, and by motif."""
     study = Study(spark, folder)
-    return mapping.splice_metrics(study.fragments(), study.genome(), known_introns(study.transcripts()))
+    fragments, genome = concurrently(spark, lambda: checkpoint(study.fragments()), study.genome)
+    return mapping.splice_metrics(fragments, genome, known_introns(study.transcripts()))
 
 
 def assign_by_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each fragment's status and gene under the default counter."""
     study = Study(spark, folder)
-    return assignment.assign_by_overlap(study.fragments(), study.exons()).select("sample_name", "read_id", "status", "gene")
+    return assignment.assign(study.fragments(), study.exons()).select("sample_name", "read_id", "status", "gene")
 
 
 def assign_by_set_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Each fragment's status and gene under the stranded set counter, in all three modes."""
     study = Study(spark, folder)
-    assigned = assignment.assign_by_set_mode(study.fragments(), study.exons(), list(assignment.SET_MODES))
+    assigned = assignment.assign(study.fragments(), study.exons(), assignment.SetCounter(list(assignment.SET_MODES)))
     return assigned.select("sample_name", "read_id", "set_mode", "status", "gene")
 
 
@@ -75,7 +83,9 @@ def assignment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's fragments by status, under both counters' metric names."""
     study = Study(spark, folder)
     both = assignment.assign_by_both(study.fragments(), study.exons())
-    return assignment.assignment_metrics(both, overlap_status=assignment.OVERLAP_METRICS, union_status=assignment.SET_METRICS)
+    return assignment.assignment_metrics(
+        both, overlap_status=assignment.OverlapCounter(), union_status=assignment.SetCounter()
+    )
 
 
 def compare_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +97,7 @@ def compare_counters(spark: SparkSession, folder: str) -> DataFrame:
 def count_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's fragments per gene, without the zeros: the form that suits millions of cells."""
     study = Study(spark, folder)
-    return assignment.count_genes(assignment.assign_by_overlap(study.fragments(), study.exons()))
+    return assignment.count_genes(assignment.assign(study.fragments(), study.exons()))
 
 
 def count_exons(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +109,12 @@ def count_exons(spark: SparkSession, folder: str) -> DataFrame:
 def base_region_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's aligned bases in ribosomal, coding, untranslated, intronic and intergenic regions."""
     study = Study(spark, folder)
-    return rna_metrics.base_region_metrics(study.fragments(), study.transcripts(), study.exons().where("gene_type = 'rRNA'"))
+    fragments, regions = concurrently(
+        spark,
+        lambda: checkpoint(study.fragments()),
+        lambda: rna_metrics.region_index(study.transcripts(), study.exons().where("gene_type = 'rRNA'")),
+    )
+    return rna_metrics.base_region_metrics(fragments, regions)
 
 
 def strand_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +142,7 @@ def approx_library_complexity(spark: SparkSession, folder: str) -> DataFrame:
 def downsample_saturation(spark: SparkSession, folder: str) -> DataFrame:
     """How many genes each sample would show with a part of its fragments."""
     study = Study(spark, folder)
-    return depth.saturation_curve(assignment.assign_by_overlap(study.fragments(), study.exons()))
+    return depth.saturation_curve(assignment.assign(study.fragments(), study.exons()))
 
 
 def rescue_multimappers(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,10 +59,14 @@ def approx_nearest_cells(spark: SparkSession, folder: str) -> DataFrame:
 def classify_cell_types(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted type for every cell; the accuracy on held-out cells is written beside it."""
     study = Study(spark, folder)
-    return publish_prediction(labels.classify_cell_types(study.gene_counts(), study.labels()), study.new_output("types"))
+    return publish_prediction(
+        labels.classify_cell_types(study.gene_counts(), study.labels()), study.new_output("types")
+    )
 
 
 def predict_damaged_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every sample's risk of being a damaged cell; the AUC on held-out samples is written beside it."""
     study = Study(spark, folder)
-    return publish_prediction(labels.predict_damaged_cells(study.measures(), study.labels()), study.new_output("damage"))
+    return publish_prediction(
+        labels.predict_damaged_cells(study.measures(), study.labels()), study.new_output("damage")
+    )

@@ -50,16 +50,15 @@ def repair_mates_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def assign_chunks(spark: SparkSession, folder: str, max_bytes: int = 8192) -> DataFrame:
     """The chunks that a size limit would give, as the sorted chunk manifest; nothing is written."""
     study = Study(spark, folder)
-    pairs = pairing.pair_by_position(pairing.sample_lines(study.lines("fastq_lines"), study.manifest()))
-    return chunking.chunk_manifest(chunking.assign_chunks(pairs, max_bytes))
+    lines = pairing.sample_lines(study.lines("fastq_lines"), study.manifest())
+    return chunking.chunk_manifest(chunking.plan_chunks(lines, max_bytes))
 
 
 def split_fastq_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split the manifest's samples into gzip chunks; one row per line written."""
     study = Study(spark, folder)
     inputs = study.location("manifest_lines"), study.location("fastq_lines")
-    written = split_fastq(spark, *inputs, study.new_output("chunks"), study.new_output("report"))
-    return chunking.number_chunk_lines(written).select("chunk_file", "line_no", "sample_name", "record_no", "line_text")
+    return split_fastq(spark, *inputs, study.new_output("chunks"), study.new_output("report"))
 
 
 def _download(study: Study, download_only: bool) -> DataFrame:

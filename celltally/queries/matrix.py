@@ -19,11 +19,13 @@ def expression_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The alignments' fragments per gene and sample, as a wide table to look at."""
     study = Study(spark, folder)
     exons = checkpoint(study.exons())
-    return pivot_matrix(checkpoint(assignment.count_genes(assignment.assign_by_overlap(study.fragments(), exons), exons)))
+    return pivot_matrix(checkpoint(assignment.count_genes(assignment.assign(study.fragments(), exons), exons)))
 
 
 def _quantify(study: Study, analysis: Analysis) -> DataFrame:
-    return quantify_chunks(study.spark, study.location("chunk_lines"), study.new_output("results"), study.organism(), analysis)
+    return quantify_chunks(
+        study.spark, study.location("chunk_lines"), study.new_output("results"), study.organism(), analysis
+    )
 
 
 def quantify_genome_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +41,9 @@ def quantify_transcriptome_job(spark: SparkSession, folder: str) -> DataFrame:
 def count_alignments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count the alignments that were made elsewhere."""
     study = Study(spark, folder)
-    return count_alignments(spark, study.location("sam_lines"), study.new_output("results"), study.organism().annotation)
+    return count_alignments(
+        spark, study.location("sam_lines"), study.new_output("results"), study.organism().annotation
+    )
 
 
 def fastq_to_matrix_job(spark: SparkSession, folder: str) -> DataFrame:

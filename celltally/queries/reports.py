@@ -46,7 +46,9 @@ def parse_rna_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_chunk_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Each chunk, with whether its reports are there and agree on the number of reads."""
-    return report_audit.audit_chunk_reports(reports.report_entries(reports.current_reports(Study(spark, folder).uploads())))
+    return report_audit.audit_chunk_reports(
+        reports.report_entries(reports.current_reports(Study(spark, folder).uploads()))
+    )
 
 
 def merge_reports_job(spark: SparkSession, folder: str) -> DataFrame:

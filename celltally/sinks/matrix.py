@@ -26,7 +26,9 @@ def _number_names(measures: DataFrame) -> tuple[Lookup, int]:
     names = measures.selectExpr("stack(2, 'sample', sample_name, kind, feature) AS (axis, name)").distinct()
     ranked = with_position(names, ["axis", "name"], "position")
     axes = {row.axis: row for row in summarize(ranked, ["axis"], start="min(position)", size="count(*)").collect()}
-    start = " ".join(f"WHEN axis = '{axis}' THEN {axes[axis].start}" for axis in ("sample", "gene", "qc") if axis in axes)
+    start = " ".join(
+        f"WHEN axis = '{axis}' THEN {axes[axis].start}" for axis in ("sample", "gene", "qc") if axis in axes
+    )
     numbered = ranked.selectExpr("axis", "name", f"position - {f'CASE {start} END' if start else 0} AS number")
     return Lookup.of(numbered), axes["sample"].size if "sample" in axes else 0
 

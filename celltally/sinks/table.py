@@ -118,7 +118,9 @@ class StoredTable:
         old = self.version()
         folder = self._new_folder(old)
         rows.write.parquet(storage.join(self.location, folder))
-        self._commit(Version(old.number + 1, label, rows.schema.toNullable().toDDL(), None, kept | {label or folder: folder}))
+        self._commit(
+            Version(old.number + 1, label, rows.schema.toNullable().toDDL(), None, kept | {label or folder: folder})
+        )
 
     def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         paths = [storage.join(self.location, folder) for folder in folders]

@@ -112,7 +112,8 @@ def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None
 
 def content_lines(lines: DataFrame, comment: str | None = None) -> DataFrame:
     """The stripped lines, without null and blank ones and those that start with `comment`."""
-    kept = lines.where(rf"line_text RLIKE r'\A\s*+[^\s{comment or ''}]'")
+    plain_start = "ascii(line_text) > 32" + (f" AND NOT startswith(line_text, '{comment}')" if comment else "")
+    kept = lines.where(rf"({plain_start}) OR line_text RLIKE r'\A\s*+[^\s{comment or ''}]'")
     return kept.withColumn("line_text", F.expr(strip_line()))
 
 

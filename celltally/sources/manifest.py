@@ -22,7 +22,9 @@ def check_samples(entries: DataFrame, files: DataFrame | None, order: str) -> Da
         if files is None:
             named = named.selectExpr("*", f"true AS found{mate}")
         else:
-            named = named.join(files.selectExpr(f"file_name AS file{mate}", f"true AS found{mate}"), f"file{mate}", "left")
+            named = named.join(
+                files.selectExpr(f"file_name AS file{mate}", f"true AS found{mate}"), f"file{mate}", "left"
+            )
     status = f"""CASE
         WHEN NOT ({safe}) THEN 'bad_name'
         WHEN {order} > min(if({safe}, {order}, NULL)) OVER (PARTITION BY sample_name) THEN 'repeated'

@@ -34,7 +34,9 @@ def read_matrices(lines: DataFrame) -> DataFrame:
     """
     if not lines.where(f"{_QUOTES} % 2 = 1").isEmpty():
         lines = _join_quoted_lines(lines)
-    records = derive(lines, line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    records = derive(
+        lines, line_text=r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    )
     header = (
         records.where("line_no = 1")
         .selectExpr("file_name", f"posexplode(regexp_extract_all(line_text, r',({_CELL})', 1)) AS (column_no, cell)")

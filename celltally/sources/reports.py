@@ -180,17 +180,7 @@ def report_entries(reports: DataFrame, formats: Sequence[ReportFormat] = FORMATS
     return figures.selectExpr("* EXCEPT (raw_entry, entry, parts)", f"{to_number('value')} AS tally")
 
 
-def report_tallies(entries: DataFrame) -> DataFrame:
-    """One (file_name, sample_name, kind, feature, tally) row per figure; repeats in a report add up."""
-    keys = ["file_name", "sample_name", "kind", "feature"]
-    return summarize(entries.where("tally IS NOT NULL"), keys, tally="sum(tally)")
-
-
-def unreadable_values(entries: DataFrame) -> DataFrame:
-    """The (file_name, feature, value) of figures whose value is missing or not a number."""
-    return entries.where("feature IS NOT NULL AND tally IS NULL").select("file_name", "feature", "value")
-
-
 def parse_reports(uploads: DataFrame, formats: Sequence[ReportFormat] = FORMATS) -> DataFrame:
-    """The `report_tallies` of the current reports in `formats`."""
-    return report_tallies(report_entries(current_reports(uploads, formats), formats))
+    """The current reports' figures as (file_name, sample_name, kind, feature, tally); repeats add up."""
+    figures = report_entries(current_reports(uploads, formats), formats).where("tally IS NOT NULL")
+    return summarize(figures, ["file_name", "sample_name", "kind", "feature"], tally="sum(tally)")

@@ -9,7 +9,7 @@ from celltally.core import storage
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import join_lookup
 from celltally.core.scratch import checkpoint
-from celltally.operators.assignment import assign_by_overlap
+from celltally.operators.assignment import Counter, OverlapCounter
 from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, describe_fragments, first_record
 from celltally.operators.measures import MEASURE_KEY
 from celltally.sinks.table import DEFAULT_BUCKETS, StoredTable
@@ -31,16 +31,21 @@ def _with_earlier_rows(new: DataFrame, seen: StoredTable, keys: list[str]) -> Da
 
 
 def count_arriving_alignments(
-    spark: SparkSession, sam: Deliveries, output: str, exons: DataFrame, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    sam: Deliveries,
+    output: str,
+    exons: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
+    counter: Counter = OverlapCounter(),
 ) -> StreamingQuery:
-    """Keep (sample_name, gene, tally) by the overlap counter in the table `counts`.
+    """Keep the assigned fragments' (sample_name, gene, tally) in the table `counts`.
 
     A fragment's records may come in any batches and order. For the fragments that a batch touches,
     the verdict before it counts -1 and the verdict after it +1; all others are left alone.
     """
     counts = StoredTable(spark, storage.join(output, COUNTS), buckets)
     seen = StoredTable(spark, storage.join(output, "records"))
-    exons = checkpoint(exons)
+    index = counter.index(exons)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return summarize(rows, ["sample_name", "gene"], tally="sum(tally)").where("tally != 0")
@@ -53,7 +58,7 @@ def count_arriving_alignments(
         )
         both = summarize(_with_earlier_rows(records, seen, FRAGMENT), FRAGMENT, states=f"array({states})")
         fragments = derive(both.selectExpr(*FRAGMENT, "inline(states)"), read_id="concat(tally, ':', read_id)")
-        changes = assign_by_overlap(describe_fragments(fragments).where("is_unique"), exons).where("gene IS NOT NULL")
+        changes = counter.assign(describe_fragments(fragments).where("is_unique"), index).where("gene IS NOT NULL")
         # In this order a replayed batch either finds the counts done or the records not yet added.
         counts.merge(add_up(changes), ["sample_name"], add_up, label)
         seen.append(records, label)

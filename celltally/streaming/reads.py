@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celltally.core import storage
 from celltally.core.frames import concurrently, derive, summarize
 from celltally.core.joins import Lookup
-from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.core.scratch import checkpoint_and_measure
 from celltally.functions.reads import chunk_line
 from celltally.functions.text import literal
 from celltally.operators.pairing import IS_COMPLETE, pair_by_position
@@ -57,14 +57,18 @@ def track_hourly_yield(
     return chunks.each_batch_of_lines(spark, output, process)
 
 
-def pair_arriving_mates(spark: SparkSession, fastq: Deliveries, output: str, manifest_lines: DataFrame) -> StreamingQuery:
+def pair_arriving_mates(
+    spark: SparkSession, fastq: Deliveries, output: str, manifest_lines: DataFrame
+) -> StreamingQuery:
     """Add a sample's (sample_name, record_no, line_text) to the table `fragments` once its files are there.
 
     A file whose partner has not come waits in the table `waiting`, not in the executors' memory.
     The small table `arrivals` says in which batch, so only the batches now needed are read back.
     """
     files = Lookup.of(mate_files(read_manifest(manifest_lines, files=None)))
-    fragments, waiting, arrivals = (StoredTable(spark, storage.join(output, name)) for name in (FRAGMENTS, "waiting", "arrivals"))
+    fragments, waiting, arrivals = (
+        StoredTable(spark, storage.join(output, name)) for name in (FRAGMENTS, "waiting", "arrivals")
+    )
 
     def process(batch: DataFrame, label: str) -> None:
         lines = files.join(record_lines(batch), ["file_name"]).drop("file_name")
@@ -78,7 +82,9 @@ def pair_arriving_mates(spark: SparkSession, fastq: Deliveries, output: str, man
         )
         ready, measured = checkpoint_and_measure(samples.where("ready AND is_new"), batches="collect_set(held_in)")
         ready = Lookup.of(ready.select("sample_name"))
-        pairs = pair_by_position(ready.join(waiting.with_rows(lines, measured["batches"]), ["sample_name"], "left_semi"))
+        pairs = pair_by_position(
+            ready.join(waiting.with_rows(lines, measured["batches"]), ["sample_name"], "left_semi")
+        )
         paired = pairs.where(IS_COMPLETE).selectExpr("sample_name", "record_no", f"{chunk_line()} AS line_text")
         concurrently(
             spark,

@@ -5,14 +5,26 @@ import math
 from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
+
 from celltally.sources.lines import LINES_SCHEMA
-from tests.plain.text import Row
+from tests.odd_study import SCHEMAS
+from tests.plain import guarantees
+from tests.plain.text import Row, by_file, grouped
 
 
 def rows_of(frame):
     return [Row(**row) for row in frame.toArrow().to_pylist()]
 
 
+def sql_rows(statement, folder):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        result = database.sql(statement)
+        return [Row(**dict(zip(result.columns, row))) for row in result.fetchall()]
+
+
 def _order(values):
     return repr([round(value, 3) + 0.0 if isinstance(value, float) else value for value in values])
 
@@ -48,7 +60,10 @@ def write_file(path, text):
 def read_folder(folder):
     """The text of every visible file in a folder, by name."""
     paths = [path for path in Path(folder).iterdir() if path.is_file() and path.name[0] not in "._"]
-    return {path.name: (gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()).decode() for path in paths}
+    return {
+        path.name: (gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()).decode()
+        for path in paths
+    }
 
 
 @contextmanager
@@ -61,3 +76,26 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def assert_as_expected(name, frame, study):
+    """Compare an exact analysis with its plain version, and hold any other to its guarantees."""
+    if hasattr(study, name):
+        assert_same_rows(rows_of(frame), getattr(study, name)())
+    else:
+        getattr(guarantees, name)(rows_of(frame), study)
+
+
+def as_files(study, table, folder):
+    """Write a table of lines as the text files it stands for, with blank lines in its gaps."""
+    rows = [row.but(file_name=getattr(row, "file_name", table)) for row in study.table(table)]
+    for name, lines in by_file(rows).items():
+        texts = {line.line_no: line.line_text for line in lines}
+        write_file(folder / name, "".join((texts.get(number + 1) or "") + "\n" for number in range(max(texts))))
+    return str(folder if "file_name" in SCHEMAS[table] else folder / table)
+
+
+def joined_lines(rows, name):
+    """The text that rows of numbered lines make, by the file in their column `name`."""
+    files = grouped(sorted(rows, key=lambda row: row.line_no), name)
+    return {file: "".join(row.line_text + "\n" for row in lines) for file, lines in files.items()}

@@ -19,7 +19,14 @@ SCHEMAS = {
     "chunk_lines": {**FILE_LINES, "written_at": TIME},
     "sam_lines": FILE_LINES,
     "tool_reports": {"report_id": NUMBER, "file_name": TEXT, "written_at": TIME, "report_text": TEXT},
-    "chunk_counts": {"sample_name": TEXT, "chunk_no": NUMBER, "attempt_id": NUMBER, "feature": TEXT, "tally": NUMBER, "finished_at": TIME},
+    "chunk_counts": {
+        "sample_name": TEXT,
+        "chunk_no": NUMBER,
+        "attempt_id": NUMBER,
+        "feature": TEXT,
+        "tally": NUMBER,
+        "finished_at": TIME,
+    },
     "cell_labels": {"sample_name": TEXT, "cell_type": TEXT, "damaged": pa.bool_(), "held_out": pa.bool_()},
     "fasta_lines": FILE_LINES,
     "gtf_lines": LINES,
@@ -103,13 +110,22 @@ class OddStudy:
     def mates(self, number):
         insert = self.insert()
         for mate, (text, adapter) in enumerate(zip((insert, reverse_complement(insert)), self.adapters), start=1):
-            seq = list((text + adapter + "G" * 9)[: self.random.choice([3, 31, 32, 40, 47, 48, 60, 64, 65, 75, 75, 97, 400])])
+            seq = list(
+                (text + adapter + "G" * 9)[: self.random.choice([3, 31, 32, 40, 47, 48, 60, 64, 65, 75, 75, 97, 400])]
+            )
             for _ in range(self.random.choice([0, 0, 0, 1, 2, 3])):
                 seq[self.random.randrange(len(seq))] = self.random.choice("ACGTN")
             good = self.random.choice([len(seq), len(seq), self.random.randrange(len(seq))])
-            qual = self.random.choices('III~@?5"', [9, 9, 9, 1, 1, 1, 1, 1], k=good) + self.random.choices("!#$0:I", k=len(seq) - good)
+            qual = self.random.choices('III~@?5"', [9, 9, 9, 1, 1, 1, 1, 1], k=good) + self.random.choices(
+                "!#$0:I", k=len(seq) - good
+            )
             header = self.random.choice([f"@r{number}/{mate}", f"@r{number} {mate}:é", f"@r{number % 3}", "@"])
-            yield [header, "".join(seq).lower() if self.sometimes(0.1) else "".join(seq), self.random.choice(["+", "+r"]), "".join(qual)]
+            yield [
+                header,
+                "".join(seq).lower() if self.sometimes(0.1) else "".join(seq),
+                self.random.choice(["+", "+r"]),
+                "".join(qual),
+            ]
 
     def spoil(self, fields):
         fields = list(fields)
@@ -125,11 +141,34 @@ class OddStudy:
         lines = ["ACGT", ">", "ACGT", ">chr1 without bases"]
         for (name, text), width in zip(self.genome.items(), (61, 2600, 7, 3)):
             text = text.replace("NNN", "Ré-").replace("ACG", "acg")
-            lines += [f"> {name} note\r", None, *(text[start : start + width] + " " for start in range(0, len(text), width))]
+            lines += [
+                f"> {name} note\r", None, *(text[start : start + width] + " " for start in range(0, len(text), width))
+            ]
         yield from numbered([*lines, ">chr2 again", "TTTT"], "genome.fa", step=3000)
-        adapters = [">Prefix/1", PREFIXES[0], ">Prefix/2", PREFIXES[1].lower(), ">short", "ACGTACGT", ">unknown", "N" + "AC" * 12]
-        yield from numbered([*adapters, ">one", self.adapters[0][:9], self.adapters[0][9:], ">two", self.adapters[1]], "adapters.fa")
-        candidates = [">none", ">it's", "GGGGGGGGGGGGTT", ">one", self.adapters[0][:18], ">two", self.adapters[1][:18], ">one", "A"]
+        adapters = [
+            ">Prefix/1",
+            PREFIXES[0],
+            ">Prefix/2",
+            PREFIXES[1].lower(),
+            ">short",
+            "ACGTACGT",
+            ">unknown",
+            "N" + "AC" * 12,
+        ]
+        yield from numbered(
+            [*adapters, ">one", self.adapters[0][:9], self.adapters[0][9:], ">two", self.adapters[1]], "adapters.fa"
+        )
+        candidates = [
+            ">none",
+            ">it's",
+            "GGGGGGGGGGGGTT",
+            ">one",
+            self.adapters[0][:18],
+            ">two",
+            self.adapters[1][:18],
+            ">one",
+            "A",
+        ]
         yield from numbered(candidates, "candidates.fa")
 
     def gtf_lines(self):
@@ -168,12 +207,29 @@ class OddStudy:
         return numbered(lines + odd)
 
     def manifest_lines(self):
-        paired = ["R1234567_1.fastq.gz \tR1234567_2.fastq.gz\r", "a.b_1.fq a.b_2.fq", "a.b_1.fastq", "twice.fq twice.fq"]
-        others = ["007.fq.gz a.b_1.fq a.b_2.fq", "notes.txt", "blank.fq", "lost.fq a.b_2.fq", "lost.fastq", "_x.fq", "x.fq ../y", "nodot.gz"]
+        paired = [
+            "R1234567_1.fastq.gz \tR1234567_2.fastq.gz\r", "a.b_1.fq a.b_2.fq", "a.b_1.fastq", "twice.fq twice.fq"
+        ]
+        others = [
+            "007.fq.gz a.b_1.fq a.b_2.fq",
+            "notes.txt",
+            "blank.fq",
+            "lost.fq a.b_2.fq",
+            "lost.fastq",
+            "_x.fq",
+            "x.fq ../y",
+            "nodot.gz",
+        ]
         return numbered([*paired, *others, "x.fq blank.fq", "", None])
 
     def fastq_lines(self):
-        samples = (["R1234567_1.fastq.gz", "R1234567_2.fastq.gz"], ["a.b_1.fq", "a.b_2.fq"], ["007.fq.gz"], ["twice.fq"], ["x.fq"])
+        samples = (
+            ["R1234567_1.fastq.gz", "R1234567_2.fastq.gz"],
+            ["a.b_1.fq", "a.b_2.fq"],
+            ["007.fq.gz"],
+            ["twice.fq"],
+            ["x.fq"],
+        )
         for names in (*samples, ["notes.txt"], ["R12.fq"]):
             for record in range(40 * len(names)):
                 for name, fields in zip(names, self.mates(record)):
@@ -182,11 +238,15 @@ class OddStudy:
         yield from [("blank.fq", 1, " "), ("x.fq", 0, "@before"), ("x.fq", -3, "@before")]
 
     def accession_lines(self):
-        return numbered(["R1234567", " R1234567\r", "r1234567", "R12", "R1", "R123456789", "R1234567890", "R55", "../R1", "", None])
+        return numbered(
+            ["R1234567", " R1234567\r", "r1234567", "R12", "R1", "R123456789", "R1234567890", "R55", "../R1", "", None]
+        )
 
     def archive_files(self):
         listing = {
-            "R12345/007/R1234567": ["R1234567_2.fastq.gz", "R1234567_1.fastq.gz", "R1234567_1.fastq.gz", "R1234567 copy", "md5.txt"],
+            "R12345/007/R1234567": [
+                "R1234567_2.fastq.gz", "R1234567_1.fastq.gz", "R1234567_1.fastq.gz", "R1234567 copy", "md5.txt"
+            ],
             "R12/R12": ["R12.fq"],
             "R1/R1": ["R12.fq"],
             "R55/R55": ["R55.fq.gz"],
@@ -195,7 +255,13 @@ class OddStudy:
         return [(name, folder, None) for folder, names in listing.items() for name in names]
 
     def chunk_lines(self):
-        files = {"p_1_part0.fastq.gz": 2, "p_1_part010.fq.gz": 2, "p_1_part2.fq.gz": 1, "0_part7.a_part1.fq.gz": 1, "q_part0.fq.gz": 2}
+        files = {
+            "p_1_part0.fastq.gz": 2,
+            "p_1_part010.fq.gz": 2,
+            "p_1_part2.fq.gz": 1,
+            "0_part7.a_part1.fq.gz": 1,
+            "q_part0.fq.gz": 2,
+        }
         for name, mates in files.items():
             for line in range(70):
                 fields = sum(list(self.mates(line))[:mates], [])
@@ -203,66 +269,119 @@ class OddStudy:
                 yield name, 2 + 1000 * line, text, None if self.sometimes(0.1) else self.time()
             yield name, 1, None, None
         whole = "@r\tACGT\t+\tIIII"
-        for name in ("z_part0.fq.gz.tmp", "_part0.fq.gz", "z z_part0.fq.gz", "z_part0.fq.gz\n", "z_part1234567890123.fq.gz"):
+        for name in (
+            "z_part0.fq.gz.tmp", "_part0.fq.gz", "z z_part0.fq.gz", "z_part0.fq.gz\n", "z_part1234567890123.fq.gz"
+        ):
             yield name, 1, whole, START
-        yield from [("z_part1.fq.gz", 1, "@r\tACGT", START), ("z_part1.fq.gz", 2, whole, START), ("z_part2.fq.gz", 1, "\t", START)]
+        yield from [
+            ("z_part1.fq.gz", 1, "@r\tACGT", START),
+            ("z_part1.fq.gz", 2, whole, START),
+            ("z_part2.fq.gz", 1, "\t", START),
+        ]
         yield "short_part0.fq.gz", 1, whole, START
 
     def sam_record(self, read, flag):
         _, contig, _, exons = MODELS[read % len(MODELS)] if self.sometimes(0.8) else self.random.choice(MODELS)
         pos = max(1, self.random.choice(self.random.choice(exons)) + self.random.choice([-40, -39, -19, 0, 1, 15]))
-        cigar = self.random.choice(["40M", "40M", "20M", "5S20M2I10M3H", "10=1X9=200D5M", "20M140N20M", "20M2N9M30N", "5M19960N5M"])
+        cigar = self.random.choice(
+            ["40M", "40M", "20M", "5S20M2I10M3H", "10=1X9=200D5M", "20M140N20M", "20M2N9M30N", "5M19960N5M"]
+        )
         if len(exons) > 1 and self.sometimes(0.25):
             pos, cigar = exons[-2][1] - 7, f"8M{exons[-1][0] - exons[-2][1] - 1}N25M"
         if self.sometimes(0.08):
             contig, pos, cigar = self.random.choice(
-                [("*", 5, "9M"), (contig, 0, "9M"), ("chr1", 10**11, "9M"), *((contig, 5, bad) for bad in ("*", "9S", "00M5M", "M", "5M5"))]
+                [
+                    ("*", 5, "9M"),
+                    (contig, 0, "9M"),
+                    ("chr1", 10**11, "9M"),
+                    *((contig, 5, bad) for bad in ("*", "9S", "00M5M", "M", "5M5")),
+                ]
             )
         flag |= sum(bit for bit, share in ((4, 0.1), (16, 0.5), (512, 0.1), (1024, 0.1)) if self.sometimes(share))
-        tags = self.random.choices([[], ["NH:i:1"], ["XNH:i:3", "NH:i:x", "NH:i:0"], ["NH:i:2", "NH:i:1"], ["NH:i:12"]], [6, 6, 1, 1, 1])[0]
+        tags = self.random.choices(
+            [[], ["NH:i:1"], ["XNH:i:3", "NH:i:x", "NH:i:0"], ["NH:i:2", "NH:i:1"], ["NH:i:12"]], [6, 6, 1, 1, 1]
+        )[0]
         mapq = self.random.choice([60, 60, 255, 10, 9])
-        return [*map(str, (f"r{read}", flag, contig, pos, mapq, cigar, "=", 0, 0, self.random.choice(["*", "ACGTé"]), "*")), *tags]
+        return [
+            *map(str, (f"r{read}", flag, contig, pos, mapq, cigar, "=", 0, 0, self.random.choice(["*", "ACGTé"]), "*")),
+            *tags,
+        ]
 
     def sam_lines(self):
-        files = {name: ["@HD\tVN:1.6"] for name in ("s.a_part0.sam", "s.a_part1.sam", "s.a.sam.gz", "01.sam", "nodot", "none.sam")}
+        files = {
+            name: ["@HD\tVN:1.6"]
+            for name in ("s.a_part0.sam", "s.a_part1.sam", "s.a.sam.gz", "01.sam", "nodot", "none.sam")
+        }
         for names in (list(files)[:3], ["01.sam"], ["nodot"]):
             for read in range(90):
-                flags = self.random.choice([[0], [0, 0], [65, 129], [65, 129], [129], [256], [65, 129, 321, 385, 385], [0, 2048, 256]])
+                flags = self.random.choice(
+                    [[0], [0, 0], [65, 129], [65, 129], [129], [256], [65, 129, 321, 385, 385], [0, 2048, 256]]
+                )
                 for flag in flags:
-                    files[self.random.choice(names)].append(self.pad("\t".join(self.spoil(self.sam_record(read, flag)))))
+                    files[self.random.choice(names)].append(
+                        self.pad("\t".join(self.spoil(self.sam_record(read, flag))))
+                    )
         files["dry.sam"] = ["r\t516\t*\t0\t0\t*\t*\t0\t0\tAC\tII\tNH:i:11"]
         files["echo.sam"] = ["r\t256\tchr1\t120\t0\t9M\t*\t0\t0\t*\t*"]
         return [row for name, texts in files.items() for row in numbered(texts, name)]
 
     def tool_reports(self):
         templates = {
-            ".Log.final.out": "  Number of input reads |\t{}\nNUMBER OF SPLICES: GT/AG\t {} \tx\nUniquely mapped reads % |\t9\nNumber of splices: Total |",
-            ".hisat.txt": "{} reads; of these:\n  {} (9.5%) aligned 0 times\n7(1%)aligned 0 times\n95.0% rate\n12\n5  wide\n1.5 odd",
+            ".Log.final.out": (
+                "  Number of input reads |\t{}\nNUMBER OF SPLICES: GT/AG\t {} \tx\n"
+                "Uniquely mapped reads % |\t9\nNumber of splices: Total |"
+            ),
+            ".hisat.txt": (
+                "{} reads; of these:\n  {} (9.5%) aligned 0 times\n7(1%)aligned 0 times\n"
+                "95.0% rate\n12\n5  wide\n1.5 odd"
+            ),
             ".counts.txt": "G 1\nGeneid\t3\nNA\tchr1\t{}\n0417 {}\nNA 2\nlonely\nQC_LIKE\t0",
             ".counts.txt.summary": "Status\t5\nAssigned\t{}\nUnassigned_NoFeatures\t{}\nstatus\t1\na\t1\t2",
             ".htseq.txt": "NA\t{}\n__no_feature_\t{}\nQC_HTSeq_no_feature 1\n___ 2\n_one 0\na b 3",
-            ".RNA_Metrics": " ##METRICS CLASS x\n\tPF_BASES\tutr_bases \tCODING_BASES\tIGNORED_READS\n\t{}\t{}\t\n## METRICS CLASS\nPF_BASES",
+            ".RNA_Metrics": (
+                " ##METRICS CLASS x\n\tPF_BASES\tutr_bases \tCODING_BASES\tIGNORED_READS\n\t{}\t{}\t\n"
+                "## METRICS CLASS\nPF_BASES"
+            ),
             ".txt": "NA\t{} {}",
         }
         for report_id in range(90):
             ending = self.random.choice(list(templates))
             values = self.random.choices(["0", "3", "3", "007", "NA", "-1", "1234567890123"], k=2)
             text = templates[ending].format(*values).replace("\n", self.random.choice(["\n", "\r\n"]))
-            chunk = self.random.choice(["c_part0", "c_part1", "c_part2.fq", "C_part0", "d", "e_part1.x_part2", f"f_part{report_id}"])
+            chunk = self.random.choice(
+                ["c_part0", "c_part1", "c_part2.fq", "C_part0", "d", "e_part1.x_part2", f"f_part{report_id}"]
+            )
             yield from [(report_id, chunk + ending, self.time(), self.pad(text))] * self.random.choice([1, 1, 2])
 
     def chunk_counts(self):
-        genes = sorted({model[0] for model in MODELS}) + ['say "x"', "two\nlines", "é", "é", " padded", "\U0001f9ec", "Ａ", ""]
+        genes = sorted({model[0] for model in MODELS}) + [
+            'say "x"', "two\nlines", "é", "é", " padded", "\U0001f9ec", "Ａ", ""
+        ]
         features = [*genes, "QC_STAR_Number_of_input_reads", "QC_STAR_Uniquely_mapped_reads_number"]
         for cell, sample in enumerate([*(f"c{number}" for number in range(26)), "C1", "007", 'a,"b"', "line\r\nend"]):
             for chunk, attempt in self.random.sample([(0, 1), (0, 2), (1, 5), (2, 0), (-1, 3)], 3):
                 for place, feature in enumerate(features):
-                    tally = self.random.choice([None, -1, 0, 1, 2, 2, 4, 4]) if place % 3 != cell % 3 else self.random.randrange(9, 30)
-                    yield from [(sample, chunk, attempt, feature, tally, self.time())] * self.random.choice([0, 1, 1, 1, 2])
-        yield from [("empty", 0, 1, "unseen", 0, START), ("metrics", 0, 1, features[-1], 5, START), ("void", 0, 1, "NA", None, START)]
+                    tally = (
+                        self.random.choice([None, -1, 0, 1, 2, 2, 4, 4])
+                        if place % 3 != cell % 3
+                        else self.random.randrange(9, 30)
+                    )
+                    yield from [
+                        (sample, chunk, attempt, feature, tally, self.time())
+                    ] * self.random.choice([0, 1, 1, 1, 2])
+        yield from [
+            ("empty", 0, 1, "unseen", 0, START),
+            ("metrics", 0, 1, features[-1], 5, START),
+            ("void", 0, 1, "NA", None, START),
+        ]
         yield from [(f"copy{number}", 0, 1, "NA", number, START) for number in (1, 2, 3)]
 
     def cell_labels(self):
-        rows = [(f"c{cell}", ["T", "t", "it's"][cell % 3], cell % 3 == 2, self.random.choice([True, False, False, None])) for cell in range(24)]
-        odd = [("c0", "t", None, False), ("c1", None, True, True), ("empty", "T", True, False), ("gone", "X", False, False)]
+        rows = [
+            (f"c{cell}", ["T", "t", "it's"][cell % 3], cell % 3 == 2, self.random.choice([True, False, False, None]))
+            for cell in range(24)
+        ]
+        odd = [
+            ("c0", "t", None, False), ("c1", None, True, True), ("empty", "T", True, False), ("gone", "X", False, False)
+        ]
         return [*rows, rows[5], *odd, ("copy1", "T", None, None), ("copy2", "t", False, False)]

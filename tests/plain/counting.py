@@ -23,7 +23,9 @@ def with_geometry(record):
             gaps.append((record.contig, position, position + length - 1))
         position += length
     reverse = bool(record.flag & 16)
-    return record.but(covered=covered, gaps=gaps, end=position - 1, strand="+-"[reverse], sense="+-"[reverse != (record.mate == 2)])
+    return record.but(
+        covered=covered, gaps=gaps, end=position - 1, strand="+-"[reverse], sense="+-"[reverse != (record.mate == 2)]
+    )
 
 
 def valid_cigar(cigar):
@@ -128,12 +130,17 @@ def by_sets(fragment, exons_at, mode="union"):
 def overlap_metrics(fragments, exons_at):
     found = Counter(by_overlap(fragment, exons_at)[0] for fragment in fragments)
     failures = ("ambiguity", "multimapping", "nofeatures", "unmapped", "mappingquality")
-    return {"QC_featureCount_assigned": found["assigned"]} | {f"QC_featureCount_unassigned_{name}": found[name] for name in failures}
+    return {"QC_featureCount_assigned": found["assigned"]} | {
+        f"QC_featureCount_unassigned_{name}": found[name] for name in failures
+    }
 
 
 def set_metrics(fragments, exons_at):
     found = Counter(by_sets(fragment, exons_at)[0] for fragment in fragments)
-    return {f"QC_HTSeq_{name}": found[name] for name in ("no_feature", "ambiguous", "too_low_aQual", "not_aligned", "alignment_not_unique")}
+    return {
+        f"QC_HTSeq_{name}": found[name]
+        for name in ("no_feature", "ambiguous", "too_low_aQual", "not_aligned", "alignment_not_unique")
+    }
 
 
 def mapping_metrics(fragments):
@@ -141,7 +148,9 @@ def mapping_metrics(fragments):
     return {
         "QC_STAR_Number_of_input_reads": len(fragments),
         "QC_STAR_Uniquely_mapped_reads_number": sum(one.unique for one in fragments),
-        "QC_STAR_Number_of_reads_mapped_to_multiple_loci": sum(bool(one.mapped) and not one.unique for one in fragments),
+        "QC_STAR_Number_of_reads_mapped_to_multiple_loci": sum(
+            bool(one.mapped) and not one.unique for one in fragments
+        ),
         "QC_STAR_Number_of_reads_mapped_to_too_many_loci": len(too_many),
     }
 
@@ -167,13 +176,18 @@ def junctions(fragments, genome, introns):
             crossing[gap].append(fragment)
     for gap, found in crossing.items():
         unique = sum(one.unique for one in found)
-        row = Row(**dict(zip(("contig", "first_pos", "last_pos"), gap)), motif=motif(gap, genome), annotated=gap in introns)
-        yield row.but(unique_fragments=unique, other_fragments=len(found) - unique, samples=len(grouped(found, "sample_name")))
+        row = Row(
+            **dict(zip(("contig", "first_pos", "last_pos"), gap)), motif=motif(gap, genome), annotated=gap in introns
+        )
+        yield row.but(
+            unique_fragments=unique, other_fragments=len(found) - unique, samples=len(grouped(found, "sample_name"))
+        )
 
 
 def pairing(fragment):
     first, second = (
-        {(row.contig, row.pos, row.strand, row.cigar): row for row in fragment.placed if row.mate == mate}.values() for mate in (1, 2)
+        {(row.contig, row.pos, row.strand, row.cigar): row for row in fragment.placed if row.mate == mate}.values()
+        for mate in (1, 2)
     )
     spans = [
         max(a.end, b.end) - min(a.pos, b.pos) + 1
@@ -184,7 +198,9 @@ def pairing(fragment):
     spans = [span for span in spans if span <= 20000]
     kind = "concordant" if spans else "discordant" if len(first) == len(second) == 1 else "unpaired"
     row = fragment.pick("sample_name", "read_id", hits1=len(first), hits2=len(second), concordant_hits=len(spans))
-    return row.but(min_span=min(spans, default=None), pair_class=kind if any(one.flag & 1 for one in fragment.primary) else None)
+    return row.but(
+        min_span=min(spans, default=None), pair_class=kind if any(one.flag & 1 for one in fragment.primary) else None
+    )
 
 
 def concordance_metrics(fragments):
@@ -192,7 +208,11 @@ def concordance_metrics(fragments):
     pairs = [row for row in rows if row.pair_class]
     lone = [row.hits1 for row in rows if row.pair_class in (None, "unpaired")]
     lone += [row.hits2 for row in rows if row.pair_class == "unpaired"]
-    found = {"reads;_of_these:": len(rows), "were_paired;_of_these:": len(pairs), "were_unpaired;_of_these:": len(rows) - len(pairs)}
+    found = {
+        "reads;_of_these:": len(rows),
+        "were_paired;_of_these:": len(pairs),
+        "were_unpaired;_of_these:": len(rows) - len(pairs),
+    }
     found["aligned_discordantly_1_time"] = sum(row.pair_class == "discordant" for row in rows)
     for hits, name in enumerate(("0_times", "exactly_1_time", ">1_times")):
         found[f"aligned_concordantly_{name}"] = sum(min(row.concordant_hits, 2) == hits for row in pairs)
@@ -204,13 +224,17 @@ def regions_by_position(models, ribosomal):
     layers = [("intronic", model.contig, range(model.tx_start, model.tx_end + 1)) for model in models]
     layers += [("utr", model.contig, model.positions) for model in models]
     for model in filter(lambda model: model.cds_start, models):
-        layers.append(("coding", model.contig, [at for at in model.positions if model.cds_start <= at <= model.cds_end]))
+        layers.append(
+            ("coding", model.contig, [at for at in model.positions if model.cds_start <= at <= model.cds_end])
+        )
     layers += [("ribosomal", exon.contig, range(exon.start_pos, exon.end_pos + 1)) for exon in ribosomal]
     return {(contig, position): region for region, contig, positions in layers for position in positions}
 
 
 def region_metrics(fragments, regions, names=("ribosomal", "coding", "utr", "intronic", "intergenic")):
-    found = Counter(regions.get(place, "intergenic") for one in fragments for record in one.passing for place in record.covered)
+    found = Counter(
+        regions.get(place, "intergenic") for one in fragments for record in one.passing for place in record.covered
+    )
     bases = sum(record.read_len for one in fragments for record in one.primary if not record.flag & 512)
     totals = {"QC_picard_pf_bases": bases, "QC_picard_pf_aligned_bases": found.total()}
     return totals | {f"QC_picard_{name}_bases": found[name] for name in names}
@@ -235,7 +259,13 @@ def body_coverage(fragments, models):
         for place, position in enumerate(model.positions if model.strand == "+" else model.positions[::-1]):
             bins[model.contig, position].append(100 * place // len(model.positions))
     for sample, rows in grouped(fragments, "sample_name").items():
-        found = Counter(number for one in rows for record in one.passing for place in record.covered for number in bins.get(place, ()))
+        found = Counter(
+            number
+            for one in rows
+            for record in one.passing
+            for place in record.covered
+            for number in bins.get(place, ())
+        )
         for number in range(100):
             relative = found[number] / (found.total() / 100) if found else None
             yield Row(sample_name=sample, bin_no=number, bases=found[number], relative_coverage=relative)
@@ -254,9 +284,15 @@ def share_out(candidate_sets, length):
 
 
 def fitting_models(fragment, models_at):
-    sets = [{model.line_no: model for model in models_at.get(place, ())} for record in fragment.mapped for place in record.covered]
+    sets = [
+        {model.line_no: model for model in models_at.get(place, ())}
+        for record in fragment.mapped
+        for place in record.covered
+    ]
     gaps = [gap[1:] for record in fragment.mapped for gap in record.gaps]
-    return {key for key, model in sets[0].items() if all(key in other for other in sets) and set(gaps) <= set(model.introns)}
+    return {
+        key for key, model in sets[0].items() if all(key in other for other in sets) and set(gaps) <= set(model.introns)
+    }
 
 
 def gene_groups(fragments, exons_at, genes):
@@ -267,4 +303,7 @@ def gene_groups(fragments, exons_at, genes):
             united = frozenset().union(*(groups[gene] for gene in found))
             groups.update(dict.fromkeys(united, united))
     mates = Counter(groups[gene] for gene in touched)
-    return [Row(gene=gene, group_name=min(group), group_size=len(group), group_mates=mates[group]) for gene, group in groups.items()]
+    return [
+        Row(gene=gene, group_name=min(group), group_size=len(group), group_mates=mates[group])
+        for gene, group in groups.items()
+    ]

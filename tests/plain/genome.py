@@ -1,6 +1,5 @@
 """The genome, its annotation, and exhaustive alignment to both."""
 
-import re
 from collections import defaultdict
 
 from tests.plain.text import Row, by_file, is_number, reverse_complement, runs, strip, tokens
@@ -41,9 +40,15 @@ def gtf_exons(lines):
         if len(fields) != 9 or fields[0].startswith("#") or fields[2] != "exon" or fields[6] not in ("+", "-", "."):
             continue
         found = attributes(fields[8])
-        if is_number(fields[3]) and is_number(fields[4]) and 1 <= int(fields[3]) <= int(fields[4]) and found.get("gene_name"):
-            row = line.pick("line_no", contig=fields[0], start_pos=int(fields[3]), end_pos=int(fields[4]), strand=fields[6])
-            yield row.but(gene=found["gene_name"], **{key: found.get(key) for key in ("gene_id", "gene_type", "transcript_id")})
+        if is_number(fields[3]) and is_number(fields[4]) and 1 <= int(fields[3]) <= int(fields[4]) and found.get(
+            "gene_name"
+        ):
+            row = line.pick(
+                "line_no", contig=fields[0], start_pos=int(fields[3]), end_pos=int(fields[4]), strand=fields[6]
+            )
+            yield row.but(
+                gene=found["gene_name"], **{key: found.get(key) for key in ("gene_id", "gene_type", "transcript_id")}
+            )
 
 
 def transcripts(lines):
@@ -107,7 +112,9 @@ class GenomeAligner:
     def __init__(self, genome, introns, longest):
         self.genome, self.introns, self.places = genome, introns, word_places(genome)
         self.junctions = {
-            (contig, first, last, min(longest, first - 1)): genome[contig][: first - 1][-longest:] + genome[contig][last : last + longest]
+            (
+                contig, first, last, min(longest, first - 1)
+            ): genome[contig][: first - 1][-longest:] + genome[contig][last : last + longest]
             for contig, first, last in introns
             if last < len(genome.get(contig, ""))
         }
@@ -140,7 +147,9 @@ class GenomeAligner:
                 if wrong <= budget(read):
                     usual = gap >= 4 and text[first - 1 : first + 1] + text[last - 2 : last] in ("GTAG", "CTAC")
                     preference = ((contig, first, last) not in self.introns, not usual, split)
-                    found.append(((wrong, 1), (contig, pos, strand, gap), preference, f"{split}M{gap}N{len(read) - split}M"))
+                    found.append(
+                        ((wrong, 1), (contig, pos, strand, gap), preference, f"{split}M{gap}N{len(read) - split}M")
+                    )
         best, loci = min(found, default=[None])[0], {}
         for rank, locus, _, cigar in sorted(found):
             if rank == best:

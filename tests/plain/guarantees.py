@@ -11,7 +11,9 @@ from tests.plain.text import grouped, reverse_complement
 
 def profiles(study):
     genes = sorted({gene for tallies in study.samples.values() for gene in tallies})
-    counts = np.array([[tallies[gene] for gene in genes] for tallies in study.cells.values()]).reshape(len(study.cells), len(genes))
+    counts = np.array([[tallies[gene] for gene in genes] for tallies in study.cells.values()]).reshape(
+        len(study.cells), len(genes)
+    )
     return list(study.cells), np.log1p(counts / counts.sum(axis=1, keepdims=True) * 1e4)
 
 
@@ -23,7 +25,10 @@ def approx_library_complexity(rows, study):
     samples = grouped(study.unique, "sample_name")
     assert sorted(row.sample_name for row in rows) == sorted(samples)
     for row in rows:
-        ends = [{(r.mate, r.contig, r.strand, r.pos if r.strand == "+" else r.end) for r in one.mapped} for one in samples[row.sample_name]]
+        ends = [
+            {(r.mate, r.contig, r.strand, r.pos if r.strand == "+" else r.end) for r in one.mapped}
+            for one in samples[row.sample_name]
+        ]
         molecules = len(set(map(frozenset, ends)))
         assert 1 <= row.molecules <= row.fragments == len(ends)
         assert abs(row.molecules - molecules) <= max(2, 0.03 * molecules)
@@ -42,7 +47,9 @@ def approx_frequent_kmers(rows, study):
 
 def approx_pair_spans(rows, study):
     samples = grouped([pair for pair in study.pair_alignments() if pair.concordant_hits == 1], "sample_name")
-    assert sorted((row.sample_name, row.pct) for row in rows) == [(name, pct) for name in sorted(samples) for pct in (5, 25, 50, 75, 95)]
+    assert sorted((row.sample_name, row.pct) for row in rows) == [
+        (name, pct) for name in sorted(samples) for pct in (5, 25, 50, 75, 95)
+    ]
     for row in rows:
         spans = sorted(pair.min_span for pair in samples[row.sample_name])
         ranks = [rank for rank, span in enumerate(spans, start=1) if span == row.span]
@@ -51,7 +58,9 @@ def approx_pair_spans(rows, study):
 
 
 def downsample_saturation(rows, study):
-    samples, levels = grouped(study.count_genes(), "sample_name"), grouped(sorted(rows, key=lambda row: row.pct), "sample_name")
+    samples, levels = (
+        grouped(study.count_genes(), "sample_name"), grouped(sorted(rows, key=lambda row: row.pct), "sample_name")
+    )
     assert levels.keys() == samples.keys()
     for sample, found in levels.items():
         counts = [gene.tally for gene in samples[sample]]
@@ -60,7 +69,11 @@ def downsample_saturation(rows, study):
         for row, thicker in zip(found, found[1:]):
             share = row.pct / 100
             chances = [1 - (1 - share) ** count for count in counts]
-            assert row.assigned == sum(counts) and row.kept <= thicker.kept and row.genes_detected <= thicker.genes_detected
+            assert (
+                row.assigned == sum(counts)
+                and row.kept <= thicker.kept
+                and row.genes_detected <= thicker.genes_detected
+            )
             assert abs(row.kept - row.assigned * share) <= 6 * math.sqrt(row.assigned * share * (1 - share)) + 2
             assert abs(row.genes_detected - sum(chances)) <= 6 * math.sqrt(sum(q * (1 - q) for q in chances)) + 2
 
@@ -82,7 +95,9 @@ def approx_nearest_cells(rows, study):
 
 def principal_components(rows, study):
     names, matrix = profiles(study)
-    count, scores = min(10, matrix.shape[1], len(names) - 1), {(row.sample_name, row.component): row.score for row in rows}
+    count, scores = (
+        min(10, matrix.shape[1], len(names) - 1), {(row.sample_name, row.component): row.score for row in rows}
+    )
     assert len(rows) == len(names) * count
     if rows:
         centred = matrix - matrix.mean(axis=0)
@@ -103,7 +118,9 @@ def cluster_cells(rows, study):
     assert [members[0].cluster_no for members in clusters] == [1, 2, 3, 4, 5][: len(clusters)]
 
     def gain(labels):
-        return sum((labels == one).sum() * ((matrix[labels == one].mean(0) - matrix.mean(0)) ** 2).sum() for one in set(labels))
+        return sum(
+            (labels == one).sum() * ((matrix[labels == one].mean(0) - matrix.mean(0)) ** 2).sum() for one in set(labels)
+        )
 
     centres, labels = matrix[:5].copy(), np.array([])
     for _ in range(10 if names else 0):
@@ -130,7 +147,9 @@ def predict_damaged_cells(rows, study):
     labels = measures.agreed(study.table("cell_labels"), "damaged")
     mitochondrial = {row.sample_name: row.mito_share or 0 for row in study.cell_qc_summary()}
     assert sorted(row.sample_name for row in rows) == sorted(mitochondrial)
-    assert all(0 <= row.risk <= 1 and row.subset == labels.get(row.sample_name, (None, "unlabelled"))[1] for row in rows)
+    assert all(
+        0 <= row.risk <= 1 and row.subset == labels.get(row.sample_name, (None, "unlabelled"))[1] for row in rows
+    )
     classes = grouped([row.but(label=labels.get(row.sample_name)) for row in rows], "label")
     if all(len(classes[damaged, subset]) >= 10 for damaged in (True, False) for subset in ("train", "test")):
         tested = classes[True, "test"], classes[False, "test"]
@@ -163,7 +182,9 @@ def align_with_indels(rows, study):
             assert genome.mismatches(aligned_bases(mates[mate][0].seq, hit), under) == hit.mismatches
             places[mate].update(covered)
     unique = grouped([hit for hit in study.genome_hits if hit.nh == 1], *key)
-    agreeing = sum(bool(places[mate] & set(counting.with_geometry(hit.but(flag=0)).covered)) for mate, (hit,) in unique.items())
+    agreeing = sum(
+        bool(places[mate] & set(counting.with_geometry(hit.but(flag=0)).covered)) for mate, (hit,) in unique.items()
+    )
     assert agreeing >= 0.98 * len(unique)
     assert sum(map(bool, places.values())) >= sum(hit.hit == 1 and hit.pos is not None for hit in study.genome_hits)
 
@@ -174,10 +195,15 @@ def assemble_transcripts(rows, study):
     known = {(model.transcript, model.contig, tuple(model.exons)) for model in study.models}
     for row in rows:
         exons = tuple(zip(*(map(int, text.split(",")) for text in (row.exon_starts, row.exon_ends))))
-        assert all(1 <= start <= end for start, end in exons) and row.length == sum(end - start + 1 for start, end in exons)
+        assert (
+            all(1 <= start <= end for start, end in exons)
+            and row.length == sum(end - start + 1 for start, end in exons)
+        )
         assert all(a[1] + 1 == b[0] or (row.contig, a[1] + 1, b[0] - 1) in seen for a, b in zip(exons, exons[1:]))
         assert row.known_transcript is None or (row.known_transcript, row.contig, exons) in known
-    guides = {model.line_no for model in study.models if all((model.contig, *intron) in seen for intron in model.introns)}
+    guides = {
+        model.line_no for model in study.models if all((model.contig, *intron) in seen for intron in model.introns)
+    }
     fitting = sum(bool(counting.fitting_models(one, study.models_at) & guides) for one in study.unique)
     assert len({row.transcript_id for row in rows}) == len(rows)
     assert fitting <= round(sum(row.fragments for row in rows)) <= len(study.unique)

@@ -19,7 +19,9 @@ def manifest(lines, fastq_lines):
             status = "repeated" if stem in seen else "ok" if present.issuperset(names) else "missing_file"
             seen.add(stem)
         file1, file2 = [*names, None][:2]
-        rows.append(Row(line_no=line.line_no, sample_name=stem if dot else None, file1=file1, file2=file2, status=status))
+        rows.append(
+            Row(line_no=line.line_no, sample_name=stem if dot else None, file1=file1, file2=file2, status=status)
+        )
     return rows
 
 
@@ -39,7 +41,12 @@ def fastq_records(lines):
         if line.line_no >= 1:
             found[line.file_name, (line.line_no + 3) // 4][(line.line_no - 1) % 4] = strip(line.line_text)
     return [
-        Row(file_name=name, record_no=number, **dict(zip(("header", "seq", "plus", "qual"), four)), status=record_status(*four))
+        Row(
+            file_name=name,
+            record_no=number,
+            **dict(zip(("header", "seq", "plus", "qual"), four)),
+            status=record_status(*four),
+        )
         for (name, number), four in sorted(found.items())
         if any(four)
     ]
@@ -49,7 +56,9 @@ def sample_records(samples, records):
     files = grouped(records, "file_name")
     for sample in samples:
         if sample.status == "ok":
-            yield sample, *({record.record_no: record for record in files[name]} for name in (sample.file1, sample.file2))
+            yield sample, *(
+                {record.record_no: record for record in files[name]} for name in (sample.file1, sample.file2)
+            )
 
 
 def split(samples, records, limit):
@@ -61,7 +70,9 @@ def split(samples, records, limit):
             text = "\t".join(part for mate in mates for part in (mate.header, mate.seq, mate.plus, mate.qual))
             name = f"{sample.sample_name}_part{size // limit}.{sample.file1.removesuffix('.gz').rsplit('.', 1)[1]}.gz"
             lines[name] += 1
-            row = Row(chunk_file=name, line_no=lines[name], sample_name=sample.sample_name, record_no=number, line_text=text)
+            row = Row(
+                chunk_file=name, line_no=lines[name], sample_name=sample.sample_name, record_no=number, line_text=text
+            )
             rows.append(row.but(chunk_no=size // limit))
             size += len(text.encode()) + 1
     return rows
@@ -107,7 +118,9 @@ def repaired_pairs(samples, records):
     for sample, first, second in sample_records(samples, [record for record in records if record.status == "ok"]):
         for number, (one, two) in enumerate(pair_by_id(first.values(), second.values()), start=1):
             row = sample.pick("sample_name", pair_no=number, read_id=read_id(one.header))
-            yield row.but(record1=one.record_no, record2=two.record_no, seq1=one.seq, qual1=one.qual, seq2=two.seq, qual2=two.qual)
+            yield row.but(
+                record1=one.record_no, record2=two.record_no, seq1=one.seq, qual1=one.qual, seq2=two.seq, qual2=two.qual
+            )
 
 
 def downloads(lines, archive, fastq_lines):

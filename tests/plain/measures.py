@@ -12,7 +12,9 @@ LOG_LABEL = (
     "number of input reads|uniquely mapped reads number|number of reads mapped to (multiple|too many) loci"
     r"|number of splices: (total|annotated \(sjdb\)|gt/ag|gc/ag|at/ac|non-canonical)"
 )
-RNA_NAME = "(pf|pf_aligned|ribosomal|coding|utr|intronic|intergenic)_bases|(ignored|correct_strand|incorrect_strand)_reads"
+RNA_NAME = (
+    "(pf|pf_aligned|ribosomal|coding|utr|intronic|intergenic)_bases|(ignored|correct_strand|incorrect_strand)_reads"
+)
 
 
 def aligner_log(lines):
@@ -68,22 +70,38 @@ def report_figures(uploads):
             for kind, feature, value in READERS[ending]((text or "").split("\n")):
                 if is_number(value):
                     sums[kind, feature] += int(value)
-            report = Row(file_name=name, ending=ending, chunk_name=name.removesuffix(ending), sample_name=sample_of(name))
+            report = Row(
+                file_name=name, ending=ending, chunk_name=name.removesuffix(ending), sample_name=sample_of(name)
+            )
             yield from (report.but(kind=kind, feature=feature, tally=tally) for (kind, feature), tally in sums.items())
 
 
 def report_audit(uploads, figures):
     chunks = grouped(figures, "chunk_name")
-    for name in {row.file_name.removesuffix(ending) for row in uploads for ending in READERS if row.file_name.endswith(ending)}:
+    for name in {
+        row.file_name.removesuffix(ending) for row in uploads for ending in READERS if row.file_name.endswith(ending)
+    }:
         of = grouped(chunks[name], "ending")
         entering = [row for row in of[".Log.final.out"] if row.feature.lower() == "qc_star_number_of_input_reads"]
         entering = entering or [row for row in of[".hisat.txt"] if row.feature == "QC_HISAT_reads;_of_these:"]
         given = sum(row.tally for row in entering) if entering else None
         if of[".counts.txt"] and of[".counts.txt.summary"]:
-            counted = sum(row.tally for row in of[".counts.txt"] + of[".counts.txt.summary"] if row.feature != "QC_featureCount_assigned")
+            counted = sum(
+                row.tally
+                for row in of[".counts.txt"] + of[".counts.txt.summary"]
+                if row.feature != "QC_featureCount_assigned"
+            )
         else:
             counted = sum(row.tally for row in of[".htseq.txt"]) if of[".htseq.txt"] else None
-        status = "no_aligner" if given is None else "no_counter" if counted is None else "ok" if given == counted else "mismatch"
+        status = (
+            "no_aligner"
+            if given is None
+            else "no_counter"
+            if counted is None
+            else "ok"
+            if given == counted
+            else "mismatch"
+        )
         yield Row(chunk_name=name, input_reads=given, counted_reads=counted, status=status)
 
 
@@ -110,10 +128,19 @@ def qc_summary(measures):
     for sample, rows in grouped(measures, "sample_name").items():
         tallies = {row.feature: row.tally for row in rows}
         genes = [row for row in rows if row.kind == "gene"]
-        total, mitochondrial = (sum(row.tally for row in genes if row.feature.startswith(start)) for start in ("", "MT-"))
-        unique, reads = tallies.get("QC_STAR_Uniquely_mapped_reads_number"), tallies.get("QC_STAR_Number_of_input_reads")
+        total, mitochondrial = (
+            sum(row.tally for row in genes if row.feature.startswith(start)) for start in ("", "MT-")
+        )
+        unique, reads = (
+            tallies.get("QC_STAR_Uniquely_mapped_reads_number"), tallies.get("QC_STAR_Number_of_input_reads")
+        )
         row = Row(sample_name=sample, total_counts=total, genes_detected=sum(row.tally > 0 for row in genes))
-        found.append(row.but(mito_share=mitochondrial / total if total else None, unique_share=unique / reads if reads and unique is not None else None))
+        found.append(
+            row.but(
+                mito_share=mitochondrial / total if total else None,
+                unique_share=unique / reads if reads and unique is not None else None,
+            )
+        )
     depths = [math.log(1 + row.total_counts) for row in found] or [0]
     middle = statistics.median(depths)
     bar = middle - 3 * statistics.median(abs(depth - middle) for depth in depths)
@@ -143,5 +170,14 @@ def markers(cells, labels):
         for cell_type in set(types.values()):
             own = {sample for sample in types if types[sample] == cell_type}
             tallies = [cells[sample][gene] for sample in own]
-            auc = area_under_curve([shares[sample] for sample in own], [shares[sample] for sample in types.keys() - own])
-            yield Row(cell_type=cell_type, gene=gene, cells=len(own), cells_detected=sum(map(bool, tallies)), pooled_tally=sum(tallies), auc=auc)
+            auc = area_under_curve(
+                [shares[sample] for sample in own], [shares[sample] for sample in types.keys() - own]
+            )
+            yield Row(
+                cell_type=cell_type,
+                gene=gene,
+                cells=len(own),
+                cells_detected=sum(map(bool, tallies)),
+                pooled_tally=sum(tallies),
+                auc=auc,
+            )

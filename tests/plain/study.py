@@ -8,7 +8,7 @@ from functools import cached_property
 import pyarrow.parquet as pq
 
 from tests.plain import cleaning, counting, genome, ingest, measures
-from tests.plain.text import Row, grouped, read_id, reverse_complement, runs
+from tests.plain.text import Row, grouped, reverse_complement, runs
 
 PLACE = ("file_name", "line_no")
 HIT = (*PLACE, "mate", "hit", "contig", "pos", "strand", "cigar", "mismatches", "nh", "mapq")
@@ -68,16 +68,22 @@ class Ingest(Tables):
         return [row.pick("chunk_file", "line_no", "sample_name", "record_no", "line_text") for row in rows]
 
     def download_only_job(self):
-        return list(ingest.downloads(self.table("accession_lines"), self.table("archive_files"), self.table("fastq_lines")))
+        return list(
+            ingest.downloads(self.table("accession_lines"), self.table("archive_files"), self.table("fastq_lines"))
+        )
 
     def download_and_split_job(self):
         found = [run for run in self.download_only_job() if run.status == "ok"]
         lines = [Row(line_no=run.accession, line_text=f"{run.file1} {run.file2 or ''}") for run in found]
-        samples = {row.sample_name: row for row in ingest.manifest(lines, self.table("fastq_lines")) if row.status == "ok"}
+        samples = {
+            row.sample_name: row for row in ingest.manifest(lines, self.table("fastq_lines")) if row.status == "ok"
+        }
         for chunk in ingest.chunk_manifest(ingest.split(samples.values(), self.records, 1 << 28)):
             sample = samples[chunk.sample_name]
             chunk = chunk.but(accession=sample.line_no, paired=sample.file2 is not None)
-            yield chunk.pick("chunk_file", "accession", "sample_name", "paired", "fragments", "size_bytes", "report_line")
+            yield chunk.pick(
+                "chunk_file", "accession", "sample_name", "paired", "fragments", "size_bytes", "report_line"
+            )
 
     def read_chunks(self):
         return read_rows(self.reads)
@@ -120,7 +126,13 @@ class Annotation(Tables):
 
     def read_fasta(self):
         return [
-            Row(file_name=name, seq_name=title, start_pos=start + 1, seq=bases[start : start + 1300], seq_length=len(bases))
+            Row(
+                file_name=name,
+                seq_name=title,
+                start_pos=start + 1,
+                seq=bases[start : start + 1300],
+                seq_length=len(bases),
+            )
             for name, sequences in self.fasta.items()
             for title, bases in sequences.items()
             for start in range(0, len(bases), 1000)
@@ -137,14 +149,20 @@ class Annotation(Tables):
 
     def flatten_annotation(self):
         for contig in grouped(self.exons, "contig"):
-            sets = {place[1]: {exon.gene for exon in exons} for place, exons in self.exons_at.items() if place[0] == contig}
+            sets = {
+                place[1]: {exon.gene for exon in exons} for place, exons in self.exons_at.items() if place[0] == contig
+            }
             for start, end, genes in runs(sets):
-                yield from (Row(contig=contig, start_pos=start, gene=gene, end_pos=end, gene_count=len(genes)) for gene in genes)
+                yield from (
+                    Row(contig=contig, start_pos=start, gene=gene, end_pos=end, gene_count=len(genes)) for gene in genes
+                )
 
     def build_seed_table(self):
         for word, places in genome.word_places(self.genome).items():
             if len(places) <= 50:
-                yield from (Row(contig=contig, pos=start + 1, kmer=word, occurrences=len(places)) for contig, start in places)
+                yield from (
+                    Row(contig=contig, pos=start + 1, kmer=word, occurrences=len(places)) for contig, start in places
+                )
 
     def build_transcript_sequences(self):
         for model, bases in genome.spliced(self.models, self.genome):
@@ -179,7 +197,9 @@ class Cleaning(Ingest, Annotation):
         prefixes = [self.fasta["adapters.fa"].get(name, "") for name in ("Prefix/1", "Prefix/2")]
         for pair in filter(lambda fragment: len(fragment.mates) == 2, self.reads):
             insert, score = cleaning.read_through(*pair.mates, *prefixes)
-            mates = [cleaning.cut(mate, 0, keep) for mate, keep in zip(pair.mates, (insert, 0))] if score else pair.mates
+            mates = (
+                [cleaning.cut(mate, 0, keep) for mate, keep in zip(pair.mates, (insert, 0))] if score else pair.mates
+            )
             yield pair.pick(*PLACE, insert_len=insert, score=score, **mate_columns(mates))
 
     def trim_ends(self):
@@ -231,9 +251,15 @@ class Cleaning(Ingest, Annotation):
         return cleaning.cycle_profile(self.reads)
 
     def hourly_yield(self):
-        timed = [one.but(hour=one.written_at.replace(minute=0, second=0, microsecond=0)) for one in self.reads if one.written_at]
+        timed = [
+            one.but(hour=one.written_at.replace(minute=0, second=0, microsecond=0))
+            for one in self.reads
+            if one.written_at
+        ]
         for (sample, hour), rows in grouped(timed, "sample_name", "hour").items():
-            yield Row(sample_name=sample, hour_start=hour, chunks=len(grouped(rows, "file_name")), **cleaning.yield_of(rows))
+            yield Row(
+                sample_name=sample, hour_start=hour, chunks=len(grouped(rows, "file_name")), **cleaning.yield_of(rows)
+            )
 
 
 class Aligning(Ingest, Annotation):
@@ -264,11 +290,23 @@ class Aligning(Ingest, Annotation):
     def compare_aligners(self):
         others, mates = grouped(self.transcript_hits, *PLACE, "mate"), []
         for key, hits in grouped(self.genome_hits, *PLACE, "mate").items():
-            first, second = ({0: "unmapped", 1: "unique", 11: "too_many"}.get(rows[0].nh, "multiple") for rows in (hits, others[key]))
-            places = [{(row.contig, row.pos, row.strand, row.cigar) for row in rows if row.pos} for rows in (hits, others[key])]
-            mates.append(hits[0].pick("sample_name", genome_result=first, transcriptome_result=second, same=bool(places[0] & places[1])))
+            first, second = (
+                {0: "unmapped", 1: "unique", 11: "too_many"}.get(rows[0].nh, "multiple") for rows in (hits, others[key])
+            )
+            places = [
+                {(row.contig, row.pos, row.strand, row.cigar) for row in rows if row.pos}
+                for rows in (hits, others[key])
+            ]
+            mates.append(
+                hits[0].pick(
+                    "sample_name", genome_result=first, transcriptome_result=second, same=bool(places[0] & places[1])
+                )
+            )
         key = ("sample_name", "genome_result", "transcriptome_result")
-        return [rows[0].pick(*key, mates=len(rows), same_placement=sum(row.same for row in rows)) for rows in grouped(mates, *key).values()]
+        return [
+            rows[0].pick(*key, mates=len(rows), same_placement=sum(row.same for row in rows))
+            for rows in grouped(mates, *key).values()
+        ]
 
     def gene_rows(self, fragments, counter):
         def tallies(rows):
@@ -349,11 +387,19 @@ class Counting(Aligning):
 
     def compare_counters(self):
         both = [
-            a.pick("sample_name", overlap_status=a.status, union_status=b.status, same=a.gene is not None and a.gene == b.gene)
+            a.pick(
+                "sample_name",
+                overlap_status=a.status,
+                union_status=b.status,
+                same=a.gene is not None and a.gene == b.gene,
+            )
             for a, b in zip(self.assign_by_overlap(), self.assign_by_set_mode(["union"]))
         ]
         key = ("sample_name", "overlap_status", "union_status")
-        return [rows[0].pick(*key, fragments=len(rows), same_gene=sum(row.same for row in rows)) for rows in grouped(both, *key).values()]
+        return [
+            rows[0].pick(*key, fragments=len(rows), same_gene=sum(row.same for row in rows))
+            for rows in grouped(both, *key).values()
+        ]
 
     def count_genes(self):
         groups = grouped(self.assign_by_overlap(), "sample_name", "gene").values()
@@ -367,9 +413,13 @@ class Counting(Aligning):
     def count_exons(self):
         key, found = ("gene", "contig", "start_pos", "end_pos"), Counter()
         for one in self.unique:
-            touched = [exon for record in one.mapped for place in record.covered for exon in self.exons_at.get(place, ())]
+            touched = [
+                exon for record in one.mapped for place in record.covered for exon in self.exons_at.get(place, ())
+            ]
             found.update((one.sample_name, exon) for exon in grouped(touched, *key))
-        return [Row(sample_name=sample, **dict(zip(key, exon)), fragments=count) for (sample, exon), count in found.items()]
+        return [
+            Row(sample_name=sample, **dict(zip(key, exon)), fragments=count) for (sample, exon), count in found.items()
+        ]
 
     def base_region_metrics(self):
         regions = counting.regions_by_position(self.models, [exon for exon in self.exons if exon.gene_type == "rRNA"])
@@ -377,7 +427,9 @@ class Counting(Aligning):
 
     def strand_metrics(self):
         for setting in SPECIFICITIES:
-            yield from per_sample(self.fragments, counting.strand_metrics, self.models_at, setting, "chrM", specificity=setting)
+            yield from per_sample(
+                self.fragments, counting.strand_metrics, self.models_at, setting, "chrM", specificity=setting
+            )
 
     def gene_body_coverage(self):
         return counting.body_coverage(self.fragments, self.models)
@@ -385,14 +437,24 @@ class Counting(Aligning):
     def coverage_depth(self):
         for contig, records in grouped([record for one in self.unique for record in one.mapped], "contig").items():
             depths = Counter(position for record in records for _, position in record.covered)
-            yield from (Row(contig=contig, start_pos=start, end_pos=end, depth=depth) for start, end, depth in runs(depths))
+            yield from (
+                Row(contig=contig, start_pos=start, end_pos=end, depth=depth) for start, end, depth in runs(depths)
+            )
 
     def rescue_multimappers(self):
         for sample, rows in grouped(self.fragments, "sample_name").items():
-            sets = [set().union(*(counting.genes_under(record, self.exons_at) for record in one.placed)) for one in rows]
+            sets = [
+                set().union(*(counting.genes_under(record, self.exons_at) for record in one.placed)) for one in rows
+            ]
             held = Counter((gene, len(genes) == 1) for genes in sets for gene in genes)
             for gene, weight in counting.share_out(sets, lambda _: 1).items():
-                yield Row(sample_name=sample, gene=gene, sole_fragments=held[gene, True], shared_fragments=held[gene, False], expected=weight)
+                yield Row(
+                    sample_name=sample,
+                    gene=gene,
+                    sole_fragments=held[gene, True],
+                    shared_fragments=held[gene, False],
+                    expected=weight,
+                )
 
     def estimate_isoforms(self):
         models = {model.line_no: model for model in self.models}
@@ -412,7 +474,11 @@ class Reports(Tables):
         return list(measures.report_figures(self.table("tool_reports")))
 
     def figures_of(self, ending, *key):
-        return [row.pick("file_name", *key, "feature", "sample_name", "tally") for row in self.figures if row.ending == ending]
+        return [
+            row.pick("file_name", *key, "feature", "sample_name", "tally")
+            for row in self.figures
+            if row.ending == ending
+        ]
 
     def parse_aligner_logs(self):
         return self.figures_of(".Log.final.out")
@@ -437,7 +503,10 @@ class Reports(Tables):
 
     def merge_reports_job(self):
         key = ("sample_name", "kind", "feature")
-        return [rows[0].pick(*key, tally=sum(row.tally for row in rows), reports=len(rows)) for rows in grouped(self.figures, *key).values()]
+        return [
+            rows[0].pick(*key, tally=sum(row.tally for row in rows), reports=len(rows))
+            for rows in grouped(self.figures, *key).values()
+        ]
 
 
 class Cells(Annotation):
@@ -459,7 +528,9 @@ class Cells(Annotation):
     def merge_measures(self):
         for rows in self.usable_counts.values():
             kind = "qc" if rows[0].feature.startswith("QC_") else "gene"
-            yield rows[0].pick("sample_name", "feature", kind=kind, tally=sum(row.tally for row in rows), chunks=len(rows))
+            yield rows[0].pick(
+                "sample_name", "feature", kind=kind, tally=sum(row.tally for row in rows), chunks=len(rows)
+            )
 
     def write_matrix_reports(self):
         for report, kind in (("samples_expression.csv", "gene"), ("samples_qc_report.csv", "qc")):
@@ -471,7 +542,13 @@ class Cells(Annotation):
             total = tallies.total()
             for gene, tally in tallies.items():
                 cpm = tally / total * 1e6 if total else None
-                yield Row(sample_name=sample, gene=gene, tally=tally, cpm=cpm, log_level=math.log(1 + cpm / 100) if total else None)
+                yield Row(
+                    sample_name=sample,
+                    gene=gene,
+                    tally=tally,
+                    cpm=cpm,
+                    log_level=math.log(1 + cpm / 100) if total else None,
+                )
 
     def normalize_tpm(self):
         lengths = Counter(gene for exons in self.exons_at.values() for gene in {exon.gene for exon in exons})
@@ -489,7 +566,9 @@ class Cells(Annotation):
         for gene, rows in grouped([row for row in self.normalize_cpm() if row.tally], "gene").items():
             values = [row.cpm for row in rows] + [0.0] * (len(self.cells) - len(rows))
             mean, variance = statistics.fmean(values), statistics.pvariance(values)
-            yield Row(gene=gene, cells_detected=len(rows), mean_cpm=mean, variance_cpm=variance, dispersion=variance / mean)
+            yield Row(
+                gene=gene, cells_detected=len(rows), mean_cpm=mean, variance_cpm=variance, dispersion=variance / mean
+            )
 
     def marker_genes(self):
         return measures.markers(self.cells, self.table("cell_labels"))
