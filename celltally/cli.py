@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltally.core.scratch import temporary_tables
 from celltally.core.session import build_session
 from celltally.operators.alignment.mates import AlignerSettings
 from celltally.operators.assignment import SET_MODES, STRANDEDNESS
@@ -247,6 +248,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("celltally").setLevel(logging.INFO)
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_tables():
+            args.handler(SparkSession.getActiveSession() or build_session(), args)
     except (FileExistsError, FileNotFoundError) as problem:
         raise SystemExit(f"celltally: {problem}") from problem

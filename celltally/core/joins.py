@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +50,16 @@ class Lookup:
 
     table: DataFrame
     is_small: bool
+    is_empty: bool
+    measured: Mapping[str, Any]
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """Compute and measure `table`."""
+    def of(cls, table: DataFrame, **aggregates: str) -> Lookup:
+        """Compute and measure `table`; the values of further SQL `aggregates` are kept in `measured`."""
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        table, measured = checkpoint_and_measure(table, size=f"sum({_row_bytes(table.schema)})")
-        return cls(table, (measured["size"] or 0) <= int(limit))
+        table, measured = checkpoint_and_measure(table, size=f"sum({_row_bytes(table.schema)})", **aggregates)
+        size = measured["size"] or 0
+        return cls(table, is_small=size <= int(limit), is_empty=size == 0, measured=measured)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
         """Join `rows` (the left side) to the table on equal `on` columns and a SQL condition."""

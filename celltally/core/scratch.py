@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +18,7 @@ from celltally.core import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_stored_in_scope: ContextVar[list[str]] = ContextVar("stored_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,4 +59,22 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
+    _stored_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that `store` makes within the block once it ends, and nothing else.
+
+    DataFrames from within the block must not be used after it. Spark itself removes checkpoints,
+    if `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
+    """
+    made_here: list[str] = []
+    outer_scope = _stored_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _stored_in_scope.reset(outer_scope)
+        for system, path in map(storage.resolve, made_here):
+            system.delete_dir(path)

@@ -12,25 +12,38 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 8 << 20
 
 
-def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI and the path within it. A plain path is local."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", location))
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", location))
+@cache
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
 
 
 def qualified(location: str) -> str:
-    """Spell a location so that Spark finds the same place as `resolve`, whatever its default."""
+    """A location as a URI, which is how tasks need it. As in Spark, a plain path is on the default file system."""
     if location.startswith("file:") or "://" in location:
         return location
-    return "file:" + os.path.abspath(location)
+    default = _default_file_system(SparkSession.active())
+    if default.startswith("file:"):
+        return "file:" + os.path.abspath(location)
+    if not location.startswith("/"):
+        raise ValueError(f"give {location} as a URI, or as an absolute path on {default}")
+    return default.rstrip("/") + location
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, and the path within it."""
+    uri = qualified(location)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", uri))
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def join(folder: str, *names: str) -> str:

@@ -88,7 +88,7 @@ def share_fragments(
     if (measured["members"] or 0) > task_limit:
         sizes = summarize(classes, ["sample_name"], members="sum(size(candidates))")
         large = Lookup.of(sizes.where(f"members > {task_limit}"))
-        if not large.table.isEmpty():
+        if not large.is_empty:
             return _iterate_in_tasks(large.join(classes, ["sample_name"], "left_anti"), iterations).unionByName(
                 _iterate_by_joins(large.join(classes, ["sample_name"], "left_semi"), iterations)
             )

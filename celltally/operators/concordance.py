@@ -4,38 +4,80 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize, union_all
+from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint
 from celltally.functions.alignments import PAIRED, SUPPLEMENTARY, end_position, has_flag, strand_of
+from celltally.functions.facing import count_facing, shortest_facing
 from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY
 from celltally.operators.measures import sample_metrics
 
 MAX_PAIR_SPAN = 20_000
+MAX_JOINED_PLACEMENTS = 100
 
+# Placements can be concordant only if they agree in these columns.
+_NEIGHBOURHOOD = [*FRAGMENT, "contig", "forward_mate", "band"]
 
-def _facing_placements(placements: DataFrame, max_span: int) -> DataFrame:
-    """The concordant combinations, by a band join: only nearby placements ever meet."""
+
+def _in_neighbourhoods(placements: DataFrame, max_span: int) -> DataFrame:
+    """File a backward placement under the band of its end, and a forward one wherever such an end may be."""
     width = 4 * max_span
-    bands = f"explode(sequence(pos div {width}, (pos + {max_span - 1}) div {width})) AS band"
-    forward = placements.where("strand = '+'").selectExpr(*FRAGMENT, "contig", "mate", "pos", "end_pos", bands)
-    backward = placements.where("strand = '-'").selectExpr(
+    bands = (
+        f"if(strand = '+', sequence(pos div {width}, (pos + {max_span - 1}) div {width}), array(end_pos div {width}))"
+    )
+    return placements.where("pos IS NOT NULL").selectExpr(
         *FRAGMENT,
         "contig",
-        "3 - mate AS mate",
-        "pos AS back_pos",
-        "end_pos AS back_end",
-        f"end_pos div {width} AS band",
+        "if(strand = '+', mate, 3 - mate) AS forward_mate",
+        f"explode({bands}) AS band",
+        "strand",
+        "pos",
+        "end_pos",
     )
+
+
+def _match_by_join(nearby: DataFrame, max_span: int) -> DataFrame:
+    backward = nearby.where("strand = '-'").selectExpr(*_NEIGHBOURHOOD, "pos AS back_pos", "end_pos AS back_end")
     return (
-        forward.join(backward, [*FRAGMENT, "contig", "mate", "band"])
+        nearby.where("strand = '+'")
+        .join(backward, _NEIGHBOURHOOD)
         .where("pos <= back_end")
         .selectExpr(*FRAGMENT, "1L AS combinations", "greatest(end_pos, back_end) - least(pos, back_pos) + 1 AS span")
         .where(f"span <= {max_span}")
     )
 
 
+def _match_by_counting(nearby: DataFrame, max_span: int) -> DataFrame:
+    def count(group: pa.Table) -> pa.Table:
+        bounds, ahead = np.column_stack([group["pos"], group["end_pos"]]), pc.equal(group["strand"], "+").to_numpy()
+        sides = bounds[ahead], bounds[~ahead], max_span
+        found = {"combinations": count_facing(*sides), "span": shortest_facing(*sides)}
+        fragment = {name: group[name][:1] for name in FRAGMENT}
+        return pa.table(fragment | {name: pa.array([value], pa.int64()) for name, value in found.items()})
+
+    schema = "read_id string, sample_name string, combinations bigint, span bigint"
+    return nearby.groupBy(*_NEIGHBOURHOOD).applyInArrow(count, schema)
+
+
+def _concordant_combinations(placements: DataFrame, max_span: int) -> DataFrame:
+    """Rows of a fragment's concordant `combinations`, with their least `span`.
+
+    A fragment normally has a few placements, which are joined. An id that very many reads share
+    would make that join quadratic, so its combinations are counted by sorting, band by band.
+    """
+    nearby = derive(_in_neighbourhoods(placements, max_span), key=f"xxhash64({', '.join(FRAGMENT)})")
+    crowded = Lookup.of(summarize(nearby, ["key"], size="count(*)").where(f"size > {MAX_JOINED_PLACEMENTS}"))
+    if crowded.is_empty:
+        return _match_by_join(nearby, max_span)
+    few, many = (crowded.join(nearby, ["key"], how) for how in ("left_anti", "left_semi"))
+    return _match_by_join(few, max_span).unionByName(_match_by_counting(many, max_span))
+
+
 def pair_alignments(records: DataFrame, max_span: int = MAX_PAIR_SPAN) -> DataFrame:
     """One row per fragment: paired, hits1, hits2, concordant_hits, min_span and pair_class.
 
@@ -51,7 +93,7 @@ def pair_alignments(records: DataFrame, max_span: int = MAX_PAIR_SPAN) -> DataFr
     )
     placements = checkpoint(derive(distinct, end_pos=end_position()).drop("cigar"))
     fragments = summarize(
-        union_all([placements, _facing_placements(placements, max_span)]),
+        union_all([placements, _concordant_combinations(placements, max_span)]),
         FRAGMENT,
         paired="greatest(min(if(mate = 1, earliest, NULL)).paired, min(if(mate = 2, earliest, NULL)).paired)",
         hits1="count_if(mate = 1 AND pos IS NOT NULL)",

@@ -17,12 +17,13 @@ BIN_BITS = 10
 LAST_BINNED_POSITION = 1 << 31
 
 
-def _bin(position: str) -> str:
-    return f"int(shiftright(if({position} > {LAST_BINNED_POSITION}, {LAST_BINNED_POSITION}, {position}), {BIN_BITS}))"
+def _bin(position: str, limit: int) -> str:
+    return f"int(shiftright(if({position} > {limit}, {limit}, {position}), {BIN_BITS}))"
 
 
-def _binned(intervals: DataFrame) -> DataFrame:
-    return intervals.selectExpr("*", f"explode_outer(sequence({_bin('start_pos')}, {_bin('end_pos')})) AS _bin")
+def _binned(intervals: DataFrame, limit: int) -> DataFrame:
+    bins = f"sequence({_bin('start_pos', limit)}, {_bin('end_pos', limit)})"
+    return intervals.selectExpr("*", f"explode_outer({bins}) AS _bin")
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class IntervalIndex:
     @classmethod
     def of(cls, features: DataFrame) -> IntervalIndex:
         """Index `features`. Their bounds are called `feature_start` and `feature_end` from here on."""
-        renamed = _binned(features).withColumnsRenamed({"start_pos": "feature_start", "end_pos": "feature_end"})
-        return cls(Lookup.of(renamed))
+        bounds = {"start_pos": "feature_start", "end_pos": "feature_end"}
+        binned = _binned(features, LAST_BINNED_POSITION).withColumnsRenamed(bounds)
+        return cls(Lookup.of(binned, last_position="max(feature_end)"))
 
     def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """Pair `rows` with the features that they overlap, adding the `overlap` in positions.
@@ -43,9 +45,10 @@ class IntervalIndex:
         A pair is kept only in the bin where its overlap starts, so it appears once without a
         `distinct`. A left join may give a row null features several times, once per empty bin.
         """
+        limit = min(self.bins.measured["last_position"] or 0, LAST_BINNED_POSITION)
         first, last = "greatest(start_pos, feature_start)", "least(end_pos, feature_end)"
-        condition = f"{first} <= {last} AND _bin = {_bin(first)} AND ({where})"
-        joined = self.bins.join(_binned(rows), ["contig", "_bin"], how, condition)
+        condition = f"{first} <= {last} AND _bin = {_bin(first, limit)} AND ({where})"
+        joined = self.bins.join(_binned(rows, limit), ["contig", "_bin"], how, condition)
         return joined.selectExpr("* EXCEPT (_bin)", f"nvl2(feature_start, {last} - {first} + 1, NULL) AS overlap")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.core import storage
+from celltally.core.scratch import temporary_tables
 from celltally.sources.lines import LINES_SCHEMA, TEXT_SCAN_COLUMNS, number_lines
 from celltally.sources.reports import REPORT_SCAN_COLUMNS, REPORTS_SCHEMA
 
@@ -58,9 +59,14 @@ class Deliveries:
 
     def _start(self, stream: DataFrame, output: str, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Progress is kept beside the tables, because their labels mean nothing without it."""
+
+        def process_batch(batch: DataFrame, number: int) -> None:
+            with temporary_tables():
+                process(batch, f"batch {number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"batch {number}"))
+            stream.writeStream.foreachBatch(process_batch)
             .option("checkpointLocation", storage.qualified(storage.join(output, PROGRESS_FOLDER)))
             .trigger(**trigger)
             .start()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from celltally.core import storage
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import join_lookup
-from celltally.core.scratch import checkpoint
+from celltally.core.scratch import checkpoint_and_measure
 from celltally.operators.assignment import Counter, OverlapCounter
 from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, describe_fragments, first_record
 from celltally.operators.measures import MEASURE_KEY
@@ -19,15 +19,25 @@ from celltally.streaming.batches import Deliveries
 
 COUNTS = "counts"
 TOTALS = "totals"
+SOURCE_HASHES = 4096
 
 
-def _with_earlier_rows(new: DataFrame, seen: StoredTable, keys: list[str]) -> DataFrame:
-    """`new` and the rows of earlier batches that share their `keys`, told apart by `is_new`."""
-    rows = derive(new, is_new="true")
-    if not seen.exists():
-        return rows
-    earlier = join_lookup(seen.read(), new.select(*keys).distinct(), keys, "left_semi")
-    return rows.unionByName(derive(earlier, is_new="false"))
+def _with_earlier_rows(
+    batch: DataFrame, seen: StoredTable, keys: list[str], source: str
+) -> tuple[DataFrame, DataFrame]:
+    """The stored `batch`; and it with the rows of earlier batches that share its `keys`, told apart by `is_new`.
+
+    Rows carry a short hash of their `source` column. Filtering on the batch's hashes lets Parquet
+    skip the history of other sources unread.
+    """
+    hashed = derive(batch, source_hash=f"pmod(hash({source}), {SOURCE_HASHES})")
+    batch, measured = checkpoint_and_measure(hashed, hashes="collect_set(source_hash)")
+    rows = derive(batch, is_new="true")
+    if seen.exists() and measured["hashes"]:
+        related = seen.read().where(f"source_hash IN ({', '.join(map(str, measured['hashes']))})")
+        earlier = join_lookup(related, batch.select(*keys).distinct(), keys, "left_semi")
+        rows = rows.unionByName(derive(earlier, is_new="false"))
+    return batch, rows
 
 
 def count_arriving_alignments(
@@ -51,12 +61,12 @@ def count_arriving_alignments(
         return summarize(rows, ["sample_name", "gene"], tally="sum(tally)").where("tally != 0")
 
     def process(lines: DataFrame, label: str) -> None:
-        records = checkpoint(read_sam(lines).where(MAY_BE_PRIMARY))
+        records, touched = _with_earlier_rows(read_sam(lines).where(MAY_BE_PRIMARY), seen, FRAGMENT, "sample_name")
         states = ", ".join(
             f"struct({sign}L AS tally, {first_record(1, among)} AS mate1, {first_record(2, among)} AS mate2)"
             for sign, among in ((-1, "NOT is_new"), (1, "true"))
         )
-        both = summarize(_with_earlier_rows(records, seen, FRAGMENT), FRAGMENT, states=f"array({states})")
+        both = summarize(touched, FRAGMENT, states=f"array({states})")
         fragments = derive(both.selectExpr(*FRAGMENT, "inline(states)"), read_id="concat(tally, ':', read_id)")
         changes = counter.assign(describe_fragments(fragments).where("is_unique"), index).where("gene IS NOT NULL")
         # In this order a replayed batch either finds the counts done or the records not yet added.
@@ -82,10 +92,10 @@ def merge_arriving_reports(
         return sums.where("mentions != 0 OR tally != 0")
 
     def process(batch: DataFrame, label: str) -> None:
-        uploads = checkpoint(current_reports(batch))
+        uploads, touched = _with_earlier_rows(current_reports(batch), seen, ["file_name"], "file_name")
         upload = "struct(written_at, report_id, report_text)"
         rivals = summarize(
-            _with_earlier_rows(uploads, seen, ["file_name"]),
+            touched,
             ["file_name"],
             held=f"max(if(is_new, NULL, {upload}))",
             offered=f"max(if(is_new, {upload}, NULL))",

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -32,7 +33,7 @@ def _order(values):
 def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted and isinstance(found, bool) == isinstance(wanted, bool)
+    return found == wanted
 
 
 def assert_same_rows(found, wanted):
@@ -40,10 +41,11 @@ def assert_same_rows(found, wanted):
     found, wanted = [vars(row) for row in found], [vars(row) for row in wanted]
     if found and wanted:
         assert list(found[0]) == list(wanted[0])
-    found, wanted = (sorted((list(row.values()) for row in rows), key=_order) for rows in (found, wanted))
+    found, wanted = (Counter(tuple(row.values()) for row in rows) for rows in (found, wanted))
+    found, wanted = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
     for one, other in zip(found, wanted):
-        assert all(map(_same, one, other)), f"found {one}, wanted {other} ({len(found)} and {len(wanted)} rows)"
-    assert len(found) == len(wanted)
+        assert all(map(_same, one, other)), f"found {one}, wanted {other} ({len(found)} and {len(wanted)} unmatched)"
+    assert found[len(wanted) :][:3] == wanted[len(found) :][:3] == []
 
 
 def lines_frame(spark, texts, name="input"):

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from celltally.core import storage
+from celltally.core.frames import concurrently
 from celltally.core.graphs import connected_components
 from celltally.core.joins import BROADCAST_BYTES_SETTING, Lookup, join_skewed
 from celltally.core.ordering import running_totals, with_position
-from celltally.core.scratch import shared_folder
+from celltally.core.scratch import shared_folder, store, temporary_tables
 from tests.helpers import session_settings
 
 SHUFFLE_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -80,7 +81,24 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
+def test_only_the_tables_of_a_block_are_temporary(spark):
+    kept = store(spark.range(3))
+    before = storage.subfolders(shared_folder(spark))
+    with temporary_tables():
+        assert concurrently(spark, lambda: store(kept).count(), lambda: store(kept).count()) == [3, 3]
+    assert [name for name in storage.subfolders(shared_folder(spark)) if name not in before] == []
+    assert kept.count() == 3
+
+
+def test_plain_paths_are_on_the_default_file_system(spark, monkeypatch):
+    assert storage.qualified("/data") == "file:/data"
+    monkeypatch.setattr(storage, "_default_file_system", lambda _: "hdfs://names:8020/")
+    assert [storage.qualified(path) for path in ("/data", "s3a://b/k")] == ["hdfs://names:8020/data", "s3a://b/k"]
+    with pytest.raises(ValueError, match="absolute"):
+        storage.qualified("data")
+
+
+def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     storage.write_text(f"file://{tmp_path}/kept.txt", "old")
     with pytest.raises(KeyError), storage.atomic_writer(str(tmp_path / "kept.txt")) as stream:
         stream.write(b"new")

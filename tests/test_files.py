@@ -88,7 +88,7 @@ def test_output_is_replaced_only_when_told_and_nothing_is_deleted(spark, tmp_pat
     assert sorted(read_lines(spark, str(tmp_path)).collect()) == [("a", 1, "new"), ("own", 1, "mine")]
 
 
-def test_a_file_name_cannot_leave_its_folder(tmp_path):
+def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
     (run,) = open_outputs([str(tmp_path / "out")], Mode.ERROR, job="test")
     with pytest.raises(ValueError):
         run.publish("../escaped", [b""])

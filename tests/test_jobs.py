@@ -176,17 +176,17 @@ def test_the_full_run_goes_on_from_the_first_unfinished_stage(odd, files, tmp_pa
     }
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(full_run, "quantify_chunks", stop)
-        run("run", output=tmp_path, **options)
+        run("run", "--rna-metrics", output=tmp_path, **options)
     monkeypatch.setattr(full_run, "split_fastq", stop)
     monkeypatch.setattr(full_run, "clean_chunks", stop)
-    run("run", "--resume", output=tmp_path, **options)
+    run("run", "--rna-metrics", "--resume", output=tmp_path, **options)
     assert read_folder(tmp_path / "results") == report_texts(odd.fastq_to_matrix_job())
 
     with pytest.raises(SystemExit, match="already holds output"):
-        run("run", output=tmp_path, **options)
+        run("run", "--rna-metrics", output=tmp_path, **options)
     for flag in ("--overwrite", "--resume"):
         with pytest.raises(KeyboardInterrupt):
-            run("run", flag, output=tmp_path, **options)
+            run("run", "--rna-metrics", flag, output=tmp_path, **options)
 
 
 def test_a_named_analysis_is_stored(spark, odd, tmp_path):

@@ -5,13 +5,14 @@ import random
 import numpy as np
 import pytest
 
+from celltally.functions.facing import count_facing, shortest_facing
 from celltally.operators.alignment import seeds
 from celltally.operators.cells.clusters import cluster_cells
 from celltally.operators.cells.components import principal_components
 from celltally.operators.cells.labels import classify_cell_types, predict_damaged_cells
 from celltally.operators.cells.neighbours import nearest_cells
 from celltally.operators.cells.profiles import Profiles
-from celltally.queries.alignments import assemble_transcripts
+from celltally.queries.alignments import assemble_transcripts, pair_alignments
 from celltally.queries.genome import align_genome, align_two_pass, align_with_indels
 from celltally.queries.study import Study
 from tests.helpers import assert_as_expected, rows_of, session_settings
@@ -77,6 +78,28 @@ def test_frequent_words_are_sliced_without_losing_placements(spark, odd, monkeyp
     assert_as_expected("align_two_pass", align_two_pass(spark, odd.folder), odd)
 
 
+def test_an_id_with_very_many_placements_is_paired_exactly(spark, tmp_path):
+    draw = random.Random(3)
+    lines = [
+        f"{draw.choice(['shared'] * 4 + [f'r{number % 40}'])}\t{draw.choice([65, 81, 129, 145])}\tc"
+        f"\t{draw.randrange(50_000, 110_000, 50)}\t0\t25M{draw.choice([1, 50, 9951, 19950, 19951])}N25M\t*\t0\t0\t*\t*"
+        for number in range(1500)
+    ]
+    one_sided = [f"apart\t65\tc\t{pos}\t0\t9M\t*\t0\t0\t*\t*" for pos in range(1, 200)]
+    study = Expected(write_study(tmp_path, sam_lines=numbered(lines + one_sided, "s.sam")))
+    assert_as_expected("pair_alignments", pair_alignments(spark, study.folder), study)
+
+
+def test_facing_placements_are_counted_like_their_list():
+    generator = np.random.default_rng(0)
+    for _ in range(300):
+        forward, backward = (np.sort(generator.integers(1, 40, (generator.integers(9), 2))) for _ in range(2))
+        spans = [max(a[1], b[1]) - min(a[0], b[0]) + 1 for a in forward for b in backward if a[0] <= b[1]]
+        spans = [span for span in spans if span <= 20]
+        assert count_facing(forward, backward, 20) == len(spans)
+        assert shortest_facing(forward, backward, 20) == min(spans, default=None)
+
+
 def test_assembly_finds_a_skipped_exon_and_new_genes(spark, tmp_path):
     known = [(101, "60M"), (171, "30M200N40M260N30M"), (741, "60M")] * 2
     skipping = [(171, "30M500N30M")] * 6
