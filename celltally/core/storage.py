@@ -12,7 +12,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,10 +19,15 @@ from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 8 << 20
 
+# Not `functools.cache`: this module travels to tasks by value, which its wrappers cannot.
+_default_by_application: dict[str, str] = {}
+
 
-@cache
 def _default_file_system(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").first().value
+    application = spark.sparkContext.applicationId
+    if application not in _default_by_application:
+        _default_by_application[application] = spark.sql("SET fs.defaultFS").first().value
+    return _default_by_application[application]
 
 
 def qualified(location: str) -> str:

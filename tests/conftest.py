@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,16 @@ pytest.register_assert_rewrite("tests.helpers", "tests.plain.guarantees")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """Started in an empty folder, so that its workers cannot import the package, as on a cluster."""
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
