@@ -30,17 +30,31 @@ def ends_with(bases: np.ndarray, pair: bytes) -> np.ndarray:
     return np.roll(starts_with(bases, pair), 2, axis=1)
 
 
-def count_mismatches(seq: str, strand: str, bases: str) -> Column:
-    """The bases at which a read, turned to `strand`, differs from as many `bases`. N always differs."""
+def compare_read(seq: str, strand: str, bases: str, from_head: str, max_mismatches: int) -> Column:
+    """How a read, turned to `strand`, agrees with as many `bases`: a struct of `mismatches` and `reach`.
 
-    def compare(seqs: pa.Array, strands: pa.Array, targets: pa.Array) -> pa.Array:
-        counts, reverse = np.zeros(len(seqs), np.int32), is_reverse(strands)
-        for rows, width in length_groups(byte_lengths(seqs)):
-            different = differs(oriented_matrix(seqs, reverse, rows, width), byte_matrix(targets, rows, width))
-            counts[rows] = np.count_nonzero(different, axis=1)
-        return pa.array(counts)
+    `reach[k]` is the longest stretch with at most k mismatches from the turned read's head, or from
+    its tail where `from_head` is false. It is null where `from_head` is.
+    """
+    budgets = np.arange(max_mismatches + 1)
 
-    return arrow_call(compare, "int", seq, strand, bases)
+    def compare(seqs: pa.Array, strands: pa.Array, targets: pa.Array, ends: pa.Array) -> pa.Array:
+        lengths, reverse = byte_lengths(seqs), is_reverse(strands)
+        at_head = ends.fill_null(True).to_numpy(zero_copy_only=False)[:, None]
+        counts, reach = np.zeros(len(seqs), np.int32), np.zeros((len(seqs), len(budgets)), np.int32)
+        for rows, width in length_groups(lengths):
+            wrong = differs(oriented_matrix(seqs, reverse, rows, width), byte_matrix(targets, rows, width))
+            counts[rows] = np.count_nonzero(wrong, axis=1)
+            count, stop, length = counts[rows, None], np.cumsum(counts[rows])[:, None], lengths[rows, None]
+            places = np.append(np.flatnonzero(wrong) % width, 0)
+            one_too_many = places.take(np.where(at_head[rows], stop - count + budgets, stop - 1 - budgets), mode="clip")
+            clear = np.where(at_head[rows], one_too_many, length - 1 - one_too_many)
+            reach[rows] = np.where(budgets < count, clear, length)
+        offsets = np.arange(0, reach.size + 1, len(budgets), dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, reach.ravel(), mask=ends.is_null())
+        return pa.StructArray.from_arrays([pa.array(counts), lists], ["mismatches", "reach"])
+
+    return arrow_call(compare, "struct<mismatches: int, reach: array<int>>", seq, strand, bases, from_head)
 
 
 def best_split(seq: str, strand: str, left: str, right: str, split: str, anchor: int) -> Column:

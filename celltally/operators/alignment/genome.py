@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, summarize, union_all
+from celltally.core.frames import derive, derive_once, summarize, union_all
 from celltally.core.scratch import checkpoint
 from celltally.functions.base_matching import best_split
 from celltally.functions.reads import reverse_complement
@@ -48,35 +48,53 @@ def _across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overha
     )
 
 
-def _across_new_introns(diagonals: DataFrame, index: SeedIndex, settings: AlignerSettings) -> DataFrame:
-    """A candidate wherever a read's other end lies an intron's length away from its anchored end.
+def _other_ends(diagonals: DataFrame, index: SeedIndex, settings: AlignerSettings) -> DataFrame:
+    """The diagonals `other` on which a read's second end matches, with the `starts` of its anchors nearby.
 
-    The other end is looked up by word and neighbourhood together, so it costs nothing for that
-    word to be common elsewhere in the genome.
+    That end is looked up by word and band together, so it costs nothing for the word to be common
+    elsewhere. Anchors are gathered per band first, so each place is found once however many there are.
     """
-    at_head = "anchored_by = 'head'"
-    other_end = f"if(({at_head}) = (strand = '+'), right(seq, {SEED}), left(seq, {SEED}))"
-    anchors = diagonals.where("anchored_by IS NOT NULL").selectExpr(
-        "seq",
-        "contig",
-        "strand",
-        "start",
-        "to_beat",
-        f"if({at_head}, 1, -1) AS direction",
-        f"start + if({at_head}, {READ_LENGTH} - {SEED}, 0) AS without_gap",
-        f"xxhash64(binary(if(strand = '+', {other_end}, {reverse_complement(other_end)}))) AS ahead",
+    width, direction = 4 * settings.max_intron, "if(at_head, 1, -1)"
+    lead = f"if(at_head, {READ_LENGTH} - {SEED}, 0)"
+    bands = (
+        f"(start + {lead} + {direction} * {gap}) div {width}" for gap in (settings.min_intron, settings.max_intron)
     )
-    width = 4 * settings.max_intron
-    bands = (f"(without_gap + direction * {gap}) div {width}" for gap in (settings.min_intron, settings.max_intron))
-    places = index.words.selectExpr("ahead", "contig", f"pos div {width} AS band", "pos AS found_at")
-    return (
-        anchors.selectExpr("*", f"explode(sequence({', '.join(bands)})) AS band")
-        .join(places.hint("merge"), ["ahead", "contig", "band"])
-        .selectExpr("*", "direction * (found_at - without_gap) AS gap")
-        .where(f"gap BETWEEN {settings.min_intron} AND {settings.max_intron}")
-        .selectExpr("*", "if(direction = 1, start, start - gap) AS pos")
-        .selectExpr(*_LOCUS, "int(NULL) AS split", "to_beat")
+    anchors = summarize(
+        diagonals.where("at_head IS NOT NULL").selectExpr("*", f"explode(sequence({', '.join(bands)})) AS band"),
+        ["seq", "strand", "contig", "band", "at_head", "to_beat"],
+        starts="collect_list(start)",
+        outermost=f"min({direction} * start)",
+        reach=f"array({', '.join(f'max(reach[{spent}])' for spent in range(settings.max_mismatches + 1))})",
     )
+    turned = derive_once(anchors, turned=f"binary(if(strand = '+', seq, {reverse_complement('seq')}))")
+    places = index.words.selectExpr("ahead", "contig", f"pos div {width} AS band", "pos")
+    found = derive(turned, ahead=f"xxhash64(substr(turned, {lead} + 1, {SEED}))").join(
+        places.hint("merge"), ["ahead", "contig", "band"]
+    )
+    return derive(found, other=f"pos - {lead}").where(f"{direction} * other - outermost >= {settings.min_intron}")
+
+
+def _across_new_introns(diagonals: DataFrame, index: SeedIndex, genome: Tiles, settings: AlignerSettings) -> DataFrame:
+    """A candidate wherever a read's ends match an intron's length apart, and the rest could fit.
+
+    What no anchor reaches must match on the other diagonal. Its edit distance there is a lower bound
+    on its mismatches, which rules out nearly all places in simple repeats before any are paired.
+    """
+
+    def rest_fits(spent: int) -> str:
+        rest = f"if(at_head, reach[{spent}] + 1, 1), {READ_LENGTH} - reach[{spent}]"
+        distance = f"levenshtein(string(substr(turned, {rest})), string(substr(bases, {rest})), to_beat - {spent + 1})"
+        return f"(to_beat > {spent} AND {distance} >= 0)"
+
+    plausible = " OR ".join(map(rest_fits, range(settings.max_mismatches + 1)))
+    pairs = genome.with_bases(_other_ends(diagonals, index, settings), "other", READ_LENGTH, "bases").selectExpr(
+        "*", f"explode(if({plausible}, starts, NULL)) AS start"
+    )
+    spaced = derive(
+        pairs, pos="least(start, other)", gap="if(at_head, other - start, start - other)", split="int(NULL)"
+    )
+    introns = spaced.where(f"gap BETWEEN {settings.min_intron} AND {settings.max_intron}")
+    return introns.select(*_LOCUS, "split", "to_beat")
 
 
 def _verify_gapped(candidates: DataFrame, genome: Tiles) -> DataFrame:
@@ -124,14 +142,15 @@ def place_on_genome(
     """
     genome = index.tiles.reaching(mates.longest)
     seeds = index.rarest_seeds(mates.sequences(), settings.max_mismatches)
-    diagonals = verify(index.diagonals(seeds, index.words.unionByName(junction_words(introns, genome))), genome)
+    words = index.words.unionByName(junction_words(introns, genome))
+    diagonals = verify(index.diagonals(seeds, words), genome, settings.max_mismatches)
     too_many = f"{mismatch_budget(settings.max_mismatches)} + 1"
     diagonals = derive(diagonals, to_beat=f"least(min(mismatches) OVER (PARTITION BY seq), {too_many})")
     diagonals = checkpoint(diagonals.where("mismatches = 0 OR to_beat > 0"))
     unsettled = diagonals.where("to_beat > 0").drop("mismatches")
 
     candidates = _across_known_introns(unsettled, splice_sites(introns), settings.min_overhang)
-    candidates = candidates.unionByName(_across_new_introns(unsettled, index, settings))
+    candidates = candidates.unionByName(_across_new_introns(unsettled, index, genome, settings))
     contiguous = derive(diagonals.where(f"mismatches = to_beat AND to_beat < {too_many}"), pos="start", gap="0L")
     hits = union_all([_verify_gapped(candidates, genome), contiguous.select(*_LOCUS, "mismatches")])
 
@@ -139,7 +158,7 @@ def place_on_genome(
         hits = checkpoint(hits)
         discovered = checkpoint(_discover_introns(_best_loci(hits), mates, introns))
         spanning = index.diagonals(seeds, junction_words(discovered, genome))
-        unsettled = unsettled.unionByName(derive(spanning, to_beat=too_many))
+        unsettled = union_all([unsettled, derive(spanning, to_beat=too_many)])
         candidates = _across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
         hits = hits.unionByName(_verify_gapped(candidates, genome))
 

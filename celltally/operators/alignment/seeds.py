@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, derive_once, spread, summarize
 from celltally.core.joins import Lookup, join_lookup
-from celltally.functions.base_matching import count_mismatches
+from celltally.functions.base_matching import compare_read
 from celltally.functions.reads import reverse_complement
 from celltally.operators.sequences import Tiles
 
@@ -115,9 +115,10 @@ class SeedIndex:
     def diagonals(self, seeds: DataFrame, words: DataFrame | None = None) -> DataFrame:
         """The distinct (seq, strand, contig, start) at which a seed matches, partitioned by `seq`.
 
-        `start` is where the read would begin if it had no gap. `anchored_by` is 'head' or 'tail' if
-        the anchor seed matches there, as the contig reads. The places of a very frequent word are
-        cut into slices, so that many tasks share the work it makes. `words` defaults to all indexed.
+        `start` is where the read would begin if it had no gap. Where the anchor seed matches, `at_head`
+        says whether that is the read's first end as the contig reads; elsewhere it is null. The places
+        of a very frequent word are cut into slices, so that many tasks share the work it makes.
+        `words` defaults to all that are indexed.
         """
         slices = f"coalesce(occurrences div {OCCURRENCES_PER_SLICE}, 0) + 1"
         probes = seeds.where("word IS NOT NULL").selectExpr(
@@ -132,13 +133,11 @@ class SeedIndex:
         found = matches.selectExpr(
             "seq", "strand", "contig", f"pos - {lead} AS start", f"if(is_anchor, {lead} = 0, NULL) AS at_head"
         )
-        distinct = summarize(found.repartition("seq"), ["seq", "strand", "contig", "start"], at_head="max(at_head)")
-        return distinct.selectExpr(
-            "* EXCEPT (at_head)", "CASE WHEN at_head THEN 'head' WHEN NOT at_head THEN 'tail' END AS anchored_by"
-        )
+        return summarize(found.repartition("seq"), ["seq", "strand", "contig", "start"], at_head="max(at_head)")
 
 
-def verify(diagonals: DataFrame, tiles: Tiles) -> DataFrame:
-    """The diagonals that lie wholly within their contig, with the `mismatches` of the whole read there."""
+def verify(diagonals: DataFrame, tiles: Tiles, max_mismatches: int) -> DataFrame:
+    """The diagonals that lie wholly within their contig, with the `mismatches` and `reach` of `compare_read`."""
     beside = tiles.with_bases(diagonals, "start", READ_LENGTH, "bases").where(f"length(bases) = {READ_LENGTH}")
-    return beside.withColumn("mismatches", count_mismatches("seq", "strand", "bases")).drop("bases")
+    compared = beside.withColumn("found", compare_read("seq", "strand", "bases", "at_head", max_mismatches))
+    return compared.select(*diagonals.columns, "found.*")

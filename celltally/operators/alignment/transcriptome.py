@@ -50,6 +50,6 @@ def place_on_transcripts(
 ) -> DataFrame:
     """The `placements` with fewest mismatches of each distinct `seq`. Isoforms that agree give one."""
     seeds = index.rarest_seeds(mates.sequences(), settings.max_mismatches)
-    hits = verify(index.diagonals(seeds), index.tiles.reaching(mates.longest))
+    hits = verify(index.diagonals(seeds), index.tiles.reaching(mates.longest), settings.max_mismatches)
     best = keep_best(hits.where(f"mismatches <= {mismatch_budget(settings.max_mismatches)}"), "mismatches")
     return gather_placements(_project(best, transcripts).distinct(), settings.max_loci)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import summarize
 from celltally.core.scratch import checkpoint
-from celltally.operators.cells.profiles import Profiles
+from celltally.operators.cells.profiles import Block, Profiles
 
 RANDOM_ORDER = ("xxhash64(sample_name)", "sample_name")
 
@@ -16,30 +17,39 @@ RANDOM_ORDER = ("xxhash64(sample_name)", "sample_name")
 GRID = 2.0**-16
 
 
-def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each row, the index of the closest centre; the earliest on ties."""
-    return ((centres**2).sum(axis=1) - 2 * matrix @ centres.T).argmin(axis=1)
+def _assigner(centres: np.ndarray, clusters: int) -> Callable[[Block], np.ndarray]:
+    """A function that gives each cell its closest centre in every set of `clusters`; the earliest on ties."""
+    squares = (centres**2).sum(axis=0)
+    return lambda block: (squares - 2 * block.times(centres)).reshape(len(block.levels), -1, clusters).argmin(axis=2)
+
+
+def _move_centres(profiles: Profiles, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each centre moved to the mean of its cells, if it has any, and the number of those."""
+    closest = _assigner(centres, clusters)
+
+    def add_members(totals: np.ndarray, block: Block) -> None:
+        members = np.eye(clusters)[closest(block)].reshape(len(block.levels), -1)
+        totals[block.genes] += (np.round(block.levels / GRID) * GRID).T @ members
+        totals[-1] += members.sum(axis=0)
 
+    totals = profiles.total((profiles.gene_count + 1, centres.shape[1]), add_members)
+    sizes = totals[-1]
+    return np.where(sizes > 0, totals[:-1] / np.maximum(sizes, 1), centres), sizes
 
-def refine_centres(profiles: Profiles, starts: np.ndarray, passes: int) -> np.ndarray:
+
+def refine_centres(profiles: Profiles, starts: np.ndarray, clusters: int, passes: int) -> np.ndarray:
     """Run Lloyd's algorithm from several sets of centres at once, and return the best set.
 
-    `starts` is sets by centres by genes. All sets share each pass over the cells.
+    Centres are columns, and every `clusters` of `starts` form a set. All sets share each pass.
     """
     centres = starts
     for _ in range(passes):
-
-        def sums_and_sizes(_: pa.RecordBatch, matrix: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
-            counted = np.column_stack([np.round(matrix / GRID) * GRID, np.ones(len(matrix))])
-            members = [nearest_centres(matrix, one_set) == np.arange(len(one_set))[:, None] for one_set in centres]
-            return np.array(members, float) @ counted
-
-        totals = profiles.total((*centres.shape[:2], profiles.gene_count + 1), sums_and_sizes)
-        sizes = totals[..., -1:]
-        before, centres = centres, np.where(sizes > 0, totals[..., :-1] / np.maximum(sizes, 1), centres)
+        before = centres
+        centres, sizes = _move_centres(profiles, before, clusters)
         if np.array_equal(before, centres):
             break
-    return centres[(sizes * centres**2).sum(axis=(1, 2)).argmax()]
+    best = (sizes * (centres**2).sum(axis=0)).reshape(-1, clusters).sum(axis=1).argmax()
+    return centres[:, best * clusters : (best + 1) * clusters]
 
 
 def cluster_cells(profiles: Profiles, clusters: int = 5, restarts: int = 7, passes: int = 10) -> DataFrame:
@@ -52,11 +62,11 @@ def cluster_cells(profiles: Profiles, clusters: int = 5, restarts: int = 7, pass
     if not clusters:
         return profiles.cells.selectExpr("sample_name", "1 AS cluster_no")
     drawn = min(restarts, profiles.cell_count // clusters) * clusters
-    starts = np.vstack([profiles.first(clusters, "sample_name")[1], profiles.first(drawn, *RANDOM_ORDER)[1]])
-    centres = refine_centres(profiles, starts.reshape(-1, clusters, profiles.gene_count), passes)
+    starts = np.hstack([profiles.first(clusters, "sample_name")[1], profiles.first(drawn, *RANDOM_ORDER)[1]])
+    closest = _assigner(refine_centres(profiles, starts, clusters, passes), clusters)
 
-    def assign(cells: pa.RecordBatch, matrix: np.ndarray) -> dict:
-        return {"sample_name": cells["sample_name"], "centre": nearest_centres(matrix, centres)}
+    def assign(block: Block) -> dict:
+        return {"sample_name": block.names, "centre": closest(block).ravel()}
 
     assigned = checkpoint(profiles.transform("sample_name string, centre bigint", assign))
     found = summarize(assigned, ["centre"], size="count(*)", first="min(sample_name)").collect()

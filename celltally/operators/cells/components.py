@@ -3,43 +3,38 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from celltally.operators.cells.profiles import Profiles
+from celltally.operators.cells.profiles import Block, Profiles
 
 MAX_GENES_FOR_COVARIANCE = 2048
 EXTRA_DIRECTIONS = 40
 MAX_PASSES = 100
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 
-def _covariance_times(profiles: Profiles, basis: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """In one pass, the genes' means and their covariance matrix times `basis` (or the matrix itself)."""
+def _covariance_times(profiles: Profiles, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In one pass, the genes' means and their covariance matrix times `basis`."""
 
-    def term(_: pa.RecordBatch, matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([matrix.sum(axis=0), matrix.T @ (matrix if basis is None else matrix @ basis)])
+    def add_moments(moments: np.ndarray, block: Block) -> None:
+        moments[block.genes] += np.column_stack([block.levels.sum(axis=0), block.levels.T @ block.times(basis)])
 
-    columns = profiles.gene_count if basis is None else basis.shape[1]
-    moments = profiles.total((profiles.gene_count, columns + 1), term) / profiles.cell_count
+    moments = profiles.total((profiles.gene_count, basis.shape[1] + 1), add_moments) / profiles.cell_count
     mean = moments[:, 0]
-    return mean, moments[:, 1:] - np.outer(mean, mean if basis is None else mean @ basis)
+    return mean, moments[:, 1:] - np.outer(mean, mean @ basis)
 
 
 def _directions(profiles: Profiles, count: int, covariance_limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and leading directions: exact for few genes, by subspace iteration for many."""
-    if profiles.gene_count <= covariance_limit:
-        mean, covariance = _covariance_times(profiles, None)
-        return mean, np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count]
-
-    image = np.random.default_rng(0).normal(size=(profiles.gene_count, count + EXTRA_DIRECTIONS))
-    explained = 0.0
+    """The means and leading directions, by subspace iteration. For few genes, one pass over all is exact."""
+    genes, explained = profiles.gene_count, 0.0
+    exact = genes <= covariance_limit
+    image = np.eye(genes) if exact else np.random.default_rng(0).normal(size=(genes, count + EXTRA_DIRECTIONS))
     for _ in range(MAX_PASSES):
         basis = np.linalg.qr(image).Q
         mean, image = _covariance_times(profiles, basis)
         variances, rotation = np.linalg.eigh(basis.T @ image)
         before, explained = explained, variances[-count:].sum()
-        if explained - before <= TOLERANCE * explained:
+        if exact or explained - before <= TOLERANCE * explained:
             break
     return mean, basis @ rotation[:, ::-1][:, :count]
 
@@ -56,9 +51,10 @@ def principal_components(
         return profiles.cells.selectExpr("sample_name", "0 AS component", "0D AS score").limit(0)
     mean, directions = _directions(profiles, count, covariance_limit)
     directions = directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(count)])
+    origin = mean @ directions
 
-    def project(cells: pa.RecordBatch, matrix: np.ndarray) -> dict:
-        return {"sample_name": cells["sample_name"], "scores": list((matrix - mean) @ directions)}
+    def project(block: Block) -> dict:
+        return {"sample_name": block.names, "scores": list(block.times(directions) - origin)}
 
     scores = profiles.transform("sample_name string, scores array<double>", project)
     return scores.selectExpr("sample_name", "posexplode(scores) AS (place, score)").selectExpr(

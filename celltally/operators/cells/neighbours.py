@@ -18,7 +18,7 @@ from celltally.core.frames import derive, derive_once, summarize
 from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.cells.clusters import RANDOM_ORDER, refine_centres
-from celltally.operators.cells.profiles import MAX_MODEL_VALUES, Profiles, dense_blocks
+from celltally.operators.cells.profiles import MAX_MODEL_VALUES, Block, Profiles, blocks_of
 
 CELLS_PER_SHARD = 1024
 SEARCHES_PER_TASK = 4096
@@ -26,12 +26,10 @@ CALIBRATION_CELLS = 200
 CENTRE_PASSES = 2
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 @dataclass(frozen=True)
 class _InvertedFile:
+    """For each list: its centre (a column of unit length), its number of cells and its number of shards."""
+
     centres: np.ndarray
     sizes: np.ndarray
     shards: np.ndarray
@@ -39,35 +37,32 @@ class _InvertedFile:
     @classmethod
     def of(cls, profiles: Profiles, shard_size: int) -> _InvertedFile:
         lists = min(math.isqrt(profiles.cell_count), MAX_MODEL_VALUES // (profiles.gene_count + 1))
-        centres = _unit_rows(refine_centres(profiles, profiles.first(lists, *RANDOM_ORDER)[1][None], CENTRE_PASSES))
-        sizes = profiles.total(
-            (lists,), lambda _, matrix: np.bincount((matrix @ centres.T).argmax(axis=1), minlength=lists)
-        )
-        return cls(centres[sizes > 0], sizes[sizes > 0], np.ceil(sizes[sizes > 0] / shard_size).astype(np.int64))
+        centres = refine_centres(profiles, profiles.first(lists, *RANDOM_ORDER)[1], lists, CENTRE_PASSES)
+        centres = centres / np.linalg.norm(centres, axis=0)
+        sizes = profiles.total((lists,), lambda sizes, block: np.add.at(sizes, block.times(centres).argmax(axis=1), 1))
+        used = sizes > 0
+        return cls(centres[:, used], sizes[used], np.ceil(sizes[used] / shard_size).astype(np.int64))
 
-    def closest_lists(self, matrix: np.ndarray) -> np.ndarray:
-        return np.argsort(-matrix @ self.centres.T, axis=1, kind="stable")
-
-    def homes(self, cells: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def homes(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's list, and its shard within it."""
-        lists = (matrix @ self.centres.T).argmax(axis=1)
-        return lists, cells["draw"].to_numpy() % self.shards[lists]
+        lists = block.times(self.centres).argmax(axis=1)
+        return lists, block.cells["draw"].to_numpy() % self.shards[lists]
 
 
 def _calibrate(profiles: Profiles, index: _InvertedFile, count: int, recall: float, tolerance: float) -> int:
     """The least search depth that reaches `recall` for a sample of cells whose true neighbours are found."""
     sample_size = min(CALIBRATION_CELLS, MAX_MODEL_VALUES // profiles.gene_count)
     names, sample = profiles.first(sample_size, "xxhash64(sample_name, 1)", "sample_name")
-    list_rank = np.argsort(index.closest_lists(sample), axis=1)
-    deepest = max(len(index.shards), index.shards.max())
+    list_rank = np.argsort(np.argsort(-sample.T @ index.centres, axis=1, kind="stable"), axis=1)
+    deepest = int(max(len(index.shards), index.shards.max()))
 
-    def similarities(cells: pa.RecordBatch, matrix: np.ndarray) -> np.ndarray:
-        is_self = np.array(names, object)[:, None] == cells["sample_name"].to_numpy(zero_copy_only=False)
-        return np.where(is_self, -1.0, sample @ matrix.T)
+    def similarities(block: Block) -> np.ndarray:
+        is_self = np.array(names, object)[:, None] == block.names.to_numpy(zero_copy_only=False)
+        return np.where(is_self, -1.0, block.times(sample).T)
 
-    def best_of_block(cells: pa.RecordBatch, matrix: np.ndarray) -> dict:
-        best = np.sort(similarities(cells, matrix), axis=1)[:, -count:]
-        return {"cell": np.repeat(np.arange(len(sample)), best.shape[1]), "similarity": best.ravel()}
+    def best_of_block(block: Block) -> dict:
+        best = np.sort(similarities(block), axis=1)[:, -count:]
+        return {"cell": np.repeat(np.arange(len(names)), best.shape[1]), "similarity": best.ravel()}
 
     ranked = derive(
         profiles.transform("cell bigint, similarity double", best_of_block),
@@ -75,13 +70,12 @@ def _calibrate(profiles: Profiles, index: _InvertedFile, count: int, recall: flo
     )
     bar = ranked.where(f"place = {count}").toArrow().sort_by("cell")["similarity"].to_numpy() - tolerance
 
-    def good_by_depth(cells: pa.RecordBatch, matrix: np.ndarray) -> np.ndarray:
-        lists, shards = index.homes(cells, matrix)
-        searcher, found = np.nonzero(similarities(cells, matrix) >= bar[:, None])
-        slots = searcher * deepest + np.maximum(list_rank[searcher, lists[found]], shards[found])
-        return np.bincount(slots, minlength=len(sample) * deepest).reshape(-1, deepest)
+    def add_good_by_depth(good: np.ndarray, block: Block) -> None:
+        lists, shards = index.homes(block)
+        searcher, found = np.nonzero(similarities(block) >= bar[:, None])
+        np.add.at(good, (searcher, np.maximum(list_rank[searcher, lists[found]], shards[found])), 1)
 
-    good = profiles.total((len(sample), deepest), good_by_depth).cumsum(axis=1)
+    good = profiles.total((len(names), deepest), add_good_by_depth).cumsum(axis=1)
     return 1 + int(np.count_nonzero(np.minimum(good, count).mean(axis=0) < recall * count))
 
 
@@ -90,37 +84,37 @@ def _plan_searches(profiles: Profiles, index: _InvertedFile, depth: int, count:
     first_shard = np.cumsum(index.shards) - index.shards
     searched = [np.arange(start, start + min(shards, depth)) for start, shards in zip(first_shard, index.shards)]
 
-    def plan(cells: pa.RecordBatch, matrix: np.ndarray) -> dict:
-        lists, shards = index.homes(cells, matrix)
-        closest = index.closest_lists(matrix)
+    def plan(block: Block) -> dict:
+        lists, shards = index.homes(block)
+        closest = np.argsort(-block.times(index.centres), axis=1, kind="stable")
         needed = np.maximum(depth, 1 + np.count_nonzero(index.sizes[closest].cumsum(axis=1) <= count, axis=1))
-        searches = [np.concatenate([searched[one] for one in row[:stop]]) for row, stop in zip(closest, needed)]
         return {
-            "sample_name": cells["sample_name"],
-            "levels": cells["levels"],
+            "sample_name": block.names,
+            "levels": block.cells["levels"],
             "home": first_shard[lists] + shards,
-            "searches": searches,
+            "searches": [np.concatenate([searched[one] for one in row[:stop]]) for row, stop in zip(closest, needed)],
         }
 
     levels = profiles.cells.select("sample_name", "levels").schema.toDDL()
     return checkpoint(profiles.transform(f"{levels}, home bigint, searches array<bigint>", plan))
 
 
-def _search_shards(planned: DataFrame, genes: int, count: int) -> DataFrame:
+def _search_shards(planned: DataFrame, count: int) -> DataFrame:
     """The best `count` members of each shard for every cell that searches it. Popular shards are salted."""
+    schema = pa.schema({"sample_name": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
     def search(searchers: pa.Table, members: pa.Table) -> pa.Table:
         found = [schema.empty_table()]
-        for others, other_matrix in dense_blocks(members.sort_by("sample_name").to_batches(), genes):
-            for cells, matrix in dense_blocks(searchers.to_batches(), genes):
-                similarity = np.round(matrix @ other_matrix.T, 12)
+        for others in blocks_of(members.sort_by("sample_name").to_batches()):
+            for block in blocks_of(searchers.to_batches()):
+                _, own, theirs = np.intersect1d(block.genes, others.genes, assume_unique=True, return_indices=True)
+                similarity = np.round(block.levels[:, own] @ others.levels[:, theirs].T, 12)
                 best = np.argsort(-similarity, axis=1, kind="stable")[:, : count + 1]
-                cell, other = np.repeat(np.arange(len(matrix)), best.shape[1]), best.ravel()
-                columns = [cells["sample_name"].take(cell), others["sample_name"].take(other), similarity[cell, other]]
+                cell, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+                columns = [block.names.take(cell), others.names.take(other), similarity[cell, other]]
                 found.append(pa.table(columns, schema=schema))
         return pa.concat_tables(found)
 
-    schema = pa.schema({"sample_name": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
     searchers = planned.selectExpr("sample_name", "levels", "explode(searches) AS shard")
     demand = Lookup.of(summarize(searchers, ["shard"], salts=f"ceil(count(*) / {SEARCHES_PER_TASK})"))
     searchers = derive(demand.join(searchers, ["shard"]), salt="pmod(xxhash64(sample_name, shard), salts)")
@@ -157,7 +151,7 @@ def nearest_cells(
     index = _InvertedFile.of(profiles, shard_size)
     planned = _plan_searches(profiles, index, _calibrate(profiles, index, count, recall, tolerance), count)
     ranked = derive(
-        _search_shards(planned, profiles.gene_count, count).where("neighbour != sample_name"),
+        _search_shards(planned, count).where("neighbour != sample_name"),
         neighbour_no="row_number() OVER (PARTITION BY sample_name ORDER BY similarity DESC, neighbour)",
     )
     return ranked.where(f"neighbour_no <= {count}").select("sample_name", "neighbour_no", "neighbour", "similarity")

@@ -6,6 +6,7 @@ checked, are summed over the cluster and sent back out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,27 +14,49 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally.core.frames import summarize
 from celltally.core.joins import join_lookup
 from celltally.core.ordering import with_position
 from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.functions.text import literal
 from celltally.operators.measures import normalize_cpm
 
 MAX_MODEL_VALUES = 1 << 24
-VALUES_PER_BLOCK = 1 << 22
+VALUES_PER_BLOCK = 1 << 24
+VALUES_PER_SLICE = 1 << 12
 
 
-def dense_blocks(batches: Iterable[pa.RecordBatch], genes: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows of `Profiles.cells`, a bounded number at a time, each with its cells-by-genes matrix."""
-    step = max(1, VALUES_PER_BLOCK // max(genes, 1))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            cells = batch.slice(start, step)
-            gene_no, level = cells["levels"].flatten().flatten()
-            matrix = np.zeros((cells.num_rows, genes))
-            matrix[pc.list_parent_indices(cells["levels"]).to_numpy(), gene_no.to_numpy()] = level.to_numpy()
-            yield cells, matrix
+@dataclass(frozen=True)
+class Block:
+    """Some rows of `Profiles.cells`, with their `levels` as a matrix over just the `genes` that they have."""
+
+    cells: pa.RecordBatch
+    genes: np.ndarray
+    levels: np.ndarray
+
+    @property
+    def names(self) -> pa.Array:
+        """The cells' sample names."""
+        return self.cells["sample_name"]
+
+    def times(self, model: np.ndarray) -> np.ndarray:
+        """The cells' profiles times a matrix that has a row for every gene."""
+        return self.levels @ model[self.genes]
+
+
+def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The cells of `batches`, which are halved until their matrix is of bounded size."""
+    for cells in filter(len, batches):
+        gene_no, level = cells["levels"].flatten().flatten()
+        present = np.bincount(gene_no) > 0
+        if len(cells) > 1 and len(cells) * present.sum() > VALUES_PER_BLOCK:
+            yield from blocks_of([cells[: len(cells) // 2], cells[len(cells) // 2 :]])
+        else:
+            levels = np.zeros((len(cells), present.sum()))
+            levels[pc.list_parent_indices(cells["levels"]), (np.cumsum(present) - 1)[gene_no]] = level
+            yield Block(cells, np.flatnonzero(present), levels)
 
 
 @dataclass(frozen=True)
@@ -57,36 +80,44 @@ class Profiles:
         return cls(cells, measured["cell_count"], genes.count())
 
     def first(self, count: int, *order: str) -> tuple[list[str], np.ndarray]:
-        """The names and profiles of the first `count` cells in the order of some SQL expressions."""
+        """The names of the first `count` cells by SQL expressions on `sample_name`, and their profiles as columns."""
         self._check_size(count * self.gene_count)
-        ranked = self.cells.selectExpr(
-            "*", f"struct({', '.join(order)}) AS place"
-        ).orderBy("place").limit(count).toArrow()
-        blocks = [matrix for _, matrix in dense_blocks(ranked.to_batches(), self.gene_count)]
-        return ranked["sample_name"].to_pylist(), np.vstack(blocks)
-
-    def total(self, shape: tuple[int, ...], term: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of `term`, an array of `shape`, over all blocks of cells."""
-        size, genes = int(np.prod(shape)), self.gene_count
+        leaders = self.cells.select("sample_name").orderBy(*map(F.expr, order)).take(count)
+        names = [row.sample_name for row in leaders]
+        chosen = self.cells.where(f"sample_name IN ({', '.join(map(literal, names))})").toArrow()
+        columns = np.zeros((self.gene_count, len(names)))
+        for block in blocks_of(chosen.to_batches()):
+            columns[np.ix_(block.genes, pc.index_in(block.names, pa.array(names)))] = block.levels.T
+        return names, columns
+
+    def total(self, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]) -> np.ndarray:
+        """An array of `shape` that starts as zeros, after `add` has added every block's part to it."""
+        size = math.prod(shape)
         self._check_size(size)
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtotal = sum((term(cells, matrix) for cells, matrix in dense_blocks(batches, genes)), np.zeros(shape))
-            slots = np.flatnonzero(subtotal)
-            yield pa.record_batch({"slot": slots, "value": subtotal.ravel()[slots]})
-
-        subtotals = self.cells.mapInArrow(add_up, "slot bigint, value double")
+            subtotal = np.zeros(shape)
+            for block in blocks_of(batches):
+                add(subtotal, block)
+            for start in range(0, size, VALUES_PER_SLICE):
+                if (values := subtotal.ravel()[start : start + VALUES_PER_SLICE]).any():
+                    yield pa.record_batch({"start": [start], "values": [values.tobytes()]})
+
+        def merge(slices: pa.Table) -> pa.Table:
+            values = sum(np.frombuffer(part.as_buffer()) for part in slices["values"])
+            return pa.table({"start": slices["start"][:1], "values": [values.tobytes()]})
+
+        subtotals = self.cells.mapInArrow(add_up, "start bigint, values binary")
         if size * self.cells.rdd.getNumPartitions() > MAX_MODEL_VALUES:
-            subtotals = summarize(subtotals, ["slot"], value="sum(value)")
-        found = subtotals.toArrow()
-        return np.bincount(found["slot"].to_numpy(), found["value"].to_numpy(), size).reshape(shape)
+            subtotals = subtotals.groupBy("start").applyInArrow(merge, subtotals.schema)
+        result = np.zeros(size)
+        for start, values in subtotals.collect():
+            result[start : start + VALUES_PER_SLICE] += np.frombuffer(values)
+        return result.reshape(shape)
 
-    def transform(self, schema: str, columns: Callable[[pa.RecordBatch, np.ndarray], dict]) -> DataFrame:
+    def transform(self, schema: str, columns: Callable[[Block], dict]) -> DataFrame:
         """The rows that `columns` makes of each block of cells."""
-        genes = self.gene_count
-        return self.cells.mapInArrow(
-            lambda batches: (pa.record_batch(columns(*block)) for block in dense_blocks(batches, genes)), schema
-        )
+        return self.cells.mapInArrow(lambda batches: map(pa.record_batch, map(columns, blocks_of(batches))), schema)
 
     def _check_size(self, values: int) -> None:
         if values > MAX_MODEL_VALUES:
