@@ -60,6 +60,12 @@ def base_name(location: str) -> str:
     return posixpath.basename(location.rstrip("/"))
 
 
+def is_same(location: str, other: str) -> bool:
+    """Whether two spellings name one place."""
+    (system, path), (other_system, other_path) = resolve(location), resolve(other)
+    return system.equals(other_system) and path.rstrip("/") == other_path.rstrip("/")
+
+
 def is_file(location: str) -> bool:
     """Whether a file, as opposed to a folder or nothing, is at `location`."""
     system, path = resolve(location)

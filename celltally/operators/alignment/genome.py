@@ -4,116 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, derive_once, summarize, union_all
+from celltally.core.frames import concurrently, derive, summarize, union_all
 from celltally.core.scratch import checkpoint
-from celltally.functions.base_matching import best_split
-from celltally.functions.reads import reverse_complement
+from celltally.operators.alignment.introns import (
+    LOCUS,
+    across_known_introns,
+    across_new_introns,
+    junction_words,
+    splice_sites,
+    verify_gapped,
+)
 from celltally.operators.alignment.mates import AlignerSettings, Mates, gather_placements, keep_best
-from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex, hash_words, mismatch_budget, verify
-from celltally.operators.intervals import IntervalIndex
+from celltally.operators.alignment.seeds import READ_LENGTH, SeedIndex, mismatch_budget, verify
 from celltally.operators.mapping import JUNCTION
-from celltally.operators.sequences import Tiles
 
 MIN_DISCOVERY_SUPPORT = 2
 
-_LOCUS = ["seq", "contig", "pos", "strand", "gap"]
-
-
-def junction_words(introns: DataFrame, genome: Tiles) -> DataFrame:
-    """The words that span each intron, placed as if the exon before it simply went on."""
-    flanked = derive(introns, origin=f"greatest(first_pos - {SEED - 1}, 1)")
-    flanked = genome.with_bases(flanked, "origin", "first_pos - origin", "before")
-    flanked = genome.with_bases(flanked, "last_pos + 1", str(SEED - 1), "after")
-    joined = flanked.selectExpr("contig", "origin", "string(concat(before, after)) AS bases").where(
-        f"length(bases) >= {SEED}"
-    )
-    words = hash_words(joined, "bases", f"explode(sequence(0, length(bases) - {SEED})) AS offset")
-    return words.selectExpr("contig", "origin + offset AS pos", "ahead", "word", "side")
-
-
-def splice_sites(introns: DataFrame) -> IntervalIndex:
-    """Both ends of each intron. A read that lines up after the intron starts `shift` positions earlier."""
-    gap = "last_pos - first_pos + 1"
-    ends = introns.selectExpr(
-        "contig", f"{gap} AS gap", f"stack(2, first_pos, 0L, last_pos + 1, {gap}) AS (start_pos, shift)"
-    )
-    return IntervalIndex.of(derive(ends, end_pos="start_pos"))
-
-
-def _across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overhang: int) -> DataFrame:
-    """A candidate for each known intron that begins or ends within a read's diagonal."""
-    inner = derive(diagonals, start_pos=f"start + {min_overhang}", end_pos=f"start + {READ_LENGTH} - {min_overhang}")
-    return sites.join(inner).selectExpr(
-        "seq", "contig", "start - shift AS pos", "strand", "gap", "int(feature_start - start) AS split", "to_beat"
-    )
-
-
-def _other_ends(diagonals: DataFrame, index: SeedIndex, settings: AlignerSettings) -> DataFrame:
-    """The diagonals `other` on which a read's second end matches, with the `starts` of its anchors nearby.
-
-    That end is looked up by word and band together, so it costs nothing for the word to be common
-    elsewhere. Anchors are gathered per band first, so each place is found once however many there are.
-    """
-    width, direction = 4 * settings.max_intron, "if(at_head, 1, -1)"
-    lead = f"if(at_head, {READ_LENGTH} - {SEED}, 0)"
-    bands = (
-        f"(start + {lead} + {direction} * {gap}) div {width}" for gap in (settings.min_intron, settings.max_intron)
-    )
-    anchors = summarize(
-        diagonals.where("at_head IS NOT NULL").selectExpr("*", f"explode(sequence({', '.join(bands)})) AS band"),
-        ["seq", "strand", "contig", "band", "at_head", "to_beat"],
-        starts="collect_list(start)",
-        outermost=f"min({direction} * start)",
-        reach=f"array({', '.join(f'max(reach[{spent}])' for spent in range(settings.max_mismatches + 1))})",
-    )
-    turned = derive_once(anchors, turned=f"binary(if(strand = '+', seq, {reverse_complement('seq')}))")
-    places = index.words.selectExpr("ahead", "contig", f"pos div {width} AS band", "pos")
-    found = derive(turned, ahead=f"xxhash64(substr(turned, {lead} + 1, {SEED}))").join(
-        places.hint("merge"), ["ahead", "contig", "band"]
-    )
-    return derive(found, other=f"pos - {lead}").where(f"{direction} * other - outermost >= {settings.min_intron}")
-
-
-def _across_new_introns(diagonals: DataFrame, index: SeedIndex, genome: Tiles, settings: AlignerSettings) -> DataFrame:
-    """A candidate wherever a read's ends match an intron's length apart, and the rest could fit.
-
-    What no anchor reaches must match on the other diagonal. Its edit distance there is a lower bound
-    on its mismatches, which rules out nearly all places in simple repeats before any are paired.
-    """
-
-    def rest_fits(spent: int) -> str:
-        rest = f"if(at_head, reach[{spent}] + 1, 1), {READ_LENGTH} - reach[{spent}]"
-        distance = f"levenshtein(string(substr(turned, {rest})), string(substr(bases, {rest})), to_beat - {spent + 1})"
-        return f"(to_beat > {spent} AND {distance} >= 0)"
-
-    plausible = " OR ".join(map(rest_fits, range(settings.max_mismatches + 1)))
-    pairs = genome.with_bases(_other_ends(diagonals, index, settings), "other", READ_LENGTH, "bases").selectExpr(
-        "*", f"explode(if({plausible}, starts, NULL)) AS start"
-    )
-    spaced = derive(
-        pairs, pos="least(start, other)", gap="if(at_head, other - start, start - other)", split="int(NULL)"
-    )
-    introns = spaced.where(f"gap BETWEEN {settings.min_intron} AND {settings.max_intron}")
-    return introns.select(*_LOCUS, "split", "to_beat")
-
-
-def _verify_gapped(candidates: DataFrame, genome: Tiles) -> DataFrame:
-    """The candidates with fewer mismatches than `to_beat`, each with how its `intron` ranks."""
-    beside = genome.with_bases(candidates, "pos", READ_LENGTH, "before")
-    beside = genome.with_bases(beside, "pos + gap", READ_LENGTH, "after")
-    inside = beside.where(f"before IS NOT NULL AND length(after) = {READ_LENGTH}")
-    scored = inside.withColumn("best", best_split("seq", "strand", "before", "after", "split", SEED))
-    return scored.where("best.mismatches < to_beat").selectExpr(
-        *_LOCUS,
-        "best.mismatches",
-        "struct(split IS NULL AS is_new, NOT (best.canonical AND gap >= 4) AS is_unusual, best.split) AS intron",
-    )
-
 
 def _best_loci(hits: DataFrame) -> DataFrame:
     """Fewest mismatches, then no gap; at one locus a known intron, then a canonical one, then the leftmost."""
     best = keep_best(hits, "mismatches, gap > 0")
-    return summarize(best, _LOCUS, mismatches="min(mismatches)", split="min(intron).split")
+    return summarize(best, LOCUS, mismatches="min(mismatches)", split="min(intron).split")
 
 
 def _discover_introns(loci: DataFrame, mates: Mates, introns: DataFrame) -> DataFrame:
@@ -146,21 +57,22 @@ def place_on_genome(
     diagonals = verify(index.diagonals(seeds, words), genome, settings.max_mismatches)
     too_many = f"{mismatch_budget(settings.max_mismatches)} + 1"
     diagonals = derive(diagonals, to_beat=f"least(min(mismatches) OVER (PARTITION BY seq), {too_many})")
-    diagonals = checkpoint(diagonals.where("mismatches = 0 OR to_beat > 0"))
+    useful = diagonals.where("mismatches = 0 OR to_beat > 0")
+    diagonals, sites = concurrently(introns.sparkSession, lambda: checkpoint(useful), lambda: splice_sites(introns))
     unsettled = diagonals.where("to_beat > 0").drop("mismatches")
 
-    candidates = _across_known_introns(unsettled, splice_sites(introns), settings.min_overhang)
-    candidates = candidates.unionByName(_across_new_introns(unsettled, index, genome, settings))
+    candidates = across_known_introns(unsettled, sites, settings.min_overhang)
+    candidates = candidates.unionByName(across_new_introns(unsettled, index, genome, settings))
     contiguous = derive(diagonals.where(f"mismatches = to_beat AND to_beat < {too_many}"), pos="start", gap="0L")
-    hits = union_all([_verify_gapped(candidates, genome), contiguous.select(*_LOCUS, "mismatches")])
+    hits = union_all([verify_gapped(candidates, genome), contiguous.select(*LOCUS, "mismatches")])
 
     if two_pass:
         hits = checkpoint(hits)
         discovered = checkpoint(_discover_introns(_best_loci(hits), mates, introns))
         spanning = index.diagonals(seeds, junction_words(discovered, genome))
         unsettled = union_all([unsettled, derive(spanning, to_beat=too_many)])
-        candidates = _across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
-        hits = hits.unionByName(_verify_gapped(candidates, genome))
+        candidates = across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
+        hits = hits.unionByName(verify_gapped(candidates, genome))
 
     cigar = f"if(gap = 0, concat({READ_LENGTH}, 'M'), concat(split, 'M', gap, 'N', {READ_LENGTH} - split, 'M'))"
     return gather_placements(derive(_best_loci(hits), cigar=cigar), settings.max_loci)

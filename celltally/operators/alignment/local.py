@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from celltally.core.frames import derive, summarize
 from celltally.functions.alignments import end_position
 from celltally.functions.chaining import best_chains
-from celltally.operators.alignment.genome import splice_sites
+from celltally.operators.alignment.introns import splice_sites
 from celltally.operators.alignment.mates import AlignerSettings, Mates, gather_placements, keep_best
 from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex
 from celltally.operators.concordance import MAX_PAIR_SPAN
 
 SEED_STRIDE = 8
+SEEDS_OF_A_LONG_READ = 128
 MIN_SEEDS = 3
 MIN_SCORE = 24
 MIN_SCORE_PER_BASE = 0.5
@@ -21,7 +22,8 @@ MIN_SCORE_PER_BASE = 0.5
 def _dense_seeds(mates: Mates, index: SeedIndex) -> DataFrame:
     """Overlapping seeds along the whole read: all the rare ones, and at least the rarest few."""
     last = f"{READ_LENGTH} - {SEED}"
-    seeds = index.seeds_at(mates.sequences(), f"array_append(sequence(0, {last} - 1, {SEED_STRIDE}), {last})")
+    stride = f"greatest({SEED_STRIDE}, int({READ_LENGTH} div {SEEDS_OF_A_LONG_READ}))"
+    seeds = index.seeds_at(mates.sequences(), f"array_append(sequence(0, {last} - 1, {stride}), {last})")
     rarity = "row_number() OVER (PARTITION BY seq ORDER BY occurrences NULLS FIRST, offset)"
     ranked = derive(seeds.where("word IS NOT NULL"), place=rarity, is_anchor="false")
     return ranked.where(f"occurrences IS NULL OR place <= {MIN_SEEDS}")

@@ -16,10 +16,12 @@ from celltally.core.joins import Lookup, join_lookup
 from celltally.functions.base_matching import compare_read
 from celltally.functions.reads import reverse_complement
 from celltally.operators.sequences import Tiles
+from celltally.sources.fasta import TILE_OVERLAP, TILE_STEP
 
 SEED = 16
 MIN_READ_LENGTH = 2 * SEED
 READ_LENGTH = "octet_length(seq)"
+SEEDS_TO_CHOOSE_FROM = 16
 FREQUENT_ABOVE = 32
 OCCURRENCES_PER_SLICE = 1024
 
@@ -29,8 +31,8 @@ def mismatch_budget(max_mismatches: int) -> str:
     return f"least({max_mismatches}, {READ_LENGTH} div {SEED} - 1)"
 
 
-def _word_offsets(tiles: Tiles, k: int) -> str:
-    return f"explode(sequence(0, least(length(tile_bases) - {k}, {tiles.step - 1}))) AS offset"
+def _word_offsets(k: int) -> str:
+    return f"explode(sequence(0, least(length(tile_bases) - {k}, {TILE_STEP - 1}))) AS offset"
 
 
 def seed_table(genome: Tiles, k: int = SEED, max_occurrences: int = 50) -> DataFrame:
@@ -38,12 +40,14 @@ def seed_table(genome: Tiles, k: int = SEED, max_occurrences: int = 50) -> DataF
 
     Those are counted map-side and removed before the places are shuffled, so no word is a hot key.
     """
-    tiles = spread(genome.lookup.table).where(f"length(tile_bases) >= {k}")
+    if not 1 <= k <= TILE_OVERLAP:
+        raise ValueError(f"words must have 1 to {TILE_OVERLAP} bases")
+    tiles = spread(genome.narrowest).where(f"length(tile_bases) >= {k}")
     words = (
-        tiles.selectExpr("*", _word_offsets(genome, k))
+        tiles.selectExpr("*", _word_offsets(k))
         .selectExpr(
             "contig",
-            f"tile * {genome.step} + offset + 1 AS pos",
+            f"tile * {TILE_STEP} + offset + 1 AS pos",
             f"string(substr(tile_bases, offset + 1, {k})) AS kmer",
         )
         .where("NOT contains(kmer, 'N')")
@@ -85,10 +89,10 @@ class SeedIndex:
     @classmethod
     def of(cls, tiles: Tiles) -> SeedIndex:
         """Index `tiles`. Words are cheaper to hash again than to store, so only their counts are kept."""
-        long_enough = spread(tiles.lookup.table).where(f"length(tile_bases) >= {SEED}")
+        long_enough = spread(tiles.narrowest).where(f"length(tile_bases) >= {SEED}")
         words = (
-            hash_words(long_enough, "string(tile_bases)", _word_offsets(tiles, SEED))
-            .selectExpr("contig", f"tile * {tiles.step} + offset + 1 AS pos", "ahead", "word", "side")
+            hash_words(long_enough, "string(tile_bases)", _word_offsets(SEED))
+            .selectExpr("contig", f"tile * {TILE_STEP} + offset + 1 AS pos", "ahead", "word", "side")
             .where("word IS NOT NULL")
         )
         counts = summarize(words, ["word"], occurrences="count(*)")
@@ -102,10 +106,11 @@ class SeedIndex:
     def rarest_seeds(self, sequences: DataFrame, max_mismatches: int) -> DataFrame:
         """Just enough disjoint seeds to find every placement. One, which `is_anchor`, is the rarer end."""
         last = f"{READ_LENGTH} - {SEED}"
+        stride = f"greatest({SEED}, int({READ_LENGTH} div {max_mismatches + SEEDS_TO_CHOOSE_FROM}))"
         is_end = f"offset IN (0, {last})"
         rarity = f"PARTITION BY seq ORDER BY occurrences NULLS FIRST, NOT {is_end}, offset"
         ranked = derive(
-            self.seeds_at(sequences, f"array_append(sequence(0, {last} - {SEED}, {SEED}), {last})"),
+            self.seeds_at(sequences, f"array_append(sequence(0, {last} - {SEED}, {stride}), {last})"),
             place=f"row_number() OVER ({rarity})",
             ends_so_far=f"sum(int({is_end})) OVER ({rarity} ROWS UNBOUNDED PRECEDING)",
         )

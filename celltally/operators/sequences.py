@@ -11,63 +11,78 @@ from celltally.core.joins import Lookup
 from celltally.functions.reads import reverse_complement
 from celltally.sources.fasta import TILE_OVERLAP, TILE_STEP, read_fasta
 
+WIDENING = 8
+
 
 @dataclass(frozen=True)
 class Tiles:
-    """Sequences as (contig, tile, tile_bases) rows: a tile starts every `step` bases and runs `reach` further.
+    """Sequences as (contig, step, tile, tile_bases) rows: a tile starts every `step` bases and runs into the next.
+
+    Any stretch that is no longer than that overlap thus lies within the tile where it starts. Bases
+    are held as binary, which Spark slices without scanning for character boundaries.
 
-    Any stretch of up to `reach` bases thus lies within the tile where it starts. Bases are held
-    as binary, which Spark slices without scanning for character boundaries.
+    Attributes:
+        sizes: The (step, overlap) of each set of tiles in the table, from the narrowest.
     """
 
     lookup: Lookup
-    step: int = TILE_STEP
-    reach: int = TILE_OVERLAP
+    sizes: tuple[tuple[int, int], ...] = ((TILE_STEP, TILE_OVERLAP),)
 
     @classmethod
     def from_fasta(cls, lines: DataFrame) -> Tiles:
         """The sequences of one FASTA file."""
         columns = ("seq_name AS contig", f"(start_pos - 1) div {TILE_STEP} AS tile", "binary(seq) AS tile_bases")
-        return cls(Lookup.of(read_fasta(lines).selectExpr(*columns)))
+        return cls(Lookup.of(read_fasta(lines).selectExpr(*columns, f"{TILE_STEP} AS step")))
 
     @classmethod
     def from_sequences(cls, sequences: DataFrame) -> Tiles:
         """Whole (contig, seq) rows."""
-        cut = sequences.selectExpr(
-            "contig", "binary(seq) AS seq", f"explode(sequence(0L, (length(seq) - 1) div {TILE_STEP})) AS tile"
+        cut = derive(sequences, seq="binary(seq)").selectExpr(
+            "*", f"explode(sequence(0L, (length(seq) - 1) div {TILE_STEP})) AS tile"
         )
         bases = f"substr(seq, tile * {TILE_STEP} + 1, {TILE_STEP + TILE_OVERLAP})"
-        return cls(Lookup.of(cut.selectExpr("contig", "tile", f"{bases} AS tile_bases")))
+        return cls(Lookup.of(cut.selectExpr("contig", "tile", f"{bases} AS tile_bases", f"{TILE_STEP} AS step")))
+
+    @property
+    def narrowest(self) -> DataFrame:
+        """The tiles that start every `TILE_STEP` bases."""
+        return self.lookup.table.where(f"step = {TILE_STEP}")
 
     def reaching(self, length: int) -> Tiles:
-        """These tiles, or larger ones if that is needed to fetch stretches of `length`."""
-        if length <= self.reach:
+        """These tiles, and wider ones if stretches of `length` need them. Shorter stretches are not slowed."""
+        widest, overlap = self.sizes[-1]
+        if length <= overlap:
             return self
-        factor = -(-length // self.step)
-        pieces = self.lookup.table.selectExpr(
+        step = WIDENING * widest
+        wide = f"tile div {step // TILE_STEP}"
+        pieces = self.narrowest.selectExpr(
             "contig",
-            f"struct(tile AS place, string(substr(tile_bases, 1, {self.step})) AS bases) AS piece",
-            f"explode(sequence(greatest(tile div {factor} - 1, 0), tile div {factor})) AS wide",
+            f"struct(tile AS place, string(substr(tile_bases, 1, {TILE_STEP})) AS bases) AS piece",
+            f"explode(sequence(greatest({wide} - 1, 0), {wide})) AS wide",
         )
         joined = "binary(array_join(sort_array(collect_list(piece)).bases, ''))"
-        wide = summarize(pieces, ["contig", "wide"], tile_bases=joined).withColumnRenamed("wide", "tile")
-        return Tiles(Lookup.of(wide), factor * self.step, factor * self.step)
+        wider = summarize(
+            pieces.withColumnRenamed("wide", "tile"), ["contig", "tile"], tile_bases=joined, step=str(step)
+        )
+        return Tiles(Lookup.of(self.lookup.table.unionByName(wider)), (*self.sizes, (step, step))).reaching(length)
 
     def with_bases(self, rows: DataFrame, start: str, length: str, name: str) -> DataFrame:
         """Add the `length` bases of each row's `contig` from the position `start`, both given as SQL.
 
         The column is shorter where the sequence ends, and null or empty outside it.
         """
-        located = derive(rows, tile=f"if({start} >= 1, ({start} - 1) div {self.step}, NULL)")
-        bases = f"substr(tile_bases, ({start} - 1) % {self.step} + 1, {length})"
-        return self.lookup.join(located, ["contig", "tile"], "left").selectExpr(
-            "* EXCEPT (tile, tile_bases)", f"{bases} AS {name}"
+        fitting = " ".join(f"WHEN {length} <= {overlap} THEN {step}" for step, overlap in self.sizes[:-1])
+        step = f"CASE {fitting} ELSE {self.sizes[-1][0]} END" if fitting else str(TILE_STEP)
+        located = derive(rows, step=step, tile=f"if({start} >= 1, ({start} - 1) div {step}, NULL)")
+        bases = f"substr(tile_bases, ({start} - 1) % step + 1, {length})"
+        return self.lookup.join(located, ["contig", "step", "tile"], "left").selectExpr(
+            "* EXCEPT (step, tile, tile_bases)", f"{bases} AS {name}"
         )
 
 
 def splice_transcripts(transcripts: DataFrame, genome: Tiles) -> DataFrame:
     """The transcripts that lie wholly within the genome, with `seq`: their exons as the genome reads."""
-    step, keys = genome.step, ["line_no", "gene", "transcript", "strand", "length"]
+    step, keys = TILE_STEP, ["line_no", "gene", "transcript", "strand", "length"]
     exons = transcripts.selectExpr(*keys, "contig", "inline(exons)")
     inside = genome.with_bases(exons, "end_pos", "1", "last_base").where("length(last_base) = 1")
     pieces = derive(

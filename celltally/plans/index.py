@@ -22,6 +22,6 @@ def index_genome(
     """Write where every `k`-base word of a FASTA genome lies to the table `seeds`, and return it."""
     lines = read_lines(spark, genome)
     (run,) = open_outputs([output], mode, job="index", genome=genome, k=k, max_occurrences=max_occurrences)
-    seeds = write_table(seed_table(Tiles.from_fasta(lines).reaching(k), k, max_occurrences), run, "seeds")
+    seeds = write_table(seed_table(Tiles.from_fasta(lines), k, max_occurrences), run, "seeds")
     run.mark_complete()
     return seeds

@@ -38,10 +38,12 @@ class Mode(StrEnum):
 def open_outputs(folders: Sequence[str], mode: Mode | str, **settings: object) -> list[Run]:
     """Start or resume a run in each folder, after checking that all of them may be written.
 
-    `settings` are whatever decides the output's content; a run resumes only under the same ones.
-    A run without any merely reserves its folder, for a job that starts afresh when it resumes it.
+    `settings` are whatever decides the output's content, such as its `source`; a run resumes only
+    under the same ones. A run without any merely reserves its folder for a job that will resume it.
     """
     mode, described = Mode(mode), {name: str(value) for name, value in settings.items()}
+    if "source" in described and any(storage.is_same(folder, described["source"]) for folder in folders):
+        raise ValueError(f"a job cannot write into the folder that it reads: {described['source']}")
     resumed = {}
     for folder in folders:
         run = Run.current(folder) if mode is Mode.RESUME else None

@@ -12,7 +12,7 @@ from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup
 from celltally.core.ordering import with_position
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint
+from celltally.core.scratch import checkpoint, checkpoint_and_measure
 from celltally.functions.text import csv_cell
 from celltally.sinks.files import write_texts
 
@@ -24,13 +24,12 @@ COLUMNS_PER_STRETCH = 4096
 def _number_names(measures: DataFrame) -> tuple[Lookup, int]:
     """Number the samples, the genes and the metrics, each from 0 in text order; count the samples."""
     names = measures.selectExpr("stack(2, 'sample', sample_name, kind, feature) AS (axis, name)").distinct()
-    ranked = with_position(names, ["axis", "name"], "position")
-    axes = {row.axis: row for row in summarize(ranked, ["axis"], start="min(position)", size="count(*)").collect()}
-    start = " ".join(
-        f"WHEN axis = '{axis}' THEN {axes[axis].start}" for axis in ("sample", "gene", "qc") if axis in axes
+    names, sizes = checkpoint_and_measure(
+        names, **{axis: f"count_if(axis = '{axis}')" for axis in ("gene", "qc", "sample")}
     )
-    numbered = ranked.selectExpr("axis", "name", f"position - {f'CASE {start} END' if start else 0} AS number")
-    return Lookup.of(numbered), axes["sample"].size if "sample" in axes else 0
+    earlier_axes = f"CASE axis WHEN 'gene' THEN 0 WHEN 'qc' THEN {sizes['gene']} ELSE {sizes['gene'] + sizes['qc']} END"
+    ranked = with_position(names, ["axis", "name"], "position")
+    return Lookup.of(ranked.selectExpr("axis", "name", f"position - 1 - {earlier_axes} AS number")), sizes["sample"]
 
 
 def matrix_stretches(measures: DataFrame, width: int = COLUMNS_PER_STRETCH) -> DataFrame:

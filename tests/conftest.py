@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.helpers", "tests.plain.guarantees")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Started in an empty folder, so that its workers cannot import the package, as on a cluster."""
+    """As on a cluster, tasks are retried, and workers (started in an empty folder) cannot import the package."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
     }
     with chdir(tmp_path_factory.mktemp("session")):
-        session = build_session("local[*]", settings)
+        session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -88,6 +88,11 @@ def test_output_is_replaced_only_when_told_and_nothing_is_deleted(spark, tmp_pat
     assert sorted(read_lines(spark, str(tmp_path)).collect()) == [("a", 1, "new"), ("own", 1, "mine")]
 
 
+def test_a_job_cannot_overwrite_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="that it reads"):
+        open_outputs([f"file://{tmp_path}/"], Mode.OVERWRITE, source=str(tmp_path))
+
+
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
     (run,) = open_outputs([str(tmp_path / "out")], Mode.ERROR, job="test")
     with pytest.raises(ValueError):

@@ -72,6 +72,17 @@ def test_the_second_pass_places_a_read_that_barely_crosses_a_new_intron(spark, t
     assert align_two_pass(spark, folder).where("line_no = 3").first().cigar == "50M500N10M"
 
 
+@pytest.mark.parametrize("aligner", [align_genome, align_with_indels])
+def test_very_long_reads_among_short_ones(spark, tmp_path, aligner):
+    text = "".join(random.Random(1).choices("ACGT", k=90_000))
+    planted = {
+        (start + 1, f"{size}M"): text[start : start + size]
+        for start, size in ((999, 300), (7999, 301), (63_990, 20_000))
+    }
+    hits = aligner(spark, study_of_reads(tmp_path, {"c": text}, [[seq] for seq in planted.values()]))
+    assert hits.orderBy("line_no").select("pos", "cigar").collect() == list(planted)
+
+
 def test_frequent_words_are_sliced_without_losing_placements(spark, odd, monkeypatch):
     monkeypatch.setattr(seeds, "FREQUENT_ABOVE", 1)
     monkeypatch.setattr(seeds, "OCCURRENCES_PER_SLICE", 5)

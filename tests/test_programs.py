@@ -37,6 +37,17 @@ def test_a_script_gets_its_files_and_its_output_is_paired_by_id(spark, chunks, t
     }
 
 
+def test_a_retried_task_loses_and_doubles_nothing(spark, chunks, tmp_path):
+    failed = tmp_path / "failed"
+    program = script(
+        tmp_path, "flaky.sh", f'test -f "{failed}-$1" || {{ touch "{failed}-$1"; echo junk > "$1"; exit 1; }}'
+    )
+    manifest = write_file(tmp_path / "list", "s_part0.fastq.gz")
+    clean_chunks(spark, chunks, str(tmp_path / "out"), str(tmp_path / "report"), ScriptRecipe(program), manifest)
+    assert (tmp_path / "failed-s_part0.fastq").exists()
+    assert read_folder(tmp_path / "out") == {"s_part0.fastq.gz": "@x\tCC\t+\tII\n@x\tTT\t+\tII\n"}
+
+
 @pytest.mark.parametrize(
     ("body", "message"),
     [("echo out of luck >&2; exit 3", "(?s)status 3.*out of luck"), ('echo @cut >> "$1"', "incomplete last record")],
