@@ -10,6 +10,9 @@ from tests.plain.study import Expected
 
 pytest.register_assert_rewrite("tests.helpers", "tests.plain.guarantees")
 
+# The tests generate tens of thousands of classes.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     with chdir(tmp_path_factory.mktemp("session")):
@@ -39,4 +43,4 @@ def odd(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample(data_root):
-    return Expected(data_root / "sf0.001")
+    return Expected(data_root / "sf0.01")

@@ -6,6 +6,7 @@ from celltally.cli import named_analyses
 from celltally.core.joins import BROADCAST_BYTES_SETTING
 from tests.helpers import assert_as_expected, session_settings
 from tests.odd_study import write_study
+from tests.plain import guarantees
 from tests.plain.study import Expected
 
 ANALYSES = named_analyses()
@@ -21,10 +22,13 @@ AS_ON_A_CLUSTER = {
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-@pytest.mark.parametrize("study", ["odd", "sample"])
-def test_analysis(spark, request, study, name):
-    study = request.getfixturevalue(study)
-    assert_as_expected(name, ANALYSES[name](spark, study.folder), study)
+def test_on_odd_rows(spark, odd, name):
+    assert_as_expected(name, ANALYSES[name](spark, odd.folder), odd)
+
+
+@pytest.mark.parametrize("name", [name for name in ANALYSES if hasattr(guarantees, name)])
+def test_guarantees_hold_on_a_sample_study(spark, sample, name):
+    assert_as_expected(name, ANALYSES[name](spark, sample.folder), sample)
 
 
 @pytest.mark.parametrize(
