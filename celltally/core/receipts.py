@@ -46,7 +46,7 @@ class Run:
         """Write one file atomically, then its receipt."""
         if "/" in name or name.startswith((".", "_")):
             raise ValueError(f"cannot write a file named {name!r}")
-        with storage.atomic_writer(storage.join(self.folder, name)) as stream:
+        with storage.atomic_writer(storage.join(self.folder, name), drafts=RUNS) as stream:
             size = sum(stream.write(block) for block in content)
         storage.write_text(storage.join(self.folder, RUNS, self.run_id, f"{size}-{name}"), "")
 
@@ -62,12 +62,17 @@ class Run:
 
     def mark_complete(self) -> None:
         """Record that the run has written all that it had to."""
-        storage.write_text(storage.join(self.folder, RUNS, self.run_id, COMPLETE), "")
+        if not storage.is_file(self._end_marker):
+            storage.write_text(self._end_marker, "")
 
     def is_complete(self) -> bool:
         """Whether the run ended and all its files are intact."""
-        ended = storage.is_file(storage.join(self.folder, RUNS, self.run_id, COMPLETE))
-        return ended and self.finished_files() == {name for name, _ in self._receipts(self.run_id)}
+        written = {name for name, _ in self._receipts(self.run_id)}
+        return storage.is_file(self._end_marker) and self.finished_files() == written
+
+    @property
+    def _end_marker(self) -> str:
+        return storage.join(self.folder, RUNS, self.run_id, COMPLETE)
 
     def _receipts(self, run_id: str) -> set[tuple[str, int]]:
         receipts = (name.split("-", 1) for name in storage.file_sizes(storage.join(self.folder, RUNS, run_id)))

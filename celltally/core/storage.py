@@ -102,13 +102,14 @@ def read_text(location: str) -> str:
 
 
 @contextmanager
-def atomic_writer(location: str) -> Iterator[pa.NativeFile]:
+def atomic_writer(location: str, drafts: str = "") -> Iterator[pa.NativeFile]:
     """Open a file that takes its name only once it is complete.
 
-    Every attempt writes its own hidden draft, so retried and speculative tasks cannot mix.
+    Every attempt writes its own hidden draft, beside the file or in its folder's subfolder `drafts`,
+    so retried and speculative tasks cannot mix.
     """
     system, path = resolve(location)
-    folder = posixpath.dirname(path)
+    folder = posixpath.normpath(posixpath.join(posixpath.dirname(path), drafts))
     draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
     system.create_dir(folder)
     try:

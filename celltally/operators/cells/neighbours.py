@@ -18,7 +18,7 @@ from celltally.core.frames import derive, derive_once, summarize
 from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.cells.clusters import RANDOM_ORDER, refine_centres
-from celltally.operators.cells.profiles import MAX_MODEL_VALUES, Block, Profiles, blocks_of
+from celltally.operators.cells.profiles import PREFERRED_MODEL_VALUES, Block, Profiles, blocks_of
 
 CELLS_PER_SHARD = 1024
 SEARCHES_PER_TASK = 4096
@@ -36,7 +36,7 @@ class _InvertedFile:
 
     @classmethod
     def of(cls, profiles: Profiles, shard_size: int) -> _InvertedFile:
-        lists = min(math.isqrt(profiles.cell_count), MAX_MODEL_VALUES // (profiles.gene_count + 1))
+        lists = min(math.isqrt(profiles.cell_count), PREFERRED_MODEL_VALUES // (profiles.gene_count + 1))
         centres = refine_centres(profiles, profiles.first(lists, *RANDOM_ORDER)[1], lists, CENTRE_PASSES)
         centres = centres / np.linalg.norm(centres, axis=0)
         sizes = profiles.total((lists,), lambda sizes, block: np.add.at(sizes, block.times(centres).argmax(axis=1), 1))
@@ -51,7 +51,7 @@ class _InvertedFile:
 
 def _calibrate(profiles: Profiles, index: _InvertedFile, count: int, recall: float, tolerance: float) -> int:
     """The least search depth that reaches `recall` for a sample of cells whose true neighbours are found."""
-    sample_size = min(CALIBRATION_CELLS, MAX_MODEL_VALUES // profiles.gene_count)
+    sample_size = min(CALIBRATION_CELLS, PREFERRED_MODEL_VALUES // profiles.gene_count)
     names, sample = profiles.first(sample_size, "xxhash64(sample_name, 1)", "sample_name")
     list_rank = np.argsort(np.argsort(-sample.T @ index.centres, axis=1, kind="stable"), axis=1)
     deepest = int(max(len(index.shards), index.shards.max()))

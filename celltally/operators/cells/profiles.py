@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from celltally.core.frames import summarize
 from celltally.core.joins import join_lookup
 from celltally.core.ordering import with_position
-from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.core.scratch import checkpoint_and_measure
 from celltally.functions.text import literal
 from celltally.operators.measures import normalize_cpm
 
-MAX_MODEL_VALUES = 1 << 24
+MAX_GENES = 1 << 20
+MAX_MODEL_VALUES = 1 << 26
+PREFERRED_MODEL_VALUES = 1 << 24
 VALUES_PER_BLOCK = 1 << 24
 VALUES_PER_SLICE = 1 << 12
 
@@ -70,14 +72,14 @@ class Profiles:
     @classmethod
     def of(cls, gene_counts: DataFrame) -> Profiles:
         """Normalise the counts and gather each cell's, of which there is at most one per gene."""
-        levels = checkpoint(normalize_cpm(gene_counts).select("sample_name", "gene", "log_level"))
-        genes = with_position(levels.select("gene").distinct(), ["gene"], "position")
-        numbered = join_lookup(levels.where("log_level > 0"), genes, ["gene"])
-        cells = summarize(
-            numbered, ["sample_name"], levels="collect_list(struct(int(position - 1) AS gene_no, log_level AS level))"
-        )
-        cells, measured = checkpoint_and_measure(cells, cell_count="count(*)")
-        return cls(cells, measured["cell_count"], genes.count())
+        levels = normalize_cpm(gene_counts)
+        genes, known = checkpoint_and_measure(levels.select("gene").distinct(), genes="count(*)")
+        if known["genes"] > MAX_GENES:
+            raise ValueError(f"profiles may have {MAX_GENES} genes, not {known['genes']}; select genes first")
+        numbered = join_lookup(levels.where("log_level > 0"), with_position(genes, ["gene"], "position"), ["gene"])
+        entries = "collect_list(struct(int(position - 1) AS gene_no, log_level AS level))"
+        cells, found = checkpoint_and_measure(summarize(numbered, ["sample_name"], levels=entries), cells="count(*)")
+        return cls(cells, found["cells"], known["genes"])
 
     def first(self, count: int, *order: str) -> tuple[list[str], np.ndarray]:
         """The names of the first `count` cells by SQL expressions on `sample_name`, and their profiles as columns."""
@@ -108,7 +110,7 @@ class Profiles:
             return pa.table({"start": slices["start"][:1], "values": [values.tobytes()]})
 
         subtotals = self.cells.mapInArrow(add_up, "start bigint, values binary")
-        if size * self.cells.rdd.getNumPartitions() > MAX_MODEL_VALUES:
+        if size * self.cells.rdd.getNumPartitions() > PREFERRED_MODEL_VALUES:
             subtotals = subtotals.groupBy("start").applyInArrow(merge, subtotals.schema)
         result = np.zeros(size)
         for start, values in subtotals.collect():

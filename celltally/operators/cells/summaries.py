@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup, join_lookup
 from celltally.core.ordering import running_totals
-from celltally.core.scratch import checkpoint, checkpoint_and_measure
-from celltally.operators.measures import ASSIGNED_READS, INPUT_READS, UNIQUE_READS
+from celltally.core.scratch import checkpoint_and_measure
+from celltally.operators.measures import ASSIGNED_READS, INPUT_READS, UNIQUE_READS, with_shares
 
 MITOCHONDRIAL_PREFIX = "MT-"
 
@@ -49,18 +49,11 @@ def flag_shallow_cells(figures: DataFrame, deviations: float = 3) -> DataFrame:
 
 def gene_variability(gene_counts: DataFrame) -> DataFrame:
     """Per detected gene: cells_detected, and the mean, variance and dispersion of its CPM over all cells."""
-    in_cell = "PARTITION BY sample_name"
-    detected = derive(
-        gene_counts.where("tally > 0"),
-        cpm=f"tally / sum(tally) OVER ({in_cell}) * 1e6",
-        stands_for_cell=f"gene = min(gene) OVER ({in_cell})",
-    )
-    genes = summarize(
-        detected, ["gene"], n="count(*)", mean="avg(cpm)", variance="var_pop(cpm)", cells="count_if(stands_for_cell)"
-    )
-    genes, measured = checkpoint_and_measure(genes, all_cells="sum(cells)")
+    detected = derive(with_shares(gene_counts.where("tally > 0")), cpm="share * 1e6")
+    cells = detected.select("sample_name").distinct().count()
+    genes = summarize(detected, ["gene"], n="count(*)", mean="avg(cpm)", variance="var_pop(cpm)")
     # Pooling the detected values' variance with the zeros avoids subtracting two large squares.
-    moments = derive(genes, share=f"n / {measured['all_cells'] or 1}").selectExpr(
+    moments = derive(genes, share=f"n / {cells or 1}").selectExpr(
         "gene",
         "n AS cells_detected",
         "share * mean AS mean_cpm",
@@ -76,7 +69,7 @@ def marker_genes(gene_counts: DataFrame, cell_types: DataFrame) -> DataFrame:
     without the gene all tie at the bottom and are accounted for by their number alone.
     """
     typed = join_lookup(gene_counts.where("tally > 0"), cell_types.select("sample_name", "cell_type"), ["sample_name"])
-    shares = checkpoint(derive(typed, share="tally / sum(tally) OVER (PARTITION BY sample_name)"))
+    shares = with_shares(typed)
     sizes = summarize(shares, ["cell_type"], cells="count(DISTINCT sample_name)")
     sizes, measured = checkpoint_and_measure(sizes, all_cells="sum(cells)", types="count(*)")
     all_cells, buckets = measured["all_cells"] or 0, max(measured["types"], 1)

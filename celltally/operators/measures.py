@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize, union_all
 from celltally.core.joins import join_lookup
+from celltally.core.scratch import checkpoint
 from celltally.functions.text import literal
 
 MEASURE_KEY = ["sample_name", "kind", "feature"]
@@ -77,17 +78,24 @@ def pivot_matrix(gene_counts: DataFrame) -> DataFrame:
     return gene_counts.groupBy("gene").pivot("sample_name").agg(F.sum("tally")).orderBy("gene")
 
 
-def normalize_cpm(gene_counts: DataFrame) -> DataFrame:
-    """Add `cpm`, counts per million, and `log_level`, ln(1 + cpm / 100); null for an empty sample.
+def with_shares(rows: DataFrame, value: str = "tally") -> DataFrame:
+    """Add each row's `share` of its sample's total of a SQL `value`; null if that total is 0.
 
-    A sample has one row per gene, so its window is small however many reads it had.
+    The totals are summed map-side and joined back, so no task ever holds a whole sample.
     """
-    scaled = derive(gene_counts, cpm="try_divide(tally, sum(tally) OVER (PARTITION BY sample_name)) * 1e6")
+    rows = checkpoint(rows)
+    totals = summarize(rows, ["sample_name"], sample_total=f"sum({value})")
+    shares = derive(join_lookup(rows, totals, ["sample_name"]), share=f"try_divide({value}, sample_total)")
+    return shares.drop("sample_total")
+
+
+def normalize_cpm(gene_counts: DataFrame) -> DataFrame:
+    """Add `cpm`, counts per million, and `log_level`, ln(1 + cpm / 100); null for an empty sample."""
+    scaled = derive(with_shares(gene_counts), cpm="share * 1e6").drop("share")
     return derive(scaled, log_level="ln(1 + cpm / 100)")
 
 
 def normalize_tpm(gene_counts: DataFrame, gene_lengths: DataFrame) -> DataFrame:
     """Add `gene_length` and `tpm`, transcripts per million. Genes of unknown length are left out."""
-    rate = "tally / gene_length"
     known = join_lookup(gene_counts, gene_lengths, ["gene"])
-    return derive(known, tpm=f"try_divide({rate}, sum({rate}) OVER (PARTITION BY sample_name)) * 1e6")
+    return derive(with_shares(known, "tally / gene_length"), tpm="share * 1e6").drop("share")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive
+from celltally.core.frames import derive, summarize
 from celltally.functions.text import extension, is_safe_name, stem, tokens
 from celltally.sources.lines import content_lines
 
@@ -18,19 +18,20 @@ def check_samples(entries: DataFrame, files: DataFrame | None, order: str) -> Da
     """
     named = derive(entries, sample_name=f"if({extension('file1')} = '', NULL, {stem('file1')})")
     safe = f"sample_name IS NOT NULL AND {is_safe_name('file1')} AND coalesce({is_safe_name('file2')}, true)"
+    firsts = summarize(named.where(safe), ["sample_name"], first_entry=f"min({order})")
+    checked = named.join(firsts, "sample_name", "left")
     for mate in (1, 2):
         if files is None:
-            named = named.selectExpr("*", f"true AS found{mate}")
+            checked = checked.selectExpr("*", f"true AS found{mate}")
         else:
-            named = named.join(
-                files.selectExpr(f"file_name AS file{mate}", f"true AS found{mate}"), f"file{mate}", "left"
-            )
+            present = files.selectExpr(f"file_name AS file{mate}", f"true AS found{mate}")
+            checked = checked.join(present, f"file{mate}", "left")
     status = f"""CASE
         WHEN NOT ({safe}) THEN 'bad_name'
-        WHEN {order} > min(if({safe}, {order}, NULL)) OVER (PARTITION BY sample_name) THEN 'repeated'
+        WHEN {order} > first_entry THEN 'repeated'
         WHEN found1 IS NULL OR (file2 IS NOT NULL AND found2 IS NULL) THEN 'missing_file'
         ELSE 'ok' END"""
-    return named.selectExpr(*entries.columns, "sample_name", f"{status} AS status")
+    return checked.selectExpr(*entries.columns, "sample_name", f"{status} AS status")
 
 
 def read_manifest(lines: DataFrame, files: DataFrame | None) -> DataFrame:

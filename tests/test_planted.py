@@ -13,7 +13,7 @@ from celltally.operators.cells.labels import classify_cell_types, predict_damage
 from celltally.operators.cells.neighbours import nearest_cells
 from celltally.operators.cells.profiles import Profiles
 from celltally.queries.alignments import assemble_transcripts, pair_alignments
-from celltally.queries.genome import align_genome, align_two_pass, align_with_indels
+from celltally.queries.genome import align_genome, align_transcriptome, align_two_pass, align_with_indels
 from celltally.queries.study import Study
 from tests.helpers import assert_as_expected, rows_of, session_settings
 from tests.odd_study import START, numbered, refflat_line, write_study
@@ -83,6 +83,36 @@ def test_very_long_reads_among_short_ones(spark, tmp_path, aligner):
     assert hits.orderBy("line_no").select("pos", "cigar").collect() == list(planted)
 
 
+def tangled_study(folder, seed, reads):
+    """Near copies and simple repeats on both sides of a band's edge, with many introns and reads across them."""
+    draw = random.Random(seed)
+
+    def mutated(text, changes):
+        letters = list(text)
+        for _ in range(changes):
+            letters[draw.randrange(len(letters))] = draw.choice("ACGTACGTN")
+        return "".join(letters)
+
+    units = ["A" * 45, "GTAG" * 11, "CT" * 20, *("".join(draw.choices("ACGT", k=70)) for _ in range(9))]
+    text = "N" * 78_500 + "".join(mutated(draw.choice(units), draw.randrange(4)) for _ in range(50))
+    cuts = [(draw.randrange(78_600, 80_300), draw.choice([1, 3, 4, 20, 21, 70, 900])) for _ in range(60)]
+    models = [refflat_line("G", "c", "+", [(cut - 90, cut), (cut + gap + 1, cut + gap + 90)]) for cut, gap in cuts[:30]]
+    lines = []
+    for cut, gap in draw.choices(cuts, k=reads):
+        size = draw.choice([32, 33, 47, 48, 50, 64, 80])
+        split = draw.choice([0, 2, 3, 15, 16, size - 16, size - 3, draw.randrange(size), draw.randrange(size)])
+        seq = mutated(text[cut - split : cut] + text[cut + gap :][: size - split], draw.choice([0, 0, 1, 1, 2, 3]))
+        lines.append(f"@r\t{draw.choice([seq, reverse_complement(seq)])}\t+\t{'I' * len(seq)}")
+    tables = {"refflat_lines": numbered(models), "chunk_lines": numbered(lines, "s_part0.fq.gz")}
+    return Expected(write_study(folder, fasta_lines=numbered([">c", text], "genome.fa"), **tables))
+
+
+@pytest.mark.parametrize("aligner", [align_genome, align_two_pass, align_transcriptome])
+def test_no_placement_is_lost_in_a_tangle_of_repeats(spark, tmp_path, aligner):
+    study = tangled_study(tmp_path, seed=0, reads=600)
+    assert_as_expected(aligner.__name__, aligner(spark, study.folder), study)
+
+
 def test_frequent_words_are_sliced_without_losing_placements(spark, odd, monkeypatch):
     monkeypatch.setattr(seeds, "FREQUENT_ABOVE", 1)
     monkeypatch.setattr(seeds, "OCCURRENCES_PER_SLICE", 5)
