@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from celltally.core.frames import derive, summarize
 from celltally.core.scratch import checkpoint_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.celltally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 LOOKUP_SALTS = 8
 HOT_KEY_SHARE = 0.01
+COLUMN_BUCKETS = 64
 
 
 def _row_bytes(schema: T.StructType) -> str:
@@ -90,3 +92,21 @@ def join_skewed(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = f"if({key} IN ({', '.join(f'{hot}L' for hot in hot_keys)}), {partitions}, 1)" if hot_keys else "1"
     return _with_salt(rows, salts).join(_for_each_salt(table, salts), [*on, "_salt"], how).drop("_salt")
+
+
+def densify(
+    sparse: DataFrame, row_key: str, column_key: str, value: str, columns: DataFrame, **totals: str
+) -> DataFrame:
+    """Fill in a sparse matrix: every `row_key` gets every row of `columns`, with a null `value` where it had none.
+
+    For results that must list their zeros, and so are as large as the full matrix. Only the sparse
+    entries are shuffled; they meet `columns` a bucket at a time, and the rest is generated in place.
+    A null `column_key` merely makes its row appear. `totals` are SQL aggregates over a row's entries.
+    """
+    entry = f"if({column_key} IS NULL, NULL, struct({column_key} AS key, {value}))"
+    gathered = summarize(sparse, [row_key], _entries=f"collect_list({entry})", **totals)
+    buckets = gathered.selectExpr("*", f"explode(sequence(0, {COLUMN_BUCKETS - 1})) AS _bucket")
+    in_bucket = f"map_from_entries(filter(_entries, entry -> pmod(hash(entry.key), {COLUMN_BUCKETS}) = _bucket))"
+    slices = derive(buckets, _entries=in_bucket).repartition(row_key, "_bucket")
+    filled = join_lookup(slices, derive(columns, _bucket=f"pmod(hash({column_key}), {COLUMN_BUCKETS})"), ["_bucket"])
+    return filled.selectExpr("* EXCEPT (_entries, _bucket)", f"try_element_at(_entries, {column_key}) AS {value}")

@@ -45,6 +45,7 @@ def compare_read(seq: str, strand: str, bases: str, from_head: str, max_mismatch
         for rows, width in length_groups(lengths):
             wrong = differs(oriented_matrix(seqs, reverse, rows, width), byte_matrix(targets, rows, width))
             counts[rows] = np.count_nonzero(wrong, axis=1)
+            # The mismatches of all rows in one list; a row's are those before its `stop`.
             count, stop, length = counts[rows, None], np.cumsum(counts[rows])[:, None], lengths[rows, None]
             places = np.append(np.flatnonzero(wrong) % width, 0)
             one_too_many = places.take(np.where(at_head[rows], stop - count + budgets, stop - 1 - budgets), mode="clip")
@@ -73,6 +74,7 @@ def best_split(seq: str, strand: str, left: str, right: str, split: str, anchor:
             read = oriented_matrix(seqs, reverse, rows, width)
             before, after = byte_matrix(lefts, rows, width), byte_matrix(rights, rows, width)
             wrong_before, wrong_after = differs(read, before), differs(read, after)
+            # A split costs 2 per mismatch and 1 if its intron is not canonical, so one minimum ranks both.
             cost = np.empty((len(rows), width + 1), np.int32)
             cost[:, 0] = 2 * np.count_nonzero(wrong_after, axis=1)
             cost[:, 1:] = 2 * (wrong_before.view(np.int8) - wrong_after.view(np.int8))

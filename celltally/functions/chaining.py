@@ -64,6 +64,7 @@ def _best_paths(
     """
     key, (width, count) = found.key, found.wrong.shape
     size, own = count + 2, np.arange(count)
+    # Lifts each locus above all scores of earlier ones, so a running maximum starts afresh in each.
     separation = found.locus * (4 * (width + OTHER_INTRON) * size)
     far_enough = np.searchsorted(key, key - min_intron, side="right") - 1
     source, target = _indel_moves(key, min_intron)
@@ -78,6 +79,7 @@ def _best_paths(
 
     score, came_from = np.where(found.wrong, -MISMATCH, 1), np.zeros((width, count), np.int64)
     for at in range(1, width):
+        # The options in turn: stay or start, then a new intron, an indel, and a known intron.
         best = np.maximum(score[at - 1] * size + size - 1, -CLIP * size)
         leaving = score[at - 1] * size + own + 1
         for donor, acceptor, cost in introns:

@@ -97,6 +97,7 @@ def bases_before_adapters(
             room = lengths[rows] - np.arange(width)[:, None]
             can_score = (room > 0) & (room * MATCH_SCORE >= min_score)
             seed_room = np.clip(room, 0, ADAPTER_SEED_LENGTH).astype(np.int8)
+            # Seeds are tried at every start; whole overlaps are scored only at the few that pass.
             for pattern in patterns:
                 seed = pattern[:ADAPTER_SEED_LENGTH]
                 misses = np.minimum(seed_room, len(seed))
@@ -161,6 +162,7 @@ def best_insert(seq1: str, qual1: str, seq2: str, qual2: str, prefix1: str, pref
             ahead, ahead_loss = by_cycle(prefix1, seqs1, quals1, rows, width)
             back, back_loss = by_cycle(prefix2, seqs2, quals2, rows, width)
             back = np.where(back == ord("N"), np.uint8(ord("?")), COMPLEMENT[back])
+            # Start as if all facing bases matched, then subtract what each mismatch loses.
             inserts = np.arange(shorter[rows].max())[:, None]
             reach1 = np.minimum(inserts + prefixes, lengths1[rows] + len(prefix1))
             reach2 = np.minimum(inserts + prefixes, lengths2[rows] + len(prefix2))
@@ -192,6 +194,7 @@ def word_entropy(seq: str) -> Column:
         for rows, width in length_groups(np.where(lengths >= 4, lengths, 0)):
             codes = LETTER_CODES[byte_matrix(seqs, rows, width)]
             words = (codes[:, :-2] * LETTERS + codes[:, 1:-1]) * LETTERS + codes[:, 2:]
+            # Words that run into the padding get a slot of their own, which is not scored.
             words[np.arange(width - 2) >= lengths[rows, None] - 2] = kinds
             for window in range(windows[rows].max()):
                 start, reaching = window * ENTROPY_STEP, np.flatnonzero(windows[rows] > window)

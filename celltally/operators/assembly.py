@@ -46,6 +46,7 @@ def _with_reach(junctions: DataFrame, depth: DataFrame) -> DataFrame:
             1, last_pos + 1, last_pos + {MAX_EXON_LENGTH}) AS (side, start_pos, end_pos)""",
     )
     covered = IntervalIndex.of(flanks).join(depth, where=f"depth >= {MIN_DEPTH_SHARE} * support")
+    # Walk the runs outwards from the junction, and stop at the first hole that is too wide.
     near = derive(covered, near="greatest(if(side = 1, start_pos - feature_start, feature_end - end_pos), 0)")
     outwards = f"PARTITION BY {', '.join(JUNCTION)}, side ORDER BY near"
     spaced = derive(near, hole=f"near - coalesce(lag(near + overlap) OVER ({outwards}), 0)")
@@ -75,9 +76,9 @@ def _grow_isoforms(locus: pd.DataFrame) -> pd.DataFrame:
     explained, models = locus["explained"].to_numpy(copy=True), []
     for seed in locus.index:
         if not explained[seed]:
-            chain = [
-                *_extend(seed, -last, -first, -low, support)[::-1], seed, *_extend(seed, first, last, high, support)
-            ]
+            # Mirroring the coordinates lets the same walk run leftwards.
+            leftwards = _extend(seed, -last, -first, -low, support)
+            chain = [*reversed(leftwards), seed, *_extend(seed, first, last, high, support)]
             explained[chain] = True
             named = locus.loc[sorted(chain)].dropna(subset="gene")
             strand, gene = named.iloc[0][["strand", "gene"]] if len(named) else (".", None)
@@ -106,9 +107,8 @@ def _new_isoforms(junctions: DataFrame, depth: DataFrame) -> DataFrame:
     """Grow isoforms locus by locus. A task sees only a locus's distinct junctions, never its reads."""
     junctions = checkpoint(_with_reach(junctions, depth))
     loci = IntervalIndex.of(_islands(junctions)).join(junctions)
-    wanting = derive(
-        loci, all_explained="min(explained) OVER (PARTITION BY contig, feature_start)"
-    ).where("NOT all_explained")
+    judged = derive(loci, all_explained="min(explained) OVER (PARTITION BY contig, feature_start)")
+    wanting = judged.where("NOT all_explained")
     return wanting.groupBy("contig", "feature_start").applyInPandas(_grow_isoforms, _MODEL_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import join_lookup
+from celltally.core.joins import densify
 from celltally.functions.alignments import first_mate_strand, total_length
 from celltally.operators.annotation import exon_index, segment_index
 from celltally.operators.fragments import FRAGMENT, with_blocks, with_records
@@ -35,8 +35,6 @@ SET_MODES = {
     "intersection-nonempty": _IN_EVERY_SET,
 }
 
-GENE_BUCKETS = 64
-
 
 def _per_fragment(fragments: DataFrame, index: IntervalIndex, strandedness: str, **aggregates: str) -> DataFrame:
     """Add aggregates over the features that a fragment's blocks overlap."""
@@ -175,18 +173,7 @@ def count_genes(assigned: DataFrame, exons: DataFrame | None = None) -> DataFram
     counts = summarize(assigned, ["sample_name", "gene"], tally="count(*)")
     if exons is None:
         return counts.where("gene IS NOT NULL")
-    # Each sample's counts meet the gene list a bucket at a time, as a small map from gene to tally.
-    bucket = f"pmod(hash(gene), {GENE_BUCKETS})"
-    found = summarize(counts, ["sample_name"], found="collect_list(if(gene IS NULL, NULL, struct(gene, tally)))")
-    slices = found.selectExpr("*", f"explode(sequence(0, {GENE_BUCKETS - 1})) AS bucket").selectExpr(
-        "sample_name",
-        "bucket",
-        f"map_from_entries(filter(found, one -> pmod(hash(one.gene), {GENE_BUCKETS}) = bucket)) AS tallies",
-    )
-    genes = derive(exons.select("gene").distinct(), bucket=bucket)
-    return join_lookup(slices.repartition("sample_name", "bucket"), genes, ["bucket"]).selectExpr(
-        "sample_name", "gene", "coalesce(try_element_at(tallies, gene), 0) AS tally"
-    )
+    return densify(counts, "sample_name", "gene", "tally", exons.select("gene").distinct()).fillna(0)
 
 
 def count_exons(fragments: DataFrame, exons: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize
@@ -87,39 +87,34 @@ def classify_cell_types(gene_counts: DataFrame, labels: DataFrame) -> Prediction
     )
 
 
+def _learn_risk(training: DataFrame) -> Column:
+    """The probability of `label` by logistic regression. A missing figure takes its mean in `training`."""
+    figures = [F.expr(sql) for sql in DAMAGE_FEATURES]
+    means = training.select(*map(F.avg, figures)).first()
+    filled = [F.coalesce(figure, F.lit(mean or 0.0)) for figure, mean in zip(figures, means)]
+    examples = training.select("label", array_to_vector(F.array(*filled)).alias("features"))
+    model = LogisticRegression(regParam=DAMAGE_REGULARISATION, tol=1e-4).fit(examples)
+    log_odds = sum((figure * float(weight) for figure, weight in zip(filled, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_damaged_cells(measures: DataFrame, labels: DataFrame) -> Prediction:
-    """Give each sample a `risk` of being damaged, by logistic regression on its QC figures.
+    """Give each sample a `risk` of being damaged, learned from the QC figures of the training samples.
 
-    A missing figure takes the training mean. Without training samples of both classes, the risk
-    is the mitochondrial share. The score is the area under the ROC curve.
+    Without training samples of both classes, the risk is the mitochondrial share. The score is the
+    area under the ROC curve.
     """
-    means = {f"mean{place}": f"avg(if(subset = 'train', {sql}, NULL))" for place, sql in enumerate(DAMAGE_FEATURES)}
-    counts = {
-        f"{subset}_{name}": f"count_if(subset = '{subset}' AND {test})"
-        for subset in ("train", "test")
-        for name, test in (("damaged", "damaged"), ("intact", "NOT damaged"))
-    }
     samples, measured = checkpoint_and_measure(
-        _with_labels(cell_figures(measures), labels, "damaged"), **means, **counts
+        derive(_with_labels(cell_figures(measures), labels, "damaged"), label="double(damaged)"),
+        train_classes="size(collect_set(if(subset = 'train', damaged, NULL)))",
+        test_classes="size(collect_set(if(subset = 'test', damaged, NULL)))",
+        test_cells="count_if(subset = 'test')",
     )
-    samples = derive(samples, label="double(damaged)")
-
-    if measured["train_damaged"] and measured["train_intact"]:
-        filled = [F.coalesce(F.expr(sql), F.lit(measured[mean] or 0.0)) for sql, mean in zip(DAMAGE_FEATURES, means)]
-        training = samples.where("subset = 'train'").select(
-            "label", array_to_vector(F.array(*filled)).alias("features")
-        )
-        model = LogisticRegression(regParam=DAMAGE_REGULARISATION, tol=1e-4).fit(training)
-        log_odds = sum((figure * float(weight) for figure, weight in zip(filled, model.coefficients)), model.intercept)
-        scored = samples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+    if measured["train_classes"] == 2:
+        scored = samples.withColumn("risk", _learn_risk(samples.where("subset = 'train'")))
     else:
         scored = derive(samples, risk="coalesce(mito_share, 0)")
 
-    auc = None
-    if measured["test_damaged"] and measured["test_intact"]:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(
-            scored.where("subset = 'test'")
-        )
-    return Prediction(
-        scored.select("sample_name", "subset", "risk"), "auc", auc, measured["test_damaged"] + measured["test_intact"]
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    auc = evaluator.evaluate(scored.where("subset = 'test'")) if measured["test_classes"] == 2 else None
+    return Prediction(scored.select("sample_name", "subset", "risk"), "auc", auc, measured["test_cells"])

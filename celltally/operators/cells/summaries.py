@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import Lookup, join_lookup
+from celltally.core.joins import densify, join_lookup
 from celltally.core.ordering import running_totals
 from celltally.core.scratch import checkpoint_and_measure
 from celltally.operators.measures import ASSIGNED_READS, INPUT_READS, UNIQUE_READS, with_shares
@@ -62,18 +62,11 @@ def gene_variability(gene_counts: DataFrame) -> DataFrame:
     return derive(moments, dispersion="variance_cpm / mean_cpm")
 
 
-def marker_genes(gene_counts: DataFrame, cell_types: DataFrame) -> DataFrame:
-    """How well each gene's share of a cell's counts sets each `cell_type` apart from the other types.
+def _rank_sums(shares: DataFrame) -> DataFrame:
+    """Per gene and type, what was `found` in the cells that have the gene: their number, tally and ranks.
 
-    `auc` comes from rank sums (the Mann-Whitney statistic), so no two cells are ever paired. Cells
-    without the gene all tie at the bottom and are accounted for by their number alone.
+    Cells are ranked by `share`, and ties take their mean rank. Ranks are doubled to stay whole.
     """
-    typed = join_lookup(gene_counts.where("tally > 0"), cell_types.select("sample_name", "cell_type"), ["sample_name"])
-    shares = with_shares(typed)
-    sizes = summarize(shares, ["cell_type"], cells="count(DISTINCT sample_name)")
-    sizes, measured = checkpoint_and_measure(sizes, all_cells="sum(cells)", types="count(*)")
-    all_cells, buckets = measured["all_cells"] or 0, max(measured["types"], 1)
-
     levels = summarize(
         summarize(shares, ["gene", "share", "cell_type"], n="count(*)", tally="sum(tally)"),
         ["gene", "share"],
@@ -81,28 +74,29 @@ def marker_genes(gene_counts: DataFrame, cell_types: DataFrame) -> DataFrame:
         by_type="collect_list(struct(cell_type, n, tally))",
     )
     ranked = running_totals(levels, ["gene"], "share", {"so_far": "tied"}, block="floor(4 * log2(share))")
-    sums = summarize(
+    return summarize(
         ranked.selectExpr("gene", "2 * so_far - tied + 1 AS twice_rank", "inline(by_type)"),
         ["gene", "cell_type"],
-        found="struct(sum(n) AS cells, sum(tally) AS tally, sum(n * twice_rank) AS twice_ranks)",
-    )
-    genes = summarize(
-        sums,
-        ["gene"],
-        zeros=f"{all_cells} - sum(found.cells)",
-        by_type="map_from_entries(collect_list(struct(cell_type, found)))",
-    )
-    types = Lookup.of(derive(sizes, bucket=f"pmod(hash(cell_type), {buckets})"))
-    rows = types.join(genes.selectExpr("*", f"explode(sequence(0, {buckets - 1})) AS bucket"), ["bucket"])
-    rows = derive(
-        rows, found="coalesce(try_element_at(by_type, cell_type), struct(0L AS cells, 0L AS tally, 0L AS twice_ranks))"
-    )
-    twice_ranks = "found.twice_ranks + 2 * zeros * found.cells + (cells - found.cells) * (zeros + 1)"
-    return rows.selectExpr(
-        "cell_type",
-        "gene",
-        "cells",
-        "found.cells AS cells_detected",
-        "found.tally AS pooled_tally",
-        f"try_divide({twice_ranks} - cells * (cells + 1), 2 * cells * ({all_cells} - cells)) AS auc",
+        found="struct(sum(n) AS cells_detected, sum(tally) AS pooled_tally, sum(n * twice_rank) AS twice_ranks)",
     )
+
+
+def marker_genes(gene_counts: DataFrame, cell_types: DataFrame) -> DataFrame:
+    """How well each gene's share of a cell's counts sets each `cell_type` apart from the other types.
+
+    `auc` comes from rank sums (the Mann-Whitney statistic), so no two cells are ever paired. Cells
+    without the gene all tie at the bottom and are accounted for by their number alone.
+    """
+    typed = join_lookup(gene_counts.where("tally > 0"), cell_types.select("sample_name", "cell_type"), ["sample_name"])
+    shares = with_shares(typed)
+    types = summarize(shares, ["cell_type"], cells="count(DISTINCT sample_name)")
+    types, measured = checkpoint_and_measure(types, all_cells="sum(cells)")
+    all_cells = measured["all_cells"] or 0
+
+    zeros = f"{all_cells} - sum(found.cells_detected)"
+    sums = densify(
+        _rank_sums(shares), "gene", "cell_type", "found", types, zeros=zeros
+    ).select("*", "found.*").fillna(0)
+    twice_ranks = "twice_ranks + 2 * zeros * cells_detected + (cells - cells_detected) * (zeros + 1)"
+    auc = f"try_divide({twice_ranks} - cells * (cells + 1), 2 * cells * ({all_cells} - cells))"
+    return sums.selectExpr("cell_type", "gene", "cells", "cells_detected", "pooled_tally", f"{auc} AS auc")

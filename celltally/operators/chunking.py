@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup
 from celltally.core.ordering import running_totals, with_position
+from celltally.core.scratch import checkpoint
 from celltally.functions.reads import chunk_line
 from celltally.operators.pairing import IS_COMPLETE
 
@@ -35,7 +36,7 @@ def plan_chunks(lines: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> DataF
         lone_mate="if(paired AND min(mate) = max(mate), min(mate), NULL)",
         text_bytes="sum(octet_length(line_text))",
     )
-    sized = derive(records, size="if(lone_mate IS NULL, text_bytes + if(paired, 8, 4), 0)")
+    sized = checkpoint(derive(records, size="if(lone_mate IS NULL, text_bytes + if(paired, 8, 4), 0)"))
     summed = running_totals(sized, ["sample_name", "extension"], "record_no", {"bytes_so_far": "size"})
     return summarize(
         derive(summed, section=SECTION, chunk_no=f"(bytes_so_far - size) div {max_bytes}"),

@@ -31,6 +31,7 @@ def pair_by_position(lines: DataFrame) -> DataFrame:
         for mate in MATES
         for slot, field in enumerate(MATE_FIELDS)
     }
+    # A blank line is empty if its mate has any other line, and stays null if the mate has none.
     blanks_filled = {
         f"{field}{mate}": f"coalesce({field}{mate}, left(coalesce(header{mate}, seq{mate}, plus{mate}, qual{mate}), 0))"
         for mate in MATES
@@ -64,9 +65,8 @@ def pair_by_id(records: DataFrame, scope: str) -> DataFrame:
     """
     identified = checkpoint(derive(records, read_id=read_id("header")))
     fields = ", ".join(f"{field} AS {field}1" for field in MATE_FIELDS)
-    first = summarize(
-        identified.where("mate = 1"), ["read_id", scope], last=f"max(struct(record_no AS record1, {fields}))"
-    ).select(scope, "read_id", "last.*")
+    latest = f"max(struct(record_no AS record1, {fields}))"
+    first = summarize(identified.where("mate = 1"), ["read_id", scope], last=latest).select(scope, "read_id", "last.*")
     second = identified.where("mate = 2").selectExpr(
         scope, "read_id", "record_no AS record2", *(f"{field} AS {field}2" for field in MATE_FIELDS)
     )

@@ -112,10 +112,10 @@ def gene_body_coverage(fragments: DataFrame, transcripts: DataFrame, bins: int =
     A block is split among the bins by arithmetic, never into single bases. `relative_coverage`
     is a bin's `bases` over the sample's mean.
     """
-    longest = summarize(
-        transcripts, ["gene"], best="max(struct(length, -line_no AS priority, contig, strand, exons))"
-    ).selectExpr("best.contig", "best.strand", "best.length", "inline(best.exons)")
+    best = summarize(transcripts, ["gene"], best="max(struct(length, -line_no AS priority, contig, strand, exons))")
+    longest = best.selectExpr("best.contig", "best.strand", "best.length", "inline(best.exons)")
     hits = IntervalIndex.of(longest).join(with_blocks(_passing_records(fragments)), "left")
+    # An overlap covers the transcript's bases from `low` up to `high`, counted from 0 at its 5' end.
     before = "offset + greatest(start_pos, feature_start) - feature_start"
     stretches = derive_once(hits, low=f"if(strand = '+', {before}, length - ({before}) - overlap)").selectExpr(
         "sample_name",

@@ -24,12 +24,11 @@ STAGE_FOLDERS = ("chunks", "split_report", "cleaned", "clean_report", "results")
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """The measures in a finished run's two CSV files."""
-    return union_all(
-        derive(
-            read_matrices(read_lines(spark, storage.join(folder, name))), kind=f"'{kind}'"
-        ).select(*MEASURE_KEY, "tally")
+    reports = (
+        derive(read_matrices(read_lines(spark, storage.join(folder, name))), kind=f"'{kind}'")
         for kind, name in (("gene", EXPRESSION_FILE), ("qc", QC_FILE))
     )
+    return union_all(reports).select(*MEASURE_KEY, "tally")
 
 
 def _is_done(folder: str) -> bool:
@@ -66,6 +65,7 @@ def fastq_to_matrix(
     if not _is_done(chunks):
         split_fastq(spark, manifest, source, chunks, split_report, max_bytes, Mode.RESUME)
     if not Run.current(chunks).finished_files():
+        # No sample had a fragment. The later stages would refuse an empty folder.
         (nothing,) = open_outputs([results], Mode.RESUME, job="quantify")
         return publish_measures(spark.createDataFrame([], MEASURES_SCHEMA), nothing)
     if not _is_done(cleaned):

@@ -95,9 +95,8 @@ def trim_adapter_3p(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean(study: Study, recipe: Recipe) -> DataFrame:
     outputs = study.new_output("cleaned"), study.new_output("report")
-    return clean_chunks(
-        study.spark, study.location("chunk_lines"), *outputs, recipe, keep_result=True
-    ).select(*READ_COLUMNS)
+    cleaned = clean_chunks(study.spark, study.location("chunk_lines"), *outputs, recipe, keep_result=True)
+    return cleaned.select(*READ_COLUMNS)
 
 
 def clean_adapters_job(spark: SparkSession, folder: str) -> DataFrame:

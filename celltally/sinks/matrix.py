@@ -63,6 +63,7 @@ def matrix_stretches(measures: DataFrame, width: int = COLUMNS_PER_STRETCH) -> D
     grouped = summarize(
         cells, ["file_name", "line_no", "stretch"], cells="sort_array(collect_list(struct(column_no, cell)))"
     )
+    # Each cell is followed by a comma for every column up to the next filled one.
     following = f"coalesce(get(cells, i + 1).column_no, least((stretch + 1) * {width}, {samples}))"
     return grouped.selectExpr(
         "file_name",

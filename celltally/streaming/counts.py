@@ -67,6 +67,7 @@ def count_arriving_alignments(
             for sign, among in ((-1, "NOT is_new"), (1, "true"))
         )
         both = summarize(touched, FRAGMENT, states=f"array({states})")
+        # The two states of a fragment get different ids, so that the counter judges them apart.
         fragments = derive(both.selectExpr(*FRAGMENT, "inline(states)"), read_id="concat(tally, ':', read_id)")
         changes = counter.assign(describe_fragments(fragments).where("is_unique"), index).where("gene IS NOT NULL")
         # In this order a replayed batch either finds the counts done or the records not yet added.

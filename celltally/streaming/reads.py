@@ -82,9 +82,8 @@ def pair_arriving_mates(
         )
         ready, measured = checkpoint_and_measure(samples.where("ready AND is_new"), batches="collect_set(held_in)")
         ready = Lookup.of(ready.select("sample_name"))
-        pairs = pair_by_position(
-            ready.join(waiting.with_rows(lines, measured["batches"]), ["sample_name"], "left_semi")
-        )
+        at_hand = waiting.with_rows(lines, measured["batches"])
+        pairs = pair_by_position(ready.join(at_hand, ["sample_name"], "left_semi"))
         paired = pairs.where(IS_COMPLETE).selectExpr("sample_name", "record_no", f"{chunk_line()} AS line_text")
         concurrently(
             spark,
