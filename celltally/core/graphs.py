@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import summarize
-from celltally.core.scratch import checkpoint_and_measure, store
-
-MAX_LINKS_PER_TASK = 1_000_000
+from celltally.core.scratch import store
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -25,34 +22,13 @@ def _are_stars(links: DataFrame) -> bool:
     return summarize(ends, ["node"], unsettled="max(is_leaf) AND count(*) > 1").where("unsettled").isEmpty()
 
 
-def _union_find(links: pa.Table) -> pa.Table:
-    parent: dict[str, str] = {}
-
-    def root_of(node: str) -> str:
-        while (above := parent.get(node, node)) != node:
-            parent[node] = parent.get(above, above)
-            node = parent[node]
-        return node
-
-    for ends in zip(links["node"].to_pylist(), links["root"].to_pylist()):
-        low, high = sorted(map(root_of, ends))
-        if low != high:
-            parent[high] = low
-    return pa.table({"node": list(parent), "root": [root_of(node) for node in parent]})
-
-
-def connected_components(edges: DataFrame, task_limit: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """For string `edges` (a, b), each `node` with its `root`, the least node that it is connected to.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For `edges` (a, b), each `node` with its `root`, the least node that it is connected to.
 
     Roots themselves have no row. The graph is contracted on the cluster, in a logarithmic number
-    of steps, until it is all stars or has at most `task_limit` links for one task to finish.
+    of steps, until it is all stars.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    links, measured = checkpoint_and_measure(links, size="count(*)")
-    size = measured["size"]
-    while size > task_limit:
-        if _are_stars(links):
-            return links
+    links = store(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    while not _are_stars(links):
         links = store(_contract(links))
-        size = links.count()
-    return links.groupBy().applyInArrow(_union_find, "node string, root string")
+    return links

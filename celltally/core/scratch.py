@@ -10,8 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
 
@@ -48,10 +47,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *metrics)), observation.get
+    """Checkpoint `rows` and evaluate SQL aggregates over the checkpoint."""
+    rows = checkpoint(rows)
+    (measured,) = rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).collect()
+    return rows, measured.asDict()
 
 
 def store(rows: DataFrame) -> DataFrame:

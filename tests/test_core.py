@@ -65,13 +65,12 @@ def test_positions_follow_text_order_across_partitions(spark):
     assert sorted(numbered.collect()) == [(name, place) for place, name in enumerate(sorted(names), start=1)]
 
 
-@pytest.mark.parametrize("task_limit", [0, 1000])
-def test_components_of_long_chains(spark, task_limit):
+def test_components_of_long_chains(spark):
     nodes = [f"n{number}" for number in range(120)]
     random.Random(0).shuffle(nodes)
     chains = nodes[:100], nodes[100:]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [("self", "self"), (nodes[5], nodes[0])]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), task_limit).collect()
+    found = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
