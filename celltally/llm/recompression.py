@@ -19,6 +19,9 @@ from celltally.llm.arrays import GOLDEN, SpanHasher, mix, run_edges
 # How far the support of a symbol at either end of a batch is taken to reach, which is outside every window.
 BEYOND = 1 << 30
 
+# A symbol of so many words, with a support of so many, is seldom shared by chance.
+TELLING_SIZE, TELLING_SUPPORT = 4, 12
+
 
 class Symbols(NamedTuple):
     """A level of the parse: each symbol's name, the words it stands for, and where its support starts and stops."""
@@ -89,12 +92,15 @@ def _range_maxima(firsts: np.ndarray, stops: np.ndarray, values: np.ndarray, siz
 def window_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Give the windows at `starts` anchors, such that equal windows anywhere have anchors of the same name.
 
-    A window's anchor is the longest symbol whose support it holds, named together with that support.
-    A window that holds none is its own anchor. Neighbours mostly share one, so this returns the edges
+    Of the symbols whose support it holds, a window takes the most telling, then the one of narrowest
+    support, which serves the most windows. The anchor is named by that symbol and its support. A
+    window that holds none is its own anchor. Neighbours mostly share one, so this returns the edges
     of the stretches of `starts` that do, and a name for each stretch.
     """
     symbols = _composite_symbols(words, window)
-    ranks = np.minimum(symbols.sizes, 127).astype(np.int64) << 56 | (symbols.names >> 40).view(np.int64) << 32
+    supports = (symbols.stops - symbols.starts).astype(np.int64)
+    telling = np.minimum(supports, TELLING_SUPPORT) << 3 | np.minimum(symbols.sizes, TELLING_SIZE)
+    ranks = telling << 56 | np.maximum(255 - supports, 0) << 48 | (symbols.names >> 48).view(np.int64) << 32
     ranks |= np.arange(len(ranks))
     best = _range_maxima(np.maximum(symbols.stops - window, 0), symbols.starts + 1, ranks, len(words))[starts]
     edges = run_edges(np.where(best < 0, -1 - starts, best))
