@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from celltally.core.frames import derive, summarize
-from celltally.core.scratch import checkpoint_and_measure
+from celltally.core.scratch import checkpoint, checkpoint_and_measure, measure
 
 BROADCAST_BYTES_SETTING = "spark.celltally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
-LOOKUP_SALTS = 8
-HOT_KEY_SHARE = 0.01
 COLUMN_BUCKETS = 64
 
+# A hot key is cut into pieces that are so many times smaller than the mean partition.
+PIECES_PER_PARTITION = 4
+
 
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for the approximate size of a row in memory."""
@@ -31,14 +32,27 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(sizes)
 
 
-def _with_salt(rows: DataFrame, salts: int | str) -> DataFrame:
-    """Add a `_salt` drawn from the row's plain values, so that a retried task gives it the same one."""
-    plain = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, T.AtomicType))
-    return rows.selectExpr("*", f"int(pmod(xxhash64({plain}), {salts})) AS _salt")
+def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str], row_count: int) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` to both sides of a join, with as many values for each key as its count in `rows` calls for.
 
+    Only keys larger than a piece are salted. There are at most `PIECES_PER_PARTITION` of them for each
+    shuffle partition, so their list is broadcast and `table` hardly grows. A row's salt is drawn from its
+    plain values, so a retried task gives it the same one.
+    """
+    piece = max(row_count / PIECES_PER_PARTITION / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    sizes = summarize(rows.select(key.alias("_key")), ["_key"], _salts=f"int(ceil(count(*) / {piece}D))")
+    hot = F.broadcast(sizes.where("_salts > 1"))
 
-def _for_each_salt(table: DataFrame, salts: int | str) -> DataFrame:
-    return table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", key).join(hot, "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    plain = ", ".join(f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return (
+        salted(rows, f"int(pmod(xxhash64({plain}), coalesce(_salts, 1)))"),
+        salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+    )
 
 
 @dataclass(frozen=True)
@@ -46,8 +60,7 @@ class Lookup:
     """The smaller side of a join, computed once and measured.
 
     It is broadcast if its measured size is within `spark.celltally.broadcastBytes`. Otherwise
-    both sides are shuffled with a salt, which splits hot keys and leaves adaptive execution free
-    to split them further, since no later step depends on the salted partitioning.
+    the other side is stored and its keys are counted, and both are shuffled with the hot keys salted.
     """
 
     table: DataFrame
@@ -58,8 +71,13 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, **aggregates: str) -> Lookup:
         """Compute and measure `table`; the values of further SQL `aggregates` are kept in `measured`."""
+        return cls.of_stored(checkpoint(table), **aggregates)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, **aggregates: str) -> Lookup:
+        """Measure a `table` that is already stored."""
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        table, measured = checkpoint_and_measure(table, size=f"sum({_row_bytes(table.schema)})", **aggregates)
+        measured = measure(table, size=f"sum({_row_bytes(table.schema)})", **aggregates)
         size = measured["size"] or 0
         return cls(table, is_small=size <= int(limit), is_empty=size == 0, measured=measured)
 
@@ -68,7 +86,8 @@ class Lookup:
         if self.is_small:
             table, strategy = self.table, "broadcast"
         else:
-            rows, table = _with_salt(rows, LOOKUP_SALTS), _for_each_salt(self.table, LOOKUP_SALTS)
+            rows, counted = checkpoint_and_measure(rows, size="count(*)")
+            rows, table = _salt_hot_keys(rows, self.table, on, counted["size"])
             on, strategy = [*on, "_salt"], "merge"
         keys = {key: f"_lookup_{key}" for key in on}
         condition = " AND ".join([*(f"{key} = {twin}" for key, twin in keys.items()), f"({where})"])
@@ -81,17 +100,12 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup.of(table).join(rows, on, how)
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle-join `rows` to an equally large `table` that has one row per key.
-
-    A frequent-items sketch finds the hot keys of `rows`, which should therefore be cheap to read
-    twice. Only those keys are salted, so the table hardly grows.
-    """
-    key = f"xxhash64({', '.join(on)})"
-    hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"if({key} IN ({', '.join(f'{hot}L' for hot in hot_keys)}), {partitions}, 1)" if hot_keys else "1"
-    return _with_salt(rows, salts).join(_for_each_salt(table, salts), [*on, "_salt"], how).drop("_salt")
+def join_skewed(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
+    """Shuffle-join stored `rows` to an equally large `table` that has one row per key, salting the hot keys."""
+    rows, table = _salt_hot_keys(rows, table, on, rows.count() if row_count is None else row_count)
+    return rows.join(table, [*on, "_salt"], how).drop("_salt")
 
 
 def densify(

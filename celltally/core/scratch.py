@@ -46,11 +46,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(stored: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """Evaluate SQL aggregates over stored rows."""
+    if stored.rdd.getNumPartitions() == 1:
+        # Telling Spark that there is one partition spares it a shuffle and a job.
+        stored = stored.coalesce(1)
+    (measured,) = stored.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).collect()
+    return measured.asDict()
+
+
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate SQL aggregates over the checkpoint."""
     rows = checkpoint(rows)
-    (measured,) = rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).collect()
-    return rows, measured.asDict()
+    return rows, measure(rows, **aggregates)
 
 
 def store(rows: DataFrame) -> DataFrame:

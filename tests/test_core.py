@@ -5,6 +5,8 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from celltally.core import storage
@@ -49,6 +51,21 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed):
             assert largest_share(joined) < 0.25
 
 
+def test_salts_follow_the_size_of_a_key_and_the_number_of_partitions(spark):
+    rows = spark.range(40_000).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 4200 THEN 1 ELSE id END AS key")
+    with session_settings(spark, SHUFFLE_ONLY | {"spark.sql.shuffle.partitions": "150"}):
+        joined = join_skewed(rows, spark.range(40_000).selectExpr("int(id) AS key"), ["key"])
+        places = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    tasks = places.groupby("key")["task"].nunique()
+    assert len(places) == 40_000 and 2 <= tasks[0] <= 4 and tasks[1] > 30
+
+
+def test_the_session_stays_usable_for_other_work(spark):
+    Lookup.of(spark.range(3))
+    rows = spark.range(4).select((F.col("id") % 2).alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 4
+
+
 def test_running_totals_carry_across_blocks_and_split_a_hot_group(spark, skewed):
     with session_settings(spark, SHUFFLE_ONLY):
         totals = running_totals(skewed, ["key"], "id", {"total": "id % 5"}, block="id div 100", next_order="next")
