@@ -25,7 +25,6 @@ from celltally.sources.refflat import INTRONS
 MIN_JUNCTION_FRAGMENTS = 2
 MIN_DEPTH_SHARE = 0.1
 MAX_COVERAGE_GAP = 50
-MAX_EXON_LENGTH = 10_000
 MIN_SINGLE_EXON_LENGTH = 200
 MIN_SINGLE_EXON_DEPTH = 2
 
@@ -39,23 +38,29 @@ def _islands(intervals: DataFrame, max_gap: int = 0) -> DataFrame:
 
 
 def _with_reach(junctions: DataFrame, depth: DataFrame) -> DataFrame:
-    """Add `start_pos` and `end_pos`: how far coverage that fits the junction's support runs on each side."""
+    """Add `start_pos` and `end_pos`: how far coverage that fits the junction's support runs on each side.
+
+    Coverage is cut into islands once for every power of two of depth, each on a `contig` of its own. A
+    junction reaches to the far ends of the islands beside it, however long they are, at the depth that it needs.
+    """
+
+    def at_level(rows: DataFrame) -> DataFrame:
+        return derive(rows, contig="concat(level, ':', contig)")
+
+    layers = at_level(depth.selectExpr("*", "explode(sequence(0, length(bin(depth)) - 1)) AS level"))
     flanks = junctions.selectExpr(
         "*",
-        f"""stack(2, -1, greatest(first_pos - {MAX_EXON_LENGTH}, 0), first_pos - 1,
-            1, last_pos + 1, last_pos + {MAX_EXON_LENGTH}) AS (side, start_pos, end_pos)""",
+        "contig AS own_contig",
+        f"length(bin(ceil({MIN_DEPTH_SHARE} * support))) - 1 AS level",
+        f"""stack(2, -1, greatest(first_pos - 1 - {MAX_COVERAGE_GAP}, 0), first_pos - 1,
+            1, last_pos + 1, last_pos + 1 + {MAX_COVERAGE_GAP}) AS (side, start_pos, end_pos)""",
     )
-    covered = IntervalIndex.of(flanks).join(depth, where=f"depth >= {MIN_DEPTH_SHARE} * support")
-    # Walk the runs outwards from the junction, and stop at the first hole that is too wide.
-    near = derive(covered, near="greatest(if(side = 1, start_pos - feature_start, feature_end - end_pos), 0)")
-    outwards = f"PARTITION BY {', '.join(JUNCTION)}, side ORDER BY near"
-    spaced = derive(near, hole=f"near - coalesce(lag(near + overlap) OVER ({outwards}), 0)")
-    connected = derive(spaced, widest=f"max(hole) OVER ({outwards})").where(f"widest <= {MAX_COVERAGE_GAP}")
+    beside = IntervalIndex.of(_islands(layers, MAX_COVERAGE_GAP)).join(at_level(flanks))
     reached = summarize(
-        connected,
+        derive(beside, contig="own_contig"),
         junctions.columns,
-        start_pos="first_pos - max(if(side = -1, near + overlap, NULL))",
-        end_pos="last_pos + max(if(side = 1, near + overlap, NULL))",
+        start_pos="min(if(side = -1, feature_start, NULL))",
+        end_pos="max(if(side = 1, feature_end, NULL))",
     )
     return reached.where("start_pos IS NOT NULL AND end_pos IS NOT NULL")
 

@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from celltally.operators.cells.profiles import Block, Profiles
 
-MAX_GENES_FOR_COVARIANCE = 2048
-EXTRA_DIRECTIONS = 40
-MAX_PASSES = 100
-TOLERANCE = 1e-4
+EXTRA_DIRECTIONS = 38
+KEPT_BLOCKS = 3
+
+# The share of each component's variance that may be missed.
+TOLERANCE = 0.005
+
+# Residuals below this are rounding, even where there is no variance at all.
+ROUNDING = 1e-9
+
+
+class Estimate(NamedTuple):
+    """The genes' means, and orthonormal directions (columns) by falling variance, with their residuals' lengths."""
+
+    mean: np.ndarray
+    directions: np.ndarray
+    variances: np.ndarray
+    residuals: np.ndarray
 
 
 def _covariance_times(profiles: Profiles, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,24 +42,39 @@ def _covariance_times(profiles: Profiles, basis: np.ndarray) -> tuple[np.ndarray
     return mean, moments[:, 1:] - np.outer(mean, mean @ basis)
 
 
-def _directions(profiles: Profiles, count: int, covariance_limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and leading directions, by subspace iteration. For few genes, one pass over all is exact."""
-    genes, explained = profiles.gene_count, 0.0
-    exact = genes <= covariance_limit
-    image = np.eye(genes) if exact else np.random.default_rng(0).normal(size=(genes, count + EXTRA_DIRECTIONS))
-    for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        mean, image = _covariance_times(profiles, basis)
+def estimates(profiles: Profiles, width: int) -> Iterator[Estimate]:
+    """Ever better leading directions, one pass over the cells each, by block Lanczos with thick restarts."""
+    genes = profiles.gene_count
+    basis = image = np.zeros((genes, 0))
+    fresh = np.random.default_rng(0).normal(size=(genes, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, fresh])).Q[:, basis.shape[1] :]
+        mean, applied = _covariance_times(profiles, fresh)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, applied])
         variances, rotation = np.linalg.eigh(basis.T @ image)
-        before, explained = explained, variances[-count:].sum()
-        if exact or explained - before <= TOLERANCE * explained:
-            break
-    return mean, basis @ rotation[:, ::-1][:, :count]
+        best = np.argsort(-variances)[: KEPT_BLOCKS * width]
+        basis, image, variances = basis @ rotation[:, best], image @ rotation[:, best], variances[best[:width]]
+        fresh = image[:, :width] - basis[:, :width] * variances
+        yield Estimate(mean, basis[:, :width], variances, np.linalg.norm(fresh, axis=0))
+
+
+def _directions(profiles: Profiles, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and leading directions, once the residual of every one of them is small.
+
+    A small residual alone may hide a better direction that the random start barely held. So until there
+    have been enough passes to bring any such direction out (Kuczyński and Woźniakowski 1992), residuals
+    must be too small even for its share of the start.
+    """
+    genes, width = profiles.gene_count, count + EXTRA_DIRECTIONS
+    enough = math.ceil(math.log(4 * math.sqrt(genes)) / (2 * math.sqrt(TOLERANCE)))
+    for passes, found in enumerate(islice(estimates(profiles, width), 4 * enough), start=1):
+        tolerance = TOLERANCE * (1 if passes >= enough else min(math.sqrt(width / genes), 1))
+        if (found.residuals[:count] <= tolerance * found.variances[:count] + ROUNDING).all():
+            return found.mean, found.directions[:, :count]
+    raise ArithmeticError(f"the components did not converge in {4 * enough} passes")
 
 
-def principal_components(
-    profiles: Profiles, count: int = 10, covariance_limit: int = MAX_GENES_FOR_COVARIANCE
-) -> DataFrame:
+def principal_components(profiles: Profiles, count: int = 10) -> DataFrame:
     """Each cell's (sample_name, component, score) on the leading directions of the centred profiles.
 
     There are fewer than `count` components if the genes, or the cells less one, are fewer.
@@ -49,7 +82,7 @@ def principal_components(
     count = min(count, profiles.gene_count, profiles.cell_count - 1)
     if count < 1:
         return profiles.cells.selectExpr("sample_name", "0 AS component", "0D AS score").limit(0)
-    mean, directions = _directions(profiles, count, covariance_limit)
+    mean, directions = _directions(profiles, count)
     directions = directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(count)])
     origin = mean @ directions
 

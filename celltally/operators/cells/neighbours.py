@@ -1,157 +1,139 @@
-"""Each cell's most similar cells, by searching an inverted file instead of comparing all pairs.
+"""Each cell's most similar cells, by refining a neighbour graph within small lists of close cells.
 
-Cells are filed in lists around about sqrt(n) centres, and long lists are cut into shards of bounded
-size. A search of depth d compares a cell with the first d shards of its d closest lists. The depth
-is chosen by measuring recall for a sample of cells, so accuracy does not rest on the data's shape.
+Cells are sorted along a space-filling order of a reduced space and cut into lists of equal size, so
+the lists grow in number with the cells. A cell is compared exactly with its list and with all the
+neighbours that the list's cells have so far. Every sweep draws a new order, and sweeps go on until
+hardly any cell's neighbours improve. A sweep's work is in proportion to the cells.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import count as count_from
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, derive_once, summarize
-from celltally.core.joins import Lookup
-from celltally.core.scratch import checkpoint
-from celltally.operators.cells.clusters import RANDOM_ORDER, refine_centres
-from celltally.operators.cells.profiles import PREFERRED_MODEL_VALUES, Block, Profiles, blocks_of
-
-CELLS_PER_SHARD = 1024
-SEARCHES_PER_TASK = 4096
-CALIBRATION_CELLS = 200
-CENTRE_PASSES = 2
-
-
-@dataclass(frozen=True)
-class _InvertedFile:
-    """For each list: its centre (a column of unit length), its number of cells and its number of shards."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    shards: np.ndarray
-
-    @classmethod
-    def of(cls, profiles: Profiles, shard_size: int) -> _InvertedFile:
-        lists = min(math.isqrt(profiles.cell_count), PREFERRED_MODEL_VALUES // (profiles.gene_count + 1))
-        centres = refine_centres(profiles, profiles.first(lists, *RANDOM_ORDER)[1], lists, CENTRE_PASSES)
-        centres = centres / np.linalg.norm(centres, axis=0)
-        sizes = profiles.total((lists,), lambda sizes, block: np.add.at(sizes, block.times(centres).argmax(axis=1), 1))
-        used = sizes > 0
-        return cls(centres[:, used], sizes[used], np.ceil(sizes[used] / shard_size).astype(np.int64))
-
-    def homes(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each cell's list, and its shard within it."""
-        lists = block.times(self.centres).argmax(axis=1)
-        return lists, block.cells["draw"].to_numpy() % self.shards[lists]
-
-
-def _calibrate(profiles: Profiles, index: _InvertedFile, count: int, recall: float, tolerance: float) -> int:
-    """The least search depth that reaches `recall` for a sample of cells whose true neighbours are found."""
-    sample_size = min(CALIBRATION_CELLS, PREFERRED_MODEL_VALUES // profiles.gene_count)
-    names, sample = profiles.first(sample_size, "xxhash64(sample_name, 1)", "sample_name")
-    list_rank = np.argsort(np.argsort(-sample.T @ index.centres, axis=1, kind="stable"), axis=1)
-    deepest = int(max(len(index.shards), index.shards.max()))
-
-    def similarities(block: Block) -> np.ndarray:
-        is_self = np.array(names, object)[:, None] == block.names.to_numpy(zero_copy_only=False)
-        return np.where(is_self, -1.0, block.times(sample).T)
-
-    def best_of_block(block: Block) -> dict:
-        best = np.sort(similarities(block), axis=1)[:, -count:]
-        return {"cell": np.repeat(np.arange(len(names)), best.shape[1]), "similarity": best.ravel()}
-
-    ranked = derive(
-        profiles.transform("cell bigint, similarity double", best_of_block),
-        place="row_number() OVER (PARTITION BY cell ORDER BY similarity DESC)",
-    )
-    bar = ranked.where(f"place = {count}").toArrow().sort_by("cell")["similarity"].to_numpy() - tolerance
-
-    def add_good_by_depth(good: np.ndarray, block: Block) -> None:
-        lists, shards = index.homes(block)
-        searcher, found = np.nonzero(similarities(block) >= bar[:, None])
-        np.add.at(good, (searcher, np.maximum(list_rank[searcher, lists[found]], shards[found])), 1)
-
-    good = profiles.total((len(names), deepest), add_good_by_depth).cumsum(axis=1)
-    return 1 + int(np.count_nonzero(np.minimum(good, count).mean(axis=0) < recall * count))
-
-
-def _plan_searches(profiles: Profiles, index: _InvertedFile, depth: int, count: int) -> DataFrame:
-    """The cells, each with its `home` shard and the shards that it `searches`: always enough to fill `count`."""
-    first_shard = np.cumsum(index.shards) - index.shards
-    searched = [np.arange(start, start + min(shards, depth)) for start, shards in zip(first_shard, index.shards)]
-
-    def plan(block: Block) -> dict:
-        lists, shards = index.homes(block)
-        closest = np.argsort(-block.times(index.centres), axis=1, kind="stable")
-        needed = np.maximum(depth, 1 + np.count_nonzero(index.sizes[closest].cumsum(axis=1) <= count, axis=1))
-        return {
-            "sample_name": block.names,
-            "levels": block.cells["levels"],
-            "home": first_shard[lists] + shards,
-            "searches": [np.concatenate([searched[one] for one in row[:stop]]) for row, stop in zip(closest, needed)],
-        }
+from celltally.core.frames import derive_once, summarize, union_all
+from celltally.core.joins import join_skewed
+from celltally.core.ordering import with_position
+from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.functions.matrices import arrow_call
+from celltally.operators.cells.components import estimates
+from celltally.operators.cells.profiles import Block, Profiles, blocks_of
+
+CELLS_PER_LIST = 256
+REDUCED_AXES = 16
+REDUCING_PASSES = 3
+ORDER_BITS = 62
+
+GRAPH_SCHEMA = "sample_name string, neighbours array<string>, similarities array<double>, improved long, compared long"
+
+
+class Sweep(NamedTuple):
+    """The `graph` after a sweep, how many of its earlier links were clearly outdone, and the pairs compared."""
+
+    graph: DataFrame
+    improved: int
+    compared: int
+
+
+def _reduced(profiles: Profiles) -> DataFrame:
+    """Each cell's `point` on roughly the leading principal axes."""
+    mean, axes, *_ = next(islice(estimates(profiles, REDUCED_AXES), REDUCING_PASSES - 1, None))
+    axes = np.pad(axes, ((0, 0), (0, REDUCED_AXES - axes.shape[1])))
+    origin = mean @ axes
+
+    def project(block: Block) -> dict:
+        return {"sample_name": block.names, "point": list(block.times(axes) - origin)}
+
+    return checkpoint(profiles.transform("sample_name string, point array<double>", project))
+
+
+def _lists(points: DataFrame, cells: int, lists: int, seed: int) -> DataFrame:
+    """Each cell's `list_no`. Its place in the order tells, bit by bit, on which side of random planes it lies."""
+    planes = np.random.default_rng(seed).normal(size=(REDUCED_AXES, ORDER_BITS))
 
-    levels = profiles.cells.select("sample_name", "levels").schema.toDDL()
-    return checkpoint(profiles.transform(f"{levels}, home bigint, searches array<bigint>", plan))
+    def sides(batch: pa.Array) -> pa.Array:
+        above = batch.flatten().to_numpy().reshape(-1, REDUCED_AXES) @ planes > 0
+        return pa.array(above @ (1 << np.arange(ORDER_BITS)))
 
+    keyed = points.select("sample_name", arrow_call(sides, "long", "point").alias("sides"))
+    ranked = with_position(keyed, ["sides", "sample_name"], "position")
+    return ranked.selectExpr("sample_name", f"(position - 1) * {lists} div {cells} AS list_no")
 
-def _search_shards(planned: DataFrame, count: int) -> DataFrame:
-    """The best `count` members of each shard for every cell that searches it. Popular shards are salted."""
-    schema = pa.schema({"sample_name": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
-    def search(searchers: pa.Table, members: pa.Table) -> pa.Table:
-        found = [schema.empty_table()]
-        for others in blocks_of(members.sort_by("sample_name").to_batches()):
-            for block in blocks_of(searchers.to_batches()):
-                _, own, theirs = np.intersect1d(block.genes, others.genes, assume_unique=True, return_indices=True)
-                similarity = np.round(block.levels[:, own] @ others.levels[:, theirs].T, 12)
-                best = np.argsort(-similarity, axis=1, kind="stable")[:, : count + 1]
-                cell, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-                columns = [block.names.take(cell), others.names.take(other), similarity[cell, other]]
-                found.append(pa.table(columns, schema=schema))
-        return pa.concat_tables(found)
+def _cosines(block: Block, others: Block) -> np.ndarray:
+    _, own, theirs = np.intersect1d(block.genes, others.genes, assume_unique=True, return_indices=True)
+    return np.round(block.levels[:, own] @ others.levels[:, theirs].T, 12)
 
-    searchers = planned.selectExpr("sample_name", "levels", "explode(searches) AS shard")
-    demand = Lookup.of(summarize(searchers, ["shard"], salts=f"ceil(count(*) / {SEARCHES_PER_TASK})"))
-    searchers = derive(demand.join(searchers, ["shard"]), salt="pmod(xxhash64(sample_name, shard), salts)")
-    members = demand.join(planned.selectExpr("sample_name", "levels", "home AS shard"), ["shard"])
-    members = members.selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt").toDF(*members.columns, "salt")
-    groups = searchers.groupBy("shard", "salt").cogroup(members.groupBy("shard", "salt"))
-    return groups.applyInArrow(search, "sample_name string, neighbour string, similarity double")
+
+def _search_lists(rows: DataFrame, count: int, margin: float) -> DataFrame:
+    """The best `count` of a list's cells for each of its members, which are the rows with earlier `similarities`."""
+
+    def search(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("sample_name").combine_chunks()
+        places = np.flatnonzero(pc.is_valid(cells["similarities"]))
+        members, names = cells.take(places), cells["sample_name"].chunk(0)
+        own = list(blocks_of(members.to_batches()))
+        found = np.hstack([np.vstack([_cosines(one, other) for one in own]) for other in blocks_of(cells.to_batches())])
+        found[np.arange(len(places)), places] = -np.inf
+        best = np.argsort(-found, axis=1, kind="stable")[:, :count]
+        similarities = np.take_along_axis(found, best, axis=1)
+        earlier = pc.list_flatten(members["similarities"]).to_numpy().reshape(-1, count)
+        columns = {
+            "sample_name": members["sample_name"],
+            "neighbours": pa.ListArray.from_arrays(np.arange(0, best.size + 1, count), names.take(best.ravel())),
+            "similarities": list(similarities),
+            "improved": np.count_nonzero(earlier < similarities[:, -1:] - margin, axis=1),
+            "compared": np.full(len(places), len(cells) - 1),
+        }
+        return pa.table(columns)
+
+    return rows.groupBy("list_no").applyInArrow(search, GRAPH_SCHEMA)
+
+
+def sweeps(profiles: Profiles, count: int, margin: float, list_size: int = CELLS_PER_LIST) -> Iterator[Sweep]:
+    """Ever better graphs of each cell's `count` neighbours. They end at once if all cells fit one list."""
+    norm = "sqrt(aggregate(levels, 0D, (total, one) -> total + one.level * one.level))"
+    scaled = "transform(levels, one -> struct(one.gene_no, one.level / norm AS level))"
+    unit = checkpoint(derive_once(profiles.cells, norm=norm).selectExpr("sample_name", f"{scaled} AS levels"))
+    points = _reduced(replace(profiles, cells=unit))
+    lists = math.ceil(profiles.cell_count / max(list_size, 2 * count + 2))
+    graph = points.selectExpr(
+        "sample_name", "array(sample_name) AS neighbours", f"array_repeat(-2D, {count}) AS similarities"
+    )
+    for seed in count_from() if lists > 1 else [0]:
+        members = _lists(points, profiles.cell_count, lists, seed).join(graph, "sample_name")
+        guests = members.selectExpr("list_no", "explode(neighbours) AS sample_name")
+        wanted = summarize(union_all([members, guests]), ["list_no", "sample_name"], similarities="max(similarities)")
+        found = _search_lists(join_skewed(checkpoint(wanted), unit, ["sample_name"]), count, margin)
+        graph, totals = checkpoint_and_measure(found, improved="sum(improved)", compared="sum(compared)")
+        yield Sweep(graph, **totals)
 
 
 def nearest_cells(
-    profiles: Profiles,
-    count: int = 10,
-    recall: float = 0.92,
-    tolerance: float = 0.01,
-    shard_size: int = CELLS_PER_SHARD,
+    profiles: Profiles, count: int = 10, unsettled: float = 0.05, margin: float = 0.005, list_size: int = CELLS_PER_LIST
 ) -> DataFrame:
-    """Each cell's `count` neighbours as (sample_name, neighbour_no, neighbour, similarity), by cosine.
+    """Each cell's `count` neighbours as (sample_name, neighbour_no, neighbour, similarity), by exact cosine.
 
-    Similarities are exact. About `recall` of the neighbours are within `tolerance` of being among
-    the true best.
+    The search ends with the first sweep that outdoes at most the share `unsettled` of all links by more than `margin`.
     """
     count = min(count, profiles.cell_count - 1)
     if count < 1:
         return profiles.cells.selectExpr(
             "sample_name", "0 AS neighbour_no", "'' AS neighbour", "0D AS similarity"
         ).limit(0)
-    norm = "sqrt(aggregate(levels, 0D, (total, one) -> total + one.level * one.level))"
-    scaled = "transform(levels, one -> struct(one.gene_no, one.level / norm AS level))"
-    unit = derive_once(profiles.cells, norm=norm).selectExpr(
-        "sample_name", f"{scaled} AS levels", "xxhash64(sample_name, 2) AS draw"
-    )
-    profiles = replace(profiles, cells=checkpoint(unit))
-
-    index = _InvertedFile.of(profiles, shard_size)
-    planned = _plan_searches(profiles, index, _calibrate(profiles, index, count, recall, tolerance), count)
-    ranked = derive(
-        _search_shards(planned, count).where("neighbour != sample_name"),
-        neighbour_no="row_number() OVER (PARTITION BY sample_name ORDER BY similarity DESC, neighbour)",
+    for sweep in sweeps(profiles, count, margin, list_size):
+        if sweep.improved <= unsettled * count * profiles.cell_count:
+            break
+    links = sweep.graph.selectExpr("sample_name", "similarities", "posexplode(neighbours) AS (place, neighbour)")
+    return links.selectExpr(
+        "sample_name", "place + 1 AS neighbour_no", "neighbour", "similarities[place] AS similarity"
     )
-    return ranked.where(f"neighbour_no <= {count}").select("sample_name", "neighbour_no", "neighbour", "similarity")
