@@ -7,6 +7,7 @@ import logging
 import shlex
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ from celltally.operators.programs import ScriptRecipe
 from celltally.operators.quantification import ALIGNERS, COUNTERS, Analysis
 from celltally.operators.recipes import AdapterRecipe, ComplexityRecipe, Recipe
 from celltally.operators.rna_metrics import SPECIFICITIES
-from celltally.plans import clean, download, external, full_run, index, merge, quantify, split
+from celltally.plans import align, clean, download, external, full_run, index, merge, quantify, split
+from celltally.plans.organism import Annotation, Organism, StoredIndex
 from celltally.queries import alignments, cells, cleaning, genome, ingest, matrix, reports
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.table import write_table
@@ -50,40 +52,61 @@ SAMPLES = _option("--manifest", "one FASTQ file name per line, or two for a pair
 CHUNK_LIST = _option("--manifest", "the chunk names to take; by default all")
 CHUNK_BYTES = _option("--chunk-bytes", "uncompressed size of a chunk", type=int, default=DEFAULT_CHUNK_BYTES)
 FILES = _option("--files", "supporting files to put beside each chunk", nargs="*", default=[])
-GENOME = _option("--genome", "FASTA file", required=True)
-ANNOTATION = _option("--annotation", "GTF file", required=True)
+GENOME = _option("--genome", "FASTA file")
+TRANSCRIPTS = _option("--transcripts", "refFlat file")
+ANNOTATION = _all_of(
+    _option("--annotation", "GTF file"),
+    _option("--feature-type", "the annotation's rows to count", default="exon"),
+    _option("--gene-attribute", "the attribute that names their gene", default="gene_name"),
+)
 SPECIFICITY = _option("--strand-specificity", "for the RNA metrics", choices=SPECIFICITIES, default="NONE")
+THRESHOLDS = {
+    "min_length": "the shortest mate to keep",
+    "end_quality": "bases below this quality are trimmed from the ends",
+    "window": "adapters: the bases in the sliding window",
+    "window_quality": "adapters: the lowest mean quality of a window",
+    "crop": "complexity: the bases to remove from the start",
+    "min_cropped_length": "complexity: the shortest mate to keep after cropping",
+    "min_complexity": "complexity: the lowest entropy score, from 0 to 100",
+    "tail_quality": "complexity: the quality at which tails are cut",
+}
 RECIPE = _all_of(
     _option("--recipe", "how to clean", choices=("adapters", "complexity", "script"), default="adapters"),
     _option("--adapters", "FASTA file of the adapters to clip, or of the candidates to detect"),
     _option("--script", "executable that overwrites the one or two FASTQ files it is given"),
     FILES,
+    *(_option(f"--{name.replace('_', '-')}", text, type=int) for name, text in THRESHOLDS.items()),
 )
 COUNTING = _all_of(
     ANNOTATION,
-    _option("--feature-type", "the annotation's rows to count", default="exon"),
-    _option("--gene-attribute", "the attribute that names their gene", default="gene_name"),
     _option("--counter", "how to assign fragments to genes", type=str.lower, choices=COUNTERS, default="overlap"),
     _option("--strandedness", "the strand that mate 1 is expected on", choices=STRANDEDNESS),
     _option("--min-mapq", "the lowest mapping quality to count", type=int),
+    _option("--min-overlap", "for the overlap counter: bases shared with a gene", type=int, default=1),
     _option("--set-mode", "for the set counter", choices=SET_MODES, default="union"),
     _option("--no-zeros", "leave genes without fragments empty", dest="zeros", action="store_false"),
 )
 ALIGNING = _all_of(
+    _option("--index", "folder that the index command made, in place of the organism's files"),
     GENOME,
-    _option("--transcripts", "refFlat file", required=True),
+    TRANSCRIPTS,
     _option("--aligner", "how to place reads", type=str.lower, choices=ALIGNERS, default="genome"),
     _option("--max-mismatches", "per mate", type=int, default=AlignerSettings.max_mismatches),
     _option("--max-loci", "the most placements of a mapped mate", type=int, default=AlignerSettings.max_loci),
     _option("--max-intron", "the longest new intron", type=int, default=AlignerSettings.max_intron),
+)
+RNA_METRICS = _all_of(
     _option("--rna-metrics", "also count bases by region and reads by strand", action="store_true"),
+    _option("--ribosomal-type", "the gene_type whose exons are ribosomal, such as rRNA"),
+    _option("--ribosomal-intervals", "interval list of ribosomal stretches"),
+    _option("--ignored-contigs", "contigs whose reads are not judged by strand", nargs="*", default=()),
     SPECIFICITY,
 )
 TOOLS = _all_of(
     _option("--aligner", "the aligner's interface", type=str.lower, choices=external.ALIGNERS, default="star"),
     _option("--counter", "the counter's interface", type=str.lower, choices=external.COUNTERS, default="featurecounts"),
     _option("--index", "the aligner's index, as the executors see it", required=True),
-    ANNOTATION,
+    _option("--annotation", "GTF file", required=True),
     _option("--transcripts", "refFlat file; with it, RNA metrics are collected"),
     SPECIFICITY,
     *(_option(f"--{role}-command", f"how to start the {role} program") for role in ("aligner", "counter", "metrics")),
@@ -92,21 +115,37 @@ TOOLS = _all_of(
 )
 
 
-def _recipe(spark: SparkSession, args: Namespace) -> Recipe:
+def recipe_of(spark: SparkSession, args: Namespace) -> Recipe:
+    """The cleaning recipe that parsed options ask for."""
     if not (args.script if args.recipe == "script" else args.adapters):
         raise SystemExit("give --script for the script recipe, and --adapters for the others")
     if args.recipe == "script":
         return ScriptRecipe(args.script, args.files)
     adapters = read_adapters(read_lines(spark, args.adapters))
-    return AdapterRecipe.from_adapters(adapters) if args.recipe == "adapters" else ComplexityRecipe(adapters)
+    recipe = AdapterRecipe.from_adapters(adapters) if args.recipe == "adapters" else ComplexityRecipe(adapters)
+    chosen = {name: getattr(args, name) for name in THRESHOLDS if getattr(args, name) is not None}
+    if foreign := [name for name in chosen if not hasattr(recipe, name)]:
+        raise SystemExit(f"the {args.recipe} recipe has no {', '.join(foreign)}")
+    return replace(recipe, **chosen)
+
 
+def _require(args: Namespace, *names: str) -> None:
+    if missing := [f"--{name}" for name in names if not getattr(args, name)]:
+        raise SystemExit(f"give {', '.join(missing)}" + (", or --index" if "index" in args else ""))
 
-def _annotation(args: Namespace) -> quantify.Annotation:
-    return quantify.Annotation(args.annotation, args.feature_type, args.gene_attribute)
 
+def _annotation(args: Namespace) -> Annotation:
+    _require(args, "annotation")
+    return Annotation(args.annotation, args.feature_type, args.gene_attribute)
 
-def _organism(args: Namespace) -> quantify.Organism:
-    return quantify.Organism(args.genome, _annotation(args), args.transcripts)
+
+def _organism(args: Namespace) -> Organism | StoredIndex:
+    if getattr(args, "index", None):
+        if args.genome or args.transcripts or getattr(args, "annotation", None):
+            raise SystemExit("an index has its own genome and annotation; give one or the other")
+        return StoredIndex(args.index)
+    _require(args, "genome", "transcripts")
+    return Organism(args.genome, _annotation(args) if "annotation" in args else None, args.transcripts)
 
 
 def _analysis(args: Namespace) -> Analysis:
@@ -144,7 +183,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Trim and filter chunks."""
-    clean.clean_chunks(spark, args.input, args.output, args.report, _recipe(spark, args), args.manifest, args.mode)
+    clean.clean_chunks(spark, args.input, args.output, args.report, recipe_of(spark, args), args.manifest, args.mode)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -152,9 +191,15 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     clean.export_fastq(spark, args.input, args.output, args.manifest, args.mode)
 
 
+def _align(spark: SparkSession, args: Namespace) -> None:
+    """Align chunks and write one position-sorted SAM file per sample."""
+    align.align_chunks(spark, args.input, args.output, _organism(args), _analysis(args), args.mode)
+
+
 def _quantify(spark: SparkSession, args: Namespace) -> None:
-    """Align and count chunks with the built-in methods."""
-    quantify.quantify_chunks(spark, args.input, args.output, _organism(args), _analysis(args), args.mode)
+    """Align and count chunks with the built-in methods; given --adapters or --script, clean them first."""
+    recipe = recipe_of(spark, args) if args.adapters or args.script else None
+    quantify.quantify_chunks(spark, args.input, args.output, _organism(args), _analysis(args), args.mode, recipe)
 
 
 def _tools(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +222,7 @@ def _count(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Split, clean and quantify in one go."""
-    steps = _recipe(spark, args), _organism(args), _analysis(args)
+    steps = recipe_of(spark, args), _organism(args), _analysis(args)
     full_run.fastq_to_matrix(spark, args.manifest, args.input, args.output, *steps, args.chunk_bytes, args.mode)
 
 
@@ -192,8 +237,14 @@ def _merge_matrices(spark: SparkSession, args: Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Store where every 16-base word of a genome lies."""
-    index.index_genome(spark, args.genome, args.output, mode=args.mode)
+    """Index a genome and its annotation once, for all later runs."""
+    index.build_index(spark, _organism(args), args.output, args.mode)
+
+
+def _seeds(spark: SparkSession, args: Namespace) -> None:
+    """Store where every 16-base word of a genome lies, as text, less the very frequent ones."""
+    _require(args, "genome")
+    index.write_seed_table(spark, args.genome, args.output, mode=args.mode)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
@@ -216,13 +267,15 @@ COMMANDS: dict[str, tuple[Handler, *tuple[Options, ...]]] = {
     "check": (_check, INPUT, CHUNK_LIST),
     "clean": (_clean, INPUT, CHUNK_LIST, REPORT, RECIPE),
     "export": (_export, INPUT, CHUNK_LIST),
-    "quantify": (_quantify, INPUT, ALIGNING, COUNTING),
+    "align": (_align, INPUT, ALIGNING),
+    "quantify": (_quantify, INPUT, RECIPE, ALIGNING, COUNTING, RNA_METRICS),
     "tools": (_tools, INPUT, TOOLS),
     "count": (_count, INPUT, COUNTING),
-    "run": (_run, SAMPLES, INPUT, CHUNK_BYTES, RECIPE, ALIGNING, COUNTING),
+    "run": (_run, SAMPLES, INPUT, CHUNK_BYTES, RECIPE, ALIGNING, COUNTING, RNA_METRICS),
     "merge-reports": (_merge_reports, INPUT),
     "merge-matrices": (_merge_matrices, _option("matrices", "the runs' samples_expression.csv files", nargs="+")),
-    "index": (_index, GENOME),
+    "index": (_index, GENOME, ANNOTATION, TRANSCRIPTS),
+    "seeds": (_seeds, GENOME),
     "analyse": (
         _analyse,
         _option("name", "one of %(choices)s", choices=named_analyses(), metavar="NAME"),

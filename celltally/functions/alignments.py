@@ -5,7 +5,9 @@ from __future__ import annotations
 # SAM flag bits.
 PAIRED = 1
 UNMAPPED = 4
+MATE_UNMAPPED = 8
 REVERSE = 16
+MATE_REVERSE = 32
 FIRST_MATE = 64
 SECOND_MATE = 128
 SECONDARY = 256

@@ -13,7 +13,7 @@ from celltally.core.frames import derive, derive_once, summarize
 from celltally.functions.base_matching import best_split
 from celltally.functions.reads import reverse_complement
 from celltally.operators.alignment.mates import AlignerSettings
-from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex, hash_words
+from celltally.operators.alignment.seeds import READ_LENGTH, SEED, hash_words
 from celltally.operators.intervals import IntervalIndex
 from celltally.operators.sequences import Tiles
 
@@ -27,7 +27,7 @@ def junction_words(introns: DataFrame, genome: Tiles) -> DataFrame:
     flanked = genome.with_bases(flanked, "last_pos + 1", str(SEED - 1), "after")
     joined = derive(flanked, bases="string(concat(before, after))").where(f"length(bases) >= {SEED}")
     words = hash_words(joined, "bases", f"explode(sequence(0, length(bases) - {SEED})) AS offset")
-    return words.selectExpr("contig", "origin + offset AS pos", "ahead", "word", "side")
+    return words.selectExpr("contig", "origin + offset AS pos", "word", "side")
 
 
 def splice_sites(introns: DataFrame) -> IntervalIndex:
@@ -47,7 +47,7 @@ def across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overhan
     )
 
 
-def _other_ends(diagonals: DataFrame, index: SeedIndex, settings: AlignerSettings) -> DataFrame:
+def _other_ends(diagonals: DataFrame, words: DataFrame, settings: AlignerSettings) -> DataFrame:
     """The diagonals `other` on which a read's second end matches, with the `starts` of its anchors nearby.
 
     That end is looked up by word and band together, so it costs nothing for the word to be common
@@ -65,15 +65,13 @@ def _other_ends(diagonals: DataFrame, index: SeedIndex, settings: AlignerSetting
         outermost=f"min({direction} * start)",
         reach=f"array({', '.join(f'max(reach[{spent}])' for spent in range(settings.max_mismatches + 1))})",
     )
-    turned = derive_once(anchors, turned=f"binary(if(strand = '+', seq, {reverse_complement('seq')}))")
-    places = index.words.selectExpr("ahead", "contig", f"pos div {width} AS band", "pos")
-    found = derive(turned, ahead=f"xxhash64(substr(turned, {lead} + 1, {SEED}))").join(
-        places.hint("merge"), ["ahead", "contig", "band"]
-    )
+    turned = derive_once(anchors, turned=f"if(strand = '+', seq, {reverse_complement('seq')})")
+    ends = derive(hash_words(turned, "turned", f"{lead} AS offset"), turned="binary(turned)")
+    found = ends.join(derive(words, band=f"pos div {width}").hint("merge"), ["word", "side", "contig", "band"])
     return derive(found, other=f"pos - {lead}").where(f"{direction} * other - outermost >= {settings.min_intron}")
 
 
-def across_new_introns(diagonals: DataFrame, index: SeedIndex, genome: Tiles, settings: AlignerSettings) -> DataFrame:
+def across_new_introns(diagonals: DataFrame, words: DataFrame, genome: Tiles, settings: AlignerSettings) -> DataFrame:
     """A candidate wherever a read's ends match an intron's length apart, and the rest could fit.
 
     What no anchor reaches must match on the other diagonal. Its edit distance there is a lower bound
@@ -87,7 +85,7 @@ def across_new_introns(diagonals: DataFrame, index: SeedIndex, genome: Tiles, se
         return f"(to_beat > {spent} AND {distance} >= 0)"
 
     plausible = " OR ".join(map(rest_fits, range(settings.max_mismatches + 1)))
-    ends = genome.with_bases(_other_ends(diagonals, index, settings), "other", READ_LENGTH, "bases")
+    ends = genome.with_bases(_other_ends(diagonals, words, settings), "other", READ_LENGTH, "bases")
     pairs = ends.selectExpr("*", f"explode(if({plausible}, starts, NULL)) AS start")
     spaced = derive(
         pairs, pos="least(start, other)", gap="if(at_head, other - start, start - other)", split="int(NULL)"

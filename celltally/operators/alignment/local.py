@@ -4,74 +4,115 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive, summarize, union_all
+from celltally.core.joins import join_lookup
+from celltally.core.scratch import checkpoint
 from celltally.functions.alignments import end_position
 from celltally.functions.chaining import best_chains
 from celltally.operators.alignment.introns import splice_sites
-from celltally.operators.alignment.mates import AlignerSettings, Mates, gather_placements, keep_best
-from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex
+from celltally.operators.alignment.mates import PLACE, AlignerSettings, Mates, gather_placements, keep_best
+from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex, diagonals_of, seeds_at, with_parts
 from celltally.operators.concordance import MAX_PAIR_SPAN
 
 SEED_STRIDE = 8
-SEEDS_OF_A_LONG_READ = 128
-MIN_SEEDS = 3
+MIN_ANCHORS = 3
 MIN_SCORE = 24
 MIN_SCORE_PER_BASE = 0.5
 
+# Stands for a read's bases until they are needed, since a long read has thousands of seeds.
+DIGEST = "md5(seq)"
 
-def _dense_seeds(mates: Mates, index: SeedIndex) -> DataFrame:
-    """Overlapping seeds along the whole read: all the rare ones, and at least the rarest few."""
-    last = f"{READ_LENGTH} - {SEED}"
-    stride = f"greatest({SEED_STRIDE}, int({READ_LENGTH} div {SEEDS_OF_A_LONG_READ}))"
-    seeds = index.seeds_at(mates.sequences(), f"array_append(sequence(0, {last} - 1, {stride}), {last})")
+
+def _seeded_diagonals(mates: Mates, index: SeedIndex, max_intron: int) -> DataFrame:
+    """The diagonals of overlapping seeds along the whole read, with its `DIGEST` as `seq`.
+
+    The rare seeds, and at least the rarest few, anchor the read anywhere. Its other seeds are looked
+    up by word and band, as far from an anchor as the exons that they could form may lie.
+    """
+    last, width = f"{READ_LENGTH} - {SEED}", 2 * max_intron
+    offsets = f"array_append(sequence(0, {last} - 1, {SEED_STRIDE}), {last})"
+    places = index.look_up(seeds_at(mates.rows, offsets))
+    seeds = places.counted(seeds_at(mates.sequences(), offsets, DIGEST).where("word IS NOT NULL"))
     rarity = "row_number() OVER (PARTITION BY seq ORDER BY occurrences NULLS FIRST, offset)"
-    ranked = derive(seeds.where("word IS NOT NULL"), place=rarity, is_anchor="false")
-    return ranked.where(f"occurrences IS NULL OR place <= {MIN_SEEDS}")
+    seeds = checkpoint(derive(with_parts(seeds), is_anchor=f"occurrences IS NULL OR {rarity} <= {MIN_ANCHORS}"))
+    anchored = checkpoint(places.matches(seeds.where("is_anchor")))
+
+    others = summarize(
+        seeds.where("NOT is_anchor"),
+        ["seq"],
+        seeds="collect_list(struct(length, offset, word, side, parts, is_anchor))",
+        reach=f"ceil((ceil(count(*) * {SEED_STRIDE / SEED}) * {max_intron} + max(length)) / {width})",
+    )
+    homes = anchored.selectExpr("seq", "contig", f"pos div {width} AS home").distinct()
+    bands = homes.join(others.select("seq", "reach"), "seq").selectExpr(
+        "seq", "contig", "explode(sequence(greatest(home - int(reach), 0), home + int(reach))) AS band"
+    )
+    probes = bands.distinct().join(others, "seq").selectExpr("seq", "contig", "band", "inline(seeds)")
+    words = places.words.selectExpr("word", "contig", "pos", f"pos div {width} AS band", "side AS found_side")
+    return diagonals_of(union_all([anchored, probes.join(words.hint("merge"), ["word", "contig", "band"])]))
 
 
 def _follow_known_introns(diagonals: DataFrame, introns: DataFrame, overhang: int) -> DataFrame:
     """Add the diagonals across known introns, where a read may reach too briefly to hold a seed."""
-    inner = derive(diagonals, start_pos=f"start + {overhang}", end_pos=f"start + {READ_LENGTH} - {overhang}")
+    inner = derive(diagonals, start_pos=f"start + {overhang}", end_pos=f"start + length - {overhang}")
     linked = splice_sites(introns).join(inner, "left").selectExpr(
         "seq",
+        "length",
         "strand",
         "contig",
         "nvl2(gap, struct(start - shift AS pos, gap, feature_start - start AS split), NULL) AS intron",
         "explode(nvl2(gap, array(start - shift, start - shift + gap), array(start))) AS reached",
     )
-    keys = ["seq", "strand", "contig", "reached"]
+    keys = ["seq", "length", "strand", "contig", "reached"]
     distinct = summarize(linked, keys, introns="collect_set(intron)", farthest="max(intron.pos + intron.gap)")
     return distinct.withColumnRenamed("reached", "start")
 
 
+def _loci(diagonals: DataFrame, max_intron: int) -> DataFrame:
+    """Group diagonals that are within an intron's length of each other into loci, from `low` up to `high`.
+
+    A path changes diagonal at most once per seed length, which limits its span. A longer locus, such
+    as a tandem repeat, is cut into pieces that overlap by that span, so every path lies whole in one.
+    """
+    read = "PARTITION BY seq, strand, contig"
+    along, reach = f"{read} ORDER BY start", f"greatest(start + {max_intron}, farthest)"
+    reached = f"max({reach}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = derive(diagonals, opening=f"if(start <= {reached}, NULL, start)")
+    spanned = derive(
+        opened, origin=f"max(opening) OVER ({along})", span=f"length div {SEED} * max({reach} - start) OVER ({read})"
+    )
+    last_piece = "(start - origin) div span"
+    pieces = spanned.selectExpr("*", f"explode(sequence(greatest({last_piece} - 1, 0), {last_piece})) AS piece")
+    return derive(pieces, low="origin + piece * span", high="origin + (piece + 2) * span")
+
+
 def place_locally(
     mates: Mates, index: SeedIndex, introns: DataFrame, settings: AlignerSettings = AlignerSettings()
 ) -> DataFrame:
     """The best-scoring `placements` of each distinct `seq`, which also carry their `score`.
 
     Unlike `place_on_genome` this is a heuristic: every aligned part needs an exact seed or a
-    known intron that leads to it. Diagonals within an intron's length of each other form a locus,
-    and the best path through each locus is kept if it scores at least half the read's length.
+    known intron that leads to it. The best path through each locus is kept if it scores at least
+    half the read's length.
     """
     genome = index.tiles.reaching(mates.longest)
-    diagonals = _follow_known_introns(index.diagonals(_dense_seeds(mates, index)), introns, settings.min_overhang)
-    beside = genome.with_bases(diagonals, "greatest(start, 1)", READ_LENGTH, "found")
-    before_contig = f"repeat('N', int(least(greatest(1 - start, 0), {READ_LENGTH})))"
-    padded = derive(beside, bases=f"rpad(concat_ws('', {before_contig}, string(found)), {READ_LENGTH}, 'N')")
-    along = "PARTITION BY seq, strand, contig ORDER BY start"
-    reach = f"greatest(start + {settings.max_intron}, farthest)"
-    reached = f"max({reach}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = derive(padded, opening=f"if(start <= {reached}, NULL, start)")
+    seeded = _seeded_diagonals(mates, index, settings.max_intron)
+    diagonals = _loci(_follow_known_introns(seeded, introns, settings.min_overhang), settings.max_intron)
+    beside = genome.with_bases(diagonals, "greatest(start, 1)", "length", "found")
+    before_contig = "repeat('N', int(least(greatest(1 - start, 0), length)))"
+    padded = derive(beside, bases=f"rpad(concat_ws('', {before_contig}, string(found)), length, 'N')")
     loci = summarize(
-        derive(opened, locus=f"max(opening) OVER ({along})"),
-        ["seq", "strand", "contig", "locus"],
+        padded.withColumnRenamed("seq", "digest"),
+        ["digest", "strand", "contig", "low", "high"],
         diagonals="sort_array(collect_list(struct(start, bases)))",
-        introns="array_distinct(flatten(collect_list(introns)))",
+        introns="""filter(array_distinct(flatten(collect_list(introns))),
+            intron -> intron.pos >= low AND intron.pos + intron.gap < high)""",
     )
+    loci = join_lookup(loci, mates.sequences().selectExpr(f"{DIGEST} AS digest", "seq"), ["digest"])
     chains = best_chains("seq", "strand", "diagonals", "introns", settings.min_intron, settings.max_intron)
     hits = loci.withColumn("chains", chains).selectExpr("seq", "strand", "contig", "inline(chains)")
     good = hits.where(f"score >= greatest({MIN_SCORE}, {MIN_SCORE_PER_BASE} * {READ_LENGTH})")
-    return gather_placements(keep_best(good, "score DESC"), settings.max_loci, "score")
+    return gather_placements(keep_best(good, "score DESC", PLACE, settings.max_loci), "score")
 
 
 def prefer_concordant(mates: DataFrame, max_loci: int, max_span: int = MAX_PAIR_SPAN) -> DataFrame:

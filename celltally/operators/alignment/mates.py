@@ -13,6 +13,13 @@ from celltally.functions.alignments import FIRST_MATE, PAIRED, REVERSE, SECOND_M
 from celltally.sources.chunks import each_mate
 
 UNIQUE_MAPQ = 60
+PLACE = "contig, pos, strand, cigar"
+
+# The bits of a SAM flag that a row of `list_hits` has by itself.
+HIT_FLAG = (
+    f"if(paired, {PAIRED} + if(mate = 1, {FIRST_MATE}, {SECOND_MATE}), 0) + if(pos IS NULL, {UNMAPPED}, 0)"
+    f" + if(strand = '-', {REVERSE}, 0) + if(hit > 1, {SECONDARY}, 0)"
+)
 
 
 @dataclass(frozen=True)
@@ -39,14 +46,16 @@ class Mates:
     """All mates as stored (file_name, line_no, sample_name, paired, mate, seq) rows."""
 
     rows: DataFrame
+    count: int
     longest: int
 
     @classmethod
-    def of(cls, reads: DataFrame) -> Mates:
-        """Store the mates of `reads` without their headers and qualities."""
-        rows = each_mate(reads, ["file_name", "line_no", "sample_name", "seq2 IS NOT NULL AS paired"], seq="seq{m}")
-        rows, measured = checkpoint_and_measure(rows, longest="max(octet_length(seq))")
-        return cls(rows, measured["longest"] or 0)
+    def of(cls, reads: DataFrame, **more: str) -> Mates:
+        """Store the bases of the mates of `reads`, and `more` columns as `each_mate` takes them."""
+        kept = ["file_name", "line_no", "sample_name", "seq2 IS NOT NULL AS paired"]
+        rows = each_mate(reads, kept, seq="seq{m}", **more)
+        rows, measured = checkpoint_and_measure(rows, size="count(*)", longest="max(octet_length(seq))")
+        return cls(rows, measured["size"], measured["longest"] or 0)
 
     def sequences(self) -> DataFrame:
         """Each distinct `seq` with its number of `copies`. Highly expressed genes give very many."""
@@ -54,22 +63,24 @@ class Mates:
 
     def join(self, placed: DataFrame) -> DataFrame:
         """Give every mate its sequence's row of `placed`, or nulls."""
-        return join_skewed(self.rows, placed, ["seq"], "left")
+        return join_skewed(self.rows, placed, ["seq"], "left", self.count)
 
 
-def keep_best(hits: DataFrame, order: str) -> DataFrame:
-    """Each sequence's rows that tie for first place in the SQL `order`."""
-    ranked = derive(hits, _rank=f"rank() OVER (PARTITION BY seq ORDER BY {order})")
-    return ranked.where("_rank = 1").drop("_rank")
+def keep_best(hits: DataFrame, quality: str, place: str, max_loci: int) -> DataFrame:
+    """Each sequence's rows that tie for the best `quality`, at no more than `max_loci` + 1 distinct places.
 
+    Both are SQL sort orders. One place too many is enough to show that a read is unmappable, and
+    Spark applies that limit in every task before it brings a read's rows together.
+    """
+    few = derive(hits, _place=f"dense_rank() OVER (PARTITION BY seq ORDER BY {quality}, {place})")
+    ranked = derive(few.where(f"_place <= {max_loci + 1}"), _rank=f"rank() OVER (PARTITION BY seq ORDER BY {quality})")
+    return ranked.where("_rank = 1").drop("_place", "_rank")
 
-def gather_placements(hits: DataFrame, max_loci: int, *details: str) -> DataFrame:
-    """Each `seq` with its sorted `placements`. Of more than `max_loci`, one extra is kept to show it."""
-    placement = f"struct({', '.join(['contig', 'pos', 'strand', 'cigar', 'mismatches', *details])})"
-    numbered = derive(hits, _hit="row_number() OVER (PARTITION BY seq ORDER BY contig, pos, strand, cigar)")
-    return summarize(
-        numbered.where(f"_hit <= {max_loci + 1}"), ["seq"], placements=f"sort_array(collect_list({placement}))"
-    )
+
+def gather_placements(best: DataFrame, *details: str) -> DataFrame:
+    """Each `seq` with the sorted distinct `placements` among its `keep_best` rows."""
+    placement = f"struct({', '.join([PLACE, 'mismatches', *details])})"
+    return summarize(best, ["seq"], placements=f"sort_array(collect_set({placement}))")
 
 
 def list_hits(mates: DataFrame, max_loci: int) -> DataFrame:
@@ -92,17 +103,13 @@ def list_hits(mates: DataFrame, max_loci: int) -> DataFrame:
 
 def as_records(hits: DataFrame) -> DataFrame:
     """`list_hits` rows in the shape of SAM records. Each chunk line is a fragment, even if ids repeat."""
-    flag = (
-        f"if(paired, {PAIRED} + if(mate = 1, {FIRST_MATE}, {SECOND_MATE}), 0) + if(pos IS NULL, {UNMAPPED}, 0)"
-        f" + if(strand = '-', {REVERSE}, 0) + if(hit > 1, {SECONDARY}, 0)"
-    )
     return hits.selectExpr(
         "file_name",
         "line_no",
         "sample_name",
         "concat(line_no, ':', file_name) AS read_id",
         "mate",
-        f"bigint({flag}) AS flag",
+        f"bigint({HIT_FLAG}) AS flag",
         "contig",
         "pos",
         "bigint(mapq) AS mapq",

@@ -3,6 +3,9 @@
 A read with at most k mismatches matches exactly in one of any k + 1 disjoint seeds. So nothing
 is lost by taking its rarest ones, and repeats cost time only for reads that lie wholly in them.
 A word and its reverse complement share a key, so one look-up serves both strands.
+
+The index is scanned once per run, through a filter of the seeds in use, and only the words that
+pass are ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, derive_once, spread, summarize
 from celltally.core.joins import Lookup, join_lookup
+from celltally.core.scratch import checkpoint
 from celltally.functions.base_matching import compare_read
 from celltally.functions.reads import reverse_complement
 from celltally.operators.sequences import Tiles
@@ -25,6 +30,9 @@ SEEDS_TO_CHOOSE_FROM = 16
 FREQUENT_ABOVE = 32
 OCCURRENCES_PER_SLICE = 1024
 
+# The filter of seeds has at most so many 64-bit cells, however many reads there are.
+FILTER_CELLS = 1 << 22
+
 
 def mismatch_budget(max_mismatches: int) -> str:
     """SQL for the mismatches that a read may have: always fewer than it has disjoint seeds."""
@@ -60,8 +68,8 @@ def seed_table(genome: Tiles, k: int = SEED, max_occurrences: int = 50) -> DataF
 def hash_words(rows: DataFrame, bases: str, offsets: str) -> DataFrame:
     """A row for each `offset` that the generator `offsets` gives into the string `bases`.
 
-    `ahead` hashes the word there. `word` is the lesser of that and the hash of its reverse
-    complement, or null if it holds an N; `side` says which it was, and is 0 if they are equal.
+    `word` is the lesser of the hashes of the word there and of its reverse complement, or null if
+    it holds an N; `side` says which it was, and is 0 if they are equal.
     A collision of hashes only adds a place that verification then rejects.
     """
     both = derive_once(rows, _ahead=f"binary({bases})", _back=f"binary({reverse_complement(bases)})")
@@ -72,73 +80,118 @@ def hash_words(rows: DataFrame, bases: str, offsets: str) -> DataFrame:
         f"contains(substr(_ahead, offset + 1, {SEED}), binary('N')) AS unknown",
     )
     return hashed.selectExpr(
-        "* EXCEPT (back, unknown)",
+        "* EXCEPT (ahead, back, unknown)",
         "if(unknown, NULL, least(ahead, back)) AS word",
         "int(ahead < back) - int(ahead > back) AS side",
     )
 
 
+def seeds_at(sequences: DataFrame, offsets: str, key: str = "seq") -> DataFrame:
+    """The seeds of each alignable `seq` at a SQL array of offsets, with its `length`. `seq` becomes the SQL `key`."""
+    alignable = derive_once(sequences.select("seq").where(f"{READ_LENGTH} >= {MIN_READ_LENGTH}"), _key=key)
+    seeds = hash_words(alignable, "seq", f"explode({offsets}) AS offset")
+    return seeds.selectExpr("_key AS seq", f"{READ_LENGTH} AS length", "offset", "word", "side")
+
+
+def disjoint_offsets(max_mismatches: int) -> str:
+    """SQL for the offsets of the disjoint seeds that a read chooses from. Both its ends are among them."""
+    last = f"{READ_LENGTH} - {SEED}"
+    stride = f"greatest({SEED}, int({READ_LENGTH} div {max_mismatches + SEEDS_TO_CHOOSE_FROM}))"
+    return f"array_append(sequence(0, {last} - {SEED}, {stride}), {last})"
+
+
+def with_parts(seeds: DataFrame) -> DataFrame:
+    """Add the number of `parts` that a read's candidates are dealt into, so that no task gets all of a repeat's."""
+    return derive(seeds, parts=f"coalesce(sum(occurrences) OVER (PARTITION BY seq), 0) div {OCCURRENCES_PER_SLICE} + 1")
+
+
 @dataclass(frozen=True)
 class SeedIndex:
-    """The (contig, pos) of every word of some sequences, and the counts of the frequent words."""
+    """Some sequences, and the (contig, pos, word, side) of all their `words`; stored ones also have their counts."""
 
     tiles: Tiles
     words: DataFrame
-    frequent: Lookup
 
     @classmethod
     def of(cls, tiles: Tiles) -> SeedIndex:
-        """Index `tiles`. Words are cheaper to hash again than to store, so only their counts are kept."""
+        """An index whose words are hashed when they are read."""
         long_enough = spread(tiles.narrowest).where(f"length(tile_bases) >= {SEED}")
-        words = (
-            hash_words(long_enough, "string(tile_bases)", _word_offsets(SEED))
-            .selectExpr("contig", f"tile * {TILE_STEP} + offset + 1 AS pos", "ahead", "word", "side")
-            .where("word IS NOT NULL")
-        )
-        counts = summarize(words, ["word"], occurrences="count(*)")
-        return cls(tiles, words, Lookup.of(counts.where(f"occurrences > {FREQUENT_ABOVE}")))
-
-    def seeds_at(self, sequences: DataFrame, offsets: str) -> DataFrame:
-        """The seeds at a SQL array of offsets, with their `occurrences` if they are frequent."""
-        alignable = sequences.select("seq").where(f"{READ_LENGTH} >= {MIN_READ_LENGTH}")
-        return self.frequent.join(hash_words(alignable, "seq", f"explode({offsets}) AS offset"), ["word"], "left")
-
-    def rarest_seeds(self, sequences: DataFrame, max_mismatches: int) -> DataFrame:
-        """Just enough disjoint seeds to find every placement. One, which `is_anchor`, is the rarer end."""
-        last = f"{READ_LENGTH} - {SEED}"
-        stride = f"greatest({SEED}, int({READ_LENGTH} div {max_mismatches + SEEDS_TO_CHOOSE_FROM}))"
-        is_end = f"offset IN (0, {last})"
+        words = hash_words(long_enough, "string(tile_bases)", _word_offsets(SEED)).where("word IS NOT NULL")
+        return cls(tiles, words.selectExpr("contig", f"tile * {TILE_STEP} + offset + 1 AS pos", "word", "side"))
+
+    def counted_words(self) -> DataFrame:
+        """The words to store, with their `occurrences` on either strand and those `as_written`."""
+        sides = summarize(self.words, ["word", "side"], as_written="count(*)")
+        repeated = derive(sides, occurrences="sum(as_written) OVER (PARTITION BY word)").where("occurrences > 1")
+        return join_lookup(self.words, repeated, ["word", "side"], "left").fillna(1, ["as_written", "occurrences"])
+
+    def look_up(self, seeds: DataFrame) -> SeedPlaces:
+        """Scan the index for the words of `seeds`. A few others pass the filter too, and later match nothing."""
+        cell, bit = f"word & {FILTER_CELLS - 1}", "shiftleft(1L, int(shiftrightunsigned(word, 58)))"
+        wanted = summarize(derive(seeds, _cell=cell), ["_cell"], _bits=f"bit_or({bit})")
+        passed = derive(self.words, _cell=cell).join(F.broadcast(wanted), "_cell").where(f"_bits & {bit} != 0")
+        words = checkpoint(passed.drop("_cell", "_bits", "as_written"))
+        if "occurrences" in words.columns:
+            counts = words.select("word", "occurrences").distinct()
+        else:
+            counts = summarize(words, ["word"], occurrences="count(*)")
+        frequent = Lookup.of(counts.where(f"occurrences > {FREQUENT_ABOVE}"), most="coalesce(max(occurrences), 0)")
+        return SeedPlaces(words.drop("occurrences"), frequent)
+
+
+@dataclass(frozen=True)
+class SeedPlaces:
+    """The rows of an index that some seeds need, and the counts of the frequent words among them."""
+
+    words: DataFrame
+    frequent: Lookup
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """Add the `occurrences` of each `word` if it is frequent."""
+        return self.frequent.join(rows, ["word"], "left")
+
+    def rarest_seeds(self, seeds: DataFrame, max_mismatches: int) -> DataFrame:
+        """Just enough disjoint `seeds` to find every placement. One, which `is_anchor`, is the rarer end."""
+        is_end = f"offset IN (0, length - {SEED})"
         rarity = f"PARTITION BY seq ORDER BY occurrences NULLS FIRST, NOT {is_end}, offset"
         ranked = derive(
-            self.seeds_at(sequences, f"array_append(sequence(0, {last} - {SEED}, {stride}), {last})"),
+            self.counted(seeds),
             place=f"row_number() OVER ({rarity})",
             ends_so_far=f"sum(int({is_end})) OVER ({rarity} ROWS UNBOUNDED PRECEDING)",
         )
         marked = derive(ranked, is_anchor=f"{is_end} AND ends_so_far = 1")
-        return marked.where(f"is_anchor OR place <= {mismatch_budget(max_mismatches)} + least(ends_so_far, 1)")
+        enough = f"{mismatch_budget(max_mismatches)} + least(ends_so_far, 1)"
+        return with_parts(marked.where(f"is_anchor OR place <= {enough}"))
 
-    def diagonals(self, seeds: DataFrame, words: DataFrame | None = None) -> DataFrame:
-        """The distinct (seq, strand, contig, start) at which a seed matches, partitioned by `seq`.
+    def matches(self, seeds: DataFrame, words: DataFrame | None = None) -> DataFrame:
+        """Each seed with every (contig, pos, found_side) of its word among `words`, by default all.
 
-        `start` is where the read would begin if it had no gap. Where the anchor seed matches, `at_head`
-        says whether that is the read's first end as the contig reads; elsewhere it is null. The places
-        of a very frequent word are cut into slices, so that many tasks share the work it makes.
-        `words` defaults to all that are indexed.
+        The places of a very frequent word are cut into slices, so that many tasks share the work it makes.
         """
         slices = f"coalesce(occurrences div {OCCURRENCES_PER_SLICE}, 0) + 1"
-        probes = seeds.where("word IS NOT NULL").selectExpr(
-            "seq", "offset", "is_anchor", "word", "side AS seed_side", f"explode(sequence(0L, {slices} - 1)) AS slice"
-        )
-        places = self.frequent.join(self.words if words is None else words, ["word"], "left").selectExpr(
-            "contig", "pos", "word", "side", f"pmod(xxhash64(pos), {slices}) AS slice"
+        probes = seeds.where("word IS NOT NULL").selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS slice")
+        places = self.counted(self.words if words is None else words).selectExpr(
+            "contig", "pos", "word", "side AS found_side", f"pmod(xxhash64(pos), {slices}) AS slice"
         )
-        strands = "CASE side * seed_side WHEN 1 THEN array('+') WHEN -1 THEN array('-') ELSE array('+', '-') END"
-        matches = probes.join(places.hint("merge"), ["word", "slice"]).selectExpr("*", f"explode({strands}) AS strand")
-        lead = f"if(strand = '+', offset, {READ_LENGTH} - {SEED} - offset)"
-        found = matches.selectExpr(
-            "seq", "strand", "contig", f"pos - {lead} AS start", f"if(is_anchor, {lead} = 0, NULL) AS at_head"
-        )
-        return summarize(found.repartition("seq"), ["seq", "strand", "contig", "start"], at_head="max(at_head)")
+        return probes.join(places.hint("merge"), ["word", "slice"])
+
+
+def diagonals_of(matches: DataFrame) -> DataFrame:
+    """The distinct (seq, length, strand, contig, start) of `matches`, partitioned by `seq` and `part`.
+
+    `start` is where the read would begin if it had no gap. Where the anchor seed matches, `at_head`
+    says whether that is the read's first end as the contig reads; elsewhere it is null.
+    """
+    strands = "CASE side * found_side WHEN 1 THEN array('+') WHEN -1 THEN array('-') ELSE array('+', '-') END"
+    lead = f"if(strand = '+', offset, length - {SEED} - offset)"
+    found = derive(
+        matches.selectExpr("*", f"explode({strands}) AS strand"),
+        start=f"pos - {lead}",
+        part=f"pmod(xxhash64(contig, pos - {lead}), parts)",
+        at_head=f"if(is_anchor, {lead} = 0, NULL)",
+    )
+    keys = ["seq", "part", "length", "strand", "contig", "start"]
+    return summarize(found.select(*keys, "at_head").repartition("seq", "part"), keys, at_head="max(at_head)")
 
 
 def verify(diagonals: DataFrame, tiles: Tiles, max_mismatches: int) -> DataFrame:

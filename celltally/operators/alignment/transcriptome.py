@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive_once
 from celltally.core.joins import join_lookup
-from celltally.operators.alignment.mates import AlignerSettings, Mates, gather_placements, keep_best
-from celltally.operators.alignment.seeds import READ_LENGTH, SeedIndex, mismatch_budget, verify
+from celltally.operators.alignment.mates import PLACE, AlignerSettings, Mates, gather_placements, keep_best
+from celltally.operators.alignment.seeds import (
+    READ_LENGTH,
+    SeedIndex,
+    diagonals_of,
+    disjoint_offsets,
+    mismatch_budget,
+    seeds_at,
+    verify,
+)
 from celltally.operators.sequences import Tiles, splice_transcripts
 
 # Each intron's length, and the transcript's bases before it.
@@ -49,7 +57,9 @@ def place_on_transcripts(
     mates: Mates, index: SeedIndex, transcripts: DataFrame, settings: AlignerSettings = AlignerSettings()
 ) -> DataFrame:
     """The `placements` with fewest mismatches of each distinct `seq`. Isoforms that agree give one."""
-    seeds = index.rarest_seeds(mates.sequences(), settings.max_mismatches)
-    hits = verify(index.diagonals(seeds), index.tiles.reaching(mates.longest), settings.max_mismatches)
-    best = keep_best(hits.where(f"mismatches <= {mismatch_budget(settings.max_mismatches)}"), "mismatches")
-    return gather_placements(_project(best, transcripts).distinct(), settings.max_loci)
+    offsets = disjoint_offsets(settings.max_mismatches)
+    places = index.look_up(seeds_at(mates.rows, offsets))
+    seeds = places.rarest_seeds(seeds_at(mates.sequences(), offsets), settings.max_mismatches)
+    hits = verify(diagonals_of(places.matches(seeds)), index.tiles.reaching(mates.longest), settings.max_mismatches)
+    projected = _project(hits.where(f"mismatches <= {mismatch_budget(settings.max_mismatches)}"), transcripts)
+    return gather_placements(keep_best(projected, "mismatches", PLACE, settings.max_loci))

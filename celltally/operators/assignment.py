@@ -59,7 +59,7 @@ def _judge(rows: DataFrame, min_mapq: int, statuses: Sequence[str]) -> DataFrame
 
 @dataclass(frozen=True)
 class OverlapCounter:
-    """Assigns a fragment to the one gene with an exon that shares `min_overlap` bases with a block.
+    """Assigns a fragment to the one gene whose exons share `min_overlap` distinct positions with a mate.
 
     Genes that both mates hit beat those that only one hits. The status is the first of unmapped,
     multimapping, mappingquality, nofeatures, ambiguity and assigned.
@@ -80,12 +80,21 @@ class OverlapCounter:
         """The annotation in the form that `assign` needs."""
         return exon_index(exons)
 
+    def _genes_hit(self, mate: int) -> str:
+        """A SQL aggregate. It sweeps a mate's overlaps by gene and start, so that no position counts twice."""
+        if self.min_overlap <= 1:
+            return f"collect_set(if(mate = {mate}, gene, NULL))"
+        piece = "struct(gene, greatest(start_pos, feature_start) AS low, least(end_pos, feature_end) AS high)"
+        pieces = f"sort_array(collect_set(if(mate = {mate} AND gene IS NOT NULL, {piece}, NULL)))"
+        shared = f"""aggregate(filter({pieces}, piece -> piece.gene = name), struct(0L AS total, 0L AS reached),
+            (seen, piece) -> struct(
+                seen.total + greatest(piece.high - greatest(piece.low - 1, seen.reached), 0) AS total,
+                greatest(seen.reached, piece.high) AS reached)).total"""
+        return f"filter(array_distinct({pieces}.gene), name -> {shared} >= {self.min_overlap})"
+
     def assign(self, fragments: DataFrame, index: IntervalIndex) -> DataFrame:
         """Add `status` and `gene`."""
-        hit = {
-            f"genes{mate}": f"collect_set(if(mate = {mate} AND overlap >= {self.min_overlap}, gene, NULL))"
-            for mate in (1, 2)
-        }
+        hit = {f"genes{mate}": self._genes_hit(mate) for mate in (1, 2)}
         rows = _per_fragment(fragments, index, self.strandedness, **hit)
         candidates = "if(arrays_overlap(genes1, genes2), array_intersect(genes1, genes2), concat(genes1, genes2))"
         return _judge(derive(rows, candidates=candidates).drop(*hit), self.min_mapq, self.failures)

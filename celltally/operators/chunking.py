@@ -13,7 +13,7 @@ from celltally.core.joins import Lookup
 from celltally.core.ordering import running_totals, with_position
 from celltally.core.scratch import checkpoint
 from celltally.functions.reads import chunk_line
-from celltally.operators.pairing import IS_COMPLETE
+from celltally.operators.pairing import IS_COMPLETE, pair_by_position
 
 DEFAULT_CHUNK_BYTES = 256 << 20
 
@@ -51,19 +51,23 @@ def plan_chunks(lines: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> DataF
     )
 
 
-def assign_chunks(pairs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The complete rows of `pair_by_position` as (chunk_file, line_no, sample_name, record_no, line_text)."""
+def assign_chunks(lines: DataFrame, plan: DataFrame) -> DataFrame:
+    """Pair `sample_lines` into whole fragments: (chunk_file, section, line_no, sample_name, record_no, line_text).
+
+    Each section of a chunk ends up in one partition. One shuffle serves pairing, numbering and writing.
+    """
+    pairs = pair_by_position(derive(lines, section=SECTION).repartition("sample_name", "section"), "section")
     before = "sum(fragments) OVER (PARTITION BY chunk_file ORDER BY section) - fragments"
     bounds = plan.selectExpr(
         "sample_name", "section", "chunk_file", "first_record", "last_record", f"{before} AS before"
     )
     placed = Lookup.of(bounds).join(
-        derive(pairs.where(IS_COMPLETE), section=SECTION, line_text=chunk_line()),
+        derive(pairs.where(IS_COMPLETE), line_text=chunk_line()),
         ["sample_name", "section"],
         where="record_no BETWEEN first_record AND last_record",
     )
-    line_no = "before + row_number() OVER (PARTITION BY chunk_file, section ORDER BY record_no)"
-    return placed.selectExpr("chunk_file", f"{line_no} AS line_no", "sample_name", "record_no", "line_text")
+    line_no = "before + row_number() OVER (PARTITION BY sample_name, section, chunk_file ORDER BY record_no)"
+    return placed.selectExpr("chunk_file", "section", f"{line_no} AS line_no", "sample_name", "record_no", "line_text")
 
 
 def chunk_manifest(plan: DataFrame) -> DataFrame:

@@ -23,10 +23,9 @@ def mark_primary(records: DataFrame) -> DataFrame:
     return records.join(marks, ["file_name", "line_no"], "left").fillna(False, ["is_primary"])
 
 
-def first_record(mate: int, among: str = "true") -> str:
-    """A SQL aggregate: the `RECORD_FIELDS` of a mate's first record, by file and line."""
-    record = f"struct(file_name, line_no, struct({', '.join(RECORD_FIELDS)}) AS record)"
-    return f"min(if(mate = {mate} AND {among}, {record}, NULL)).record"
+def placed_record(mate: int) -> str:
+    """SQL for a mate's `record` behind its file and line, so that the least is its first; null for the other mate."""
+    return f"if(mate = {mate}, struct(file_name, line_no, struct({', '.join(RECORD_FIELDS)}) AS record), NULL)"
 
 
 def describe_fragments(mates: DataFrame) -> DataFrame:
@@ -50,8 +49,8 @@ def primary_fragments(records: DataFrame) -> DataFrame:
     `mate1` and `mate2` are structs of `RECORD_FIELDS`, null for a missing mate. Map tasks reduce
     their records first, so the single shuffle is balanced however often an id is repeated.
     """
-    candidates = records.where(MAY_BE_PRIMARY)
-    return describe_fragments(summarize(candidates, FRAGMENT, mate1=first_record(1), mate2=first_record(2)))
+    firsts = {f"mate{mate}": f"min({placed_record(mate)}).record" for mate in (1, 2)}
+    return describe_fragments(summarize(records.where(MAY_BE_PRIMARY), FRAGMENT, **firsts))
 
 
 def with_records(fragments: DataFrame) -> DataFrame:

@@ -20,11 +20,12 @@ def sample_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return join_lookup(record_lines(lines), mate_files(manifest), ["file_name"]).drop("file_name")
 
 
-def pair_by_position(lines: DataFrame) -> DataFrame:
+def pair_by_position(lines: DataFrame, *carried: str) -> DataFrame:
     """Match the nth records of a sample's files, whatever their ids, given its `sample_lines`.
 
     One aggregation both assembles the records and pairs them. The fields of a mate whose file
     has no such record are null; `IS_COMPLETE` holds for the rows that are whole fragments.
+    The `carried` columns, which a record's lines must agree on, are kept.
     """
     found = {
         f"{field}{mate}": f"max(if(mate = {mate} AND slot = {slot}, line_text, NULL))"
@@ -37,7 +38,7 @@ def pair_by_position(lines: DataFrame) -> DataFrame:
         for mate in MATES
         for field in MATE_FIELDS
     }
-    return derive(summarize(lines, ["sample_name", "record_no", "paired"], **found), **blanks_filled)
+    return derive(summarize(lines, ["sample_name", "record_no", "paired", *carried], **found), **blanks_filled)
 
 
 def audit_pairing(pairs: DataFrame, manifest: DataFrame) -> DataFrame:

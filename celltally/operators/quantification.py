@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,11 @@ class Analysis:
         strand_specificity: Judges the RNA metrics only; counting follows `strandedness`.
         strandedness: none, forward or reverse. By default none for overlap and forward for set.
         min_mapq: By default 0 for overlap and 10 for set.
+        min_overlap: The bases that a mate must share with a gene, for the overlap counter.
         zeros: Whether genes without fragments get a row.
+        ribosomal_type: The `gene_type` whose exons the RNA metrics count as ribosomal, such as rRNA.
+        ribosomal_intervals: An interval list of further ribosomal stretches. With neither, there is no such class.
+        ignored_contigs: Contigs whose reads the RNA metrics do not judge by strand.
     """
 
     aligner: str = "genome"
@@ -50,7 +55,11 @@ class Analysis:
     strandedness: str | None = None
     min_mapq: int | None = None
     set_mode: str = "union"
+    min_overlap: int = 1
     zeros: bool = True
+    ribosomal_type: str | None = None
+    ribosomal_intervals: str | None = None
+    ignored_contigs: Sequence[str] = ()
     alignment: AlignerSettings = AlignerSettings()
 
     def __post_init__(self) -> None:
@@ -76,25 +85,40 @@ class Analysis:
         chosen = {"strandedness": self.strandedness, "min_mapq": self.min_mapq}
         options = {name: value for name, value in chosen.items() if value is not None}
         if COUNTERS[self.counter.lower()] == "overlap":
-            return assignment.OverlapCounter(**options)
+            return assignment.OverlapCounter(min_overlap=self.min_overlap, **options)
         return assignment.SetCounter([self.set_mode], **options)
 
 
-def place(mates: Mates, genome: Tiles, transcripts: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
-    """The `placements` of each distinct `seq` under the analysis's aligner. `transcripts` is read twice."""
+@dataclass(frozen=True)
+class Targets:
+    """What reads are aligned to. `index` holds the words of the genome, or of the transcripts for that aligner."""
+
+    genome: Tiles
+    transcripts: DataFrame
+    introns: DataFrame
+    index: SeedIndex
+
+    @classmethod
+    def of(cls, genome: Tiles, transcripts: DataFrame, method: str) -> Targets:
+        """Index a genome and its stored `transcripts` for one run of an aligner."""
+        introns = known_introns(transcripts)
+        if method == "transcriptome":
+            return cls(genome, transcripts, introns, transcript_index(transcripts, genome))
+        return cls(genome, transcripts, checkpoint(introns), SeedIndex.of(genome))
+
+
+def place(mates: Mates, targets: Targets, analysis: Analysis = Analysis()) -> DataFrame:
+    """The `placements` of each distinct `seq` under the analysis's aligner."""
     if analysis.method == "transcriptome":
-        return place_on_transcripts(mates, transcript_index(transcripts, genome), transcripts, analysis.alignment)
-    index, introns = concurrently(
-        transcripts.sparkSession, lambda: SeedIndex.of(genome), lambda: checkpoint(known_introns(transcripts))
-    )
+        return place_on_transcripts(mates, targets.index, targets.transcripts, analysis.alignment)
     if analysis.method == "local":
-        return place_locally(mates, index, introns, analysis.alignment)
-    return place_on_genome(mates, index, introns, analysis.alignment, two_pass=analysis.method == "two-pass")
+        return place_locally(mates, targets.index, targets.introns, analysis.alignment)
+    return place_on_genome(mates, targets.index, targets.introns, analysis.alignment, analysis.method == "two-pass")
 
 
-def align(mates: Mates, genome: Tiles, transcripts: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
+def align(mates: Mates, targets: Targets, analysis: Analysis = Analysis()) -> DataFrame:
     """The `list_hits` of every mate under the analysis's aligner."""
-    placed = mates.join(place(mates, genome, transcripts, analysis))
+    placed = mates.join(place(mates, targets, analysis))
     if analysis.method == "local":
         placed = prefer_concordant(placed, analysis.alignment.max_loci)
     return list_hits(placed, analysis.alignment.max_loci)
@@ -107,15 +131,19 @@ def counter_measures(assigned: DataFrame, exons: DataFrame, analysis: Analysis =
 
 
 def quantify(
-    mates: Mates, genome: Tiles, exons: DataFrame, transcripts: DataFrame, analysis: Analysis = Analysis()
+    mates: Mates,
+    targets: Targets,
+    exons: DataFrame,
+    analysis: Analysis = Analysis(),
+    ribosomal: DataFrame | None = None,
 ) -> DataFrame:
     """Every sample's gene counts and its aligner's, counter's and optional RNA metrics, as measures."""
-    spark, by_transcripts = exons.sparkSession, analysis.method == "transcriptome"
+    spark, transcripts, by_transcripts = exons.sparkSession, targets.transcripts, analysis.method == "transcriptome"
     records, exon_index, regions = concurrently(
         spark,
-        lambda: as_records(align(mates, genome, transcripts, analysis)),
+        lambda: as_records(align(mates, targets, analysis)),
         lambda: analysis.counting.index(exons),
-        lambda: rna_metrics.region_index(transcripts) if analysis.rna_metrics else None,
+        lambda: rna_metrics.region_index(transcripts, ribosomal) if analysis.rna_metrics else None,
     )
     if by_transcripts:
         records = checkpoint(records)
@@ -127,8 +155,9 @@ def quantify(
         steps.append(lambda: concordance.concordance_metrics(concordance.pair_alignments(records)))
     else:
         steps.append(lambda: mapping.mapping_metrics(fragments, analysis.alignment.max_loci))
-        steps.append(lambda: mapping.splice_metrics(fragments, genome, known_introns(transcripts)))
+        steps.append(lambda: mapping.splice_metrics(fragments, targets.genome, targets.introns))
     if analysis.rna_metrics:
-        steps.append(lambda: rna_metrics.base_region_metrics(fragments, regions, ribosomal=False))
-        steps.append(lambda: rna_metrics.strand_metrics(fragments, transcripts, [analysis.strand_specificity]))
+        steps.append(lambda: rna_metrics.base_region_metrics(fragments, regions, ribosomal is not None))
+        judged_by = [analysis.strand_specificity], analysis.ignored_contigs
+        steps.append(lambda: rna_metrics.strand_metrics(fragments, transcripts, *judged_by))
     return union_measures(*concurrently(spark, *steps))

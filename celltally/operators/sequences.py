@@ -48,6 +48,10 @@ class Tiles:
         """The tiles that start every `TILE_STEP` bases."""
         return self.lookup.table.where(f"step = {TILE_STEP}")
 
+    def lengths(self) -> DataFrame:
+        """Each `contig` with its `seq_length`."""
+        return summarize(self.narrowest, ["contig"], seq_length=f"max(tile * {TILE_STEP} + length(tile_bases))")
+
     def reaching(self, length: int) -> Tiles:
         """These tiles, and wider ones if stretches of `length` need them. Shorter stretches are not slowed."""
         widest, overlap = self.sizes[-1]

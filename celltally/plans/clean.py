@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
 from celltally.core.frames import concurrently, derive, names_frame
+from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
 from celltally.functions.text import sample_of_file
 from celltally.operators.recipes import Recipe
 from celltally.plans.split import CHUNK_LIST
-from celltally.sinks.files import Mode, open_outputs, write_lists
-from celltally.sinks.reads import write_chunks, write_fastq
+from celltally.sinks.files import Mode, check_outputs, open_outputs, refuse_leftovers, write_lists
+from celltally.sinks.reads import FASTQ_NAME, fastq_name, write_chunks, write_fastq
 from celltally.sinks.table import REJECTED, StoredTable, write_table
-from celltally.sources import chunks
-from celltally.sources.lines import list_files, read_lines, rejected_lines
+from celltally.sources.chunks import CHUNK_NAME, CheckedChunks, listed_chunks, read_chunk_lines, read_chunks
+from celltally.sources.lines import list_files
 
 
 def _still_needed(files: DataFrame, finished: set[str], whole_samples: bool) -> DataFrame:
@@ -40,27 +41,31 @@ def clean_chunks(
 ) -> DataFrame:
     """Clean the chunks at `source`, or those in `manifest`, and write them under their input names.
 
-    A chunk of which nothing survives is written empty. `report` gets chunks.txt and the table
-    `rejected` of unusable lines with their reasons. A resumed run leaves finished chunks untouched
-    and reads only what it needs for the others.
+    An accepted chunk of which nothing survives is written empty. `report` gets chunks.txt, which
+    lists the accepted chunks, and the table `rejected` of unusable files and lines with their reasons.
+    A resumed run leaves finished chunks untouched and reads only what it needs for the others.
 
     Returns the fragments that this call cleaned. Set `keep_result` if they will be used, so that
     they are not cleaned a second time.
     """
-    listed = None if manifest is None else chunks.listed_chunks(spark, source, manifest)
-    files = (list_files(spark, source) if listed is None else listed).where(f"file_name RLIKE {chunks.CHUNK_NAME}")
-    output_run, report_run = open_outputs(
-        [output, report], mode, job="clean", source=source, manifest=manifest, recipe=recipe
-    )
-
-    # Once the rejected lines have been set aside, nothing more is needed of the finished chunks.
-    finished = output_run.finished_files()
-    if finished and StoredTable(spark, storage.join(report, REJECTED)).has_applied(report_run.run_id):
-        listed = _still_needed(files, finished, recipe.needs_whole_samples)
-    checked = chunks.check_chunk_lines(read_lines(spark, source, only=listed))
+    listed = listed_chunks(spark, source, manifest)
+    files = list_files(spark, source) if listed is None else listed
+    start = check_outputs([output, report], mode, job="clean", source=source, manifest=manifest, recipe=recipe)
+    stopped = [Run.current(folder) for folder in (output, report) if Mode(mode) is Mode.RESUME]
+    set_aside = StoredTable(spark, storage.join(report, REJECTED))
+    if stopped and all(stopped) and set_aside.has_applied(stopped[1].run_id):
+        # Once the rejects have been set aside, nothing more is needed of the finished chunks.
+        files = files.join(set_aside.read().where("line_no IS NULL"), "file_name", "left_anti")
+        needed = _still_needed(files, stopped[0].finished_files(), recipe.needs_whole_samples)
+        checked = CheckedChunks.of(read_chunk_lines(spark, source, needed))
+    else:
+        checked = CheckedChunks.of(read_chunk_lines(spark, source, listed)).stored()
+        files = checked.accepted()
+    refuse_leftovers(output, files, CHUNK_NAME)
+    output_run, report_run = start()
 
     def write_cleaned() -> DataFrame:
-        survivors = recipe.clean(chunks.valid_reads(checked))
+        survivors = recipe.clean(checked.reads())
         if keep_result:
             survivors = checkpoint(survivors)
         write_chunks(survivors, output_run, even_if_empty=files)
@@ -69,7 +74,7 @@ def clean_chunks(
     cleaned, *_ = concurrently(
         spark,
         write_cleaned,
-        lambda: write_table(rejected_lines(checked), report_run, REJECTED),
+        lambda: write_table(checked.rejected(), report_run, REJECTED),
         lambda: write_lists(report_run, {CHUNK_LIST: files}),
     )
     report_run.mark_complete()
@@ -81,10 +86,10 @@ def check_chunks(
     spark: SparkSession, source: str, report: str, manifest: str | None = None, mode: Mode | str = Mode.ERROR
 ) -> DataFrame:
     """Check chunks before a long run. `report` gets the tables `rejected` and `files`, which is returned."""
-    lines = chunks.read_chunk_lines(spark, source, manifest)
+    lines = read_chunk_lines(spark, source, listed_chunks(spark, source, manifest))
     (run,) = open_outputs([report], mode, job="check", source=source, manifest=manifest)
-    rejected = write_table(rejected_lines(chunks.check_chunk_lines(lines)), run, REJECTED)
-    files = write_table(chunks.validate_chunks(lines, rejected), run, "files")
+    checked = CheckedChunks.of(lines)
+    files = write_table(checked.summary(write_table(checked.rejected(), run, REJECTED)), run, "files")
     run.mark_complete()
     return files
 
@@ -93,8 +98,11 @@ def export_fastq(
     spark: SparkSession, source: str, output: str, manifest: str | None = None, mode: Mode | str = Mode.ERROR
 ) -> DataFrame:
     """Write the chunks' valid fragments as ordinary FASTQ files for outside tools, and return them."""
-    reads = chunks.read_chunks(chunks.read_chunk_lines(spark, source, manifest))
-    (run,) = open_outputs([output], mode, job="export", source=source, manifest=manifest)
+    start = check_outputs([output], mode, job="export", source=source, manifest=manifest)
+    reads = read_chunks(read_chunk_lines(spark, source, listed_chunks(spark, source, manifest)))
+    names = reads.selectExpr(f"explode(array({fastq_name(1)}, {fastq_name(2)}))").distinct()
+    refuse_leftovers(output, names, FASTQ_NAME)
+    (run,) = start()
     write_fastq(reads, run)
     run.mark_complete()
     return reads

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally.core.joins import join_lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.chunking import DEFAULT_CHUNK_BYTES, chunk_manifest
-from celltally.plans.split import split_samples
-from celltally.sinks.files import Mode, open_outputs, write_lists
+from celltally.plans.split import Split
+from celltally.sinks.files import Mode, check_outputs, write_lists
 from celltally.sources.archive import Archive, find_runs, plan_downloads, run_files
 from celltally.sources.lines import read_lines
 from celltally.sources.manifest import check_samples
@@ -35,11 +35,12 @@ def download_runs(
     """
     runs = checkpoint(find_runs(plan_downloads(read_lines(spark, accessions)), archive))
     settings = {"accessions": accessions, "archive": archive, "download_only": download_only, "max_bytes": max_bytes}
-    output_run, report_run = open_outputs([output, report], mode, job="download", **settings)
+    start = check_outputs([output, report], mode, job="download", **settings)
     failed = {FAILED_ACCESSIONS: runs.where("status != 'ok'").select("accession", "status")}
     found = runs.where("status = 'ok'").select("accession", "file1", "file2")
 
     if download_only:
+        output_run, report_run = start()
         archive.copy(run_files(runs), output_run)
         write_lists(report_run, {SAMPLE_MANIFEST: found.drop("accession"), **failed})
         report_run.mark_complete()
@@ -48,8 +49,10 @@ def download_runs(
 
     lines = archive.lines(run_files(runs))
     samples = checkpoint(check_samples(found, lines.select("file_name").distinct(), "accession"))
-    plan, _ = split_samples(lines, samples, output_run, report_run, max_bytes, failed)
+    split = Split.of(lines, samples, max_bytes)
+    split.check_replaces_all(output)
+    split.write(*start(), failed)
     origins = samples.where("status = 'ok'").selectExpr("sample_name", "accession", "file2 IS NOT NULL AS paired")
-    return join_lookup(chunk_manifest(plan), origins, ["sample_name"]).select(
+    return join_lookup(chunk_manifest(split.plan), origins, ["sample_name"]).select(
         "chunk_file", "accession", "sample_name", "paired", "fragments", "size_bytes", "report_line"
     )

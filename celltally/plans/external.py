@@ -11,7 +11,6 @@ from celltally.plans.merge import publish_reports
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.table import REJECTED, write_table
 from celltally.sources import chunks, reports
-from celltally.sources.lines import read_lines, rejected_lines
 
 # Every aligner leaves its alignments under this name, where the later tools look for them.
 ALIGNMENTS = "Aligned.out.sam"
@@ -83,7 +82,8 @@ def quantify_with_tools(
     tools = [tool for tool in (aligner, counter, metrics) if tool]
     if unknown := {ending for tool in tools for ending in tool.reports} - {form.ending for form in reports.FORMATS}:
         raise ValueError(f"no report format ends in {', '.join(sorted(unknown))}")
-    checked = chunks.check_chunk_lines(read_lines(spark, source))
+    lines = chunks.read_chunk_lines(spark, source)
     (run,) = open_outputs([output], mode, job="external", source=source, tools=tools, files=files)
-    write_table(rejected_lines(checked), run, REJECTED)
-    return publish_reports(run_tools(chunks.valid_reads(checked), tools, files), run)
+    checked = chunks.CheckedChunks.of(lines).stored()
+    write_table(checked.rejected(), run, REJECTED)
+    return publish_reports(run_tools(checked.reads(), tools, files), run)

@@ -12,8 +12,9 @@ from celltally.operators.measures import MEASURE_KEY, MEASURES_SCHEMA
 from celltally.operators.quantification import Analysis
 from celltally.operators.recipes import Recipe
 from celltally.plans.clean import clean_chunks
-from celltally.plans.quantify import Organism, publish_measures, quantify_chunks
-from celltally.plans.split import CHUNK_LIST, split_fastq
+from celltally.plans.organism import Organism, StoredIndex
+from celltally.plans.quantify import publish_measures, quantify_chunks
+from celltally.plans.split import CHUNK_LIST, Split, split_fastq
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import EXPRESSION_FILE, QC_FILE
 from celltally.sources.lines import read_lines
@@ -36,13 +37,18 @@ def _is_done(folder: str) -> bool:
     return run is not None and run.is_complete()
 
 
+def _has_files(folder: str) -> bool:
+    run = Run.current(folder)
+    return run is not None and bool(run.finished_files())
+
+
 def fastq_to_matrix(
     spark: SparkSession,
     manifest: str,
     source: str,
     output: str,
     recipe: Recipe,
-    organism: Organism,
+    organism: Organism | StoredIndex,
     analysis: Analysis = Analysis(),
     max_bytes: int = DEFAULT_CHUNK_BYTES,
     mode: Mode | str = Mode.ERROR,
@@ -54,7 +60,10 @@ def fastq_to_matrix(
     """
     folders = [storage.join(output, name) for name in STAGE_FOLDERS]
     chunks, split_report, cleaned, clean_report, results = folders
+    organism.check()
     if Mode(mode) is Mode.OVERWRITE:
+        if storage.file_sizes(chunks):
+            Split.of_manifest(spark, manifest, source, max_bytes).check_replaces_all(chunks)
         # From the last stage back, so that a stop never leaves an old result looking current.
         open_outputs(folders[::-1], mode)
     settings = {"manifest": manifest, "source": source, "recipe": recipe, "organism": organism, "analysis": analysis}
@@ -64,12 +73,12 @@ def fastq_to_matrix(
         return read_results(spark, results)
     if not _is_done(chunks):
         split_fastq(spark, manifest, source, chunks, split_report, max_bytes, Mode.RESUME)
-    if not Run.current(chunks).finished_files():
-        # No sample had a fragment. The later stages would refuse an empty folder.
+    if _has_files(chunks) and not _is_done(cleaned):
+        clean_chunks(spark, chunks, cleaned, clean_report, recipe, storage.join(split_report, CHUNK_LIST), Mode.RESUME)
+    if not _has_files(cleaned):
+        # No sample had a usable chunk. The last stage would refuse an empty folder.
         (nothing,) = open_outputs([results], Mode.RESUME, job="quantify")
         return publish_measures(spark.createDataFrame([], MEASURES_SCHEMA), nothing)
-    if not _is_done(cleaned):
-        clean_chunks(spark, chunks, cleaned, clean_report, recipe, storage.join(split_report, CHUNK_LIST), Mode.RESUME)
     measures = quantify_chunks(spark, cleaned, results, organism, analysis, Mode.RESUME)
     run.mark_complete()
     return measures

@@ -1,17 +1,74 @@
-"""Store the genome's table of words."""
+"""Index an organism once, for all later runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.operators.alignment.seeds import SEED, seed_table
+from celltally.core.frames import concurrently, summarize, union_all
+from celltally.core.joins import join_lookup
+from celltally.core.receipts import Run
+from celltally.operators.alignment.seeds import SEED, SeedIndex, seed_table
+from celltally.operators.alignment.transcriptome import transcript_index
 from celltally.operators.sequences import Tiles
+from celltally.plans.organism import Organism, StoredIndex
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.table import write_table
 from celltally.sources.lines import read_lines
 
 
-def index_genome(
+def _stray_annotation(exons: DataFrame, transcripts: DataFrame, genome: Tiles) -> DataFrame:
+    """The exons and transcripts that reach beyond their contig, or name one that the genome lacks."""
+    both = exons.selectExpr("'exon' AS kind", "line_no", "gene", "contig", "end_pos").union(
+        transcripts.selectExpr("'transcript'", "line_no", "gene", "contig", "element_at(exons, -1).end_pos")
+    )
+    return join_lookup(both, genome.lengths(), ["contig"], "left").where("end_pos > coalesce(seq_length, 0)")
+
+
+def _write_words(index: SeedIndex, run: Run, name: str) -> None:
+    write_table(index.tiles.narrowest, run, f"{name}_tiles")
+    write_table(index.counted_words(), run, f"{name}_words")
+
+
+def build_index(spark: SparkSession, organism: Organism, output: str, mode: Mode | str = Mode.ERROR) -> StoredIndex:
+    """Store an organism's sequences, annotation and words, so that any aligner can run without its files.
+
+    Annotation outside the genome is stored too, and reported in the table `stray`. The index
+    counts as finished only once all its tables are.
+    """
+    (run,) = open_outputs([output], mode, job="index", organism=organism)
+    targets, exons = concurrently(spark, lambda: organism.targets(spark, "genome"), lambda: organism.exons(spark))
+    concurrently(
+        spark,
+        lambda: _write_words(targets.index, run, "genome"),
+        lambda: _write_words(transcript_index(targets.transcripts, targets.genome), run, "transcriptome"),
+        lambda: write_table(exons, run, "exons"),
+        lambda: write_table(targets.transcripts, run, "transcripts"),
+        lambda: write_table(targets.introns, run, "introns"),
+        lambda: write_table(_stray_annotation(exons, targets.transcripts, targets.genome), run, "stray"),
+    )
+    run.mark_complete()
+    return StoredIndex(output)
+
+
+def index_inventory(spark: SparkSession, index: StoredIndex) -> DataFrame:
+    """What a stored index holds on each contig that its genome or annotation names."""
+    stray, transcripts = index.table(spark, "stray"), index.table(spark, "transcripts")
+    spliced = index.tiles(spark, "transcriptome").lengths().toDF("line_no", "spliced_length")
+    figures = [
+        (index.table(spark, "genome_words"), {"words": "count(*)", "unique_words": "count_if(as_written = 1)"}),
+        (index.table(spark, "exons"), {"genes": "count(DISTINCT gene)"}),
+        (transcripts, {"transcripts": "count(*)"}),
+        (index.table(spark, "introns"), {"introns": "count(*)"}),
+        (transcripts.join(spliced, "line_no"), {"transcript_bases": "sum(spliced_length)"}),
+        (stray, {f"stray_{kind}s": f"count_if(kind = '{kind}')" for kind in ("exon", "transcript")}),
+    ]
+    parts = [summarize(table, ["contig"], **aggregates) for table, aggregates in figures]
+    totals = {name: f"coalesce(sum({name}), 0)" for _, aggregates in figures for name in aggregates}
+    lengths = index.tiles(spark, "genome").lengths()
+    return summarize(union_all([lengths, *parts]), ["contig"], seq_length="max(seq_length)", **totals)
+
+
+def write_seed_table(
     spark: SparkSession,
     genome: str,
     output: str,
@@ -21,7 +78,7 @@ def index_genome(
 ) -> DataFrame:
     """Write where every `k`-base word of a FASTA genome lies to the table `seeds`, and return it."""
     lines = read_lines(spark, genome)
-    (run,) = open_outputs([output], mode, job="index", genome=genome, k=k, max_occurrences=max_occurrences)
+    (run,) = open_outputs([output], mode, job="seeds", genome=genome, k=k, max_occurrences=max_occurrences)
     seeds = write_table(seed_table(Tiles.from_fasta(lines), k, max_occurrences), run, "seeds")
     run.mark_complete()
     return seeds

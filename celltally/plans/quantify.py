@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import concurrently
+from celltally.core.frames import concurrently, union_all
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
 from celltally.operators.alignment.mates import Mates
@@ -15,36 +13,14 @@ from celltally.operators.fragments import primary_fragments
 from celltally.operators.mapping import mapping_metrics
 from celltally.operators.measures import union_measures
 from celltally.operators.quantification import Analysis, counter_measures, quantify
-from celltally.operators.sequences import Tiles
+from celltally.operators.recipes import Recipe
+from celltally.plans.organism import Annotation, Organism, StoredIndex
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import write_reports
 from celltally.sinks.table import REJECTED, write_table
 from celltally.sources import chunks, sam
-from celltally.sources.gtf import read_gtf
+from celltally.sources.interval_list import read_interval_list
 from celltally.sources.lines import read_lines, rejected_lines
-from celltally.sources.refflat import read_refflat
-
-
-@dataclass(frozen=True)
-class Annotation:
-    """A GTF file, the type of its rows to count, and the attribute that names their gene."""
-
-    location: str
-    feature_type: str = "exon"
-    gene_attribute: str = "gene_name"
-
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The stored rows of `read_gtf`."""
-        return checkpoint(read_gtf(read_lines(spark, self.location), self.feature_type, self.gene_attribute))
-
-
-@dataclass(frozen=True)
-class Organism:
-    """Where an organism's genome (FASTA), genes (GTF) and transcript models (refFlat) are."""
-
-    genome: str
-    annotation: Annotation
-    transcripts: str
 
 
 def publish_measures(measures: DataFrame, run: Run) -> DataFrame:
@@ -55,37 +31,50 @@ def publish_measures(measures: DataFrame, run: Run) -> DataFrame:
     return measures
 
 
+def _load_mates(lines: DataFrame, run: Run, recipe: Recipe | None) -> Mates:
+    """Check chunk `lines`, set the rejects aside in the run's folder, and store the mates, cleaned by any `recipe`."""
+    checked = chunks.CheckedChunks.of(lines).stored()
+    return concurrently(
+        lines.sparkSession,
+        lambda: Mates.of(recipe.clean(checked.reads()) if recipe else checked.reads()),
+        lambda: write_table(checked.rejected(), run, REJECTED),
+    )[0]
+
+
+def _ribosomal_intervals(exons: DataFrame, analysis: Analysis) -> DataFrame | None:
+    parts = []
+    if analysis.ribosomal_type:
+        parts.append(exons.where(exons["gene_type"] == analysis.ribosomal_type))
+    if analysis.ribosomal_intervals:
+        parts.append(read_interval_list(read_lines(exons.sparkSession, analysis.ribosomal_intervals)))
+    return union_all(parts) if parts else None
+
+
 def quantify_chunks(
     spark: SparkSession,
     source: str,
     output: str,
-    organism: Organism,
+    organism: Organism | StoredIndex,
     analysis: Analysis = Analysis(),
     mode: Mode | str = Mode.ERROR,
+    recipe: Recipe | None = None,
 ) -> DataFrame:
     """Align and count the chunks at `source` with the built-in methods, and return the measures.
 
-    `output` gets both CSV files and the table `rejected`. A missing or empty folder is an error.
+    With a `recipe` the reads are cleaned on the way, and no cleaned chunks are written. `output`
+    gets both CSV files and the table `rejected`. A missing or empty folder is an error.
     """
-    lines = read_lines(spark, source)
-    (run,) = open_outputs([output], mode, job="quantify", source=source, organism=organism, analysis=analysis)
-
-    def load_mates() -> Mates:
-        checked = chunks.check_chunk_lines(lines)
-        return concurrently(
-            spark,
-            lambda: Mates.of(chunks.valid_reads(checked)),
-            lambda: write_table(rejected_lines(checked), run, REJECTED),
-        )[0]
-
-    inputs = concurrently(
+    organism.check()
+    lines = chunks.read_chunk_lines(spark, source)
+    settings = {"source": source, "organism": organism, "analysis": analysis, "recipe": recipe}
+    (run,) = open_outputs([output], mode, job="quantify", **settings)
+    mates, targets, exons = concurrently(
         spark,
-        load_mates,
-        lambda: Tiles.from_fasta(read_lines(spark, organism.genome)),
-        lambda: organism.annotation.load(spark),
-        lambda: checkpoint(read_refflat(read_lines(spark, organism.transcripts))),
+        lambda: _load_mates(lines, run, recipe),
+        lambda: organism.targets(spark, analysis.method),
+        lambda: organism.exons(spark),
     )
-    return publish_measures(quantify(*inputs, analysis), run)
+    return publish_measures(quantify(mates, targets, exons, analysis, _ribosomal_intervals(exons, analysis)), run)
 
 
 def count_alignments(

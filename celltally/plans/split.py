@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently
@@ -9,7 +11,8 @@ from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
 from celltally.operators.chunking import DEFAULT_CHUNK_BYTES, assign_chunks, plan_chunks, unmatched_mates
 from celltally.operators.pairing import pair_by_position, sample_lines
-from celltally.sinks.files import Mode, open_outputs, write_lines, write_lists
+from celltally.sinks.files import Mode, check_outputs, refuse_leftovers, write_lists, write_texts
+from celltally.sources.chunks import CHUNK_NAME
 from celltally.sources.lines import is_table, list_files, read_lines
 from celltally.sources.manifest import mate_files, read_manifest
 
@@ -18,25 +21,55 @@ REJECTED_SAMPLES = "rejected_samples.tsv"
 UNMATCHED_MATES = "unmatched_mates.tsv"
 
 
-def split_samples(
-    lines: DataFrame, samples: DataFrame, output: Run, report: Run, max_bytes: int, more_lists: dict[str, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Write the ok `samples` as chunks, and the report. Returns the chunks' plan and their fragments."""
-    lines = sample_lines(lines, samples)
-    plan = checkpoint(plan_chunks(lines, max_bytes))
-    fragments = assign_chunks(pair_by_position(lines), plan)
-    lists = {
-        CHUNK_LIST: plan.where("fragments > 0").select("chunk_file").distinct(),
-        REJECTED_SAMPLES: samples.where("status != 'ok'").select(samples.columns[0], "status", "file1", "file2"),
-        UNMATCHED_MATES: unmatched_mates(plan),
-    }
-    in_order = fragments.selectExpr("chunk_file AS file_name", "record_no AS line_no", "line_text")
-    concurrently(
-        lines.sparkSession, lambda: write_lines(in_order, output), lambda: write_lists(report, lists | more_lists)
-    )
-    report.mark_complete()
-    output.mark_complete()
-    return plan, fragments
+@dataclass(frozen=True)
+class Split:
+    """Checked `samples`, the `lines` of the ok ones, and the `plan` of their chunks."""
+
+    samples: DataFrame
+    lines: DataFrame
+    plan: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, samples: DataFrame, max_bytes: int) -> Split:
+        """Plan the chunks of stored `samples` from their files' `lines`."""
+        lines = sample_lines(lines, samples)
+        return cls(samples, lines, checkpoint(plan_chunks(lines, max_bytes)))
+
+    @classmethod
+    def of_manifest(cls, spark: SparkSession, manifest: str, source: str, max_bytes: int) -> Split:
+        """Plan the chunks of the FASTQ files at `source` that `manifest` names."""
+        samples = checkpoint(read_manifest(read_lines(spark, manifest), list_files(spark, source)))
+        lines = read_lines(spark, source, only=None if is_table(source) else mate_files(samples))
+        return cls.of(lines, samples, max_bytes)
+
+    @property
+    def chunk_files(self) -> DataFrame:
+        """The names of the chunks."""
+        return self.plan.where("fragments > 0").select("chunk_file").distinct()
+
+    def check_replaces_all(self, folder: str) -> None:
+        """Raise if `folder` holds chunks that these would not replace."""
+        refuse_leftovers(folder, self.chunk_files, CHUNK_NAME)
+
+    def write(self, output: Run, report: Run, more_lists: dict[str, DataFrame]) -> DataFrame:
+        """Write the chunks and the report, and return the fragments."""
+        samples, fragments = self.samples, assign_chunks(self.lines, self.plan)
+        lists = {
+            CHUNK_LIST: self.chunk_files,
+            REJECTED_SAMPLES: samples.where("status != 'ok'").select(samples.columns[0], "status", "file1", "file2"),
+            UNMATCHED_MATES: unmatched_mates(self.plan),
+        }
+        texts = fragments.selectExpr(
+            "chunk_file AS file_name", "section", "line_no AS place", r"concat(line_text, '\n') AS text"
+        )
+        concurrently(
+            samples.sparkSession,
+            lambda: write_texts(texts, output, block="section"),
+            lambda: write_lists(report, lists | more_lists),
+        )
+        report.mark_complete()
+        output.mark_complete()
+        return fragments.drop("section")
 
 
 def split_fastq(
@@ -54,7 +87,7 @@ def split_fastq(
     manifest line's number, status and files; and unmatched_mates.tsv, with the surplus records in
     each sample's two files. Returns one row per fragment written.
     """
-    samples = checkpoint(read_manifest(read_lines(spark, manifest), list_files(spark, source)))
-    runs = open_outputs([output, report], mode, job="split", manifest=manifest, source=source, max_bytes=max_bytes)
-    lines = read_lines(spark, source, only=None if is_table(source) else mate_files(samples))
-    return split_samples(lines, samples, *runs, max_bytes, {})[1]
+    start = check_outputs([output, report], mode, job="split", manifest=manifest, source=source, max_bytes=max_bytes)
+    split = Split.of_manifest(spark, manifest, source, max_bytes)
+    split.check_replaces_all(output)
+    return split.write(*start(), {})

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently
-from celltally.core.scratch import checkpoint
 from celltally.operators import annotation
 from celltally.operators.alignment.mates import Mates, compare_placements
-from celltally.operators.quantification import Analysis, align, place
-from celltally.operators.sequences import Tiles, transcript_sequences
-from celltally.plans.index import index_genome
+from celltally.operators.quantification import Analysis, Targets, align, place
+from celltally.operators.sequences import transcript_sequences
+from celltally.plans.align import align_chunks
+from celltally.plans.index import build_index, index_inventory, write_seed_table
 from celltally.queries.study import Study
 from celltally.sources import fasta
 
@@ -47,7 +47,13 @@ def flatten_annotation(spark: SparkSession, folder: str) -> DataFrame:
 def build_seed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store where every 16-base word of the genome lies, less the very frequent ones."""
     study = Study(spark, folder)
-    return index_genome(spark, study.organism().genome, study.new_output("index"))
+    return write_seed_table(spark, study.organism().genome, study.new_output("seeds"))
+
+
+def build_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the genome and its annotation as an index for later runs; one row per contig on what it holds."""
+    study = Study(spark, folder)
+    return index_inventory(spark, build_index(spark, study.organism(), study.new_output("index")))
 
 
 def build_transcript_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,39 +62,49 @@ def build_transcript_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return transcript_sequences(study.transcripts(), study.genome())
 
 
-def _aligner_inputs(study: Study) -> tuple[Mates, Tiles, DataFrame]:
-    mates, genome, transcripts = concurrently(
-        study.spark, lambda: Mates.of(study.reads()), study.genome, lambda: checkpoint(study.transcripts())
+def _aligner_inputs(study: Study, method: str) -> list:
+    return concurrently(
+        study.spark, lambda: Mates.of(study.reads()), lambda: study.organism().targets(study.spark, method)
     )
-    return mates, genome, transcripts
+
+
+def _align(study: Study, method: str, *details: str) -> DataFrame:
+    return align(*_aligner_inputs(study, method), Analysis(method)).select(*HIT_COLUMNS, *details)
 
 
 def align_genome(spark: SparkSession, folder: str) -> DataFrame:
     """Each mate's best placements on the genome, across at most one known or new intron."""
-    return align(*_aligner_inputs(Study(spark, folder)), Analysis("genome")).select(*HIT_COLUMNS)
+    return _align(Study(spark, folder), "genome")
 
 
 def align_two_pass(spark: SparkSession, folder: str) -> DataFrame:
     """Like `align_genome`, once the introns that all samples together reveal count as known."""
-    return align(*_aligner_inputs(Study(spark, folder)), Analysis("two-pass")).select(*HIT_COLUMNS)
+    return _align(Study(spark, folder), "two-pass")
 
 
 def align_transcriptome(spark: SparkSession, folder: str) -> DataFrame:
     """Each mate's best placements within known transcripts, in genome coordinates."""
-    return align(*_aligner_inputs(Study(spark, folder)), Analysis("transcriptome")).select(*HIT_COLUMNS)
+    return _align(Study(spark, folder), "transcriptome")
 
 
 def align_with_indels(spark: SparkSession, folder: str) -> DataFrame:
     """Each mate's best local alignments with their `score`; ties go to those that face its partner."""
-    return align(*_aligner_inputs(Study(spark, folder)), Analysis("local")).select(*HIT_COLUMNS, "score")
+    return _align(Study(spark, folder), "local", "score")
+
+
+def align_to_sam_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the genome alignments as one position-sorted SAM file per sample; one row per record written."""
+    study = Study(spark, folder)
+    return align_chunks(spark, study.location("chunk_lines"), study.new_output("alignments"), study.organism())
 
 
 def compare_aligners(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, where the genome and the transcriptome aligner agree."""
-    mates, genome, transcripts = _aligner_inputs(Study(spark, folder))
+    mates, genome = _aligner_inputs(Study(spark, folder), "genome")
+    spliced = Analysis("transcriptome")
     on_genome, on_transcripts = concurrently(
         spark,
-        lambda: place(mates, genome, transcripts, Analysis("genome")),
-        lambda: place(mates, genome, transcripts, Analysis("transcriptome")),
+        lambda: place(mates, genome),
+        lambda: place(mates, Targets.of(genome.genome, genome.transcripts, spliced.method), spliced),
     )
     return compare_placements(mates, on_genome, on_transcripts, Analysis().alignment.max_loci)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.scratch import checkpoint
@@ -9,6 +11,7 @@ from celltally.operators import assignment
 from celltally.operators.measures import pivot_matrix
 from celltally.operators.quantification import Analysis
 from celltally.plans.full_run import fastq_to_matrix
+from celltally.plans.index import build_index
 from celltally.plans.quantify import count_alignments, quantify_chunks
 from celltally.queries.study import Study
 from celltally.sinks.files import Mode, open_outputs
@@ -38,6 +41,22 @@ def quantify_transcriptome_job(spark: SparkSession, folder: str) -> DataFrame:
     return _quantify(Study(spark, folder), Analysis("transcriptome", "set"))
 
 
+def analyse_from_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A routine run for stranded libraries: strict cleaning, then analysis against a stored index."""
+    study = Study(spark, folder)
+    index = build_index(spark, study.organism(), study.new_output("index"))
+    recipe = replace(study.adapter_recipe(), end_quality=10, window_quality=20, min_length=40)
+    analysis = Analysis(
+        rna_metrics=True,
+        min_overlap=10,
+        ribosomal_type="rRNA",
+        strand_specificity="FIRST_READ_TRANSCRIPTION_STRAND",
+        ignored_contigs=["chrM"],
+    )
+    places = study.location("chunk_lines"), study.new_output("results")
+    return quantify_chunks(spark, *places, index, analysis, recipe=recipe)
+
+
 def count_alignments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count the alignments that were made elsewhere."""
     study = Study(spark, folder)

@@ -13,7 +13,7 @@ from celltally.operators.fragments import primary_fragments
 from celltally.operators.measures import CHUNK_COUNTS_SCHEMA, merge_measures, split_measures
 from celltally.operators.recipes import AdapterRecipe, ComplexityRecipe
 from celltally.operators.sequences import Tiles
-from celltally.plans.quantify import Annotation, Organism
+from celltally.plans.organism import Annotation, Organism
 from celltally.sources.archive import TableArchive
 from celltally.sources.chunks import read_chunks
 from celltally.sources.fasta import read_adapters

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gzip
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import StrEnum
 from itertools import groupby
 
@@ -21,13 +21,14 @@ from celltally.functions.text import literal
 
 GZIP_LEVEL = 1
 BEFORE_ALL_LINES = -(1 << 63)
+LEFTOVERS_SHOWN = 5
 
 
 class Mode(StrEnum):
     """What a job does about output that is already there.
 
-    No mode deletes anything. `OVERWRITE` replaces files of the same name; other files of the
-    earlier run stay in the folder, and this library's readers skip them.
+    No mode deletes anything. `OVERWRITE` replaces files of the same name, and is refused if reads
+    of an earlier run would stay in the folder beside the new ones.
     """
 
     ERROR = "error"
@@ -35,8 +36,8 @@ class Mode(StrEnum):
     RESUME = "resume"
 
 
-def open_outputs(folders: Sequence[str], mode: Mode | str, **settings: object) -> list[Run]:
-    """Start or resume a run in each folder, after checking that all of them may be written.
+def check_outputs(folders: Sequence[str], mode: Mode | str, **settings: object) -> Callable[[], list[Run]]:
+    """Check that all folders may be written, and give the function that starts or resumes a run in each.
 
     `settings` are whatever decides the output's content, such as its `source`; a run resumes only
     under the same ones. A run without any merely reserves its folder for a job that will resume it.
@@ -54,8 +55,29 @@ def open_outputs(folders: Sequence[str], mode: Mode | str, **settings: object) -
             resumed[folder] = run
         elif run.settings:
             raise ValueError(f"cannot resume {folder}: it was started with {run.settings}, not {described}")
-    runs = {folder: resumed.get(folder) or Run.start(folder, described) for folder in dict.fromkeys(folders)}
-    return [runs[folder] for folder in folders]
+
+    def start() -> list[Run]:
+        runs = {folder: resumed.get(folder) or Run.start(folder, described) for folder in dict.fromkeys(folders)}
+        return [runs[folder] for folder in folders]
+
+    return start
+
+
+def open_outputs(folders: Sequence[str], mode: Mode | str, **settings: object) -> list[Run]:
+    """Start or resume a run in each folder, after `check_outputs`."""
+    return check_outputs(folders, mode, **settings)()
+
+
+def refuse_leftovers(folder: str, planned: DataFrame, pattern: str) -> None:
+    """Raise if `folder` has files that match a SQL regular expression and are not among the `planned` names.
+
+    Whoever lists the folder afterwards would take such files for output, and count their reads twice.
+    """
+    if present := storage.file_sizes(folder):
+        alike = names_frame(planned.sparkSession, present).where(f"file_name RLIKE {pattern}")
+        stale = alike.join(planned.toDF("file_name"), "file_name", "left_anti").orderBy("file_name")
+        if names := [row.file_name for row in stale.take(LEFTOVERS_SHOWN)]:
+            raise FileExistsError(f"this run would not replace files such as {names} in {folder}; use a new folder")
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,12 +98,15 @@ def _file_content(name: str, parts: Iterable[pa.RecordBatch]) -> Iterator[bytes]
         yield gzip.compress(b"", mtime=0)
 
 
-def write_texts(texts: DataFrame, run: Run) -> None:
+def write_texts(texts: DataFrame, run: Run, block: str | None = None) -> None:
     """Write each `file_name` as its `text` values joined in the order of `place`.
 
     Blocks of a file are sorted and compressed in separate tasks. Since gzip members can be
     joined end to end, the task that owns the file only streams finished bytes into it, so even a
     very large file holds up no stage. Files that the run has already finished are not touched.
+
+    If `texts` already has each run of places in one partition, `block` names the column that tells
+    the runs apart, and only compressed bytes are shuffled.
     """
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +115,18 @@ def write_texts(texts: DataFrame, run: Run) -> None:
             run.publish(name, _file_content(name, parts))
             yield pa.record_batch({"file_name": [name]})
 
-    if finished := run.finished_files():
-        texts = join_lookup(texts, names_frame(texts.sparkSession, finished), ["file_name"], "left_anti")
+    def unfinished(rows: DataFrame) -> DataFrame:
+        finished = run.finished_files()
+        return join_lookup(rows, names_frame(spark, finished), ["file_name"], "left_anti") if finished else rows
+
+    def packed(rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions("file_name", "place")
+        return ordered.mapInArrow(_pack, "file_name string, place bigint, content binary")
+
+    spark = texts.sparkSession
+    texts = texts.selectExpr("file_name", f"{block or block_of('place')} AS block", "bigint(place) AS place", "text")
     (
-        texts.selectExpr("file_name", f"{block_of('place')} AS block", "bigint(place) AS place", "text")
-        .repartition("file_name", "block")
-        .sortWithinPartitions("file_name", "place")
-        .mapInArrow(_pack, "file_name string, place bigint, content binary")
+        (unfinished(packed(texts)) if block else packed(unfinished(texts).repartition("file_name", "block")))
         .repartition("file_name")
         .sortWithinPartitions("file_name", "place")
         .mapInArrow(publish, "file_name string")

@@ -10,6 +10,8 @@ from celltally.functions.reads import MATES, chunk_line, mate_columns
 from celltally.functions.text import extension, stem, without_gz
 from celltally.sinks.files import write_lines, write_texts
 
+FASTQ_NAME = r"r'_part[0-9]+(_[12])?\.(fastq|fq)\z'"
+
 
 def write_chunks(reads: DataFrame, run: Run, even_if_empty: DataFrame | None = None) -> None:
     """Write one gzip chunk per `file_name`, with one fragment per line in `line_no` order."""

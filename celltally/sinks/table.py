@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from celltally.core import storage
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint_and_measure
+from celltally.core.scratch import checkpoint, measure
 
 VERSIONS = "_versions"
 REJECTED = "rejected"
@@ -30,6 +30,14 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
 
 
+def _bucket(keys: Sequence[str], buckets: int) -> str:
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+
+
+def _touched_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> set[str]:
+    return {f"bucket={number}" for number in measure(rows, found=f"collect_set({_bucket(keys, buckets)})")["found"]}
+
+
 class StoredTable:
     """A table with one writer at a time, whose readers see either the old or the new state.
 
@@ -71,6 +79,13 @@ class StoredTable:
         folders = version.folders.values() if labels is None else [version.folders[label] for label in labels]
         return rows.unionByName(self._scan(folders, version.schema)) if folders else rows
 
+    def related(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table's rows in the buckets that a `merge` of the stored `rows` would touch. No others are read."""
+        version = self.version()
+        touched = _touched_buckets(rows, keys, version.buckets) if version.folders else set()
+        folders = [folder for name, folder in version.folders.items() if name in touched]
+        return self._scan(folders, rows.schema.toNullable().toDDL())
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the table's content."""
         if not self.has_applied(label):
@@ -96,10 +111,8 @@ class StoredTable:
         if self.has_applied(label):
             return
         old, schema = self.version(), rows.schema.toNullable().toDDL()
-        buckets = old.buckets or self.buckets
-        bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-        rows, measured = checkpoint_and_measure(rows, touched=f"collect_set({bucket})")
-        touched = {f"bucket={number}" for number in measured["touched"]}
+        rows, buckets = checkpoint(rows), old.buckets or self.buckets
+        bucket, touched = _bucket(keys, buckets), _touched_buckets(rows, keys, buckets)
         stored = self._scan([folder for name, folder in old.folders.items() if name in touched], schema)
 
         folder = self._new_folder(old)

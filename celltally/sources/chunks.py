@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import derive, derive_once, spread, summarize
-from celltally.core.joins import join_lookup
-from celltally.core.scratch import checkpoint
+from celltally.core.frames import derive, derive_once, spread, summarize, union_all
+from celltally.core.joins import Lookup
+from celltally.core.scratch import checkpoint, store
 from celltally.functions.reads import read_id, valid_bases, valid_qualities
 from celltally.functions.text import NUMBER, SAFE_NAME, strip_line
-from celltally.sources.lines import content_lines, list_files, read_lines
+from celltally.sources.lines import content_lines, is_table, list_files, read_lines, rejected_lines
 
 CHUNK_NAME = rf"r'\A({SAFE_NAME})_part({NUMBER})\.(?:fastq|fq)\.gz\z'"
 MISSING_CHUNKS_SHOWN = 10
@@ -17,13 +19,18 @@ MISSING_CHUNKS_SHOWN = 10
 _FIELDS = r"split(line_text, '\t')"
 
 
-def read_chunk_lines(spark: SparkSession, location: str, manifest: str | None = None) -> DataFrame:
-    """The lines of all chunks at a location, or of those that a chunk manifest lists."""
-    return read_lines(spark, location, None if manifest is None else listed_chunks(spark, location, manifest))
+def read_chunk_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
+    """The lines of all chunks at a location, or of those named in `only`. Even a file of no bytes has a blank one."""
+    lines = read_lines(spark, location, only)
+    if is_table(location):
+        return lines
+    return union_all([lines, list_files(spark, location) if only is None else only.select("file_name")])
 
 
-def listed_chunks(spark: SparkSession, location: str, manifest: str) -> DataFrame:
-    """The distinct `file_name`s of a chunk manifest. It is an error if one is not at `location`."""
+def listed_chunks(spark: SparkSession, location: str, manifest: str | None) -> DataFrame | None:
+    """The distinct `file_name`s of a chunk manifest, if there is one. It is an error if one is not at `location`."""
+    if manifest is None:
+        return None
     listed = checkpoint(content_lines(read_lines(spark, manifest)).selectExpr("line_text AS file_name").distinct())
     missing = listed.join(list_files(spark, location), "file_name", "left_anti")
     if examples := missing.orderBy("file_name").take(MISSING_CHUNKS_SHOWN):
@@ -32,9 +39,16 @@ def listed_chunks(spark: SparkSession, location: str, manifest: str) -> DataFram
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """Each non-blank file's sample (null for a bad name) and the field count of its first line."""
-    widths = summarize(content_lines(lines), ["file_name"], width=f"min_by(size({_FIELDS}), line_no)")
-    return derive(widths, sample_name=f"nullif(regexp_extract(file_name, {CHUNK_NAME}, 1), '')")
+    """Each file's sample, non-blank lines, the field count of the first, and the `fault` that rejects it whole."""
+    files = summarize(
+        lines.selectExpr("file_name", "line_no", f"nullif({strip_line()}, '') AS line_text"),
+        ["file_name"],
+        total_lines="count(line_text)",
+        width=f"min_by(size({_FIELDS}), line_no) FILTER (WHERE line_text IS NOT NULL)",
+    )
+    fault = f"""CASE WHEN file_name NOT RLIKE {CHUNK_NAME} THEN 'bad_name' WHEN total_lines = 0 THEN 'empty'
+        WHEN width NOT IN (4, 8) THEN 'bad_layout' END"""
+    return derive(files, sample_name=f"nullif(regexp_extract(file_name, {CHUNK_NAME}, 1), '')", fault=fault)
 
 
 def _valid_mate(first: int) -> str:
@@ -43,72 +57,85 @@ def _valid_mate(first: int) -> str:
     return f"({markers} AND {valid_bases(seq)} AND {valid_qualities(qual, seq)})"
 
 
-def check_chunk_lines(lines: DataFrame) -> DataFrame:
-    """Add `sample_name`, `width`, `fields` and `reason` to every non-blank line, without a shuffle.
+@dataclass(frozen=True)
+class CheckedChunks:
+    """The verdicts on some chunks' `files` and on their non-blank `lines`.
 
-    `reason` is null for a valid fragment. Otherwise the whole file has a bad_name or a bad_layout
-    (its first line has neither 4 nor 8 fields), or the line has a bad_width or a bad_read.
+    A whole file is rejected for a bad_name, for being empty, or for a bad_layout (its first line has
+    neither 4 nor 8 fields). In other files, a line is rejected for a bad_width or a bad_read.
     """
-    described = join_lookup(content_lines(spread(lines)), _describe_files(lines), ["file_name"])
-    reason = f"""CASE
-        WHEN sample_name IS NULL THEN 'bad_name'
-        WHEN width NOT IN (4, 8) THEN 'bad_layout'
-        WHEN size(fields) != width THEN 'bad_width'
-        WHEN NOT ({_valid_mate(0)} AND (width = 4 OR {_valid_mate(4)})) THEN 'bad_read' END"""
-    return derive_once(derive_once(described, fields=_FIELDS), reason=reason)
-
-
-def valid_reads(checked: DataFrame, *extra_columns: str) -> DataFrame:
-    """The valid lines as fragments, with upper-case bases. Mate 2's columns are null if single-end."""
-    return checked.where("reason IS NULL").selectExpr(
-        "file_name",
-        "line_no",
-        "sample_name",
-        f"{read_id('fields[0]')} AS read_id",
-        "get(fields, 0) AS header1",
-        "upper(get(fields, 1)) AS seq1",
-        "get(fields, 2) AS plus1",
-        "get(fields, 3) AS qual1",
-        "get(fields, 4) AS header2",
-        "upper(get(fields, 5)) AS seq2",
-        "get(fields, 6) AS plus2",
-        "get(fields, 7) AS qual2",
-        *extra_columns,
-    )
+
+    files: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> CheckedChunks:
+        """Check `lines` without shuffling them. A valid one keeps its `fields`, and any other its text."""
+        files = Lookup.of(_describe_files(lines))
+        described = derive_once(files.join(content_lines(spread(lines)), ["file_name"]), fields=_FIELDS)
+        reason = f"""CASE
+            WHEN fault IS NOT NULL THEN fault
+            WHEN size(fields) != width THEN 'bad_width'
+            WHEN NOT ({_valid_mate(0)} AND (width = 4 OR {_valid_mate(4)})) THEN 'bad_read' END"""
+        judged = derive_once(described, reason=reason).drop("total_lines", "width", "fault")
+        parted = derive(judged, fields="nvl2(reason, NULL, fields)", line_text="nvl2(reason, line_text, NULL)")
+        return cls(files.table, parted)
+
+    def stored(self) -> CheckedChunks:
+        """The same, checked once for a job that needs both the reads and the rejects. Each reads only its columns."""
+        return replace(self, lines=store(self.lines))
+
+    def accepted(self) -> DataFrame:
+        """The `file_name`s that are not rejected whole."""
+        return self.files.where("fault IS NULL").select("file_name")
+
+    def rejected(self) -> DataFrame:
+        """The `rejected_lines`, and a row with a null `line_no` for each file that is rejected whole."""
+        files = self.files.where("fault IS NOT NULL").selectExpr("file_name", "fault AS reason")
+        return union_all([rejected_lines(self.lines), files])
+
+    def reads(self, *extra_columns: str) -> DataFrame:
+        """The valid lines as fragments, with upper-case bases. Mate 2's columns are null if single-end."""
+        return self.lines.where("reason IS NULL").selectExpr(
+            "file_name",
+            "line_no",
+            "sample_name",
+            f"{read_id('fields[0]')} AS read_id",
+            "get(fields, 0) AS header1",
+            "upper(get(fields, 1)) AS seq1",
+            "get(fields, 2) AS plus1",
+            "get(fields, 3) AS qual1",
+            "get(fields, 4) AS header2",
+            "upper(get(fields, 5)) AS seq2",
+            "get(fields, 6) AS plus2",
+            "get(fields, 7) AS qual2",
+            *extra_columns,
+        )
+
+    def summary(self, rejected: DataFrame) -> DataFrame:
+        """One row per file with its status and line counts, given its stored `rejected` rows."""
+        faults = summarize(
+            rejected,
+            ["file_name"],
+            bad_width="count_if(reason = 'bad_width')",
+            bad_reads="count_if(reason = 'bad_read')",
+            rejected="count(line_no)",
+        )
+        return self.files.join(faults, "file_name", "left").selectExpr(
+            "file_name",
+            "coalesce(fault, if(width = 4, 'single', 'paired')) AS status",
+            "sample_name",
+            f"try_cast(regexp_extract(file_name, {CHUNK_NAME}, 2) AS bigint) AS chunk_no",
+            "total_lines",
+            "coalesce(bad_width, 0) AS bad_width",
+            "coalesce(bad_reads, 0) AS bad_reads",
+            "total_lines - coalesce(rejected, 0) AS fragments",
+        )
 
 
 def read_chunks(lines: DataFrame) -> DataFrame:
     """One row per valid fragment, identified by `file_name` and `line_no`."""
-    return valid_reads(check_chunk_lines(lines))
-
-
-def validate_chunks(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per file with its status and line counts, given the `rejected_lines` of `lines`."""
-    stripped = lines.selectExpr("file_name", "line_no", f"nullif({strip_line()}, '') AS line_text")
-    files = summarize(
-        stripped,
-        ["file_name"],
-        total_lines="count(line_text)",
-        width=f"min_by(size({_FIELDS}), line_no) FILTER (WHERE line_text IS NOT NULL)",
-    )
-    faults = summarize(
-        rejected,
-        ["file_name"],
-        bad_width="count_if(reason = 'bad_width')",
-        bad_reads="count_if(reason = 'bad_read')",
-        rejected="count(*)",
-    )
-    return files.join(faults, "file_name", "left").selectExpr(
-        "file_name",
-        f"""CASE WHEN file_name NOT RLIKE {CHUNK_NAME} THEN 'bad_name' WHEN total_lines = 0 THEN 'empty'
-            WHEN width = 4 THEN 'single' WHEN width = 8 THEN 'paired' ELSE 'bad_layout' END AS status""",
-        f"nullif(regexp_extract(file_name, {CHUNK_NAME}, 1), '') AS sample_name",
-        f"try_cast(regexp_extract(file_name, {CHUNK_NAME}, 2) AS bigint) AS chunk_no",
-        "total_lines",
-        "coalesce(bad_width, 0) AS bad_width",
-        "coalesce(bad_reads, 0) AS bad_reads",
-        "total_lines - coalesce(rejected, 0) AS fragments",
-    )
+    return CheckedChunks.of(lines).reads()
 
 
 def each_mate(reads: DataFrame, keep: list[str], **columns: str) -> DataFrame:

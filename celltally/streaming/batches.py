@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.core import storage
+from celltally.core.frames import names_frame, union_all
+from celltally.core.joins import join_lookup
+from celltally.core.receipts import Run
 from celltally.core.scratch import temporary_tables
-from celltally.sources.lines import LINES_SCHEMA, TEXT_SCAN_COLUMNS, number_lines
+from celltally.sources.lines import LINES_SCHEMA, read_text_paths
 from celltally.sources.reports import REPORT_SCAN_COLUMNS, REPORTS_SCHEMA
 
 PROGRESS_FOLDER = "_progress"
+EMPTY_FILES_FOLDER = "_empty_files"
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _current_lines(listing: DataFrame) -> DataFrame:
+    """The lines of one batch's files, of which there are at most `files_per_batch`."""
+    spark, files = listing.sparkSession, listing.toArrow()
+    places = [posixpath.split(path) for path in files["path"].to_pylist()]
+    runs = {folder: Run.current(folder) for folder in {folder for folder, _ in places}}
+    replaced = {(folder, name) for folder, run in runs.items() if run for name in run.leftover_files()}
+    files = files.append_column("file_name", pa.array([name for _, name in places], pa.string()))
+    files = files.filter(pa.array([place not in replaced for place in places], pa.bool_()))
+    times = spark.createDataFrame(files.drop_columns("path").to_pylist(), "written_at timestamp, file_name string")
+    lines = read_text_paths(spark, files["path"].to_pylist())
+    return union_all([join_lookup(lines, times, ["file_name"]), times])
 
 
 @dataclass(frozen=True)
@@ -35,12 +55,19 @@ class Deliveries:
     def each_batch_of_lines(
         self, spark: SparkSession, output: str, process: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Call `process` with each batch's (file_name, line_no, line_text, written_at) rows and its label."""
+        """Call `process` with each batch's (file_name, line_no, line_text, written_at) rows and its label.
+
+        Every text file gives at least a blank line, and those that a job's later run has replaced are skipped.
+        """
         if not self.text:
             return self._start(self._read(spark, "parquet", f"{LINES_SCHEMA}, written_at timestamp"), output, process)
-        scan = self._read(spark, "text", "value string", lineSep="\n")
-        stream = scan.selectExpr(*TEXT_SCAN_COLUMNS, "_metadata.file_modification_time AS written_at")
-        return self._start(stream, output, lambda batch, label: process(number_lines(batch), label))
+
+        def process_files(files: DataFrame, label: str) -> None:
+            empty = names_frame(files.sparkSession, self._take_empty_files(output, label))
+            process(union_all([_current_lines(files), empty]), label)
+
+        listing = self._read(spark, "binaryFile", LISTING_SCHEMA).selectExpr("path", "modificationTime AS written_at")
+        return self._start(listing, output, process_files)
 
     def each_batch_of_reports(
         self, spark: SparkSession, output: str, process: Callable[[DataFrame, str], None]
@@ -51,6 +78,15 @@ class Deliveries:
         scan = self._read(spark, "text", "value string", wholetext="true")
         return self._start(scan.selectExpr(*REPORT_SCAN_COLUMNS), output, process)
 
+    def _take_empty_files(self, output: str, label: str) -> list[str]:
+        """The folder's files of no bytes, which Spark passes over, that no other batch has taken."""
+        notes = storage.join(output, EMPTY_FILES_FOLDER)
+        taken = {name: taker for taker, name in (note.split("-", 1) for note in storage.file_sizes(notes))}
+        empty = [name for name, size in storage.file_sizes(self.folder).items() if not size]
+        for name in set(empty) - set(taken):
+            storage.write_text(storage.join(notes, f"{label}-{name}"), "")
+        return [name for name in empty if taken.get(name, label) == label]
+
     def _read(self, spark: SparkSession, file_format: str, schema: str, **options: str) -> DataFrame:
         folder = storage.qualified(self.folder)
         return spark.readStream.load(

@@ -1,4 +1,8 @@
-"""Streams that keep counts current, taking back what later rows replace."""
+"""Streams that keep counts current, taking back what later rows replace.
+
+Their state has one row per fragment or report, in hash buckets by sample. A batch reads and rewrites
+only the buckets of the samples that it holds, so its cost does not grow with the number of batches.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celltally.core import storage
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import join_lookup
-from celltally.core.scratch import checkpoint_and_measure
+from celltally.core.scratch import checkpoint
+from celltally.functions.text import sample_of_file
 from celltally.operators.assignment import Counter, OverlapCounter
-from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, describe_fragments, first_record
+from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, describe_fragments, placed_record
 from celltally.operators.measures import MEASURE_KEY
 from celltally.sinks.table import DEFAULT_BUCKETS, StoredTable
 from celltally.sources.reports import current_reports, report_entries
@@ -19,25 +23,6 @@ from celltally.streaming.batches import Deliveries
 
 COUNTS = "counts"
 TOTALS = "totals"
-SOURCE_HASHES = 4096
-
-
-def _with_earlier_rows(
-    batch: DataFrame, seen: StoredTable, keys: list[str], source: str
-) -> tuple[DataFrame, DataFrame]:
-    """The stored `batch`; and it with the rows of earlier batches that share its `keys`, told apart by `is_new`.
-
-    Rows carry a short hash of their `source` column. Filtering on the batch's hashes lets Parquet
-    skip the history of other sources unread.
-    """
-    hashed = derive(batch, source_hash=f"pmod(hash({source}), {SOURCE_HASHES})")
-    batch, measured = checkpoint_and_measure(hashed, hashes="collect_set(source_hash)")
-    rows = derive(batch, is_new="true")
-    if seen.exists() and measured["hashes"]:
-        related = seen.read().where(f"source_hash IN ({', '.join(map(str, measured['hashes']))})")
-        earlier = join_lookup(related, batch.select(*keys).distinct(), keys, "left_semi")
-        rows = rows.unionByName(derive(earlier, is_new="false"))
-    return batch, rows
 
 
 def count_arriving_alignments(
@@ -54,25 +39,30 @@ def count_arriving_alignments(
     the verdict before it counts -1 and the verdict after it +1; all others are left alone.
     """
     counts = StoredTable(spark, storage.join(output, COUNTS), buckets)
-    seen = StoredTable(spark, storage.join(output, "records"))
+    state = StoredTable(spark, storage.join(output, "fragments"), buckets)
     index = counter.index(exons)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return summarize(rows, ["sample_name", "gene"], tally="sum(tally)").where("tally != 0")
 
+    def earliest(rows: DataFrame) -> DataFrame:
+        return summarize(rows, FRAGMENT, first1="min(first1)", first2="min(first2)")
+
     def process(lines: DataFrame, label: str) -> None:
-        records, touched = _with_earlier_rows(read_sam(lines).where(MAY_BE_PRIMARY), seen, FRAGMENT, "sample_name")
-        states = ", ".join(
-            f"struct({sign}L AS tally, {first_record(1, among)} AS mate1, {first_record(2, among)} AS mate2)"
-            for sign, among in ((-1, "NOT is_new"), (1, "true"))
+        records = derive(read_sam(lines).where(MAY_BE_PRIMARY), first1=placed_record(1), first2=placed_record(2))
+        arrived = checkpoint(earliest(records))
+        held = state.related(arrived, ["sample_name"]).withColumnsRenamed({"first1": "held1", "first2": "held2"})
+        both = arrived.join(held, FRAGMENT, "left").selectExpr(
+            *FRAGMENT,
+            """stack(2, -1L, held1.record, held2.record, 1L, least(held1, first1).record, least(held2, first2).record)
+                AS (tally, mate1, mate2)""",
         )
-        both = summarize(touched, FRAGMENT, states=f"array({states})")
         # The two states of a fragment get different ids, so that the counter judges them apart.
-        fragments = derive(both.selectExpr(*FRAGMENT, "inline(states)"), read_id="concat(tally, ':', read_id)")
+        fragments = derive(both, read_id="concat(tally, ':', read_id)")
         changes = counter.assign(describe_fragments(fragments).where("is_unique"), index).where("gene IS NOT NULL")
-        # In this order a replayed batch either finds the counts done or the records not yet added.
+        # In this order a replayed batch either finds the counts done or the state not yet changed.
         counts.merge(add_up(changes), ["sample_name"], add_up, label)
-        seen.append(records, label)
+        state.merge(arrived, ["sample_name"], earliest, label)
 
     return sam.each_batch_of_lines(spark, output, process)
 
@@ -86,26 +76,21 @@ def merge_arriving_reports(
     counts the figures behind a total, which tells a reported zero from a feature that is gone.
     """
     totals = StoredTable(spark, storage.join(output, TOTALS), buckets)
-    seen = StoredTable(spark, storage.join(output, "uploads"))
+    state, by_sample = StoredTable(spark, storage.join(output, "reports"), buckets), [sample_of_file("file_name")]
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = summarize(rows, MEASURE_KEY, tally="sum(tally)", mentions="sum(mentions)")
         return sums.where("mentions != 0 OR tally != 0")
 
     def process(batch: DataFrame, label: str) -> None:
-        uploads, touched = _with_earlier_rows(current_reports(batch), seen, ["file_name"], "file_name")
-        upload = "struct(written_at, report_id, report_text)"
-        rivals = summarize(
-            touched,
-            ["file_name"],
-            held=f"max(if(is_new, NULL, {upload}))",
-            offered=f"max(if(is_new, {upload}, NULL))",
-        )
+        uploads, upload = checkpoint(current_reports(batch)), "struct(written_at, report_id, report_text)"
+        held = state.related(uploads, by_sample).selectExpr("file_name", f"{upload} AS held")
+        rivals = uploads.selectExpr("file_name", f"{upload} AS offered").join(held, "file_name", "left")
         swapped = rivals.where("held IS NULL OR offered > held").selectExpr(
             "file_name", "stack(2, -1L, held.report_text, 1L, offered.report_text) AS (mentions, report_text)"
         )
         changes = derive(report_entries(swapped).where("tally IS NOT NULL"), tally="mentions * tally")
         totals.merge(add_up(changes), ["sample_name"], add_up, label)
-        seen.append(uploads, label)
+        state.merge(uploads, by_sample, current_reports, label)
 
     return reports.each_batch_of_reports(spark, output, process)

@@ -15,9 +15,8 @@ from celltally.operators.pairing import IS_COMPLETE, pair_by_position
 from celltally.operators.read_stats import hourly_yield
 from celltally.operators.recipes import Recipe
 from celltally.sinks.table import DEFAULT_BUCKETS, REJECTED, StoredTable
-from celltally.sources.chunks import check_chunk_lines, valid_reads
+from celltally.sources.chunks import CheckedChunks
 from celltally.sources.fastq import record_lines
-from celltally.sources.lines import rejected_lines
 from celltally.sources.manifest import mate_files, read_manifest
 from celltally.streaming.batches import Deliveries
 
@@ -27,17 +26,17 @@ YIELD = "yield"
 
 
 def clean_arriving_chunks(spark: SparkSession, chunks: Deliveries, output: str, recipe: Recipe) -> StreamingQuery:
-    """Add each batch's survivors to the table `reads` and its unusable lines to `rejected`."""
+    """Add each batch's survivors to the table `reads` and its unusable files and lines to `rejected`."""
     if recipe.needs_whole_samples:
         raise ValueError("this recipe needs all chunks of a sample at once, so it cannot clean a stream")
     reads, rejected = (StoredTable(spark, storage.join(output, name)) for name in (READS, REJECTED))
 
     def process(lines: DataFrame, label: str) -> None:
-        checked = check_chunk_lines(lines)
+        checked = CheckedChunks.of(lines).stored()
         concurrently(
             spark,
-            lambda: rejected.append(rejected_lines(checked), label),
-            lambda: reads.append(recipe.clean(valid_reads(checked)), label),
+            lambda: rejected.append(checked.rejected(), label),
+            lambda: reads.append(recipe.clean(checked.reads()), label),
         )
 
     return chunks.each_batch_of_lines(spark, output, process)
@@ -51,7 +50,7 @@ def track_hourly_yield(
     sums = {name: f"sum({name})" for name in ("chunks", "fragments", "bases", "q30_bases")}
 
     def process(lines: DataFrame, label: str) -> None:
-        figures = hourly_yield(valid_reads(check_chunk_lines(lines), "written_at"))
+        figures = hourly_yield(CheckedChunks.of(lines).reads("written_at"))
         table.merge(figures, ["hour_start"], lambda rows: summarize(rows, ["sample_name", "hour_start"], **sums), label)
 
     return chunks.each_batch_of_lines(spark, output, process)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 
+from celltally.sinks.table import REJECTED, StoredTable
 from celltally.sources.lines import LINES_SCHEMA
 from tests.odd_study import SCHEMAS
 from tests.plain import guarantees
@@ -97,6 +98,25 @@ def as_files(study, table, folder):
     return str(folder if "file_name" in SCHEMAS[table] else folder / table)
 
 
+def chunk_files(study, folder):
+    """Write a study's chunks, with one more that has no bytes and one whose gzip stream is empty."""
+    write_file(folder / "hollow_part0.fq.gz", "")
+    (folder / "hollow_part1.fq.gz").touch()
+    return as_files(study, "chunk_lines", folder)
+
+
+def unusable_files(study):
+    """The sorted names and faults of the `chunk_files` that a job should set aside whole."""
+    visible = [(row.file_name, row.status) for row in study.validate_chunks() if not row.file_name.startswith("_")]
+    hollow = [(f"hollow_part{number}.fq.gz", "empty") for number in (0, 1)]
+    return sorted(file for file in visible + hollow if file[1] not in ("single", "paired"))
+
+
+def rejected_files(spark, folder):
+    rejected = StoredTable(spark, f"{folder}/{REJECTED}").read()
+    return sorted(rejected.where("line_no IS NULL").select("file_name", "reason").collect())
+
+
 def joined_lines(rows, name):
     """The text that rows of numbered lines make, by the file in their column `name`."""
     files = grouped(sorted(rows, key=lambda row: row.line_no), name)

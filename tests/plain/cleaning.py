@@ -41,12 +41,12 @@ def trim_end(mate, quality):
     return cut(mate, 0, max((i + 1 for i, q in enumerate(scores(mate.qual)) if q >= quality), default=0))
 
 
-def sliding_window(mate):
+def sliding_window(mate, least=15):
     quality = scores(mate.qual)
-    poor = next((p for p in range(1, len(quality) - 2) if sum(quality[p - 1 : p + 3]) < 60), None)
+    poor = next((p for p in range(1, len(quality) - 2) if sum(quality[p - 1 : p + 3]) < 4 * least), None)
     if poor == 1 or len(quality) < 4:
         return cut(mate, 0, 0)
-    return trim_end(cut(mate, 0, poor + 2) if poor else mate, 15)
+    return trim_end(cut(mate, 0, poor + 2) if poor else mate, least)
 
 
 def quality_tail(mate):
@@ -100,12 +100,13 @@ def detect_adapters(fragments, candidates):
     return chosen
 
 
-def adapter_recipe(fragments, adapters):
+def adapter_recipe(fragments, adapters, ends=3, window=15, shortest=36):
     clipped = [bases for name, bases in adapters.items() if not name.startswith("Prefix")]
     prefixes = adapters.get("Prefix/1", ""), adapters.get("Prefix/2", "")
     for fragment in fragments:
-        mates = [sliding_window(trim_end(trim_start(clip_adapters(mate, clipped), 3), 3)) for mate in fragment.mates]
-        if all(len(mate.seq) >= 36 for mate in mates):
+        mates = [trim_end(trim_start(clip_adapters(mate, clipped), ends), ends) for mate in fragment.mates]
+        mates = [sliding_window(mate, window) for mate in mates]
+        if all(len(mate.seq) >= shortest for mate in mates):
             if len(mates) == 1 or read_through(*fragment.mates, *prefixes)[0] is None:
                 yield fragment.but(mates=mates)
 

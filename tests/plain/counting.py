@@ -99,14 +99,15 @@ def models_by_position(models):
     return found
 
 
-def genes_under(record, exons_at):
-    return {exon.gene for place in record.covered for exon in exons_at.get(place, ())}
+def genes_under(record, exons_at, min_overlap=1):
+    shared = Counter(gene for place in set(record.covered) for gene in {exon.gene for exon in exons_at.get(place, ())})
+    return {gene for gene, positions in shared.items() if positions >= min_overlap}
 
 
-def by_overlap(fragment, exons_at):
+def by_overlap(fragment, exons_at, min_overlap=1):
     if not fragment.unique:
         return "multimapping" if fragment.mapped else "unmapped", None
-    hit = [genes_under(record, exons_at) for record in fragment.mapped]
+    hit = [genes_under(record, exons_at, min_overlap) for record in fragment.mapped]
     genes = set.intersection(*hit) or set.union(*hit)
     return ("assigned", min(genes)) if len(genes) == 1 else ("ambiguity" if genes else "nofeatures", None)
 
@@ -127,8 +128,8 @@ def by_sets(fragment, exons_at, mode="union"):
     return ("assigned", min(genes)) if len(genes) == 1 else ("ambiguous" if genes else "no_feature", None)
 
 
-def overlap_metrics(fragments, exons_at):
-    found = Counter(by_overlap(fragment, exons_at)[0] for fragment in fragments)
+def overlap_metrics(fragments, exons_at, min_overlap=1):
+    found = Counter(by_overlap(fragment, exons_at, min_overlap)[0] for fragment in fragments)
     failures = ("ambiguity", "multimapping", "nofeatures", "unmapped", "mappingquality")
     return {"QC_featureCount_assigned": found["assigned"]} | {
         f"QC_featureCount_unassigned_{name}": found[name] for name in failures

@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow.parquet as pq
 
@@ -164,6 +164,26 @@ class Annotation(Tables):
                     Row(contig=contig, pos=start + 1, kmer=word, occurrences=len(places)) for contig, start in places
                 )
 
+    def build_index_job(self):
+        words, spliced = genome.word_places(self.genome).values(), list(genome.spliced(self.models, self.genome))
+        everywhere = Counter(contig for places in words for contig, _ in places)
+        unique = Counter(places[0][0] for places in words if len(places) == 1)
+        for contig in {*self.genome, *(row.contig for row in [*self.exons, *self.models])}:
+            length = len(self.genome.get(contig, ""))
+            exons, models = ([row for row in rows if row.contig == contig] for rows in (self.exons, self.models))
+            yield Row(
+                contig=contig,
+                seq_length=length or None,
+                words=everywhere[contig],
+                unique_words=unique[contig],
+                genes=len({exon.gene for exon in exons}),
+                transcripts=len(models),
+                introns=len({intron for model in models for intron in model.introns}),
+                transcript_bases=sum(len(bases) for model, bases in spliced if model.contig == contig),
+                stray_exons=sum(exon.end_pos > length for exon in exons),
+                stray_transcripts=sum(any(end > length for _, end in model.exons) for model in models),
+            )
+
     def build_transcript_sequences(self):
         for model, bases in genome.spliced(self.models, self.genome):
             seq = reverse_complement(bases) if model.strand == "-" else bases
@@ -287,6 +307,35 @@ class Aligning(Ingest, Annotation):
         introns = self.introns | {gap for gap, mates in support.items() if mates >= 2}
         return [hit.pick(*HIT) for hit in self.hits_on_genome(self.reads, introns)]
 
+    def align_to_sam_job(self):
+        reads = {(read.file_name, read.line_no): read for read in self.reads}
+        firsts = {(hit.file_name, hit.line_no, hit.mate): hit for hit in self.genome_hits if hit.hit == 1}
+
+        def order(hit):
+            return hit.pos is None, hit.contig or "*", hit.pos or 0, f"{hit.file_name}:{hit.line_no}", hit.mate, hit.hit
+
+        for hits in grouped(sorted(self.genome_hits, key=order), "sample_name").values():
+            for record_no, hit in enumerate(hits, start=1):
+                mate, turned = reads[hit.file_name, hit.line_no].mates[hit.mate - 1], hit.strand == "-"
+                other = firsts.get((hit.file_name, hit.line_no, 3 - hit.mate), Row(contig=None, pos=None, strand=None))
+                paired = 1 + 64 * hit.mate + 8 * (other.pos is None) + 32 * (other.strand == "-")
+                yield hit.pick(
+                    "sample_name",
+                    record_no=record_no,
+                    read_name=order(hit)[3],
+                    flag=4 * (hit.pos is None) + 16 * turned + 256 * (hit.hit > 1) + paired * hit.paired,
+                    contig=hit.contig or "*",
+                    pos=hit.pos or 0,
+                    mapq=hit.mapq,
+                    cigar=hit.cigar or "*",
+                    mate_contig=other.contig or "*",
+                    mate_pos=other.pos or 0,
+                    seq=reverse_complement(mate.seq) if turned else mate.seq,
+                    qual=mate.qual[::-1] if turned else mate.qual,
+                    nh=hit.nh,
+                    hit=hit.hit,
+                )
+
     def compare_aligners(self):
         others, mates = grouped(self.transcript_hits, *PLACE, "mate"), []
         for key, hits in grouped(self.genome_hits, *PLACE, "mate").items():
@@ -315,22 +364,28 @@ class Aligning(Ingest, Annotation):
 
         return per_sample(fragments, tallies, kind="gene")
 
-    def genome_measures(self, hits):
+    def genome_measures(self, hits, min_overlap=1, ribosomal=None, specificity="NONE", ignored=None):
         fragments = list(counting.fragments_of(counting.hits_as_records(hits)))
-        regions = counting.regions_by_position(self.models, ribosomal=[])
-        yield from self.gene_rows(fragments, counting.by_overlap)
+        regions = counting.regions_by_position(self.models, ribosomal or [])
+        classes = ("ribosomal", "coding", "utr", "intronic", "intergenic")[ribosomal is None :]
+        yield from self.gene_rows(fragments, partial(counting.by_overlap, min_overlap=min_overlap))
         for metrics in (
             (counting.mapping_metrics,),
             (counting.splice_metrics, self.genome, self.introns),
-            (counting.overlap_metrics, self.exons_at),
-            (counting.region_metrics, regions, ("coding", "utr", "intronic", "intergenic")),
-            (counting.strand_metrics, {}, "NONE", None),
+            (counting.overlap_metrics, self.exons_at, min_overlap),
+            (counting.region_metrics, regions, classes),
+            (counting.strand_metrics, self.models_at, specificity, ignored),
         ):
             yield from per_sample(fragments, *metrics, kind="qc")
 
     def quantify_genome_job(self):
         return self.genome_measures(self.genome_hits)
 
+    def analyse_from_index_job(self):
+        cleaned = list(cleaning.adapter_recipe(self.reads, self.fasta["adapters.fa"], 10, 20, 40))
+        ribosomal = [exon for exon in self.exons if exon.gene_type == "rRNA"]
+        return self.genome_measures(self.hits_on_genome(cleaned, self.introns), 10, ribosomal, SPECIFICITIES[1], "chrM")
+
     def quantify_transcriptome_job(self):
         fragments = list(counting.fragments_of(counting.hits_as_records(self.transcript_hits)))
         yield from self.gene_rows(fragments, counting.by_sets)

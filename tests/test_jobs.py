@@ -4,14 +4,29 @@ import json
 
 import pytest
 
-from celltally.cli import main
+from celltally.cli import build_parser, main, recipe_of
 from celltally.operators.cells.labels import classify_cell_types
 from celltally.operators.quantification import Analysis
 from celltally.plans import full_run
 from celltally.plans.predict import publish_prediction
 from celltally.queries.study import Study
+from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.table import StoredTable
-from tests.helpers import as_files, assert_same_rows, joined_lines, read_folder, rows_of, write_file
+from celltally.sources.chunks import read_chunks
+from celltally.sources.lines import read_lines
+from celltally.streaming.batches import Deliveries
+from celltally.streaming.reads import YIELD, track_hourly_yield
+from tests.helpers import (
+    as_files,
+    assert_same_rows,
+    chunk_files,
+    joined_lines,
+    read_folder,
+    rejected_files,
+    rows_of,
+    unusable_files,
+    write_file,
+)
 from tests.plain import counting, ingest, measures
 from tests.plain.text import Row, grouped, strip
 
@@ -42,7 +57,18 @@ def files(spark, odd, tmp_path_factory):
     tables = ("accession", "manifest", "fastq", "sam", "fasta", "gtf", "refflat")
     found = Row(**{name: as_files(odd, f"{name}_lines", tmp_path_factory.mktemp(name)) for name in tables})
     organism = {"genome": f"{found.fasta}/genome.fa", "annotation": found.gtf, "transcripts": found.refflat}
-    return found.but(organism=organism, chunks=as_files(odd, "chunk_lines", tmp_path_factory.mktemp("chunks")))
+    return found.but(organism=organism, chunks=chunk_files(odd, tmp_path_factory.mktemp("chunks")))
+
+
+@pytest.fixture(scope="module")
+def index(odd, spark, tmp_path_factory):
+    """A stored index whose source files have been emptied."""
+    sources, folder = tmp_path_factory.mktemp("sources"), tmp_path_factory.mktemp("index")
+    fasta, gtf, refflat = (as_files(odd, f"{name}_lines", sources) for name in ("fasta", "gtf", "refflat"))
+    run("index", genome=f"{fasta}/genome.fa", annotation=gtf, transcripts=refflat, output=folder)
+    for path in sources.iterdir():
+        path.write_text("")
+    return folder
 
 
 @pytest.fixture
@@ -67,6 +93,30 @@ def test_split_writes_chunks_and_reports(odd, files, places):
         run("split", manifest=files.manifest, input=files.fastq, **places)
 
 
+def test_an_overwrite_never_doubles_reads(spark, places, tmp_path):
+    def fragments_seen(stream):
+        folder, deliveries = places["output"], Deliveries(str(places["output"]), text=True)
+        track_hourly_yield(spark, deliveries, str(tmp_path / stream), 1).awaitTermination()
+        streamed = sum(row.fragments for row in StoredTable(spark, str(tmp_path / stream / YIELD)).read().collect())
+        listed = "".join(read_folder(folder).values()).count("\n")
+        return listed, read_chunks(read_lines(spark, str(folder))).count(), streamed
+
+    write_file(tmp_path / "in" / "s.fq", f"@r\n{'A' * 50}\n+\n{'I' * 50}\n" * 100)
+    options = {"manifest": write_file(tmp_path / "manifest", "s.fq"), "input": tmp_path / "in", **places}
+    run("split", chunk_bytes=2000, **options)
+    before = stamps(places["output"]), stamps(places["output"] / "_runs")
+    with pytest.raises(SystemExit, match="would not replace"):
+        run("split", "--overwrite", **options)
+    assert (stamps(places["output"]), stamps(places["output"] / "_runs")) == before
+
+    run("split", "--overwrite", chunk_bytes=1000, **options)
+    assert fragments_seen("complete") == (100, 100, 100)
+
+    (stopped,) = open_outputs([str(places["output"])], Mode.OVERWRITE, job="split")
+    stopped.publish("s_part0.fq.gz", [path.read_bytes() for path in places["output"].glob("*.gz")])
+    assert fragments_seen("stopped")[1:] == (100, 100)
+
+
 def test_downloading_then_splitting_equals_doing_both_at_once(odd, files, places, tmp_path):
     texts = read_folder(files.fastq)
     for row in odd.table("archive_files"):
@@ -96,7 +146,7 @@ def test_cleaning_resumes_with_only_the_unfinished_chunks(spark, odd, files, pla
     options, output = (
         {"input": files.chunks, "recipe": recipe, "adapters": f"{files.fasta}/{adapters}"}, places["output"]
     )
-    names = [row.file_name for row in odd.validate_chunks() if row.status != "bad_name"]
+    names = [row.file_name for row in odd.validate_chunks() if row.status in ("single", "paired")]
     wanted = dict.fromkeys(names, "") | chunk_texts(odd.survivors[recipe])
     run("clean", **options, **places)
     assert read_folder(output) == wanted
@@ -110,10 +160,12 @@ def test_cleaning_resumes_with_only_the_unfinished_chunks(spark, odd, files, pla
     assert {name for name in stopped if stopped[name] != resumed[name]} == {"p_1_part0.fastq.gz", "q_part0.fq.gz"}
     run("clean", "--resume", **options, **places)
     assert stamps(output) == resumed
+    assert read_folder(places["report"])["chunks.txt"].splitlines() == sorted(names)
+    assert rejected_files(spark, places["report"]) == unusable_files(odd)
 
     lines = [row for row in odd.table("chunk_lines") if strip(row.line_text) and not row.file_name.startswith("_")]
-    rejected = StoredTable(spark, str(places["report"] / "rejected")).read().select("file_name", "line_no").collect()
-    assert sorted(rejected) == sorted(
+    rejected = StoredTable(spark, str(places["report"] / "rejected")).read().select("file_name", "line_no")
+    assert sorted(rejected.dropna().collect()) == sorted(
         grouped(lines, "file_name", "line_no").keys() - grouped(odd.reads, "file_name", "line_no")
     )
 
@@ -154,13 +206,87 @@ def test_merging_a_folder_of_reports(spark, odd, tmp_path):
     ).read().collect()
 
 
-def test_either_aligner_works_with_either_counter(odd, files, tmp_path):
-    run("quantify", input=files.chunks, output=tmp_path, aligner="HISAT2", counter="featureCounts", **files.organism)
+def test_either_aligner_works_with_either_counter_and_a_stored_index(odd, files, index, tmp_path):
+    run("quantify", input=files.chunks, output=tmp_path, aligner="HISAT2", counter="featureCounts", index=index)
     fragments = list(counting.fragments_of(counting.hits_as_records(odd.transcript_hits)))
     wanted = report_texts(odd.gene_rows(fragments, counting.by_overlap))
     assert read_folder(tmp_path)["samples_expression.csv"] == wanted["samples_expression.csv"]
 
 
+def test_own_settings_against_a_stored_index(spark, odd, files, index, tmp_path):
+    exons = [row for row in odd.exons if row.gene_type == "rRNA"]
+    ribosomal = "".join(f"{row.contig}\t{row.start_pos}\t{row.end_pos}\t+\n" for row in exons)
+    settings = {
+        "adapters": f"{files.fasta}/adapters.fa",
+        "end_quality": 10,
+        "window_quality": 20,
+        "min_length": 40,
+        "min_overlap": 10,
+        "ribosomal_intervals": write_file(tmp_path / "ribosomal", f"@HD\n{ribosomal}chr1\tx\n"),
+        "ignored_contigs": "chrM",
+        "strand_specificity": "FIRST_READ_TRANSCRIPTION_STRAND",
+    }
+    stored = {path: path.stat().st_mtime_ns for path in index.rglob("*")}
+    run("quantify", "--rna-metrics", input=files.chunks, index=index, output=tmp_path / "out", **settings)
+    assert read_folder(tmp_path / "out") == report_texts(odd.analyse_from_index_job())
+    assert rejected_files(spark, tmp_path / "out") == unusable_files(odd)
+    assert {path: path.stat().st_mtime_ns for path in index.rglob("*")} == stored
+
+
+@pytest.mark.parametrize(
+    "setting", [{"min_overlap": 45}, {"ribosomal": [Row(contig="chr1", start_pos=1, end_pos=500)]}, {"ignored": "chrM"}]
+)
+def test_the_odd_study_is_sensitive_to_each_analysis_setting(odd, setting):
+    assert report_texts(odd.genome_measures(odd.genome_hits, **setting)) != report_texts(odd.quantify_genome_job())
+
+
+@pytest.mark.parametrize(
+    ("recipe", "adapters", "changes"),
+    [
+        ("adapters", "adapters.fa", "--end-quality=35 --window=1 --window-quality=35 --min-length=70"),
+        (
+            "complexity",
+            "candidates.fa",
+            "--crop=3 --end-quality=2 --min-cropped-length=60 --min-complexity=90 --tail-quality=45 --min-length=60",
+        ),
+    ],
+)
+def test_every_recipe_threshold_changes_the_result(spark, odd, files, recipe, adapters, changes):
+    reads = Study(spark, odd.folder).reads()
+    command = f"clean --input=in --output=out --report=report --recipe={recipe} --adapters={files.fasta}/{adapters}"
+
+    def cleaned(*options):
+        chosen = recipe_of(spark, build_parser().parse_args([*command.split(), *options]))
+        return set(chosen.clean(reads).collect())
+
+    usual = cleaned()
+    assert [change for change in changes.split() if cleaned(change) == usual] == []
+
+
+def test_a_missing_or_unfinished_index_is_refused(files, tmp_path):
+    open_outputs([str(tmp_path / "unfinished")], Mode.ERROR, job="index")
+    for name in ("missing", "unfinished"):
+        with pytest.raises(SystemExit, match="no finished index"):
+            run("quantify", input=files.chunks, index=tmp_path / name, output=tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_kept_alignments_are_sorted_sam_files_that_count_alike(odd, files, index, tmp_path):
+    run("align", input=files.chunks, index=index, output=tmp_path / "sam")
+    contigs = [f"@SQ\tSN:{name}\tLN:{len(bases)}" for name, bases in sorted(odd.genome.items())]
+    header = ["@HD\tVN:1.6\tSO:coordinate", *contigs]
+    wanted = {}
+    for row in odd.align_to_sam_job():
+        _, _, *fields, seq, qual, nh, hit = vars(row).values()
+        line = "\t".join(map(str, [*fields, 0, seq, qual, f"NH:i:{nh}", f"HI:i:{hit}"]))
+        wanted.setdefault(f"{row.sample_name}_part0.sam", list(header)).append(line)
+    assert {name: text.splitlines() for name, text in read_folder(tmp_path / "sam").items()} == wanted
+
+    run("count", input=tmp_path / "sam", annotation=files.gtf, output=tmp_path / "counts")
+    matrix = "samples_expression.csv"
+    assert read_folder(tmp_path / "counts")[matrix] == report_texts(odd.quantify_genome_job())[matrix]
+
+
 @pytest.mark.parametrize("choice", [{"aligner": "other"}, {"counter": "stringtie"}, {"strand_specificity": "BOTH"}])
 def test_unknown_methods_are_refused(choice):
     with pytest.raises(ValueError):

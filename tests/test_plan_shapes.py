@@ -1,11 +1,18 @@
 """Properties of the physical plans that large inputs depend on."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from celltally.core.joins import BROADCAST_BYTES_SETTING
+from celltally.operators.alignment.mates import Mates
+from celltally.operators.chunking import assign_chunks
+from celltally.operators.quantification import Analysis, place
+from celltally.plans.split import Split
 from celltally.queries import alignments, cleaning, ingest, reports
 from celltally.queries.study import Study
+from tests.helpers import session_settings
 
 
 @pytest.fixture
@@ -53,3 +60,26 @@ def test_report_names_are_filtered_in_the_scan_and_texts_shuffled_once(spark, od
     plan = plan_of(reports.parse_count_tables(spark, odd.folder))
     assert "StringEndsWith(file_name,.counts.txt)" in plan
     assert keyed_shuffles(plan) == ["file_name"]
+
+
+def test_splitting_shuffles_the_text_once(spark, odd, plan_of):
+    study = Study(spark, odd.folder)
+    split = Split.of_manifest(spark, study.location("manifest_lines"), study.location("fastq_lines"), 1500)
+    fragments_side = plan_of(assign_chunks(split.lines, split.plan)).split("FileScan")[0]
+    assert keyed_shuffles(fragments_side) == ["sample_name"]
+
+
+@pytest.mark.parametrize("method", ["genome", "local", "transcriptome"])
+def test_the_index_is_read_once_and_filtered_before_any_shuffle(spark, odd, plan_of, monkeypatch, tmp_path, method):
+    study, plans = Study(spark, odd.folder), []
+    mates, targets = Mates.of(study.reads()), study.organism().targets(spark, method)
+    targets.index.words.write.parquet(str(tmp_path / "all_words"))
+    index = replace(targets.index, words=spark.read.parquet(str(tmp_path / "all_words")))
+    checkpoint = type(index.words).checkpoint
+    monkeypatch.setattr(type(index.words), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    no_broadcasts = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan_of(place(mates, replace(targets, index=index), Analysis(method))))
+    (reading,) = [plan for plan in plans if "all_words" in plan]
+    above_the_scan, _ = reading.split("all_words")
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan

@@ -1,18 +1,22 @@
 """Reads, isoforms and cell types that were planted must be found again. All data is made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from celltally.functions.facing import count_facing, shortest_facing
 from celltally.operators.alignment import seeds
+from celltally.operators.alignment.mates import Mates
+from celltally.operators.cells import components
 from celltally.operators.cells.clusters import cluster_cells
-from celltally.operators.cells.components import principal_components
 from celltally.operators.cells.labels import classify_cell_types, predict_damaged_cells
-from celltally.operators.cells.neighbours import nearest_cells
+from celltally.operators.cells.neighbours import nearest_cells, sweeps
 from celltally.operators.cells.profiles import Profiles
 from celltally.queries.alignments import assemble_transcripts, pair_alignments
+from celltally.queries.cells import principal_components
 from celltally.queries.genome import align_genome, align_transcriptome, align_two_pass, align_with_indels
 from celltally.queries.study import Study
 from tests.helpers import assert_as_expected, rows_of, session_settings
@@ -56,6 +60,69 @@ def test_local_alignment_recovers_indels_clips_and_several_introns(spark, text,
     assert hits.orderBy("line_no").select("pos", "strand", "cigar").collect() == list(planted.values())
 
 
+def bases(seed, count):
+    return "".join(random.Random(seed).choices("ACGT", k=count))
+
+
+def spliced(exons, intron_length):
+    """Exons joined by GT..AG introns, none of which can shift."""
+    return f"GT{bases(intron_length, intron_length - 4)}AG".join(exons)
+
+
+def test_an_exon_in_a_repeat_is_found_however_many_copies_there_are(spark, tmp_path):
+    contigs, reads = {}, []
+    for copies in (32, 33, 500):
+        unique, repeated = f"{bases(copies, 59)}C", f"C{bases(-copies - 1000, 39)}"
+        contigs[f"gene{copies}"] = spliced([unique, repeated], 300)
+        contigs[f"copies{copies}"] = ("N" * 30).join([repeated] * (copies - 1))
+        reads.append([unique + repeated])
+    hits = align_with_indels(spark, study_of_reads(tmp_path, contigs, reads))
+    assert hits.select("pos", "cigar", "mapq").collect() == [(1, "60M300N40M", 60)] * 3
+
+
+def test_a_short_exon_is_found_between_flanks_of_any_length(spark, tmp_path):
+    genes = {n: [f"{bases(n, n - 1)}C", f"C{bases(n + 1, 24)}C", f"C{bases(n + 2, n - 1)}"] for n in (500, 2000)}
+    contigs = {f"c{size}": spliced(exons, 200) for size, exons in genes.items()}
+    hits = align_with_indels(spark, study_of_reads(tmp_path, contigs, [["".join(exons)] for exons in genes.values()]))
+    found = hits.orderBy("line_no").select("cigar", "mismatches").collect()
+    assert found == [(f"{size}M200N26M200N{size}M", 0) for size in genes]
+
+
+@pytest.fixture(scope="module")
+def repeat(tmp_path_factory):
+    """2,000 copies of a unit in tandem, and as many of another apart. A few have changes, and so have some reads."""
+
+    def changed(unit, at):
+        return unit[:at] + reverse_complement(unit[at]) + unit[at + 1 :]
+
+    unit, loose = bases(7, 90), bases(8, 90)
+    tandem = unit * 700 + changed(unit, 20) + unit * 700 + changed(unit, 50) + unit * 597 + changed(unit, 50)
+    contigs = {"c": tandem} | {f"copy{number}": loose if number else changed(loose, 20) for number in range(2000)}
+    sources = unit, changed(unit, 20), changed(unit, 50), changed(loose, 40), changed(changed(loose, 20), 40)
+    reads = [[source[start : start + 70]] for source in sources for start in (0, 1, 15)]
+    return Expected(study_of_reads(tmp_path_factory.mktemp("repeat"), contigs, reads))
+
+
+def test_reads_in_a_repeat_of_2000_copies_are_placed_exactly(spark, repeat):
+    assert {row.nh for row in repeat.align_genome()} == {1, 2, 11}
+    assert_as_expected("align_genome", align_genome(spark, repeat.folder), repeat)
+
+
+def test_a_long_tandem_repeat_is_chained_in_pieces_without_losing_a_place(spark, repeat):
+    found = align_with_indels(spark, repeat.folder).select("line_no", "pos", "cigar", "nh").collect()
+    assert set(found) == {(row.line_no, row.pos, row.cigar, row.nh) for row in repeat.align_genome()}
+
+
+def test_no_task_gets_all_candidates_of_a_read_in_a_repeat(spark, repeat):
+    study = Study(spark, repeat.folder)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        probes = seeds.seeds_at(Mates.of(study.reads().where("line_no = 1")).sequences(), seeds.disjoint_offsets(2))
+        places = seeds.SeedIndex.of(study.genome()).look_up(probes)
+        candidates = seeds.diagonals_of(places.matches(places.rarest_seeds(probes, 2)))
+        per_task = candidates.select(F.spark_partition_id()).toPandas().value_counts()
+    assert per_task.sum() == 2000 and per_task.max() <= 1100
+
+
 def test_a_mate_settles_its_partners_tie(spark, text, tmp_path):
     folder = study_of_reads(
         tmp_path, {"c": text, "copy": text[:90]}, [[text[10:70], reverse_complement(text[120:180])]]
@@ -163,6 +230,13 @@ def test_assembly_finds_a_skipped_exon_and_new_genes(spark, tmp_path):
     assert [round(row.fragments) for row in found.collect()] == [3, 9, 3, 2]
 
 
+def test_a_long_exon_is_assembled_whole(spark, tmp_path):
+    records = [(951, "50M300N50M")] * 6 + [(pos, "100M") for pos in range(1301, 13_301, 100)] * 3
+    lines = [f"r{n}\t0\tc\t{pos}\t60\t{cigar}\t*\t0\t0\t*\t*" for n, (pos, cigar) in enumerate(records)]
+    (found,) = assemble_transcripts(spark, write_study(tmp_path, sam_lines=numbered(lines, "s.sam"))).collect()
+    assert (found.exon_starts, found.exon_ends, round(found.fragments)) == ("951,1301", "1000,13300", 366)
+
+
 @pytest.fixture(scope="module")
 def cells(tmp_path_factory):
     """400 cells of four types, of which a third are copies of one, and a fifth damaged."""
@@ -183,12 +257,29 @@ def profiles(spark, cells):
     return Profiles.of(Study(spark, cells.folder).gene_counts())
 
 
-def test_components_by_iteration_when_genes_are_many(cells, profiles):
-    guarantees.principal_components(rows_of(principal_components(profiles, covariance_limit=0)), cells)
+def test_one_slightly_stronger_gene_among_8000_leads_the_components(spark, tmp_path):
+    genes = [0, *range(8000), *range(8000), *range(8000), *range(8000), *range(8000)]
+    counts = [(f"c{cell}", 0, 1, f"g{gene}", 1, START) for cell, gene in enumerate(genes)]
+    scores = principal_components(spark, write_study(tmp_path, chunk_counts=counts))
+    found = [total for _, total in sorted(scores.groupBy("component").agg(F.sum(F.col("score") ** 2)).collect())]
+    (level,) = {row.log_level for row in Expected(tmp_path).normalize_cpm()}
+    assert (np.cumsum(found) >= 0.99 * np.cumsum([6] + [5] * 9) * level**2).all()
+
+
+def test_components_that_do_not_converge_are_an_error(profiles, monkeypatch):
+    stuck = next(components.estimates(profiles, 12))
+    monkeypatch.setattr(components, "estimates", lambda *_: itertools.repeat(stuck))
+    with pytest.raises(ArithmeticError):
+        components.principal_components(profiles)
+
+
+def test_neighbours_across_many_lists(cells, profiles):
+    guarantees.approx_nearest_cells(rows_of(nearest_cells(profiles, list_size=25)), cells)
 
 
-def test_neighbours_when_lists_are_cut_into_shards(cells, profiles):
-    guarantees.approx_nearest_cells(rows_of(nearest_cells(profiles, shard_size=50)), cells)
+def test_a_sweep_compares_each_cell_with_a_bounded_number(profiles):
+    first, second = itertools.islice(sweeps(profiles, 3, 0.005, list_size=10), 2)
+    assert first.compared == 400 * 9 and second.compared < 400 * 40
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, cells, profiles):

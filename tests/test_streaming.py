@@ -12,7 +12,8 @@ from celltally.queries.study import Study
 from celltally.sinks.table import StoredTable
 from celltally.streaming import counts, reads
 from celltally.streaming.batches import Deliveries
-from tests.helpers import as_files, assert_same_rows, rows_of, session_settings
+from tests.helpers import assert_same_rows, chunk_files, rejected_files, rows_of, session_settings, unusable_files
+from tests.odd_study import SCHEMAS, START
 
 BATCHES = 3
 
@@ -52,12 +53,13 @@ def test_cleaning(spark, odd, replay):
 
 
 def test_cleaning_chunk_files_as_they_land(spark, odd, tmp_path):
-    chunks = Deliveries(as_files(odd, "chunk_lines", tmp_path / "in"), text=True, files_per_batch=7)
+    chunks = Deliveries(chunk_files(odd, tmp_path / "in"), text=True, files_per_batch=7)
     reads.clean_arriving_chunks(
         spark, chunks, str(tmp_path / "out"), Study(spark, odd.folder).adapter_recipe()
     ).awaitTermination()
     cleaned = StoredTable(spark, str(tmp_path / "out" / reads.READS)).read()
     assert_same_rows(rows_of(cleaned.select(*READ_COLUMNS)), odd.clean_adapters_job())
+    assert rejected_files(spark, tmp_path / "out") == unusable_files(odd)
 
 
 def test_hourly_yield_is_in_utc_hours_in_any_time_zone(spark, odd, replay):
@@ -88,3 +90,40 @@ def test_report_totals(odd, replay):
     totals = replay("tool_reports", "report_id", lambda *where: counts.merge_arriving_reports(*where, 2), counts.TOTALS)
     wanted = [row.pick("sample_name", "kind", "feature", "tally") for row in odd.merge_reports_job()]
     assert_same_rows(rows_of(totals.drop("mentions")), wanted)
+
+
+def alignment_of(sample, batch):
+    return {"file_name": f"{sample}.sam", "line_no": batch, "line_text": "r\t0\tc\t5\t60\t9M\t*\t0\t0\t*\t*"}
+
+
+def report_of(sample, batch):
+    return {"report_id": batch, "file_name": f"{sample}_part0.htseq.txt", "written_at": START, "report_text": "G\t1"}
+
+
+@pytest.mark.parametrize(
+    ("table", "row_of", "state"),
+    [("sam_lines", alignment_of, "fragments"), ("tool_reports", report_of, "reports")],
+)
+def test_a_batch_reads_only_the_state_of_its_own_samples(spark, tmp_path, monkeypatch, table, row_of, state):
+    scan, read, batches = StoredTable._scan, [], 20
+
+    def noting_scan(stored, folders, schema):
+        if stored.location.endswith(state):
+            read.append(len(folders))
+        return scan(stored, folders, schema)
+
+    (tmp_path / "in").mkdir()
+    for batch in range(batches):
+        rows = pa.Table.from_pylist([row_of(f"s{batch % 10}", batch)], pa.schema(SCHEMAS[table]))
+        pq.write_table(rows, tmp_path / "in" / f"{batch}.parquet")
+    places = spark, Deliveries(str(tmp_path / "in"), files_per_batch=1), str(tmp_path / "out")
+    exons = spark.sql("SELECT 'c' AS contig, 1L AS start_pos, 99L AS end_pos, '+' AS strand, 'G' AS gene")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", noting_scan)
+        if state == "fragments":
+            counts.count_arriving_alignments(*places, exons).awaitTermination()
+        else:
+            counts.merge_arriving_reports(*places).awaitTermination()
+    kept = StoredTable(spark, str(tmp_path / "out" / state))
+    assert len(read) == 2 * batches and max(read) == 1
+    assert len(kept.version().folders) > 5 and kept.read().count() == 10
