@@ -33,6 +33,7 @@ from celltally.llm.vocabulary import ENCODING_SLICE_BYTES, WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY_BYTES = 64 << 20
+REMEMBERED_WORDS = 400_000
 REMEMBERED_PARTS = 1 << 17
 REMEMBERED_PART_BYTES = 64
 DECODING_FAN_IN = 64
@@ -125,7 +126,7 @@ def encode_byte_pairs(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TreeEncoder(shared_ranks.value)
-        cache = WordCache(lambda words: map(encoder.encode_word, words))
+        cache = WordCache(lambda words: map(encoder.encode_word, words), REMEMBERED_WORDS)
         for texts in batches:
             yield pa.concat_arrays([cache.encode(texts[part]) for part in text_slices(texts, ENCODING_SLICE_BYTES)])
 

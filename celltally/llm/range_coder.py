@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from celltally.llm.arrays import offsets_of
+from celltally.llm.arrays import offsets_of, ragged
 
 BLOCK_IDS = 4096
 LANES = 1024
@@ -28,18 +28,29 @@ TOTAL = 1 << PRECISION_BITS
 # The coder's span stays between 2^30 and 2^62; below that, 32 bits are settled and shifted out.
 LOW_BITS = 30
 
-ORDER_2_SLOTS = 2048
+ORDER_2_SLOTS = 1024
 REFRESH_STEPS = frozenset({32, 64, 128, 256, 512, 1024, 1536, 2048, 3072})
 
 # A guess's weight moves towards `LEAST_WEIGHT` plus `WEIGHT_STEP` for each 256th of the credit, which
 # always leaves order 0 enough to give every symbol a place.
 LEAST_WEIGHT, WEIGHT_STEP, LEARNING_SHIFT = 1 << 14, 15_360, 5
 
+# The weights learn from every early step, and then from one in so many.
+EARLY_STEPS, LEARNING_INTERVAL = 256, 7
+
+# Where both guess the same symbol, the weight of order 1 comes before that of order 2.
+FIRST_ON_TIES = np.array([[0], [1]], np.int32)
+
 
 class CorruptBlock(ValueError):
     """Stored ids do not match their checksum."""
 
 
+def _divide(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Quotients of 32-bit integers that are not negative, by the faster unsigned division."""
+    return (values.view(np.uint32) // divisors.view(np.uint32)).view(np.int32)
+
+
 class _Model:
     """A linear mix of three predictions of each lane's next symbol.
 
@@ -47,27 +58,31 @@ class _Model:
     followed the same one or two symbols. Their weights depend on how often both guesses have been
     right in a row, and are learned by online expectation maximisation, all in integers. The lanes'
     alphabets are numbered end to end, so a symbol indexes the tables directly.
+
+    One table serves all orders. A symbol's order-0 interval (start and width, 16 bits each) lies
+    beside its order-1 entry, where one cache line holds both; the hashed order-2 entries follow.
+    An entry is a guess, with its streak in the two low bits.
     """
 
     def __init__(self, sizes: np.ndarray, history: np.ndarray) -> None:
         lanes = np.arange(len(sizes))
         self._sizes, self._history, self._counted = sizes, history, 0
-        self.firsts = offsets_of(sizes)[:-1]
-        self._counts = np.ones(sizes.sum(), np.int32)
-        unseen = (self.firsts << 2).astype(np.int32)
-        self._table = np.concatenate([np.repeat(unseen, sizes), np.repeat(unseen, ORDER_2_SLOTS)])
-        self._order_2_firsts = sizes.sum() + lanes * ORDER_2_SLOTS
-        self._contexts, self._last_rank = np.stack([self.firsts, self._order_2_firsts]), 0 * lanes
-        self._mixer = np.full(32 * len(lanes), TOTAL // 16, np.int32)
-        self._mixer_firsts = np.stack([32 * lanes, 32 * lanes + 1])
+        self._firsts, self._counts = offsets_of(sizes)[:-1].astype(np.int32), np.ones(sizes.sum(), np.int32)
+        self._table = np.concatenate([np.repeat(self._firsts << 2, count) for count in (2 * sizes, ORDER_2_SLOTS)])
+        self._order_2_firsts = (2 * sizes.sum() + lanes * ORDER_2_SLOTS).astype(np.int32)
+        self._contexts = np.stack([2 * self._firsts + 1, self._order_2_firsts]).astype(np.intp)
+        self._last_rank = 0 * self._firsts
+        self._mixer = np.full((2, 16 * len(lanes)), TOTAL // 16, np.int32)
+        self._mixer_firsts = 16 * lanes
         self._refresh(0)
 
     def _refresh(self, step: int) -> None:
         self._counts += np.bincount(self._history[self._counted : step].ravel(), minlength=len(self._counts))
-        below = offsets_of(self._counts)[:-1]
-        self._slot_firsts, self._slots = below[self.firsts], None
-        self._below = (below - np.repeat(self._slot_firsts, self._sizes)).astype(np.int32)
-        self._mass, self._counted = (self._sizes + step).astype(np.int32), step
+        below = self._counts.cumsum(dtype=np.int32) - self._counts
+        self._slot_firsts, self._slots = below[self._firsts], None
+        below -= np.repeat(self._slot_firsts, self._sizes)
+        self._table[: 2 * len(below) : 2] = below << 16 | self._counts
+        self._mass, self._counted = (self._sizes + step).astype(np.uint32), step
 
     def predict(self, step: int) -> None:
         """Prepare the mix for the symbols of `step`."""
@@ -75,34 +90,37 @@ class _Model:
             self._refresh(step)
         entries = self._table.take(self._contexts)
         self._guesses, self._streaks = entries >> 2, entries & 3
-        self._state = self._mixer_firsts + (self._streaks[0] * 8 + self._streaks[1] * 2)
-        self._weights = self._mixer.take(self._state)
-        self._scale = (TOTAL - self._weights[0] - self._weights[1]) // self._mass
+        self._state = self._mixer_firsts + (self._streaks[0] << 2 | self._streaks[1])
+        self._weights = self._mixer.take(self._state, axis=1)
+        self._scale = _divide(TOTAL - self._weights[0] - self._weights[1], self._mass)
+        self._is_learning = step < EARLY_STEPS or step % LEARNING_INTERVAL == 0
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold `points`: take out the guesses' weights, then look up order 0."""
         if self._slots is None:
-            self._slots = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        starts = self._below.take(self._guesses) * self._scale
-        in_order = self._guesses[0] <= self._guesses[1]
-        starts[1] += self._weights[0] * in_order
-        starts[0] += self._weights[1] * ~in_order
-        passed = np.minimum(np.maximum(points - starts, 0), self._weights)
-        slots = np.minimum((points - passed[0] - passed[1]) // self._scale, self._mass - 1)
-        return self._slots.take(self._slot_firsts + slots)
+            self._slots = np.repeat(ragged(self._sizes)[1].astype(np.int16), self._counts)
+        starts = (self._table.take(2 * self._guesses) >> 16) * self._scale
+        starts += self._weights[::-1] & (self._guesses[::-1] - self._guesses - FIRST_ON_TIES) >> 31
+        passed = np.minimum(np.maximum(points, starts) - starts, self._weights)
+        slots = np.minimum(_divide(points - passed[0] - passed[1], self._scale), self._mass.view(np.int32) - 1)
+        return self._firsts + self._slots.take(self._slot_firsts + slots)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the symbols' intervals out of `TOTAL`; then learn from them."""
-        places, hits = symbols.astype(np.intp), self._guesses == symbols
-        credit, before = self._weights * hits, self._weights * (self._guesses < symbols)
-        starts = self._below.take(places) * self._scale + before[0] + before[1]
-        widths = self._counts.take(places) * self._scale + credit[0] + credit[1]
-
-        targets = (credit << 8) // widths * WEIGHT_STEP + LEAST_WEIGHT
-        self._mixer[self._state] = self._weights + ((targets - self._weights) >> LEARNING_SHIFT)
-        self._table[self._contexts] = np.minimum(self._streaks * hits, 2) + (symbols * 4 + 1)
-        ranks = places - self.firsts
-        self._contexts[0] = places
+        places = (symbols + symbols).astype(np.intp)
+        intervals, gaps = self._table.take(places), self._guesses - symbols
+        # A sign bit shifted right fills a mask: all ones where a guess is right, or before the symbol.
+        hits = (abs(gaps) - 1) >> 31
+        credit, before = self._weights & hits, self._weights & gaps >> 31
+        starts = (intervals >> 16) * self._scale + before[0] + before[1]
+        widths = (intervals & 0xFFFF) * self._scale + credit[0] + credit[1]
+
+        if self._is_learning:
+            targets = _divide(credit << 8, widths) * WEIGHT_STEP + LEAST_WEIGHT
+            self._mixer[:, self._state] = self._weights + ((targets - self._weights) >> LEARNING_SHIFT)
+        self._table[self._contexts] = np.minimum(self._streaks & hits, 2) + (symbols * 4 + 1)
+        ranks = symbols - self._firsts
+        np.add(places, 1, out=self._contexts[0])
         self._contexts[1] = self._order_2_firsts + ((self._last_rank * 1237 + ranks) & (ORDER_2_SLOTS - 1))
         self._last_rank = ranks
         return starts, widths
@@ -185,7 +203,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         symbols += offsets_of(sizes)[:-1, None].astype(np.int32)
         for part, alphabet, words in zip(parts, map(_pack_alphabet, alphabets), _encode_lanes(symbols.T.copy(), sizes)):
             body = alphabet + words.tobytes()
-            blocks.append(struct.pack(BLOCK_HEADER, len(part), len(alphabet), zlib.crc32(part), zlib.crc32(body)) + body)
+            header = struct.pack(BLOCK_HEADER, len(part), len(alphabet), zlib.crc32(part), zlib.crc32(body))
+            blocks.append(header + body)
     return blocks
 
 

@@ -10,18 +10,16 @@ last and lists their content. A file is a series of frames, each of which can be
 
 from __future__ import annotations
 
-import os
+import math
 import struct
 import zlib
-from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from celltally.core import storage
 from celltally.core.frames import derive
@@ -30,7 +28,8 @@ from celltally.core.scratch import store
 from celltally.llm.arrays import as_lists, from_lists, offsets_of, run_edges
 from celltally.llm.corpus import Batches, map_slices, working_space
 from celltally.llm.range_coder import BLOCK_IDS, LANES, CorruptBlock, decode_blocks, encode_blocks
-from celltally.llm.vocabulary import ENCODING_SLICE_BYTES, WordCache
+from celltally.llm.text_encoder import TextEncoder
+from celltally.llm.vocabulary import ENCODING_SLICE_BYTES
 
 MAGIC = b"TOK1"
 FRAME_HEADER = "<4sIII"
@@ -38,43 +37,14 @@ FRAME_IDS = LANES * BLOCK_IDS
 FRAMES_TABLE = "frames"
 FRAMES_SCHEMA = "part int, frame long, file string, offset long, size long, n_docs long, n_tokens long"
 
+FILE_TEXT_BYTES = 128 << 20
 MAX_TOKENIZER_BYTES = 64 << 20
 IDS_PER_BATCH = 1 << 20
 
-# Stands between words that are encoded in one call.
-SEPARATOR = " ^ "
-WORDS_PER_CALL = 256
-
-
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Encodes texts without adding special tokens: word by word if the tokenizer drops white space, else whole."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    separator = ids_of(SEPARATOR)
-    if len(separator) != 1 or ids_of(" a \n b.") != ids_of("a") + ids_of("b") + ids_of("."):
-        return lambda texts: pa.array([ids_of(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
-
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        for group in batched(words, WORDS_PER_CALL):
-            ids = np.array(ids_of(SEPARATOR.join(group)) + separator, "<i4")
-            ends, packed = (4 * np.flatnonzero(ids == separator[0])).tolist(), ids.tobytes()
-            if len(ends) == len(group):
-                yield from (packed[last + 4 : end] for last, end in pairwise([-4, *ends]))
-            else:
-                yield from (np.array(ids_of(word), "<i4").tobytes() for word in group)
-
-    return WordCache(encode_words).encode
-
 
 def _frames(batches: Batches, definition: str, end_id: int) -> Batches:
     """Tokenise, and regroup into `doc_id` and `ids` batches of at most `FRAME_IDS` ids, or of one document."""
-    encode, held = _text_encoder(definition), []
+    encode, held = TextEncoder(definition).encode, []
     for batch in batches:
         ids, offsets = from_lists(encode(batch["text"]))
         ended = as_lists(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
@@ -122,6 +92,13 @@ def _write_part(batches: Batches, folder: str, definition: Broadcast, end_id: in
     yield pa.RecordBatch.from_pylist(listed)
 
 
+def _file_count(docs: DataFrame) -> int:
+    """Few and large files, in which most words are met again, but a whole number of them for every core."""
+    (text_bytes,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil((text_bytes + 1) / FILE_TEXT_BYTES / cores)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every whole text, end it with `end_id`, and write the ids in order of `doc_id`. Returns the frames.
 
@@ -139,16 +116,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     order = rows["doc_id"].asc_nulls_last()
     write = partial(_write_part, folder=folder, definition=spark.sparkContext.broadcast(definition), end_id=end_id)
     with working_space(spark):
-        ordered = rows.repartitionByRange(order).sortWithinPartitions(order, "text")
+        ordered = rows.repartitionByRange(_file_count(rows), order).sortWithinPartitions(order, "text")
         frames = derive(store(map_slices(ordered, write, FRAMES_SCHEMA, ENCODING_SLICE_BYTES)), listed="part >= 0")
         placed = running_totals(frames, ["listed"], "frame", {"stop": "n_tokens"}, block="part")
-        placed.selectExpr("* EXCEPT (listed, stop)", "stop - n_tokens AS start").write.parquet(storage.join(folder, FRAMES_TABLE))
+        listing = placed.selectExpr("* EXCEPT (listed, stop)", "stop - n_tokens AS start")
+        listing.write.parquet(storage.join(folder, FRAMES_TABLE))
     return read_frames(spark, folder)
 
 
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Where each frame lies, what it holds, and its `start`: the number of ids before it."""
-    return spark.read.schema(f"{FRAMES_SCHEMA}, start long").parquet(storage.join(storage.qualified(folder), FRAMES_TABLE))
+    table = storage.join(storage.qualified(folder), FRAMES_TABLE)
+    return spark.read.schema(f"{FRAMES_SCHEMA}, start long").parquet(table)
 
 
 def _read_documents(batches: Batches, folder: str, packed: bool) -> Batches:
@@ -161,8 +140,8 @@ def _read_documents(batches: Batches, folder: str, packed: bool) -> Batches:
             lists = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
         else:
             lists = as_lists(offsets, ids.view(np.int32))
-        columns = {"doc_id": doc_ids, "start": frame["start"] + offsets[:-1], "n_tokens": np.diff(offsets), "ids": lists}
-        docs = pa.record_batch(columns)
+        starts = frame["start"] + offsets[:-1]
+        docs = pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": np.diff(offsets), "ids": lists})
         yield from (docs[start:stop] for start, stop in pairwise(run_edges(offsets[:-1] // IDS_PER_BATCH)))
 
 

@@ -6,12 +6,12 @@ import os
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from celltally.core import storage
 from celltally.llm.arrays import as_lists, cut_strings, is_white_space, text_bytes
 
-CACHED_WORDS = 400_000
 CACHED_BYTES = 32 << 20
 ENCODING_SLICE_BYTES = 4 << 20
 
@@ -36,28 +36,32 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers a bounded number of words.
+    """Encodes texts word by word, and remembers about `capacity` words.
 
     `encode_words` gives each word's ids as packed little-endian 32-bit integers. A word comes with
     the white space before it.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int) -> None:
+        self._encode_words, self._capacity = encode_words, capacity
         self._known: dict[str, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of every text; none for a null."""
-        if len(self._known) > CACHED_WORDS or self._bytes > CACHED_BYTES:
+    def encode(self, texts: pa.Array, key: Callable[[pa.Array], pa.Array] | None = None) -> pa.ListArray:
+        """The ids of every text; none for a null. `key` may respell words in ways that keep their ids."""
+        if len(self._known) > self._capacity or self._bytes > CACHED_BYTES:
             self._known, self._bytes = {}, 0
         data, offsets = text_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = cut_strings(data, cuts).dictionary_encode()
-        known, distinct = self._known, words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        encoded = list(self._encode_words(new))
-        known.update(zip(new, encoded))
-        self._bytes += sum(map(len, new)) + sum(map(len, encoded))
-        packed, ends = text_bytes(pa.array([known[word] for word in distinct], pa.binary()).take(words.indices))
+        if key:
+            words = key(words.dictionary).dictionary_encode().take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        missing = np.flatnonzero(pd.isna(encoded))
+        new = distinct[missing].tolist()
+        encoded[missing] = found = np.fromiter(self._encode_words(new), object, len(new))
+        self._known.update(zip(new, found))
+        self._bytes += sum(map(len, new)) + sum(map(len, found))
+        packed, ends = text_bytes(pa.array(encoded, pa.binary()).take(words.indices))
         return as_lists(ends[np.searchsorted(cuts, offsets)] // 4, packed.view("<i4"))

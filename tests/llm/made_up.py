@@ -15,7 +15,7 @@ AWKWARD_TEXTS = [
     "x",
     "12 34 ... 56",
     "It's   two  spaces,  \n\n  isn't it?  I'LL  go.\x0b\x0c\x1c\x85 end 　 ",
-    "İstanbul ΟΔΟΣ é ́a ẞ ǅ 漢字かな。한국어 🙂🙂 \x00 a^b ^ <|endoftext|> x.y,z",
+    "İstanbul ΟΔΟΣ é ́a ẞ ǅ 漢字かな。한국어 🙂🙂 \x00 a^b ^ <|endoftext|> <|ENDOFTEXT|> x.y,z",
 ]
 
 
