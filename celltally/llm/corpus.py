@@ -50,7 +50,9 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, "8m")
 
 
-def map_slices(rows: DataFrame, function: Callable[[Batches], Batches], schema: str, size: int = SLICE_BYTES) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """`mapInArrow` over batches that hold about `size` bytes of the column `text` each."""
     limit_arrow_batches(rows.sparkSession)
 

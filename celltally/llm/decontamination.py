@@ -97,8 +97,9 @@ def _seeded_documents(batches: Batches, bits: Broadcast) -> Batches:
         hits = _passing(seeds, bits)
         seeded, firsts = np.unique(owners[hits], return_index=True)
         offsets = np.append(firsts, len(hits))
-        found = {"words": words.take(seeded), "seeds": as_lists(offsets, seeds[hits]), "places": as_lists(offsets, places[hits])}
-        yield pa.record_batch({name: batch[name].take(seeded) for name in (*KEY, "doc_id")} | found)
+        found = {"seeds": as_lists(offsets, seeds[hits]), "places": as_lists(offsets, places[hits])}
+        columns = {name: batch[name] for name in (*KEY, "doc_id")} | {"words": words}
+        yield pa.record_batch({name: column.take(seeded) for name, column in columns.items()} | found)
 
 
 def _padded(lists: pa.ListArray, filler: int) -> np.ndarray:
@@ -163,8 +164,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
         align = F.arrow_udf(_align, "score long, first long, stop long")
         aligned = with_fields(derive(pairs, perfect=f"{MATCH} * size(item_words)"), align("item_words", "words"))
         copies = aligned.where(f"score / perfect >= {min_similarity}D AND score >= least(perfect, {MIN_SCORE})")
-        span = "struct(score, score / perfect AS similarity, skipped + first AS start_word, skipped + stop AS stop_word)"
-        best = summarize(copies, [*KEY, "doc_id", "item"], best=f"min_by({span}, (-score, skipped + first, skipped + stop))")
+        spans = derive(copies, similarity="score / perfect", start_word="skipped + first", stop_word="skipped + stop")
+        earliest_best = "min_by(struct(score, similarity, start_word, stop_word), (-score, start_word, stop_word))"
+        best = summarize(spans, [*KEY, "doc_id", "item"], best=earliest_best)
         return checkpoint(best.select(*KEY, "doc_id", "item", "best.*"))
 
 

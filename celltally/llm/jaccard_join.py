@@ -26,7 +26,18 @@ from pyspark.sql import functions as F
 from celltally.core.frames import derive, summarize, union_all
 from celltally.core.graphs import connected_components
 from celltally.core.scratch import checkpoint, store
-from celltally.llm.arrays import SpanHasher, Words, as_lists, from_lists, mix, ragged, run_edges, text_bytes, text_slices, whole_groups
+from celltally.llm.arrays import (
+    SpanHasher,
+    Words,
+    as_lists,
+    from_lists,
+    mix,
+    ragged,
+    run_edges,
+    text_bytes,
+    text_slices,
+    whole_groups,
+)
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, working_space
 
 TOKENS = 64
@@ -66,7 +77,7 @@ class JoinSettings:
     def runs(self) -> int:
         """How many runs reach the recall, even for a pair that has to stay together through every split."""
         agreeing = np.arange(TOKENS + 1)
-        odds = [math.comb(TOKENS, k) * self.threshold**k * (1 - self.threshold) ** (TOKENS - k) for k in range(TOKENS + 1)]
+        odds = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], TOKENS)
         extra, choices = math.modf(1 / self.threshold)
         missed = np.zeros(TOKENS + 1)
         for _ in range(sum(SPLITS_PER_PASS)):
@@ -76,7 +87,8 @@ class JoinSettings:
 
     def least_agreement(self) -> float:
         """How many sampled tokens two sets must share to be worth verifying."""
-        return TOKENS * self.threshold - SKETCH_DEVIATIONS * math.sqrt(TOKENS * self.threshold * (1 - self.threshold) + 1)
+        deviation = math.sqrt(TOKENS * self.threshold * (1 - self.threshold) + 1)
+        return TOKENS * self.threshold - SKETCH_DEVIATIONS * deviation
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> pa.ListArray:
@@ -219,7 +231,7 @@ def _link_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Data
         least_path="array_min(paths)",
         lesser_paths="filter(paths, other -> other < path)",
     ).selectExpr("* EXCEPT (paths, parts)", "explode(sequence(0L, parts - 1)) AS other_part")
-    tiled = derive(members, low_part="least(part, other_part)", high_part="greatest(part, other_part)").drop("other_part")
+    tiled = derive(members, low_part="least(part, other_part)", high_part="greatest(part, other_part)")
     needed = store(_by_tile(tiled).mapInArrow(partial(_screen_tiles, settings=settings), tiled.schema))
     texts = keyed(docs, "text").join(needed.select(*KEY).distinct().hint("shuffle_hash"), KEY, "left_semi")
     tiles = _by_tile(needed.join(store(texts.distinct()), KEY))
@@ -239,7 +251,7 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
         roots = connected_components(found.selectExpr("set_id AS a", "root AS b")).withColumnRenamed("node", "set_id")
         parts = [sets.selectExpr("set_id", *KEY, "copies - 1 AS links"), found.select("set_id", "links"), roots]
-        totals = {"doc": "max(doc)", "version": "max(version)", "n_links": "sum(links)", "root": "coalesce(max(root), set_id)"}
+        totals = dict(doc="max(doc)", version="max(version)", n_links="sum(links)", root="coalesce(max(root), set_id)")
         linked = store(summarize(union_all(parts), ["set_id"], **totals).where("n_links > 0"))
         classes = linked.drop(*KEY).join(summarize(linked, ["root"], first=first), "root")
         members = sampled.select(*KEY, "set_id").distinct().join(classes, "set_id")
@@ -258,7 +270,7 @@ def join_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     shingle. A text without words, or a null one, is similar to nothing and has a class of its own.
     Shingles and whole sets are told apart by hashes, of 52 and 64 bits.
     """
-    alone = {"class_id": "coalesce(class_id, doc_id)", "n_links": "coalesce(n_links, 0)", "kept": "coalesce(kept, true)"}
+    alone = dict(class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)", kept="coalesce(kept, true)")
     return derive(attach(docs, _linked_documents(docs, settings)), **alone)
 
 

@@ -107,9 +107,8 @@ def train_language_model(labelled: DataFrame, dimensions: int = DIMENSIONS) -> L
     if dimensions % 64 or dimensions < 256:
         raise ValueError("dimensions must be a multiple of 64, and at least 256")
     rows = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "text")
-    parts = map_slices(
-        rows, partial(_partial_prototypes, dimensions=dimensions), "lang string, axis long, value long", PROFILE_SLICE_BYTES
-    )
+    bundle = partial(_partial_prototypes, dimensions=dimensions)
+    parts = map_slices(rows, bundle, "lang string, axis long, value long", PROFILE_SLICE_BYTES)
     sums = summarize(parts, ["lang", "axis"], value="sum(value)").limit((MAX_LANGUAGES + 1) * dimensions).toArrow()
     _check_language_count(len(sums) // dimensions)
     sums = sums.sort_by([("lang", "ascending"), ("axis", "ascending")])
@@ -141,7 +140,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_predict(texts[part], *known.value) for part in text_slices(texts, PROFILE_SLICE_BYTES)])
+            parts = text_slices(texts, PROFILE_SLICE_BYTES)
+            yield pa.concat_arrays([_predict(texts[part], *known.value) for part in parts])
 
     predicted = with_fields(docs, predict("text"))
     return predicted.withColumn("kept", (F.col("score") > 0) & (F.col("score") >= min_score))

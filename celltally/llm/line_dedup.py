@@ -75,7 +75,8 @@ def _shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     schema = "bucket long, line_id long, holds boolean, load int"
     entries = map_slices(texts, partial(_index_entries, max_edits=max_edits), schema)
     totals = summarize(entries, ["bucket"], n="count(*)", is_held="bool_or(holds)", total_load="sum(load)")
-    shared = entries.join(store(totals.where("n > 1 AND is_held").select("bucket", "total_load")).hint("shuffle_hash"), "bucket")
+    meetings = store(totals.where("n > 1 AND is_held").select("bucket", "total_load"))
+    shared = entries.join(meetings.hint("shuffle_hash"), "bucket")
     return summarize(shared, ["line_id"], buckets="collect_list(struct(bucket, holds, load, total_load))")
 
 
@@ -114,8 +115,9 @@ def _compare(probes: DataFrame, indexed: DataFrame, max_edits: int) -> DataFrame
     """Meet every probe with every indexed line of its bucket, on a grid of `probe_parts` by `index_parts` tiles."""
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        parts = [f"pmod(line_id, {own}_parts) AS {own}_part", f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part"]
-        return rows.selectExpr("bucket", *PLACE, "text", f"{own == 'index'} AS indexed", *parts)
+        one_part = f"pmod(line_id, {own}_parts) AS {own}_part"
+        all_parts = f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part"
+        return rows.selectExpr("bucket", *PLACE, "text", f"{own == 'index'} AS indexed", one_part, all_parts)
 
     tile = ["bucket", "probe_part", "index_part"]
     rows = union_all([dealt(probes, "probe", "index"), dealt(indexed, "index", "probe")])
@@ -130,7 +132,8 @@ def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFram
     earliest, which settles a flood of close copies in linear time. The rest then meet all lines.
     """
     buckets = store(_shared_buckets(lines, max_edits))
-    members = store(lines.join(buckets.hint("shuffle_hash"), "line_id")).selectExpr("* EXCEPT (buckets)", "inline(buckets)")
+    meeting = store(lines.join(buckets.hint("shuffle_hash"), "line_id"))
+    members = meeting.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
     members = derive(members, probe_parts=f"ceil(total_load / {tile_lines})", index_parts="1")
     crowded = members.where("probe_parts > 1")
     earliest = f"min(struct({', '.join(PLACE)}, line_id, text, probe_parts, index_parts))"
@@ -142,7 +145,8 @@ def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFram
     crowded = derive(crowded, index_parts="probe_parts").drop("probe_parts")
     unsettled = store(crowded.join(found, PLACE, "left_anti"))
     grids = summarize(unsettled, ["bucket"], probe_parts=f"ceil(sum(load) / {tile_lines})")
-    return found.union(_compare(unsettled.join(grids, "bucket"), crowded.where("holds").join(grids, "bucket"), max_edits))
+    probes, indexed = (rows.join(grids, "bucket") for rows in (unsettled, crowded.where("holds")))
+    return found.union(_compare(probes, indexed, max_edits))
 
 
 def deduplicate_lines(
@@ -162,7 +166,8 @@ def deduplicate_lines(
         raise ValueError("min_near_length must be more than twice max_edits, which cannot be negative")
     with working_space(docs.sparkSession):
         lines = keyed(docs, "text").select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        firsts = summarize(lines.where(F.col("text").rlike(NOT_BLANK)), ["text"], place=f"min(struct({', '.join(PLACE)}))")
+        worded = lines.where(F.col("text").rlike(NOT_BLANK))
+        firsts = summarize(worded, ["text"], place=f"min(struct({', '.join(PLACE)}))")
         firsts = store(firsts.selectExpr("place.*", "xxhash64(text) AS line_id", "text"))
         near = _near_repeats(firsts.where(F.length("text") >= min_near_length), max_edits, tile_lines)
         originals = firsts.select(*PLACE).join(near, PLACE, "left_anti")
@@ -174,6 +179,7 @@ def deduplicate_lines(
         numbers = F.coalesce("kept_text", F.array())
         n_lines = (F.size(lines) - F.size(blank)).cast("long")
         text = F.concat_ws("\n", F.transform(F.sort_array(F.concat(blank, numbers)), lambda number: lines[number]))
-        return F.struct(n_lines.alias("n_lines"), (n_lines - F.size(numbers)).alias("n_removed"), text.alias("kept_text"))
+        n_removed = n_lines - F.size(numbers)
+        return F.struct(n_lines.alias("n_lines"), n_removed.alias("n_removed"), text.alias("kept_text"))
 
     return with_fields(attach(docs, kept), let(F.split(F.coalesce("text", F.lit("")), "\n"), rewritten))

@@ -96,15 +96,18 @@ def train_kneser_ney(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     with working_space(trusted.sparkSession):
         longest = store(_count_grams(trusted.where("text != ''"), order))
         extended = _suffixes(longest, order).where("length > 1")
-        shorter = summarize(derive(extended, length="length - 1", gram=_suffix("length - 1")), ["length", "gram"], n="count(*)")
+        shortened = derive(extended, length="length - 1", gram=_suffix("length - 1"))
+        shorter = summarize(shortened, ["length", "gram"], n="count(*)")
         counts = store(union_all([shorter, derive(longest, length=str(order))]))
-        rare = {(length, n): grams for length, n, grams in counts.where("n <= 4").groupBy("length", "n").count().collect()}
+        frequencies = counts.where("n <= 4").groupBy("length", "n").count().collect()
+        rare = {(length, n): grams for length, n, grams in frequencies}
         discounts = [_discounts([rare.get((length, n), 0) for n in (1, 2, 3, 4)]) for length in range(1, order + 1)]
         discount = F.element_at(F.lit(list(sum(discounts, ()))), F.expr("int(3 * (length - 1) + least(n, 3))"))
         contexts = summarize(
             counts.withColumns({"context": F.expr("shiftright(gram, 8)"), "discount": discount}),
             ["length", "context"],
-            shares="transform_values(map_from_entries(collect_list((int(gram & 255), n - discount))), (_, left) -> left / sum(n))",
+            shares="""transform_values(
+                map_from_entries(collect_list((int(gram & 255), n - discount))), (_, left) -> left / sum(n))""",
             backoff="sum(discount) / sum(n)",
         )
         return KneserNeyModel(order, checkpoint(contexts))
@@ -158,7 +161,8 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, max_hot_grams: int
         (total,) = prices.selectExpr("coalesce(sum(n), 0)").first()
         hot = prices.where(F.col("n") >= total / max_hot_grams).select("gram", "cost").toArrow()
         summing = partial(_sum_hot_costs, order=model.order, hot=docs.sparkSession.sparkContext.broadcast(hot))
-        sums = store(map_slices(keyed(texts, "text"), summing, "doc long, version long, size long, cost long, cold array<long>"))
+        schema = "doc long, version long, size long, cost long, cold array<long>"
+        sums = store(map_slices(keyed(texts, "text"), summing, schema))
         cold = sums.selectExpr(*KEY, "explode(cold) AS gram").join(prices.hint("shuffle_hash"), "gram")
         bits = f"sum(cost) / sum(size) / {COST_UNITS}"
         scores = checkpoint(summarize(union_all([sums, cold]), KEY, perplexity=f"round(pow(2, {bits}), 4)"))
@@ -171,7 +175,7 @@ def language_thresholds(scored: DataFrame, quantile: float = KEEP_QUANTILE) -> D
     Rows are first counted in bins 0.01% wide, so one task sees only a language's bins; the
     threshold is the greatest perplexity in the quantile's bin.
     """
-    binned = scored.where("perplexity IS NOT NULL").selectExpr("lang", "perplexity", "floor(ln(perplexity) * 1e4) AS bin")
+    binned = derive(scored.where("perplexity IS NOT NULL"), bin="floor(ln(perplexity) * 1e4)")
     bins = summarize(binned, ["lang", "bin"], n="count(*)", top="max(perplexity)")
     shares = derive(bins, share="sum(n) OVER (PARTITION BY lang ORDER BY bin) / sum(n) OVER (PARTITION BY lang)")
     return summarize(shares.where(F.col("share") >= quantile), ["lang"], threshold="min(top)")

@@ -69,7 +69,8 @@ class QualityLimits:
 
 def _occurrences(text: Column, *parts: str) -> Column:
     """How often `parts` occur. Plain replacement is many times faster than a regular expression."""
-    lost = [(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))) / len(part.encode()) for part in parts]
+    size = F.octet_length(text)
+    lost = [(size - F.octet_length(F.replace(text, F.lit(part)))) / len(part.encode()) for part in parts]
     return sum(lost[1:], lost[0]).cast("long")
 
 
@@ -143,10 +144,9 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     judged = F.transform(
         F.split(text, "\n"), lambda line: F.struct(line.alias("line"), _failed_rule(line, limits).alias("rule"))
     )
-    figures = let(
-        F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(judged, lambda lines: _figures(text, words, lines))
-    )
-    n_words = F.col("n_words")
-    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_word_percent * n_words)
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    figures = let(all_words, lambda words: let(judged, lambda lines: _figures(text, words, lines)))
+    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    base_failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeated_word_percent * n_words)
     lost_little = 100 * F.col("lost_chars") <= limits.max_lost_percent * F.length(text).cast("long")
     return with_fields(docs, figures).withColumns({"base_failed": base_failed, "kept": ~base_failed & lost_little})

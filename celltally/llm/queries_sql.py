@@ -34,6 +34,7 @@ TEXT_STATISTICS = rf"""{_WINDOWS.format(size=8)}, lined AS (
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    coalesce(n_repeated, 0)::BIGINT AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+    coalesce(n_repeated, 0)::BIGINT AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM lined LEFT JOIN totals USING (doc_id)
 """

@@ -27,12 +27,16 @@ from celltally.llm.recompression import window_anchors
 
 WINDOW_WORDS = 35
 
-CUT_SCHEMA = "n_words long, n_removed long, removed_spans array<struct<start_word: long, stop_word: long>>, kept_text string"
+SPANS = "array<struct<start_word: long, stop_word: long>>"
+CUT_SCHEMA = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
-def _stretches(batch: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray | int) -> dict:
+def _stretches(
+    batch: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray | int
+) -> dict:
     """Columns for runs of windows: the document, and a `stretch` of first window (high half) and count."""
-    return {name: batch[name].take(owners) for name in KEY} | {"stretch": (firsts - words.offsets[owners]) << 32 | counts}
+    stretches = (firsts - words.offsets[owners]) << 32 | counts
+    return {name: batch[name].take(owners) for name in KEY} | {"stretch": stretches}
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
@@ -80,13 +84,14 @@ def _cut(texts: pa.Array, unique: pa.ListArray, window: int, keep_layout: bool)
     kept = np.flatnonzero(~_covered(starts, starts + window, len(words.starts)))
     kept_offsets = np.searchsorted(kept, words.offsets)
     cuts = np.append(np.column_stack([words.starts, words.stops]), len(words.data))
-    pieces = cut_strings(words.data, cuts[::2]).take(kept) if keep_layout else cut_strings(words.data, cuts).take(2 * kept)
+    pieces = cut_strings(words.data, cuts[::2] if keep_layout else cuts).take(kept if keep_layout else 2 * kept)
     kept_texts = pc.ascii_rtrim_whitespace(pc.binary_join(as_lists(kept_offsets, pieces), "" if keep_layout else " "))
 
     is_edge = np.ones(len(starts) + 1, bool)
     is_edge[1:-1] = (np.diff(starts) > window) | (np.diff(owners) > 0)
     owners, places = owners[is_edge[:-1]], starts - words.offsets[owners]
-    spans = pa.StructArray.from_arrays([places[is_edge[:-1]], places[is_edge[1:]] + window], ["start_word", "stop_word"])
+    bounds = places[is_edge[:-1]], places[is_edge[1:]] + window
+    spans = pa.StructArray.from_arrays(bounds, ["start_word", "stop_word"])
     spans = as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), spans)
     columns = [np.diff(words.offsets), np.diff(words.offsets - kept_offsets), spans, kept_texts]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "removed_spans", "kept_text"])
@@ -117,6 +122,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_l
     @F.arrow_udf(CUT_SCHEMA)
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, stretches in batches:
-            yield pa.concat_arrays([_cut(texts[part], stretches[part], window, keep_layout) for part in text_slices(texts)])
+            parts = text_slices(texts)
+            yield pa.concat_arrays([_cut(texts[part], stretches[part], window, keep_layout) for part in parts])
 
     return with_fields(attach(docs, unique), cut("text", "removed_spans"))

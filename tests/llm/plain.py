@@ -17,7 +17,8 @@ def repeated_places(texts, size):
     """Per text, the words covered by a window that occurs twice among all the texts."""
     windows = [windows_of(words_of(text), size) for text in texts]
     counts = Counter(window for own in windows for window in own)
-    return [{at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(size)} for own in windows]
+    starts = [[at for at, window in enumerate(own) if counts[window] > 1] for own in windows]
+    return [{at + step for at in own for step in range(size)} for own in starts]
 
 
 def edit_distance(one, other):

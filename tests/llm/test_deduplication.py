@@ -49,11 +49,14 @@ def test_a_line_is_judged_against_removed_lines_too(spark):
     assert found == [(1, 0, first), (3, 2, "new"), (2, 1, f"\n{first[:-4]}")]
 
 
-@pytest.mark.parametrize("join", [JoinSettings(recall=0.99999), JoinSettings(recall=0.99999, bucket_sets=5, tile_sets=12)])
+@pytest.mark.parametrize(
+    "join", [JoinSettings(recall=0.99999), JoinSettings(recall=0.99999, bucket_sets=5, tile_sets=12)]
+)
 def test_jaccard_join_against_brute_force(spark, join):
     writer = Writer(3)
     originals = [writer.words(writer.choice([3, 40, 150, 1500])) for _ in range(30)] + [writer.words(160)] * 15
-    texts = [" ".join(writer.edited(writer.choice(originals), writer.randrange(4), writer.words(9))) for _ in range(200)]
+    variants = [writer.edited(writer.choice(originals), writer.randrange(4), writer.words(9)) for _ in range(200)]
+    texts = [" ".join(words) for words in variants]
     chain = writer.words(300)
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 200, 8)] + [texts[0].upper(), *AWKWARD_TEXTS * 2]
     found = by_id(join_near_duplicates(documents(spark, texts), join), "class_id", "n_links", "kept")
@@ -77,9 +80,11 @@ def test_one_row_of_a_class_stays_even_if_rows_repeat(spark):
 @pytest.mark.parametrize(("alphabet", "window"), [(1, 35), (2, 35), (2, 9), (3, 2), (5, 35), (5000, 35), (5000, 100)])
 def test_equal_windows_have_equal_anchors_in_any_context(alphabet, window):
     writer, anchors = Writer(alphabet), {}
-    source = [word for word in writer.choices(range(alphabet), k=600) for _ in range(writer.choice([1] * 30 + [2, 5, 50]))]
+    run_lengths = [1] * 30 + [2, 5, 50]
+    source = [word for word in writer.choices(range(alphabet), k=600) for _ in range(writer.choice(run_lengths))]
     for _ in range(20):
-        words = [word for at in writer.choices(range(len(source)), k=10) for word in source[at : at + writer.randrange(200)]]
+        starts = writer.choices(range(len(source)), k=10)
+        words = [word for at in starts for word in source[at : at + writer.randrange(200)]]
         edges, names = window_anchors(mix(np.array(words) + 1), np.arange(len(words) - window + 1), window)
         for content, name in zip(plain.windows_of(words, window), np.repeat(names, np.diff(edges)), strict=True):
             assert anchors.setdefault(content, name) == name
@@ -96,7 +101,8 @@ def test_passages_against_brute_force(spark, window):
     source, texts = writer.words(900), []
     for _ in range(40):
         starts = writer.choices(range(900), k=writer.randrange(3))
-        parts = [source[at : at + writer.choice([20, 34, 35, 36, 70])] + writer.words(writer.randrange(60)) for at in starts]
+        copied = [source[at : at + writer.choice([20, 34, 35, 36, 70])] for at in starts]
+        parts = [passage + writer.words(writer.randrange(60)) for passage in copied]
         texts.append(writer.choice([" ", "\n", " \t"]).join(sum(parts, writer.words(writer.randrange(50)))))
     texts += ["la " * 35, "lo " * 36, "tick tock " * 40, " ".join(writer.words(40) * 2), *AWKWARD_TEXTS * 2]
     found = by_id(remove_repeated_passages(documents(spark, texts), window), "n_removed", "removed_spans", "kept_text")

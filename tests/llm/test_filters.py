@@ -24,7 +24,8 @@ def test_languages_of_held_out_texts(spark):
     assert (train_language_model(labelled.repartition(7)).prototypes == model.prototypes).all()
 
     texts = [writer.line(6, lang).upper() for lang in langs] + [None, "", "12 + 34", "ελληνικό κείμενο εδώ"]
-    *known, null, empty, digits, foreign = by_id(identify_languages(documents(spark, texts), model), "lang_pred", "score", "kept")
+    predicted = identify_languages(documents(spark, texts), model)
+    *known, null, empty, digits, foreign = by_id(predicted, "lang_pred", "score", "kept")
     assert [lang for lang, score, kept in known if kept and score <= 1] == langs
     assert null == empty == digits == ("und", 0, False)
     assert foreign[0] in SYLLABLES and not foreign[2]
@@ -58,7 +59,8 @@ def test_each_language_loses_its_own_worst_tenth(spark):
 
 def test_text_statistics_against_brute_force(spark):
     writer = Writer(10)
-    texts = ["".join(writer.choices(["a ", "b ", "a\n", "#é|\r\n", "\n"], [9, 4, 2, 1, 1], k=size)) for size in range(120)]
+    pieces = ["a ", "b ", "a\n", "#é|\r\n", "\n"]
+    texts = ["".join(writer.choices(pieces, [9, 4, 2, 1, 1], k=size)) for size in range(120)]
     texts += ["x " * 8, "x " * 9, *AWKWARD_TEXTS]
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     for text, found in zip(texts, by_id(apply_quality_rules(documents(spark, texts)), *columns), strict=True):
@@ -71,7 +73,8 @@ def test_text_statistics_against_brute_force(spark):
 def test_bad_lines_go_first_and_then_documents_that_lost_too_much(spark):
     bad = ["Home | News | Contact.", "Read more...", "© 2020. All Rights Reserved.", "no end", "BUY!! NOW!! $$$"]
     long, short = Writer(11).prose(12), Writer(12).line(22)
-    judged = apply_quality_rules(documents(spark, ["\n".join([*bad, "", long]), "\n".join([short, *bad]), "Too short."]))
+    texts = ["\n".join([*bad, "", long]), "\n".join([short, *bad]), "Too short."]
+    judged = apply_quality_rules(documents(spark, texts))
     found = by_id(judged, "kept_text", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "kept")
     assert found == [("\n" + long, 2, 1, 2, True), (short, 2, 1, 2, False), ("Too short.", 0, 0, 0, False)]
 
@@ -80,7 +83,7 @@ def test_notices_are_found_in_lines_sentences_and_paragraphs(spark):
     prose = Writer(13).prose(5)
     stated = {
         f"{prose}\nRELEASED under the MIT licence!\n{prose}": ["MIT"],
-        "Copyright 2020 Example Inc. All rights reserved.\nLicensed under CC BY-NC 4.0.": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
+        "© Example Inc. All rights reserved.\nLicensed under CC BY-NC 4.0.": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
         f"{prose}\n\n{LICENSE_PASSAGES['GPL-2.0'].replace('This program', 'Frobnicator')}\n\n{prose}": ["GPL-2.0"],
         f"{prose}\nShe studied at MIT and lost her license.": [],
         None: [],
@@ -98,7 +101,8 @@ def test_size_bounds_lose_no_template(spark, broadcast_bytes):
     best = [max(plain.dice(text, template) for _, template in rows) for text in texts]
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         table = spark.createDataFrame([*rows, *rows, (None, texts[0]), ("empty", None)], "license string, text string")
-        assert by_id(scan_licenses(documents(spark, texts), table), "dice") == [dice if dice >= 0.8 else None for dice in best]
+        found = by_id(scan_licenses(documents(spark, texts), table), "dice")
+        assert found == [dice if dice >= 0.8 else None for dice in best]
 
 
 @pytest.mark.parametrize("operator", [apply_quality_rules, scan_licenses])

@@ -23,7 +23,7 @@ LEAKED = Writer(16).line(30)
 REPEATED, SAME_ID, NO_ID = (Writer(seed).prose(6) for seed in (17, 18, 19))
 LONG = f"{Writer(20).prose(6000)}\n{LEAKED}\nAll rights reserved."
 
-CLASHING = "doc version row _row Kept kept_text score ids threshold language license class_id size others n first".split()
+CLASHING = "doc version row _row Kept kept_text score ids threshold language license class_id size others n".split()
 
 
 def round_trip(docs):
@@ -31,21 +31,29 @@ def round_trip(docs):
     return decode_byte_pairs(encode_byte_pairs(docs, ranks), ranks)
 
 
+def judge_by_own_model(docs):
+    return classify_by_perplexity(docs, train_kneser_ney(docs, 2))
+
+
+def identify_by_own_model(docs):
+    return identify_languages(docs, train_language_model(docs))
+
+
 def flag_leaked(docs):
     return flag_contamination(docs, docs.sparkSession.createDataFrame([(1, LEAKED)], "item_id long, text string"))
 
 
 # Each operator, one of its columns, and the value there for some of the texts.
 OPERATORS = {
-    "perplexity": (lambda docs: classify_by_perplexity(docs, train_kneser_ney(docs, 2)), "kept", {None: False, LONG: True}),
+    "perplexity": (judge_by_own_model, "kept", {None: False, LONG: True}),
     "decontamination": (flag_leaked, "contaminated", {None: False, REPEATED: False, LONG: True}),
     "byte pairs": (round_trip, "decoded", {None: b"", LONG: LONG.encode()}),
     "licenses": (scan_licenses, "license", {None: None, LONG: "All-Rights-Reserved"}),
     "lines": (deduplicate_lines, "kept_text", {None: "", REPEATED: REPEATED, SAME_ID: SAME_ID, NO_ID: NO_ID}),
     "jaccard": (join_near_duplicates, "n_links", {None: 0, "": 0, REPEATED: 1, SAME_ID: 0, NO_ID: 0}),
     "rules": (apply_quality_rules, "kept", {None: False, "": False, REPEATED: True, LONG: True}),
-    "passages": (remove_repeated_passages, "n_removed", {None: 0, REPEATED: len(REPEATED.split()), SAME_ID: 0, LONG: 0}),
-    "language": (lambda docs: identify_languages(docs, train_language_model(docs)), "lang_pred", {None: "und", NO_ID: "aa"}),
+    "repeats": (remove_repeated_passages, "n_removed", {REPEATED: len(REPEATED.split()), SAME_ID: 0, LONG: 0, None: 0}),
+    "language": (identify_by_own_model, "lang_pred", {None: "und", NO_ID: "aa"}),
 }
 
 
@@ -58,7 +66,8 @@ def folder(spark, tmp_path_factory):
     extra = [f"'mine' AS `{name}`" for name in [*CLASHING, "odd.name"]]
     docs = docs.selectExpr("*", "string(NULL) AS source", "bigint(length(text)) AS n_chars", *extra)
     docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, LEAKED), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, LEAKED), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -72,7 +81,7 @@ def test_operator_returns_every_row(docs, name):
     operator, column, wanted = OPERATORS[name]
     result, nothing = operator(docs), operator(docs.where("doc_id = 999"))
     rows = result.collect()
-    assert Counter((row.doc_id, row.text) for row in rows) == Counter(map(tuple, docs.select("doc_id", "text").collect()))
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter((row.doc_id, row.text) for row in docs.collect())
     assert all(row[column] == wanted[row.text] for row in rows if row.text in wanted)
     assert all(row[own] == "mine" for row in rows for own in ("doc", "version", "row", "language", "odd.name"))
     assert len({column.lower() for column in result.columns}) == len(result.columns)

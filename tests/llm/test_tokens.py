@@ -38,7 +38,9 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, ranks):
     assert found == [(library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
 
 
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=6, max_size=60))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=6, max_size=60)
+)
 @settings(deadline=None, database=None)
 def test_joining_at_any_cut_gives_the_encoding_of_the_whole_for_any_ranks(merges, text):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merges])}
