@@ -11,7 +11,7 @@ WITH worded AS (
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size} - 1 FOLLOWING)
 ), counted AS (
-    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) AS occurrences FROM windows
+    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY {alike}) AS occurrences FROM windows
 ), marked AS (
     SELECT *, max(occurrences) OVER (PARTITION BY doc_id ORDER BY place ROWS {size} - 1 PRECEDING) > 1 AS repeated
     FROM counted
@@ -22,13 +22,13 @@ WITH worded AS (
 )
 """
 
-PASSAGES_WITHOUT_REPEATS = f"""{_WINDOWS.format(size=35)}
+PASSAGES_WITHOUT_REPEATS = f"""{_WINDOWS.format(size=35, alike="passage")}
 SELECT doc_id, len(words) AS n_words, coalesce(n_repeated, 0)::BIGINT AS n_removed,
     sha256(coalesce(unrepeated, '')) AS kept_sha256
 FROM worded LEFT JOIN totals USING (doc_id)
 """
 
-TEXT_STATISTICS = rf"""{_WINDOWS.format(size=8)}, lined AS (
+TEXT_STATISTICS = rf"""{_WINDOWS.format(size=8, alike="doc_id, passage")}, lined AS (
     SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM worded
 )

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 
 def words_of(text):
@@ -50,11 +51,12 @@ def without_repeated_lines(texts, max_edits, min_length):
 
 def classes_and_links(texts, threshold=0.8):
     words = [words_of((text or "").lower()) for text in texts]
-    sets = [set(windows_of(own, min(5, len(own)))) if own else set() for own in words]
-    links = [
-        [j for j, other in enumerate(sets) if j != i and one and len(one & other) / len(one | other) >= threshold]
-        for i, one in enumerate(sets)
-    ]
+    sets = [set(map(" ".join, windows_of(own, min(5, len(own))))) if own else set() for own in words]
+    links = [[] for _ in sets]
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if (shared := len(one & other)) and shared / (len(one) + len(other) - shared) >= threshold:
+            links[i].append(j)
+            links[j].append(i)
     classes = list(range(len(texts)))
     while classes != (lowered := [min(classes[j] for j in [i, *own]) for i, own in enumerate(links)]):
         classes = lowered
