@@ -98,7 +98,7 @@ def _best_paths(
 
 
 def _describe(
-    found: _Diagonals, came_from: np.ndarray, diagonal: int, last: int, min_intron: int
+    found: _Diagonals, came_from: np.ndarray, diagonal: int, last: int, min_intron: int, known: set[tuple]
 ) -> tuple[int, str, int]:
     """Follow a path back from its last base, giving its position, CIGAR and mismatches."""
     operations, mismatches = [(found.length[diagonal] - 1 - last, "S")], 0
@@ -111,7 +111,8 @@ def _describe(
             cigar = "".join(f"{length}{code}" for length, code in reversed([*operations, (first, "S")]) if length)
             return found.start[diagonal] + first, cigar, mismatches
         jump = found.start[diagonal] - found.start[previous]
-        operations.append((abs(jump), "I" if jump < 0 else "D" if jump < min_intron else "N"))
+        is_intron = jump >= min_intron or (previous, diagonal, first) in known
+        operations.append((abs(jump), "I" if jump < 0 else "N" if is_intron else "D"))
         diagonal, last = previous, first - 1 + min(jump, 0)
 
 
@@ -140,8 +141,10 @@ def best_chains(seq: str, strand: str, diagonals: str, introns: str, min_intron:
             final = np.where(beyond > 0, -width, score - CLIP * (beyond < 0))
             top, last = final.max(axis=0), width - 1 - final[::-1].argmax(axis=0)
             top_of_locus = np.maximum.reduceat(top, np.flatnonzero(np.diff(locus, prepend=-1)))
+            known_moves = set(zip(*known.tolist()))
             for end in np.flatnonzero(top == top_of_locus[locus]):
-                paths[rows[locus[end]]].append((*_describe(found, came_from, end, last[end], min_intron), top[end]))
+                path = _describe(found, came_from, end, last[end], min_intron, known_moves)
+                paths[rows[locus[end]]].append((*path, top[end]))
         return pa.array(paths, pa.list_(_PATH))
 
     result = "array<struct<pos: bigint, cigar: string, mismatches: int, score: int>>"

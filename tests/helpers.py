@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import tomllib
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,6 +15,8 @@ from tests.odd_study import SCHEMAS
 from tests.plain import guarantees
 from tests.plain.text import Row, by_file, grouped
 
+COLUMNS = tomllib.loads(Path(__file__).with_name("columns.toml").read_text())
+
 
 def rows_of(frame):
     return [Row(**row) for row in frame.toArrow().to_pylist()]
@@ -82,7 +85,8 @@ def session_settings(spark, settings):
 
 
 def assert_as_expected(name, frame, study):
-    """Compare an exact analysis with its plain version, and hold any other to its guarantees."""
+    """Check the types; compare an exact analysis with its plain version, and hold any other to its guarantees."""
+    assert frame.dtypes == [tuple(column.split()) for column in COLUMNS[name].split(",")]
     if hasattr(study, name):
         assert_same_rows(rows_of(frame), getattr(study, name)())
     else:

@@ -186,6 +186,9 @@ def align_with_indels(rows, study):
         bool(places[mate] & set(counting.with_geometry(hit.but(flag=0)).covered)) for mate, (hit,) in unique.items()
     )
     assert agreeing >= 0.98 * len(unique)
+    whole = (*key, "contig", "pos", "strand", "cigar")
+    flawless = grouped([hit for (hit,) in unique.values() if not hit.mismatches], *whole)
+    assert len(flawless.keys() & grouped(rows, *whole)) >= 0.98 * len(flawless)
     assert sum(map(bool, places.values())) >= sum(hit.hit == 1 and hit.pos is not None for hit in study.genome_hits)
 
 
