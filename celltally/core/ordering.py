@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
-from celltally.core.scratch import checkpoint
+from celltally.core.scratch import checkpoint, gathered
 
 BLOCK_BITS = 14
 
@@ -63,7 +63,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     """Number all rows from 1 by `order`, with a range sort and one offset per partition."""
     ranked = checkpoint(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id"))
     partition = f"int(shiftright(_id, {ROW_ID_BITS}))"
-    sizes = dict(ranked.selectExpr(f"{partition} AS part").groupBy("part").count().collect())
+    sizes = dict(gathered(ranked).selectExpr(f"{partition} AS part").groupBy("part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     first = f"array({', '.join(f'{value}L' for value in firsts)})[{partition}]"
     return ranked.selectExpr("* EXCEPT (_id)", f"{first} + (_id & {(1 << ROW_ID_BITS) - 1}) AS {name}")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally.core import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FEW_PARTITIONS = 8
 
 _choosing_folder = threading.Lock()
 _stored_in_scope: ContextVar[list[str]] = ContextVar("stored_in_scope")
@@ -46,12 +47,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def gathered(stored: DataFrame) -> DataFrame:
+    """Stored rows as one partition if they have only a few, which spares an aggregate its shuffle and a job."""
+    return stored.coalesce(1) if 0 < stored.rdd.getNumPartitions() <= FEW_PARTITIONS else stored
+
+
 def measure(stored: DataFrame, **aggregates: str) -> dict[str, Any]:
     """Evaluate SQL aggregates over stored rows."""
-    if stored.rdd.getNumPartitions() == 1:
-        # Telling Spark that there is one partition spares it a shuffle and a job.
-        stored = stored.coalesce(1)
-    (measured,) = stored.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).collect()
+    (measured,) = gathered(stored).selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()
     return measured.asDict()
 
 

@@ -6,13 +6,15 @@ therefore built as text from the long table, in stretches of a bounded number of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup
 from celltally.core.ordering import with_position
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.core.scratch import checkpoint
 from celltally.functions.text import csv_cell
 from celltally.sinks.files import write_texts
 
@@ -24,12 +26,12 @@ COLUMNS_PER_STRETCH = 4096
 def _number_names(measures: DataFrame) -> tuple[Lookup, int]:
     """Number the samples, the genes and the metrics, each from 0 in text order; count the samples."""
     names = measures.selectExpr("stack(2, 'sample', sample_name, kind, feature) AS (axis, name)").distinct()
-    names, sizes = checkpoint_and_measure(
-        names, **{axis: f"count_if(axis = '{axis}')" for axis in ("gene", "qc", "sample")}
-    )
-    earlier_axes = f"CASE axis WHEN 'gene' THEN 0 WHEN 'qc' THEN {sizes['gene']} ELSE {sizes['gene'] + sizes['qc']} END"
-    ranked = with_position(names, ["axis", "name"], "position")
-    return Lookup.of(ranked.selectExpr("axis", "name", f"position - 1 - {earlier_axes} AS number")), sizes["sample"]
+    counts = {axis: f"count_if(axis = '{axis}')" for axis in ("gene", "qc", "sample")}
+    ranked = Lookup.of_stored(with_position(names, ["axis", "name"], "position"), **counts)
+    genes, metrics, samples = (ranked.measured[axis] for axis in counts)
+    earlier_axes = f"CASE axis WHEN 'gene' THEN 0 WHEN 'qc' THEN {genes} ELSE {genes + metrics} END"
+    numbered = ranked.table.selectExpr("axis", "name", f"position - 1 - {earlier_axes} AS number")
+    return replace(ranked, table=numbered), samples
 
 
 def matrix_stretches(measures: DataFrame, width: int = COLUMNS_PER_STRETCH) -> DataFrame:
