@@ -10,7 +10,7 @@ from celltally.core.frames import concurrently
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
 from celltally.operators.chunking import DEFAULT_CHUNK_BYTES, assign_chunks, plan_chunks, unmatched_mates
-from celltally.operators.pairing import pair_by_position, sample_lines
+from celltally.operators.pairing import sample_lines
 from celltally.sinks.files import Mode, check_outputs, refuse_leftovers, write_lists, write_texts
 from celltally.sources.chunks import CHUNK_NAME
 from celltally.sources.lines import is_table, list_files, read_lines

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.core import storage
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive, names_frame, summarize
 from celltally.core.receipts import Run
 from celltally.functions.text import is_safe_name
 from celltally.sinks.files import write_lines
@@ -57,13 +57,14 @@ class FolderArchive:
 
     def copy(self, files: DataFrame, run: Run) -> None:
         """Stream the files byte for byte on the executors."""
-        root, finished = storage.qualified(self.root), run.finished_files()
+        root = storage.qualified(self.root)
+        if finished := run.finished_files():
+            files = files.join(names_frame(files.sparkSession, finished), "file_name", "left_anti")
 
         def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for folder, name in zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()):
-                    if name not in finished:
-                        run.publish(name, storage.read_blocks(storage.join(root, folder, name)))
+                    run.publish(name, storage.read_blocks(storage.join(root, folder, name)))
                 yield batch
 
         copies = _one_share_per_core(files.select("folder", "file_name")).mapInArrow(copy_files, LISTING_SCHEMA)

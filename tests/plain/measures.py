@@ -8,19 +8,39 @@ from fractions import Fraction
 
 from tests.plain.text import Row, grouped, is_number, sample_of, strip, tokens
 
-LOG_LABEL = (
-    "number of input reads|uniquely mapped reads number|number of reads mapped to (multiple|too many) loci"
-    r"|number of splices: (total|annotated \(sjdb\)|gt/ag|gc/ag|at/ac|non-canonical)"
+# The additive figures of a STAR log, in lower case.
+ALIGNER_LOG_LABELS = (
+    "number of input reads",
+    "uniquely mapped reads number",
+    "number of splices: total",
+    "number of splices: annotated (sjdb)",
+    "number of splices: gt/ag",
+    "number of splices: gc/ag",
+    "number of splices: at/ac",
+    "number of splices: non-canonical",
+    "number of reads mapped to multiple loci",
+    "number of reads mapped to too many loci",
 )
-RNA_NAME = (
-    "(pf|pf_aligned|ribosomal|coding|utr|intronic|intergenic)_bases|(ignored|correct_strand|incorrect_strand)_reads"
+
+# The additive columns of a Picard RNA-seq metrics report, in lower case.
+RNA_METRIC_NAMES = (
+    "pf_bases",
+    "pf_aligned_bases",
+    "ribosomal_bases",
+    "coding_bases",
+    "utr_bases",
+    "intronic_bases",
+    "intergenic_bases",
+    "ignored_reads",
+    "correct_strand_reads",
+    "incorrect_strand_reads",
 )
 
 
 def aligner_log(lines):
     for fields in (strip(line).split("\t") for line in lines):
         label = fields[0].strip("| ")
-        if len(fields) > 1 and re.fullmatch(LOG_LABEL, label.lower()):
+        if len(fields) > 1 and label.lower() in ALIGNER_LOG_LABELS:
             yield "qc", "QC_STAR_" + label.replace(" ", "_"), strip(fields[1])
 
 
@@ -49,7 +69,7 @@ def rna_metrics(lines):
     for marker, names, values in zip(lines, lines[1:], lines[2:]):
         if re.match(r"##\s*METRICS CLASS", strip(marker), re.ASCII):
             for name, value in zip(names.split("\t"), values.split("\t")):
-                if re.fullmatch(RNA_NAME, strip(name).lower()):
+                if strip(name).lower() in RNA_METRIC_NAMES:
                     yield "qc", "QC_picard_" + strip(name).lower(), strip(value)
 
 
