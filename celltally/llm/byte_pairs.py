@@ -15,26 +15,28 @@ import base64
 import heapq
 from array import array
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.core import storage
 from celltally.llm.arrays import as_lists, from_lists, offsets_of, ragged, text_slices
-from celltally.llm.corpus import limit_arrow_batches
+from celltally.llm.corpus import limit_arrow_batches, with_fields
 from celltally.llm.vocabulary import ENCODING_SLICE_BYTES, WordCache
 
 # The GPT-2 rule for cutting text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY_BYTES = 64 << 20
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PARTS = 1 << 17
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PARTS = 100_000
 REMEMBERED_PART_BYTES = 64
 DECODING_FAN_IN = 64
 
@@ -62,6 +64,11 @@ class TreeEncoder:
         self._encode_short = lru_cache(REMEMBERED_PARTS)(self.encode)
         self._merge_few = lru_cache(REMEMBERED_PARTS)(self._merge)
 
+    def close(self) -> None:
+        """Free the remembered parts, which refer to this encoder and so would wait for the cycle collector."""
+        self._encode_short.cache_clear()
+        self._merge_few.cache_clear()
+
     def encode_word(self, word: str) -> bytes:
         """The packed ids of the pieces of `word`. A piece that is a token needs no merging."""
         ids = array("i")
@@ -115,47 +122,72 @@ class TreeEncoder:
         return tuple([rank_of(data[start:stop]) for start, stop in enumerate(ends) if stop])
 
 
+class TreeDecoder:
+    """Spells out ids and concatenates neighbours, level by level, until each row has one node."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._spellings = pa.array(map(by_rank.get, range(max(by_rank) + 1)))
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        ids, offsets = from_lists(lists)
+        nodes = self._spellings.take(ids)
+        if nodes.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        while np.diff(offsets).max(initial=0) > DECODING_FAN_IN:
+            counts = -(-np.diff(offsets) // DECODING_FAN_IN)
+            owners, places = ragged(counts)
+            families = np.append(offsets[owners] + places * DECODING_FAN_IN, len(nodes))
+            nodes, offsets = pc.binary_join(as_lists(families, nodes), b""), offsets_of(counts)
+        return pc.binary_join(as_lists(offsets, nodes), b"")
+
+
+def _encoded(batches: Iterator[pa.Array], ranks: Mapping[bytes, int]) -> Iterator[pa.ListArray]:
+    with closing(TreeEncoder(ranks)) as encoder:
+        cache = WordCache(lambda words: map(encoder.encode_word, words), REMEMBERED_WORDS)
+        for texts in batches:
+            yield pa.concat_arrays([cache.encode(texts[part]) for part in text_slices(texts, ENCODING_SLICE_BYTES)])
+
+
+def _share(rows: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
+    limit_arrow_batches(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(ranks)
+
+
 def encode_byte_pairs(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add `ids`, the tokens of each whole text as tiktoken gives them, without special tokens.
 
     A null or empty text has no ids. Nothing is shuffled.
     """
-    limit_arrow_batches(docs.sparkSession)
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = _share(docs, ranks)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(shared_ranks.value)
-        cache = WordCache(lambda words: map(encoder.encode_word, words), REMEMBERED_WORDS)
-        for texts in batches:
-            yield pa.concat_arrays([cache.encode(texts[part]) for part in text_slices(texts, ENCODING_SLICE_BYTES)])
-
-    return docs.withColumn("ids", encode("text"))
-
+        return _encoded(batches, shared.value)
 
-def _concatenate(nodes: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """Join the nodes of each row, level by level, until one is left."""
-    while np.diff(offsets).max(initial=0) > DECODING_FAN_IN:
-        counts = -(-np.diff(offsets) // DECODING_FAN_IN)
-        owners, places = ragged(counts)
-        families = np.append(offsets[owners] + places * DECODING_FAN_IN, len(nodes))
-        nodes, offsets = pc.binary_join(as_lists(families, nodes), b""), offsets_of(counts)
-    return pc.binary_join(as_lists(offsets, nodes), b"")
+    return with_fields(docs, F.struct(encode("text").alias("ids")))
 
 
 def decode_byte_pairs(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` spell: none for a null list. An unknown id is an error."""
-    limit_arrow_batches(encoded.sparkSession)
-    by_rank = {rank: token for token, rank in ranks.items()}
-    spellings = encoded.sparkSession.sparkContext.broadcast(pa.array(map(by_rank.get, range(max(by_rank) + 1))))
+    shared = _share(encoded, ranks)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in map(from_lists, batches):
-            leaves = spellings.value.take(ids)
-            if leaves.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            yield _concatenate(leaves, offsets)
-
-    # The one-row generator keeps Spark from encoding a second time for the decoder's sake.
-    return encoded.withColumn("ids", F.explode(F.array("ids"))).withColumn("decoded", decode("ids"))
+        return map(TreeDecoder(shared.value).decode, batches)
+
+    return encoded.withColumn("decoded", decode("ids"))
+
+
+def round_trip_byte_pairs(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """`encode_byte_pairs` and then `decode_byte_pairs`, with one Python worker per task instead of two."""
+    shared = _share(docs, ranks)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = TreeDecoder(shared.value)
+        for ids in _encoded(batches, shared.value):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, there_and_back("text"))

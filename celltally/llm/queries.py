@@ -12,7 +12,7 @@ from celltally.core import storage
 from celltally.core.frames import spread, summarize
 from celltally.core.joins import join_lookup
 from celltally.core.scratch import scratch_folder
-from celltally.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, read_ranks
+from celltally.llm.byte_pairs import read_ranks, round_trip_byte_pairs
 from celltally.llm.decontamination import find_contamination
 from celltally.llm.jaccard_join import join_near_duplicates
 from celltally.llm.language_id import identify_languages, train_language_model
@@ -57,7 +57,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
     ranks = read_ranks(vocabulary_file(BYTE_RANKS_FILE))
-    return decode_byte_pairs(encode_byte_pairs(_documents(spark, sf_dir), ranks), ranks).selectExpr(
+    return round_trip_byte_pairs(_documents(spark, sf_dir), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
