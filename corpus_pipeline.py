@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import derive
 from celltally.core.scratch import store
-from celltally.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, read_ranks
+from celltally.llm.byte_pairs import read_ranks, round_trip_byte_pairs
 from celltally.llm.decontamination import flag_contamination
 from celltally.llm.jaccard_join import drop_near_duplicates
 from celltally.llm.language_id import identify_languages, train_language_model
@@ -56,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `ids` and `n_tokens`, and whether they decode to its text again (`round_trips`)."""
     ranks = read_ranks(vocabulary_file(BYTE_RANKS_FILE))
-    decoded = decode_byte_pairs(encode_byte_pairs(docs.select("doc_id", "text"), ranks), ranks)
+    decoded = round_trip_byte_pairs(docs.select("doc_id", "text"), ranks)
     round_trips = "decoded = binary(coalesce(text, '')) AS round_trips"
     return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", round_trips)
 
