@@ -1,42 +1,43 @@
 """An adaptive context-mixing range coder for token ids.
 
 Ids are cut into blocks. Each block has its own model, which starts from nothing, so any block can be
-decoded alone. That also lets many blocks be coded side by side: every array here has one lane per block.
+decoded alone. A block is cut further into lanes of consecutive ids. The lanes share the model and
+advance together, each with a coder of its own, so every step works on whole arrays.
 
-A block holds a header (`BLOCK_HEADER`), its alphabet as deflated gaps, and the coder's 32-bit words.
+A block holds `BLOCK_HEADER`, its alphabet as deflated gaps, each lane's word count (16 bits), and the
+coders' 32-bit words.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 
-from celltally.llm.arrays import offsets_of, ragged
+from celltally.llm.arrays import offsets_of
 
-BLOCK_IDS = 4096
-LANES = 1024
+# A prime length keeps the lanes out of step with periodic text.
+LANE_IDS = 509
+BLOCK_IDS = 2048 * LANE_IDS
 
 # The number of ids, the size of the packed alphabet, the CRC-32 of the ids and that of all stored bytes after it.
-BLOCK_HEADER = "<HHII"
+BLOCK_HEADER = "<IIII"
 
 PRECISION_BITS = 22
 TOTAL = 1 << PRECISION_BITS
 
-# The coder's span stays between 2^30 and 2^62; below that, 32 bits are settled and shifted out.
+# A coder's span stays between 2^30 and 2^62; below that, 32 bits are settled and shifted out.
 LOW_BITS = 30
 
-ORDER_2_SLOTS = 1024
-REFRESH_STEPS = frozenset({32, 64, 128, 256, 512, 1024, 1536, 2048, 3072})
+ORDER_0_MASS = 1 << 14
+ORDER_2_SLOTS = 1 << 15
+LEAST_WEIGHT = 1 << 12
 
-# A guess's weight moves towards `LEAST_WEIGHT` plus `WEIGHT_STEP` for each 256th of the credit, which
-# always leaves order 0 enough to give every symbol a place.
-LEAST_WEIGHT, WEIGHT_STEP, LEARNING_SHIFT = 1 << 14, 15_360, 5
-
-# The weights learn from every early step, and then from one in so many.
-EARLY_STEPS, LEARNING_INTERVAL = 256, 7
+# Counts and weights are brought up to date at every one of the first so many steps, and then this often.
+LEARNING_INTERVAL = 8
 
 # Where both guess the same symbol, the weight of order 1 comes before that of order 2.
 FIRST_ON_TIES = np.array([[0], [1]], np.int32)
@@ -46,89 +47,73 @@ class CorruptBlock(ValueError):
     """Stored ids do not match their checksum."""
 
 
-def _divide(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
-    """Quotients of 32-bit integers that are not negative, by the faster unsigned division."""
-    return (values.view(np.uint32) // divisors.view(np.uint32)).view(np.int32)
-
-
 class _Model:
     """A linear mix of three predictions of each lane's next symbol.
 
     Order 0 is the block's symbol counts so far. Orders 1 and 2 each guess the symbol that last
-    followed the same one or two symbols. Their weights depend on how often both guesses have been
-    right in a row, and are learned by online expectation maximisation, all in integers. The lanes'
-    alphabets are numbered end to end, so a symbol indexes the tables directly.
-
-    One table serves all orders. A symbol's order-0 interval (start and width, 16 bits each) lies
-    beside its order-1 entry, where one cache line holds both; the hashed order-2 entries follow.
-    An entry is a guess, with its streak in the two low bits.
+    followed the same one or two symbols; their table holds it with its streak of hits in the two low
+    bits. The guesses' weights depend on both streaks and are learned by expectation maximisation.
+    Only whole numbers are used, so every machine predicts alike.
     """
 
-    def __init__(self, sizes: np.ndarray, history: np.ndarray) -> None:
-        lanes = np.arange(len(sizes))
-        self._sizes, self._history, self._counted = sizes, history, 0
-        self._firsts, self._counts = offsets_of(sizes)[:-1].astype(np.int32), np.ones(sizes.sum(), np.int32)
-        self._table = np.concatenate([np.repeat(self._firsts << 2, count) for count in (2 * sizes, ORDER_2_SLOTS)])
-        self._order_2_firsts = (2 * sizes.sum() + lanes * ORDER_2_SLOTS).astype(np.int32)
-        self._contexts = np.stack([2 * self._firsts + 1, self._order_2_firsts]).astype(np.intp)
-        self._last_rank = 0 * self._firsts
-        self._mixer = np.full((2, 16 * len(lanes)), TOTAL // 16, np.int32)
-        self._mixer_firsts = 16 * lanes
-        self._refresh(0)
-
-    def _refresh(self, step: int) -> None:
-        self._counts += np.bincount(self._history[self._counted : step].ravel(), minlength=len(self._counts))
-        below = self._counts.cumsum(dtype=np.int32) - self._counts
-        self._slot_firsts, self._slots = below[self._firsts], None
-        below -= np.repeat(self._slot_firsts, self._sizes)
-        self._table[: 2 * len(below) : 2] = below << 16 | self._counts
-        self._mass, self._counted = (self._sizes + step).astype(np.uint32), step
+    def __init__(self, size: int, history: np.ndarray) -> None:
+        self._size, self._history, self._counted = size, history, 0
+        self._counts = np.ones(size, np.int64)
+        self._table = np.zeros(size + ORDER_2_SLOTS, np.int32)
+        self._contexts = np.tile([[0], [size]], history.shape[1])
+        self._mixer = np.full((2, 16), TOTAL // 16, np.int32)
+
+    def _refresh_order_0(self, step: int) -> None:
+        self._counts += np.bincount(self._history[self._counted : step].ravel(), minlength=self._size)
+        self._shares = (self._counts * ORDER_0_MASS // self._counts.sum() + 1).astype(np.int32)
+        self._below = offsets_of(self._shares).astype(np.int32)
+        self._mass, self._slots, self._counted = int(self._below[-1]), None, step
+
+    def _learn_weights(self, credit: np.ndarray, widths: np.ndarray) -> None:
+        """Move each weight towards its guess's mean share of the probability that the true symbols got."""
+        spare = TOTAL - max(self._mass, TOTAL // 32) - 2 * LEAST_WEIGHT
+        targets = credit.astype(np.int64) * spare // widths + LEAST_WEIGHT
+        sums = np.stack([np.bincount(self._state, row, 16) for row in targets]).astype(np.int64)
+        self._mixer[:] = (sums + 32 * self._mixer) // (np.bincount(self._state, minlength=16) + 32)
 
     def predict(self, step: int) -> None:
         """Prepare the mix for the symbols of `step`."""
-        if step in REFRESH_STEPS:
-            self._refresh(step)
+        self._is_learning = step < LEARNING_INTERVAL or step % LEARNING_INTERVAL == 0
+        if self._is_learning:
+            self._refresh_order_0(step)
         entries = self._table.take(self._contexts)
         self._guesses, self._streaks = entries >> 2, entries & 3
-        self._state = self._mixer_firsts + (self._streaks[0] << 2 | self._streaks[1])
+        self._state = self._streaks[0] << 2 | self._streaks[1]
         self._weights = self._mixer.take(self._state, axis=1)
-        self._scale = _divide(TOTAL - self._weights[0] - self._weights[1], self._mass)
-        self._is_learning = step < EARLY_STEPS or step % LEARNING_INTERVAL == 0
+        self._scale = (TOTAL - self._weights[0] - self._weights[1]) // self._mass
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold `points`: take out the guesses' weights, then look up order 0."""
         if self._slots is None:
-            self._slots = np.repeat(ragged(self._sizes)[1].astype(np.int16), self._counts)
-        starts = (self._table.take(2 * self._guesses) >> 16) * self._scale
-        starts += self._weights[::-1] & (self._guesses[::-1] - self._guesses - FIRST_ON_TIES) >> 31
+            self._slots = np.repeat(np.arange(self._size, dtype=np.int32), self._shares)
+        starts = self._below.take(self._guesses) * self._scale
+        starts += self._weights[::-1] * (self._guesses[::-1] < self._guesses + FIRST_ON_TIES)
         passed = np.minimum(np.maximum(points, starts) - starts, self._weights)
-        slots = np.minimum(_divide(points - passed[0] - passed[1], self._scale), self._mass.view(np.int32) - 1)
-        return self._firsts + self._slots.take(self._slot_firsts + slots)
+        return self._slots.take((points - passed[0] - passed[1]) // self._scale, mode="clip")
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of the symbols' intervals out of `TOTAL`; then learn from them."""
-        places = (symbols + symbols).astype(np.intp)
-        intervals, gaps = self._table.take(places), self._guesses - symbols
-        # A sign bit shifted right fills a mask: all ones where a guess is right, or before the symbol.
-        hits = (abs(gaps) - 1) >> 31
-        credit, before = self._weights & hits, self._weights & gaps >> 31
-        starts = (intervals >> 16) * self._scale + before[0] + before[1]
-        widths = (intervals & 0xFFFF) * self._scale + credit[0] + credit[1]
+        """The start and width of the symbols' intervals out of `TOTAL`; then learn from them, lane by lane."""
+        places, hits = symbols.astype(np.intp), self._guesses == symbols
+        credit, before = self._weights * hits, self._weights * (self._guesses < symbols)
+        starts = self._below.take(places) * self._scale + before[0] + before[1]
+        widths = self._shares.take(places) * self._scale + credit[0] + credit[1]
 
         if self._is_learning:
-            targets = _divide(credit << 8, widths) * WEIGHT_STEP + LEAST_WEIGHT
-            self._mixer[:, self._state] = self._weights + ((targets - self._weights) >> LEARNING_SHIFT)
-        self._table[self._contexts] = np.minimum(self._streaks & hits, 2) + (symbols * 4 + 1)
-        ranks = symbols - self._firsts
-        np.add(places, 1, out=self._contexts[0])
-        self._contexts[1] = self._order_2_firsts + ((self._last_rank * 1237 + ranks) & (ORDER_2_SLOTS - 1))
-        self._last_rank = ranks
+            self._learn_weights(credit, widths)
+        self._table.put(self._contexts, np.minimum(self._streaks * hits, 2) + (symbols * 4 + 1))
+        self._contexts[1] = self._size + ((self._contexts[0] * 20_011 + places) & (ORDER_2_SLOTS - 1))
+        self._contexts[0] = places
         return starts, widths
 
 
-def _encode_lanes(symbols: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Each lane's words, for `symbols` with a row per step."""
-    model, lanes, room = _Model(sizes, symbols), len(sizes), 3 * len(symbols) // 4 + 4
+def _encode_lanes(symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's word count, and all their words, for `symbols` with a row per step."""
+    model, lanes, room = _Model(size, symbols), symbols.shape[1], 3 * len(symbols) // 4 + 4
     words, cursors = np.zeros(lanes * room, np.int64), np.arange(lanes) * room
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << (LOW_BITS + 32))
 
@@ -153,36 +138,34 @@ def _encode_lanes(symbols: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     while len(carried := np.flatnonzero(stream >> 32)):
         stream[carried] -= 1 << 32
         stream[carried - 1] += 1
-    return np.split(stream.astype("<u4"), np.cumsum(counts)[:-1])
+    return counts.astype("<u2"), stream.astype("<u4")
 
 
-def _decode_lanes(streams: Sequence[np.ndarray], sizes: np.ndarray, steps: int) -> np.ndarray:
-    """The symbols, with a row per step. Those past the end of a short lane are arbitrary."""
-    words = np.concatenate([*streams, np.zeros(1, np.uint32)])
-    cursors = offsets_of(np.array([len(stream) for stream in streams]))[:-1]
+def _decode_lanes(counts: np.ndarray, words: np.ndarray, size: int, steps: int) -> np.ndarray:
+    """The symbols, with a row per step."""
+    cursors = offsets_of(counts)[:-1]
     # The first 62 bits fill the code, so every later 32 straddle two words.
     refills = words[:-1] << LOW_BITS | words[1:] >> (32 - LOW_BITS)
-    code = words[cursors].astype(np.uint64) << LOW_BITS | refills[cursors]
-    span = np.full(len(sizes), 1 << (LOW_BITS + 32), np.uint64)
-    symbols = np.zeros((steps, len(sizes)), np.int32)
-    model = _Model(sizes, symbols)
+    code = words[cursors].astype(np.int64) << LOW_BITS | refills[cursors]
+    span, symbols = np.full(len(counts), 1 << (LOW_BITS + 32)), np.zeros((steps, len(counts)), np.int32)
+    model = _Model(size, symbols)
     for step in range(steps):
         model.predict(step)
         span >>= PRECISION_BITS
-        symbols[step] = model.symbols_at(np.minimum(code // span, TOTAL).astype(np.int32))
+        symbols[step] = model.symbols_at((code // span).astype(np.int32))
         starts, widths = model.advance(symbols[step])
-        code -= span * starts.view(np.uint32)
-        span *= widths.view(np.uint32)
+        code -= span * starts
+        span *= widths
         (spent,) = (span < 1 << LOW_BITS).nonzero()
         cursors[spent] = places = cursors[spent] + 1
-        code[spent] = code[spent] << 32 | refills.take(places, mode="clip")
+        code[spent] = code[spent] << 32 | refills[places]
         span[spent] <<= 32
     return symbols
 
 
 def _pack_alphabet(alphabet: np.ndarray) -> bytes:
     gaps = np.ediff1d(alphabet, to_begin=alphabet[:1])
-    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack_alphabet(packed: bytes) -> np.ndarray:
@@ -190,40 +173,39 @@ def _unpack_alphabet(packed: bytes) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), "<u4").cumsum(dtype="<u4")
 
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Compress unsigned 32-bit ids into blocks of `BLOCK_IDS`; the last may hold fewer."""
-    ids, blocks = ids.astype("<u4", copy=False), []
-    for first in range(0, len(ids), LANES * BLOCK_IDS):
-        parts = [ids[at : at + BLOCK_IDS] for at in range(first, min(first + LANES * BLOCK_IDS, len(ids)), BLOCK_IDS)]
-        symbols, alphabets = np.zeros((len(parts), len(parts[0])), np.int32), []
-        for row, part in zip(symbols, parts):
-            alphabet, row[: len(part)] = np.unique(part, return_inverse=True)
-            alphabets.append(alphabet)
-        sizes = np.array([len(alphabet) for alphabet in alphabets])
-        symbols += offsets_of(sizes)[:-1, None].astype(np.int32)
-        for part, alphabet, words in zip(parts, map(_pack_alphabet, alphabets), _encode_lanes(symbols.T.copy(), sizes)):
-            body = alphabet + words.tobytes()
-            header = struct.pack(BLOCK_HEADER, len(part), len(alphabet), zlib.crc32(part), zlib.crc32(body))
-            blocks.append(header + body)
-    return blocks
-
-
-def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
+def _shape(count: int) -> tuple[int, int]:
+    """The lanes and steps of a block of `count` ids. The last lane is filled up with the first symbol."""
+    return -(-count // LANE_IDS), min(count, LANE_IDS)
+
+
+def _encode_block(ids: np.ndarray) -> bytes:
+    (lanes, steps), (symbols, alphabet) = _shape(len(ids)), pd.factorize(ids, sort=True)
+    by_lane = np.pad(symbols.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps)
+    counts, words = _encode_lanes(by_lane.T.copy(), len(alphabet))
+    packed = _pack_alphabet(alphabet)
+    body = packed + counts.tobytes() + words.tobytes()
+    return struct.pack(BLOCK_HEADER, len(ids), len(packed), zlib.crc32(ids), zlib.crc32(body, len(ids))) + body
+
+
+def _decode_block(block: bytes) -> np.ndarray:
     count, alphabet_bytes, ids_checksum, body_checksum = struct.unpack_from(BLOCK_HEADER, block)
-    body = block[struct.calcsize(BLOCK_HEADER) :]
-    if zlib.crc32(body) != body_checksum:
+    body, (lanes, steps) = block[struct.calcsize(BLOCK_HEADER) :], _shape(count)
+    if zlib.crc32(body, count) != body_checksum:
         raise CorruptBlock("a block's bytes do not match their checksum")
-    return count, ids_checksum, _unpack_alphabet(body[:alphabet_bytes]), np.frombuffer(body[alphabet_bytes:], "<u4")
+    alphabet, counts = _unpack_alphabet(body[:alphabet_bytes]), np.frombuffer(body, "<u2", lanes, alphabet_bytes)
+    words = np.frombuffer(body[alphabet_bytes + counts.nbytes :], "<u4")
+    ids = alphabet.take(_decode_lanes(counts, words, len(alphabet), steps).T.ravel()[:count])
+    if zlib.crc32(ids) != ids_checksum:
+        raise CorruptBlock("a block's ids do not match their checksum")
+    return ids
+
+
+def encode_blocks(ids: np.ndarray) -> list[bytes]:
+    """Compress unsigned 32-bit ids into blocks of `BLOCK_IDS`; the last may hold fewer."""
+    ids = np.ascontiguousarray(ids, "<u4")
+    return [_encode_block(ids[first : first + BLOCK_IDS]) for first in range(0, len(ids), BLOCK_IDS)]
 
 
-def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
+def decode_blocks(blocks: Iterable[bytes]) -> np.ndarray:
     """The ids of any blocks, end to end. Raises `CorruptBlock` if a checksum fails."""
-    parts = [np.zeros(0, "<u4")]
-    for first in range(0, len(blocks), LANES):
-        counts, checksums, alphabets, streams = zip(*map(_parse, blocks[first : first + LANES]))
-        symbols = _decode_lanes(streams, np.array([len(alphabet) for alphabet in alphabets]), max(counts))
-        for row, count, checksum in zip(np.concatenate(alphabets)[symbols].T.copy(), counts, checksums):
-            if zlib.crc32(row[:count]) != checksum:
-                raise CorruptBlock("a block's ids do not match their checksum")
-            parts.append(row[:count])
-    return np.concatenate(parts)
+    return np.concatenate([np.zeros(0, "<u4"), *map(_decode_block, blocks)])

@@ -18,7 +18,7 @@ from celltally.llm.vocabulary import WordCache
 # Stands between words that are encoded in one call.
 SEPARATOR = " ^ "
 WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 650_000
+REMEMBERED_WORDS = 450_000
 
 
 def _respelled(words: pa.Array) -> pa.Array:
@@ -48,6 +48,10 @@ class TextEncoder:
             return self._cache.encode(texts, key=_respelled)
         return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
 
+    def close(self) -> None:
+        """Free the remembered words, which refer to this encoder and so would wait for the cycle collector."""
+        self._cache = None
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

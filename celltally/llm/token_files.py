@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import struct
 import zlib
+from contextlib import closing
 from functools import partial
 from itertools import chain, pairwise
 
@@ -27,13 +28,13 @@ from celltally.core.ordering import running_totals
 from celltally.core.scratch import store
 from celltally.llm.arrays import as_lists, from_lists, offsets_of, run_edges
 from celltally.llm.corpus import Batches, map_slices, working_space
-from celltally.llm.range_coder import BLOCK_IDS, LANES, CorruptBlock, decode_blocks, encode_blocks
+from celltally.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from celltally.llm.text_encoder import TextEncoder
 from celltally.llm.vocabulary import ENCODING_SLICE_BYTES
 
 MAGIC = b"TOK1"
 FRAME_HEADER = "<4sIII"
-FRAME_IDS = LANES * BLOCK_IDS
+FRAME_IDS = 2 * BLOCK_IDS
 FRAMES_TABLE = "frames"
 FRAMES_SCHEMA = "part int, frame long, file string, offset long, size long, n_docs long, n_tokens long"
 
@@ -42,11 +43,11 @@ MAX_TOKENIZER_BYTES = 64 << 20
 IDS_PER_BATCH = 1 << 20
 
 
-def _frames(batches: Batches, definition: str, end_id: int) -> Batches:
+def _frames(batches: Batches, encoder: TextEncoder, end_id: int) -> Batches:
     """Tokenise, and regroup into `doc_id` and `ids` batches of at most `FRAME_IDS` ids, or of one document."""
-    encode, held = TextEncoder(definition).encode, []
+    held = []
     for batch in batches:
-        ids, offsets = from_lists(encode(batch["text"]))
+        ids, offsets = from_lists(encoder.encode(batch["text"]))
         ended = as_lists(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
         waiting = pa.concat_batches([*held, pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})])
         while len(waiting["ids"].flatten()) >= FRAME_IDS:
@@ -84,8 +85,8 @@ def _write_part(batches: Batches, folder: str, definition: Broadcast, end_id: in
         return
     part, listed = TaskContext.get().partitionId(), []
     name = f"part-{part:06d}.tokens"
-    with storage.atomic_writer(storage.join(folder, name)) as stream:
-        for number, docs in enumerate(_frames(chain([first], batches), definition.value, end_id)):
+    with closing(TextEncoder(definition.value)) as encoder, storage.atomic_writer(storage.join(folder, name)) as stream:
+        for number, docs in enumerate(_frames(chain([first], batches), encoder, end_id)):
             place = {"part": np.int32(part), "frame": number, "file": name, "offset": stream.tell()}
             size = stream.write(_pack_frame(docs))
             listed.append(place | {"size": size, "n_docs": len(docs), "n_tokens": len(docs["ids"].flatten())})
