@@ -1,7 +1,12 @@
 """Texts that are made up for the tests: prose in invented languages, edits of it, and awkward rows."""
 
+import os
 import random
 
+import pytest
+
+needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to their folder")
+
 SYLLABLES = {
     "aa": "th an er on re ing st ou ble wh".split(),
     "bb": "sch ein ung ü ch keit ge tz ä pf".split(),

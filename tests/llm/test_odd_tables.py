@@ -17,7 +17,9 @@ from celltally.llm.queries import BYTE_RANKS_FILE, WORD_TOKENIZER_FILE
 from celltally.llm.substring_dedup import remove_repeated_passages
 from celltally.llm.token_files import read_token_files, write_token_files
 from celltally.llm.vocabulary import vocabulary_file
-from tests.llm.made_up import AWKWARD_TEXTS, Writer
+from tests.llm.made_up import AWKWARD_TEXTS, Writer, needs_vocabularies
+
+pytestmark = needs_vocabularies
 
 LEAKED = Writer(16).line(30)
 REPEATED, SAME_ID, NO_ID = (Writer(seed).prose(6) for seed in (17, 18, 19))

@@ -15,7 +15,9 @@ from celltally.llm import queries, queries_sql
 from celltally.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from celltally.llm.vocabulary import vocabulary_file
 from tests.llm import plain
-from tests.llm.made_up import by_id
+from tests.llm.made_up import by_id, needs_vocabularies
+
+pytestmark = needs_vocabularies
 
 
 @pytest.fixture(scope="module")

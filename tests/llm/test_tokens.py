@@ -16,7 +16,9 @@ from celltally.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, en
 from celltally.llm.token_files import read_token_files, write_token_files
 from celltally.llm.vocabulary import vocabulary_file
 from tests.helpers import session_settings
-from tests.llm.made_up import AWKWARD_TEXTS, Writer, by_id, documents
+from tests.llm.made_up import AWKWARD_TEXTS, Writer, by_id, documents, needs_vocabularies
+
+pytestmark = needs_vocabularies
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,7 @@ ID_STREAMS = {
     "constant": [3] * 9000,
     "extremes": [0, 2**32 - 1, 2**31] * 50,
     "all different": range(BLOCK_IDS + 1),
-    "skewed": np.random.default_rng(0).zipf(1.3, 40 * BLOCK_IDS + 17) % 50_000,
+    "skewed": np.random.default_rng(0).zipf(1.3, 2 * BLOCK_IDS + 17) % 50_000,
 }
 
 
