@@ -32,16 +32,19 @@ def _row_bytes(schema: T.StructType) -> str:
     return " + ".join(sizes)
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str], row_count: int) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_count: int, count: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a `_salt` to both sides of a join, with as many values for each key as its count in `rows` calls for.
 
     Only keys larger than a piece are salted. There are at most `PIECES_PER_PARTITION` of them for each
     shuffle partition, so their list is broadcast and `table` hardly grows. A row's salt is drawn from its
-    plain values, so a retried task gives it the same one.
+    plain values, so a retried task gives it the same one. Keys are counted unless `table` has their `count`.
     """
     piece = max(row_count / PIECES_PER_PARTITION / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    sizes = summarize(rows.select(key.alias("_key")), ["_key"], _salts=f"int(ceil(count(*) / {piece}D))")
+    counted, size = (table.where(F.col(count) > piece), f"sum({count})") if count else (rows, "count(*)")
+    sizes = summarize(counted.withColumn("_key", key), ["_key"], _salts=f"int(ceil({size} / {piece}D))")
     hot = F.broadcast(sizes.where("_salts > 1"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -108,6 +111,13 @@ def join_skewed(
     return rows.join(table, [*on, "_salt"], how).drop("_salt")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+    """Like `join_skewed`, for stored `totals` that have each key's `count` of rows. `rows` is read only once."""
+    row_count = measure(totals, size=f"coalesce(sum({count}), 0)")["size"]
+    rows, totals = _salt_hot_keys(rows, totals, on, row_count, count)
+    return rows.join(totals.hint("shuffle_hash"), [*on, "_salt"]).drop("_salt")
+
+
 def densify(
     sparse: DataFrame, row_key: str, column_key: str, value: str, columns: DataFrame, **totals: str
 ) -> DataFrame:
