@@ -8,6 +8,7 @@ the target recall, and every link is verified on the whole sets.
 
 Documents with equal sets are joined as one. No pair is ever a row: a pair counts only in the least
 bucket that its sets share, so each bucket can sum its links in place and emit just a spanning forest.
+A family of near copies that outgrows a tile is first reduced by the exact shortcuts of `set_families`.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize, union_all
 from celltally.core.graphs import connected_components
+from celltally.core.joins import join_skewed, join_totals
 from celltally.core.scratch import checkpoint, store
 from celltally.llm.arrays import (
     SpanHasher,
@@ -39,6 +41,7 @@ from celltally.llm.arrays import (
     whole_groups,
 )
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, working_space
+from celltally.llm.set_families import Families, find_families
 
 TOKENS = 64
 
@@ -130,15 +133,14 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _choose_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set's final buckets in all runs, as `path` with the number of `parts` that it is cut into."""
+    """Each set's final buckets in all runs, as `path` with its number `n` of sets."""
     moving, settled = derive(sets, paths=f"sequence(1L, {settings.runs()})"), []
     for number, splits in enumerate(SPLITS_PER_PASS, start=1):
         members = moving.selectExpr("set_id", "size", "tokens", "explode(paths) AS path")
         for _ in range(splits):
             members = _split(members, settings.threshold)
-        parts = f"least(ceil(sum(1 + size div {SET_UNIT}) / {settings.tile_sets}), count(*))"
-        buckets = summarize(members, ["path"], n="count(*)", parts=parts).where("n > 1")
-        placed = store(members.select("set_id", "path").join(buckets.hint("shuffle_hash"), "path"))
+        buckets = store(summarize(members, ["path"], n="count(*)").where("n > 1"))
+        placed = store(join_totals(members.select("set_id", "path"), buckets, ["path"], "n"))
         crowded = placed.where(f"n > {settings.bucket_sets}")
         if number == len(SPLITS_PER_PASS) or crowded.isEmpty():
             break
@@ -164,11 +166,13 @@ def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _candidates(tile: pa.RecordBatch, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's left and right rows, and which of their pairs look similar and share no lesser bucket."""
+    """A tile's left and right rows, and which of their pairs look similar and share no clique or lesser bucket."""
     parts, sketches = tile["part"].to_numpy(), text_bytes(tile["sketch"])[0].reshape(-1, TOKENS)
     low, high = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     likely = (sketches[left, None] == sketches[None, right]).sum(axis=2, dtype=np.uint8) >= settings.least_agreement()
+    cliques = tile["clique"].to_numpy()
+    likely &= cliques[left, None] != cliques[right]
     if low == high:
         likely = np.triu(likely, 1)
     if likely.any():
@@ -220,22 +224,65 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "set_id")
 
 
-def _link_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = keyed(docs, "text").join(sets.select(*KEY).distinct().hint("shuffle_hash"), KEY, "left_semi")
+    return sets.join(store(texts.distinct()), KEY)
+
+
+def _deal(placed: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
+    """Each set's `part` of each bucket, and how many of the bucket's `parts`, from the first, it has to meet.
+
+    A clique that is larger than a tile can be the bucket's core. It gets the last parts, which do not meet each other.
+    """
+    members = store(placed.select("set_id", "path").join(sets.select("set_id", "size", "clique"), "set_id"))
+    cliques = summarize(members, ["path", "clique"], sets="count(*)", load=f"sum(1 + size div {SET_UNIT})")
+    core = f"max(if(sets > {tile_sets}, struct(load, clique), NULL))"
+    totals = summarize(cliques, ["path"], n="sum(sets)", cliques="count(*)", load="sum(load)", core=core)
+    gridded = derive(
+        join_totals(members, store(totals.where("cliques > 1")), ["path"], "n"),
+        in_core="clique <=> core.clique",
+        core_parts=f"least(ceil(coalesce(core.load, 0) / {tile_sets}), n)",
+        rim_parts=f"least(ceil((load - coalesce(core.load, 0)) / {tile_sets}), n)",
+    )
+    part = "if(in_core, rim_parts + pmod(set_id, core_parts), pmod(set_id, rim_parts)) AS part"
+    return gridded.selectExpr("set_id", "path", part, "rim_parts + if(in_core, 0, core_parts) AS parts")
+
+
+def _compare_buckets(docs: DataFrame, sets: DataFrame, placed: DataFrame, settings: JoinSettings) -> DataFrame:
     """Brute-force all buckets: first on sketches, then on the texts of the sets that are left."""
-    buckets = summarize(_choose_paths(sets, settings), ["set_id"], buckets="collect_set(struct(path, parts))")
+    dealt = _deal(placed, sets, settings.tile_sets)
+    buckets = summarize(dealt, ["set_id"], buckets="collect_set(struct(path, part, parts))")
     sketch = "unhex(array_join(transform(tokens, token -> lpad(hex(token & 255), 2, '0')), ''))"
     described = derive(sets.join(buckets, "set_id"), sketch=sketch, paths="buckets.path").drop("tokens")
     members = derive(
         described.selectExpr("* EXCEPT (buckets)", "inline(buckets)"),
-        part="pmod(set_id, parts)",
         least_path="array_min(paths)",
         lesser_paths="filter(paths, other -> other < path)",
     ).selectExpr("* EXCEPT (paths, parts)", "explode(sequence(0L, parts - 1)) AS other_part")
     tiled = derive(members, low_part="least(part, other_part)", high_part="greatest(part, other_part)")
     needed = store(_by_tile(tiled).mapInArrow(partial(_screen_tiles, settings=settings), tiled.schema))
-    texts = keyed(docs, "text").join(needed.select(*KEY).distinct().hint("shuffle_hash"), KEY, "left_semi")
-    tiles = _by_tile(needed.join(store(texts.distinct()), KEY))
-    return tiles.mapInArrow(partial(_verify_tiles, settings=settings), "set_id long, links long, root long")
+    verify = partial(_verify_tiles, settings=settings)
+    return store(_by_tile(_with_texts(needed, docs)).mapInArrow(verify, "set_id long, links long, root long"))
+
+
+def _list_shingles(batches: Batches, shingle_words: int) -> Batches:
+    for batch in batches:
+        shingles = _shingle_sets(batch["text"], shingle_words).cast(pa.list_(pa.int64()))
+        yield batch.drop_columns("text").append_column("shingles", shingles)
+
+
+def _link_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Stored (set_id, links, root) rows. A set's `links` add up to the documents of other sets that it is linked to."""
+    placed = _choose_paths(sets, settings)
+    if placed.where(f"n > {settings.tile_sets}").isEmpty():
+        return _compare_buckets(docs, derive(sets, clique="set_id"), placed, settings)
+
+    related = store(sets.drop("tokens").join(find_families(placed, settings.tile_sets), "set_id"))
+    texts = _with_texts(related, docs).select("set_id", "family", "size", "copies", "text")
+    schema = "set_id long, family long, size long, copies long, shingles array<long>"
+    shingled = store(map_slices(texts, partial(_list_shingles, shingle_words=settings.shingle_words), schema))
+    families = Families.of(shingled, settings.threshold)
+    return families.complete(_compare_buckets(docs, families.representatives(sets), placed, settings))
 
 
 def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -247,14 +294,14 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         sampled = store(map_slices(keyed(docs, "text"), sampling, schema))
         sets = summarize(sampled, ["set_id"], first=first, size="max(size)", tokens="first(tokens)", copies="count(*)")
         sets = store(sets.select("set_id", "first.*", "size", "tokens", "copies"))
-        found = store(_link_sets(docs, sets, settings))
+        found = _link_sets(docs, sets, settings)
 
         roots = connected_components(found.selectExpr("set_id AS a", "root AS b")).withColumnRenamed("node", "set_id")
         parts = [sets.selectExpr("set_id", *KEY, "copies - 1 AS links"), found.select("set_id", "links"), roots]
         totals = dict(doc="max(doc)", version="max(version)", n_links="sum(links)", root="coalesce(max(root), set_id)")
         linked = store(summarize(union_all(parts), ["set_id"], **totals).where("n_links > 0"))
-        classes = linked.drop(*KEY).join(summarize(linked, ["root"], first=first), "root")
-        members = sampled.select(*KEY, "set_id").distinct().join(classes, "set_id")
+        classes = join_skewed(linked.drop(*KEY), summarize(linked, ["root"], first=first), ["root"])
+        members = join_skewed(sampled.select(*KEY, "set_id").distinct(), classes, ["set_id"], row_count=sampled.count())
         class_id = f"nullif(first.doc, {(1 << 63) - 1}) AS class_id"
         return checkpoint(members.selectExpr(*KEY, class_id, "n_links", "first = struct(doc, version) AS kept"))
 
