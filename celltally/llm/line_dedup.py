@@ -3,11 +3,15 @@
 If a line has k + 1 disjoint segments, any line within k edits holds one of them unchanged, and
 close to the same place. Lines are indexed by their segments and probe the index with the few
 substrings that could be such a segment. Only lines that meet in a bucket are compared.
+
+The argument holds for any k + 1 segments. So where many different lines share one, as those filled into
+a template do, they are partitioned again at the places where they differ.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize, union_all
+from celltally.core.joins import Lookup, join_totals
 from celltally.core.scratch import checkpoint, store
 from celltally.llm.arrays import SpanHasher, code_points, mix, text_slices, whole_groups
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, with_fields, working_space
@@ -28,6 +33,13 @@ MIN_NEAR_LENGTH = 30
 TILE_LINES = 1024
 LINE_UNIT = 2048
 
+# How often a crowded bucket may be partitioned again. What is still crowded then is compared in tiles.
+RECUTS = 2
+
+# A new segment has up to so many pieces. Each piece tells apart the greatest of these shares of the lines that it can.
+PIECES_PER_SEGMENT = 8
+TELLING_SHARES = (1, 0.995, 0.97)
+
 HISTOGRAM_BINS = 32
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 PLACE = [*KEY, "line_no"]
@@ -69,17 +81,58 @@ def _index_entries(batches: Batches, max_edits: int) -> Batches:
         yield pa.concat_batches(parts)
 
 
-def _shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """Per `line_id`, the `buckets` in which it meets another line and some line has a segment."""
-    texts = lines.select("line_id", "text")
-    schema = "bucket long, line_id long, holds boolean, load int"
-    entries = map_slices(texts, partial(_index_entries, max_edits=max_edits), schema)
     totals = summarize(entries, ["bucket"], n="count(*)", is_held="bool_or(holds)", total_load="sum(load)")
     meetings = store(totals.where("n > 1 AND is_held").select("bucket", "total_load"))
-    shared = entries.join(meetings.hint("shuffle_hash"), "bucket")
+    shared = join_totals(entries, meetings, ["bucket"], "total_load")
     return summarize(shared, ["line_id"], buckets="collect_list(struct(bucket, holds, load, total_load))")
 
 
+def _telling_cuts(texts: pa.Array, segments: int) -> list[int] | None:
+    """The edges of so many `segments` in each of which nearly all neighbours among `texts` differ, if there are any."""
+    points, offsets = code_points(texts)
+    width, pairs = np.diff(offsets).max(), list(pairwise(np.split(points, offsets[1:-1])))
+    if not pairs:
+        return None
+    origins = np.arange(len(pairs)) * (width + 1)
+    places = [np.append(np.flatnonzero(one[: len(other)] != other[: len(one)]), width) for one, other in pairs]
+    differences = np.concatenate([origin + own for origin, own in zip(origins, places)])
+    for share in TELLING_SHARES:
+        edges = [0]
+        while len(edges) <= PIECES_PER_SEGMENT * segments:
+            upcoming = differences[differences.searchsorted(origins + edges[-1])] - origins
+            if (last := int(np.quantile(upcoming, share, method="higher"))) == width:
+                break
+            edges.append(last + 1)
+        if len(edges) > segments:
+            return [edges[(len(edges) - 1) * number // segments] for number in range(segments + 1)]
+    return None
+
+
+def _choose_cuts(probes: DataFrame, max_edits: int) -> DataFrame:
+    """New `cuts` for the buckets that they would thin out, judged on one part of each. No result depends on them."""
+
+    def choose(batches: Batches) -> Batches:
+        for batch, groups in whole_groups(batches, "bucket"):
+            cuts = [_telling_cuts(batch["text"][group], max_edits + 1) for group in groups]
+            buckets = batch["bucket"].take([group.start for group in groups])
+            yield pa.record_batch({"bucket": buckets, "cuts": pa.array(cuts, pa.list_(pa.int32()))}).drop_null()
+
+    first_parts = probes.where("probe_parts > 1 AND pmod(line_id, probe_parts) = 0").select("bucket", "line_id", "text")
+    ordered = first_parts.repartition("bucket").distinct().sortWithinPartitions("bucket", "line_id")
+    return ordered.mapInArrow(choose, "bucket long, cuts array<int>")
+
+
+def _recut_entries(members: DataFrame, max_edits: int) -> DataFrame:
+    """Like `_index_entries`, for the segments between a bucket's `cuts`. They are short or empty past a line's end."""
+    segments = members.selectExpr("*", f"explode(sequence(0, {max_edits})) AS segment")
+    shifted = segments.selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
+    content = "substr(text, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
+    bucket = f"xxhash64(bucket, segment, {content}) AS bucket"
+    return shifted.selectExpr(bucket, "line_id", "holds AND shift = 0 AS holds", "load")
+
+
 def _histograms(texts: pa.Array) -> np.ndarray:
     """Character counts in a few bins, and the length. One edit changes their sum of differences by 2 at most."""
     parts = []
@@ -125,13 +178,14 @@ def _compare(probes: DataFrame, indexed: DataFrame, max_edits: int) -> DataFrame
     return ordered.mapInArrow(partial(_verify_tiles, max_edits=max_edits), "doc long, version long, line_no int")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The places of the distinct `lines` that are within `max_edits` of an earlier one.
+def _near_repeats(lines: DataFrame, entries: DataFrame, max_edits: int, tile_lines: int, recuts: int) -> DataFrame:
+    """The places of the distinct `lines` that are within `max_edits` of an earlier one in a bucket of `entries`.
 
     A bucket that fits a tile is settled at once. In a crowded one, every line first meets only the
-    earliest, which settles a flood of close copies in linear time. The rest then meet all lines.
+    earliest, which settles a flood of close copies in linear time. If many lines are left, the bucket
+    is partitioned again where they differ. If that would not help, they meet all its lines in tiles.
     """
-    buckets = store(_shared_buckets(lines, max_edits))
+    buckets = store(_shared_buckets(entries))
     meeting = store(lines.join(buckets.hint("shuffle_hash"), "line_id"))
     members = meeting.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
     members = derive(members, probe_parts=f"ceil(total_load / {tile_lines})", index_parts="1")
@@ -144,8 +198,12 @@ def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFram
 
     crowded = derive(crowded, index_parts="probe_parts").drop("probe_parts")
     unsettled = store(crowded.join(found, PLACE, "left_anti"))
-    grids = summarize(unsettled, ["bucket"], probe_parts=f"ceil(sum(load) / {tile_lines})")
-    probes, indexed = (rows.join(grids, "bucket") for rows in (unsettled, crowded.where("holds")))
+    grids = Lookup.of(summarize(unsettled, ["bucket"], probe_parts=f"ceil(sum(load) / {tile_lines})"))
+    if recuts and not (cuts := Lookup.of(_choose_cuts(grids.join(unsettled, ["bucket"]), max_edits))).is_empty:
+        finer = _recut_entries(cuts.join(crowded, ["bucket"]), max_edits)
+        found = found.union(_near_repeats(meeting.drop("buckets"), finer, max_edits, tile_lines, recuts - 1))
+        grids = Lookup.of(grids.table.join(cuts.table, "bucket", "left_anti"))
+    probes, indexed = (grids.join(rows, ["bucket"]) for rows in (unsettled, crowded.where("holds")))
     return found.union(_compare(probes, indexed, max_edits))
 
 
@@ -169,7 +227,10 @@ def deduplicate_lines(
         worded = lines.where(F.col("text").rlike(NOT_BLANK))
         firsts = summarize(worded, ["text"], place=f"min(struct({', '.join(PLACE)}))")
         firsts = store(firsts.selectExpr("place.*", "xxhash64(text) AS line_id", "text"))
-        near = _near_repeats(firsts.where(F.length("text") >= min_near_length), max_edits, tile_lines)
+        comparable = firsts.where(F.length("text") >= min_near_length)
+        schema = "bucket long, line_id long, holds boolean, load int"
+        entries = map_slices(comparable.select("line_id", "text"), partial(_index_entries, max_edits=max_edits), schema)
+        near = _near_repeats(comparable, entries, max_edits, tile_lines, RECUTS)
         originals = firsts.select(*PLACE).join(near, PLACE, "left_anti")
         # The line numbers wait in the column that their text will replace.
         kept = checkpoint(summarize(originals, KEY, kept_text="collect_list(line_no)"))
