@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive_once
-from celltally.core.joins import join_lookup
+from celltally.core.joins import Lookup
 from celltally.operators.alignment.mates import PLACE, AlignerSettings, Mates, gather_placements, keep_best
 from celltally.operators.alignment.seeds import (
     READ_LENGTH,
@@ -37,7 +37,7 @@ def _project(hits: DataFrame, transcripts: DataFrame) -> DataFrame:
         "seq", "strand", "mismatches", "contig AS line_no", "start - 1 AS low", f"start - 1 + {READ_LENGTH} AS high"
     )
     crossing = derive_once(
-        join_lookup(stretches, models, ["line_no"]),
+        Lookup.of_stored(models).join(stretches, ["line_no"]),
         crossed="filter(skips, skip -> skip.offset > low AND skip.offset < high)",
     )
     return crossing.selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import join_lookup
+from celltally.core.joins import Lookup
 from celltally.operators.fragments import FRAGMENT, with_gaps, with_records
 from celltally.operators.measures import INPUT_READS, UNIQUE_READS, sample_metrics
 from celltally.operators.sequences import Tiles
@@ -33,10 +33,10 @@ def mapping_metrics(fragments: DataFrame, max_loci: int = 10) -> DataFrame:
 
 
 def describe_junctions(junctions: DataFrame, genome: Tiles, introns: DataFrame) -> DataFrame:
-    """Add each junction's `motif`, and whether it is `annotated` among the distinct `introns`."""
+    """Add each junction's `motif`, and whether it is `annotated` among the distinct `introns`, which are read twice."""
     ends = genome.with_bases(genome.with_bases(junctions, "first_pos", "2", "donor"), "last_pos - 1", "2", "acceptor")
     cases = " ".join(f"WHEN string(concat(donor, acceptor)) IN {bases} THEN '{name}'" for name, bases in MOTIFS.items())
-    return join_lookup(ends, derive(introns, known="true"), JUNCTION, "left").selectExpr(
+    return Lookup.of_stored(derive(introns, known="true")).join(ends, JUNCTION, "left").selectExpr(
         *junctions.columns,
         f"coalesce(CASE WHEN last_pos - first_pos < 3 THEN NULL {cases} END, '{NON_CANONICAL}') AS motif",
         "known IS NOT NULL AS annotated",

@@ -10,7 +10,7 @@ from celltally.core import storage
 from celltally.core.frames import concurrently
 from celltally.core.joins import Lookup
 from celltally.core.receipts import Run
-from celltally.core.scratch import checkpoint
+from celltally.core.scratch import checkpoint, gathered
 from celltally.operators.alignment.seeds import SeedIndex
 from celltally.operators.quantification import Targets
 from celltally.operators.sequences import Tiles
@@ -30,7 +30,7 @@ class Annotation:
 
     def load(self, spark: SparkSession) -> DataFrame:
         """The stored rows of `read_gtf`."""
-        return checkpoint(read_gtf(read_lines(spark, self.location), self.feature_type, self.gene_attribute))
+        return gathered(checkpoint(read_gtf(read_lines(spark, self.location), self.feature_type, self.gene_attribute)))
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Organism:
         genome, transcripts = concurrently(
             spark,
             lambda: Tiles.from_fasta(read_lines(spark, self.genome)),
-            lambda: checkpoint(read_refflat(read_lines(spark, self.transcripts))),
+            lambda: gathered(checkpoint(read_refflat(read_lines(spark, self.transcripts)))),
         )
         return Targets.of(genome, transcripts, method)
 

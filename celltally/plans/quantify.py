@@ -16,7 +16,7 @@ from celltally.operators.quantification import Analysis, counter_measures, quant
 from celltally.operators.recipes import Recipe
 from celltally.plans.organism import Annotation, Organism, StoredIndex
 from celltally.sinks.files import Mode, open_outputs
-from celltally.sinks.matrix import write_reports
+from celltally.sinks.matrix import matrix_stretches, write_stretches
 from celltally.sinks.table import REJECTED, write_table
 from celltally.sources import chunks, sam
 from celltally.sources.interval_list import read_interval_list
@@ -26,7 +26,7 @@ from celltally.sources.lines import read_lines, rejected_lines
 def publish_measures(measures: DataFrame, run: Run) -> DataFrame:
     """End a run by writing samples_expression.csv and samples_qc_report.csv; returns the stored measures."""
     measures = checkpoint(measures)
-    write_reports(measures, run)
+    write_stretches(matrix_stretches(measures), run)
     run.mark_complete()
     return measures
 

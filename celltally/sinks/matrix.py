@@ -77,13 +77,18 @@ def matrix_stretches(measures: DataFrame, width: int = COLUMNS_PER_STRETCH) -> D
     )
 
 
+def write_stretches(stretches: DataFrame, run: Run) -> None:
+    """Write `matrix_stretches` as the two CSV files."""
+    write_texts(derive(stretches, text=r"if(ends_line, concat(text, '\n'), text)"), run)
+
+
 def write_reports(measures: DataFrame, run: Run, width: int = COLUMNS_PER_STRETCH) -> DataFrame:
     """Write both CSV files and return their records as (report, line_no, line_text).
 
     Samples and features are in text order. A cell that no row gives is empty, which is not 0.
     """
     stretches = checkpoint(matrix_stretches(measures, width))
-    write_texts(derive(stretches, text=r"if(ends_line, concat(text, '\n'), text)"), run)
+    write_stretches(stretches, run)
     return summarize(
         stretches.withColumnRenamed("file_name", "report"),
         ["report", "line_no"],
