@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import summarize
-from celltally.core.joins import join_skewed
+from celltally.core.joins import join_aggregate
 from celltally.core.scratch import store
 
 
 def _contract(links: DataFrame) -> DataFrame:
     """A large-star and a small-star step (Kiveris et al. 2014): components stay and chains shorten.
 
-    A large component's least node becomes a hub, so both joins are salted.
+    A large component's least node becomes a hub, which neither join leaves to one task.
     """
     count = links.count()
     both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
     lowest = summarize(both_ways, ["node"], lowest="min(least(node, neighbour))")
-    upward = join_skewed(both_ways.where("neighbour > node"), lowest, ["node"], row_count=count)
+    upward = join_aggregate(both_ways.where("neighbour > node"), lowest, ["node"], 2 * count)
     links = upward.selectExpr("neighbour AS node", "lowest AS root")
-    downward = join_skewed(links, summarize(links, ["node"], lowest="min(root)"), ["node"], row_count=count)
+    downward = join_aggregate(links, summarize(links, ["node"], lowest="min(root)"), ["node"], count)
     return downward.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -17,10 +17,17 @@ BROADCAST_BYTES_SETTING = "spark.celltally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 COLUMN_BUCKETS = 64
 
+# Totals by key grow with the data, so they are broadcast only while they are this small.
+TOTALS_BROADCAST_BYTES = 8 << 20
+
 # A hot key is cut into pieces that are so many times smaller than the mean partition.
 PIECES_PER_PARTITION = 4
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _row_bytes(schema: T.StructType) -> str:
     """SQL for the approximate size of a row in memory."""
     sizes = [str(16 * len(schema))]
@@ -79,10 +86,9 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame, **aggregates: str) -> Lookup:
         """Measure a `table` that is already stored."""
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         measured = measure(table, size=f"sum({_row_bytes(table.schema)})", **aggregates)
         size = measured["size"] or 0
-        return cls(table, is_small=size <= int(limit), is_empty=size == 0, measured=measured)
+        return cls(table, is_small=size <= _broadcast_limit(table), is_empty=size == 0, measured=measured)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
         """Join `rows` (the left side) to the table on equal `on` columns and a SQL condition."""
@@ -111,10 +117,27 @@ def join_skewed(
     return rows.join(table, [*on, "_salt"], how).drop("_salt")
 
 
+def _are_few(totals: DataFrame, most_rows: int) -> bool:
+    return 16 * len(totals.columns) * most_rows <= min(TOTALS_BROADCAST_BYTES, _broadcast_limit(totals))
+
+
+def join_aggregate(rows: DataFrame, totals: DataFrame, on: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """Join stored `rows` to numeric `totals` of their own keys, whose size the number of rows bounds.
+
+    Within `TOTALS_BROADCAST_BYTES` the totals are broadcast; beyond it this is `join_skewed`.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    if _are_few(totals, row_count):
+        return rows.join(F.broadcast(totals), list(on))
+    return join_skewed(rows, totals, on, row_count=row_count)
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], count: str) -> DataFrame:
-    """Like `join_skewed`, for stored `totals` that have each key's `count` of rows. `rows` is read only once."""
-    row_count = measure(totals, size=f"coalesce(sum({count}), 0)")["size"]
-    rows, totals = _salt_hot_keys(rows, totals, on, row_count, count)
+    """Like `join_aggregate`, for stored `totals` that have each key's `count` of rows. `rows` is read only once."""
+    measured = measure(totals, keys="count(*)", row_count=f"coalesce(sum({count}), 0)")
+    if _are_few(totals, measured["keys"]):
+        return rows.join(F.broadcast(totals), list(on))
+    rows, totals = _salt_hot_keys(rows, totals, on, measured["row_count"], count)
     return rows.join(totals.hint("shuffle_hash"), [*on, "_salt"]).drop("_salt")
 
 
