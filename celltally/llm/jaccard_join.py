@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize, union_all
 from celltally.core.graphs import connected_components
-from celltally.core.joins import join_skewed, join_totals
+from celltally.core.joins import join_aggregate, join_totals
 from celltally.core.scratch import checkpoint, store
 from celltally.llm.arrays import (
     SpanHasher,
@@ -272,7 +272,7 @@ def _list_shingles(batches: Batches, shingle_words: int) -> Batches:
 
 
 def _link_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Stored (set_id, links, root) rows. A set's `links` add up to the documents of other sets that it is linked to."""
+    """Stored (set_id, links, root) rows. A set's `links` add up to its linked documents in other sets."""
     placed = _choose_paths(sets, settings)
     if placed.where(f"n > {settings.tile_sets}").isEmpty():
         return _compare_buckets(docs, derive(sets, clique="set_id"), placed, settings)
@@ -300,8 +300,8 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         parts = [sets.selectExpr("set_id", *KEY, "copies - 1 AS links"), found.select("set_id", "links"), roots]
         totals = dict(doc="max(doc)", version="max(version)", n_links="sum(links)", root="coalesce(max(root), set_id)")
         linked = store(summarize(union_all(parts), ["set_id"], **totals).where("n_links > 0"))
-        classes = join_skewed(linked.drop(*KEY), summarize(linked, ["root"], first=first), ["root"])
-        members = join_skewed(sampled.select(*KEY, "set_id").distinct(), classes, ["set_id"], row_count=sampled.count())
+        classes = join_aggregate(linked.drop(*KEY), summarize(linked, ["root"], first=first), ["root"])
+        members = join_aggregate(sampled.select(*KEY, "set_id").distinct(), classes, ["set_id"], sampled.count())
         class_id = f"nullif(first.doc, {(1 << 63) - 1}) AS class_id"
         return checkpoint(members.selectExpr(*KEY, class_id, "n_links", "first = struct(doc, version) AS kept"))
 

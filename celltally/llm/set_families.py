@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, summarize, union_all
-from celltally.core.joins import join_lookup, join_skewed
+from celltally.core.joins import join_aggregate, join_lookup
 from celltally.core.scratch import store
 
 # Keeps rounding from admitting a set to a clique.
@@ -30,7 +30,7 @@ def find_families(placed: DataFrame, limit: int) -> DataFrame:
     """
     homes = summarize(placed.where(f"n > {limit}"), ["set_id"], home="max(struct(n, path))")
     touched = summarize(placed.join(homes, "set_id"), ["path"], largest="max(home)")
-    reached = join_skewed(placed, touched, ["path"])
+    reached = join_aggregate(placed, touched, ["path"])
     return summarize(reached, ["set_id"], family=f"max(if(n > {limit}, largest, NULL)).path")
 
 
@@ -49,7 +49,7 @@ def _with_cliques(leaders: DataFrame, threshold: float) -> DataFrame:
 
     The centre has the shingles that most of the family has, so it is under twice the size of its mean set.
     """
-    sized = join_lookup(leaders, summarize(leaders, ["family"], family_size="count(*)"), ["family"])
+    sized = join_aggregate(leaders, summarize(leaders, ["family"], family_size="count(*)"), ["family"])
     entries = sized.selectExpr("family", "family_size", "explode(shared) AS shingle")
     votes = summarize(entries, ["family", "shingle"], is_usual="2 * count(*) > max(family_size)")
     centres = summarize(votes.where("is_usual"), ["family"], centre="collect_list(shingle)")
@@ -81,18 +81,19 @@ class Families:
 
     def representatives(self, sets: DataFrame) -> DataFrame:
         """The `sets` that are left to join, with their `clique`. A leader has the `copies` of all its twins."""
-        outsiders = derive(sets.join(self.members, "set_id", "left_anti"), clique="set_id")
-        leaders = self.leaders.selectExpr("leader AS set_id", "clique", "group_copies AS copies")
-        return outsiders.unionByName(sets.drop("copies").join(leaders, "set_id"))
+        led = join_aggregate(self.members.drop("copies"), self.leaders, ["twins"])
+        left = sets.join(led, "set_id", "left").where("leader IS NULL OR leader = set_id")
+        merged = derive(left, copies="coalesce(group_copies, copies)", clique="coalesce(clique, set_id)")
+        return merged.select(*sets.columns, "clique")
 
     def complete(self, found: DataFrame) -> DataFrame:
         """Add the links within cliques and those of twins to the (set_id, links, root) `found` between cliques."""
         totals = summarize(self.leaders, ["clique"], clique_copies="sum(group_copies)", root="min(leader)")
-        in_cliques = join_skewed(self.leaders, totals, ["clique"]).where("clique_copies > group_copies")
+        in_cliques = join_aggregate(self.leaders, totals, ["clique"]).where("clique_copies > group_copies")
         inner = store(in_cliques.selectExpr("leader AS set_id", "clique_copies - group_copies AS links", "root"))
 
         outward = summarize(union_all([found, inner]), ["set_id"], outward="sum(links)")
         leaders = self.leaders.join(outward.withColumnRenamed("set_id", "leader"), "leader", "left")
         links = "if(set_id = leader, 0, coalesce(outward, 0)) + if(linked, group_copies - copies, 0) AS links"
-        of_twins = join_skewed(self.members, leaders, ["twins"]).selectExpr("set_id", links, "leader AS root")
+        of_twins = join_aggregate(self.members, leaders, ["twins"]).selectExpr("set_id", links, "leader AS root")
         return union_all([found, inner, store(of_twins.where("links > 0"))])
