@@ -20,6 +20,7 @@ from celltally.core.frames import derive, summarize
 from celltally.core.joins import Lookup, join_lookup
 from celltally.core.scratch import checkpoint, store
 from celltally.llm.arrays import SpanHasher, Words, as_lists, from_lists, ragged
+from celltally.llm.bit_filter import bit_filter, passing
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, with_fields, working_space
 
 SEED_WORDS = 3
@@ -34,7 +35,6 @@ MIN_SCORE = 8 * MATCH
 # A seed is rare if it has at most this share of the corpus's words, or this multiple of its item's median count.
 RARE_SHARE, RARE_MULTIPLE = 1e-7, 4
 
-FILTER_BITS = 26
 CELLS_AT_ONCE = 1 << 16
 
 PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<long>, seeds array<long>, places array<long>"
@@ -55,24 +55,11 @@ def _parse_items(batches: Batches) -> Batches:
         yield pa.record_batch({"item": batch["item"], "item_words": words, "seeds": as_lists(offsets, seeds)})
 
 
-def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A bit for the low `FILTER_BITS` of each `seed`: 8 MiB, however large the benchmark is."""
-    cells = derive(seeds, cell=f"shiftright(seed & {(1 << FILTER_BITS) - 1}, 6)")
-    marked = summarize(cells, ["cell"], bits="bit_or(shiftleft(1L, int(seed & 63)))").toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(bits)
-
-
-def _passing(seeds: np.ndarray, bits: Broadcast) -> np.ndarray:
-    return np.flatnonzero(bits.value[(seeds & ((1 << FILTER_BITS) - 1)) >> 6] >> (seeds & 63) & 1)
-
-
 def _count_seeds(batches: Batches, bits: Broadcast) -> Batches:
     """Counts of the seeds that pass the filter, and of all seeds under a null one."""
     for batch in batches:
         seeds = _seeds(batch["text"])[1]
-        found, counts = np.unique(seeds[_passing(seeds, bits)], return_counts=True)
+        found, counts = np.unique(seeds[passing(seeds, bits)], return_counts=True)
         named = pa.concat_arrays([pa.array(found), pa.nulls(1, pa.int64())])
         yield pa.record_batch({"seed": named, "n": np.append(counts, len(seeds))})
 
@@ -83,7 +70,7 @@ def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     Rarity is judged against the item's other seeds, so an item keeps them however often it has leaked.
     """
     seeds = items.selectExpr("item", "size(item_words) AS item_size", "explode(array_distinct(seeds)) AS seed")
-    parts = map_slices(docs.select("text"), partial(_count_seeds, bits=_seed_filter(seeds)), "seed long, n long")
+    parts = map_slices(docs.select("text"), partial(_count_seeds, bits=bit_filter(seeds, "seed")), "seed long, n long")
     counts = store(summarize(parts, ["seed"], n="sum(n)"))
     (total,) = counts.where("seed IS NULL").selectExpr("coalesce(sum(n), 0)").first()
     counted = derive(seeds.join(counts, "seed", "left"), usual="median(coalesce(n, 0)) OVER (PARTITION BY item)")
@@ -94,7 +81,7 @@ def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
 def _seeded_documents(batches: Batches, bits: Broadcast) -> Batches:
     for batch in batches:
         words, seeds, owners, places = _seeds(batch["text"])
-        hits = _passing(seeds, bits)
+        hits = passing(seeds, bits)
         seeded, firsts = np.unique(owners[hits], return_index=True)
         offsets = np.append(firsts, len(hits))
         found = {"seeds": as_lists(offsets, seeds[hits]), "places": as_lists(offsets, places[hits])}
@@ -150,7 +137,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
         items = store(map_slices(distinct, _parse_items, "item long, item_words array<long>, seeds array<long>"))
         rare = Lookup.of(_rare_seeds(docs, items))
         texts = keyed(docs, F.col("doc_id").cast("long"), "text")
-        seeded = store(map_slices(texts, partial(_seeded_documents, bits=_seed_filter(rare.table)), PASSAGES_SCHEMA))
+        seeding = partial(_seeded_documents, bits=bit_filter(rare.table, "seed"))
+        seeded = store(map_slices(texts, seeding, PASSAGES_SCHEMA))
 
         # An alignment that scores enough is at most `reach` words long, so it lies within one block of its seed's.
         hits = rare.join(seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)"), ["seed"])

@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from celltally.core.frames import derive, summarize, union_all
 from celltally.core.joins import Lookup, join_totals
 from celltally.core.scratch import checkpoint, store
 from celltally.llm.arrays import SpanHasher, code_points, mix, text_slices, whole_groups
+from celltally.llm.bit_filter import bit_filter, passing
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, with_fields, working_space
 from celltally.llm.edit_distance import within_edits
 from celltally.llm.expressions import let
@@ -52,8 +54,8 @@ def _segment_size(lengths: np.ndarray, segments: int) -> np.ndarray:
     return sizes >> dropped << dropped
 
 
-def _index_entries(batches: Batches, max_edits: int) -> Batches:
-    """The buckets that each line probes; it `holds` those of its own segments.
+def _index_entries(batches: Batches, max_edits: int, only: Broadcast | None) -> Batches:
+    """The buckets that each line probes, or `only` those that pass a filter; it `holds` those of its own segments.
 
     The first segments lie at fixed distances from a line's start and the others from its end. Some
     unchanged segment has no more edits than segments between itself and its end of the line, which
@@ -78,15 +80,31 @@ def _index_entries(batches: Batches, max_edits: int) -> Batches:
                     "load": (1 + lengths // LINE_UNIT).astype(np.int32),
                 }
                 parts.append(pa.record_batch(entries))
-        yield pa.concat_batches(parts)
+        found = pa.concat_batches(parts)
+        yield found if only is None else found.take(passing(found["bucket"].to_numpy(), only))
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """Per `line_id`, the `buckets` in which it meets another line and some line has a segment."""
+def _meetings(entries: DataFrame) -> DataFrame:
+    """The stored buckets in which lines meet and some line has a segment, with their `total_load`."""
     totals = summarize(entries, ["bucket"], n="count(*)", is_held="bool_or(holds)", total_load="sum(load)")
-    meetings = store(totals.where("n > 1 AND is_held").select("bucket", "total_load"))
+    return store(totals.where("n > 1 AND is_held").select("bucket", "total_load"))
+
+
+def _shared_buckets(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Per `line_id`, its stored `buckets` among the `meetings`."""
     shared = join_totals(entries, meetings, ["bucket"], "total_load")
-    return summarize(shared, ["line_id"], buckets="collect_list(struct(bucket, holds, load, total_load))")
+    return store(summarize(shared, ["line_id"], buckets="collect_list(struct(bucket, holds, load, total_load))"))
+
+
+def _segment_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The `_shared_buckets` of even segments. Most entries meet no other, and are filtered out before the join."""
+
+    def entries(only: Broadcast | None = None) -> DataFrame:
+        probe = partial(_index_entries, max_edits=max_edits, only=only)
+        return map_slices(lines.select("line_id", "text"), probe, "bucket long, line_id long, holds boolean, load int")
+
+    meetings = _meetings(entries())
+    return _shared_buckets(entries(bit_filter(meetings, "bucket")), meetings)
 
 
 def _telling_cuts(texts: pa.Array, segments: int) -> list[int] | None:
@@ -124,13 +142,14 @@ def _choose_cuts(probes: DataFrame, max_edits: int) -> DataFrame:
     return ordered.mapInArrow(choose, "bucket long, cuts array<int>")
 
 
-def _recut_entries(members: DataFrame, max_edits: int) -> DataFrame:
-    """Like `_index_entries`, for the segments between a bucket's `cuts`. They are short or empty past a line's end."""
+def _recut_buckets(members: DataFrame, max_edits: int) -> DataFrame:
+    """The `_shared_buckets` of the segments between a bucket's `cuts`. Past a line's end, they are short or empty."""
     segments = members.selectExpr("*", f"explode(sequence(0, {max_edits})) AS segment")
     shifted = segments.selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
     content = "substr(text, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
     bucket = f"xxhash64(bucket, segment, {content}) AS bucket"
-    return shifted.selectExpr(bucket, "line_id", "holds AND shift = 0 AS holds", "load")
+    entries = shifted.selectExpr(bucket, "line_id", "holds AND shift = 0 AS holds", "load")
+    return _shared_buckets(entries, _meetings(entries))
 
 
 def _histograms(texts: pa.Array) -> np.ndarray:
@@ -178,14 +197,13 @@ def _compare(probes: DataFrame, indexed: DataFrame, max_edits: int) -> DataFrame
     return ordered.mapInArrow(partial(_verify_tiles, max_edits=max_edits), "doc long, version long, line_no int")
 
 
-def _near_repeats(lines: DataFrame, entries: DataFrame, max_edits: int, tile_lines: int, recuts: int) -> DataFrame:
-    """The places of the distinct `lines` that are within `max_edits` of an earlier one in a bucket of `entries`.
+def _near_repeats(lines: DataFrame, buckets: DataFrame, max_edits: int, tile_lines: int, recuts: int) -> DataFrame:
+    """The places of the distinct `lines` that are within `max_edits` of an earlier one in one of their `buckets`.
 
     A bucket that fits a tile is settled at once. In a crowded one, every line first meets only the
     earliest, which settles a flood of close copies in linear time. If many lines are left, the bucket
     is partitioned again where they differ. If that would not help, they meet all its lines in tiles.
     """
-    buckets = store(_shared_buckets(entries))
     meeting = store(lines.join(buckets.hint("shuffle_hash"), "line_id"))
     members = meeting.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
     members = derive(members, probe_parts=f"ceil(total_load / {tile_lines})", index_parts="1")
@@ -200,7 +218,7 @@ def _near_repeats(lines: DataFrame, entries: DataFrame, max_edits: int, tile_lin
     unsettled = store(crowded.join(found, PLACE, "left_anti"))
     grids = Lookup.of(summarize(unsettled, ["bucket"], probe_parts=f"ceil(sum(load) / {tile_lines})"))
     if recuts and not (cuts := Lookup.of(_choose_cuts(grids.join(unsettled, ["bucket"]), max_edits))).is_empty:
-        finer = _recut_entries(cuts.join(crowded, ["bucket"]), max_edits)
+        finer = _recut_buckets(cuts.join(crowded, ["bucket"]), max_edits)
         found = found.union(_near_repeats(meeting.drop("buckets"), finer, max_edits, tile_lines, recuts - 1))
         grids = Lookup.of(grids.table.join(cuts.table, "bucket", "left_anti"))
     probes, indexed = (grids.join(rows, ["bucket"]) for rows in (unsettled, crowded.where("holds")))
@@ -228,9 +246,7 @@ def deduplicate_lines(
         firsts = summarize(worded, ["text"], place=f"min(struct({', '.join(PLACE)}))")
         firsts = store(firsts.selectExpr("place.*", "xxhash64(text) AS line_id", "text"))
         comparable = firsts.where(F.length("text") >= min_near_length)
-        schema = "bucket long, line_id long, holds boolean, load int"
-        entries = map_slices(comparable.select("line_id", "text"), partial(_index_entries, max_edits=max_edits), schema)
-        near = _near_repeats(comparable, entries, max_edits, tile_lines, RECUTS)
+        near = _near_repeats(comparable, _segment_buckets(comparable, max_edits), max_edits, tile_lines, RECUTS)
         originals = firsts.select(*PLACE).join(near, PLACE, "left_anti")
         # The line numbers wait in the column that their text will replace.
         kept = checkpoint(summarize(originals, KEY, kept_text="collect_list(line_no)"))

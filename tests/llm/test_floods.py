@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 
 from celltally.core.frames import summarize
+from celltally.core.joins import BROADCAST_BYTES_SETTING
 from celltally.llm import jaccard_join, line_dedup
 from celltally.llm.jaccard_join import JoinSettings, join_near_duplicates
 from celltally.llm.line_dedup import deduplicate_lines
+from tests.helpers import session_settings
 from tests.llm import plain
 from tests.llm.made_up import AWKWARD_TEXTS, Writer, by_id, documents
 
@@ -16,7 +18,8 @@ def filled(template, values):
     return " ".join(values.get(at, word) for at, word in enumerate(template))
 
 
-def test_twins_and_cliques_against_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_twins_and_cliques_against_brute_force(spark, broadcast_bytes):
     writer, texts = Writer(20), []
     # Twins just below and exactly at the threshold, some of them repeated, and one text that resembles only one twin.
     for size in (48, 49):
@@ -33,7 +36,8 @@ def test_twins_and_cliques_against_brute_force(spark):
     writer.shuffle(texts)
 
     settings = JoinSettings(recall=0.99999, bucket_sets=5, tile_sets=12)
-    found = by_id(join_near_duplicates(documents(spark, texts), settings), "class_id", "n_links")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = by_id(join_near_duplicates(documents(spark, texts), settings), "class_id", "n_links")
     assert found == plain.classes_and_links(texts)
 
 
@@ -54,14 +58,15 @@ def test_floods_of_near_copies_are_counted_without_comparing_them(spark, monkeyp
     assert tiled == [0, 0]
 
 
-@pytest.mark.parametrize("max_edits", [1, 3])
-def test_template_lines_against_brute_force(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "broadcast_bytes"), [(1, "100000000"), (3, "100000000"), (3, "0")])
+def test_template_lines_against_brute_force(spark, max_edits, broadcast_bytes):
     writer, lines = Writer(22), []
     for template in ("Posted in the forum by {}", "{} ответил на это сообщение", "Order no. {} has been shipped"):
         lines += [template.format("".join(writer.choices("abcdé字0123", k=writer.randint(5, 22)))) for _ in range(45)]
     lines += ["".join(writer.edited(line, writer.randint(1, 4), "aé字 ")) for line in lines]
     writer.shuffle(lines)
-    found = by_id(deduplicate_lines(documents(spark, lines), max_edits, tile_lines=8), "kept_text")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = by_id(deduplicate_lines(documents(spark, lines), max_edits, tile_lines=8), "kept_text")
     assert found == plain.without_repeated_lines(lines, max_edits, 30)
 
 
