@@ -62,7 +62,8 @@ def test_floods_of_near_copies_are_counted_without_comparing_them(spark, monkeyp
 def test_template_lines_against_brute_force(spark, max_edits, broadcast_bytes):
     writer, lines = Writer(22), []
     for template in ("Posted in the forum by {}", "{} ответил на это сообщение", "Order no. {} has been shipped"):
-        lines += [template.format("".join(writer.choices("abcdé字0123", k=writer.randint(5, 22)))) for _ in range(45)]
+        values = ["".join(writer.choices("abcdé字0123", k=writer.randint(5, 22))) for _ in range(45)]
+        lines += map(template.format, values)
     lines += ["".join(writer.edited(line, writer.randint(1, 4), "aé字 ")) for line in lines]
     writer.shuffle(lines)
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
