@@ -1,8 +1,8 @@
-"""Benchmark decontamination: seed by rare n-grams, then score by Smith-Waterman alignment of words.
+"""Benchmark decontamination: seed by shared n-grams, then score by Smith-Waterman alignment of words.
 
-One scan counts the benchmark's seeds in the corpus, and a second finds the passages that hold rare
-ones. Both scans first test seeds against a bit filter of fixed size, which only spares the joins
-rows that could not match.
+One scan finds the passages that hold a seed of the benchmark, however frequent it is. A bit filter of
+fixed size spares the join rows that could not match, and an upper bound on the score spares the
+alignment passages that could not score enough, such as those that share only a stock phrase.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ MATCH, PENALTY = 2, 1
 # A score that chance does not reach. Items too short for it must occur whole.
 MIN_SCORE = 8 * MATCH
 
-# A seed is rare if it has at most this share of the corpus's words, or this multiple of its item's median count.
-RARE_SHARE, RARE_MULTIPLE = 1e-7, 4
-
 CELLS_AT_ONCE = 1 << 16
 
 PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<long>, seeds array<long>, places array<long>"
@@ -55,29 +52,6 @@ def _parse_items(batches: Batches) -> Batches:
         yield pa.record_batch({"item": batch["item"], "item_words": words, "seeds": as_lists(offsets, seeds)})
 
 
-def _count_seeds(batches: Batches, bits: Broadcast) -> Batches:
-    """Counts of the seeds that pass the filter, and of all seeds under a null one."""
-    for batch in batches:
-        seeds = _seeds(batch["text"])[1]
-        found, counts = np.unique(seeds[passing(seeds, bits)], return_counts=True)
-        named = pa.concat_arrays([pa.array(found), pa.nulls(1, pa.int64())])
-        yield pa.record_batch({"seed": named, "n": np.append(counts, len(seeds))})
-
-
-def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item's seeds that are in the corpus, less its stock phrases.
-
-    Rarity is judged against the item's other seeds, so an item keeps them however often it has leaked.
-    """
-    seeds = items.selectExpr("item", "size(item_words) AS item_size", "explode(array_distinct(seeds)) AS seed")
-    parts = map_slices(docs.select("text"), partial(_count_seeds, bits=bit_filter(seeds, "seed")), "seed long, n long")
-    counts = store(summarize(parts, ["seed"], n="sum(n)"))
-    (total,) = counts.where("seed IS NULL").selectExpr("coalesce(sum(n), 0)").first()
-    counted = derive(seeds.join(counts, "seed", "left"), usual="median(coalesce(n, 0)) OVER (PARTITION BY item)")
-    rare = counted.where(f"n <= greatest({total * RARE_SHARE}, {RARE_MULTIPLE} * (usual + 1))")
-    return rare.select("seed", "item", "item_size")
-
-
 def _seeded_documents(batches: Batches, bits: Broadcast) -> Batches:
     for batch in batches:
         words, seeds, owners, places = _seeds(batch["text"])
@@ -116,12 +90,28 @@ def _smith_waterman(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return np.stack([best >> 32, best & 0xFFFFFFFF, stops])
 
 
-def _align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Align pairs side by side, those with items of like length together."""
-    for items, passages in batches:
+def _score_bounds(items: pa.ListArray, passages: pa.ListArray) -> np.ndarray:
+    """A score that no alignment of a pair exceeds: that of the item's best stretch if word order did not matter."""
+    (wanted, item_offsets), (words, offsets) = from_lists(items), from_lists(passages)
+    owners, holders = (np.repeat(np.arange(len(items)), np.diff(ends)) for ends in (item_offsets, offsets))
+
+    # Words that collide in the table can only raise a bound.
+    held = np.zeros(16 << len(words).bit_length(), bool)
+    held[(words + holders) & (len(held) - 1)] = True
+    gains = np.where(held[(wanted + owners) & (len(held) - 1)], MATCH, -PENALTY)
+
+    # Each item's sums start below all earlier ones, so the running minimum begins anew there.
+    sums = np.cumsum(gains) - item_offsets[owners] * MATCH
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), item_offsets[:-1])
+
+
+def _align(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Align pairs side by side, those with items of like length together. One that cannot score enough gets 0."""
+    for items, passages, needed in batches:
         widths, found = passages.value_lengths().to_numpy(), np.zeros((3, len(items)), np.int64)
-        classes = np.frexp(items.value_lengths().to_numpy())[1]
-        for alike in (np.flatnonzero(classes == value) for value in np.unique(classes)):
+        hopeful = np.flatnonzero(_score_bounds(items, passages) >= needed.to_numpy())
+        classes = np.frexp(items.value_lengths().to_numpy()[hopeful])[1]
+        for alike in (hopeful[classes == value] for value in np.unique(classes)):
             step = max(CELLS_AT_ONCE // widths[alike].max(), 1)
             for rows in np.split(alike, range(step, len(alike), step)):
                 found[:, rows] = _smith_waterman(_padded(items.take(rows), 0), _padded(passages.take(rows), 1))
@@ -135,13 +125,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
     with working_space(docs.sparkSession):
         distinct = benchmark.selectExpr("xxhash64(text) AS item", "text").distinct()
         items = store(map_slices(distinct, _parse_items, "item long, item_words array<long>, seeds array<long>"))
-        rare = Lookup.of(_rare_seeds(docs, items))
+        seeds = items.selectExpr("item", "size(item_words) AS item_size", "explode(array_distinct(seeds)) AS seed")
+        index = Lookup.of(seeds)
         texts = keyed(docs, F.col("doc_id").cast("long"), "text")
-        seeding = partial(_seeded_documents, bits=bit_filter(rare.table, "seed"))
+        seeding = partial(_seeded_documents, bits=bit_filter(index.table, "seed"))
         seeded = store(map_slices(texts, seeding, PASSAGES_SCHEMA))
 
         # An alignment that scores enough is at most `reach` words long, so it lies within one block of its seed's.
-        hits = rare.join(seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)"), ["seed"])
+        hits = index.join(seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)"), ["seed"])
         hits = derive(hits, reach=f"int(ceil(item_size * {1 + (1 - min_similarity) * MATCH / PENALTY}))")
         blocks = hits.selectExpr(*KEY, "item", "reach", "int(greatest(place div reach - 1, 0) * reach) AS skipped")
         passages = derive(
@@ -150,7 +141,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
         )
         pairs = join_lookup(passages, items.select("item", "item_words"), ["item"])
         align = F.arrow_udf(_align, "score long, first long, stop long")
-        aligned = with_fields(derive(pairs, perfect=f"{MATCH} * size(item_words)"), align("item_words", "words"))
+        pairs = derive(pairs, perfect=f"{MATCH} * size(item_words)")
+        aligned = with_fields(pairs, align("item_words", "words", F.floor(F.col("perfect") * min_similarity)))
         copies = aligned.where(f"score / perfect >= {min_similarity}D AND score >= least(perfect, {MIN_SCORE})")
         spans = derive(copies, similarity="score / perfect", start_word="skipped + first", stop_word="skipped + stop")
         earliest_best = "min_by(struct(score, similarity, start_word, stop_word), (-score, start_word, stop_word))"
@@ -165,7 +157,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     alignment's `score`, its `similarity` (the share of a perfect score) and its words in the document,
     from `start_word` (counted from 0) up to `stop_word`. At 0.5, a third of the words may be changed.
 
-    A copy is found if it shares one rare seed with the item. Null and empty texts and items of fewer
+    A copy is found if it shares one seed with the item. Null and empty texts and items of fewer
     than `SEED_WORDS` words match nothing. Repeated rows give one row, and null ids are passed through.
     """
     ids = benchmark.selectExpr("xxhash64(text) AS item", "item_id").distinct()

@@ -127,6 +127,19 @@ def test_contamination_against_full_alignment(spark, broadcast_bytes):
     assert sorted(row[:3] for row in found) == [row for row in scores if row[2] >= len(items[row[1]])]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_an_edited_copy_is_found_however_many_documents_share_it(spark, broadcast_bytes):
+    # The item and its copy with every fifth word changed are made up for the test.
+    writer = Writer(21)
+    words = writer.words(40)
+    item, copy = " ".join(words), " ".join("changed" if at % 5 == 4 else word for at, word in enumerate(words))
+    texts = [f"{writer.line(writer.randrange(1, 20))} {copy} {writer.line(5)}" for _ in range(1000)]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+        found = by_id(find_contamination(documents(spark, texts), benchmark), "score")
+    assert found == [plain.alignment_score(item, text) for text in texts]
+
+
 def test_a_short_item_must_occur_whole_and_a_match_tells_its_words(spark):
     benchmark = spark.createDataFrame([(None, "one two three four")], "item_id long, text string")
     docs = documents(spark, ["one two three five", "so " * 50 + "One, two; three - four! And on."])
