@@ -32,6 +32,9 @@ MATCH, PENALTY = 2, 1
 # A score that chance does not reach. Items too short for it must occur whole.
 MIN_SCORE = 8 * MATCH
 
+# A score that marks a copied passage, however small a share of its item that is.
+PASSAGE_SCORE = 13 * MATCH
+
 CELLS_AT_ONCE = 1 << 16
 
 PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<long>, seeds array<long>, places array<long>"
@@ -118,6 +121,13 @@ def _align(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[p
         yield pa.StructArray.from_arrays(list(found), ["score", "first", "stop"])
 
 
+def _needed_score(size: str, min_similarity: float) -> str:
+    """SQL for the least score that counts as a copy of an item of `size` words."""
+    perfect = f"({MATCH} * {size})"
+    scores = f"sequence(least({perfect}, {MIN_SCORE}), {PASSAGE_SCORE})"
+    return f"filter({scores}, score -> score = {PASSAGE_SCORE} OR try_divide(score, {perfect}) >= {min_similarity}D)[0]"
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> DataFrame:
     """The best alignment of each document, by `KEY`, with each distinct `item` that it copies."""
     if not 0 < min_similarity <= 1:
@@ -125,26 +135,25 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
     with working_space(docs.sparkSession):
         distinct = benchmark.selectExpr("xxhash64(text) AS item", "text").distinct()
         items = store(map_slices(distinct, _parse_items, "item long, item_words array<long>, seeds array<long>"))
-        seeds = items.selectExpr("item", "size(item_words) AS item_size", "explode(array_distinct(seeds)) AS seed")
-        index = Lookup.of(seeds)
+        items = derive(items, needed=_needed_score("size(item_words)", min_similarity))
+        items = derive(items, reach=f"size(item_words) + int(({MATCH} * size(item_words) - needed) div {PENALTY})")
+        index = Lookup.of(items.selectExpr("item", "reach", "explode(array_distinct(seeds)) AS seed"))
         texts = keyed(docs, F.col("doc_id").cast("long"), "text")
         seeding = partial(_seeded_documents, bits=bit_filter(index.table, "seed"))
         seeded = store(map_slices(texts, seeding, PASSAGES_SCHEMA))
 
         # An alignment that scores enough is at most `reach` words long, so it lies within one block of its seed's.
         hits = index.join(seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)"), ["seed"])
-        hits = derive(hits, reach=f"int(ceil(item_size * {1 + (1 - min_similarity) * MATCH / PENALTY}))")
         blocks = hits.selectExpr(*KEY, "item", "reach", "int(greatest(place div reach - 1, 0) * reach) AS skipped")
         passages = derive(
             blocks.distinct().join(seeded.select(*KEY, "doc_id", "words").distinct(), KEY),
             words="slice(words, skipped + 1, 3 * reach)",
         )
-        pairs = join_lookup(passages, items.select("item", "item_words"), ["item"])
+        pairs = join_lookup(passages, items.select("item", "item_words", "needed"), ["item"])
         align = F.arrow_udf(_align, "score long, first long, stop long")
-        pairs = derive(pairs, perfect=f"{MATCH} * size(item_words)")
-        aligned = with_fields(pairs, align("item_words", "words", F.floor(F.col("perfect") * min_similarity)))
-        copies = aligned.where(f"score / perfect >= {min_similarity}D AND score >= least(perfect, {MIN_SCORE})")
-        spans = derive(copies, similarity="score / perfect", start_word="skipped + first", stop_word="skipped + stop")
+        copies = with_fields(pairs, align("item_words", "words", "needed")).where("score >= needed")
+        similarity = f"score / ({MATCH} * size(item_words))"
+        spans = derive(copies, similarity=similarity, start_word="skipped + first", stop_word="skipped + stop")
         earliest_best = "min_by(struct(score, similarity, start_word, stop_word), (-score, start_word, stop_word))"
         best = summarize(spans, [*KEY, "doc_id", "item"], best=earliest_best)
         return checkpoint(best.select(*KEY, "doc_id", "item", "best.*"))
@@ -156,6 +165,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     Words are compared without case or punctuation. Besides `doc_id` and `item_id`, a row has the best
     alignment's `score`, its `similarity` (the share of a perfect score) and its words in the document,
     from `start_word` (counted from 0) up to `stop_word`. At 0.5, a third of the words may be changed.
+    Whatever its similarity, a passage counts if it reaches `PASSAGE_SCORE`, as 13 equal words in a row do.
 
     A copy is found if it shares one seed with the item. Null and empty texts and items of fewer
     than `SEED_WORDS` words match nothing. Repeated rows give one row, and null ids are passed through.

@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an exact or edited copy of a benchmark item."""
+    """Drop the documents that hold an exact or edited copy of a benchmark item, or a long passage of one."""
     flagged = flag_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unpacked(flagged.where("NOT contaminated"), docs)
 

@@ -124,7 +124,7 @@ def test_contamination_against_full_alignment(spark, broadcast_bytes):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         benchmark = spark.createDataFrame([*rows, rows[0], (8, None), (9, "of the")], "item_id long, text string")
         found = find_contamination(documents(spark, texts + AWKWARD_TEXTS), benchmark).collect()
-    assert sorted(row[:3] for row in found) == [row for row in scores if row[2] >= len(items[row[1]])]
+    assert sorted(row[:3] for row in found) == [row for row in scores if row[2] >= min(len(items[row[1]]), 26)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
@@ -140,6 +140,17 @@ def test_an_edited_copy_is_found_however_many_documents_share_it(spark, broadcas
     assert found == [plain.alignment_score(item, text) for text in texts]
 
 
+def test_a_long_passage_counts_however_long_its_item_is(spark):
+    # The item and its excerpts, one with words put in, are made up for the test.
+    writer, words = Writer(22), [f"word{at}" for at in range(120)]
+    stretched = [*words[:13], *(f"so so {word}" for word in words[13:110]), *words[110:]]
+    leaks = [words[50:62], words[50:63], words[:27], *[stretched] * 6]
+    texts = [f"{writer.line(40 * at + 1)} {' '.join(leak)} {writer.line(9)}" for at, leak in enumerate(leaks)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = by_id(find_contamination(documents(spark, texts), benchmark), "doc_id", "score")
+    assert found == [(at, plain.alignment_score(" ".join(words), text)) for at, text in enumerate(texts)][1:]
+
+
 def test_a_short_item_must_occur_whole_and_a_match_tells_its_words(spark):
     benchmark = spark.createDataFrame([(None, "one two three four")], "item_id long, text string")
     docs = documents(spark, ["one two three five", "so " * 50 + "One, two; three - four! And on."])

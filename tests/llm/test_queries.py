@@ -15,7 +15,7 @@ from celltally.llm import queries, queries_sql
 from celltally.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from celltally.llm.vocabulary import vocabulary_file
 from tests.llm import plain
-from tests.llm.made_up import by_id, needs_vocabularies
+from tests.llm.made_up import Writer, by_id, documents, needs_vocabularies
 
 pytestmark = needs_vocabularies
 
@@ -124,3 +124,17 @@ def test_pipeline_leaves_most_documents_and_no_repeats_or_leaks(spark, folder, t
     assert 0.7 * len(texts) < len(kept) < len(set(texts)) and all(row.round_trips for row in rows)
     assert len(lines) == len(set(lines)) and not any(holds_an_item(text, items) for text in kept)
     assert not any(links for _, links in plain.classes_and_links(kept))
+
+
+def test_pipeline_leaves_no_long_run_of_an_item_whose_other_lines_were_repeats(spark, tmp_path, byte_pairs):
+    # The item and the documents are made up for the test. The first four each hold one short line of the item.
+    writer = Writer(23)
+    lines = [writer.line(size) for size in (10, 10, 10, 10, 24)]
+    item = "\n".join(lines)
+    texts = [f"{writer.prose(6)}\n{leak}" for leak in [*lines[:4], item]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = [byte_pairs.decode(ids) for ids in by_id(corpus_pipeline.run(spark, str(tmp_path)), "ids")]
+    runs = set(plain.windows_of(item.split(), 13))
+    assert all(runs.isdisjoint(plain.windows_of(text.split(), 13)) for text in kept)
+    assert kept == texts[:4]
