@@ -35,11 +35,33 @@ LICENSE_NAMES = {
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
 }
 
+_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
+
+_CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+    conditions of this Creative Commons {} 4.0 International Public License ("Public License")."""
+
 # The granting paragraph or standard file header of each license.
 LICENSE_PASSAGES = {
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
+    "BSD-2-Clause": _BSD_CLAUSES,
+    "BSD-3-Clause": f"""{_BSD_CLAUSES}
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission.""",
+    "CC-BY-4.0": _CC_ACCEPTANCE.format("Attribution"),
+    "CC-BY-NC-4.0": _CC_ACCEPTANCE.format("Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _CC_ACCEPTANCE.format("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC_ACCEPTANCE.format("Attribution-ShareAlike"),
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
+        neighboring rights to this software to the public domain worldwide.""",
     "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
         your option) any later version.""",
@@ -48,6 +70,9 @@ LICENSE_PASSAGES = {
         your option) any later version.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the

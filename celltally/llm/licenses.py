@@ -2,6 +2,7 @@
 
 Sets A and B have the coefficient 2|A∩B| / (|A| + |B|). It can reach t only if |A| / |B| lies between
 t / (2 - t) and its inverse, so a passage is compared only with the templates of about its size.
+The same bound holds for |A∩B| / |B|, so only documents that hold that much of a template are cut into passages.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, summarize
-from celltally.core.joins import Lookup
+from celltally.core.joins import Lookup, join_lookup
 from celltally.llm.corpus import KEY, attach, keyed
 from celltally.llm.expressions import let, neighbours
 from celltally.llm.license_templates import standard_templates
 
 MIN_DICE = 0.8
 
-# What ends a paragraph, a line and a sentence.
-BREAKS = (r"\n[ \t\r]*\n", "\n", r"\. ")
+LINE_END, SENTENCE_END = "\n", r"\. "
 
 
 def _words(lower_text: Column) -> Column:
@@ -33,16 +33,49 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(neighbours(words, F.xxhash64))
 
 
-def _passages(lower_text: Column, breaks: tuple[str, ...] = BREAKS) -> Column:
-    """The words of a text, followed by those of each smaller passage in it. Every word is parsed once."""
-    if not breaks:
-        return F.array(_words(lower_text))
+def _first_new(bigrams: Column, line_of: Column, start: Column, most: int) -> Column:
+    """The first `most` + 1 distinct bigrams from word `start` on, its line, and the line in which each of them ends."""
 
-    def with_whole(parts: Column) -> Column:
-        whole = F.flatten(F.transform(parts, lambda part: part[0]))
-        return F.when(F.size(parts) == 1, parts[0]).otherwise(F.concat(F.array(whole), F.flatten(parts)))
+    def widened(width: Column, _: Column) -> Column:
+        return F.when(F.size(F.array_distinct(F.slice(bigrams, start + 1, width))) > most, width).otherwise(2 * width)
 
-    return let(F.transform(F.split(lower_text, breaks[0]), lambda part: _passages(part, breaks[1:])), with_whole)
+    def described(ahead: Column, new: Column) -> Column:
+        ends = F.transform(new, lambda bigram: line_of[start + F.array_position(ahead, bigram)])
+        return F.struct(line_of[start].alias("top"), new.alias("new"), ends.alias("ends"))
+
+    doublings = F.ceil(F.log2(F.greatest((F.size(bigrams) - start) / (most + 1), F.lit(1)))).cast("int")
+    width = F.aggregate(F.array_repeat(F.lit(0), doublings), F.lit(most + 1), widened)
+    return let(
+        F.slice(bigrams, start + 1, width),
+        lambda ahead: let(F.slice(F.array_distinct(ahead), 1, most + 1), lambda new: described(ahead, new)),
+    )
+
+
+def _line_runs(texts: DataFrame, most: int) -> DataFrame:
+    """Every run of whole lines with at most `most` distinct bigrams, unless its last line adds none."""
+
+    def from_every_line(bigrams: Column, line_of: Column) -> Column:
+        starts = F.transform(line_of, lambda line, at: F.when(~line.eqNullSafe(F.get(line_of, at - 1)), at))
+        return F.transform(F.array_compact(starts), lambda start: _first_new(bigrams, line_of, start, most))
+
+    def runs(lines: Column) -> Column:
+        line_of = F.flatten(F.transform(lines, lambda words, line: F.array_repeat(line, F.size(words))))
+        bigrams = neighbours(F.flatten(lines), F.xxhash64)
+        return let(bigrams, lambda hashes: let(line_of, lambda numbers: from_every_line(hashes, numbers)))
+
+    longest = texts.select(*KEY, F.inline(let(F.transform(F.split(_lower("text"), LINE_END), _words), runs)))
+    ended = longest.selectExpr("*", "explode(array_distinct(ends)) AS bottom")
+    bigrams = "slice(new, 1, size(ends) + 1 - int(array_position(reverse(ends), bottom))) AS bigrams"
+    return ended.selectExpr(*KEY, "top", "bottom", "-1 AS sentence", bigrams).where(F.size("bigrams") <= most)
+
+
+def _sentences(texts: DataFrame) -> DataFrame:
+    """The sentences of every line that has several."""
+    lines = texts.select(*KEY, F.posexplode(F.split(_lower("text"), LINE_END)).alias("top", "line"))
+    bigrams = F.transform(F.split("line", SENTENCE_END), lambda sentence: _bigrams(_words(sentence)))
+    return lines.where(F.col("line").rlike(SENTENCE_END)).select(
+        *KEY, "top", F.col("top").alias("bottom"), F.posexplode(bigrams).alias("sentence", "bigrams")
+    )
 
 
 def _template_index(templates: DataFrame, min_dice: float) -> Lookup:
@@ -56,31 +89,48 @@ def _template_index(templates: DataFrame, min_dice: float) -> Lookup:
     return Lookup.of(bounded, least="coalesce(min(least), 0)", most="coalesce(max(most), 0)")
 
 
+def _candidates(texts: DataFrame, index: Lookup) -> DataFrame:
+    """The texts that hold enough of some template's bigrams for a passage to match it."""
+    probes = texts.select(*KEY, F.explode(_bigrams(_words(_lower("text")))).alias("bigram"))
+    held = summarize(index.join(probes, ["bigram"]), [*KEY, "template", "least"], n="count(*)")
+    return join_lookup(texts, held.where("n >= least").select(*KEY).distinct(), KEY)
+
+
+def _without_excerpts(matches: DataFrame) -> DataFrame:
+    """Drop the matches that are only a part of another license's wording, as two BSD clauses are of three."""
+    is_part = """part.top <= whole.bottom AND whole.top <= part.bottom AND part.rank.license != whole.rank.license
+        AND size(part.shared) < size(whole.shared) AND size(array_except(part.shared, whole.shared)) = 0"""
+    condition = " AND ".join([*(f"part.{name} = whole.{name}" for name in KEY), is_part])
+    return matches.alias("part").join(matches.alias("whole").hint("merge"), F.expr(condition), "left_anti")
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Add `licenses`, the sorted names of all that a document states, and the best as `license` with its `dice`.
 
-    The whole text and each of its paragraphs, lines and sentences are compared with `templates`
-    (`license`, `text`), ignoring case, punctuation and the spelling "licence". A passage states the
-    license of its closest template; ties go to the longer template, then the first name. Without a
-    match, as for a null or empty text, the list is empty and the others are null. Templates with a
-    null name or fewer than two words match nothing.
+    Every run of consecutive lines, from one line to the whole text, and every sentence of a line is
+    compared with `templates` (`license`, `text`), ignoring case, punctuation and the spelling "licence".
+    A passage states the license of its closest template; ties go to the longer template, then the first
+    name. It states none if an overlapping passage matches the same wording, and more, as another license.
+    Without a match, as for a null or empty text, the list is empty and the others are null. Templates
+    with a null name or fewer than two words match nothing.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     index = _template_index(standard_templates(docs.sparkSession) if templates is None else templates, min_dice)
-    passages = keyed(docs, "text").select(
-        *KEY, F.posexplode(F.transform(_passages(_lower("text")), _bigrams)).alias("passage", "bigrams")
-    )
+    texts = _candidates(keyed(docs, "text"), index)
+    passages = _line_runs(texts, index.measured["most"]).union(_sentences(texts))
     sized = passages.where(F.size("bigrams").between(index.measured["least"], index.measured["most"]))
     probes = derive(sized, passage_size="size(bigrams)").selectExpr("* EXCEPT (bigrams)", "explode(bigrams) AS bigram")
     shared = index.join(probes, ["bigram"], where="passage_size BETWEEN least AND most")
-    scores = summarize(
-        shared,
-        [*KEY, "passage", "passage_size", "license", "template", "template_size"],
-        dice="2 * count(DISTINCT bigram) / (passage_size + template_size)",
+    passage = [*KEY, "top", "bottom", "sentence"]
+    compared = [*passage, "passage_size", "license", "template", "template_size"]
+    scores = derive(
+        summarize(shared, compared, shared="collect_set(bigram)"),
+        dice="2 * size(shared) / (passage_size + template_size)",
     )
     ranked = derive(scores.where(F.col("dice") >= min_dice), rank="struct(-dice AS loss, -template_size, license)")
-    best = summarize(ranked.repartition(*KEY), [*KEY, "passage"], rank="min(rank)")
+    closest = summarize(ranked.repartition(*KEY), passage, rank="min(rank)", shared="min_by(shared, rank)")
+    best = _without_excerpts(closest)
     found = summarize(
         best, KEY, license="min(rank).license", dice="-min(rank).loss", licenses="array_sort(collect_set(rank.license))"
     )

@@ -1,13 +1,14 @@
 """Language ID, perplexity, quality rules, license scans and decontamination."""
 
 import math
+import textwrap
 
 import pytest
 
 from celltally.core.joins import BROADCAST_BYTES_SETTING
 from celltally.llm.decontamination import find_contamination
 from celltally.llm.language_id import identify_languages, train_language_model
-from celltally.llm.license_templates import LICENSE_PASSAGES
+from celltally.llm.license_templates import LICENSE_NAMES, LICENSE_PASSAGES
 from celltally.llm.licenses import scan_licenses
 from celltally.llm.perplexity import classify_by_perplexity, score_perplexity, train_kneser_ney
 from celltally.llm.quality_rules import apply_quality_rules
@@ -91,6 +92,38 @@ def test_notices_are_found_in_lines_sentences_and_paragraphs(spark):
     assert by_id(scan_licenses(documents(spark, list(stated))), "licenses") == list(stated.values())
 
 
+def test_a_wrapped_notice_without_blank_lines_states_its_own_license_only(spark):
+    # The files around the notices are made up for the test.
+    prose = Writer(24).prose(12)
+
+    def header(name, width):
+        return textwrap.indent(textwrap.fill(" ".join(LICENSE_PASSAGES[name].split()), width), "# ")
+
+    stated = {f"{prose}\n{header(name, width)}\n{prose}": [name] for name in LICENSE_PASSAGES for width in (30, 72)}
+    for names in (["AGPL-3.0", "GPL-3.0"], ["BSD-2-Clause", "BSD-3-Clause"]):
+        stated[f"\n{prose}\n".join(header(name, 72) for name in names)] = names
+    stated["Licensed under the MIT License.\nLicensed under the Apache License, Version 2.0."] = ["Apache-2.0", "MIT"]
+    assert by_id(scan_licenses(documents(spark, list(stated))), "licenses") == list(stated.values())
+    assert set(LICENSE_NAMES) <= set(LICENSE_PASSAGES)
+
+
+def test_every_run_of_lines_is_compared(spark):
+    # The template and its edited copies, with blank and repeated lines, are made up for the test.
+    writer = Writer(25)
+    template, texts, best = " ".join(writer.words(20)), [], []
+    for _ in range(40):
+        words = writer.words(20) + writer.edited(template.split(), writer.randrange(3), ["new"]) + writer.words(20)
+        lines = textwrap.wrap(" ".join(words), writer.randrange(12, 50))
+        at = writer.randrange(len(lines))
+        lines[at:at] = [lines[at], ""] * writer.choice([0, 1, 15])
+        runs = [run for size in range(1, len(lines) + 1) for run in plain.windows_of(lines, size)]
+        texts.append("\n".join(lines))
+        best.append(max(plain.dice(" ".join(run), template) for run in runs))
+    table = spark.createDataFrame([("L", template)], "license string, text string")
+    found = by_id(scan_licenses(documents(spark, texts), table), "dice")
+    assert any(found) and found == [dice if dice >= 0.8 else None for dice in best]
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
 def test_size_bounds_lose_no_template(spark, broadcast_bytes):
     writer = Writer(14)
