@@ -42,6 +42,7 @@ from celltally.llm.arrays import (
 )
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, working_space
 from celltally.llm.set_families import Families, find_families
+from celltally.llm.set_matrices import least_connected, overlaps
 
 TOKENS = 64
 
@@ -52,7 +53,6 @@ SPLITS_PER_PASS = (1, 2, 3)
 SKETCH_DEVIATIONS = 5
 
 SHINGLE_BITS = 52
-COLUMNS_AT_ONCE = 4096
 
 # A large set counts as one more for every so many shingles when buckets are cut into tiles.
 SET_UNIT = 1024
@@ -150,21 +150,6 @@ def _choose_paths(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return union_all([*settled, placed])
 
 
-def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many values each of the `left` sets shares with each of the `right`, by products of incidence matrices."""
-    values, offsets = from_lists(sets)
-    _, columns, counts = np.unique(values, return_inverse=True, return_counts=True)
-    is_shared = (counts > 1)[columns]
-    owners, columns = ragged(np.diff(offsets))[0][is_shared], (np.cumsum(counts > 1) - 1)[columns[is_shared]]
-    overlaps, width = np.zeros((len(left), len(right))), np.count_nonzero(counts > 1)
-    for first in range(0, width, COLUMNS_AT_ONCE):
-        chosen = columns // COLUMNS_AT_ONCE == first // COLUMNS_AT_ONCE
-        incidence = np.zeros((len(sets), min(COLUMNS_AT_ONCE, width - first)), np.float32)
-        incidence[owners[chosen], columns[chosen] - first] = 1
-        overlaps += incidence[left] @ incidence[right].T
-    return overlaps
-
-
 def _candidates(tile: pa.RecordBatch, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A tile's left and right rows, and which of their pairs look similar and share no clique or lesser bucket."""
     parts, sketches = tile["part"].to_numpy(), text_bytes(tile["sketch"])[0].reshape(-1, TOKENS)
@@ -176,7 +161,7 @@ def _candidates(tile: pa.RecordBatch, settings: JoinSettings) -> tuple[np.ndarra
     if low == high:
         likely = np.triu(likely, 1)
     if likely.any():
-        likely &= _overlaps(tile["lesser_paths"], left, right) == 0
+        likely &= overlaps(tile["lesser_paths"], left, right) == 0
     return left, right, likely
 
 
@@ -191,17 +176,6 @@ def _screen_tiles(batches: Batches, settings: JoinSettings) -> Batches:
         yield batch.filter(needed)
 
 
-def _forest(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For `size` nodes and links between them, the least node that each is connected to."""
-    roots = np.arange(size)
-    while (apart := roots[ones] != roots[others]).any():
-        ends = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _verify_tiles(batches: Batches, settings: JoinSettings) -> Batches:
     """Per tile and linked set: the documents that it is linked to there, and the least set that it is connected to."""
     for batch, tiles in whole_groups(batches, *TILE):
@@ -211,12 +185,12 @@ def _verify_tiles(batches: Batches, settings: JoinSettings) -> Batches:
         links, roots = np.zeros(len(batch), np.int64), set_ids.copy()
         for tile in tiles:
             left, right, linked = _candidates(batch[tile], settings)
-            shared = _overlaps(sets[tile], left, right)
+            shared = overlaps(sets[tile], left, right)
             linked &= shared / (sizes[tile][left, None] + sizes[tile][right] - shared) >= settings.threshold
             links[tile][left] += linked @ copies[tile][right]
             links[tile][right] += copies[tile][left] @ linked
             ones, others = linked.nonzero()
-            roots[tile] = set_ids[tile][_forest(tile.stop - tile.start, left[ones], right[others])]
+            roots[tile] = set_ids[tile][least_connected(tile.stop - tile.start, left[ones], right[others])]
         yield pa.record_batch({"set_id": set_ids, "links": links, "root": roots}).filter(links > 0)
 
 

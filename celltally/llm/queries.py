@@ -11,21 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally.core import storage
 from celltally.core.frames import spread, summarize
 from celltally.core.joins import join_lookup
-from celltally.core.scratch import scratch_folder
+from celltally.core.scratch import scratch_folder, store
 from celltally.llm.byte_pairs import read_ranks, round_trip_byte_pairs
 from celltally.llm.decontamination import find_contamination
+from celltally.llm.fill_in_middle import fill_in_middle, restore_texts
 from celltally.llm.jaccard_join import join_near_duplicates
 from celltally.llm.language_id import identify_languages, train_language_model
 from celltally.llm.licenses import scan_licenses
 from celltally.llm.line_dedup import deduplicate_lines
+from celltally.llm.minhash_dedup import mark_near_duplicates
 from celltally.llm.perplexity import classify_by_perplexity, train_kneser_ney
 from celltally.llm.quality_rules import apply_quality_rules
 from celltally.llm.substring_dedup import remove_repeated_passages
+from celltally.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from celltally.llm.token_files import read_token_files, write_token_files
 from celltally.llm.vocabulary import vocabulary_file
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT_ID = 2
 
 # The quarter of the documents on which language identification is tested.
@@ -106,3 +110,28 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir, "lang")
     predicted = identify_languages(docs.drop("lang"), train_language_model(docs.where(f"NOT {HELD_OUT}")))
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "kept")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component of texts that are at least 85% similar, and whether it is the one to keep."""
+    return mark_near_duplicates(_documents(spark, sf_dir)).drop("text")
+
+
+def tokenizer_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual their links are in the corpus."""
+    pair = TokenizerPair.read(*map(vocabulary_file, ALIGNED_TOKENIZER_FILES))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    aligned = store(align_tokens(_documents(spark, sf_dir), pair).selectExpr("* EXCEPT (text, groups)", digest))
+    scored = score_links(aligned, count_links(aligned, pair), pair)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def infill_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with digests of the result and of its undoing."""
+    return restore_texts(fill_in_middle(_documents(spark, sf_dir)).drop("text")).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        *("form", "prefix_chars", "middle_chars"),
+        "sha2(infill_text, 256) AS output_sha256",
+        "sha2(restored_text, 256) AS restored_sha256",
+    )

@@ -21,7 +21,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return storage.join(folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}", name)
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that no token spans: where white space begins, and between an ASCII letter and a stop or comma.
 
     White space outside ASCII starts with the byte C2, E1, E2 or E3, so no cut follows such a character.
@@ -52,7 +52,7 @@ class WordCache:
         if len(self._known) > self._capacity or self._bytes > CACHED_BYTES:
             self._known, self._bytes = {}, 0
         data, offsets = text_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = word_cuts(data, offsets)
         words = cut_strings(data, cuts).dictionary_encode()
         if key:
             words = key(words.dictionary).dictionary_encode().take(words.indices)

@@ -1,5 +1,6 @@
 """Slow, direct versions of the corpus operators."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -107,3 +108,43 @@ class KneserNey:
     def perplexity(self, text):
         grams = self._grams(text)
         return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
+
+
+def shingle_components(texts, percent=85):
+    """Per text, the size of its set and the first text that it is connected to."""
+    words = [words_of(re.sub("[A-Z]", lambda found: found[0].lower(), text or "")) for text in texts]
+    sets = [set(map(" ".join, windows_of(own, min(5, len(own))))) if own else set() for own in words]
+    roots = list(range(len(texts)))
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if roots[i] != roots[j] and (shared := len(one & other)):
+            if 100 * shared >= percent * (len(one) + len(other) - shared):
+                low, high = sorted((roots[i], roots[j]))
+                roots = [low if root == high else root for root in roots]
+    return list(zip(map(len, sets), roots))
+
+
+def infilled(doc_id, text, unit=r"[^\n]*\n|[^\n]+", seed=7, percent=100):
+    """A text's units, form, prefix and middle lengths, and its output."""
+    text, digest = text or "", hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    units, draws = re.findall(unit, text), [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= percent:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if draws[3] % 100 < 50:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def aligned_tokens(text, tokens_a, tokens_b):
+    """The groups and the links of two lists of (id, bytes), from the token that holds each byte."""
+    if not text or any(b"".join(part for _, part in own) != f" {text}".encode() for own in (tokens_a, tokens_b)):
+        return [], []
+    holders = ([at for at, (_, part) in enumerate(own) for _ in part] for own in (tokens_a, tokens_b))
+    links, groups = sorted(set(zip(*holders))), []
+    for a, b in links:
+        if not groups or (a not in groups[-1][0] and b not in groups[-1][1]):
+            groups.append(({}, {}))
+        groups[-1][0][a], groups[-1][1][b] = str(tokens_a[a][0]), str(tokens_b[b][0])
+    listed = ["|".join(",".join(side.values()) for side in group) for group in groups]
+    return listed, [(tokens_a[a][0], tokens_b[b][0]) for a, b in links]

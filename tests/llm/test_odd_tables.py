@@ -7,14 +7,17 @@ import pytest
 import corpus_pipeline
 from celltally.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, read_ranks
 from celltally.llm.decontamination import flag_contamination
+from celltally.llm.fill_in_middle import fill_in_middle, restore_texts
 from celltally.llm.jaccard_join import join_near_duplicates
 from celltally.llm.language_id import identify_languages, train_language_model
 from celltally.llm.licenses import scan_licenses
 from celltally.llm.line_dedup import deduplicate_lines
+from celltally.llm.minhash_dedup import mark_near_duplicates
 from celltally.llm.perplexity import classify_by_perplexity, train_kneser_ney
 from celltally.llm.quality_rules import apply_quality_rules
-from celltally.llm.queries import BYTE_RANKS_FILE, WORD_TOKENIZER_FILE
+from celltally.llm.queries import ALIGNED_TOKENIZER_FILES, BYTE_RANKS_FILE, WORD_TOKENIZER_FILE
 from celltally.llm.substring_dedup import remove_repeated_passages
+from celltally.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from celltally.llm.token_files import read_token_files, write_token_files
 from celltally.llm.vocabulary import vocabulary_file
 from tests.llm.made_up import AWKWARD_TEXTS, Writer, needs_vocabularies
@@ -26,6 +29,7 @@ REPEATED, SAME_ID, NO_ID = (Writer(seed).prose(6) for seed in (17, 18, 19))
 LONG = f"{Writer(20).prose(6000)}\n{LEAKED}\nAll rights reserved."
 
 CLASHING = "doc version row _row Kept kept_text score ids threshold language license class_id size others n".split()
+CLASHING += "form links hot row_id N_best set_id component_id".split()
 
 
 def round_trip(docs):
@@ -45,6 +49,16 @@ def flag_leaked(docs):
     return flag_contamination(docs, docs.sparkSession.createDataFrame([(1, LEAKED)], "item_id long, text string"))
 
 
+def align_and_score(docs):
+    pair = TokenizerPair.read(*map(vocabulary_file, ALIGNED_TOKENIZER_FILES))
+    aligned = align_tokens(docs, pair)
+    return score_links(aligned, count_links(aligned, pair), pair)
+
+
+def cut_and_restore(docs):
+    return restore_texts(fill_in_middle(docs))
+
+
 # Each operator, one of its columns, and the value there for some of the texts.
 OPERATORS = {
     "perplexity": (judge_by_own_model, "kept", {None: False, LONG: True}),
@@ -56,6 +70,9 @@ OPERATORS = {
     "rules": (apply_quality_rules, "kept", {None: False, "": False, REPEATED: True, LONG: True}),
     "repeats": (remove_repeated_passages, "n_removed", {REPEATED: len(REPEATED.split()), SAME_ID: 0, LONG: 0, None: 0}),
     "language": (identify_by_own_model, "lang_pred", {None: "und", NO_ID: "aa"}),
+    "minhash": (mark_near_duplicates, "component_id", {"": 11, REPEATED: 1, SAME_ID: 1, NO_ID: None, LONG: -5}),
+    "alignment": (align_and_score, "n_best", {None: 0, "": 0, "x": 1}),
+    "infill": (cut_and_restore, "restored_text", {None: "", NO_ID: NO_ID, LONG: LONG}),
 }
 
 
