@@ -20,6 +20,9 @@ COLUMN_BUCKETS = 64
 # Totals by key grow with the data, so they are broadcast only while they are this small.
 TOTALS_BROADCAST_BYTES = 8 << 20
 
+# A filter of hashes has at most so many 64-bit cells, however many hashes there are.
+FILTER_CELLS = 1 << 22
+
 # A hot key is cut into pieces that are so many times smaller than the mean partition.
 PIECES_PER_PARTITION = 4
 
@@ -109,6 +112,16 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup.of(table).join(rows, on, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, digest: str) -> DataFrame:
+    """The `rows` whose SQL `digest`, a 64-bit hash, is also that of a row of `wanted`, and a few others.
+
+    This spares a join most rows that cannot match, by a broadcast of bounded size and without a shuffle.
+    """
+    cell, bit = f"{digest} & {FILTER_CELLS - 1}", f"shiftleft(1L, int(shiftrightunsigned({digest}, 58)))"
+    cells = summarize(derive(wanted, _cell=cell), ["_cell"], _bits=f"bit_or({bit})")
+    return derive(rows, _cell=cell).join(F.broadcast(cells), "_cell").where(f"_bits & {bit} != 0").select(*rows.columns)
+
+
 def join_skewed(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", row_count: int | None = None
 ) -> DataFrame:

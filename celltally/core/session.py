@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a merge join read a stored index's sorted buckets without sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # One job generates several hundred classes, and streams and iterations use theirs again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -12,6 +12,7 @@ FIRST_MATE = 64
 SECOND_MATE = 128
 SECONDARY = 256
 FAILED_QC = 512
+DUPLICATE = 1024
 SUPPLEMENTARY = 2048
 
 _NO_SPANS = "CAST(array() AS array<struct<start_pos: bigint, end_pos: bigint>>)"
@@ -66,6 +67,19 @@ def gaps(pos: str = "pos", cigar: str = "cigar") -> str:
     return f"if(contains({cigar}, 'N'), {_walk(pos, cigar, 'N')}, {_NO_SPANS})"
 
 
+def operations(pos: str = "pos", cigar: str = "cigar") -> str:
+    """A record's operations as an array of (code, size, site, offset): where each starts in contig and read."""
+    last = "element_at(walked, -1)"
+    following = f"""named_struct('code', substr(op, -1), 'size', int(substr(op, 1, length(op) - 1)),
+        'site', {last}.site + if(contains('MDN=X', {last}.code), {last}.size, 0),
+        'offset', {last}.offset + if(contains('MIS=X', {last}.code), {last}.size, 0))"""
+    return f"""aggregate(
+        regexp_extract_all({cigar}, '[0-9]+[^0-9]', 0),
+        array(named_struct('code', 'P', 'size', 0, 'site', {pos}, 'offset', 0)),
+        (walked, op) -> array_append(walked, {following}),
+        walked -> slice(walked, 2, size(walked)))"""
+
+
 def total_length(operations: str, cigar: str = "cigar") -> str:
     """The summed length of the given operations, which must include `M`."""
     lengths = f"regexp_extract_all({cigar}, '([0-9]+)[{operations}]', 1)"

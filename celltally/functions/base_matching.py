@@ -58,6 +58,21 @@ def compare_read(seq: str, strand: str, bases: str, from_head: str, max_mismatch
     return arrow_call(compare, "struct<mismatches: int, reach: array<int>>", seq, strand, bases, from_head)
 
 
+def gapless_score(seq: str, strand: str, bases: str, mismatch_cost: int) -> Column:
+    """The best score of any part of a read, turned to `strand`, against as many `bases`. A match earns 1."""
+
+    def score(seqs: pa.Array, strands: pa.Array, targets: pa.Array) -> pa.Array:
+        reverse, best = is_reverse(strands), np.zeros(len(seqs), np.int32)
+        for rows, width in length_groups(byte_lengths(seqs)):
+            read = oriented_matrix(seqs, reverse, rows, width)
+            wrong = differs(read, byte_matrix(targets, rows, width)) | (read == 0)
+            sums = np.cumsum(np.pad(np.where(wrong, -mismatch_cost, 1), ((0, 0), (1, 0))), axis=1)
+            best[rows] = (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
+        return pa.array(best)
+
+    return arrow_call(score, "int", seq, strand, bases)
+
+
 def best_split(seq: str, strand: str, left: str, right: str, split: str, anchor: int) -> Column:
     """Where a read best changes from the `left` bases to the `right` ones, across an intron.
 

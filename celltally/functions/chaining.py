@@ -1,151 +1,240 @@
-"""An Arrow function that threads a read through the few diagonals that its seeds found at one locus.
+"""Thread reads through a few diagonals each, for all loci of a batch at once.
 
 A diagonal is a place where the read would start if it had no gap. Changing to a later diagonal
 skips genome (a deletion or an intron), and changing to an earlier one skips read (an insertion).
-The best path is found base by base, for all diagonals of a batch at once.
+Matrices have a row per diagonal and a column for each place between the read's bases. Every round of
+the search allows one more gap, and takes only running maxima along rows and down columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from numpy.lib.stride_tricks import sliding_window_view
 
-from celltally.functions.base_matching import differs, ends_with, is_reverse, starts_with
-from celltally.functions.matrices import arrow_call, byte_lengths, byte_matrix, length_groups, oriented_matrix
+from celltally.functions.stretches import Stretch
 
-# A matching base earns 1. These are the costs of everything else.
-MISMATCH = 3
-CLIP = 2
-INDEL_OPEN = 4
-INDEL_BASE = 1
-KNOWN_INTRON = 1
-CANONICAL_INTRON = 8
-OTHER_INTRON = 14
+# A matching base earns 1. These are the costs of everything else; clipped ends and known introns are free.
+MISMATCH = 2
+INDEL_OPEN = 3
+NEW_INTRON = 10
 
-_PATH = pa.struct([("pos", pa.int64()), ("cigar", pa.string()), ("mismatches", pa.int32()), ("score", pa.int32())])
-_LOCUS_SPACING = 1 << 42
+# No indel is looked for between neighbouring diagonals that are farther apart.
+MAX_INDEL = 48
 
+# A diagonal's key has its start in the low bits, and its locus above them.
+LOCUS_BITS = 40
 
-@dataclass
-class _Diagonals:
-    """The diagonals of some loci, sorted by locus and start. Matrices have a row per read position."""
 
-    locus: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    genome: np.ndarray
-    wrong: np.ndarray
+def _running_scores(matching: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(matching), matching.shape[1] + 1), np.int32)
+    np.cumsum(matching.view(np.int8) * np.int8(1 + MISMATCH) - np.int8(MISMATCH), 1, np.int32, sums[:, 1:])
+    return sums
 
-    @property
-    def key(self) -> np.ndarray:
-        return self.locus * _LOCUS_SPACING + self.start
 
+def gapless_scores(sums: np.ndarray) -> np.ndarray:
+    """The score of the best piece of each diagonal, from its `Diagonals.sums`."""
+    return (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1)
 
-def _indel_moves(key: np.ndarray, min_intron: int) -> tuple[np.ndarray, np.ndarray]:
-    """The (source, target) diagonals that are too close to each other for an intron."""
-    lower, upper = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for step in range(1, min(min_intron, len(key))):
-        lower.append(np.flatnonzero(key[step:] - key[:-step] < min_intron))
-        upper.append(lower[-1] + step)
-    return np.concatenate(lower + upper), np.concatenate(upper + lower)
 
+@dataclass(frozen=True)
+class Diagonals:
+    """Sorted distinct diagonals of the loci whose padded bases are the rows of `reads`.
 
-def _best_paths(
-    found: _Diagonals, known: np.ndarray, min_intron: int, max_intron: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per read position and diagonal, the best score of a path that ends there and its previous diagonal.
-
-    An option is packed as score * size + source, so that a plain maximum picks both. Source 0
-    starts a path, the greatest stays on the diagonal (which so wins ties), and others are index + 1.
+    No gap is looked for at the loci that are `gapless`.
     """
-    key, (width, count) = found.key, found.wrong.shape
-    size, own = count + 2, np.arange(count)
-    # Lifts each locus above all scores of earlier ones, so a running maximum starts afresh in each.
-    separation = found.locus * (4 * (width + OTHER_INTRON) * size)
-    far_enough = np.searchsorted(key, key - min_intron, side="right") - 1
-    source, target = _indel_moves(key, min_intron)
-    inserted = np.maximum(key[source] - key[target], 0)
-    indel_cost = INDEL_OPEN + INDEL_BASE * np.abs(key[source] - key[target])
-    anywhere = np.ones((width + 1, 1), bool)
-    introns = [
-        (anywhere, anywhere, OTHER_INTRON),
-        (starts_with(found.genome, b"GT").T, ends_with(found.genome, b"AG").T, CANONICAL_INTRON),
-        (starts_with(found.genome, b"CT").T, ends_with(found.genome, b"AC").T, CANONICAL_INTRON),
-    ]
-
-    score, came_from = np.where(found.wrong, -MISMATCH, 1), np.zeros((width, count), np.int64)
-    for at in range(1, width):
-        # The options in turn: stay or start, then a new intron, an indel, and a known intron.
-        best = np.maximum(score[at - 1] * size + size - 1, -CLIP * size)
-        leaving = score[at - 1] * size + own + 1
-        for donor, acceptor, cost in introns:
-            offer = np.maximum.accumulate(np.where(donor[at], leaving, 0) + separation)[far_enough] - separation
-            skipped = key - key[np.clip(offer % size - 1, 0, count - 1)]
-            allowed = acceptor[at] & (skipped >= min_intron) & (skipped <= max_intron) & (far_enough >= 0)
-            best = np.where(allowed, np.maximum(best, offer - cost * size), best)
-        room = inserted < at
-        before = score[at - 1 - inserted[room], source[room]]
-        np.maximum.at(best, target[room], (before - indel_cost[room]) * size + source[room] + 1)
-        left, right = known[:2, known[2] == at]
-        np.maximum.at(best, right, leaving[left] - KNOWN_INTRON * size)
-        score[at] += best // size
-        came_from[at] = np.where(best % size == size - 1, own + 1, best % size)
-    return score, came_from - 1
-
-
-def _describe(
-    found: _Diagonals, came_from: np.ndarray, diagonal: int, last: int, min_intron: int, known: set[tuple]
-) -> tuple[int, str, int]:
-    """Follow a path back from its last base, giving its position, CIGAR and mismatches."""
-    operations, mismatches = [(found.length[diagonal] - 1 - last, "S")], 0
-    while True:
-        first = last - int((came_from[last::-1, diagonal] != diagonal).argmax())
-        operations.append((last - first + 1, "M"))
-        mismatches += np.count_nonzero(found.wrong[first : last + 1, diagonal])
-        previous = came_from[first, diagonal]
-        if previous < 0:
-            cigar = "".join(f"{length}{code}" for length, code in reversed([*operations, (first, "S")]) if length)
-            return found.start[diagonal] + first, cigar, mismatches
-        jump = found.start[diagonal] - found.start[previous]
-        is_intron = jump >= min_intron or (previous, diagonal, first) in known
-        operations.append((abs(jump), "I" if jump < 0 else "N" if is_intron else "D"))
-        diagonal, last = previous, first - 1 + min(jump, 0)
-
-
-def best_chains(seq: str, strand: str, diagonals: str, introns: str, min_intron: int, max_intron: int) -> Column:
-    """A locus's best local alignments, as an array of (pos, cigar, mismatches, score).
-
-    `diagonals` holds sorted (start, bases), the bases being as long as the read. `introns` holds
-    the known (pos, gap, split) that lead from diagonal `pos` to `pos + gap` after `split` bases.
+
+    stretch: Stretch
+    reads: np.ndarray
+    keys: np.ndarray
+    gapless: np.ndarray | np.bool = np.False_
+
+    @cached_property
+    def loci(self) -> np.ndarray:
+        """Each diagonal's row of `reads`."""
+        return self.keys >> LOCUS_BITS
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Each diagonal's place in the stretch."""
+        return self.keys & ((1 << LOCUS_BITS) - 1)
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The length of each diagonal's read."""
+        return np.count_nonzero(self.reads, axis=1)[self.loci]
+
+    @cached_property
+    def matching(self) -> np.ndarray:
+        """Which bases match. N never does."""
+        reads = self.reads[self.loci]
+        return (reads == self.stretch.windows(self.starts, reads.shape[1])) & (reads != ord("N"))
+
+    @cached_property
+    def sums(self) -> np.ndarray:
+        """The score of all bases before each place."""
+        return _running_scores(self.matching)
+
+    def known_moves(self, forwards: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The diagonal and the place of every known splice site under a read, and the key that its intron leads to."""
+        rows, sites, gaps = self.stretch.splice_sites(self.starts + 1, self.starts + self.lengths, forwards)
+        return rows, sites - self.starts[rows], self.keys[rows] + (gaps if forwards else -gaps)
+
+
+def _running_max(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The maximum down each column so far, beginning anew wherever `groups` changes."""
+    lift = np.cumsum(np.diff(groups, prepend=groups[0]) != 0)[:, None] * (np.ptp(values) + 1)
+    return np.maximum.accumulate(values + lift, axis=0) - lift
+
+
+def _leaving(sums: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The best score of a path that has just aligned a base, given the scores of `entering` the diagonal."""
+    scores = np.zeros_like(entering)
+    scores[:, 1:] = sums[:, 1:] + np.maximum.accumulate(entering - sums, axis=1)[:, :-1]
+    return scores
+
+
+def _offer_indels(best: np.ndarray, offers: np.ndarray, keys: np.ndarray, point: int) -> None:
+    """Raise `best` to the `offers` of nearby diagonals less an indel's cost, in which a base counts one `point`."""
+    clusters = np.cumsum(np.diff(keys, prepend=keys[0]) > MAX_INDEL)
+    distance = (keys - keys[np.searchsorted(clusters, clusters)])[:, None] * point
+    later = np.flatnonzero(np.diff(clusters) == 0) + 1
+    deleted = _running_max(offers + distance, clusters)[later - 1] - distance[later]
+    best[later] = np.maximum(best[later], deleted - INDEL_OPEN * point)
+
+    # Each step lets a diagonal hear from twice as many of those after it.
+    inserted, padded = np.zeros_like(offers), np.pad(offers, ((0, 0), (MAX_INDEL, 0)))
+    heard, shifted = padded[:, MAX_INDEL:], sliding_window_view(padded, offers.shape[1], axis=1)
+    for step in 1 << np.arange(MAX_INDEL.bit_length()):
+        rows = np.flatnonzero(keys[step:] - keys[:-step] <= MAX_INDEL)
+        skipped = keys[rows + step] - keys[rows]
+        moved = shifted[rows + step, MAX_INDEL - skipped] - skipped[:, None] * point
+        inserted[rows], heard[rows] = np.maximum(inserted[rows], moved), np.maximum(heard[rows], moved)
+    np.maximum(best, inserted - INDEL_OPEN * point, out=best)
+
+
+def _offer_introns(best: np.ndarray, offers: np.ndarray, keys: np.ndarray, lengths: range) -> None:
+    """Raise `best` to the `offers` of the diagonals that lie one of the `lengths` earlier.
+
+    With keys cut into blocks as long as that range, it covers the end of one block and the start of the next.
     """
+    blocks, nearest, farthest = keys // len(lengths), keys - lengths[0], keys - lengths[-1]
+    first, last = np.searchsorted(keys, farthest), np.searchsorted(keys, nearest, side="right") - 1
+    rows = np.flatnonzero((first <= last) & (blocks[last] == nearest // len(lengths)))
+    best[rows] = np.maximum(best[rows], _running_max(offers, blocks)[last[rows]])
+    rows = np.flatnonzero((first <= last) & (blocks[first] == farthest // len(lengths)))
+    if len(rows):
+        sources = np.flatnonzero(np.isin(blocks, blocks[first[rows]]))
+        from_end = _running_max(offers[sources[::-1]], blocks[sources[::-1]])[::-1]
+        best[rows] = np.maximum(best[rows], from_end[np.searchsorted(sources, first[rows])])
+
+
+def _may_gain_by_a_gap(found: Diagonals) -> np.ndarray:
+    """Which loci could repay the cheapest indel if every base that matches on any diagonal counted."""
+    firsts = np.searchsorted(found.loci, np.arange(len(found.reads)))
+    ceilings = gapless_scores(_running_scores(np.logical_or.reduceat(found.matching, firsts)))
+    return ceilings - INDEL_OPEN > np.maximum.reduceat(gapless_scores(found.sums), firsts)
 
-    def chain(seqs: pa.Array, strands: pa.Array, diagonal_lists: pa.Array, intron_lists: pa.Array) -> pa.Array:
-        lengths, reverse = byte_lengths(seqs), is_reverse(strands)
-        paths: list[list[tuple]] = [[] for _ in lengths]
-        for rows, width in length_groups(lengths, copies=pc.list_value_length(diagonal_lists).to_numpy()):
-            lists, links = diagonal_lists.take(rows), intron_lists.take(rows)
-            locus, flat = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-            genome = byte_matrix(flat.field("bases"), np.arange(len(flat)), width)
-            wrong = differs(oriented_matrix(seqs, reverse, rows, width)[locus], genome)
-            found = _Diagonals(locus, flat.field("start").to_numpy(), lengths[rows][locus], genome, wrong.T.copy())
-            pos, gap, split = (field.to_numpy() for field in links.flatten().flatten())
-            pos = pos + pc.list_parent_indices(links).to_numpy() * _LOCUS_SPACING
-            known = np.vstack([np.searchsorted(found.key, [pos, pos + gap]), split])
-
-            score, came_from = _best_paths(found, known, min_intron, max_intron)
-            beyond = np.arange(width)[:, None] - (found.length - 1)
-            final = np.where(beyond > 0, -width, score - CLIP * (beyond < 0))
-            top, last = final.max(axis=0), width - 1 - final[::-1].argmax(axis=0)
-            top_of_locus = np.maximum.reduceat(top, np.flatnonzero(np.diff(locus, prepend=-1)))
-            known_moves = set(zip(*known.tolist()))
-            for end in np.flatnonzero(top == top_of_locus[locus]):
-                path = _describe(found, came_from, end, last[end], min_intron, known_moves)
-                paths[rows[locus[end]]].append((*path, top[end]))
-        return pa.array(paths, pa.list_(_PATH))
-
-    result = "array<struct<pos: bigint, cigar: string, mismatches: int, score: int>>"
-    return arrow_call(chain, result, seq, strand, diagonals, introns)
+
+def _best_entries(found: Diagonals, intron_lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """The best score with which a path enters each diagonal at each place, and the diagonal it left, or -1.
+
+    A score is packed above that diagonal's number, so that a plain maximum picks both. Starting afresh
+    has the greatest number and so wins ties. A locus is left out once a round has not improved it.
+    """
+    bits = len(found.keys).bit_length()
+    point, entries = 1 << bits, np.full(found.sums.shape, (1 << bits) - 1)
+    sources, places, reached = found.known_moves()
+    is_there = np.isin(reached, found.keys)
+    known = np.stack([sources, np.searchsorted(found.keys, reached), places])[:, is_there]
+
+    is_open = _may_gain_by_a_gap(found)
+    is_open[found.loci[known[0]]] = True
+    is_open &= ~found.gapless
+    while len(rows := np.flatnonzero(is_open[found.loci])):
+        keys, best = found.keys[rows], entries[rows]
+        before = best >> bits
+        offers = (_leaving(found.sums[rows], before) << bits) + rows[:, None]
+        _offer_introns(best, offers - NEW_INTRON * point, keys, intron_lengths)
+        is_close = np.diff(keys) <= MAX_INDEL
+        if len(close := np.flatnonzero(np.append(is_close, False) | np.append(False, is_close))):
+            raised = best[close]
+            _offer_indels(raised, offers[close], keys[close], point)
+            best[close] = raised
+        *ends, places = known[:, is_open[found.loci[known[0]]]]
+        sources, targets = np.searchsorted(rows, ends)
+        np.maximum.at(best, (targets, places), offers[sources, places])
+        entries[rows] = best
+        is_open = np.bincount(found.loci[rows], (best >> bits > before).any(axis=1), len(is_open)) > 0
+    return entries >> bits, ((entries + 1) & (point - 1)) - 1
+
+
+def _trace_back(found: Diagonals, entering: np.ndarray, sources: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The (path, diagonal, first, stop) of all gapless pieces of the paths that have `ends` (diagonal, stop), in order.
+
+    Among equally good ways into a piece, no gap is preferred, then a GT..AG intron, then the leftmost.
+    """
+    (rows, stops), pieces = ends, [np.empty((4, 0), np.int64)]
+    paths, columns = np.arange(len(rows)), np.arange(entering.shape[1])
+    while len(paths):
+        before = sources[rows]
+        ranks = np.where(before < 0, 2, 0)
+        spliced, places = np.nonzero((before >= 0) & (found.starts[before] < found.starts[rows, None]))
+        gap = found.starts[before[spliced, places]] + places, found.starts[rows[spliced]] + places
+        ranks[spliced, places] = found.stretch.is_canonical(*gap)
+        merits = 3 * (entering[rows] - found.sums[rows]) + ranks
+        firsts = np.where(columns < stops[:, None], merits, merits.min() - 1).argmax(axis=1)
+        pieces.append(np.stack([paths, rows, firsts, stops]))
+        before = before[np.arange(len(rows)), firsts]
+        stops = firsts - np.maximum(found.starts[before] - found.starts[rows], 0)
+        paths, rows, stops = (values[before >= 0] for values in (paths, before, stops))
+    joined = np.hstack(pieces)
+    return joined[:, np.lexsort((joined[2], joined[0]))]
+
+
+def _are_distinct(pieces: np.ndarray, width: int) -> np.ndarray:
+    """Of paths that put some base on the same position, only the one with the fewest gaps counts."""
+    paths, rows, firsts, stops = pieces[:, np.lexsort((pieces[2], pieces[1]))]
+    ranks = np.argsort(np.argsort(np.bincount(paths), kind="stable"))[paths]
+    opens = np.append(True, (rows * width + firsts)[1:] >= np.maximum.accumulate(rows * width + stops)[:-1])
+    winners = np.minimum.reduceat(ranks, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return np.bincount(paths, winners != ranks) == 0
+
+
+def best_paths(found: Diagonals, intron_lengths: range, min_score: int) -> pa.Table | None:
+    """Each `locus`'s best local alignments as (pos, end_pos, cigar, mismatches, score), if any scores enough."""
+    entering, sources = _best_entries(found, intron_lengths)
+    scores, width = _leaving(found.sums, entering), entering.shape[1]
+    top, best = scores.max(axis=1), np.full(len(found.reads), min_score)
+    np.maximum.at(best, found.loci, top)
+    if not len(ends := np.flatnonzero(top == best[found.loci])):
+        return None
+    pieces = _trace_back(found, entering, sources, np.stack([ends, width - 1 - scores[ends, ::-1].argmax(axis=1)]))
+
+    paths, rows, firsts, stops = pieces
+    edges, starts = np.searchsorted(paths, np.arange(len(ends) + 1)), found.starts[rows]
+    heads, tails, jumps = edges[:-1], edges[1:] - 1, np.diff(starts, prepend=0)
+    is_free = entering[rows, firsts] == np.roll(scores[rows, stops], 1)
+    is_intron = is_free | ((jumps >= intron_lengths[0]) & (jumps <= intron_lengths[-1]))
+    # Every piece is written as the gap or clip before it, its bases, and the clip after it.
+    sizes = np.stack([np.abs(jumps), stops - firsts, np.zeros_like(jumps)], axis=1)
+    sizes[heads, 0] = firsts[heads]
+    sizes[tails, 2] = found.lengths[ends] - stops[tails]
+    codes = np.tile(np.array(list("SMS")), (len(rows), 1))
+    codes[:, 0] = np.select([np.diff(paths, prepend=-1) > 0, jumps < 0, is_intron], ["S", "I", "N"], "D")
+    operations = pc.binary_join_element_wise(pa.array(sizes[sizes > 0]).cast(pa.string()), codes[sizes > 0], "")
+    offsets = np.append(0, np.cumsum(sizes > 0))[3 * edges].astype(np.int32)
+    lost = stops - firsts - (found.sums[rows, stops] - found.sums[rows, firsts])
+    described = {
+        "locus": found.loci[ends],
+        "pos": (starts + firsts)[heads] + found.stretch.origin,
+        "end_pos": (starts + stops - 1)[tails] + found.stretch.origin,
+        "cigar": pc.binary_join(pa.ListArray.from_arrays(offsets, operations), ""),
+        "mismatches": (np.add.reduceat(lost, heads) // (1 + MISMATCH)).astype(np.int32),
+        "score": top[ends].astype(np.int32),
+    }
+    return pa.table(described).filter(_are_distinct(pieces, width))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from celltally.functions.matrices import (
@@ -18,6 +19,7 @@ from celltally.functions.matrices import (
     byte_lengths,
     byte_matrix,
     first_true,
+    joined_bytes,
     length_groups,
     reverse_rows,
 )
@@ -207,3 +209,14 @@ def word_entropy(seq: str) -> Column:
         return pa.array(total / windows, mask=seqs.is_null().to_numpy(zero_copy_only=False))
 
     return arrow_call(scan, "double", seq)
+
+
+def quality_sum(qual: str) -> Column:
+    """The sum of the qualities that a text's characters stand for, whatever they are; 0 for null."""
+
+    def add_up(quals: pa.Array) -> pa.Array:
+        codes = np.frombuffer(joined_bytes(quals).to_pybytes().decode().encode("utf-32-le"), "<i4")
+        ends = np.cumsum(pc.utf8_length(quals).fill_null(0).to_numpy())
+        return pa.array(np.diff(np.append(0, np.cumsum(codes - PHRED_OFFSET))[ends], prepend=0))
+
+    return arrow_call(add_up, "long", qual)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import concurrently, derive, summarize, union_all
-from celltally.core.joins import join_lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.alignment.introns import (
     LOCUS,
@@ -16,21 +15,21 @@ from celltally.operators.alignment.introns import (
     verify_gapped,
 )
 from celltally.operators.alignment.mates import AlignerSettings, Mates, gather_placements, keep_best
+from celltally.operators.alignment.repeats import RepeatClasses
 from celltally.operators.alignment.seeds import (
     OCCURRENCES_PER_SLICE,
     READ_LENGTH,
-    SeedIndex,
-    SeedPlaces,
+    Index,
     diagonals_of,
     disjoint_offsets,
     mismatch_budget,
     seeds_at,
     verify,
 )
+from celltally.operators.intervals import IntervalIndex
 from celltally.operators.mapping import JUNCTION
 
 MIN_DISCOVERY_SUPPORT = 2
-TRIALS_PER_LOCUS = 8
 
 
 def _best_loci(hits: DataFrame, max_loci: int) -> DataFrame:
@@ -43,20 +42,6 @@ def _contiguous(diagonals: DataFrame) -> DataFrame:
     return derive(diagonals, pos="start", gap="0L").select(*LOCUS, "mismatches")
 
 
-def _settle_repeats(seeds: DataFrame, places: SeedPlaces, genome: Tiles, max_loci: int) -> DataFrame:
-    """The hits of the reads that match exactly in too many of just a few places of their rarest seed.
-
-    Nothing can beat an exact match, so such a read is unmappable whatever its other places hold.
-    Reads that this leaves open are then tried everywhere.
-    """
-    in_repeat = f"occurrences > {OCCURRENCES_PER_SLICE}"
-    drawn = f"pmod(xxhash64(contig, pos), occurrences) < {TRIALS_PER_LOCUS * (max_loci + 1)}"
-    few = places.counted(places.words).where(f"{in_repeat} AND {drawn}").drop("occurrences")
-    tried = verify(diagonals_of(places.matches(seeds.where(f"place = 1 AND {in_repeat}"), few)), genome, 0)
-    exact = derive(tried.where("mismatches = 0"), loci="count(*) OVER (PARTITION BY seq)")
-    return _contiguous(exact.where(f"loci > {max_loci}"))
-
-
 def _discover_introns(loci: DataFrame, mates: Mates, introns: DataFrame) -> DataFrame:
     """The new introns that enough uniquely placed mates cross, over all samples."""
     unique = derive(loci, loci="count(*) OVER (PARTITION BY seq)").where("loci = 1 AND gap > 0")
@@ -67,7 +52,7 @@ def _discover_introns(loci: DataFrame, mates: Mates, introns: DataFrame) -> Data
 
 def place_on_genome(
     mates: Mates,
-    index: SeedIndex,
+    index: Index,
     introns: DataFrame,
     settings: AlignerSettings = AlignerSettings(),
     two_pass: bool = False,
@@ -76,40 +61,46 @@ def place_on_genome(
 
     A placement is contiguous, or skips one of `introns`, or skips a new intron between exact
     matches of the read's first and last 16 bases. A read that matches somewhere without gap or
-    mismatch cannot do better, so only the others are tried across introns. The candidates of a read
-    in a repeat are dealt into parts, and each part is pruned by its own best.
+    mismatch cannot do better, so only the others are tried across introns. Seeds with more places than
+    one slice holds are verified by `RepeatClasses`, so their cost follows a repeat's variety and not its size.
 
     With `two_pass`, new introns that the first pass finds are then treated as known, which places
     reads that barely cross them. The second pass only adds candidates at those introns.
     """
     genome = index.tiles.reaching(mates.longest)
-    offsets, settled = disjoint_offsets(settings.max_mismatches), []
-    places = index.look_up(seeds_at(mates.rows, offsets))
-    seeds = places.rarest_seeds(seeds_at(mates.sequences(), offsets), settings.max_mismatches)
+    offsets, too_many = disjoint_offsets(settings.max_mismatches), f"{mismatch_budget(settings.max_mismatches)} + 1"
+    places, sites = concurrently(
+        introns.sparkSession, lambda: index.look_up(seeds_at(mates.rows, offsets)), lambda: splice_sites(introns)
+    )
+    seeds = checkpoint(places.rarest_seeds(seeds_at(mates.sequences(), offsets), settings.max_mismatches))
+    in_repeat, repeats = f"coalesce(occurrences, 0) > {OCCURRENCES_PER_SLICE}", None
     if places.frequent.measured["most"] > OCCURRENCES_PER_SLICE:
-        seeds = checkpoint(seeds)
-        settled.append(checkpoint(_settle_repeats(seeds, places, genome, settings.max_loci)))
-        seeds = join_lookup(seeds, settled[0].select("seq").distinct(), ["seq"], "left_anti")
+        repeats = RepeatClasses.of(seeds.where(in_repeat), places, genome.reaching(2 * mates.longest), settings)
+
+    def matches_at(junctions: DataFrame, their_sites: IntervalIndex) -> DataFrame:
+        """The seeds across some introns, and those in the copies of a repeat that lie beside them."""
+        words = junction_words(junctions, genome)
+        return places.matches(seeds, words.unionByName(repeats.words_at(their_sites)) if repeats else words)
 
-    words = places.words.unionByName(junction_words(introns, genome))
-    diagonals = verify(diagonals_of(places.matches(seeds, words)), genome, settings.max_mismatches)
-    too_many = f"{mismatch_budget(settings.max_mismatches)} + 1"
+    matches = union_all([places.matches(seeds.where(f"NOT {in_repeat}")), matches_at(introns, sites)])
+    diagonals = verify(diagonals_of(matches), genome, settings.max_mismatches)
     diagonals = derive(diagonals, to_beat=f"least(min(mismatches) OVER (PARTITION BY seq, part), {too_many})")
-    useful = diagonals.where("mismatches = 0 OR to_beat > 0")
-    diagonals, sites = concurrently(introns.sparkSession, lambda: checkpoint(useful), lambda: splice_sites(introns))
-    unsettled = diagonals.where("to_beat > 0").drop("mismatches")
+    diagonals = checkpoint(diagonals.where("mismatches = 0 OR to_beat > 0"))
+    unsettled = anchors = diagonals.where("to_beat > 0").drop("mismatches")
+    best = diagonals.where(f"mismatches = to_beat AND to_beat < {too_many}")
+    if repeats:
+        anchors, best = union_all([anchors, repeats.anchors()]), union_all([best, repeats.best_diagonals()])
 
     candidates = across_known_introns(unsettled, sites, settings.min_overhang)
-    candidates = candidates.unionByName(across_new_introns(unsettled, places.words, genome, settings))
-    contiguous = _contiguous(diagonals.where(f"mismatches = to_beat AND to_beat < {too_many}"))
-    hits = union_all([verify_gapped(candidates, genome), contiguous, *settled])
+    candidates = candidates.unionByName(across_new_introns(anchors, places, genome, settings))
+    hits = union_all([verify_gapped(candidates, genome), _contiguous(best)])
 
     if two_pass:
         hits = checkpoint(hits)
         discovered = checkpoint(_discover_introns(_best_loci(hits, settings.max_loci), mates, introns))
-        spanning = diagonals_of(places.matches(seeds, junction_words(discovered, genome)))
-        unsettled = union_all([unsettled, derive(spanning, to_beat=too_many)])
-        candidates = across_known_introns(unsettled, splice_sites(discovered), settings.min_overhang)
+        sites = splice_sites(discovered)
+        spanning = derive(diagonals_of(matches_at(discovered, sites)), to_beat=too_many)
+        candidates = across_known_introns(union_all([unsettled, spanning]), sites, settings.min_overhang)
         hits = hits.unionByName(verify_gapped(candidates, genome))
 
     cigar = f"if(gap = 0, concat({READ_LENGTH}, 'M'), concat(split, 'M', gap, 'N', {READ_LENGTH} - split, 'M'))"

@@ -13,7 +13,7 @@ from celltally.core.frames import derive, derive_once, summarize
 from celltally.functions.base_matching import best_split
 from celltally.functions.reads import reverse_complement
 from celltally.operators.alignment.mates import AlignerSettings
-from celltally.operators.alignment.seeds import READ_LENGTH, SEED, hash_words
+from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedPlaces, hash_words
 from celltally.operators.intervals import IntervalIndex
 from celltally.operators.sequences import Tiles
 
@@ -47,11 +47,11 @@ def across_known_introns(diagonals: DataFrame, sites: IntervalIndex, min_overhan
     )
 
 
-def _other_ends(diagonals: DataFrame, words: DataFrame, settings: AlignerSettings) -> DataFrame:
+def _other_ends(diagonals: DataFrame, places: SeedPlaces, settings: AlignerSettings) -> DataFrame:
     """The diagonals `other` on which a read's second end matches, with the `starts` of its anchors nearby.
 
-    That end is looked up by word and band together, so it costs nothing for the word to be common
-    elsewhere. Anchors are gathered per band first, so each place is found once however many there are.
+    That end is looked up band by band. Anchors are gathered per band first, so each place is found once
+    however many there are.
     """
     width, direction = 4 * settings.max_intron, "if(at_head, 1, -1)"
     lead = f"if(at_head, {READ_LENGTH} - {SEED}, 0)"
@@ -67,11 +67,11 @@ def _other_ends(diagonals: DataFrame, words: DataFrame, settings: AlignerSetting
     )
     turned = derive_once(anchors, turned=f"if(strand = '+', seq, {reverse_complement('seq')})")
     ends = derive(hash_words(turned, "turned", f"{lead} AS offset"), turned="binary(turned)")
-    found = ends.join(derive(words, band=f"pos div {width}").hint("merge"), ["word", "side", "contig", "band"])
+    found = places.matches_between(ends, f"band * {width}", f"band * {width} + {width - 1}")
     return derive(found, other=f"pos - {lead}").where(f"{direction} * other - outermost >= {settings.min_intron}")
 
 
-def across_new_introns(diagonals: DataFrame, words: DataFrame, genome: Tiles, settings: AlignerSettings) -> DataFrame:
+def across_new_introns(diagonals: DataFrame, places: SeedPlaces, genome: Tiles, settings: AlignerSettings) -> DataFrame:
     """A candidate wherever a read's ends match an intron's length apart, and the rest could fit.
 
     What no anchor reaches must match on the other diagonal. Its edit distance there is a lower bound
@@ -85,7 +85,7 @@ def across_new_introns(diagonals: DataFrame, words: DataFrame, genome: Tiles, se
         return f"(to_beat > {spent} AND {distance} >= 0)"
 
     plausible = " OR ".join(map(rest_fits, range(settings.max_mismatches + 1)))
-    ends = genome.with_bases(_other_ends(diagonals, words, settings), "other", READ_LENGTH, "bases")
+    ends = genome.with_bases(_other_ends(diagonals, places, settings), "other", READ_LENGTH, "bases")
     pairs = ends.selectExpr("*", f"explode(if({plausible}, starts, NULL)) AS start")
     spaced = derive(
         pairs, pos="least(start, other)", gap="if(at_head, other - start, start - other)", split="int(NULL)"

@@ -1,128 +1,199 @@
-"""Local alignment to the genome, with insertions, deletions, clipped ends and any number of introns."""
+"""Local alignment to the genome, with insertions, deletions, clipped ends and any number of introns.
+
+Seeds give each read some loci. Loci are then dealt into bundles by where they lie, and each bundle meets
+its stretch of the genome once, so that a task can search around all its loci for the reads' short parts.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from celltally.core.frames import derive, summarize, union_all
-from celltally.core.joins import join_lookup
+from celltally.core.frames import concurrently, derive, summarize, union_all
+from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint
-from celltally.functions.alignments import end_position
-from celltally.functions.chaining import best_chains
-from celltally.operators.alignment.introns import splice_sites
-from celltally.operators.alignment.mates import PLACE, AlignerSettings, Mates, gather_placements, keep_best
-from celltally.operators.alignment.seeds import READ_LENGTH, SEED, SeedIndex, diagonals_of, seeds_at, with_parts
-from celltally.operators.concordance import MAX_PAIR_SPAN
-
+from celltally.functions.base_matching import gapless_score, is_reverse
+from celltally.functions.chaining import LOCUS_BITS, MISMATCH, Diagonals, best_paths
+from celltally.functions.extension import extend
+from celltally.functions.matrices import byte_lengths, length_groups, oriented_matrix
+from celltally.functions.stretches import Stretch
+from celltally.operators.alignment.introns import junction_words, splice_sites
+from celltally.operators.alignment.mates import DIGEST, AlignerSettings, Mates
+from celltally.operators.alignment.seeds import READ_LENGTH, SEED, Index, SeedPlaces, on_diagonals, seeds_at
+from celltally.operators.intervals import IntervalIndex
+from celltally.operators.sequences import Tiles
+from celltally.sources.fasta import TILE_STEP
+
+MIN_SCORE = 30
+
+# Seeds start every so many bases, and twice as often in short reads, which have few.
 SEED_STRIDE = 8
-MIN_ANCHORS = 3
-MIN_SCORE = 24
-MIN_SCORE_PER_BASE = 0.5
+SHORT_READ = 64
+
+# A locus is dropped if another of its read holds over so many times as many different seeds.
+SUPPORT_RATIO = 4
+
+# A bundle's loci begin within 2^19 positions, and have about so many read bases on all their diagonals.
+STRETCH_BITS = 19
+BUNDLE_BASES = 1 << 21
 
-# Stands for a read's bases until they are needed, since a long read has thousands of seeds.
-DIGEST = "md5(seq)"
+BUNDLE = ["contig", "stretch", "salt"]
+HITS_SCHEMA = """seq string, strand string, contig string,
+    pos long, end_pos long, cigar string, mismatches int, score int"""
 
 
-def _seeded_diagonals(mates: Mates, index: SeedIndex, max_intron: int) -> DataFrame:
-    """The diagonals of overlapping seeds along the whole read, with its `DIGEST` as `seq`.
+def _diagonals(matches: DataFrame) -> DataFrame:
+    """The diagonal of each of the `matches`, with one of 64 bits for its seed."""
+    bit = "shiftleft(1L, int(offset * 64L div greatest(length, 64))) AS seeds"
+    return on_diagonals(matches).selectExpr("seq AS digest", "length", "strand", "contig", "start", bit)
 
-    The rare seeds, and at least the rarest few, anchor the read anywhere. Its other seeds are looked
-    up by word and band, as far from an anchor as the exons that they could form may lie.
+
+def _unproven(seeds: DataFrame, anchored: DataFrame, sequences: DataFrame, genome: Tiles) -> DataFrame:
+    """The frequent `seeds` of the reads that might lie as well at a locus where none of their other seeds match.
+
+    Such a locus loses a mismatch's worth within each of those that are disjoint, or a clipped base
+    at an end of the read. A read that beats this ceiling on an `anchored` diagonal has no such locus.
     """
-    last, width = f"{READ_LENGTH} - {SEED}", 2 * max_intron
-    offsets = f"array_append(sequence(0, {last} - 1, {SEED_STRIDE}), {last})"
-    places = index.look_up(seeds_at(mates.rows, offsets))
-    seeds = places.counted(seeds_at(mates.sequences(), offsets, DIGEST).where("word IS NOT NULL"))
-    rarity = "row_number() OVER (PARTITION BY seq ORDER BY occurrences NULLS FIRST, offset)"
-    seeds = checkpoint(derive(with_parts(seeds), is_anchor=f"occurrences IS NULL OR {rarity} <= {MIN_ANCHORS}"))
-    anchored = checkpoint(places.matches(seeds.where("is_anchor")))
-
-    others = summarize(
-        seeds.where("NOT is_anchor"),
-        ["seq"],
-        seeds="collect_list(struct(length, offset, word, side, parts, is_anchor))",
-        reach=f"ceil((ceil(count(*) * {SEED_STRIDE / SEED}) * {max_intron} + max(length)) / {width})",
-    )
-    homes = anchored.selectExpr("seq", "contig", f"pos div {width} AS home").distinct()
-    bands = homes.join(others.select("seq", "reach"), "seq").selectExpr(
-        "seq", "contig", "explode(sequence(greatest(home - int(reach), 0), home + int(reach))) AS band"
-    )
-    probes = bands.distinct().join(others, "seq").selectExpr("seq", "contig", "band", "inline(seeds)")
-    words = places.words.selectExpr("word", "contig", "pos", f"pos div {width} AS band", "side AS found_side")
-    return diagonals_of(union_all([anchored, probes.join(words.hint("merge"), ["word", "contig", "band"])]))
-
-
-def _follow_known_introns(diagonals: DataFrame, introns: DataFrame, overhang: int) -> DataFrame:
-    """Add the diagonals across known introns, where a read may reach too briefly to hold a seed."""
-    inner = derive(diagonals, start_pos=f"start + {overhang}", end_pos=f"start + length - {overhang}")
-    linked = splice_sites(introns).join(inner, "left").selectExpr(
-        "seq",
-        "length",
-        "strand",
-        "contig",
-        "nvl2(gap, struct(start - shift AS pos, gap, feature_start - start AS split), NULL) AS intron",
-        "explode(nvl2(gap, array(start - shift, start - shift + gap), array(start))) AS reached",
+    is_disjoint = f"occurrences IS NULL AND offset % {SEED} = 0"
+    loss = f"least({1 + MISMATCH}, 1 + offset, 1 + length - offset - {SEED})"
+    reads = summarize(
+        seeds.withColumnRenamed("seq", "digest"),
+        ["digest"],
+        ceiling=f"max(length) - sum(if({is_disjoint}, {loss}, 0))",
+        frequent="collect_list(nvl2(occurrences, struct(length, offset, word, side, occurrences), NULL))",
+    ).where("size(frequent) > 0")
+    tried = reads.select("digest").join(sequences.hint("merge"), "digest").join(anchored.hint("merge"), "digest")
+    beside = genome.with_padded_bases(tried.drop("seeds").distinct(), "start", "length", "bases")
+    scored = beside.withColumn("score", gapless_score("seq", "strand", "bases", MISMATCH))
+    judged = reads.join(summarize(scored, ["digest"], score="max(score)").hint("merge"), "digest", "left")
+    return judged.where("coalesce(score, 0) <= ceiling").selectExpr("digest AS seq", "inline(frequent)")
+
+
+def _seeded_diagonals(
+    seeds: DataFrame, places: SeedPlaces, sequences: DataFrame, genome: Tiles, introns: DataFrame
+) -> DataFrame:
+    """The diagonals of all seeds, less those of frequent seeds that provably lead to no best locus of their own."""
+    seeds = checkpoint(places.counted(seeds))
+    rare = places.matches(seeds.where("occurrences IS NULL"))
+    anchored = _diagonals(union_all([rare, places.matches(seeds, junction_words(introns, genome))]))
+    return union_all([anchored, _diagonals(places.matches(_unproven(seeds, anchored, sequences, genome)))])
+
+
+def _across_long_introns(diagonals: DataFrame, sites: IntervalIndex) -> DataFrame:
+    """The distinct diagonals with those across the splice `sites`, and the `farthest` one that each leads to."""
+    inner = derive(diagonals, start_pos="start + 1", end_pos="start + length - 1")
+    linked = sites.join(inner, "left").selectExpr(
+        *("digest", "length", "strand", "contig", "seeds"),
+        "start - shift + gap AS farthest",
+        "explode(nvl2(gap, array(start - shift, start - shift + gap), array(start))) AS start",
     )
-    keys = ["seq", "length", "strand", "contig", "reached"]
-    distinct = summarize(linked, keys, introns="collect_set(intron)", farthest="max(intron.pos + intron.gap)")
-    return distinct.withColumnRenamed("reached", "start")
+    keys = ["digest", "strand", "contig", "length", "start"]
+    return summarize(linked.repartition(*keys[:3]), keys, seeds="bit_or(seeds)", farthest="max(farthest)")
 
 
 def _loci(diagonals: DataFrame, max_intron: int) -> DataFrame:
-    """Group diagonals that are within an intron's length of each other into loci, from `low` up to `high`.
+    """Group diagonals that are within two introns of each other into loci, with their sorted `starts`.
 
     A path changes diagonal at most once per seed length, which limits its span. A longer locus, such
     as a tandem repeat, is cut into pieces that overlap by that span, so every path lies whole in one.
     """
-    read = "PARTITION BY seq, strand, contig"
-    along, reach = f"{read} ORDER BY start", f"greatest(start + {max_intron}, farthest)"
+    read = "PARTITION BY digest, strand, contig"
+    along, reach = f"{read} ORDER BY start", f"greatest(start + {2 * max_intron}, farthest)"
     reached = f"max({reach}) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     opened = derive(diagonals, opening=f"if(start <= {reached}, NULL, start)")
     spanned = derive(
         opened, origin=f"max(opening) OVER ({along})", span=f"length div {SEED} * max({reach} - start) OVER ({read})"
     )
     last_piece = "(start - origin) div span"
-    pieces = spanned.selectExpr("*", f"explode(sequence(greatest({last_piece} - 1, 0), {last_piece})) AS piece")
-    return derive(pieces, low="origin + piece * span", high="origin + (piece + 2) * span")
+    loci = summarize(
+        spanned.selectExpr("*", f"explode(sequence(greatest({last_piece} - 1, 0), {last_piece})) AS piece"),
+        ["digest", "strand", "contig", "origin", "piece"],
+        starts="sort_array(collect_set(start))",
+        support="bit_count(bit_or(seeds))",
+    )
+    rivalled = derive(loci, best_support="max(support) OVER (PARTITION BY digest)")
+    return rivalled.where(f"support * {SUPPORT_RATIO} >= best_support").select("digest", "strand", "contig", "starts")
+
+
+def _stretch(parts: pa.Table, first: int, last: int) -> Stretch:
+    """The positions from `first` to `last`, from a bundle's rows of tiles and of introns."""
+    bases, is_tile = np.full(last - first + 1, ord("N"), np.uint8), parts["bases"].is_valid()
+    for tile in parts.filter(is_tile).select(["tile", "bases"]).to_pylist():
+        start = tile["tile"] * TILE_STEP + 1 - first
+        piece = np.frombuffer(tile["bases"], np.uint8)[max(-start, 0) : max(len(bases) - start, 0)]
+        bases[max(start, 0) :][: len(piece)] = piece
+    known = parts.filter(pc.invert(is_tile))
+    introns = np.stack([known["first_pos"].to_numpy(), known["last_pos"].to_numpy() + 1]) - first
+    return Stretch(first, bases, introns[:, introns[1] < len(bases)])
+
+
+def _align_bundle(loci: pa.Table, parts: pa.Table, settings: AlignerSettings) -> pa.Table:
+    """The `HITS_SCHEMA` rows of one bundle. Reads of like length are aligned together."""
+    margin, intron_lengths = settings.max_intron, range(settings.min_intron, settings.max_intron + 1)
+    found = []
+    for batch in filter(len, loci.combine_chunks().to_batches()):
+        lengths, starts = byte_lengths(batch["seq"]), batch["starts"]
+        reverse, extent = is_reverse(batch["strand"]), pc.min_max(starts.flatten()).as_py()
+        stretch = _stretch(parts, extent["min"] - margin, extent["max"] + lengths.max() + margin)
+        for rows, width in length_groups(lengths, copies=starts.value_lengths().to_numpy()):
+            own, reads = starts.take(rows), oriented_matrix(batch["seq"], reverse, rows, width)
+            keys = (own.value_parent_indices().to_numpy() << LOCUS_BITS) + own.flatten().to_numpy() - stretch.origin
+            if paths := best_paths(extend(Diagonals(stretch, reads, keys), intron_lengths), intron_lengths, MIN_SCORE):
+                placed = {name: batch[name].take(rows[paths["locus"]]) for name in ("seq", "strand", "contig")}
+                found.append(pa.table(placed | {name: paths[name] for name in paths.column_names[1:]}))
+    return pa.concat_tables(found) if found else pa.table({})
+
+
+def _align_bundles(loci: DataFrame, genome: Tiles, introns: DataFrame, settings: AlignerSettings) -> DataFrame:
+    """The best alignments at each of the stored `loci`. A much expressed gene's are dealt into many bundles."""
+    margin = settings.max_intron
+    located = derive(loci, stretch=f"shiftright(greatest(starts[0], 0), {STRETCH_BITS})")
+    extents = summarize(
+        located,
+        ["contig", "stretch"],
+        first_tile=f"greatest(min(starts[0]) - {margin + 1}, 0) div {TILE_STEP}",
+        last_tile=f"greatest(max(element_at(starts, -1) + {READ_LENGTH}) + {margin}, 0) div {TILE_STEP}",
+        salts=f"sum(bigint(size(starts)) * {READ_LENGTH}) div {BUNDLE_BASES} + 1",
+    )
+    stretches = Lookup.of(extents)
+    tiles = genome.narrowest.selectExpr("contig", "tile", f"substr(tile_bases, 1, {TILE_STEP}) AS bases")
+    parts = union_all([tiles, derive(introns, tile=f"(first_pos - 1) div {TILE_STEP}")])
+    wanted = stretches.table.selectExpr("*", "explode(sequence(first_tile, last_tile)) AS tile")
+    dealt = parts.join(wanted.hint("shuffle_hash"), ["contig", "tile"]).selectExpr(
+        "contig", "stretch", "explode(sequence(0L, salts - 1)) AS salt", "tile", "bases", "first_pos", "last_pos"
+    )
+    bundled = stretches.join(located, ["contig", "stretch"]).selectExpr(
+        "contig", "stretch", "pmod(digest, salts) AS salt", "seq", "strand", "starts"
+    )
+    # Bundles are small but slow, so their partitions must not be merged by size.
+    partitions = int(loci.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reads, surroundings = (side.toDF(*side.columns).repartition(partitions, *BUNDLE) for side in (bundled, dealt))
+    bundles = reads.groupBy(*BUNDLE).cogroup(surroundings.groupBy(*BUNDLE))
+    return bundles.applyInArrow(lambda own, around: _align_bundle(own, around, settings), HITS_SCHEMA)
 
 
-def place_locally(
-    mates: Mates, index: SeedIndex, introns: DataFrame, settings: AlignerSettings = AlignerSettings()
+def best_local_hits(
+    mates: Mates, index: Index, introns: DataFrame, settings: AlignerSettings = AlignerSettings()
 ) -> DataFrame:
-    """The best-scoring `placements` of each distinct `seq`, which also carry their `score`.
+    """All best-scoring placements of each distinct `seq`, as stored rows of `HITS_SCHEMA`.
 
-    Unlike `place_on_genome` this is a heuristic: every aligned part needs an exact seed or a
-    known intron that leads to it. The best path through each locus is kept if it scores at least
-    half the read's length.
+    A placement scores its matches less the costs in `functions.chaining`, and needs `MIN_SCORE`. Unlike
+    `place_on_genome` this is a heuristic: a locus is found only if some seed matches there exactly. A
+    read's result does not depend on the other reads, nor on how often its seeds occur elsewhere.
     """
-    genome = index.tiles.reaching(mates.longest)
-    seeded = _seeded_diagonals(mates, index, settings.max_intron)
-    diagonals = _loci(_follow_known_introns(seeded, introns, settings.min_overhang), settings.max_intron)
-    beside = genome.with_bases(diagonals, "greatest(start, 1)", "length", "found")
-    before_contig = "repeat('N', int(least(greatest(1 - start, 0), length)))"
-    padded = derive(beside, bases=f"rpad(concat_ws('', {before_contig}, string(found)), length, 'N')")
-    loci = summarize(
-        padded.withColumnRenamed("seq", "digest"),
-        ["digest", "strand", "contig", "low", "high"],
-        diagonals="sort_array(collect_list(struct(start, bases)))",
-        introns="""filter(array_distinct(flatten(collect_list(introns))),
-            intron -> intron.pos >= low AND intron.pos + intron.gap < high)""",
+    last, stride = f"{READ_LENGTH} - {SEED}", f"if({READ_LENGTH} > {SHORT_READ}, {SEED_STRIDE}, {SEED_STRIDE // 2})"
+    offsets = f"array_append(sequence(0, {last} - 1, {stride}), {last})"
+    sequences = mates.sequences().selectExpr("seq", f"{DIGEST} AS digest")
+    places, genome, long_introns = concurrently(
+        introns.sparkSession,
+        lambda: index.look_up(seeds_at(mates.rows, offsets, shortest=MIN_SCORE)),
+        lambda: index.tiles.reaching(mates.longest),
+        lambda: splice_sites(introns.where(f"last_pos - first_pos >= {settings.max_intron}")),
     )
-    loci = join_lookup(loci, mates.sequences().selectExpr(f"{DIGEST} AS digest", "seq"), ["digest"])
-    chains = best_chains("seq", "strand", "diagonals", "introns", settings.min_intron, settings.max_intron)
-    hits = loci.withColumn("chains", chains).selectExpr("seq", "strand", "contig", "inline(chains)")
-    good = hits.where(f"score >= greatest({MIN_SCORE}, {MIN_SCORE_PER_BASE} * {READ_LENGTH})")
-    return gather_placements(keep_best(good, "score DESC", PLACE, settings.max_loci), "score")
-
-
-def prefer_concordant(mates: DataFrame, max_loci: int, max_span: int = MAX_PAIR_SPAN) -> DataFrame:
-    """Of a mate's equally good `placements`, keep those that face one of its partner's, if any does."""
-    own_end, other_end = end_position("own.pos", "own.cigar"), end_position("other.pos", "other.cigar")
-    facing = f"""filter(placements, own -> exists(partner, other ->
-        own.contig = other.contig AND own.strand != other.strand
-        AND if(own.strand = '+', own.pos <= {other_end}, other.pos <= {own_end})
-        AND greatest({own_end}, {other_end}) - least(own.pos, other.pos) < {max_span}))"""
-    pair = "PARTITION BY line_no, file_name ORDER BY mate"
-    paired = derive(mates, partner=f"coalesce(lead(placements) OVER ({pair}), lag(placements) OVER ({pair}))")
-    narrowed = derive(paired, facing=f"if(array_size(placements) BETWEEN 2 AND {max_loci}, {facing}, NULL)")
-    return derive(narrowed, placements="if(array_size(facing) > 0, facing, placements)").drop("partner", "facing")
+    seeded = _seeded_diagonals(seeds_at(sequences, offsets, DIGEST, MIN_SCORE), places, sequences, genome, introns)
+    loci = _loci(_across_long_introns(seeded, long_introns), settings.max_intron)
+    hits = _align_bundles(checkpoint(loci.join(sequences.hint("merge"), "digest")), index.tiles, introns, settings)
+    ranked = derive(hits, rank="rank() OVER (PARTITION BY seq ORDER BY score DESC)")
+    return checkpoint(ranked.where("rank = 1").drop("rank").distinct())

@@ -15,6 +15,9 @@ from celltally.sources.chunks import each_mate
 UNIQUE_MAPQ = 60
 PLACE = "contig, pos, strand, cigar"
 
+# Stands for a read's bases until they are needed, since a long read has thousands of seeds.
+DIGEST = "xxhash64(seq)"
+
 # The bits of a SAM flag that a row of `list_hits` has by itself.
 HIT_FLAG = (
     f"if(paired, {PAIRED} + if(mate = 1, {FIRST_MATE}, {SECOND_MATE}), 0) + if(pos IS NULL, {UNMAPPED}, 0)"
@@ -43,7 +46,7 @@ class AlignerSettings:
 
 @dataclass(frozen=True)
 class Mates:
-    """All mates as stored (file_name, line_no, sample_name, paired, mate, seq) rows."""
+    """All mates as stored (file_name, line_no, sample_name, paired, mate, seq) rows, with their `partner`'s digest."""
 
     rows: DataFrame
     count: int
@@ -53,7 +56,7 @@ class Mates:
     def of(cls, reads: DataFrame, **more: str) -> Mates:
         """Store the bases of the mates of `reads`, and `more` columns as `each_mate` takes them."""
         kept = ["file_name", "line_no", "sample_name", "seq2 IS NOT NULL AS paired"]
-        rows = each_mate(reads, kept, seq="seq{m}", **more)
+        rows = each_mate(reads, kept, seq="seq{m}", partner="xxhash64(if({m} = 1, seq2, seq1))", **more)
         rows, measured = checkpoint_and_measure(rows, size="count(*)", longest="max(octet_length(seq))")
         return cls(rows, measured["size"], measured["longest"] or 0)
 

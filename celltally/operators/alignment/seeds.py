@@ -4,19 +4,19 @@ A read with at most k mismatches matches exactly in one of any k + 1 disjoint se
 is lost by taking its rarest ones, and repeats cost time only for reads that lie wholly in them.
 A word and its reverse complement share a key, so one look-up serves both strands.
 
-The index is scanned once per run, through a filter of the seeds in use, and only the words that
-pass are ever shuffled.
+Places are filed by `slot`: their word, or for a very frequent word one of many slices of it. A stored
+index is bucketed and sorted by slot, so only the seeds move. An index made for one run is hashed
+through a filter of the seeds in use, and only the words that pass are ever shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from celltally.core.frames import derive, derive_once, spread, summarize
-from celltally.core.joins import Lookup, join_lookup
+from celltally.core.joins import Lookup, join_lookup, prefilter
 from celltally.core.scratch import checkpoint
 from celltally.functions.base_matching import compare_read
 from celltally.functions.reads import reverse_complement
@@ -30,8 +30,11 @@ SEEDS_TO_CHOOSE_FROM = 16
 FREQUENT_ABOVE = 32
 OCCURRENCES_PER_SLICE = 1024
 
-# The filter of seeds has at most so many 64-bit cells, however many reads there are.
-FILTER_CELLS = 1 << 22
+# The places of a word within a band of 2^15 positions share a slice.
+BAND_BITS = 15
+
+# The bases before a seed in its read, as the contig reads.
+LEAD = f"if(strand = '+', offset, length - {SEED} - offset)"
 
 
 def mismatch_budget(max_mismatches: int) -> str:
@@ -86,9 +89,9 @@ def hash_words(rows: DataFrame, bases: str, offsets: str) -> DataFrame:
     )
 
 
-def seeds_at(sequences: DataFrame, offsets: str, key: str = "seq") -> DataFrame:
+def seeds_at(sequences: DataFrame, offsets: str, key: str = "seq", shortest: int = MIN_READ_LENGTH) -> DataFrame:
     """The seeds of each alignable `seq` at a SQL array of offsets, with its `length`. `seq` becomes the SQL `key`."""
-    alignable = derive_once(sequences.select("seq").where(f"{READ_LENGTH} >= {MIN_READ_LENGTH}"), _key=key)
+    alignable = derive_once(sequences.select("seq").where(f"{READ_LENGTH} >= {shortest}"), _key=key)
     seeds = hash_words(alignable, "seq", f"explode({offsets}) AS offset")
     return seeds.selectExpr("_key AS seq", f"{READ_LENGTH} AS length", "offset", "word", "side")
 
@@ -105,9 +108,18 @@ def with_parts(seeds: DataFrame) -> DataFrame:
     return derive(seeds, parts=f"coalesce(sum(occurrences) OVER (PARTITION BY seq), 0) div {OCCURRENCES_PER_SLICE} + 1")
 
 
+def _slices() -> str:
+    return f"coalesce(occurrences div {OCCURRENCES_PER_SLICE}, 0) + 1"
+
+
+def _slot(band: str = f"shiftright(pos, {BAND_BITS})") -> str:
+    """SQL for where the places of a counted `word` in a band of a `contig` are filed."""
+    return f"word ^ pmod(xxhash64(contig, {band}), {_slices()})"
+
+
 @dataclass(frozen=True)
 class SeedIndex:
-    """Some sequences, and the (contig, pos, word, side) of all their `words`; stored ones also have their counts."""
+    """Some sequences, and the (contig, pos, word, side) of all their `words`."""
 
     tiles: Tiles
     words: DataFrame
@@ -119,33 +131,57 @@ class SeedIndex:
         words = hash_words(long_enough, "string(tile_bases)", _word_offsets(SEED)).where("word IS NOT NULL")
         return cls(tiles, words.selectExpr("contig", f"tile * {TILE_STEP} + offset + 1 AS pos", "word", "side"))
 
-    def counted_words(self) -> DataFrame:
-        """The words to store, with their `occurrences` on either strand and those `as_written`."""
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        """What a `StoredSeedIndex` is made of: the places of all words, and the counts of the frequent ones.
+
+        A place also has its word's `occurrences` on either strand, and those `as_written`.
+        """
         sides = summarize(self.words, ["word", "side"], as_written="count(*)")
-        repeated = derive(sides, occurrences="sum(as_written) OVER (PARTITION BY word)").where("occurrences > 1")
-        return join_lookup(self.words, repeated, ["word", "side"], "left").fillna(1, ["as_written", "occurrences"])
+        counts = derive(sides, occurrences="sum(as_written) OVER (PARTITION BY word)")
+        repeated = Lookup.of(counts.where("occurrences > 1"))
+        counted = repeated.join(self.words, ["word", "side"], "left").fillna(1, ["as_written", "occurrences"])
+        frequent = repeated.table.where(f"occurrences > {FREQUENT_ABOVE}").select("word", "occurrences").distinct()
+        return derive(counted, slot=_slot()).drop("word"), frequent
 
     def look_up(self, seeds: DataFrame) -> SeedPlaces:
-        """Scan the index for the words of `seeds`. A few others pass the filter too, and later match nothing."""
-        cell, bit = f"word & {FILTER_CELLS - 1}", "shiftleft(1L, int(shiftrightunsigned(word, 58)))"
-        wanted = summarize(derive(seeds, _cell=cell), ["_cell"], _bits=f"bit_or({bit})")
-        passed = derive(self.words, _cell=cell).join(F.broadcast(wanted), "_cell").where(f"_bits & {bit} != 0")
-        words = checkpoint(passed.drop("_cell", "_bits", "as_written"))
-        if "occurrences" in words.columns:
-            counts = words.select("word", "occurrences").distinct()
-        else:
-            counts = summarize(words, ["word"], occurrences="count(*)")
-        frequent = Lookup.of(counts.where(f"occurrences > {FREQUENT_ABOVE}"), most="coalesce(max(occurrences), 0)")
-        return SeedPlaces(words.drop("occurrences"), frequent)
+        """Scan the sequences for the words of `seeds`. A few others are kept too, and later match nothing."""
+        words = checkpoint(prefilter(self.words, seeds, "word"))
+        counts = summarize(words, ["word"], occurrences="count(*)").where(f"occurrences > {FREQUENT_ABOVE}")
+        unfiled = SeedPlaces.of(words, checkpoint(counts))
+        return replace(unfiled, words=unfiled.filed(words))
+
+
+@dataclass(frozen=True)
+class StoredSeedIndex:
+    """Some sequences, and the `places` of all their words in a table that is bucketed by slot."""
+
+    tiles: Tiles
+    places: SeedPlaces
+
+    def look_up(self, seeds: DataFrame) -> SeedPlaces:
+        """All places, since joins probe them where they lie. A bucket that gets no seed is not read."""
+        return self.places
+
+
+Index = SeedIndex | StoredSeedIndex
 
 
 @dataclass(frozen=True)
 class SeedPlaces:
-    """The rows of an index that some seeds need, and the counts of the frequent words among them."""
+    """The (slot, contig, pos, side) of at least the `words` that some seeds need, and the `frequent` ones' counts."""
 
     words: DataFrame
     frequent: Lookup
 
+    @classmethod
+    def of(cls, words: DataFrame, frequent: DataFrame) -> SeedPlaces:
+        """Measure the stored (word, occurrences) of the `frequent` words."""
+        return cls(words, Lookup.of_stored(frequent, most="coalesce(max(occurrences), 0)"))
+
+    def filed(self, words: DataFrame) -> DataFrame:
+        """More (contig, pos, word, side) rows in the form of this index."""
+        return self.counted(words).selectExpr(f"{_slot()} AS slot", "contig", "pos", "side")
+
     def counted(self, rows: DataFrame) -> DataFrame:
         """Add the `occurrences` of each `word` if it is frequent."""
         return self.frequent.join(rows, ["word"], "left")
@@ -164,31 +200,43 @@ class SeedPlaces:
         return with_parts(marked.where(f"is_anchor OR place <= {enough}"))
 
     def matches(self, seeds: DataFrame, words: DataFrame | None = None) -> DataFrame:
-        """Each seed with every (contig, pos, found_side) of its word among `words`, by default all.
+        """Each counted seed with every (contig, pos, found_side) of its word, in the index or in other `words`.
 
-        The places of a very frequent word are cut into slices, so that many tasks share the work it makes.
+        A very frequent word has many slots, so that many tasks share the work it makes.
         """
-        slices = f"coalesce(occurrences div {OCCURRENCES_PER_SLICE}, 0) + 1"
-        probes = seeds.where("word IS NOT NULL").selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS slice")
-        places = self.counted(self.words if words is None else words).selectExpr(
-            "contig", "pos", "word", "side AS found_side", f"pmod(xxhash64(pos), {slices}) AS slice"
-        )
-        return probes.join(places.hint("merge"), ["word", "slice"])
+        sliced = seeds.where("word IS NOT NULL").selectExpr("*", f"explode(sequence(0L, {_slices()} - 1)) AS slot")
+        places = self.words if words is None else self.filed(words)
+        found = places.selectExpr("slot", "contig", "pos", "side AS found_side")
+        return derive(sliced, slot="word ^ slot").join(found.hint("merge"), "slot")
+
+    def matches_between(self, seeds: DataFrame, low: str, high: str) -> DataFrame:
+        """Each seed with every `pos` of its own `contig`, between two SQL bounds, where it lies as written.
+
+        Only the slots of those bands are probed, so it costs little for the word to be common elsewhere.
+        """
+        bands = f"sequence(shiftright({low}, {BAND_BITS}), shiftright({high}, {BAND_BITS}))"
+        slots = f"nvl2(occurrences, array_distinct(transform({bands}, one -> {_slot('one')})), array(word))"
+        probes = self.counted(seeds.where("word IS NOT NULL")).selectExpr("*", f"explode({slots}) AS slot")
+        found = self.words.selectExpr("slot", "contig AS found_contig", "pos", "side AS found_side")
+        # Plain equalities would become keys of the join, and a stored index would be shuffled by them.
+        inside = f"if(found_contig = contig AND found_side = side, pos, NULL) BETWEEN {low} AND {high}"
+        return probes.join(found.hint("merge"), "slot").where(inside).select(*seeds.columns, "pos")
+
+
+def on_diagonals(matches: DataFrame) -> DataFrame:
+    """Add the `strand` on which each seed's read lies, and the `start` that it would have without a gap."""
+    strands = "CASE side * found_side WHEN 1 THEN array('+') WHEN -1 THEN array('-') ELSE array('+', '-') END"
+    return derive(matches.selectExpr("*", f"explode({strands}) AS strand"), start=f"pos - {LEAD}")
 
 
 def diagonals_of(matches: DataFrame) -> DataFrame:
     """The distinct (seq, length, strand, contig, start) of `matches`, partitioned by `seq` and `part`.
 
-    `start` is where the read would begin if it had no gap. Where the anchor seed matches, `at_head`
-    says whether that is the read's first end as the contig reads; elsewhere it is null.
+    Where the anchor seed matches, `at_head` says whether that is the read's first end as the contig
+    reads; elsewhere it is null.
     """
-    strands = "CASE side * found_side WHEN 1 THEN array('+') WHEN -1 THEN array('-') ELSE array('+', '-') END"
-    lead = f"if(strand = '+', offset, length - {SEED} - offset)"
     found = derive(
-        matches.selectExpr("*", f"explode({strands}) AS strand"),
-        start=f"pos - {lead}",
-        part=f"pmod(xxhash64(contig, pos - {lead}), parts)",
-        at_head=f"if(is_anchor, {lead} = 0, NULL)",
+        on_diagonals(matches), part="pmod(xxhash64(contig, start), parts)", at_head=f"if(is_anchor, {LEAD} = 0, NULL)"
     )
     keys = ["seq", "part", "length", "strand", "contig", "start"]
     return summarize(found.select(*keys, "at_head").repartition("seq", "part"), keys, at_head="max(at_head)")

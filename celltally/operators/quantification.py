@@ -11,9 +11,10 @@ from celltally.core.frames import concurrently
 from celltally.core.scratch import checkpoint
 from celltally.operators import assignment, concordance, mapping, rna_metrics
 from celltally.operators.alignment.genome import place_on_genome
-from celltally.operators.alignment.local import place_locally, prefer_concordant
+from celltally.operators.alignment.local import best_local_hits
 from celltally.operators.alignment.mates import AlignerSettings, Mates, as_records, list_hits
-from celltally.operators.alignment.seeds import SeedIndex
+from celltally.operators.alignment.seeds import Index, SeedIndex
+from celltally.operators.alignment.ties import own_placements, prefer_concordant
 from celltally.operators.alignment.transcriptome import place_on_transcripts, transcript_index
 from celltally.operators.fragments import primary_fragments
 from celltally.operators.measures import union_measures
@@ -96,7 +97,7 @@ class Targets:
     genome: Tiles
     transcripts: DataFrame
     introns: DataFrame
-    index: SeedIndex
+    index: Index
 
     @classmethod
     def of(cls, genome: Tiles, transcripts: DataFrame, method: str) -> Targets:
@@ -112,16 +113,18 @@ def place(mates: Mates, targets: Targets, analysis: Analysis = Analysis()) -> Da
     if analysis.method == "transcriptome":
         return place_on_transcripts(mates, targets.index, targets.transcripts, analysis.alignment)
     if analysis.method == "local":
-        return place_locally(mates, targets.index, targets.introns, analysis.alignment)
+        best = best_local_hits(mates, targets.index, targets.introns, analysis.alignment)
+        return own_placements(best, analysis.alignment.max_loci)
     return place_on_genome(mates, targets.index, targets.introns, analysis.alignment, analysis.method == "two-pass")
 
 
 def align(mates: Mates, targets: Targets, analysis: Analysis = Analysis()) -> DataFrame:
     """The `list_hits` of every mate under the analysis's aligner."""
-    placed = mates.join(place(mates, targets, analysis))
+    max_loci = analysis.alignment.max_loci
     if analysis.method == "local":
-        placed = prefer_concordant(placed, analysis.alignment.max_loci)
-    return list_hits(placed, analysis.alignment.max_loci)
+        best = best_local_hits(mates, targets.index, targets.introns, analysis.alignment)
+        return list_hits(prefer_concordant(mates, best, max_loci), max_loci)
+    return list_hits(mates.join(place(mates, targets, analysis)), max_loci)
 
 
 def counter_measures(assigned: DataFrame, exons: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:

@@ -83,6 +83,12 @@ class Tiles:
             "* EXCEPT (step, tile, tile_bases)", f"{bases} AS {name}"
         )
 
+    def with_padded_bases(self, rows: DataFrame, start: str, length: str, name: str) -> DataFrame:
+        """Like `with_bases`, with an N for each position outside the sequence."""
+        before = f"repeat('N', int(least(greatest(1 - {start}, 0), {length})))"
+        padded = f"rpad(concat_ws('', {before}, string({name})), {length}, 'N')"
+        return derive(self.with_bases(rows, f"greatest({start}, 1)", length, name), **{name: padded})
+
 
 def splice_transcripts(transcripts: DataFrame, genome: Tiles) -> DataFrame:
     """The transcripts that lie wholly within the genome, with `seq`: their exons as the genome reads."""

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltally.core import storage
 from celltally.core.frames import concurrently, summarize, union_all
 from celltally.core.joins import join_lookup
 from celltally.core.receipts import Run
 from celltally.operators.alignment.seeds import SEED, SeedIndex, seed_table
 from celltally.operators.alignment.transcriptome import transcript_index
 from celltally.operators.sequences import Tiles
-from celltally.plans.organism import Organism, StoredIndex
+from celltally.plans.organism import INDEX_LAYOUT, Organism, StoredIndex
 from celltally.sinks.files import Mode, open_outputs
-from celltally.sinks.table import write_table
+from celltally.sinks.table import StoredTable, write_table
+from celltally.sources.fasta import TILE_STEP
 from celltally.sources.lines import read_lines
 
+WORDS_PER_BUCKET = 1 << 20
+
 
 def _stray_annotation(exons: DataFrame, transcripts: DataFrame, genome: Tiles) -> DataFrame:
     """The exons and transcripts that reach beyond their contig, or name one that the genome lacks."""
@@ -24,23 +28,35 @@ def _stray_annotation(exons: DataFrame, transcripts: DataFrame, genome: Tiles) -
     return join_lookup(both, genome.lengths(), ["contig"], "left").where("end_pos > coalesce(seq_length, 0)")
 
 
-def _write_words(index: SeedIndex, run: Run, name: str) -> None:
-    write_table(index.tiles.narrowest, run, f"{name}_tiles")
-    write_table(index.counted_words(), run, f"{name}_words")
+def _write_words(index: SeedIndex, run: Run, name: str, words_per_bucket: int) -> None:
+    tiles = write_table(index.tiles.narrowest, run, f"{name}_tiles")
+    spark, (places, frequent) = tiles.sparkSession, index.tables()
+    buckets = max(tiles.count() * TILE_STEP // words_per_bucket, spark.sparkContext.defaultParallelism)
+    StoredTable(spark, storage.join(run.folder, f"{name}_words")).replace_sorted(places, "slot", buckets, run.run_id)
+    write_table(frequent, run, f"{name}_frequent")
 
 
-def build_index(spark: SparkSession, organism: Organism, output: str, mode: Mode | str = Mode.ERROR) -> StoredIndex:
+def build_index(
+    spark: SparkSession,
+    organism: Organism,
+    output: str,
+    mode: Mode | str = Mode.ERROR,
+    words_per_bucket: int = WORDS_PER_BUCKET,
+) -> StoredIndex:
     """Store an organism's sequences, annotation and words, so that any aligner can run without its files.
 
+    Words are stored in sorted buckets, at least one per core, and each is probed by one task.
     Annotation outside the genome is stored too, and reported in the table `stray`. The index
     counts as finished only once all its tables are.
     """
-    (run,) = open_outputs([output], mode, job="index", organism=organism)
+    (run,) = open_outputs([output], mode, job="index", organism=organism, layout=INDEX_LAYOUT)
     targets, exons = concurrently(spark, lambda: organism.targets(spark, "genome"), lambda: organism.exons(spark))
     concurrently(
         spark,
-        lambda: _write_words(targets.index, run, "genome"),
-        lambda: _write_words(transcript_index(targets.transcripts, targets.genome), run, "transcriptome"),
+        lambda: _write_words(targets.index, run, "genome", words_per_bucket),
+        lambda: _write_words(
+            transcript_index(targets.transcripts, targets.genome), run, "transcriptome", words_per_bucket
+        ),
         lambda: write_table(exons, run, "exons"),
         lambda: write_table(targets.transcripts, run, "transcripts"),
         lambda: write_table(targets.introns, run, "introns"),

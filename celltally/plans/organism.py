@@ -11,14 +11,17 @@ from celltally.core.frames import concurrently
 from celltally.core.joins import Lookup
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint, gathered
-from celltally.operators.alignment.seeds import SeedIndex
+from celltally.operators.alignment.seeds import BAND_BITS, OCCURRENCES_PER_SLICE, SeedPlaces, StoredSeedIndex
 from celltally.operators.quantification import Targets
 from celltally.operators.sequences import Tiles
 from celltally.sinks.table import StoredTable
 from celltally.sources.gtf import read_gtf
-from celltally.sources.lines import is_table, read_lines, text_files
+from celltally.sources.lines import check_location, read_lines
 from celltally.sources.refflat import read_refflat
 
+# Probes find a stored word only if they work out its slot as the index did.
+INDEX_LAYOUT = f"slots of {OCCURRENCES_PER_SLICE} places in bands of 2^{BAND_BITS}"
+
 
 @dataclass(frozen=True)
 class Annotation:
@@ -44,8 +47,8 @@ class Organism:
     def check(self) -> None:
         """Raise if a file is missing, before a job starts on its other work."""
         for location in (self.genome, self.transcripts, self.annotation and self.annotation.location):
-            if location and not is_table(location):
-                text_files(location)
+            if location:
+                check_location(location)
 
     def targets(self, spark: SparkSession, method: str) -> Targets:
         """Read and index the sequences for one run of an aligner."""
@@ -72,9 +75,11 @@ class StoredIndex:
         run = Run.current(self.folder)
         if run is None or run.settings.get("job") != "index" or not run.is_complete():
             raise FileNotFoundError(f"{self.folder} holds no finished index")
+        if run.settings.get("layout") != INDEX_LAYOUT:
+            raise ValueError(f"the index in {self.folder} has another layout; build it again")
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        """One of its tables: exons, transcripts, introns, stray, or the tiles or words of genome or transcriptome."""
+        """One of its tables, such as exons, transcripts, introns, stray, genome_tiles or transcriptome_words."""
         self.check()
         return StoredTable(spark, storage.join(self.folder, name)).read()
 
@@ -85,7 +90,8 @@ class StoredIndex:
     def targets(self, spark: SparkSession, method: str) -> Targets:
         """The stored sequences and words that an aligner needs."""
         name, genome = "transcriptome" if method == "transcriptome" else "genome", self.tiles(spark, "genome")
-        index = SeedIndex(genome if name == "genome" else self.tiles(spark, name), self.table(spark, f"{name}_words"))
+        places = SeedPlaces.of(self.table(spark, f"{name}_words"), self.table(spark, f"{name}_frequent"))
+        index = StoredSeedIndex(genome if name == "genome" else self.tiles(spark, name), places)
         return Targets(genome, self.table(spark, "transcripts"), self.table(spark, "introns"), index)
 
     def exons(self, spark: SparkSession) -> DataFrame:

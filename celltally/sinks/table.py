@@ -4,30 +4,62 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.core import storage
+from celltally.core.frames import summarize
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint, measure
+from celltally.functions.text import literal
 
 VERSIONS = "_versions"
 REJECTED = "rejected"
 DEFAULT_BUCKETS = 256
 
+# So many deltas of one level are compacted into one of the next.
+DELTAS_PER_LEVEL = 8
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How rows with equal `keys` become one: by SQL `aggregates` of which neither order nor grouping matters.
+
+    A result is kept where the SQL `keep` holds, which must be wherever it is not the same as no row.
+    """
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+    keep: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Fold `rows`."""
+        return summarize(rows, self.keys, **self.aggregates).where(self.keep)
+
 
 @dataclass(frozen=True)
 class Version:
-    """The Parquet folders that make up a table at one time."""
+    """The Parquet folders that make up a table at one time.
+
+    Attributes:
+        sorted_by: The column by which Spark itself has bucketed and sorted the files, if any.
+        fold: For a table of deltas, the fields of the `Fold` that gives its rows.
+        levels: For such a table, how often each of the `folders` has been compacted.
+    """
 
     number: int = 0
     label: str | None = None
     schema: str | None = None
     buckets: int | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    sorted_by: str | None = None
+    fold: dict | None = None
+    levels: dict[str, int] = field(default_factory=dict)
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> str:
@@ -38,6 +70,16 @@ def _touched_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> set[
     return {f"bucket={number}" for number in measure(rows, found=f"collect_set({_bucket(keys, buckets)})")["found"]}
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table. Spark knows buckets only through its catalog; the files stay."""
+    name = f"celltally_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class StoredTable:
     """A table with one writer at a time, whose readers see either the old or the new state.
 
@@ -66,12 +108,16 @@ class StoredTable:
         version = self.version()
         return label is not None and (label == version.label or label in version.folders)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not affect the result."""
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now, or just the rows appended under `labels`; later changes do not affect the result."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return self._scan(version.folders.values(), version.schema)
+        if version.sorted_by:
+            return self._scan_sorted(version)
+        folders = version.folders.values() if labels is None else [version.folders[label] for label in labels]
+        rows = self._scan(folders, version.schema)
+        return Fold(**version.fold)(rows) if version.fold else rows
 
     def with_rows(self, rows: DataFrame, labels: Iterable[str] | None = None) -> DataFrame:
         """`rows` and the table's rows, if it has any; with `labels`, only those appended under them."""
@@ -80,10 +126,10 @@ class StoredTable:
         return rows.unionByName(self._scan(folders, version.schema)) if folders else rows
 
     def related(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table's rows in the buckets that a `merge` of the stored `rows` would touch. No others are read."""
+        """The table's rows or deltas in the buckets that the stored `rows` fall in. No others are read."""
         version = self.version()
         touched = _touched_buckets(rows, keys, version.buckets) if version.folders else set()
-        folders = [folder for name, folder in version.folders.items() if name in touched]
+        folders = [folder for folder in version.folders.values() if storage.base_name(folder) in touched]
         return self._scan(folders, rows.schema.toNullable().toDDL())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -91,6 +137,16 @@ class StoredTable:
         if not self.has_applied(label):
             self._add(rows, label, kept={})
 
+    def replace_sorted(self, rows: DataFrame, key: str, buckets: int, label: str | None = None) -> None:
+        """Like `replace`, as a sorted file per hash bucket of `key`, so a join on it shuffles only its other side."""
+        if self.has_applied(label):
+            return
+        old, schema = self.version(), rows.schema.toNullable().toDDL()
+        folder, writer = self._new_folder(old), rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        with _catalog_name(self.spark) as name:
+            writer.saveAsTable(name, "parquet", path=storage.join(self.location, folder))
+        self._commit(Version(old.number + 1, label, schema, buckets, {label or folder: folder}, sorted_by=key))
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows` to the table."""
         if not self.has_applied(label):
@@ -112,15 +168,37 @@ class StoredTable:
             return
         old, schema = self.version(), rows.schema.toNullable().toDDL()
         rows, buckets = checkpoint(rows), old.buckets or self.buckets
-        bucket, touched = _bucket(keys, buckets), _touched_buckets(rows, keys, buckets)
+        touched = _touched_buckets(rows, keys, buckets)
         stored = self._scan([folder for name, folder in old.folders.items() if name in touched], schema)
-
-        folder = self._new_folder(old)
-        merged = combine(stored.unionByName(rows)).select(*rows.columns).withColumn("bucket", F.expr(bucket))
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(storage.join(self.location, folder))
+        written = self._write_buckets(combine(stored.unionByName(rows)).select(*rows.columns), keys, old)
         kept = {name: path for name, path in old.folders.items() if name not in touched}
-        written = {name: f"{folder}/{name}" for name in storage.subfolders(storage.join(self.location, folder))}
-        self._commit(Version(old.number + 1, label, schema, buckets, kept | written))
+        folders = kept | {storage.base_name(path): path for path in written}
+        self._commit(Version(old.number + 1, label, schema, buckets, folders))
+
+    def accumulate(self, rows: DataFrame, keys: Sequence[str], fold: Fold, label: str | None = None) -> None:
+        """Add stored `rows` as a delta in each hash bucket of `keys` that they touch; readers get all deltas folded.
+
+        Where a bucket then has `DELTAS_PER_LEVEL` deltas of one level, they are folded into one of the next.
+        So a row is rewritten, and a bucket's deltas grow, only with the logarithm of the number of changes.
+        `keys` must follow from those of `fold`, and both must be the same in every call.
+        """
+        if self.has_applied(label):
+            return
+        old, schema = self.version(), rows.schema.toNullable().toDDL()
+        buckets, deltas = old.buckets or self.buckets, defaultdict(list)
+        for path, level in old.levels.items():
+            deltas[storage.base_name(path), level].append(path)
+        compacted, new_levels = [], dict.fromkeys(_touched_buckets(rows, keys, buckets), 0)
+        for bucket in new_levels:
+            while len(deltas[bucket, new_levels[bucket]]) + 1 >= DELTAS_PER_LEVEL:
+                compacted += deltas.pop((bucket, new_levels[bucket]))
+                new_levels[bucket] += 1
+
+        written = self._write_buckets(fold(self._scan(compacted, schema).union(rows)) if compacted else rows, keys, old)
+        levels = {path: level for (_, level), paths in deltas.items() for path in paths}
+        levels |= {path: new_levels[storage.base_name(path)] for path in written}
+        folders = {path: path for path in levels}
+        self._commit(Version(old.number + 1, label, schema, buckets, folders, fold=asdict(fold), levels=levels))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped changes, which the table's owner may remove."""
@@ -135,6 +213,22 @@ class StoredTable:
             Version(old.number + 1, label, rows.schema.toNullable().toDDL(), None, kept | {label or folder: folder})
         )
 
+    def _write_buckets(self, rows: DataFrame, keys: Sequence[str], old: Version) -> list[str]:
+        folder = self._new_folder(old)
+        dealt = rows.withColumn("bucket", F.expr(_bucket(keys, old.buckets or self.buckets)))
+        dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(storage.join(self.location, folder))
+        return [f"{folder}/{name}" for name in storage.subfolders(storage.join(self.location, folder))]
+
+    def _scan_sorted(self, version: Version) -> DataFrame:
+        (folder,), key = version.folders.values(), version.sorted_by
+        with _catalog_name(self.spark) as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({version.schema}) USING parquet
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.buckets} BUCKETS
+                LOCATION {literal(storage.join(self.location, folder))}"""
+            )
+            return self.spark.table(name)
+
     def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         paths = [storage.join(self.location, folder) for folder in folders]
         if not paths:

@@ -42,6 +42,12 @@ def text_files(location: str) -> list[str]:
     return sorted(names)
 
 
+def check_location(location: str) -> None:
+    """Raise if there are no files at a location, before a job starts on its other work."""
+    if not is_table(location):
+        text_files(location)
+
+
 def text_paths(location: str, names: list[str]) -> list[str]:
     """The paths to give Spark for those files: the location itself if they are all that it has."""
     whole = storage.is_file(location) or (

@@ -9,6 +9,7 @@ from celltally.core.joins import BROADCAST_BYTES_SETTING
 from celltally.operators.alignment.mates import Mates
 from celltally.operators.chunking import assign_chunks
 from celltally.operators.quantification import Analysis, place
+from celltally.plans.index import build_index
 from celltally.plans.split import Split
 from celltally.queries import alignments, cleaning, ingest, reports
 from celltally.queries.study import Study
@@ -83,3 +84,19 @@ def test_the_index_is_read_once_and_filtered_before_any_shuffle(spark, odd, plan
     (reading,) = [plan for plan in plans if "all_words" in plan]
     above_the_scan, _ = reading.split("all_words")
     assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+
+
+def test_a_stored_index_is_probed_where_it_lies(spark, odd, plan_of, monkeypatch, tmp_path):
+    """Between each scan of its words and the join above it there is no exchange, sort or checkpoint."""
+    study, plans = Study(spark, odd.folder), []
+    mates, index = Mates.of(study.reads()), build_index(spark, study.organism(), str(tmp_path), words_per_bucket=900)
+    checkpoint = type(mates.rows).checkpoint
+    monkeypatch.setattr(type(mates.rows), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for method in ("genome", "local", "transcriptome"):
+            plans.append(plan_of(place(mates, index.targets(spark, method), Analysis(method))))
+    scan = r"FileScan parquet \S+slot#"
+    probed = rf"SortMergeJoin \[slot#\d+L\], \[(slot#\d+L)\](?=.*\n(\W*):- .*\n(?:\2:.*\n)*"
+    probed += rf"(?:\2 *\+- (?:Project|Filter) .*\n)*\2 *\+- {scan}.*Bucketed: true)"
+    assert len(re.findall(scan, "".join(plans))) == len(re.findall(probed, "".join(plans))) >= 5
+    assert spark.catalog.listTables() == []
