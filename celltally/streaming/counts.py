@@ -1,7 +1,8 @@
 """Streams that keep counts current, taking back what later rows replace.
 
-Their state has one row per fragment or report, in hash buckets by sample. A batch reads and rewrites
-only the buckets of the samples that it holds, so its cost does not grow with the number of batches.
+Their state has a row per fragment or report, in hash buckets by sample. A batch appends only its own
+changes, as deltas that are compacted now and then, so what it writes does not grow with the stream. It scans
+the state of just the samples that it holds, and shuffles only the rows that it may change.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.core import storage
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive
+from celltally.core.joins import prefilter
 from celltally.core.scratch import checkpoint
 from celltally.functions.text import sample_of_file
 from celltally.operators.assignment import Counter, OverlapCounter
 from celltally.operators.fragments import FRAGMENT, MAY_BE_PRIMARY, describe_fragments, placed_record
 from celltally.operators.measures import MEASURE_KEY
-from celltally.sinks.table import DEFAULT_BUCKETS, StoredTable
+from celltally.sinks.table import DEFAULT_BUCKETS, Fold, StoredTable
 from celltally.sources.reports import current_reports, report_entries
 from celltally.sources.sam import read_sam
 from celltally.streaming.batches import Deliveries
@@ -24,6 +26,16 @@ from celltally.streaming.batches import Deliveries
 COUNTS = "counts"
 TOTALS = "totals"
 
+ADD_COUNTS = Fold(["sample_name", "gene"], {"tally": "sum(tally)"}, "tally != 0")
+EARLIEST_RECORDS = Fold(FRAGMENT, {"first1": "min(first1)", "first2": "min(first2)"})
+ADD_TOTALS = Fold(MEASURE_KEY, {"tally": "sum(tally)", "mentions": "sum(mentions)"}, "mentions != 0 OR tally != 0")
+LATEST_UPLOAD = Fold(["file_name"], {"upload": "max(upload)"})
+
+
+def _held(state: StoredTable, arrived: DataFrame, bucket_keys: list[str], fold: Fold) -> DataFrame:
+    """The folded state of at least the keys that have `arrived`."""
+    return fold(prefilter(state.related(arrived, bucket_keys), arrived, f"xxhash64({', '.join(fold.keys)})"))
+
 
 def count_arriving_alignments(
     spark: SparkSession,
@@ -42,16 +54,10 @@ def count_arriving_alignments(
     state = StoredTable(spark, storage.join(output, "fragments"), buckets)
     index = counter.index(exons)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["sample_name", "gene"], tally="sum(tally)").where("tally != 0")
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return summarize(rows, FRAGMENT, first1="min(first1)", first2="min(first2)")
-
     def process(lines: DataFrame, label: str) -> None:
         records = derive(read_sam(lines).where(MAY_BE_PRIMARY), first1=placed_record(1), first2=placed_record(2))
-        arrived = checkpoint(earliest(records))
-        held = state.related(arrived, ["sample_name"]).withColumnsRenamed({"first1": "held1", "first2": "held2"})
+        arrived = checkpoint(EARLIEST_RECORDS(records))
+        held = _held(state, arrived, ["sample_name"], EARLIEST_RECORDS).toDF(*FRAGMENT, "held1", "held2")
         both = arrived.join(held, FRAGMENT, "left").selectExpr(
             *FRAGMENT,
             """stack(2, -1L, held1.record, held2.record, 1L, least(held1, first1).record, least(held2, first2).record)
@@ -61,8 +67,8 @@ def count_arriving_alignments(
         fragments = derive(both, read_id="concat(tally, ':', read_id)")
         changes = counter.assign(describe_fragments(fragments).where("is_unique"), index).where("gene IS NOT NULL")
         # In this order a replayed batch either finds the counts done or the state not yet changed.
-        counts.merge(add_up(changes), ["sample_name"], add_up, label)
-        state.merge(arrived, ["sample_name"], earliest, label)
+        counts.accumulate(checkpoint(ADD_COUNTS(changes)), ["sample_name"], ADD_COUNTS, label)
+        state.accumulate(arrived, ["sample_name"], EARLIEST_RECORDS, label)
 
     return sam.each_batch_of_lines(spark, output, process)
 
@@ -78,19 +84,16 @@ def merge_arriving_reports(
     totals = StoredTable(spark, storage.join(output, TOTALS), buckets)
     state, by_sample = StoredTable(spark, storage.join(output, "reports"), buckets), [sample_of_file("file_name")]
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = summarize(rows, MEASURE_KEY, tally="sum(tally)", mentions="sum(mentions)")
-        return sums.where("mentions != 0 OR tally != 0")
-
     def process(batch: DataFrame, label: str) -> None:
-        uploads, upload = checkpoint(current_reports(batch)), "struct(written_at, report_id, report_text)"
-        held = state.related(uploads, by_sample).selectExpr("file_name", f"{upload} AS held")
-        rivals = uploads.selectExpr("file_name", f"{upload} AS offered").join(held, "file_name", "left")
+        upload = "struct(written_at, report_id, report_text) AS upload"
+        uploads = checkpoint(current_reports(batch).selectExpr("file_name", upload))
+        held = _held(state, uploads, by_sample, LATEST_UPLOAD).toDF("file_name", "held")
+        rivals = uploads.toDF("file_name", "offered").join(held, "file_name", "left")
         swapped = rivals.where("held IS NULL OR offered > held").selectExpr(
             "file_name", "stack(2, -1L, held.report_text, 1L, offered.report_text) AS (mentions, report_text)"
         )
         changes = derive(report_entries(swapped).where("tally IS NOT NULL"), tally="mentions * tally")
-        totals.merge(add_up(changes), ["sample_name"], add_up, label)
-        state.merge(uploads, by_sample, current_reports, label)
+        totals.accumulate(checkpoint(ADD_TOTALS(changes)), ["sample_name"], ADD_TOTALS, label)
+        state.accumulate(uploads, by_sample, LATEST_UPLOAD, label)
 
     return reports.each_batch_of_reports(spark, output, process)

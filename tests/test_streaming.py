@@ -1,5 +1,6 @@
 """Streams give the batch jobs' results, however they are cut up and even if a batch is replayed."""
 
+import hashlib
 import zlib
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from celltally.queries.ingest import READ_COLUMNS
 from celltally.queries.study import Study
-from celltally.sinks.table import StoredTable
+from celltally.sinks import table as tables
+from celltally.sinks.table import DELTAS_PER_LEVEL, Fold, StoredTable
 from celltally.streaming import counts, reads
 from celltally.streaming.batches import Deliveries
 from tests.helpers import assert_same_rows, chunk_files, rejected_files, rows_of, session_settings, unusable_files
@@ -125,5 +127,35 @@ def test_a_batch_reads_only_the_state_of_its_own_samples(spark, tmp_path, monkey
         else:
             counts.merge_arriving_reports(*places).awaitTermination()
     kept = StoredTable(spark, str(tmp_path / "out" / state))
-    assert len(read) == 2 * batches and max(read) == 1
+    assert len(read) == batches and max(read) == 1
     assert len(kept.version().folders) > 5 and kept.read().count() == 10
+
+
+def test_the_bytes_that_a_batch_writes_stay_flat_over_50_batches_of_one_sample(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for batch in range(50):
+        ids = (hashlib.md5(f"{batch} {read}".encode()).hexdigest() for read in range(300))
+        lines = [alignment_of("s", 300 * batch + at) for at in range(300)]
+        rows = [line | {"line_text": name + line["line_text"]} for name, line in zip(ids, lines)]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "in" / f"{batch}.parquet")
+    exons = spark.sql("SELECT 'c' AS contig, 1L AS start_pos, 99L AS end_pos, '+' AS strand, 'G' AS gene")
+    deliveries = Deliveries(str(tmp_path / "in"), files_per_batch=1)
+    counts.count_arriving_alignments(spark, deliveries, str(tmp_path / "out"), exons).awaitTermination()
+
+    versions = sorted((tmp_path / "out" / "fragments").glob("v*"))
+    written = [sum(path.stat().st_size for path in folder.rglob("*.parquet")) for folder in versions]
+    limits = [DELTAS_PER_LEVEL if number % DELTAS_PER_LEVEL == 0 else 1.1 for number in range(1, 51)]
+    assert all(size <= limit * written[0] for size, limit in zip(written, limits, strict=True))
+    assert len(StoredTable(spark, str(tmp_path / "out" / "fragments")).version().folders) == 6 + 2
+    assert StoredTable(spark, str(tmp_path / "out" / counts.COUNTS)).read().collect() == [("s", "G", 15_000)]
+
+
+def test_deltas_compact_level_by_level_and_cancel_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "DELTAS_PER_LEVEL", 2)
+    table, fold = StoredTable(spark, str(tmp_path), buckets=1), Fold(["key"], {"total": "sum(total)"}, "total != 0")
+    changes = [(1, 5), (2, 1), (1, -5), (2, -1), (3, 7)]
+    wanted = [([0], [(1, 5)]), ([1], [(1, 5), (2, 1)]), ([0, 1], [(2, 1)]), ([], []), ([0], [(3, 7)])]
+    for number, ((key, total), state) in enumerate(zip(changes, wanted)):
+        for _ in range(2):
+            table.accumulate(spark.sql(f"SELECT {key} AS key, {total}L AS total"), ["key"], fold, f"change {number}")
+        assert (sorted(table.version().levels.values()), sorted(table.read().collect())) == state
