@@ -3,7 +3,8 @@
 Cells are sorted along a space-filling order of a reduced space and cut into lists of equal size, so
 the lists grow in number with the cells. A cell is compared exactly with its list and with all the
 neighbours that the list's cells have so far. Every sweep draws a new order, and sweeps go on until
-hardly any cell's neighbours improve. A sweep's work is in proportion to the cells.
+hardly any cell's neighbours improve and a sample of cells, which is compared with all, shows the wanted
+recall. A sweep's work is in proportion to the cells.
 """
 
 from __future__ import annotations
@@ -19,20 +20,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from celltally.core.frames import derive_once, summarize, union_all
+from celltally.core.frames import derive, derive_once, summarize, union_all
 from celltally.core.joins import join_skewed
 from celltally.core.ordering import with_position
-from celltally.core.scratch import checkpoint, checkpoint_and_measure
+from celltally.core.scratch import checkpoint, checkpoint_and_measure, measure
 from celltally.functions.matrices import arrow_call
 from celltally.operators.cells.components import estimates
-from celltally.operators.cells.profiles import Block, Profiles, blocks_of
+from celltally.operators.cells.profiles import PREFERRED_MODEL_VALUES, Block, Profiles, blocks_of
 
 CELLS_PER_LIST = 256
 REDUCED_AXES = 16
 REDUCING_PASSES = 3
 ORDER_BITS = 62
 
+# Recall is measured on so many cells. A link is good if it is within `TOLERANCE` of its cell's last true neighbour.
+PROBE_CELLS = 1024
+TOLERANCE = 0.01
+
+# The search is given up after so many sweeps in a row that raise the recall no further.
+PATIENCE = 25
+
 GRAPH_SCHEMA = "sample_name string, neighbours array<string>, similarities array<double>, improved long, compared long"
 
 
@@ -118,21 +127,56 @@ def sweeps(profiles: Profiles, count: int, margin: float, list_size: int = CELLS
         yield Sweep(graph, **totals)
 
 
+def _true_bars(profiles: Profiles, count: int) -> DataFrame:
+    """The exact similarity, as `bar`, of each probe cell to its last true neighbour. Fewer probe if genes are many."""
+    size = min(PROBE_CELLS, PREFERRED_MODEL_VALUES // profiles.gene_count)
+    names, probes = profiles.first(size, "xxhash64(sample_name)", "sample_name")
+    probes /= np.linalg.norm(probes, axis=0)
+
+    def closest(block: Block) -> dict:
+        cosines = block.times(probes) / np.linalg.norm(block.levels, axis=1, keepdims=True)
+        highest = np.sort(cosines, axis=0)[-count - 1 :]
+        return {"sample_name": names * len(highest), "bar": highest.ravel()}
+
+    rank = "row_number() OVER (PARTITION BY sample_name ORDER BY bar DESC)"
+    ranked = derive(profiles.transform("sample_name string, bar double", closest), rank=rank)
+    return checkpoint(ranked.where(f"rank = {count + 1}"))
+
+
+def _sure_recall(graph: DataFrame, bars: DataFrame) -> float:
+    """The share of good links among the probe cells, less two standard errors."""
+    share = f"size(filter(similarities, one -> one >= bar - {TOLERANCE})) / size(similarities)"
+    probed = derive(graph.join(F.broadcast(bars), "sample_name"), share=share)
+    return measure(probed, recall="avg(share) - 2 * sqrt(var_pop(share) / count(*))")["recall"]
+
+
 def nearest_cells(
-    profiles: Profiles, count: int = 10, unsettled: float = 0.05, margin: float = 0.005, list_size: int = CELLS_PER_LIST
+    profiles: Profiles,
+    count: int = 10,
+    unsettled: float = 0.05,
+    margin: float = 0.005,
+    list_size: int = CELLS_PER_LIST,
+    recall: float = 0.9,
 ) -> DataFrame:
     """Each cell's `count` neighbours as (sample_name, neighbour_no, neighbour, similarity), by exact cosine.
 
-    The search ends with the first sweep that outdoes at most the share `unsettled` of all links by more than `margin`.
+    The search ends with the first sweep that outdoes at most the share `unsettled` of all links by more than
+    `margin`, and after which the share of good links is measured to be at least `recall`. It is an error
+    if that share stops rising earlier.
     """
     count = min(count, profiles.cell_count - 1)
     if count < 1:
         return profiles.cells.selectExpr(
             "sample_name", "0 AS neighbour_no", "'' AS neighbour", "0D AS similarity"
         ).limit(0)
+    bars, reached = _true_bars(profiles, count), []
     for sweep in sweeps(profiles, count, margin, list_size):
         if sweep.improved <= unsettled * count * profiles.cell_count:
-            break
+            reached.append(_sure_recall(sweep.graph, bars))
+            if reached[-1] >= recall:
+                break
+            if len(reached) - np.argmax(reached) > PATIENCE:
+                raise ArithmeticError(f"the neighbours' recall stays at {max(reached):.3f}; use longer lists")
     links = sweep.graph.selectExpr("sample_name", "similarities", "posexplode(neighbours) AS (place, neighbour)")
     return links.selectExpr(
         "sample_name", "place + 1 AS neighbour_no", "neighbour", "similarities[place] AS similarity"
