@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally.core import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FEW_PARTITIONS = 8
 
 _choosing_folder = threading.Lock()
 _stored_in_scope: ContextVar[list[str]] = ContextVar("stored_in_scope")
+_checkpoints_are_tables: ContextVar[bool] = ContextVar("checkpoints_are_tables", default=False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if folder is None and not context.master.startswith("local"):
+            if folder is None and context.master.partition("[")[0] != "local":
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="celltally-"))
     return context.getCheckpointDir()
@@ -43,6 +45,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several readers that each need most columns."""
+    if _checkpoints_are_tables.get():
+        return store(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -88,3 +92,25 @@ def temporary_tables() -> Iterator[None]:
         _stored_in_scope.reset(outer_scope)
         for system, path in map(storage.resolve, made_here):
             system.delete_dir(path)
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each step's shuffle files are freed as soon as it has run."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[None]:
+    """Free all intermediate data of the block once it ends. Its checkpoints are stored tables, so they go too."""
+    outer_scope = _checkpoints_are_tables.set(True)
+    try:
+        with freed_shuffles(spark), temporary_tables():
+            yield
+    finally:
+        _checkpoints_are_tables.reset(outer_scope)

@@ -60,6 +60,12 @@ def base_name(location: str) -> str:
     return posixpath.basename(location.rstrip("/"))
 
 
+def canonical(location: str) -> str:
+    """One spelling for all that name a place on the same file system."""
+    system, path = resolve(location)
+    return f"{system.type_name}:{path.rstrip('/')}"
+
+
 def is_same(location: str, other: str) -> bool:
     """Whether two spellings name one place."""
     (system, path), (other_system, other_path) = resolve(location), resolve(other)

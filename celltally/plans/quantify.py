@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import concurrently, union_all
+from celltally.core import storage
+from celltally.core.frames import concurrently
 from celltally.core.receipts import Run
 from celltally.core.scratch import checkpoint
-from celltally.operators.alignment.mates import Mates
 from celltally.operators.assignment import assign
 from celltally.operators.fragments import primary_fragments
 from celltally.operators.mapping import mapping_metrics
 from celltally.operators.measures import union_measures
-from celltally.operators.quantification import Analysis, counter_measures, quantify
+from celltally.operators.quantification import Analysis, counter_measures
 from celltally.operators.recipes import Recipe
 from celltally.plans.organism import Annotation, Organism, StoredIndex
+from celltally.plans.waves import SAMPLES_PER_WAVE, Ledger, Quantifier
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import matrix_stretches, write_stretches
 from celltally.sinks.table import REJECTED, write_table
-from celltally.sources import chunks, sam
-from celltally.sources.interval_list import read_interval_list
-from celltally.sources.lines import read_lines, rejected_lines
+from celltally.sources import sam
+from celltally.sources.lines import check_location, read_lines, rejected_lines
+
+WAVES = "waves"
 
 
 def publish_measures(measures: DataFrame, run: Run) -> DataFrame:
@@ -31,25 +33,6 @@ def publish_measures(measures: DataFrame, run: Run) -> DataFrame:
     return measures
 
 
-def _load_mates(lines: DataFrame, run: Run, recipe: Recipe | None) -> Mates:
-    """Check chunk `lines`, set the rejects aside in the run's folder, and store the mates, cleaned by any `recipe`."""
-    checked = chunks.CheckedChunks.of(lines).stored()
-    return concurrently(
-        lines.sparkSession,
-        lambda: Mates.of(recipe.clean(checked.reads()) if recipe else checked.reads()),
-        lambda: write_table(checked.rejected(), run, REJECTED),
-    )[0]
-
-
-def _ribosomal_intervals(exons: DataFrame, analysis: Analysis) -> DataFrame | None:
-    parts = []
-    if analysis.ribosomal_type:
-        parts.append(exons.where(exons["gene_type"] == analysis.ribosomal_type))
-    if analysis.ribosomal_intervals:
-        parts.append(read_interval_list(read_lines(exons.sparkSession, analysis.ribosomal_intervals)))
-    return union_all(parts) if parts else None
-
-
 def quantify_chunks(
     spark: SparkSession,
     source: str,
@@ -58,23 +41,26 @@ def quantify_chunks(
     analysis: Analysis = Analysis(),
     mode: Mode | str = Mode.ERROR,
     recipe: Recipe | None = None,
+    samples_per_wave: int = SAMPLES_PER_WAVE,
 ) -> DataFrame:
     """Align and count the chunks at `source` with the built-in methods, and return the measures.
 
     With a `recipe` the reads are cleaned on the way, and no cleaned chunks are written. `output`
     gets both CSV files and the table `rejected`. A missing or empty folder is an error.
+
+    Samples are taken in waves, and a resumed run aligns none of a finished wave again. The two-pass
+    aligner learns from all samples together, so it has a single wave.
     """
     organism.check()
-    lines = chunks.read_chunk_lines(spark, source)
+    check_location(source)
     settings = {"source": source, "organism": organism, "analysis": analysis, "recipe": recipe}
     (run,) = open_outputs([output], mode, job="quantify", **settings)
-    mates, targets, exons = concurrently(
-        spark,
-        lambda: _load_mates(lines, run, recipe),
-        lambda: organism.targets(spark, analysis.method),
-        lambda: organism.exons(spark),
-    )
-    return publish_measures(quantify(mates, targets, exons, analysis, _ribosomal_intervals(exons, analysis)), run)
+    ledger = Ledger(spark, storage.join(run.folder, WAVES, run.run_id))
+    quantifier = Quantifier(ledger, organism, analysis, recipe)
+    quantifier.add(source, source, None if analysis.method == "two-pass" else samples_per_wave)
+    rejected = ledger.read(REJECTED).drop("origin")
+    measures, _ = concurrently(spark, quantifier.measures, lambda: write_table(rejected, run, REJECTED))
+    return publish_measures(measures, run)
 
 
 def count_alignments(
