@@ -23,6 +23,9 @@ GZIP_LEVEL = 1
 BEFORE_ALL_LINES = -(1 << 63)
 LEFTOVERS_SHOWN = 5
 
+# Whether `Run.publish` takes a file's name.
+WRITABLE_NAME = r"(file_name RLIKE r'\A[^._/][^/]*\z')"
+
 
 class Mode(StrEnum):
     """What a job does about output that is already there.

@@ -25,7 +25,7 @@ def check_sam_lines(lines: DataFrame) -> DataFrame:
     return derive(typed, reason=reason)
 
 
-def valid_records(checked: DataFrame) -> DataFrame:
+def valid_records(checked: DataFrame, *extra_columns: str) -> DataFrame:
     """The usable records. `nh` is the mate's number of placements; unmapped ones have no place."""
     mapped = f"NOT {has_flag(UNMAPPED)}"
     tagged = rf"nullif(regexp_extract(get(fields, 11), r'(?:\A|\t)NH:i:({NUMBER})(?:\t|\z)', 1), '')"
@@ -42,6 +42,7 @@ def valid_records(checked: DataFrame) -> DataFrame:
         f"if({mapped}, get(fields, 5), NULL) AS cigar",
         f"coalesce(bigint({tagged}), if({mapped}, 1L, 0L)) AS nh",
         "if(get(fields, 9) = '*', 0, length(get(fields, 9))) AS read_len",
+        *extra_columns,
     )
 
 
