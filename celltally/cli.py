@@ -8,6 +8,7 @@ import shlex
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,23 @@ from celltally.operators.programs import ScriptRecipe
 from celltally.operators.quantification import ALIGNERS, COUNTERS, Analysis
 from celltally.operators.recipes import AdapterRecipe, ComplexityRecipe, Recipe
 from celltally.operators.rna_metrics import SPECIFICITIES
-from celltally.plans import align, clean, download, external, full_run, index, merge, quantify, split
+from celltally.operators.variants import CallerSettings
+from celltally.plans import (
+    align,
+    clean,
+    download,
+    duplicates,
+    external,
+    full_run,
+    index,
+    merge,
+    quantify,
+    split,
+    study,
+    variants,
+)
 from celltally.plans.organism import Annotation, Organism, StoredIndex
+from celltally.plans.waves import SAMPLES_PER_WAVE
 from celltally.queries import alignments, cells, cleaning, genome, ingest, matrix, reports
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.table import write_table
@@ -78,7 +94,6 @@ RECIPE = _all_of(
     *(_option(f"--{name.replace('_', '-')}", text, type=int) for name, text in THRESHOLDS.items()),
 )
 COUNTING = _all_of(
-    ANNOTATION,
     _option("--counter", "how to assign fragments to genes", type=str.lower, choices=COUNTERS, default="overlap"),
     _option("--strandedness", "the strand that mate 1 is expected on", choices=STRANDEDNESS),
     _option("--min-mapq", "the lowest mapping quality to count", type=int),
@@ -86,15 +101,20 @@ COUNTING = _all_of(
     _option("--set-mode", "for the set counter", choices=SET_MODES, default="union"),
     _option("--no-zeros", "leave genes without fragments empty", dest="zeros", action="store_false"),
 )
-ALIGNING = _all_of(
-    _option("--index", "folder that the index command made, in place of the organism's files"),
-    GENOME,
-    TRANSCRIPTS,
-    _option("--aligner", "how to place reads", type=str.lower, choices=ALIGNERS, default="genome"),
+INDEX = _option("--index", "folder that the index command made, in place of the organism's files")
+ALIGNER = _option("--aligner", "how to place reads", type=str.lower, choices=ALIGNERS, default="genome")
+ALIGNER_LIMITS = _all_of(
     _option("--max-mismatches", "per mate", type=int, default=AlignerSettings.max_mismatches),
     _option("--max-loci", "the most placements of a mapped mate", type=int, default=AlignerSettings.max_loci),
     _option("--max-intron", "the longest new intron", type=int, default=AlignerSettings.max_intron),
 )
+ALIGNING = _all_of(INDEX, GENOME, TRANSCRIPTS, ALIGNER, ALIGNER_LIMITS)
+WAVES = _option("--samples-per-wave", "how many to align and commit at a time", type=int, default=SAMPLES_PER_WAVE)
+CALLING = _all_of(
+    _option("--min-quality", "of a base that shows a substitution", type=int, default=CallerSettings.min_quality),
+    _option("--min-support", "the fragments that must show a variant", type=int, default=CallerSettings.min_support),
+    _option("--min-percent", "their least share of those at its place", type=int, default=CallerSettings.min_percent),
+)
 RNA_METRICS = _all_of(
     _option("--rna-metrics", "also count bases by region and reads by strand", action="store_true"),
     _option("--ribosomal-type", "the gene_type whose exons are ribosomal, such as rRNA"),
@@ -148,11 +168,14 @@ def _organism(args: Namespace) -> Organism | StoredIndex:
     return Organism(args.genome, _annotation(args) if "annotation" in args else None, args.transcripts)
 
 
-def _analysis(args: Namespace) -> Analysis:
-    def given(kind: type) -> dict[str, object]:
-        return {name: value for name, value in vars(args).items() if name in inspect.signature(kind).parameters}
+def _settings(kind: type, args: Namespace, **more: object) -> Any:
+    """The dataclass `kind`, filled with the options that have the names of its fields."""
+    fields = inspect.signature(kind).parameters
+    return kind(**{name: value for name, value in vars(args).items() if name in fields}, **more)
 
-    return Analysis(**given(Analysis), alignment=AlignerSettings(**given(AlignerSettings)))
+
+def _analysis(args: Namespace) -> Analysis:
+    return _settings(Analysis, args, alignment=_settings(AlignerSettings, args))
 
 
 def named_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -199,7 +222,25 @@ def _align(spark: SparkSession, args: Namespace) -> None:
 def _quantify(spark: SparkSession, args: Namespace) -> None:
     """Align and count chunks with the built-in methods; given --adapters or --script, clean them first."""
     recipe = recipe_of(spark, args) if args.adapters or args.script else None
-    quantify.quantify_chunks(spark, args.input, args.output, _organism(args), _analysis(args), args.mode, recipe)
+    steps = _organism(args), _analysis(args)
+    quantify.quantify_chunks(spark, args.input, args.output, *steps, args.mode, recipe, args.samples_per_wave)
+
+
+def _study(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of chunks to a stored study, and bring its two reports up to date."""
+    places = args.input, StoredIndex(args.index), args.study, args.output
+    study.analyse_study(spark, *places, args.samples_per_wave, _analysis(args), args.origin, args.mode)
+
+
+def _variants(spark: SparkSession, args: Namespace) -> None:
+    """Align chunks and write each sample's substitutions, insertions and deletions as a VCF file."""
+    settings = _settings(CallerSettings, args), _settings(AlignerSettings, args)
+    variants.find_variants(spark, args.input, args.output, _organism(args), *settings, args.mode)
+
+
+def _duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Copy SAM files with the amplification copies of each molecule flagged."""
+    duplicates.mark_duplicates(spark, args.input, args.output, args.mode)
 
 
 def _tools(spark: SparkSession, args: Namespace) -> None:
@@ -268,10 +309,20 @@ COMMANDS: dict[str, tuple[Handler, *tuple[Options, ...]]] = {
     "clean": (_clean, INPUT, CHUNK_LIST, REPORT, RECIPE),
     "export": (_export, INPUT, CHUNK_LIST),
     "align": (_align, INPUT, ALIGNING),
-    "quantify": (_quantify, INPUT, RECIPE, ALIGNING, COUNTING, RNA_METRICS),
+    "quantify": (_quantify, INPUT, RECIPE, ALIGNING, ANNOTATION, COUNTING, RNA_METRICS, WAVES),
+    "study": (
+        _study,
+        _option("--study", "folder that keeps the study between deliveries", required=True),
+        _option("--index", "folder that the index command made", required=True),
+        _option("--origin", "what tells this delivery's chunks from others of the same names; by default --input"),
+        *(INPUT, ALIGNER, ALIGNER_LIMITS, COUNTING, RNA_METRICS, WAVES),
+        lambda parser: parser.set_defaults(aligner="local"),
+    ),
+    "variants": (_variants, INPUT, INDEX, GENOME, TRANSCRIPTS, ALIGNER_LIMITS, CALLING),
+    "duplicates": (_duplicates, INPUT),
     "tools": (_tools, INPUT, TOOLS),
-    "count": (_count, INPUT, COUNTING),
-    "run": (_run, SAMPLES, INPUT, CHUNK_BYTES, RECIPE, ALIGNING, COUNTING, RNA_METRICS),
+    "count": (_count, INPUT, ANNOTATION, COUNTING),
+    "run": (_run, SAMPLES, INPUT, CHUNK_BYTES, RECIPE, ALIGNING, ANNOTATION, COUNTING, RNA_METRICS),
     "merge-reports": (_merge_reports, INPUT),
     "merge-matrices": (_merge_matrices, _option("matrices", "the runs' samples_expression.csv files", nargs="+")),
     "index": (_index, GENOME, ANNOTATION, TRANSCRIPTS),

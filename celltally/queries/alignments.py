@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently
 from celltally.core.scratch import checkpoint
-from celltally.operators import abundance, assembly, assignment, concordance, depth, gene_groups, mapping, rna_metrics
+from celltally.operators import (
+    abundance,
+    assembly,
+    assignment,
+    concordance,
+    depth,
+    gene_groups,
+    mapping,
+    rna_metrics,
+    splice_states,
+)
 from celltally.operators.fragments import mark_primary
+from celltally.plans.duplicates import mark_duplicates
 from celltally.queries.study import Study
 from celltally.sinks.table import StoredTable
 from celltally.sources.lines import rejected_lines
@@ -167,3 +178,15 @@ def assemble_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """The known and new transcripts that the alignments support, with their abundance."""
     study = Study(spark, folder)
     return assembly.assemble_transcripts(study.fragments(), study.transcripts())
+
+
+def mark_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the SAM files again with each molecule's copies flagged; one row per record."""
+    study = Study(spark, folder)
+    return mark_duplicates(spark, study.location("sam_lines"), study.new_output("marked"))
+
+
+def count_splice_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's spliced, unspliced and ambiguous fragments per gene."""
+    study = Study(spark, folder)
+    return splice_states.count_splice_states(study.fragments(), study.transcripts())

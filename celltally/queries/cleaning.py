@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently, derive
-from celltally.operators import cleaning, read_stats
+from celltally.operators import adapter_discovery, cleaning, read_stats
+from celltally.operators.alignment.mates import Mates
+from celltally.operators.alignment.seeds import SeedIndex
 from celltally.operators.recipes import ComplexityRecipe, Recipe, compare_recipes
 from celltally.plans.clean import clean_chunks
 from celltally.queries.ingest import READ_COLUMNS
@@ -86,6 +88,13 @@ def detect_adapter(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.detect_adapter(reads, recipe.candidates)
 
 
+def discover_adapters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's adapters, assembled from what its reads run into where they leave the genome."""
+    study = Study(spark, folder)
+    mates, genome = concurrently(spark, lambda: Mates.of(study.reads()), study.genome)
+    return adapter_discovery.discover_adapters(mates, SeedIndex.of(genome))
+
+
 def trim_adapter_3p(spark: SparkSession, folder: str) -> DataFrame:
     """Each mate, cut before its sample's detected adapter."""
     study = Study(spark, folder)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.core.frames import concurrently
+from celltally.core.frames import concurrently, derive, union_all
 from celltally.operators import annotation
 from celltally.operators.alignment.mates import Mates, compare_placements
 from celltally.operators.quantification import Analysis, Targets, align, place
 from celltally.operators.sequences import transcript_sequences
 from celltally.plans.align import align_chunks
 from celltally.plans.index import build_index, index_inventory, write_seed_table
-from celltally.queries.study import Study
+from celltally.plans.variants import find_variants
+from celltally.queries.study import CHUNK_TABLES, Study
 from celltally.sources import fasta
 
 HIT_COLUMNS = ("file_name", "line_no", "mate", "hit", "contig", "pos", "strand", "cigar", "mismatches", "nh", "mapq")
@@ -68,8 +71,8 @@ def _aligner_inputs(study: Study, method: str) -> list:
     )
 
 
-def _align(study: Study, method: str, *details: str) -> DataFrame:
-    return align(*_aligner_inputs(study, method), Analysis(method)).select(*HIT_COLUMNS, *details)
+def _align(study: Study, method: str) -> DataFrame:
+    return align(*_aligner_inputs(study, method), Analysis(method)).select(*HIT_COLUMNS)
 
 
 def align_genome(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +91,16 @@ def align_transcriptome(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_with_indels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each mate's best local alignments with their `score`; ties go to those that face its partner."""
-    return _align(Study(spark, folder), "local", "score")
+    """The best local alignments of the mates in both chunk tables; ties go to those that face the partner's."""
+    study = Study(spark, folder)
+
+    def mates() -> Mates:
+        reads = concurrently(spark, *(partial(study.reads, table) for table in CHUNK_TABLES))
+        named = (derive(rows, source_table=f"'{table}'") for rows, table in zip(reads, CHUNK_TABLES))
+        return Mates.of(union_all(named), source_table="source_table")
+
+    inputs = concurrently(spark, mates, lambda: study.organism().targets(spark, "local"))
+    return align(*inputs, Analysis("local")).select("source_table", *HIT_COLUMNS, "score")
 
 
 def align_to_sam_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +109,12 @@ def align_to_sam_job(spark: SparkSession, folder: str) -> DataFrame:
     return align_chunks(spark, study.location("chunk_lines"), study.new_output("alignments"), study.organism())
 
 
+def call_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write how each donor's sample differs from the genome as a VCF file; one row per variant."""
+    study = Study(spark, folder)
+    return find_variants(spark, study.location("donor_chunk_lines"), study.new_output("variants"), study.organism())
+
+
 def compare_aligners(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, where the genome and the transcriptome aligner agree."""
     mates, genome = _aligner_inputs(Study(spark, folder), "genome")

@@ -13,7 +13,8 @@ from celltally.operators.quantification import Analysis
 from celltally.plans.full_run import fastq_to_matrix
 from celltally.plans.index import build_index
 from celltally.plans.quantify import count_alignments, quantify_chunks
-from celltally.queries.study import Study
+from celltally.plans.study import analyse_study
+from celltally.queries.study import CHUNK_TABLES, Study
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import write_reports
 
@@ -57,6 +58,16 @@ def analyse_from_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return quantify_chunks(spark, *places, index, analysis, recipe=recipe)
 
 
+def analyse_study_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow a stored study by one delivery for each chunk table, with the local aligner and one stored index."""
+    study = Study(spark, folder)
+    index = build_index(spark, study.organism(), study.new_output("index"))
+    places = study.new_output("study"), study.new_output("results")
+    for table in CHUNK_TABLES:
+        measures = analyse_study(spark, study.location(table), index, *places)
+    return measures
+
+
 def count_alignments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count the alignments that were made elsewhere."""
     study = Study(spark, folder)

@@ -24,15 +24,18 @@ from celltally.sources.refflat import read_refflat
 from celltally.sources.reports import read_reports
 from celltally.sources.sam import read_sam
 
+# In order of delivery. The second holds the reads of donors whose genomes differ from the study's.
+CHUNK_TABLES = ("chunk_lines", "donor_chunk_lines")
+
 
 @dataclass(frozen=True)
 class Study:
     """A folder of Parquet tables, each named `<table>.parquet`. An analysis needs only those it reads.
 
-    The tables accession_lines, manifest_lines, fastq_lines, chunk_lines, sam_lines, fasta_lines,
-    gtf_lines and refflat_lines hold text files line by line. fasta_lines has the files genome.fa,
-    adapters.fa and candidates.fa. The others are archive_files, tool_reports, chunk_counts and
-    cell_labels.
+    The tables accession_lines, manifest_lines, fastq_lines, chunk_lines, donor_chunk_lines, sam_lines,
+    fasta_lines, gtf_lines and refflat_lines hold text files line by line. fasta_lines has the files
+    genome.fa, adapters.fa and candidates.fa. The others are archive_files, tool_reports, chunk_counts
+    and cell_labels.
     """
 
     spark: SparkSession
@@ -58,9 +61,9 @@ class Study:
         """The sample manifest, checked against the FASTQ files."""
         return read_manifest(self.lines("manifest_lines"), list_files(self.spark, self.location("fastq_lines")))
 
-    def reads(self) -> DataFrame:
-        """The chunks' valid fragments."""
-        return read_chunks(self.lines("chunk_lines"))
+    def reads(self, table: str = "chunk_lines") -> DataFrame:
+        """The valid fragments in one of the `CHUNK_TABLES`."""
+        return read_chunks(self.lines(table))
 
     def adapter_recipe(self) -> AdapterRecipe:
         """The default cleaning recipe, with the study's adapters."""

@@ -31,6 +31,7 @@ SCHEMAS = {
     "fasta_lines": FILE_LINES,
     "gtf_lines": LINES,
     "refflat_lines": LINES,
+    "donor_chunk_lines": FILE_LINES,
 }
 START = datetime(2024, 3, 4, tzinfo=UTC)
 PREFIXES = ("GATCCTGTACAGGTTCAGA", "CTTAGCCTACAGGTTCAGAGT")
@@ -280,6 +281,21 @@ class OddStudy:
         ]
         yield "short_part0.fq.gz", 1, whole, START
 
+    def donor_chunk_lines(self):
+        """Overlapping pairs of a donor with five variants, under one file name that the other table has too."""
+        one = self.genome["chr1"]
+        changed = reverse_complement(one[950])
+        text = f"{one[100:170]}{one[174:260]}{one[400:460]}GAT{one[460:520]}{one[900:950]}{changed}{one[951:1150]}"
+        text += self.genome["chr2"][440:690] + self.genome["chr2"][694:760] + "TNT" + self.genome["chr2"][760:830]
+        for name, mates in (("q_part0.fq.gz", 2), ("donor_part0.fq.gz", 1)):
+            for line in range(40):
+                insert = text[self.random.randrange(len(text) - 40) :][: self.random.choice([30, 90, 130, 400])]
+                fields = []
+                for seq in (insert[:350], reverse_complement(insert)[:80])[:mates]:
+                    fields += ["@d", seq, "+", "".join(self.random.choices("I54", [6, 1, 1], k=len(seq)))]
+                yield name, 2 + 1000 * line, self.pad("\t".join(self.spoil(fields))) if line else "\t".join(fields)
+        yield "donor_part1.fq.gz.tmp", 1, "@r\tACGT\t+\tIIII"
+
     def sam_record(self, read, flag):
         _, contig, _, exons = MODELS[read % len(MODELS)] if self.sometimes(0.8) else self.random.choice(MODELS)
         pos = max(1, self.random.choice(self.random.choice(exons)) + self.random.choice([-40, -39, -19, 0, 1, 15]))

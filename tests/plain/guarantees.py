@@ -1,12 +1,20 @@
 """What the approximate and learned analyses guarantee. Functions are named after the analyses."""
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from functools import cache
+from os.path import commonprefix
 
 import numpy as np
+from pyspark.sql import SparkSession
 
-from tests.plain import counting, genome, measures
-from tests.plain.text import grouped, reverse_complement
+from celltally.queries import genome as aligners
+from tests.plain import cleaning, counting, genome, local, measures
+from tests.plain.text import Row, grouped, reverse_complement
+
+# So many mates are compared with their ideal alignments in a large genome, where each takes a second.
+JUDGED_MATES = 12
 
 
 def profiles(study):
@@ -157,39 +165,112 @@ def predict_damaged_cells(rows, study):
         assert measures.area_under_curve(*([row.risk for row in part] for part in tested)) >= simple - 0.03
 
 
-def aligned_bases(seq, hit):
-    """The read's bases under the CIGAR's matches. The CIGAR must account for the whole read."""
-    read, kept = reverse_complement(seq) if hit.strand == "-" else seq, ""
-    lengths = counting.operations(hit.cigar, "MIS")
-    assert sum(length for length, _ in lengths) == len(seq)
-    for length, operation in lengths:
-        kept, read = kept + read[: length * (operation == "M")], read[length:]
-    return kept
+@cache
+def local_hits(folder):
+    """The local aligner's rows, given which the analyses that build on them are exact."""
+    found = aligners.align_with_indels(SparkSession.active(), folder)
+    return [Row(**row) for row in found.toArrow().to_pylist()]
+
+
+def groups_of(seq, ideal):
+    """The groups of mates, in each of which nearly all must get their ideal alignment, that a sequence is in."""
+    best = ideal.placements(seq)
+    if best and cleaning.complexity(seq) >= 65:
+        yield from ["all"] + ["several"] * (len(best) > 1) + ["long"] * (len(seq) > 250)
+        for need in ("indels", "new_introns") if best[0].score < len(seq) - 3 else ():
+            if all(one.score < best[0].score for one in ideal.placements(seq, **{need: False})):
+                yield need
 
 
 def align_with_indels(rows, study):
-    """Every alignment is sound, and nearly all that the exhaustive aligner places uniquely are found too."""
+    """All alignments are sound, and nearly all ideal. Returns how many mates of each group were compared."""
     key = ("file_name", "line_no", "mate")
-    hits, mates, places = grouped(rows, *key), grouped(study.each_mate(), *key), {}
+    hits, places = grouped(rows, "source_table", *key), defaultdict(set)
+    mates = {
+        (one.source_table, one.file_name, one.line_no, at + 1): (mate.seq, one.mates[at - 1].seq * (len(one.mates) - 1))
+        for one in study.all_reads
+        for at, mate in enumerate(one.mates)
+    }
     assert hits.keys() == mates.keys()
     for mate, found in hits.items():
-        assert sorted(hit.hit for hit in found) == list(range(1, len(found) + 1))
-        places[mate] = set()
+        ordered = sorted(found, key=lambda hit: (hit.contig, hit.pos, hit.strand, hit.cigar))
+        assert [hit.hit for hit in ordered] == list(range(1, len(found) + 1))
         for hit in filter(lambda hit: hit.pos is not None, found):
-            covered = counting.with_geometry(hit.but(flag=0)).covered
-            under = "".join(study.genome[contig][position - 1] for contig, position in covered)
-            assert hit.pos >= 1 and hit.nh == len(found)
-            assert genome.mismatches(aligned_bases(mates[mate][0].seq, hit), under) == hit.mismatches
-            places[mate].update(covered)
+            assert re.fullmatch("S?M([IDN]M)*S?", re.sub("[1-9][0-9]*", "", hit.cigar))
+            assert hit.pos >= 1 and hit.nh == len(found) and hit.score >= local.MIN_SCORE
+            assert local.rescored(mates[mate][0], hit, study.genome, study.introns) == (hit.mismatches, hit.score)
+            places[mate].update(counting.with_geometry(hit.but(flag=0)).covered)
+
     unique = grouped([hit for hit in study.genome_hits if hit.nh == 1], *key)
+    strong = {
+        ("chunk_lines", *mate): hit
+        for mate, (hit,) in unique.items()
+        if local.rescored(mates["chunk_lines", *mate][0], hit, study.genome, study.introns)[1] >= local.MIN_SCORE
+    }
     agreeing = sum(
-        bool(places[mate] & set(counting.with_geometry(hit.but(flag=0)).covered)) for mate, (hit,) in unique.items()
+        bool(places[mate] & set(counting.with_geometry(hit.but(flag=0)).covered)) for mate, hit in strong.items()
     )
-    assert agreeing >= 0.98 * len(unique)
+    assert agreeing >= 0.98 * len(strong)
     whole = (*key, "contig", "pos", "strand", "cigar")
-    flawless = grouped([hit for (hit,) in unique.values() if not hit.mismatches], *whole)
+    flawless = grouped([hit for hit in strong.values() if not hit.mismatches], *whole)
     assert len(flawless.keys() & grouped(rows, *whole)) >= 0.98 * len(flawless)
-    assert sum(map(bool, places.values())) >= sum(hit.hit == 1 and hit.pos is not None for hit in study.genome_hits)
+
+    ideal, judged, right = local.IdealAligner(study.genome, study.introns), Counter(), Counter()
+    for mate in sorted(mates)[:: len(mates) // JUDGED_MATES + 1 if ideal.is_large else 1]:
+        hit, chosen = hits[mate][0], ideal.chosen(*mates[mate])
+        judged.update(groups := list(groups_of(mates[mate][0], ideal)))
+        if hit.nh == min(len(chosen), 11) and (hit.pos is None or hit.score >= 0.95 * chosen[0].score):
+            right.update(groups)
+    assert all(right[group] >= 95 * count // 100 for group, count in judged.items()), (right, judged)
+    return judged
+
+
+def analyse_study_job(rows, study):
+    reads, hits = grouped(study.all_reads, "source_table", "file_name", "line_no"), []
+    for hit in local_hits(study.folder):
+        (read,) = reads[hit.source_table, hit.file_name, hit.line_no]
+        named = hit.but(file_name=(hit.source_table, hit.file_name), sample_name=read.sample_name)
+        hits.append(named.but(read_len=len(read.mates[hit.mate - 1].seq), paired=len(read.mates) == 2))
+    assert Counter(map(repr, rows)) == Counter(map(repr, study.genome_measures(hits)))
+
+
+def call_variants_job(rows, study):
+    reads = grouped(study.all_reads, "source_table", "file_name", "line_no")
+    showing, covering = defaultdict(set), defaultdict(set)
+    for hit in local_hits(study.folder):
+        if hit.source_table == "donor_chunk_lines" and hit.nh == 1:
+            (read,), fragment = reads[hit.source_table, hit.file_name, hit.line_no], (hit.file_name, hit.line_no)
+            for variant in local.shown_variants(read.mates[hit.mate - 1], hit, study.genome[hit.contig]):
+                showing[read.sample_name, hit.contig, *variant].add(fragment)
+            for place in counting.with_geometry(hit.but(flag=0)).covered:
+                covering[read.sample_name, *place].add(fragment)
+    counted = [(*variant, len(own), len(own | covering[variant[:3]])) for variant, own in showing.items()]
+    wanted = [row for row in counted if row[-2] >= max(2, row[-1] / 5)]
+    assert sorted(tuple(vars(row).values()) for row in rows) == sorted(wanted)
+
+
+def discover_adapters(rows, study):
+    """An adapter begins with a word that follows several inserts, and with its library's clear leader if any."""
+    strands = [turn(text) for text in study.genome.values() for turn in (str, reverse_complement)]
+    words, pooled = genome.word_places(dict(enumerate(strands))), defaultdict(set)
+    libraries, endings = grouped(study.each_mate(), "sample_name", "mate"), defaultdict(lambda: defaultdict(set))
+    for library, mates in libraries.items():
+        for seq in {mate.seq for mate in mates}:
+            texts = (strands[name][start : start + len(seq)] for name, start in words.get(seq[:16], ()))
+            size = max((len(commonprefix([seq.partition("N")[0], text])) for text in texts), default=0)
+            if size >= 24 and re.fullmatch("[ACGT]{16}", word := seq[size : size + 16]):
+                endings[library][word].add(seq[size - 12 : size])
+                pooled[word].add(seq[size - 12 : size])
+    assert sorted((row.sample_name, row.mate) for row in rows) == sorted(libraries)
+    for row in rows:
+        seqs = [mate.seq for mate in libraries[row.sample_name, row.mate]]
+        ranked = sorted((len(own), word) for word, own in endings[row.sample_name, row.mate].items())
+        (second, _), (first, leader) = [(0, ""), (0, ""), *ranked][-2:]
+        assert first < max(5, 2 * second) or row.adapter.startswith(leader)
+        assert row.total_reads == len(seqs) and row.hits == sum((row.adapter or "-")[:16] in seq for seq in seqs)
+        if row.adapter:
+            assert re.fullmatch("[ACGT]{16,64}", row.adapter) and any(row.adapter in seq for seq in seqs)
+            assert len(pooled[row.adapter[:16]]) >= 3
 
 
 def assemble_transcripts(rows, study):

@@ -1,6 +1,7 @@
 """What each exact analysis should return for a study. Methods are named after the analyses."""
 
 import math
+import re
 import statistics
 from collections import Counter
 from functools import cached_property, partial
@@ -8,7 +9,7 @@ from functools import cached_property, partial
 import pyarrow.parquet as pq
 
 from tests.plain import cleaning, counting, genome, ingest, measures
-from tests.plain.text import Row, grouped, reverse_complement, runs
+from tests.plain.text import Row, grouped, reverse_complement, runs, strip
 
 PLACE = ("file_name", "line_no")
 HIT = (*PLACE, "mate", "hit", "contig", "pos", "strand", "cigar", "mismatches", "nh", "mapq")
@@ -48,6 +49,11 @@ class Ingest(Tables):
     def reads(self):
         return ingest.check_chunks(self.table("chunk_lines"))[1]
 
+    @cached_property
+    def all_reads(self):
+        tables = ("chunk_lines", "donor_chunk_lines")
+        return [one.but(source_table=name) for name in tables for one in ingest.check_chunks(self.table(name))[1]]
+
     def read_manifest(self):
         return ingest.manifest(self.table("manifest_lines"), self.table("fastq_lines"))
 
@@ -410,6 +416,45 @@ class Counting(Aligning):
     def read_sam(self):
         return counting.sam_records(self.table("sam_lines"))
 
+    def mark_duplicates_job(self):
+        texts = {(row.file_name, row.line_no): strip(row.line_text) for row in self.table("sam_lines")}
+
+        def start(record):
+            clips = re.search(r"(\d+[SH])*$" if record.strand == "-" else r"^(\d+[SH])*", record.cigar)[0]
+            clipped = sum(length for length, _ in counting.operations(clips, "SH"))
+            place = record.end + clipped if record.strand == "-" else record.pos - clipped
+            return record.mate, record.contig, record.strand, place
+
+        def rank(fragment):
+            quals = [texts[record.file_name, record.line_no].split("\t")[10] for record in fragment.mapped]
+            return -sum(ord(one) - 33 for qual in quals if qual != "*" for one in qual), fragment.read_id
+
+        signed, verdicts = [one.but(signature=frozenset(map(start, one.mapped))) for one in self.unique], {}
+        for copies in grouped(signed, "sample_name", "signature").values():
+            verdict = min(copies, key=rank).read_id, len(copies)
+            verdicts |= {(one.sample_name, one.read_id): verdict for one in copies}
+        for record in self.read_sam():
+            keeper, copies = verdicts.get((record.sample_name, record.read_id), (None, None))
+            flag = record.flag & ~1024 if keeper in (None, record.read_id) else record.flag | 1024
+            yield record.pick(*PLACE, *FRAGMENT, flag=flag, keeper_id=keeper, copies=copies)
+
+    def count_splice_states(self):
+        states = []
+        for fragment in self.unique:
+            covered = [place for record in fragment.mapped for place in record.covered]
+            hosts = [
+                model
+                for model in self.models
+                if all(contig == model.contig and model.tx_start <= at <= model.tx_end for contig, at in covered)
+            ]
+            if len({model.gene for model in hosts}) == 1:
+                exonic = {set(model.positions).issuperset(at for _, at in covered) for model in hosts}
+                states.append(fragment.pick("sample_name", gene=hosts[0].gene, exonic=exonic))
+        kinds = {"spliced": {True}, "unspliced": {False}, "ambiguous": {True, False}}
+        for rows in grouped(states, "sample_name", "gene").values():
+            counts = {kind: sum(row.exonic == exonic for row in rows) for kind, exonic in kinds.items()}
+            yield rows[0].pick("sample_name", "gene", **counts)
+
     def pair_alignments(self):
         return [row for row in map(counting.pairing, self.fragments) if row.pair_class]
 

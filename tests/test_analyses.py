@@ -38,6 +38,7 @@ def test_guarantees_hold_on_a_sample_study(spark, sample, name):
         "clean_complexity_job",
         "quantify_genome_job",
         "align_transcriptome",
+        "call_variants_job",
         "assign_by_set_mode",
         "write_matrix_reports",
         "cycle_quality_profile",
@@ -51,7 +52,11 @@ def test_without_broadcasts_and_in_small_batches(spark, odd, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["fastq_to_matrix_job", "align_genome", "write_matrix_reports", "marker_genes", "cluster_cells"]
+    "name",
+    [
+        *("fastq_to_matrix_job", "align_genome", "write_matrix_reports", "marker_genes", "cluster_cells"),
+        *("call_variants_job", "mark_duplicates_job", "discover_adapters", "count_splice_states"),
+    ],
 )
 def test_empty_study(spark, tmp_path, name):
     study = Expected(write_study(tmp_path))

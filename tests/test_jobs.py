@@ -23,6 +23,7 @@ from tests.helpers import (
     joined_lines,
     read_folder,
     rejected_files,
+    report_texts,
     rows_of,
     unusable_files,
     write_file,
@@ -42,11 +43,6 @@ def chunk_texts(fragments):
     return joined_lines([one.but(line_text="\t".join(parts)) for one, parts in zip(fragments, fields)], "file_name")
 
 
-def report_texts(rows):
-    rows, kinds = list(rows), {"samples_expression.csv": "gene", "samples_qc_report.csv": "qc"}
-    return {name: "".join(line + "\n" for line in measures.csv_lines(rows, kind)) for name, kind in kinds.items()}
-
-
 def stamps(folder):
     return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.iterdir() if path.is_file()}
 
@@ -195,6 +191,34 @@ def test_counting_sam_files(spark, odd, files, tmp_path):
     assert StoredTable(spark, str(tmp_path / "rejected")).read().count() == len(records) - len(list(odd.read_sam()))
 
 
+def test_marking_duplicates_changes_only_flags_and_only_once(spark, tmp_path):
+    def record(name, flag, pos, cigar, qual):
+        return f"{name}\t{flag}\tc\t{pos}\t60\t{cigar}\t*\t0\t0\tACG\t{qual}\tXX:Z:$1\n"
+
+    # File, flag before and after, and the rest. Clips give the first four one start, and the next two one end.
+    records = [
+        ("s_part0.sam", 0, 1024, "a", 100, "20M", "555"),
+        ("s_part0.sam", 1024, 0, "b", 105, "2H3S15M", "III"),
+        ("s_part1.sam.gz", 0, 1024, "c", 100, "9M", "III"),
+        ("s_part1.sam.gz", 0, 1024, "d", 100, "20M", "*"),
+        ("s_part0.sam", 16, 1040, "e", 100, "20M", "~~"),
+        ("s_part0.sam", 16, 16, "f", 50, "5M50N5M10S", "é"),
+        ("s_part1.sam.gz", 256, 1280, "a", 900, "20M", "*"),
+        ("t.sam", 1024, 0, "a", 100, "20M", "555"),
+    ]
+    before, after = ({name: "@HD\tVN:1.6\n" for name, *_ in records} for _ in range(2))
+    for name, old, new, read, *rest in records:
+        before[name] += record(read, old, *rest)
+        after[name] += record(read, new, *rest)
+    for name, text in before.items():
+        write_file(tmp_path / "in" / name, text + "cut\t0\n")
+    run("duplicates", input=tmp_path / "in", output=tmp_path / "once")
+    run("duplicates", input=tmp_path / "once", output=tmp_path / "twice")
+    assert read_folder(tmp_path / "once") == read_folder(tmp_path / "twice") == after
+    assert sorted(StoredTable(spark, f"{tmp_path}/once/duplication").read().collect()) == [("s", 6, 2), ("t", 1, 1)]
+    assert StoredTable(spark, f"{tmp_path}/once/rejected").read().count() == 3
+
+
 def test_merging_a_folder_of_reports(spark, odd, tmp_path):
     for row in sorted(odd.table("tool_reports"), key=lambda row: (row.written_at, row.report_id)):
         write_file(tmp_path / "reports" / row.file_name, row.report_text or "")

@@ -4,19 +4,21 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from celltally.functions.facing import count_facing, shortest_facing
-from celltally.operators.alignment import seeds
+from celltally.operators.alignment import genome, seeds
 from celltally.operators.alignment.mates import Mates
-from celltally.operators.cells import components
+from celltally.operators.cells import components, neighbours
 from celltally.operators.cells.clusters import cluster_cells
 from celltally.operators.cells.labels import classify_cell_types, predict_damaged_cells
 from celltally.operators.cells.neighbours import nearest_cells, sweeps
 from celltally.operators.cells.profiles import Profiles
 from celltally.queries.alignments import assemble_transcripts, pair_alignments
-from celltally.queries.cells import principal_components
+from celltally.queries.cells import approx_nearest_cells, principal_components
 from celltally.queries.genome import align_genome, align_transcriptome, align_two_pass, align_with_indels
 from celltally.queries.study import Study
 from tests.helpers import assert_as_expected, rows_of, session_settings
@@ -64,6 +66,10 @@ def bases(seed, count):
     return "".join(random.Random(seed).choices("ACGT", k=count))
 
 
+def changed(unit, at):
+    return unit[:at] + reverse_complement(unit[at]) + unit[at + 1 :]
+
+
 def spliced(exons, intron_length):
     """Exons joined by GT..AG introns, none of which can shift."""
     return f"GT{bases(intron_length, intron_length - 4)}AG".join(exons)
@@ -80,6 +86,17 @@ def test_an_exon_in_a_repeat_is_found_however_many_copies_there_are(spark, tmp_p
     assert hits.select("pos", "cigar", "mapq").collect() == [(1, "60M300N40M", 60)] * 3
 
 
+def test_a_read_across_two_repeats_keeps_its_place_however_many_copies_there_are(spark, tmp_path):
+    contigs, reads = {}, []
+    for copies in (32, 33, 500):
+        halves = bases(copies + 2000, 45), bases(copies + 3000, 55)
+        contigs[f"true{copies}"] = read = "".join(halves)
+        contigs[f"copies{copies}"] = ("N" * 30).join([halves[1]] * (copies - 1) + [halves[0]] * (copies - 1))
+        reads.append([changed(changed(read, 10), 40)])
+    hits = align_with_indels(spark, study_of_reads(tmp_path, contigs, reads)).orderBy("line_no")
+    assert hits.select("contig", "cigar", "score").collect() == [(f"true{n}", "100M", 94) for n in (32, 33, 500)]
+
+
 def test_a_short_exon_is_found_between_flanks_of_any_length(spark, tmp_path):
     genes = {n: [f"{bases(n, n - 1)}C", f"C{bases(n + 1, 24)}C", f"C{bases(n + 2, n - 1)}"] for n in (500, 2000)}
     contigs = {f"c{size}": spliced(exons, 200) for size, exons in genes.items()}
@@ -91,10 +108,6 @@ def test_a_short_exon_is_found_between_flanks_of_any_length(spark, tmp_path):
 @pytest.fixture(scope="module")
 def repeat(tmp_path_factory):
     """2,000 copies of a unit in tandem, and as many of another apart. A few have changes, and so have some reads."""
-
-    def changed(unit, at):
-        return unit[:at] + reverse_complement(unit[at]) + unit[at + 1 :]
-
     unit, loose = bases(7, 90), bases(8, 90)
     tandem = unit * 700 + changed(unit, 20) + unit * 700 + changed(unit, 50) + unit * 597 + changed(unit, 50)
     contigs = {"c": tandem} | {f"copy{number}": loose if number else changed(loose, 20) for number in range(2000)}
@@ -108,6 +121,30 @@ def test_reads_in_a_repeat_of_2000_copies_are_placed_exactly(spark, repeat):
     assert_as_expected("align_genome", align_genome(spark, repeat.folder), repeat)
 
 
+def test_the_checks_for_an_inexact_read_do_not_grow_with_the_copies_of_its_repeat(spark, tmp_path, monkeypatch):
+    unit, checks, verify, anchors = bases(9, 80), [], genome.verify, genome.RepeatClasses.anchors
+    reads = [[changed(unit, 30)[4:74]], [reverse_complement(changed(changed(unit, 30), 60)[2:72])]]
+
+    def counting_verify(diagonals, *more):
+        checks[-1] += diagonals.count()
+        return verify(diagonals, *more)
+
+    def counting_anchors(classes):
+        found = anchors(classes)
+        checks[-1] += classes.checks.count() + found.count()
+        return found
+
+    monkeypatch.setattr(genome, "verify", counting_verify)
+    monkeypatch.setattr(genome.RepeatClasses, "anchors", counting_anchors)
+    for copies in (2000, 20_000):
+        checks.append(0)
+        contigs = {"c": "".join(unit + bases(copy, 6) for copy in range(copies)), "variant": changed(unit, 60)}
+        (folder := tmp_path / str(copies)).mkdir()
+        hits = align_genome(spark, study_of_reads(folder, contigs, reads)).select("line_no", "pos", "mismatches", "nh")
+        assert sorted(hits.collect()) == [(1, None, None, 11), (2, 3, 1, 1)]
+    assert 0 < checks[0] == checks[1] < 20
+
+
 def test_a_long_tandem_repeat_is_chained_in_pieces_without_losing_a_place(spark, repeat):
     found = align_with_indels(spark, repeat.folder).select("line_no", "pos", "cigar", "nh").collect()
     assert set(found) == {(row.line_no, row.pos, row.cigar, row.nh) for row in repeat.align_genome()}
@@ -123,10 +160,9 @@ def test_no_task_gets_all_candidates_of_a_read_in_a_repeat(spark, repeat):
     assert per_task.sum() == 2000 and per_task.max() <= 1100
 
 
-def test_a_mate_settles_its_partners_tie(spark, text, tmp_path):
-    folder = study_of_reads(
-        tmp_path, {"c": text, "copy": text[:90]}, [[text[10:70], reverse_complement(text[120:180])]]
-    )
+def test_a_mate_settles_its_partners_tie_among_any_number_of_copies(spark, text, tmp_path):
+    contigs = {"c": text} | {f"a_copy{number}": text[:90] for number in range(60)}
+    folder = study_of_reads(tmp_path, contigs, [[text[10:70], reverse_complement(text[120:180])]])
     assert sorted(align_with_indels(spark, folder).select("mate", "contig", "pos", "nh").collect()) == [
         (1, "c", 11, 1), (2, "c", 121, 1)
     ]
@@ -180,9 +216,17 @@ def test_no_placement_is_lost_in_a_tangle_of_repeats(spark, tmp_path, aligner):
     assert_as_expected(aligner.__name__, aligner(spark, study.folder), study)
 
 
+def test_no_placement_is_lost_when_a_tangle_is_verified_by_classes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seeds, "FREQUENT_ABOVE", 1)
+    monkeypatch.setattr(genome, "OCCURRENCES_PER_SLICE", 2)
+    study = tangled_study(tmp_path, seed=1, reads=600)
+    assert_as_expected("align_two_pass", align_two_pass(spark, study.folder), study)
+
+
 def test_frequent_words_are_sliced_without_losing_placements(spark, odd, monkeypatch):
     monkeypatch.setattr(seeds, "FREQUENT_ABOVE", 1)
     monkeypatch.setattr(seeds, "OCCURRENCES_PER_SLICE", 5)
+    monkeypatch.setattr(seeds, "BAND_BITS", 7)
     assert_as_expected("align_two_pass", align_two_pass(spark, odd.folder), odd)
 
 
@@ -277,6 +321,26 @@ def test_neighbours_across_many_lists(cells, profiles):
     guarantees.approx_nearest_cells(rows_of(nearest_cells(profiles, list_size=25)), cells)
 
 
+def test_30000_unclustered_cells_reach_the_recall(spark, tmp_path):
+    generator, tallies = np.random.default_rng(1), np.zeros((30_000, 300), int)
+    cells, genes = np.nonzero(generator.permuted(np.tile(np.arange(300) < 30, (len(tallies), 1)), axis=1))
+    tallies[cells, genes] = generator.integers(1, 20, len(cells))
+    counts = {"sample_name": cells.astype(str), "feature": genes.astype(str), "tally": tallies[cells, genes]}
+    counts |= dict.fromkeys(["chunk_no", "attempt_id"], np.zeros_like(cells))
+    pq.write_table(pa.table(counts), tmp_path / "chunk_counts.parquet")
+    found = approx_nearest_cells(spark, str(tmp_path)).where("int(sample_name) < 3000").toPandas()
+    unit = guarantees.unit_rows(np.log1p(tallies / tallies.sum(axis=1, keepdims=True) * 1e4))
+    bars = np.concatenate([np.partition(some @ unit.T, -11)[:, -11] for some in np.split(unit[:3000], 10)])
+    assert np.mean(found.similarity >= bars[found.sample_name.astype(int)] - 0.01) >= 0.9
+
+
+def test_neighbours_whose_recall_stops_rising_are_an_error(profiles, monkeypatch):
+    stuck = next(sweeps(profiles, 10, 0.005, list_size=25))._replace(improved=0)
+    monkeypatch.setattr(neighbours, "sweeps", lambda *_: itertools.repeat(stuck))
+    with pytest.raises(ArithmeticError):
+        nearest_cells(profiles, recall=1)
+
+
 def test_a_sweep_compares_each_cell_with_a_bounded_number(profiles):
     first, second = itertools.islice(sweeps(profiles, 3, 0.005, list_size=10), 2)
     assert first.compared == 400 * 9 and second.compared < 400 * 40
