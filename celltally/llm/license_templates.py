@@ -16,23 +16,64 @@ NOTICE_OPENINGS = (
     "This project is licensed under",
 )
 
+# A clause that denies a license, in lower case, up to the end of its sentence or a turn to what does apply.
+DENIAL = (
+    r"(?:\bnot|\bnever|\bno\s+longer|n['’]t)\W+(?:(?:be|been|yet|currently)\W+)?"
+    r"(?:licensed|released|distributed|available|offered)\W+under\b"
+    r"(?:(?!\bbut\b|\n\s*\n)[^.;!?]|\.(?=\d)){0,120}+"
+)
+
+# The words that tell licenses of nearly equal wording apart, and a notice from a mere mention.
+TELLING_WORDS = (
+    "under",
+    *("apache", "bsd", "cc0", "isc", "mit", "mozilla", "mpl"),
+    *("affero", "agpl", "gpl", "lesser", "lgpl", "library general"),
+    *("nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"),
+)
+
+# The elements of the Creative Commons 4.0 licenses, short and spelled out.
+CC_ELEMENTS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+# The GNU licenses' names, versions and dates.
+GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
+
 # SPDX identifiers, with the names by which notices mention them.
 LICENSE_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    **{identifier: (f"the {name}, version {version}",) for identifier, (name, version, _) in GNU_LICENSES.items()},
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {spelled} 4.0 International License")
+        for short, spelled in CC_ELEMENTS.items()
+    },
+}
+
+# The headings of full license texts.
+LICENSE_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code: CC0 1.0 Universal",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    **{identifier: f"{name}, Version {version}, {date}" for identifier, (name, version, date) in GNU_LICENSES.items()},
 }
 
 _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -44,11 +85,12 @@ _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or wit
 _CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
     conditions of this Creative Commons {} 4.0 International Public License ("Public License")."""
 
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as
+    published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+    version."""
+
 # The granting paragraph or standard file header of each license.
 LICENSE_PASSAGES = {
-    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
@@ -56,36 +98,28 @@ LICENSE_PASSAGES = {
     "BSD-3-Clause": f"""{_BSD_CLAUSES}
         3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
         products derived from this software without specific prior written permission.""",
-    "CC-BY-4.0": _CC_ACCEPTANCE.format("Attribution"),
-    "CC-BY-NC-4.0": _CC_ACCEPTANCE.format("Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _CC_ACCEPTANCE.format("Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _CC_ACCEPTANCE.format("Attribution-ShareAlike"),
     "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
         neighboring rights to this software to the public domain worldwide.""",
-    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
-        your option) any later version.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+        may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
+    **{identifier: _GNU_NOTICE.format(name, version) for identifier, (name, version, _) in GNU_LICENSES.items()},
+    **{f"CC-{short}-4.0": _CC_ACCEPTANCE.format(spelled) for short, spelled in CC_ELEMENTS.items()},
 }
 
 
 def _templates() -> Iterator[tuple[str, str]]:
     yield from LICENSE_PASSAGES.items()
+    yield from LICENSE_TITLES.items()
     for identifier, names in LICENSE_NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield from ((identifier, f"{opening} {name}.") for opening in NOTICE_OPENINGS for name in names)

@@ -2,7 +2,8 @@
 
 Sets A and B have the coefficient 2|A∩B| / (|A| + |B|). It can reach t only if |A| / |B| lies between
 t / (2 - t) and its inverse, so a passage is compared only with the templates of about its size.
-The same bound holds for |A∩B| / |B|, so only documents that hold that much of a template are cut into passages.
+The same bound holds for |A∩B| / |B|, so only the documents, and then only the blocks of them, that hold
+that much of a template are searched for it. A passage is any run of words, whatever the lines and sentences.
 """
 
 from __future__ import annotations
@@ -10,128 +11,133 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive, derive_once, summarize
 from celltally.core.joins import Lookup, join_lookup
-from celltally.llm.corpus import KEY, attach, keyed
-from celltally.llm.expressions import let, neighbours
-from celltally.llm.license_templates import standard_templates
+from celltally.core.scratch import checkpoint
+from celltally.llm.corpus import KEY, attach, keyed, with_fields
+from celltally.llm.expressions import neighbours
+from celltally.llm.license_templates import DENIAL, TELLING_WORDS, standard_templates
 
 MIN_DICE = 0.8
 
-LINE_END, SENTENCE_END = "\n", r"\. "
+# With all its repetitions, a passage may have so many words, or twice the distinct bigrams that any template allows.
+PASSAGE_WORDS = 256
 
-
-def _words(lower_text: Column) -> Column:
-    return F.regexp_extract_all(lower_text, F.lit(r"[\p{L}\p{N}]+"), 0)
+# Names, variants and version numbers in normalised text.
+_TELLING = rf"\b(?:{'|'.join(TELLING_WORDS)}|\d \d|\d clause|(?<=version |\bv )\d)\b"
 
 
 def _lower(text: str) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(neighbours(words, F.xxhash64))
+def _words(lower_text: Column) -> Column:
+    return F.regexp_extract_all(lower_text, F.lit(r"[\p{L}\p{N}]+"), 0)
+
 
+def _affirmed_words(text: str) -> Column:
+    return _words(F.regexp_replace(_lower(text), DENIAL, " denied "))
 
-def _first_new(bigrams: Column, line_of: Column, start: Column, most: int) -> Column:
-    """The first `most` + 1 distinct bigrams from word `start` on, its line, and the line in which each of them ends."""
 
-    def widened(width: Column, _: Column) -> Column:
-        return F.when(F.size(F.array_distinct(F.slice(bigrams, start + 1, width))) > most, width).otherwise(2 * width)
+def _telling(words: Column) -> Column:
+    """What tells the license in some words from its relatives."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", words), F.lit(_TELLING), 0)))
 
-    def described(ahead: Column, new: Column) -> Column:
-        ends = F.transform(new, lambda bigram: line_of[start + F.array_position(ahead, bigram)])
-        return F.struct(line_of[start].alias("top"), new.alias("new"), ends.alias("ends"))
 
-    doublings = F.ceil(F.log2(F.greatest((F.size(bigrams) - start) / (most + 1), F.lit(1)))).cast("int")
-    width = F.aggregate(F.array_repeat(F.lit(0), doublings), F.lit(most + 1), widened)
-    return let(
-        F.slice(bigrams, start + 1, width),
-        lambda ahead: let(F.slice(F.array_distinct(ahead), 1, most + 1), lambda new: described(ahead, new)),
+def _described(templates: DataFrame, min_dice: float) -> Lookup:
+    """Each distinct template's `wording` in bigrams, with the `least` and `most` that a matching passage can have."""
+    words = _affirmed_words("text")
+    named = templates.where("license IS NOT NULL").select(
+        "license", F.array_distinct(neighbours(words, F.xxhash64)).alias("wording"), _telling(words).alias("telling")
+    )
+    ratio = min_dice / (2 - min_dice)
+    bounded = derive(
+        named.distinct().where("size(wording) > 0"),
+        template="xxhash64(license, wording)",
+        least=f"floor(size(wording) * {ratio}D)",
+        most=f"int(ceil(size(wording) / {ratio}D))",
     )
+    return Lookup.of(bounded, most="coalesce(max(most), 0)")
 
 
-def _line_runs(texts: DataFrame, most: int) -> DataFrame:
-    """Every run of whole lines with at most `most` distinct bigrams, unless its last line adds none."""
+def _candidates(texts: DataFrame, known: Lookup) -> DataFrame:
+    """The texts that hold enough of some `templates` for a passage to match them."""
+    bigrams = F.array_distinct(neighbours(_words(_lower("text")), F.xxhash64))
+    probes = texts.select(*KEY, F.explode(bigrams).alias("bigram"))
+    index = known.table.selectExpr("template", "least", "explode(wording) AS bigram")
+    held = summarize(join_lookup(probes, index, ["bigram"]), [*KEY, "template", "least"], n="count(*)")
+    return join_lookup(texts, summarize(held.where("n >= least"), KEY, templates="collect_list(template)"), KEY)
 
-    def from_every_line(bigrams: Column, line_of: Column) -> Column:
-        starts = F.transform(line_of, lambda line, at: F.when(~line.eqNullSafe(F.get(line_of, at - 1)), at))
-        return F.transform(F.array_compact(starts), lambda start: _first_new(bigrams, line_of, start, most))
 
-    def runs(lines: Column) -> Column:
-        line_of = F.flatten(F.transform(lines, lambda words, line: F.array_repeat(line, F.size(words))))
-        bigrams = neighbours(F.flatten(lines), F.xxhash64)
-        return let(bigrams, lambda hashes: let(line_of, lambda numbers: from_every_line(hashes, numbers)))
+def _blocks(candidates: DataFrame, known: Lookup, span: int) -> DataFrame:
+    """Twice `span` words from every `span`th on, beside each template of which they hold enough."""
+    worded = with_fields(candidates, F.struct(_affirmed_words("text").alias("all_words")))
+    starts = worded.selectExpr("* EXCEPT (text)", f"explode(sequence(0, size(all_words), {span})) AS skipped")
+    cut = derive(starts, words=f"slice(all_words, skipped + 1, {2 * span})").drop("all_words")
+    hashed = with_fields(cut, F.struct(neighbours(F.col("words"), F.xxhash64).alias("bigrams")))
+    beside = known.join(hashed.selectExpr("* EXCEPT (templates)", "explode(templates) AS template"), ["template"])
+    return beside.where("size(array_intersect(bigrams, wording)) >= least")
 
-    longest = texts.select(*KEY, F.inline(let(F.transform(F.split(_lower("text"), LINE_END), _words), runs)))
-    ended = longest.selectExpr("*", "explode(array_distinct(ends)) AS bottom")
-    bigrams = "slice(new, 1, size(ends) + 1 - int(array_position(reverse(ends), bottom))) AS bigrams"
-    return ended.selectExpr(*KEY, "top", "bottom", "-1 AS sentence", bigrams).where(F.size("bigrams") <= most)
 
+def _passages(blocks: DataFrame, span: int, min_dice: float) -> DataFrame:
+    """The closest passage from each place where a run of a template's bigrams begins, if it is close enough.
 
-def _sentences(texts: DataFrame) -> DataFrame:
-    """The sentences of every line that has several."""
-    lines = texts.select(*KEY, F.posexplode(F.split(_lower("text"), LINE_END)).alias("top", "line"))
-    bigrams = F.transform(F.split("line", SENTENCE_END), lambda sentence: _bigrams(_words(sentence)))
-    return lines.where(F.col("line").rlike(SENTENCE_END)).select(
-        *KEY, "top", F.col("top").alias("bottom"), F.posexplode(bigrams).alias("sentence", "bigrams")
+    No other start can do better. A passage's set is a prefix of the distinct bigrams from its start on,
+    so one running count gives the coefficients of all that the size bounds allow.
+    """
+    is_first = "array_contains(wording, bigrams[at]) AND NOT array_contains(wording, get(bigrams, at - 1)) <=> true"
+    firsts = f"filter(sequence(0, least(size(bigrams), {span}) - 1), at -> {is_first})"
+    started = blocks.where("size(bigrams) > 0").selectExpr("*", f"explode({firsts}) AS start")
+    ahead = derive_once(started, fresh=f"slice(array_distinct(slice(bigrams, start + 1, {span - 1})), 1, most)")
+    sizes = "filter(sequence(1, size(fresh)), size -> array_contains(wording, fresh[size - 1]))"
+    best = f"array_max(transform({sizes}, (size, at) -> struct(2 * (at + 1) / (size + size(wording)) AS dice, size)))"
+    close = derive(
+        derive_once(ahead, best=best).where(F.col("best.dice") >= min_dice),
+        length=f"int(array_position(slice(bigrams, start + 1, {span}), fresh[best.size - 1])) + 1",
+        shared="array_intersect(slice(fresh, 1, best.size), wording)",
     )
-
-
-def _template_index(templates: DataFrame, min_dice: float) -> Lookup:
-    """One row per template and bigram, with the least and greatest size of a passage that can match."""
-    named = templates.where("license IS NOT NULL").select("license", _bigrams(_words(_lower("text"))).alias("bigrams"))
-    entries = named.distinct().selectExpr(
-        "license", "xxhash64(bigrams) AS template", "size(bigrams) AS template_size", "explode(bigrams) AS bigram"
+    return close.where(_telling(F.expr("slice(words, start + 1, length)")) == F.col("telling")).selectExpr(
+        *KEY,
+        "skipped + start AS start",
+        "skipped + start + length AS stop",
+        "shared",
+        "struct(-best.dice AS loss, -size(wording) AS shortness, license) AS rank",
     )
-    ratio = min_dice / (2 - min_dice)
-    bounded = derive(entries, least=f"floor(template_size * {ratio}D)", most=f"ceil(template_size / {ratio}D)")
-    return Lookup.of(bounded, least="coalesce(min(least), 0)", most="coalesce(max(most), 0)")
 
 
-def _candidates(texts: DataFrame, index: Lookup) -> DataFrame:
-    """The texts that hold enough of some template's bigrams for a passage to match it."""
-    probes = texts.select(*KEY, F.explode(_bigrams(_words(_lower("text")))).alias("bigram"))
-    held = summarize(index.join(probes, ["bigram"]), [*KEY, "template", "least"], n="count(*)")
-    return join_lookup(texts, held.where("n >= least").select(*KEY).distinct(), KEY)
-
-
-def _without_excerpts(matches: DataFrame) -> DataFrame:
-    """Drop the matches that are only a part of another license's wording, as two BSD clauses are of three."""
-    is_part = """part.top <= whole.bottom AND whole.top <= part.bottom AND part.rank.license != whole.rank.license
-        AND size(part.shared) < size(whole.shared) AND size(array_except(part.shared, whole.shared)) = 0"""
-    condition = " AND ".join([*(f"part.{name} = whole.{name}" for name in KEY), is_part])
-    return matches.alias("part").join(matches.alias("whole").hint("merge"), F.expr(condition), "left_anti")
+def _without_rivals(matches: DataFrame, span: int) -> DataFrame:
+    """Drop a match if most of its wording is better explained there by another license, as two BSD clauses by three."""
+    merit = "struct(size({0}.shared) * {0}.rank.loss AS weight, {0}.rank)"
+    is_outdone = f"""own.rank.license != rival.rank.license AND own.start < rival.stop AND rival.start < own.stop
+        AND {merit.format("rival")} < {merit.format("own")}
+        AND 2 * size(array_intersect(own.shared, rival.shared)) > size(own.shared)"""
+    own = derive(matches, bin=f"start div {span}").alias("own")
+    rivals = matches.selectExpr("*", f"explode(sequence(start div {span} - 1, stop div {span})) AS bin").alias("rival")
+    condition = " AND ".join([*(f"own.{name} = rival.{name}" for name in (*KEY, "bin")), is_outdone])
+    return own.join(rivals.hint("merge"), F.expr(condition), "left_anti")
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Add `licenses`, the sorted names of all that a document states, and the best as `license` with its `dice`.
 
-    Every run of consecutive lines, from one line to the whole text, and every sentence of a line is
-    compared with `templates` (`license`, `text`), ignoring case, punctuation and the spelling "licence".
-    A passage states the license of its closest template; ties go to the longer template, then the first
-    name. It states none if an overlapping passage matches the same wording, and more, as another license.
+    Every passage is compared with `templates` (`license`, `text`), ignoring case, punctuation and the spelling
+    "licence". It states a template's license if it is close enough and names the same versions and
+    `TELLING_WORDS`, unless another license explains the same wording better. A clause that denies a license
+    states none. Ties go to the longer template, then the first name.
+
     Without a match, as for a null or empty text, the list is empty and the others are null. Templates
-    with a null name or fewer than two words match nothing.
+    with a null name or fewer than two words match nothing. The work is linear in a text's length.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    index = _template_index(standard_templates(docs.sparkSession) if templates is None else templates, min_dice)
-    texts = _candidates(keyed(docs, "text"), index)
-    passages = _line_runs(texts, index.measured["most"]).union(_sentences(texts))
-    sized = passages.where(F.size("bigrams").between(index.measured["least"], index.measured["most"]))
-    probes = derive(sized, passage_size="size(bigrams)").selectExpr("* EXCEPT (bigrams)", "explode(bigrams) AS bigram")
-    shared = index.join(probes, ["bigram"], where="passage_size BETWEEN least AND most")
-    passage = [*KEY, "top", "bottom", "sentence"]
-    compared = [*passage, "passage_size", "license", "template", "template_size"]
-    scores = derive(
-        summarize(shared, compared, shared="collect_set(bigram)"),
-        dice="2 * size(shared) / (passage_size + template_size)",
-    )
-    ranked = derive(scores.where(F.col("dice") >= min_dice), rank="struct(-dice AS loss, -template_size, license)")
-    closest = summarize(ranked.repartition(*KEY), passage, rank="min(rank)", shared="min_by(shared, rank)")
-    best = _without_excerpts(closest)
+    known = _described(standard_templates(docs.sparkSession) if templates is None else templates, min_dice)
+    span = max(PASSAGE_WORDS, 2 * known.measured["most"])
+    matches = _passages(_blocks(_candidates(keyed(docs, "text"), known), known, span), span, min_dice)
     found = summarize(
-        best, KEY, license="min(rank).license", dice="-min(rank).loss", licenses="array_sort(collect_set(rank.license))"
+        _without_rivals(checkpoint(matches.distinct()), span),
+        KEY,
+        license="min(rank).license",
+        dice="-min(rank).loss",
+        licenses="array_sort(collect_set(rank.license))",
     )
     return derive(attach(docs, found), licenses="coalesce(licenses, array())")

@@ -75,9 +75,17 @@ def alignment_score(item, text):
     return best
 
 
-def dice(one, other):
-    one, other = (set(windows_of(re.findall(r"[^\W_]+", text.lower()), 2)) for text in (one, other))
-    return 2 * len(one & other) / max(len(one) + len(other), 1)
+def best_dice(text, template):
+    """The highest coefficient of any run of the text's words."""
+    own, wanted = (windows_of(re.findall(r"[^\W_]+", one.lower()), 2) for one in (text, template))
+    best, wanted = 0, set(wanted)
+    for start in range(len(own)):
+        seen, shared = set(), 0
+        for bigram in own[start:]:
+            shared += bigram in wanted and bigram not in seen
+            seen.add(bigram)
+            best = max(best, 2 * shared / (len(seen) + len(wanted)))
+    return best
 
 
 class KneserNey:
