@@ -18,6 +18,12 @@ ROW_BYTES = 128
 # An odd multiplier: 2^64 divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
 
+# Ranges of code points, each from its first up to the next after its last: general, CJK and full-width punctuation.
+WIDE_PUNCTUATION = (0x2000, 0x2080, 0x3000, 0x3040, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+
+# Likewise the scripts that are written without spaces: Thai to Myanmar, Khmer, kana, and the Han ideographs.
+UNSPACED_SCRIPTS = (0xE00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into uint64, with the finaliser of SplitMix64."""
@@ -101,14 +107,18 @@ def is_white_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - 9 < 5)
 
 
-def _is_separator(data: np.ndarray) -> np.ndarray:
-    """Which bytes of lower-case text are no letter or digit of ASCII, or are Latin-1, general or CJK punctuation."""
-    found = (data < 128) & (data - ord("a") >= 26) & (data - ord("0") >= 10)
-    leads = np.flatnonzero((data == 0xC2) | (data - 0xE2 < 2))
-    heads = data[leads].astype(np.int32) << 8 | data[leads + 1]
-    two_bytes, three_bytes = leads[heads >> 8 == 0xC2], leads[np.isin(heads, (0xE280, 0xE281, 0xE380))]
-    found[np.concatenate([two_bytes, two_bytes + 1, three_bytes, three_bytes + 1, three_bytes + 2])] = True
-    return found
+def _plain_edges(data: np.ndarray) -> np.ndarray:
+    """The byte before the first and the last byte of each word in lower-case text that ends with a space."""
+    between = (data < 128) & (data - ord("a") >= 26) & (data - ord("0") >= 10)
+    latin_signs, leads = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data[leads + step].astype(np.int32) for step in range(4))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
+    signs, singles = (leads[np.digitize(points, ranges) % 2 == 1] for ranges in (WIDE_PUNCTUATION, UNSPACED_SCRIPTS))
+    lasts = singles + 2 + (data[singles] >= 0xF0)
+    for marked in (latin_signs, latin_signs + 1, signs, signs + 1, signs + 2, singles, singles + 1, singles + 2, lasts):
+        between[marked] = True
+    return np.sort(np.concatenate([np.flatnonzero(np.diff(between)), singles - 1, lasts]), kind="stable")
 
 
 @dataclass(frozen=True)
@@ -122,10 +132,12 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, plain: bool = False) -> Words:
-        """Split at white space. `plain` words are in lower case and split at punctuation too."""
+        """Split at white space.
+
+        `plain` words are in lower case and split at punctuation too, and each character of an unspaced script is one.
+        """
         data, offsets = text_bytes(pc.utf8_lower(texts) if plain else texts, b" ", b" ")
-        between = _is_separator(data) if plain else is_white_space(data)
-        edges = np.flatnonzero(between[1:] != between[:-1])
+        edges = _plain_edges(data) if plain else np.flatnonzero(np.diff(is_white_space(data)))
         starts = edges[::2] + 1
         return cls(data, starts, edges[1::2] + 1, np.searchsorted(starts, offsets))
 

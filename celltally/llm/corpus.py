@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.core.scratch import temporary_tables
+from celltally.core.scratch import freed_shuffles, temporary_tables
 from celltally.llm.arrays import SLICE_BYTES, text_slices
 
 KEY = ["doc", "version"]
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -69,10 +68,5 @@ def working_space(spark: SparkSession) -> Iterator[None]:
     Within the block, each step's shuffle files are freed as soon as it is stored, and at its end
     the stored tables go too. What must outlive the block has to be checkpointed.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with temporary_tables():
-            yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    with freed_shuffles(spark), temporary_tables():
+        yield

@@ -1,13 +1,18 @@
-"""Benchmark decontamination: seed by shared n-grams, then score by Smith-Waterman alignment of words.
+"""Benchmark decontamination: seed by rare n-grams, then score by Smith-Waterman alignment of words.
 
-One scan finds the passages that hold a seed of the benchmark, however frequent it is. A bit filter of
-fixed size spares the join rows that could not match, and an upper bound on the score spares the
-alignment passages that could not score enough, such as those that share only a stock phrase.
+A seed is rare if few items hold it; how many documents do is no matter. Rare seeds join passages straight
+to their items. A stock phrase, which many items hold, would pair all of them with every document that
+uses it. So it leads only to those items of which the passage also has a *key word*: one of so many of the
+item's rarest words that no alignment without any of them scores enough. Nothing is lost that way.
+
+A bit filter of fixed size spares the join rows that could not match, and an upper bound on the score
+spares the alignment the pairs that could not score enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,16 +21,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltally.core.frames import derive, summarize
+from celltally.core.frames import derive, summarize, union_all
 from celltally.core.joins import Lookup, join_lookup
-from celltally.core.scratch import checkpoint, store
-from celltally.llm.arrays import SpanHasher, Words, as_lists, from_lists, ragged
+from celltally.core.scratch import checkpoint, measure, store
+from celltally.llm.arrays import SpanHasher, Words, as_lists, from_lists, offsets_of, ragged
 from celltally.llm.bit_filter import bit_filter, passing
 from celltally.llm.corpus import KEY, Batches, attach, keyed, map_slices, with_fields, working_space
 
 SEED_WORDS = 3
 MIN_SIMILARITY = 0.5
 
+# A seed that more items hold is a stock phrase.
+RARE_ITEMS = 8
+
 # An equal word scores `MATCH`; a changed, missing or extra word costs `PENALTY`.
 MATCH, PENALTY = 2, 1
 
@@ -40,30 +48,74 @@ CELLS_AT_ONCE = 1 << 16
 PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<long>, seeds array<long>, places array<long>"
 
 
-def _seeds(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.ndarray]:
-    """The word hashes of each text, then every seed with its text and its place there."""
+def _hashed(texts: pa.Array) -> tuple[Words, pa.ListArray, SpanHasher]:
+    """The words of a batch, each text's word hashes, and what hashes runs of them into seeds."""
     words = Words.of(texts, plain=True)
-    hashes, (owners, starts) = words.hashes(), words.windows(SEED_WORDS)
-    seeds = SpanHasher(hashes)(starts, starts + SEED_WORDS)
-    return as_lists(words.offsets, hashes.view(np.int64)), seeds, owners, starts - words.offsets[owners]
+    hashes = words.hashes()
+    return words, as_lists(words.offsets, hashes.view(np.int64)), SpanHasher(hashes)
 
 
 def _parse_items(batches: Batches) -> Batches:
+    """An item that is shorter than a seed is its own seed."""
     for batch in batches:
-        words, seeds, owners, _ = _seeds(batch["text"])
-        offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
-        yield pa.record_batch({"item": batch["item"], "item_words": words, "seeds": as_lists(offsets, seeds)})
+        words, hashes, seed_of = _hashed(batch["text"])
+        lengths = np.diff(words.offsets)
+        counts = np.maximum(lengths - SEED_WORDS + 1, lengths > 0)
+        owners, places = ragged(counts)
+        starts = words.offsets[owners] + places
+        seeds = as_lists(offsets_of(counts), seed_of(starts, starts + np.minimum(lengths, SEED_WORDS)[owners]))
+        yield pa.record_batch({"item": batch["item"], "item_words": hashes, "seeds": seeds})
 
 
-def _seeded_documents(batches: Batches, bits: Broadcast) -> Batches:
+def _seeded_documents(batches: Batches, bits: Broadcast, seed_sizes: Sequence[int]) -> Batches:
     for batch in batches:
-        words, seeds, owners, places = _seeds(batch["text"])
-        hits = passing(seeds, bits)
-        seeded, firsts = np.unique(owners[hits], return_index=True)
-        offsets = np.append(firsts, len(hits))
-        found = {"seeds": as_lists(offsets, seeds[hits]), "places": as_lists(offsets, places[hits])}
-        columns = {name: batch[name] for name in (*KEY, "doc_id")} | {"words": words}
-        yield pa.record_batch({name: column.take(seeded) for name, column in columns.items()} | found)
+        (words, hashes, seed_of), hits = _hashed(batch["text"]), []
+        for size in seed_sizes:
+            owners, starts = words.windows(size)
+            seeds = seed_of(starts, starts + size)
+            chosen = passing(seeds, bits)
+            hits.append([owners[chosen], starts[chosen], seeds[chosen]])
+        found = np.hstack(hits)
+        owners, starts, seeds = found[:, np.argsort(found[1])]
+        seeded, firsts = np.unique(owners, return_index=True)
+        offsets = np.append(firsts, len(owners))
+        listed = {"seeds": as_lists(offsets, seeds), "places": as_lists(offsets, starts - words.offsets[owners])}
+        columns = {name: batch[name] for name in (*KEY, "doc_id")} | {"words": hashes}
+        yield pa.record_batch({name: column.take(seeded) for name, column in columns.items()} | listed)
+
+
+def _key_words(words: np.ndarray, rarest_first: np.ndarray, needed: int) -> np.ndarray:
+    """The fewest of an item's rarest words without which no stretch of its `words` scores the `needed`."""
+
+    def are_enough(count: int) -> bool:
+        sums = offsets_of(np.where(np.isin(words, rarest_first[:count]), -PENALTY, MATCH))
+        return (sums - np.minimum.accumulate(sums)).max() < needed
+
+    return rarest_first[: bisect_left(range(len(rarest_first)), True, key=are_enough)]
+
+
+def _choose_key_words(items: pa.Array, rankings: pa.Array, needed: pa.Array) -> pa.Array:
+    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in (items, rankings, needed)))
+    return pa.array([_key_words(*row) for row in rows], items.type)
+
+
+def _key_word_index(items: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each `item` under every `group` of items that shares a stock phrase with it, and every `word` that is a key."""
+    used = items.selectExpr("item", "explode(array_distinct(item_words)) AS word")
+    counted = join_lookup(used, summarize(used, ["word"], holders="count(*)"), ["word"])
+    rankings = summarize(counted, ["item"], ranking="sort_array(collect_list(struct(holders, word))).word")
+    grouped = summarize(memberships, ["item"], groups="collect_set(group)").join(rankings, "item").join(items, "item")
+    keys = F.arrow_udf(_choose_key_words, items.schema["item_words"].dataType)("item_words", "ranking", "needed")
+    keyed_items = grouped.select("item", "reach", "groups", F.explode(keys).alias("word"))
+    return keyed_items.selectExpr("item", "reach", "word", "explode(groups) AS group")
+
+
+def _words_near(stock_hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `word` and its `place` within reach of a stock phrase, once for each `group` that has such a phrase."""
+    around = "explode(sequence(greatest(place div widest - 1, 0), place div widest + 1)) AS block"
+    blocks = stock_hits.selectExpr(*KEY, "group", "widest", around).distinct().join(texts, KEY)
+    listed = blocks.selectExpr("*", "posexplode(slice(words, int(block * widest) + 1, widest)) AS (step, word)")
+    return listed.selectExpr(*KEY, "group", "word", "block * widest + step AS place")
 
 
 def _padded(lists: pa.ListArray, filler: int) -> np.ndarray:
@@ -128,6 +180,29 @@ def _needed_score(size: str, min_similarity: float) -> str:
     return f"filter({scores}, score -> score = {PASSAGE_SCORE} OR try_divide(score, {perfect}) >= {min_similarity}D)[0]"
 
 
+def _pairs(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The passages, as their `words` and the number `skipped` before them, with each `item` that they may copy."""
+    entries = items.selectExpr("item", "reach", "explode(array_distinct(seeds)) AS seed")
+    holders = summarize(entries, ["seed"], holders="count(*)", group="bit_xor(item)", widest="max(reach)")
+    stock = Lookup.of(holders.where(f"holders > {RARE_ITEMS}"))
+    short = measure(items, sizes=f"collect_set(least(size(item_words), {SEED_WORDS}))")["sizes"]
+    seeding = partial(_seeded_documents, bits=bit_filter(entries, "seed"), seed_sizes=[*{SEED_WORDS, *short} - {0}])
+    seeded = store(map_slices(keyed(docs, F.col("doc_id").cast("long"), "text"), seeding, PASSAGES_SCHEMA))
+
+    seeds = seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    texts = seeded.select(*KEY, "doc_id", "words").distinct()
+    hits = join_lookup(seeds, stock.join(entries, ["seed"], "left_anti"), ["seed"])
+    if not stock.is_empty:
+        index = _key_word_index(items, stock.join(entries, ["seed"]))
+        nearby = _words_near(stock.join(seeds, ["seed"]), texts)
+        hits = union_all([hits, join_lookup(nearby, index, ["group", "word"])])
+
+    # An alignment that scores enough is at most `reach` words long, so it lies within one block of any of its words.
+    blocks = hits.selectExpr(*KEY, "item", "reach", "int(greatest(place div reach - 1, 0) * reach) AS skipped")
+    passages = derive(blocks.distinct().join(texts, KEY), words="slice(words, skipped + 1, 3 * reach)")
+    return join_lookup(passages, items.select("item", "item_words", "needed"), ["item"])
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> DataFrame:
     """The best alignment of each document, by `KEY`, with each distinct `item` that it copies."""
     if not 0 < min_similarity <= 1:
@@ -137,21 +212,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
         items = store(map_slices(distinct, _parse_items, "item long, item_words array<long>, seeds array<long>"))
         items = derive(items, needed=_needed_score("size(item_words)", min_similarity))
         items = derive(items, reach=f"size(item_words) + int(({MATCH} * size(item_words) - needed) div {PENALTY})")
-        index = Lookup.of(items.selectExpr("item", "reach", "explode(array_distinct(seeds)) AS seed"))
-        texts = keyed(docs, F.col("doc_id").cast("long"), "text")
-        seeding = partial(_seeded_documents, bits=bit_filter(index.table, "seed"))
-        seeded = store(map_slices(texts, seeding, PASSAGES_SCHEMA))
-
-        # An alignment that scores enough is at most `reach` words long, so it lies within one block of its seed's.
-        hits = index.join(seeded.selectExpr(*KEY, "inline(arrays_zip(seeds, places)) AS (seed, place)"), ["seed"])
-        blocks = hits.selectExpr(*KEY, "item", "reach", "int(greatest(place div reach - 1, 0) * reach) AS skipped")
-        passages = derive(
-            blocks.distinct().join(seeded.select(*KEY, "doc_id", "words").distinct(), KEY),
-            words="slice(words, skipped + 1, 3 * reach)",
-        )
-        pairs = join_lookup(passages, items.select("item", "item_words", "needed"), ["item"])
         align = F.arrow_udf(_align, "score long, first long, stop long")
-        copies = with_fields(pairs, align("item_words", "words", "needed")).where("score >= needed")
+        copies = with_fields(_pairs(docs, items), align("item_words", "words", "needed")).where("score >= needed")
         similarity = f"score / ({MATCH} * size(item_words))"
         spans = derive(copies, similarity=similarity, start_word="skipped + first", stop_word="skipped + stop")
         earliest_best = "min_by(struct(score, similarity, start_word, stop_word), (-score, start_word, stop_word))"
@@ -162,13 +224,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per document and item of `benchmark` (`item_id`, `text`) of which it holds an exact or edited copy.
 
-    Words are compared without case or punctuation. Besides `doc_id` and `item_id`, a row has the best
-    alignment's `score`, its `similarity` (the share of a perfect score) and its words in the document,
-    from `start_word` (counted from 0) up to `stop_word`. At 0.5, a third of the words may be changed.
+    Words are compared without case or punctuation, and in scripts without spaces each character is one.
+    Besides `doc_id` and `item_id`, a row has the best alignment's `score`, its `similarity` (the share of a
+    perfect score) and its words in the document, from `start_word` (counted from 0) up to `stop_word`.
+    At 0.5, a third of the words may be changed.
     Whatever its similarity, a passage counts if it reaches `PASSAGE_SCORE`, as 13 equal words in a row do.
 
-    A copy is found if it shares one seed with the item. Null and empty texts and items of fewer
-    than `SEED_WORDS` words match nothing. Repeated rows give one row, and null ids are passed through.
+    A copy is found if it shares one seed with the item; an item of eight words or fewer must occur whole.
+    Texts and items that are null or have no word match nothing.
+    Repeated rows give one row, and null ids are passed through.
     """
     ids = benchmark.selectExpr("xxhash64(text) AS item", "item_id").distinct()
     matches = join_lookup(_matches(docs, benchmark, min_similarity), ids, ["item"])

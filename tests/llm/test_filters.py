@@ -2,10 +2,12 @@
 
 import math
 import textwrap
+import time
 
 import pytest
 
 from celltally.core.joins import BROADCAST_BYTES_SETTING
+from celltally.llm import decontamination
 from celltally.llm.decontamination import find_contamination
 from celltally.llm.language_id import identify_languages, train_language_model
 from celltally.llm.license_templates import LICENSE_NAMES, LICENSE_PASSAGES
@@ -107,7 +109,44 @@ def test_a_wrapped_notice_without_blank_lines_states_its_own_license_only(spark)
     assert set(LICENSE_NAMES) <= set(LICENSE_PASSAGES)
 
 
-def test_every_run_of_lines_is_compared(spark):
+def test_every_passage_is_found_inside_a_one_line_text(spark):
+    # The words around the notices are made up for the test, and put the notices across the edges of blocks.
+    words = Writer(26).words(250)
+    texts = [" ".join([*words, *passage.split(), *words]) for passage in LICENSE_PASSAGES.values()]
+    found = by_id(scan_licenses(documents(spark, texts)), "licenses", "dice")
+    assert found == [([name], 1) for name in LICENSE_PASSAGES]
+
+
+def test_versions_variants_and_denials_are_told_apart(spark):
+    lesser = LICENSE_PASSAGES["LGPL-2.1"].replace("program", "library")
+    stated = {
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": ["LGPL-3.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n\n{lesser}": ["LGPL-2.1"],
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991": ["LGPL-2.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nCREATIVE COMMONS CORPORATION IS NOT": ["CC0-1.0"],
+        f"{LICENSE_PASSAGES['MPL-1.1']}\nAll Rights Reserved.": ["All-Rights-Reserved", "MPL-1.1"],
+        "This work is licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        f"This work is licensed under {LICENSE_NAMES['CC-BY-NC-ND-4.0'][1]}.": ["CC-BY-NC-ND-4.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 International License.": [],
+        LICENSE_PASSAGES["GPL-2.0"].replace("version 2", "version 1"): [],
+        "This project is licensed under the Example License.": [],
+        "This project is **not** licensed under the MIT License.": [],
+        "It isn't released under the Apache License, Version 2.0, but licensed under the MIT License.": ["MIT"],
+        "Do not copy. All rights reserved.": ["All-Rights-Reserved"],
+    }
+    assert dict(zip(stated, by_id(scan_licenses(documents(spark, list(stated))), "licenses"))) == stated
+
+
+def test_the_work_is_linear_in_a_text_of_repeated_notices(spark):
+    def seconds(lines):
+        start, docs = time.perf_counter(), documents(spark, ["All rights reserved.\n" * lines])
+        assert by_id(scan_licenses(docs), "licenses", "dice") == [(["All-Rights-Reserved"], 1)]
+        return time.perf_counter() - start
+
+    assert 15 * seconds(10_000) > seconds(100_000)
+
+
+def test_every_run_of_words_is_compared(spark):
     # The template and its edited copies, with blank and repeated lines, are made up for the test.
     writer = Writer(25)
     template, texts, best = " ".join(writer.words(20)), [], []
@@ -116,9 +155,8 @@ def test_every_run_of_lines_is_compared(spark):
         lines = textwrap.wrap(" ".join(words), writer.randrange(12, 50))
         at = writer.randrange(len(lines))
         lines[at:at] = [lines[at], ""] * writer.choice([0, 1, 15])
-        runs = [run for size in range(1, len(lines) + 1) for run in plain.windows_of(lines, size)]
         texts.append("\n".join(lines))
-        best.append(max(plain.dice(" ".join(run), template) for run in runs))
+        best.append(plain.best_dice(texts[-1], template))
     table = spark.createDataFrame([("L", template)], "license string, text string")
     found = by_id(scan_licenses(documents(spark, texts), table), "dice")
     assert any(found) and found == [dice if dice >= 0.8 else None for dice in best]
@@ -131,7 +169,7 @@ def test_size_bounds_lose_no_template(spark, broadcast_bytes):
     bodies = [writer.edited(words, writer.randrange(2), ["new"]) for words in list(templates.values()) * 25]
     texts = [" ".join((words + writer.words(99))[: round(len(words) * writer.uniform(0.6, 1.6))]) for words in bodies]
     rows = [(name, " ".join(words)) for name, words in templates.items()]
-    best = [max(plain.dice(text, template) for _, template in rows) for text in texts]
+    best = [max(plain.best_dice(text, template) for _, template in rows) for text in texts]
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         table = spark.createDataFrame([*rows, *rows, (None, texts[0]), ("empty", None)], "license string, text string")
         found = by_id(scan_licenses(documents(spark, texts), table), "dice")
@@ -145,19 +183,21 @@ def test_native_operators_run_no_python(spark, capsys, operator):
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
-def test_contamination_against_full_alignment(spark, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "rare_items"), [("0", 3), ("100000000", 0), ("100000000", 8)])
+def test_contamination_against_full_alignment(spark, monkeypatch, broadcast_bytes, rare_items):
+    monkeypatch.setattr(decontamination, "RARE_ITEMS", rare_items)
     writer, stock = Writer(15), "which of the following is".split()
     items = [stock + writer.words(size) for size in (20, 30, 45, 60)]
     leaks = [writer.edited(item, writer.randrange(len(item) // 2), writer.words(50)) for item in items * 10]
     leaks += [items[0]] * 40 + [stock] * 120
     texts = [f"{writer.line(writer.randrange(1, 150))} “{', '.join(leak).upper()}” {writer.line(9)}" for leak in leaks]
-    rows = [(number, " ".join(item)) for number, item in enumerate(items)]
+    needed = [min(len(item), 26) for item in items] + [4]
+    rows = [(number, " ".join(item)) for number, item in enumerate([*items, ["of", "the"]])]
     scores = [(at, number, plain.alignment_score(item, text)) for at, text in enumerate(texts) for number, item in rows]
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        benchmark = spark.createDataFrame([*rows, rows[0], (8, None), (9, "of the")], "item_id long, text string")
+        benchmark = spark.createDataFrame([*rows, rows[0], (8, None), (9, "...")], "item_id long, text string")
         found = find_contamination(documents(spark, texts + AWKWARD_TEXTS), benchmark).collect()
-    assert sorted(row[:3] for row in found) == [row for row in scores if row[2] >= min(len(items[row[1]]), 26)]
+    assert sorted(row[:3] for row in found) == [row for row in scores if row[2] >= needed[row[1]]]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
@@ -188,3 +228,33 @@ def test_a_short_item_must_occur_whole_and_a_match_tells_its_words(spark):
     benchmark = spark.createDataFrame([(None, "one two three four")], "item_id long, text string")
     docs = documents(spark, ["one two three five", "so " * 50 + "One, two; three - four! And on."])
     assert [tuple(row) for row in find_contamination(docs, benchmark).collect()] == [(1, None, 8, 1, 50, 54)]
+
+
+def test_items_in_unspaced_scripts_are_found_verbatim_and_edited(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["下列哪一种气体在空气中含量最多，请说明理由？", "日本でいちばん長い川はどれですか。", "𠮷野家"]
+    texts = [f"今天的练习如下：{items[0]}答案见后。", "请问下面哪一种气体在大气中含量最多, 请说出理由", f"問3{items[1]}"]
+    texts += ["x𠮷野家y", "空气中含有多种气体，其中一种最多。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = by_id(find_contamination(documents(spark, texts), benchmark), "doc_id", "item_id", "score")
+    assert found == [(0, 0, 40), (1, 0, 31), (2, 1, 32), (3, 2, 6)]
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    # The items and documents are made up for the test. The last shares no three words with item 7 but the phrase.
+    def phrased(name, count):
+        return [f"which of the following {' '.join(f'{name}{n}x{at}' for at in range(24))}" for n in range(count)]
+
+    compared, pairs = [], decontamination._pairs
+
+    def counted(*tables):
+        found = pairs(*tables)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(decontamination, "_pairs", counted)
+    items = phrased("item", 1000)
+    edited = " ".join("so" if at > 3 and at % 3 == 1 else word for at, word in enumerate(items[7].split()))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, [*phrased("doc", 1000), edited]), benchmark)
+    assert by_id(found, "doc_id", "item_id") == [(1000, 7)] and compared == [1]
