@@ -1,7 +1,8 @@
 """From raw documents to token ids: language ID, line dedup, near-duplicate removal, decontamination and BPE.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
-last return the columns of the documents.
+last return the columns of the documents. In every stage a text of any length is read whole, an empty
+table gives an empty one, and further columns never clash with an operator's, whatever their names.
 """
 
 from __future__ import annotations
@@ -30,30 +31,49 @@ def _unpacked(rows: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those like none of them, and relabel the rest."""
+    """Learn the languages from the labelled documents, drop those like none of them, and relabel the rest.
+
+    Null texts and those without a letter go. A null `lang` only keeps its row from being learned from, languages
+    that tie give the first name, and repeated rows stay. Other columns pass through; no rows give no rows.
+    """
     predicted = identify_languages(_packed(docs), train_language_model(docs))
     return _unpacked(predicted.where("kept"), docs, lang="lang_pred")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that are left without any."""
+    """Remove the lines that repeat an earlier one, and the documents that are left without any.
+
+    So null and empty texts go. The least `doc_id` is the earliest, and a null one the latest; repeated rows get
+    equal results. `n_chars` is brought up to date and other columns pass through; no rows give no rows.
+    """
     cleaned = deduplicate_lines(_packed(docs)).where("n_removed < n_lines")
     return _unpacked(cleaned, docs, text="kept_text", n_chars="bigint(length(kept_text))")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document in every group of near duplicates."""
+    """Keep one row of the first document in every group of near duplicates.
+
+    Null and empty texts are like no other, and stay. Of repeated rows one stays, and a null `doc_id` comes
+    last. Other columns pass through; no rows give no rows.
+    """
     return _unpacked(drop_near_duplicates(_packed(docs)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an exact or edited copy of a benchmark item, or a long passage of one."""
+    """Drop the documents that hold an exact or edited copy of a benchmark item, or a long passage of one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows stay or go together. Other
+    columns pass through; no rows give no rows, and an empty benchmark drops nothing.
+    """
     flagged = flag_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unpacked(flagged.where("NOT contaminated"), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `ids` and `n_tokens`, and whether they decode to its text again (`round_trips`)."""
+    """Each document's `ids` and `n_tokens`, and whether they decode to its text again (`round_trips`).
+
+    A null text counts as empty. Every row gives one, repeated or not, and no other column is read.
+    """
     ranks = read_ranks(vocabulary_file(BYTE_RANKS_FILE))
     decoded = round_trip_byte_pairs(docs.select("doc_id", "text"), ranks)
     round_trips = "decoded = binary(coalesce(text, '')) AS round_trips"
