@@ -45,14 +45,14 @@ PASSAGE_SCORE = 13 * MATCH
 
 CELLS_AT_ONCE = 1 << 16
 
-PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<long>, seeds array<long>, places array<long>"
+PASSAGES_SCHEMA = "doc long, version long, doc_id long, words array<int>, seeds array<long>, places array<long>"
 
 
 def _hashed(texts: pa.Array) -> tuple[Words, pa.ListArray, SpanHasher]:
-    """The words of a batch, each text's word hashes, and what hashes runs of them into seeds."""
+    """The words of a batch, each text's 32-bit word hashes, and what hashes runs of them into seeds."""
     words = Words.of(texts, plain=True)
     hashes = words.hashes()
-    return words, as_lists(words.offsets, hashes.view(np.int64)), SpanHasher(hashes)
+    return words, as_lists(words.offsets, hashes.astype(np.int32)), SpanHasher(hashes)
 
 
 def _parse_items(batches: Batches) -> Batches:
@@ -209,7 +209,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
         raise ValueError("min_similarity must be above 0 and at most 1")
     with working_space(docs.sparkSession):
         distinct = benchmark.selectExpr("xxhash64(text) AS item", "text").distinct()
-        items = store(map_slices(distinct, _parse_items, "item long, item_words array<long>, seeds array<long>"))
+        items = store(map_slices(distinct, _parse_items, "item long, item_words array<int>, seeds array<long>"))
         items = derive(items, needed=_needed_score("size(item_words)", min_similarity))
         items = derive(items, reach=f"size(item_words) + int(({MATCH} * size(item_words) - needed) div {PENALTY})")
         align = F.arrow_udf(_align, "score long, first long, stop long")
