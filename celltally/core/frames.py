@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import Any
@@ -51,15 +52,26 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def one_share_per_core(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are tiny but each take long, whose partitions Spark must not size by bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def names_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """A `file_name` column holding `names`."""
     return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
 
 
+@contextmanager
+def started(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run steps beside the block, which gets their futures and does not end before them."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    with started(spark, *steps) as running:
         return [step.result() for step in running]
 
 

@@ -111,6 +111,8 @@ def _offer_indels(best: np.ndarray, offers: np.ndarray, keys: np.ndarray, point:
     heard, shifted = padded[:, MAX_INDEL:], sliding_window_view(padded, offers.shape[1], axis=1)
     for step in 1 << np.arange(MAX_INDEL.bit_length()):
         rows = np.flatnonzero(keys[step:] - keys[:-step] <= MAX_INDEL)
+        if not len(rows):
+            break
         skipped = keys[rows + step] - keys[rows]
         moved = shifted[rows + step, MAX_INDEL - skipped] - skipped[:, None] * point
         inserted[rows], heard[rows] = np.maximum(inserted[rows], moved), np.maximum(heard[rows], moved)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import concurrently, derive, summarize, union_all
+from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint
 from celltally.operators.alignment.introns import (
     LOCUS,
@@ -69,20 +70,24 @@ def place_on_genome(
     """
     genome = index.tiles.reaching(mates.longest)
     offsets, too_many = disjoint_offsets(settings.max_mismatches), f"{mismatch_budget(settings.max_mismatches)} + 1"
-    places, sites = concurrently(
-        introns.sparkSession, lambda: index.look_up(seeds_at(mates.rows, offsets)), lambda: splice_sites(introns)
+    places, sites, spanning = concurrently(
+        introns.sparkSession,
+        lambda: index.look_up(seeds_at(mates.rows, offsets)),
+        lambda: splice_sites(introns),
+        lambda: junction_words(introns, genome),
     )
-    seeds = checkpoint(places.rarest_seeds(seeds_at(mates.sequences(), offsets), settings.max_mismatches))
+    seeds = places.rarest_seeds(seeds_at(mates.sequences(), offsets), settings.max_mismatches)
     in_repeat, repeats = f"coalesce(occurrences, 0) > {OCCURRENCES_PER_SLICE}", None
     if places.frequent.measured["most"] > OCCURRENCES_PER_SLICE:
+        seeds = checkpoint(seeds)
         repeats = RepeatClasses.of(seeds.where(in_repeat), places, genome.reaching(2 * mates.longest), settings)
 
-    def matches_at(junctions: DataFrame, their_sites: IntervalIndex) -> DataFrame:
+    def matches_at(their_sites: IntervalIndex, their_words: Lookup) -> DataFrame:
         """The seeds across some introns, and those in the copies of a repeat that lie beside them."""
-        words = junction_words(junctions, genome)
-        return places.matches(seeds, words.unionByName(repeats.words_at(their_sites)) if repeats else words)
+        across = their_words.join(seeds, ["word"])
+        return union_all([across, repeats.matches_at(seeds, their_sites)]) if repeats else across
 
-    matches = union_all([places.matches(seeds.where(f"NOT {in_repeat}")), matches_at(introns, sites)])
+    matches = union_all([places.matches(seeds.where(f"NOT {in_repeat}")), matches_at(sites, spanning)])
     diagonals = verify(diagonals_of(matches), genome, settings.max_mismatches)
     diagonals = derive(diagonals, to_beat=f"least(min(mismatches) OVER (PARTITION BY seq, part), {too_many})")
     diagonals = checkpoint(diagonals.where("mismatches = 0 OR to_beat > 0"))
@@ -99,8 +104,8 @@ def place_on_genome(
         hits = checkpoint(hits)
         discovered = checkpoint(_discover_introns(_best_loci(hits, settings.max_loci), mates, introns))
         sites = splice_sites(discovered)
-        spanning = derive(diagonals_of(matches_at(discovered, sites)), to_beat=too_many)
-        candidates = across_known_introns(union_all([unsettled, spanning]), sites, settings.min_overhang)
+        crossing = derive(diagonals_of(matches_at(sites, junction_words(discovered, genome))), to_beat=too_many)
+        candidates = across_known_introns(union_all([unsettled, crossing]), sites, settings.min_overhang)
         hits = hits.unionByName(verify_gapped(candidates, genome))
 
     cigar = f"if(gap = 0, concat({READ_LENGTH}, 'M'), concat(split, 'M', gap, 'N', {READ_LENGTH} - split, 'M'))"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from celltally.core.frames import derive, derive_once, summarize
+from celltally.core.joins import Lookup
 from celltally.functions.base_matching import best_split
 from celltally.functions.reads import reverse_complement
 from celltally.operators.alignment.mates import AlignerSettings
@@ -20,14 +21,14 @@ from celltally.operators.sequences import Tiles
 LOCUS = ["seq", "contig", "pos", "strand", "gap"]
 
 
-def junction_words(introns: DataFrame, genome: Tiles) -> DataFrame:
-    """The words that span each intron, placed as if the exon before it simply went on."""
+def junction_words(introns: DataFrame, genome: Tiles) -> Lookup:
+    """Each `word` that spans an intron, at the (contig, pos, found_side) it would have if the exon went on."""
     flanked = derive(introns, origin=f"greatest(first_pos - {SEED - 1}, 1)")
     flanked = genome.with_bases(flanked, "origin", "first_pos - origin", "before")
     flanked = genome.with_bases(flanked, "last_pos + 1", str(SEED - 1), "after")
     joined = derive(flanked, bases="string(concat(before, after))").where(f"length(bases) >= {SEED}")
     words = hash_words(joined, "bases", f"explode(sequence(0, length(bases) - {SEED})) AS offset")
-    return words.selectExpr("contig", "origin + offset AS pos", "word", "side")
+    return Lookup.of(words.selectExpr("contig", "origin + offset AS pos", "word", "side AS found_side"))
 
 
 def splice_sites(introns: DataFrame) -> IntervalIndex:

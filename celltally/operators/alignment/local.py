@@ -37,8 +37,9 @@ SUPPORT_RATIO = 4
 
 # A bundle's loci begin within 2^19 positions, and have about so many read bases on all their diagonals.
 STRETCH_BITS = 19
-BUNDLE_BASES = 1 << 21
+BUNDLE_BASES = 1 << 20
 
+DIAGONAL = ["digest", "strand", "contig", "length", "start"]
 BUNDLE = ["contig", "stretch", "salt"]
 HITS_SCHEMA = """seq string, strand string, contig string,
     pos long, end_pos long, cigar string, mismatches int, score int"""
@@ -55,6 +56,7 @@ def _unproven(seeds: DataFrame, anchored: DataFrame, sequences: DataFrame, genom
 
     Such a locus loses a mismatch's worth within each of those that are disjoint, or a clipped base
     at an end of the read. A read that beats this ceiling on an `anchored` diagonal has no such locus.
+    Of a word that recurs within the read, as in a simple repeat, the first and the last seed stand for all.
     """
     is_disjoint = f"occurrences IS NULL AND offset % {SEED} = 0"
     loss = f"least({1 + MISMATCH}, 1 + offset, 1 + length - offset - {SEED})"
@@ -65,19 +67,23 @@ def _unproven(seeds: DataFrame, anchored: DataFrame, sequences: DataFrame, genom
         frequent="collect_list(nvl2(occurrences, struct(length, offset, word, side, occurrences), NULL))",
     ).where("size(frequent) > 0")
     tried = reads.select("digest").join(sequences.hint("merge"), "digest").join(anchored.hint("merge"), "digest")
-    beside = genome.with_padded_bases(tried.drop("seeds").distinct(), "start", "length", "bases")
+    beside = genome.with_padded_bases(tried, "start", "length", "bases")
     scored = beside.withColumn("score", gapless_score("seq", "strand", "bases", MISMATCH))
     judged = reads.join(summarize(scored, ["digest"], score="max(score)").hint("merge"), "digest", "left")
-    return judged.where("coalesce(score, 0) <= ceiling").selectExpr("digest AS seq", "inline(frequent)")
+    needed = judged.where("coalesce(score, 0) <= ceiling").selectExpr("digest AS seq", "inline(frequent)")
+    word = ["seq", "length", "word", "side", "occurrences"]
+    outermost = summarize(needed, word, offsets="array_distinct(array(min(offset), max(offset)))")
+    return outermost.selectExpr(*word, "explode(offsets) AS offset")
 
 
 def _seeded_diagonals(
-    seeds: DataFrame, places: SeedPlaces, sequences: DataFrame, genome: Tiles, introns: DataFrame
+    seeds: DataFrame, places: SeedPlaces, sequences: DataFrame, genome: Tiles, spanning: Lookup
 ) -> DataFrame:
     """The diagonals of all seeds, less those of frequent seeds that provably lead to no best locus of their own."""
     seeds = checkpoint(places.counted(seeds))
     rare = places.matches(seeds.where("occurrences IS NULL"))
-    anchored = _diagonals(union_all([rare, places.matches(seeds, junction_words(introns, genome))]))
+    matched = _diagonals(union_all([rare, spanning.join(seeds, ["word"])]))
+    anchored = checkpoint(summarize(matched.repartition("digest"), DIAGONAL, seeds="bit_or(seeds)"))
     return union_all([anchored, _diagonals(places.matches(_unproven(seeds, anchored, sequences, genome)))])
 
 
@@ -89,8 +95,7 @@ def _across_long_introns(diagonals: DataFrame, sites: IntervalIndex) -> DataFram
         "start - shift + gap AS farthest",
         "explode(nvl2(gap, array(start - shift, start - shift + gap), array(start))) AS start",
     )
-    keys = ["digest", "strand", "contig", "length", "start"]
-    return summarize(linked.repartition(*keys[:3]), keys, seeds="bit_or(seeds)", farthest="max(farthest)")
+    return summarize(linked.repartition(*DIAGONAL[:3]), DIAGONAL, seeds="bit_or(seeds)", farthest="max(farthest)")
 
 
 def _loci(diagonals: DataFrame, max_intron: int) -> DataFrame:
@@ -186,13 +191,14 @@ def best_local_hits(
     last, stride = f"{READ_LENGTH} - {SEED}", f"if({READ_LENGTH} > {SHORT_READ}, {SEED_STRIDE}, {SEED_STRIDE // 2})"
     offsets = f"array_append(sequence(0, {last} - 1, {stride}), {last})"
     sequences = mates.sequences().selectExpr("seq", f"{DIGEST} AS digest")
-    places, genome, long_introns = concurrently(
+    places, genome, spanning, long_introns = concurrently(
         introns.sparkSession,
         lambda: index.look_up(seeds_at(mates.rows, offsets, shortest=MIN_SCORE)),
         lambda: index.tiles.reaching(mates.longest),
+        lambda: junction_words(introns, index.tiles),
         lambda: splice_sites(introns.where(f"last_pos - first_pos >= {settings.max_intron}")),
     )
-    seeded = _seeded_diagonals(seeds_at(sequences, offsets, DIGEST, MIN_SCORE), places, sequences, genome, introns)
+    seeded = _seeded_diagonals(seeds_at(sequences, offsets, DIGEST, MIN_SCORE), places, sequences, genome, spanning)
     loci = _loci(_across_long_introns(seeded, long_introns), settings.max_intron)
     hits = _align_bundles(checkpoint(loci.join(sequences.hint("merge"), "digest")), index.tiles, introns, settings)
     ranked = derive(hits, rank="rank() OVER (PARTITION BY seq ORDER BY score DESC)")

@@ -113,9 +113,10 @@ class RepeatClasses:
         chosen = join_lookup(hopeful, rarer_ends, [*read, "at_head"])
         return self._diagonals(chosen, self._places(chosen, self.members)).drop("mismatches")
 
-    def words_at(self, sites: IntervalIndex) -> DataFrame:
-        """The places from which a read may reach one of the splice `sites`, as words of an index."""
-        return sites.join(self.members).select("contig", "pos", *WORD).distinct()
+    def matches_at(self, seeds: DataFrame, sites: IntervalIndex) -> DataFrame:
+        """Each seed with those places of its word from which a read may reach one of the splice `sites`."""
+        nearby = sites.join(self.members).selectExpr("contig", "pos", "word", "side AS found_side")
+        return join_lookup(seeds, nearby.distinct(), ["word"])
 
     def _places(self, checks: DataFrame, members: DataFrame) -> DataFrame:
         contexts = join_lookup(self.windows, checks.select("class_id").distinct(), ["class_id"])

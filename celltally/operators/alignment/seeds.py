@@ -148,7 +148,7 @@ class SeedIndex:
         words = checkpoint(prefilter(self.words, seeds, "word"))
         counts = summarize(words, ["word"], occurrences="count(*)").where(f"occurrences > {FREQUENT_ABOVE}")
         unfiled = SeedPlaces.of(words, checkpoint(counts))
-        return replace(unfiled, words=unfiled.filed(words))
+        return replace(unfiled, words=derive(unfiled.counted(words), slot=_slot()))
 
 
 @dataclass(frozen=True)
@@ -178,10 +178,6 @@ class SeedPlaces:
         """Measure the stored (word, occurrences) of the `frequent` words."""
         return cls(words, Lookup.of_stored(frequent, most="coalesce(max(occurrences), 0)"))
 
-    def filed(self, words: DataFrame) -> DataFrame:
-        """More (contig, pos, word, side) rows in the form of this index."""
-        return self.counted(words).selectExpr(f"{_slot()} AS slot", "contig", "pos", "side")
-
     def counted(self, rows: DataFrame) -> DataFrame:
         """Add the `occurrences` of each `word` if it is frequent."""
         return self.frequent.join(rows, ["word"], "left")
@@ -199,14 +195,13 @@ class SeedPlaces:
         enough = f"{mismatch_budget(max_mismatches)} + least(ends_so_far, 1)"
         return with_parts(marked.where(f"is_anchor OR place <= {enough}"))
 
-    def matches(self, seeds: DataFrame, words: DataFrame | None = None) -> DataFrame:
-        """Each counted seed with every (contig, pos, found_side) of its word, in the index or in other `words`.
+    def matches(self, seeds: DataFrame) -> DataFrame:
+        """Each counted seed with every (contig, pos, found_side) of its word.
 
         A very frequent word has many slots, so that many tasks share the work it makes.
         """
         sliced = seeds.where("word IS NOT NULL").selectExpr("*", f"explode(sequence(0L, {_slices()} - 1)) AS slot")
-        places = self.words if words is None else self.filed(words)
-        found = places.selectExpr("slot", "contig", "pos", "side AS found_side")
+        found = self.words.selectExpr("slot", "contig", "pos", "side AS found_side")
         return derive(sliced, slot="word ^ slot").join(found.hint("merge"), "slot")
 
     def matches_between(self, seeds: DataFrame, low: str, high: str) -> DataFrame:

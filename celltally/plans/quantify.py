@@ -56,10 +56,9 @@ def quantify_chunks(
     settings = {"source": source, "organism": organism, "analysis": analysis, "recipe": recipe}
     (run,) = open_outputs([output], mode, job="quantify", **settings)
     ledger = Ledger(spark, storage.join(run.folder, WAVES, run.run_id))
-    quantifier = Quantifier(ledger, organism, analysis, recipe)
-    quantifier.add(source, source, None if analysis.method == "two-pass" else samples_per_wave)
-    rejected = ledger.read(REJECTED).drop("origin")
-    measures, _ = concurrently(spark, quantifier.measures, lambda: write_table(rejected, run, REJECTED))
+    wave_size = None if analysis.method == "two-pass" else samples_per_wave
+    measures = Quantifier(ledger, organism, analysis, recipe).add(source, source, wave_size)
+    write_table(ledger.read(REJECTED).drop("origin"), run, REJECTED)
     return publish_measures(measures, run)
 
 

@@ -49,5 +49,5 @@ def analyse_study(
     open_outputs([study], Mode.RESUME, job="study", index=Run.current(index.folder).run_id, analysis=analysis)
 
     quantifier = Quantifier(Ledger(spark, study), index, analysis)
-    quantifier.add(source, origin or storage.canonical(source), samples_per_wave)
-    return publish_measures(quantifier.measures(), *start_reports())
+    measures = quantifier.add(source, origin or storage.canonical(source), samples_per_wave)
+    return publish_measures(measures, *start_reports())

@@ -8,14 +8,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.core import storage
-from celltally.core.frames import concurrently, derive, summarize, union_all
+from celltally.core.frames import concurrently, derive, started, summarize, union_all
 from celltally.core.joins import densify
 from celltally.core.scratch import checkpoint, gathered, leaving_nothing
 from celltally.functions.text import literal
@@ -94,40 +94,37 @@ def plan_waves(files: DataFrame, samples_per_wave: int | None) -> Iterator[Wave]
 
 @dataclass(frozen=True)
 class Quantifier:
-    """Adds chunks to a ledger. The organism is loaded once for all waves, and its words only if there is one."""
+    """Adds chunks to a ledger."""
 
     ledger: Ledger
     organism: Organism | StoredIndex
     analysis: Analysis
     recipe: Recipe | None = None
 
-    def add(self, source: str, origin: str, samples_per_wave: int | None) -> None:
-        """Align and count those chunks at `source` that the ledger does not yet have from this `origin`."""
-        finished = self.ledger.read("chunks").where(F.col("origin") == origin)
-        pending = list_files(self.ledger.spark, source).join(finished, "file_name", "left_anti")
-        for wave in plan_waves(pending, samples_per_wave):
-            targets, exons = concurrently(self.ledger.spark, lambda: self._targets, lambda: self._exons)
-            with leaving_nothing(self.ledger.spark):
-                self._run(wave, source, origin, targets, exons)
-            log.info("committed the chunks from %s to %s", wave.first, wave.last)
-
-    def measures(self) -> DataFrame:
+    def add(self, source: str, origin: str, samples_per_wave: int | None) -> DataFrame:
+        """Align and count those chunks at `source` that the ledger does not yet have from this `origin`.
+
+        The organism is loaded once for all waves. Returns the measures of the whole ledger.
+        """
+        spark, organism, method = self.ledger.spark, self.organism, self.analysis.method
+        with started(spark, lambda: organism.targets(spark, method), lambda: organism.exons(spark)) as (targets, exons):
+            finished = self.ledger.read("chunks").where(F.col("origin") == origin)
+            pending = list_files(spark, source).join(finished, "file_name", "left_anti")
+            for wave in plan_waves(pending, samples_per_wave):
+                with leaving_nothing(spark):
+                    self._run(wave, source, origin, targets, exons)
+                log.info("committed the chunks from %s to %s", wave.first, wave.last)
+            return self._measures(exons.result())
+
+    def _measures(self, exons: DataFrame) -> DataFrame:
         """Each sample's tallies over all finished waves. The zeros of genes are not stored, but filled in here."""
         totals = summarize(self.ledger.read("tallies"), MEASURE_KEY, tally="sum(tally)")
         if not self.analysis.zeros:
             return totals
-        counts, genes = derive(totals, gene="if(kind = 'gene', feature, NULL)"), self._exons.select("gene").distinct()
-        filled = densify(counts, "sample_name", "gene", "tally", genes).fillna(0)
+        counts = derive(totals, gene="if(kind = 'gene', feature, NULL)")
+        filled = densify(counts, "sample_name", "gene", "tally", exons.select("gene").distinct()).fillna(0)
         return union_measures(filled, totals.where("kind = 'qc'"))
 
-    @cached_property
-    def _targets(self) -> Targets:
-        return self.organism.targets(self.ledger.spark, self.analysis.method)
-
-    @cached_property
-    def _exons(self) -> DataFrame:
-        return self.organism.exons(self.ledger.spark)
-
     def _ribosomal_intervals(self, exons: DataFrame) -> DataFrame | None:
         parts = []
         if self.analysis.ribosomal_type:
@@ -136,13 +133,14 @@ class Quantifier:
             parts.append(read_interval_list(read_lines(exons.sparkSession, self.analysis.ribosomal_intervals)))
         return union_all(parts) if parts else None
 
-    def _run(self, wave: Wave, source: str, origin: str, targets: Targets, exons: DataFrame) -> None:
+    def _run(self, wave: Wave, source: str, origin: str, targets: Future[Targets], exons: Future[DataFrame]) -> None:
         label, checked = uuid.uuid4().hex, CheckedChunks.of(wave.lines(source)).stored()
 
         def count() -> None:
             mates = Mates.of(self.recipe.clean(checked.reads()) if self.recipe else checked.reads())
-            sparse, ribosomal = replace(self.analysis, zeros=False), self._ribosomal_intervals(exons)
-            self.ledger.table("tallies").append(quantify(mates, targets, exons, sparse, ribosomal), label)
+            sparse, ribosomal = replace(self.analysis, zeros=False), self._ribosomal_intervals(exons.result())
+            measures = quantify(mates, targets.result(), exons.result(), sparse, ribosomal)
+            self.ledger.table("tallies").append(measures, label)
 
         rejected = derive(checked.rejected(), origin=literal(origin))
         concurrently(self.ledger.spark, count, lambda: self.ledger.table(REJECTED).append(rejected, label))
