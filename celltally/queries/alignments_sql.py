@@ -3,7 +3,7 @@
 Overlaps are found position by position here, so they owe nothing to the library's binned joins.
 """
 
-from celltally.queries.genome_sql import EXON_POSITIONS
+from celltally.queries.genome_sql import EXON_POSITIONS, TRANSCRIPT_POSITIONS
 from celltally.queries.ingest_sql import SAMPLE_OF_FILE, number, strip
 
 SAM_RECORDS = f"""
@@ -132,3 +132,41 @@ depths AS (SELECT contig, place, count(*) AS depth FROM covered GROUP BY ALL),
 runs AS (SELECT *, place - row_number() OVER (PARTITION BY contig, depth ORDER BY place) AS run FROM depths)
 SELECT contig, min(place) AS start_pos, max(place) AS end_pos, depth FROM runs GROUP BY contig, depth, run
 """
+
+DUPLICATE_MARKS = f"""
+WITH {_FRAGMENTS},
+mates AS (
+    SELECT sample_name, read_id, mate, contig, flag & 16 = 0 AS ahead, pos, max(beyond) - 1 AS last,
+        regexp_extract(cigar, if(flag & 16 = 0, '^([0-9]+[SH])*', '([0-9]+[SH])*$')) AS clips,
+        nullif(string_split({strip("line_text")}, chr(9))[11], '*') AS qual
+    FROM steps JOIN fragments USING (sample_name, read_id) JOIN sam_lines USING (file_name, line_no)
+    WHERE is_primary AND loci <= 1 GROUP BY ALL),
+signed AS (
+    SELECT sample_name, read_id,
+        list((mate, contig, ahead, if(ahead, pos - clipped, last + clipped)) ORDER BY mate) AS signature,
+        coalesce(sum(list_sum([unicode(one) - 33 FOR one IN string_split(qual, '') IF one != ''])), 0) AS quality
+    FROM (SELECT *, coalesce(list_sum(regexp_extract_all(clips, '[0-9]+')::BIGINT[]), 0) AS clipped FROM mates)
+    GROUP BY ALL),
+molecules AS (
+    SELECT sample_name, read_id, count(*) OVER alike AS copies,
+        first(read_id) OVER (alike ORDER BY quality DESC, read_id) AS keeper_id
+    FROM signed WINDOW alike AS (PARTITION BY sample_name, signature))
+SELECT file_name, line_no, sample_name, read_id, if(keeper_id != read_id, flag | 1024, flag & ~1024) AS flag,
+    keeper_id, copies
+FROM records LEFT JOIN molecules USING (sample_name, read_id)
+"""
+
+SPLICE_STATES = f"""
+WITH {_FRAGMENTS},
+spans AS (
+    SELECT sample_name, read_id, min(contig) AS contig, min(place) AS low, max(place) AS high, list(place) AS places
+    FROM covered GROUP BY sample_name, read_id HAVING count(DISTINCT covered.contig) = 1),
+hosted AS (
+    SELECT sample_name, min(gene) AS gene, bool_and(list_has_all(exonic, places)) AS in_all,
+        bool_or(list_has_all(exonic, places)) AS in_any
+    FROM spans JOIN ({TRANSCRIPT_POSITIONS}) models USING (contig)
+    WHERE low >= tx_start AND high <= tx_end GROUP BY sample_name, read_id HAVING count(DISTINCT models.gene) = 1)
+SELECT sample_name, gene, count(*) FILTER (in_all) AS spliced, count(*) FILTER (NOT in_any) AS unspliced,
+    count(*) FILTER (in_any AND NOT in_all) AS ambiguous
+FROM hosted GROUP BY ALL
+"""

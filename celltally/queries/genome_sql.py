@@ -48,3 +48,18 @@ runs AS (SELECT *, place - row_number() OVER (PARTITION BY contig, genes ORDER B
 SELECT contig, min(place) AS start_pos, unnest(genes) AS gene, max(place) AS end_pos, len(genes)::INT AS gene_count
 FROM runs GROUP BY contig, genes, run
 """
+
+TRANSCRIPT_POSITIONS = f"""
+WITH split AS (SELECT DISTINCT string_split({strip("line_text")}, chr(9)) AS f FROM refflat_lines),
+typed AS (
+    SELECT f[1] AS gene, f[3] AS contig, [{number("one")} FOR one IN f[5:9]] AS n,
+        [{number("one")} FOR one IN string_split(regexp_replace(f[10], ',$', ''), ',')] AS starts,
+        [{number("one")} FOR one IN string_split(regexp_replace(f[11], ',$', ''), ',')] AS ends
+    FROM split WHERE len(f) = 11 AND f[1] NOT LIKE '#%' AND f[4] IN ('+', '-'))
+SELECT gene, contig, n[1] + 1 AS tx_start, n[2] AS tx_end,
+    flatten([range(starts[i] + 1, ends[i] + 1) FOR i IN range(1, len(starts) + 1)]) AS exonic
+FROM typed
+WHERE list_count(n || starts || ends) = 5 + 2 * n[5] AND len(starts) = n[5] AND len(ends) = n[5]
+    AND starts[1] >= n[1] AND ends[-1] <= n[2] AND list_bool_and(
+        [starts[i] < ends[i] AND (i = 1 OR ends[i - 1] <= starts[i]) FOR i IN range(1, len(starts) + 1)])
+"""

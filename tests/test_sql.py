@@ -42,6 +42,8 @@ STATEMENTS = {
     alignments.count_genes: alignments_sql.GENE_COUNTS,
     alignments.count_exons: alignments_sql.EXON_COUNTS,
     alignments.coverage_depth: alignments_sql.DEPTH_RUNS,
+    alignments.mark_duplicates_job: alignments_sql.DUPLICATE_MARKS,
+    alignments.count_splice_states: alignments_sql.SPLICE_STATES,
     reports.parse_aligner_logs: reports_sql.ALIGNER_LOG_FIGURES,
     reports.parse_aligner_summaries: reports_sql.ALIGNER_SUMMARY_FIGURES,
     reports.parse_count_tables: reports_sql.COUNT_TABLE_FIGURES,
