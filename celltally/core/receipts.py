@@ -1,22 +1,36 @@
 """The record that an output folder keeps of which run finished which file.
 
 `_runs/current.json` names the folder's current run. Once a file is complete, an empty receipt
-`_runs/<run>/<size>-<name>` is added. Two folder listings thus tell finished files from cut-off
-ones, and current files from those of a replaced run, without opening any of them.
+`_runs/<run>/<shard>/<size>-<name>` is added. Listings thus tell finished files from cut-off ones, and
+current files from those of a replaced run, without opening any of them. Tasks list the shards side by
+side, which makes the receipts a table. `_runs/_members/<run>/<size>-<name>` lists the offsets at which
+a large gzip file can be split.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
 from celltally.core import storage
+from celltally.core.frames import names_frame, one_share_per_core
+from celltally.core.joins import join_lookup
 
 RUNS = "_runs"
 CURRENT = "current.json"
 COMPLETE = "_complete"
+MEMBERS = "_members"
+RECEIPT_SHARDS = 256
+
+# An index has a gzip member only if it begins at least so many bytes after the last one listed.
+MEMBER_SPACING = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,13 +56,28 @@ class Run:
             return None
         return cls(storage.qualified(folder), **json.loads(storage.read_text(record)))
 
-    def publish(self, name: str, content: Iterable[bytes]) -> None:
-        """Write one file atomically, then its receipt."""
+    def publish(self, name: str, content: Iterable[bytes], splittable: bool = False) -> None:
+        """Write one file atomically, then its receipt.
+
+        It is `splittable` if each block of its content is a gzip member of whole lines.
+        """
         if "/" in name or name.startswith((".", "_")):
             raise ValueError(f"cannot write a file named {name!r}")
+        size, offsets = 0, [0]
         with storage.atomic_writer(storage.join(self.folder, name), drafts=RUNS) as stream:
-            size = sum(stream.write(block) for block in content)
-        storage.write_text(storage.join(self.folder, RUNS, self.run_id, f"{size}-{name}"), "")
+            for block in content:
+                if splittable and size - offsets[-1] >= MEMBER_SPACING:
+                    offsets.append(size)
+                size += stream.write(block)
+        if len(offsets) > 1:
+            storage.write_text(storage.join(self.member_indexes, f"{size}-{name}"), json.dumps(offsets))
+        shard = str(zlib.crc32(name.encode()) % RECEIPT_SHARDS)
+        storage.write_text(storage.join(self.folder, RUNS, self.run_id, shard, f"{size}-{name}"), "")
+
+    @property
+    def member_indexes(self) -> str:
+        """The folder with the offsets of this run's large gzip files."""
+        return storage.join(self.folder, RUNS, MEMBERS, self.run_id)
 
     def finished_files(self) -> set[str]:
         """The files that this run completed and that still have the size it gave them."""
@@ -75,5 +104,42 @@ class Run:
         return storage.join(self.folder, RUNS, self.run_id, COMPLETE)
 
     def _receipts(self, run_id: str) -> set[tuple[str, int]]:
-        receipts = (name.split("-", 1) for name in storage.file_sizes(storage.join(self.folder, RUNS, run_id)))
-        return {(name, int(size)) for size, name in receipts}
+        return {receipt for shard in _shards(self.folder, run_id) for receipt in _read_shard(shard)}
+
+
+def _shards(folder: str, run_id: str) -> list[str]:
+    receipts = storage.join(folder, RUNS, run_id)
+    return [storage.join(receipts, name) for name in storage.subfolders(receipts)]
+
+
+def _read_shard(shard: str) -> list[tuple[str, int]]:
+    return [(name, int(size)) for size, name in (receipt.split("-", 1) for receipt in storage.file_sizes(shard))]
+
+
+def finished_table(spark: SparkSession, run: Run) -> DataFrame:
+    """The `file_name`s of a run's `finished_files`, which tasks find without the application holding any."""
+
+    def check_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for receipts in (_read_shard(shard) for batch in batches for shard in batch[0].to_pylist()):
+            sizes = storage.sizes_of([storage.join(run.folder, name) for name, _ in receipts])
+            intact = [name for (name, size), found in zip(receipts, sizes) if size == found]
+            yield pa.record_batch({"file_name": pa.array(intact, pa.string())})
+
+    shards = one_share_per_core(names_frame(spark, _shards(run.folder, run.run_id)))
+    return shards.mapInArrow(check_shards, "file_name string")
+
+
+def unfinished(rows: DataFrame, run: Run) -> DataFrame:
+    """The `rows` whose `file_name` a run has still to write."""
+    if not _shards(run.folder, run.run_id):
+        return rows
+    return join_lookup(rows, finished_table(rows.sparkSession, run), ["file_name"], "left_anti")
+
+
+def member_offsets(path: str, size: int) -> list[int]:
+    """Where a compressed file can be split. That is only at 0, unless its folder's run wrote it with this `size`."""
+    folder, name = posixpath.split(path)
+    run = Run.current(folder)
+    if run and storage.is_file(index := storage.join(run.member_indexes, f"{size}-{name}")):
+        return json.loads(storage.read_text(index))
+    return [0]

@@ -10,7 +10,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -89,6 +89,14 @@ def file_sizes(folder: str) -> dict[str, int]:
     return {entry.base_name: entry.size for entry in _entries(folder) if entry.is_file}
 
 
+def sizes_of(locations: Sequence[str]) -> list[int | None]:
+    """The size of the file at each of `locations`, all on one file system; None where there is no file."""
+    if not locations:
+        return []
+    systems, paths = zip(*map(resolve, locations))
+    return [entry.size for entry in systems[0].get_file_info(list(paths))]
+
+
 def subfolders(folder: str) -> list[str]:
     """Names of the folders directly in `folder`, less the hidden ones."""
     return sorted(entry.base_name for entry in _entries(folder) if not entry.is_file)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
-from celltally.core.frames import concurrently, derive, names_frame
-from celltally.core.receipts import Run
+from celltally.core.frames import concurrently, derive
+from celltally.core.receipts import Run, unfinished
 from celltally.core.scratch import checkpoint
 from celltally.functions.text import sample_of_file
 from celltally.operators.recipes import Recipe
@@ -18,14 +18,14 @@ from celltally.sources.chunks import CHUNK_NAME, CheckedChunks, listed_chunks, r
 from celltally.sources.lines import list_files
 
 
-def _still_needed(files: DataFrame, finished: set[str], whole_samples: bool) -> DataFrame:
+def _still_needed(files: DataFrame, run: Run, whole_samples: bool) -> DataFrame:
     """The chunks that a resumed run must read: the unfinished ones, or all of their samples'."""
-    unfinished = files.join(names_frame(files.sparkSession, finished), "file_name", "left_anti")
+    pending = unfinished(files, run)
     if not whole_samples:
-        return unfinished
+        return pending
     sample = sample_of_file("file_name")
     return derive(files, sample_name=sample).join(
-        unfinished.selectExpr(f"{sample} AS sample_name"), "sample_name", "left_semi"
+        pending.selectExpr(f"{sample} AS sample_name"), "sample_name", "left_semi"
     )
 
 
@@ -56,7 +56,7 @@ def clean_chunks(
     if stopped and all(stopped) and set_aside.has_applied(stopped[1].run_id):
         # Once the rejects have been set aside, nothing more is needed of the finished chunks.
         files = files.join(set_aside.read().where("line_no IS NULL"), "file_name", "left_anti")
-        needed = _still_needed(files, stopped[0].finished_files(), recipe.needs_whole_samples)
+        needed = _still_needed(files, stopped[0], recipe.needs_whole_samples)
         checked = CheckedChunks.of(read_chunk_lines(spark, source, needed))
     else:
         checked = CheckedChunks.of(read_chunk_lines(spark, source, listed)).stored()

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 
 from celltally.core import storage
 from celltally.core.frames import equal_key_runs, names_frame, union_all
-from celltally.core.joins import join_lookup
 from celltally.core.ordering import block_of
-from celltally.core.receipts import Run
+from celltally.core.receipts import Run, unfinished
 from celltally.core.scratch import checkpoint
 from celltally.functions.matrices import joined_bytes
 from celltally.functions.text import literal
@@ -93,8 +92,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _file_content(name: str, parts: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     size = 0
-    for part in parts:
-        block = joined_bytes(part["content"])
+    for block in (content.as_buffer() for part in parts for content in part["content"]):
         size += len(block)
         yield block
     if not size and name.endswith(".gz"):
@@ -106,7 +104,8 @@ def write_texts(texts: DataFrame, run: Run, block: str | None = None) -> None:
 
     Blocks of a file are sorted and compressed in separate tasks. Since gzip members can be
     joined end to end, the task that owns the file only streams finished bytes into it, so even a
-    very large file holds up no stage. Files that the run has already finished are not touched.
+    very large file holds up no stage. The members' offsets are kept, so that readers can split the file;
+    each text of such a file must end a line. Files that the run has already finished are not touched.
 
     If `texts` already has each run of places in one partition, `block` names the column that tells
     the runs apart, and only compressed bytes are shuffled.
@@ -115,21 +114,16 @@ def write_texts(texts: DataFrame, run: Run, block: str | None = None) -> None:
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = equal_key_runs(batches, "file_name")
         for name, parts in groupby(slices, key=lambda part: part["file_name"][0].as_py()):
-            run.publish(name, _file_content(name, parts))
+            run.publish(name, _file_content(name, parts), splittable=name.endswith(".gz"))
             yield pa.record_batch({"file_name": [name]})
 
-    def unfinished(rows: DataFrame) -> DataFrame:
-        finished = run.finished_files()
-        return join_lookup(rows, names_frame(spark, finished), ["file_name"], "left_anti") if finished else rows
-
     def packed(rows: DataFrame) -> DataFrame:
         ordered = rows.sortWithinPartitions("file_name", "place")
         return ordered.mapInArrow(_pack, "file_name string, place bigint, content binary")
 
-    spark = texts.sparkSession
     texts = texts.selectExpr("file_name", f"{block or block_of('place')} AS block", "bigint(place) AS place", "text")
     (
-        (unfinished(packed(texts)) if block else packed(unfinished(texts).repartition("file_name", "block")))
+        (unfinished(packed(texts), run) if block else packed(unfinished(texts, run).repartition("file_name", "block")))
         .repartition("file_name")
         .sortWithinPartitions("file_name", "place")
         .mapInArrow(publish, "file_name string")

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from celltally.core import storage
-from celltally.core.frames import derive, names_frame, summarize
-from celltally.core.receipts import Run
-from celltally.functions.text import is_safe_name
+from celltally.core.frames import derive, one_share_per_core, summarize
+from celltally.core.receipts import Run, unfinished
+from celltally.functions.text import is_safe_name, literal
 from celltally.sinks.files import write_lines
-from celltally.sources.lines import content_lines, read_lines, read_text_paths
+from celltally.sources.lines import content_lines, number_lines, read_lines
+from celltally.sources.splits import scan_files
 
 MAX_ACCESSION_DIGITS = 9
 LISTING_SCHEMA = "folder string, file_name string"
@@ -48,18 +49,16 @@ class FolderArchive:
                 if names := list(storage.file_sizes(storage.join(root, folder))):
                     yield pa.record_batch({"folder": [folder] * len(names), "file_name": names})
 
-        return _one_share_per_core(folders.select("folder")).mapInArrow(list_folders, LISTING_SCHEMA)
+        return one_share_per_core(folders.select("folder")).mapInArrow(list_folders, LISTING_SCHEMA)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Read the files where they are. Spark's reader needs their paths: two per run at most."""
-        paths = files.selectExpr("concat(folder, '/', file_name) AS path").toArrow()["path"].to_pylist()
-        return read_text_paths(files.sparkSession, [storage.join(self.root, path) for path in paths])
+        """Read the files where they are."""
+        root = storage.join(storage.qualified(self.root), "")
+        return number_lines(scan_files(derive(files, path=f"concat({literal(root)}, folder, '/', file_name)")))
 
     def copy(self, files: DataFrame, run: Run) -> None:
         """Stream the files byte for byte on the executors."""
         root = storage.qualified(self.root)
-        if finished := run.finished_files():
-            files = files.join(names_frame(files.sparkSession, finished), "file_name", "left_anti")
 
         def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -67,8 +66,8 @@ class FolderArchive:
                     run.publish(name, storage.read_blocks(storage.join(root, folder, name)))
                 yield batch
 
-        copies = _one_share_per_core(files.select("folder", "file_name")).mapInArrow(copy_files, LISTING_SCHEMA)
-        copies.write.format("noop").mode("append").save()
+        pending = one_share_per_core(unfinished(files.select("folder", "file_name"), run))
+        pending.mapInArrow(copy_files, LISTING_SCHEMA).write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -91,11 +90,6 @@ class TableArchive:
         write_lines(self.lines(files), run, even_if_empty=files)
 
 
-def _one_share_per_core(rows: DataFrame) -> DataFrame:
-    """These rows are tiny but each takes long, so Spark must not size their partitions by bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def plan_downloads(lines: DataFrame) -> DataFrame:
     """Each distinct `accession` with its `folder` in the archive, null if it has too many digits.
 

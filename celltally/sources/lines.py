@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.core import storage
-from celltally.core.frames import names_frame, summarize
+from celltally.core.frames import derive, names_frame, summarize
 from celltally.core.joins import join_lookup
 from celltally.core.receipts import Run
 from celltally.core.scratch import store
-from celltally.functions.text import percent_decoded, strip_line
+from celltally.functions.text import literal, percent_decoded, strip_line
+from celltally.sources.splits import scan_files
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 TEXT_SCAN_COLUMNS = (
@@ -100,7 +101,8 @@ def read_text_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
     """The lines at a location, or just those of the files named in `only`.
 
-    A line keeps any CR before its LF. One that is not valid UTF-8 is null.
+    A line keeps any CR before its LF. One that is not valid UTF-8 is null. A large gzip file that a
+    job of this library wrote is read by several tasks.
     """
     if is_table(location):
         path, _, member = location.partition("#")
@@ -109,11 +111,14 @@ def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None
             lines = lines.where(F.col("file_name") == member)
         return lines if only is None else join_lookup(lines, only.select("file_name"), ["file_name"], "left_semi")
 
-    names = text_files(location)
-    if only is not None:
-        # What comes back is part of the folder's listing, which is held here anyway.
-        names = names_frame(spark, names).join(only, "file_name", "left_semi").toArrow()["file_name"].to_pylist()
-    return read_text_paths(spark, text_paths(location, names) if names else [])
+    names, is_file = text_files(location), storage.is_file(location)
+    run = None if is_file else Run.current(location)
+    if only is None and not (run and storage.file_sizes(run.member_indexes)):
+        return read_text_paths(spark, text_paths(location, names))
+    files = names_frame(spark, names)
+    path = "{}" if is_file else "concat({}, '/', file_name)"
+    located = derive(files, path=path.format(literal(storage.qualified(location).rstrip("/"))))
+    return number_lines(scan_files(located if only is None else located.join(only, "file_name", "left_semi")))
 
 
 def content_lines(lines: DataFrame, comment: str | None = None) -> DataFrame:

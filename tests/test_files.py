@@ -1,10 +1,13 @@
 """Reading and writing text files, matrices and stored tables."""
 
 import gzip
+import zlib
 
 import pytest
 
+from celltally.core import storage
 from celltally.core.frames import names_frame
+from celltally.core.receipts import RECEIPT_SHARDS, RUNS, finished_table
 from celltally.operators.measures import MEASURES_SCHEMA
 from celltally.plans.full_run import read_results
 from celltally.plans.merge import merge_matrices, upsert_chunk_counts
@@ -12,10 +15,12 @@ from celltally.queries.study import Study
 from celltally.sinks.files import Mode, open_outputs, write_lines
 from celltally.sinks.matrix import write_reports
 from celltally.sinks.table import StoredTable
+from celltally.sources.archive import FolderArchive
 from celltally.sources.fasta import read_adapters
 from celltally.sources.fastq import read_fastq
 from celltally.sources.gtf import read_gtf
-from celltally.sources.lines import read_lines
+from celltally.sources.lines import number_lines, read_lines
+from celltally.sources.splits import scan_files
 from tests.helpers import (
     as_files,
     assert_same_rows,
@@ -73,6 +78,51 @@ def test_a_file_compressed_in_many_tasks_reads_back_in_order(spark, tmp_path):
     assert lines.exceptAll(read_lines(spark, str(tmp_path))).isEmpty()
 
 
+def test_several_tasks_read_one_gzip_file_and_number_its_lines_alike(spark, tmp_path):
+    lines = spark.range(150_000).selectExpr("'big.gz' AS file_name", "id + 1 AS line_no", "sha2(string(id), 256)")
+    (run,) = open_outputs([str(tmp_path)], Mode.ERROR, job="test")
+    write_lines(lines.toDF("file_name", "line_no", "line_text"), run)
+    files = spark.createDataFrame([(f"file:{tmp_path}/big.gz",)], "path string")
+    scan = scan_files(files, split_bytes=1 << 20)
+    assert scan.selectExpr("spark_partition_id()").distinct().count() >= 4
+    for found in (number_lines(scan), read_lines(spark, str(tmp_path))):
+        assert found.count() == 150_000 and lines.exceptAll(found).isEmpty()
+
+    write_file(tmp_path / "big.gz", "replaced by hand\n")
+    assert read_lines(spark, str(tmp_path)).collect() == [("big.gz", 1, "replaced by hand")]
+
+
+@pytest.mark.parametrize("split_bytes", [2, 7, 1000])
+def test_files_that_a_table_names_read_as_sparks_own_scan_reads_them(spark, tmp_path, split_bytes):
+    contents = {"plain +%.txt": b"\xef\xbb\xbfa\n\nlonger line\r\n\xff\nend", "empty": b"", "blank": b"\n"}
+    contents |= {"two.gz": gzip.compress(b"a\nb") + gzip.compress(b"c\n"), "none.gz": gzip.compress(b"")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = spark.createDataFrame([(f"file:{tmp_path}/{name}",) for name in contents], "path string")
+    assert_same_rows(rows_of(number_lines(scan_files(files, split_bytes))), rows_of(read_lines(spark, str(tmp_path))))
+
+
+def test_a_download_of_100000_files_resumes_without_listing_them_in_the_application(spark, tmp_path, monkeypatch):
+    (run,), names = open_outputs([str(tmp_path / "out")], Mode.ERROR, job="test"), [f"{n}.fq" for n in range(100_000)]
+    receipts = tmp_path / "out" / RUNS / run.run_id
+    for shard in range(RECEIPT_SHARDS):
+        (receipts / str(shard)).mkdir(parents=True)
+    for name in names[2:]:
+        (tmp_path / "out" / name).touch()
+        (receipts / str(zlib.crc32(name.encode()) % RECEIPT_SHARDS) / f"0-{name}").touch()
+    write_file(tmp_path / "out" / names[2], "damaged")
+    # The mirror has only the unfinished files, so copying any other would fail.
+    for name in names[:3]:
+        write_file(tmp_path / "mirror" / "run" / name, f"text of {name}")
+
+    listed, entries = [], storage._entries
+    monkeypatch.setattr(storage, "_entries", lambda folder: listed.append(len(found := entries(folder))) or found)
+    files = spark.range(len(names)).selectExpr("'run' AS folder", "concat(id, '.fq') AS file_name")
+    FolderArchive(str(tmp_path / "mirror")).copy(files, run)
+    assert all((tmp_path / "out" / name).read_text() == f"text of {name}" for name in names[:3])
+    assert finished_table(spark, run).count() == len(names) and max(listed) == RECEIPT_SHARDS
+
+
 def test_output_is_replaced_only_when_told_and_nothing_is_deleted(spark, tmp_path):
     (first,) = open_outputs([str(tmp_path)], Mode.ERROR, size=1)
     write_lines(lines_frame(spark, ["old"], "a").union(lines_frame(spark, ["old"], "b")), first)
