@@ -1,6 +1,6 @@
 """Pile up a sample's alignments and call the substitutions, insertions and deletions that enough fragments show.
 
-No base that agrees with the genome is ever shuffled. Differences are counted map-side, and depth comes from
+No base that agrees with the genome is ever counted. Differences are counted map-side, and depth comes from
 blocks that are counted first too, so a gene with a third of all reads makes no large group.
 """
 
