@@ -6,6 +6,11 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
+from celltally.llm import quality_rules
+from celltally.llm.arrays import mix
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -156,3 +161,22 @@ def aligned_tokens(text, tokens_a, tokens_b):
         groups[-1][0][a], groups[-1][1][b] = str(tokens_a[a][0]), str(tokens_b[b][0])
     listed = ["|".join(",".join(side.values()) for side in group) for group in groups]
     return listed, [(tokens_a[a][0], tokens_b[b][0]) for a, b in links]
+
+
+def language_profile(text, dimensions):
+    def vector(letter, place):
+        numbers = mix(np.array([ord(letter) << 32 | lane for lane in range(dimensions // 64)]))
+        return np.roll(1 - 2 * np.unpackbits(numbers.view(np.uint8)).astype(int), 64 * place)
+
+    letters = [letter.lower() if letter.isalpha() else " " for letter in f" {text} "]
+    counts = Counter(trigram for trigram in windows_of(letters, 3) if trigram[1] != " ")
+    return sum(count.bit_length() * math.prod(map(vector, trigram, range(3))) for trigram, count in counts.items())
+
+
+def is_good_line(line):
+    separators, marks = (sum(map(line.count, parts)) for parts in (quality_rules.MENU_SEPARATORS, "#*$%&|<>!?"))
+    is_menu = separators and len(line) <= 30 * (separators + 1)
+    is_link = re.sub(r"(?a)^\W+|\W+$", "", line).lower() in quality_rules.NAVIGATION_LINES
+    is_small_print = any(phrase in line.lower() for phrase in quality_rules.BOILERPLATE_PHRASES)
+    is_sentence = re.search(quality_rules.SENTENCE_END, line, re.ASCII) and 100 * (marks - 1) <= 15 * len(line)
+    return not words_of(line) or (is_sentence and not is_menu and (len(line) > 200 or not (is_link or is_small_print)))

@@ -12,7 +12,7 @@ from celltally.llm.decontamination import find_contamination
 from celltally.llm.language_id import identify_languages, train_language_model
 from celltally.llm.license_templates import LICENSE_NAMES, LICENSE_PASSAGES
 from celltally.llm.licenses import scan_licenses
-from celltally.llm.perplexity import classify_by_perplexity, score_perplexity, train_kneser_ney
+from celltally.llm.perplexity import classify_by_perplexity, language_thresholds, score_perplexity, train_kneser_ney
 from celltally.llm.quality_rules import apply_quality_rules
 from tests.helpers import session_settings
 from tests.llm import plain
@@ -34,6 +34,18 @@ def test_languages_of_held_out_texts(spark):
     assert foreign[0] in SYLLABLES and not foreign[2]
 
 
+def test_language_scores_equal_a_plain_bind_bundle_and_cosine(spark):
+    writer, langs = Writer(27), list(SYLLABLES) * 2
+    taught, texts = [writer.prose(2, lang) for lang in langs], [writer.line(9, lang).upper() for lang in langs]
+    model = train_language_model(documents(spark, taught, langs), dimensions=256)
+    prototypes = [sum(plain.language_profile(text, 256) for text in taught[at::3]) for at in range(3)]
+    assert model.prototypes.tolist() == [prototype.tolist() for prototype in prototypes]
+    for text, found in zip(texts, by_id(identify_languages(documents(spark, texts), model), "score", "lang_pred")):
+        own = plain.language_profile(text, 256)
+        score, lang = max(zip((own @ one / math.sqrt((own @ own) * (one @ one)) for one in prototypes), SYLLABLES))
+        assert found == (pytest.approx(score), lang)
+
+
 def test_languages_that_tie_go_to_the_first(spark):
     docs = documents(spark, ["same text"] * 2, ["zz", "yy"])
     assert by_id(identify_languages(docs, train_language_model(docs)), "lang_pred", "score") == [("yy", 1)] * 2
@@ -60,6 +72,30 @@ def test_each_language_loses_its_own_worst_tenth(spark):
     assert len({threshold for threshold, _ in found}) == 3
 
 
+def test_language_thresholds_equal_the_quantiles_of_sorted_lists(spark):
+    writer, sizes = Writer(28), {"aa": 200, "bb": 7, "cc": 1, None: 30}
+    values = {lang: sorted(float(writer.randint(2, 60)) for _ in range(size)) for lang, size in sizes.items()}
+    rows = [(lang, value) for lang, own in values.items() for value in [*own, None]]
+    found = language_thresholds(spark.createDataFrame(rows, "lang string, perplexity double"), 0.75)
+    assert dict(found.collect()) == {lang: own[math.ceil(0.75 * len(own)) - 1] for lang, own in values.items()}
+
+
+def test_line_rules_and_verdicts_against_brute_force(spark):
+    writer = Writer(29)
+    scraps = [*writer.words(6), ".", "!", "?”", "。", " | ", " » ", "$", " ", " ", "Read More", "Privacy policy"]
+
+    def line():
+        return writer.line(12) if writer.random() < 0.4 else "".join(writer.choices(scraps, k=writer.randrange(14)))
+
+    texts = ["\n".join(line() for _ in range(8)) for _ in range(150)]
+    found = by_id(apply_quality_rules(documents(spark, texts)), "base_failed", "kept_text", "kept")
+    for text, (base_failed, *verdict) in zip(texts, found, strict=True):
+        lost = sum(len(line) for line in text.split("\n") if not plain.is_good_line(line))
+        kept_text = "\n".join(filter(plain.is_good_line, text.split("\n")))
+        assert verdict == [kept_text, not base_failed and 100 * lost <= 30 * len(text)]
+    assert {kept for base_failed, _, kept in found if not base_failed} == {True, False}
+
+
 def test_text_statistics_against_brute_force(spark):
     writer = Writer(10)
     pieces = ["a ", "b ", "a\n", "#é|\r\n", "\n"]
