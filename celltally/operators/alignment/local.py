@@ -39,6 +39,9 @@ SUPPORT_RATIO = 4
 STRETCH_BITS = 19
 BUNDLE_BASES = 1 << 20
 
+# Bundles are small but slow and uneven, so they get more tasks than a shuffle has partitions, and none are merged.
+TASKS_PER_PARTITION = 4
+
 DIAGONAL = ["digest", "strand", "contig", "length", "start"]
 BUNDLE = ["contig", "stretch", "salt"]
 HITS_SCHEMA = """seq string, strand string, contig string,
@@ -172,8 +175,7 @@ def _align_bundles(loci: DataFrame, genome: Tiles, introns: DataFrame, settings:
     bundled = stretches.join(located, ["contig", "stretch"]).selectExpr(
         "contig", "stretch", "pmod(digest, salts) AS salt", "seq", "strand", "starts"
     )
-    # Bundles are small but slow, so their partitions must not be merged by size.
-    partitions = int(loci.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = TASKS_PER_PARTITION * int(loci.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reads, surroundings = (side.toDF(*side.columns).repartition(partitions, *BUNDLE) for side in (bundled, dealt))
     bundles = reads.groupBy(*BUNDLE).cogroup(surroundings.groupBy(*BUNDLE))
     return bundles.applyInArrow(lambda own, around: _align_bundle(own, around, settings), HITS_SCHEMA)
