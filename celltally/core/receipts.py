@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
-from celltally.core.frames import names_frame, one_share_per_core
+from celltally.core.frames import derive, equal_key_runs, names_frame, one_share_per_core
 from celltally.core.joins import join_lookup
 
 RUNS = "_runs"
@@ -79,33 +79,32 @@ class Run:
         """The folder with the offsets of this run's large gzip files."""
         return storage.join(self.folder, RUNS, MEMBERS, self.run_id)
 
-    def finished_files(self) -> set[str]:
-        """The files that this run completed and that still have the size it gave them."""
-        return {name for name, _ in self._receipts(self.run_id) & set(storage.file_sizes(self.folder).items())}
+    def replaced_runs(self) -> list[str]:
+        """The ids of the folder's earlier runs."""
+        return [run_id for run_id in storage.subfolders(storage.join(self.folder, RUNS)) if run_id != self.run_id]
 
-    def leftover_files(self) -> set[str]:
-        """The files that replaced runs wrote and this one has not. Readers skip them."""
-        runs = storage.subfolders(storage.join(self.folder, RUNS))
-        earlier = {name for run_id in runs if run_id != self.run_id for name, _ in self._receipts(run_id)}
-        return earlier and earlier - {name for name, _ in self._receipts(self.run_id)}
+    def leftovers(self, shard: int) -> set[str]:
+        """The files of one shard that replaced runs wrote and this one has not. A name has one shard in all runs."""
+
+        def written(run_id: str) -> set[str]:
+            return {name for name, _ in _read_shard(storage.join(self.folder, RUNS, run_id, str(shard)))}
+
+        earlier = set().union(*map(written, self.replaced_runs()))
+        return earlier and earlier - written(self.run_id)
 
     def mark_complete(self) -> None:
         """Record that the run has written all that it had to."""
-        if not storage.is_file(self._end_marker):
+        if not self.has_ended():
             storage.write_text(self._end_marker, "")
 
-    def is_complete(self) -> bool:
-        """Whether the run ended and all its files are intact."""
-        written = {name for name, _ in self._receipts(self.run_id)}
-        return storage.is_file(self._end_marker) and self.finished_files() == written
+    def has_ended(self) -> bool:
+        """Whether the run was marked complete. Its files may have been damaged since."""
+        return storage.is_file(self._end_marker)
 
     @property
     def _end_marker(self) -> str:
         return storage.join(self.folder, RUNS, self.run_id, COMPLETE)
 
-    def _receipts(self, run_id: str) -> set[tuple[str, int]]:
-        return {receipt for shard in _shards(self.folder, run_id) for receipt in _read_shard(shard)}
-
 
 def _shards(folder: str, run_id: str) -> list[str]:
     receipts = storage.join(folder, RUNS, run_id)
@@ -116,17 +115,49 @@ def _read_shard(shard: str) -> list[tuple[str, int]]:
     return [(name, int(size)) for size, name in (receipt.split("-", 1) for receipt in storage.file_sizes(shard))]
 
 
-def finished_table(spark: SparkSession, run: Run) -> DataFrame:
-    """The `file_name`s of a run's `finished_files`, which tasks find without the application holding any."""
+def _checked_receipts(spark: SparkSession, run: Run) -> DataFrame:
+    """Each `file_name` that a run has written, and whether it `is_intact`: it still has a size that the run gave it."""
 
     def check_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for receipts in (_read_shard(shard) for batch in batches for shard in batch[0].to_pylist()):
-            sizes = storage.sizes_of([storage.join(run.folder, name) for name, _ in receipts])
-            intact = [name for (name, size), found in zip(receipts, sizes) if size == found]
-            yield pa.record_batch({"file_name": pa.array(intact, pa.string())})
+        for receipts in (set(_read_shard(shard)) for batch in batches for shard in batch[0].to_pylist()):
+            if names := sorted({name for name, _ in receipts}):
+                found = zip(names, storage.sizes_of([storage.join(run.folder, name) for name in names]))
+                yield pa.record_batch({"file_name": names, "is_intact": [file in receipts for file in found]})
 
     shards = one_share_per_core(names_frame(spark, _shards(run.folder, run.run_id)))
-    return shards.mapInArrow(check_shards, "file_name string")
+    return shards.mapInArrow(check_shards, "file_name string, is_intact boolean")
+
+
+def finished_table(spark: SparkSession, run: Run) -> DataFrame:
+    """The `file_name`s that a run completed and that are intact. Tasks find them; the application holds none."""
+    return _checked_receipts(spark, run).where("is_intact").select("file_name")
+
+
+def is_complete(spark: SparkSession, run: Run | None) -> bool:
+    """Whether there is a run, it has ended and all its files are intact."""
+    if run is None or not run.has_ended():
+        return False
+    return not _shards(run.folder, run.run_id) or _checked_receipts(spark, run).where("NOT is_intact").count() == 0
+
+
+def without_leftovers(files: DataFrame) -> DataFrame:
+    """The rows of `files` but those whose `file_name` only a replaced run of their `folder`, a URI, has written.
+
+    The names are brought to their shards, so that a task holds the receipts of one shard at a time.
+    """
+
+    def keep_current(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, stale = None, set()
+        for part in equal_key_runs(batches, "folder", "_shard"):
+            folder, shard = part["folder"][0].as_py(), part["_shard"][0].as_py()
+            if place != (folder, shard):
+                place, run = (folder, shard), Run.current(folder)
+                stale = run.leftovers(shard) if run else set()
+            yield part.filter([name not in stale for name in part["file_name"].to_pylist()]).drop_columns("_shard")
+
+    sharded = derive(files, _shard=f"crc32(file_name) % {RECEIPT_SHARDS}")
+    dealt = sharded.repartition(files.sparkSession.sparkContext.defaultParallelism, "folder", "_shard")
+    return dealt.sortWithinPartitions("folder", "_shard").mapInArrow(keep_current, files.schema)
 
 
 def unfinished(rows: DataFrame, run: Run) -> DataFrame:

@@ -12,12 +12,15 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 8 << 20
+PAGE_ENTRIES = 10_000
+HIDDEN_PREFIXES = (".", "_")
 
 # Not `functools.cache`: this module travels to tasks by value, which its wrappers cannot.
 _default_by_application: dict[str, str] = {}
@@ -78,10 +81,29 @@ def is_file(location: str) -> bool:
     return system.get_file_info(path).is_file
 
 
-def _entries(folder: str) -> list[fs.FileInfo]:
+def exists(location: str) -> bool:
+    """Whether a file or a folder is at `location`."""
+    system, path = resolve(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
+def entry_pages(folder: str) -> Iterator[Sequence[fs.FileInfo]]:
+    """What lies directly in `folder` and is not hidden, up to `PAGE_ENTRIES` at a time.
+
+    A mounted folder is read as the pages are taken. Arrow fetches the listing of any other store whole.
+    """
     system, path = resolve(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
+    if not isinstance(system, fs.LocalFileSystem):
+        entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        yield from batched((one for one in entries if not one.base_name.startswith(HIDDEN_PREFIXES)), PAGE_ENTRIES)
+    elif exists(folder):
+        with os.scandir(path) as entries:
+            paths = (entry.path for entry in entries if not entry.name.startswith(HIDDEN_PREFIXES))
+            yield from (system.get_file_info(list(page)) for page in batched(paths, PAGE_ENTRIES))
+
+
+def _entries(folder: str) -> list[fs.FileInfo]:
+    return list(chain.from_iterable(entry_pages(folder)))
 
 
 def file_sizes(folder: str) -> dict[str, int]:
@@ -99,7 +121,7 @@ def sizes_of(locations: Sequence[str]) -> list[int | None]:
 
 def subfolders(folder: str) -> list[str]:
     """Names of the folders directly in `folder`, less the hidden ones."""
-    return sorted(entry.base_name for entry in _entries(folder) if not entry.is_file)
+    return sorted(entry.base_name for entry in _entries(folder) if entry.type == fs.FileType.Directory)
 
 
 def read_blocks(location: str) -> Iterator[bytes]:

@@ -26,7 +26,7 @@ def align_chunks(
 
     `output` gets `<sample>_part0.sam` for every sample with a fragment, and the table `rejected`.
     """
-    organism.check()
+    organism.check(spark)
     start = check_outputs([output], mode, job="align", source=source, organism=organism, analysis=analysis)
     checked, targets = concurrently(
         spark,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core.frames import concurrently, derive, union_all
+from celltally.core.listing import VISIBLE_NAME
 from celltally.core.scratch import checkpoint, store
 from celltally.functions.read_scans import quality_sum
 from celltally.operators.duplicates import duplication, find_molecules, flag_duplicates
 from celltally.operators.fragments import FRAGMENT
-from celltally.sinks.files import WRITABLE_NAME, Mode, check_outputs, refuse_leftovers, write_lines
+from celltally.sinks.files import Mode, check_outputs, refuse_leftovers, write_lines
 from celltally.sinks.table import REJECTED, write_table
 from celltally.sources.lines import content_lines, list_files, read_lines, rejected_lines
 from celltally.sources.sam import check_sam_lines, valid_records
@@ -35,10 +36,10 @@ def mark_duplicates(spark: SparkSession, source: str, output: str, mode: Mode |
     marked = store(flag_duplicates(records.select("file_name", "line_no", *FRAGMENT, "flag", "line_text"), molecules))
     headers = content_lines(lines).where("startswith(line_text, '@')")
     body = derive(marked, line_text=r"regexp_replace(line_text, r'\A([^\t]*+)\t[0-9]++', concat('$1\t', flag))")
-    unwritable = derive(names.where(f"NOT {WRITABLE_NAME}"), reason="'bad_name'")
+    unwritable = derive(names.where(f"NOT {VISIBLE_NAME}"), reason="'bad_name'")
     concurrently(
         spark,
-        lambda: write_lines(union_all([headers, body]).where(WRITABLE_NAME), run, names.where(WRITABLE_NAME)),
+        lambda: write_lines(union_all([headers, body]).where(VISIBLE_NAME), run, names.where(VISIBLE_NAME)),
         lambda: write_table(union_all([rejected_lines(checked), unwritable]), run, REJECTED),
         lambda: write_table(duplication(records, molecules), run, DUPLICATION),
     )

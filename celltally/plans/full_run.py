@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
 from celltally.core.frames import derive, union_all
-from celltally.core.receipts import Run
+from celltally.core.listing import holds_anything
+from celltally.core.receipts import Run, finished_table, is_complete
 from celltally.operators.chunking import DEFAULT_CHUNK_BYTES
 from celltally.operators.measures import MEASURE_KEY, MEASURES_SCHEMA
 from celltally.operators.quantification import Analysis
@@ -32,14 +33,13 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(reports).select(*MEASURE_KEY, "tally")
 
 
-def _is_done(folder: str) -> bool:
-    run = Run.current(folder)
-    return run is not None and run.is_complete()
+def _is_done(spark: SparkSession, folder: str) -> bool:
+    return is_complete(spark, Run.current(folder))
 
 
-def _has_files(folder: str) -> bool:
+def _has_files(spark: SparkSession, folder: str) -> bool:
     run = Run.current(folder)
-    return run is not None and bool(run.finished_files())
+    return run is not None and not finished_table(spark, run).isEmpty()
 
 
 def fastq_to_matrix(
@@ -60,22 +60,22 @@ def fastq_to_matrix(
     """
     folders = [storage.join(output, name) for name in STAGE_FOLDERS]
     chunks, split_report, cleaned, clean_report, results = folders
-    organism.check()
+    organism.check(spark)
     if Mode(mode) is Mode.OVERWRITE:
-        if storage.file_sizes(chunks):
+        if holds_anything(spark, chunks):
             Split.of_manifest(spark, manifest, source, max_bytes).check_replaces_all(chunks)
         # From the last stage back, so that a stop never leaves an old result looking current.
         open_outputs(folders[::-1], mode)
     settings = {"manifest": manifest, "source": source, "recipe": recipe, "organism": organism, "analysis": analysis}
     (run,) = open_outputs([output], mode, job="full run", max_bytes=max_bytes, **settings)
 
-    if _is_done(results):
+    if _is_done(spark, results):
         return read_results(spark, results)
-    if not _is_done(chunks):
+    if not _is_done(spark, chunks):
         split_fastq(spark, manifest, source, chunks, split_report, max_bytes, Mode.RESUME)
-    if _has_files(chunks) and not _is_done(cleaned):
+    if _has_files(spark, chunks) and not _is_done(spark, cleaned):
         clean_chunks(spark, chunks, cleaned, clean_report, recipe, storage.join(split_report, CHUNK_LIST), Mode.RESUME)
-    if not _has_files(cleaned):
+    if not _has_files(spark, cleaned):
         # No sample had a usable chunk. The last stage would refuse an empty folder.
         (nothing,) = open_outputs([results], Mode.RESUME, job="quantify")
         return publish_measures(spark.createDataFrame([], MEASURES_SCHEMA), nothing)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltally.core import storage
 from celltally.core.frames import concurrently
 from celltally.core.joins import Lookup
-from celltally.core.receipts import Run
+from celltally.core.receipts import Run, is_complete
 from celltally.core.scratch import checkpoint, gathered
 from celltally.operators.alignment.seeds import BAND_BITS, OCCURRENCES_PER_SLICE, SeedPlaces, StoredSeedIndex
 from celltally.operators.quantification import Targets
@@ -44,11 +44,11 @@ class Organism:
     annotation: Annotation | None
     transcripts: str
 
-    def check(self) -> None:
+    def check(self, spark: SparkSession) -> None:
         """Raise if a file is missing, before a job starts on its other work."""
         for location in (self.genome, self.transcripts, self.annotation and self.annotation.location):
             if location:
-                check_location(location)
+                check_location(spark, location)
 
     def targets(self, spark: SparkSession, method: str) -> Targets:
         """Read and index the sequences for one run of an aligner."""
@@ -70,17 +70,17 @@ class StoredIndex:
 
     folder: str
 
-    def check(self) -> None:
+    def check(self, spark: SparkSession) -> None:
         """Raise unless the folder holds a finished index."""
         run = Run.current(self.folder)
-        if run is None or run.settings.get("job") != "index" or not run.is_complete():
+        if not is_complete(spark, run) or run.settings.get("job") != "index":
             raise FileNotFoundError(f"{self.folder} holds no finished index")
         if run.settings.get("layout") != INDEX_LAYOUT:
             raise ValueError(f"the index in {self.folder} has another layout; build it again")
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """One of its tables, such as exons, transcripts, introns, stray, genome_tiles or transcriptome_words."""
-        self.check()
+        self.check(spark)
         return StoredTable(spark, storage.join(self.folder, name)).read()
 
     def tiles(self, spark: SparkSession, name: str) -> Tiles:

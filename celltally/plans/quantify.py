@@ -51,8 +51,8 @@ def quantify_chunks(
     Samples are taken in waves, and a resumed run aligns none of a finished wave again. The two-pass
     aligner learns from all samples together, so it has a single wave.
     """
-    organism.check()
-    check_location(source)
+    organism.check(spark)
+    check_location(spark, source)
     settings = {"source": source, "organism": organism, "analysis": analysis, "recipe": recipe}
     (run,) = open_outputs([output], mode, job="quantify", **settings)
     ledger = Ledger(spark, storage.join(run.folder, WAVES, run.run_id))

@@ -39,8 +39,8 @@ def analyse_study(
     """
     if analysis.method == "two-pass":
         raise ValueError("the two-pass aligner learns from all samples at once, so a study cannot grow with it")
-    index.check()
-    check_location(source)
+    index.check(spark)
+    check_location(spark, source)
     name, earlier = storage.canonical(study), Run.current(output)
     is_own = earlier is not None and earlier.settings.get("study") == name
     start_reports = check_outputs([output], Mode.OVERWRITE if is_own else mode, study=name, source=source)

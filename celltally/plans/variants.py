@@ -29,7 +29,7 @@ def find_variants(
 
     `output` gets `<sample>.vcf` for every sample with a fragment, and the table `rejected`.
     """
-    organism.check()
+    organism.check(spark)
     settings = {"source": source, "organism": organism, "calling": calling, "alignment": alignment}
     start, analysis = check_outputs([output], mode, job="variants", **settings), Analysis("local", alignment=alignment)
     checked, targets = concurrently(

@@ -8,10 +8,11 @@ from enum import StrEnum
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
 from celltally.core.frames import equal_key_runs, names_frame, union_all
+from celltally.core.listing import folder_files, holds_anything
 from celltally.core.ordering import block_of
 from celltally.core.receipts import Run, unfinished
 from celltally.core.scratch import checkpoint
@@ -22,9 +23,6 @@ GZIP_LEVEL = 1
 BEFORE_ALL_LINES = -(1 << 63)
 LEFTOVERS_SHOWN = 5
 
-# Whether `Run.publish` takes a file's name.
-WRITABLE_NAME = r"(file_name RLIKE r'\A[^._/][^/]*\z')"
-
 
 class Mode(StrEnum):
     """What a job does about output that is already there.
@@ -51,7 +49,7 @@ def check_outputs(folders: Sequence[str], mode: Mode | str, **settings: object)
     for folder in folders:
         run = Run.current(folder) if mode is Mode.RESUME else None
         if run is None:
-            if mode is not Mode.OVERWRITE and (storage.file_sizes(folder) or storage.subfolders(folder)):
+            if mode is not Mode.OVERWRITE and holds_anything(SparkSession.active(), folder):
                 raise FileExistsError(f"{folder} already holds output; ask to overwrite or resume it")
         elif run.settings == described:
             resumed[folder] = run
@@ -75,8 +73,8 @@ def refuse_leftovers(folder: str, planned: DataFrame, pattern: str) -> None:
 
     Whoever lists the folder afterwards would take such files for output, and count their reads twice.
     """
-    if present := storage.file_sizes(folder):
-        alike = names_frame(planned.sparkSession, present).where(f"file_name RLIKE {pattern}")
+    if storage.exists(folder):
+        alike = folder_files(planned.sparkSession, folder).where(f"file_name RLIKE {pattern}")
         stale = alike.join(planned.toDF("file_name"), "file_name", "left_anti").orderBy("file_name")
         if names := [row.file_name for row in stale.take(LEFTOVERS_SHOWN)]:
             raise FileExistsError(f"this run would not replace files such as {names} in {folder}; use a new folder")

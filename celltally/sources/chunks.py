@@ -11,7 +11,15 @@ from celltally.core.joins import Lookup
 from celltally.core.scratch import checkpoint, store
 from celltally.functions.reads import read_id, valid_bases, valid_qualities
 from celltally.functions.text import NUMBER, SAFE_NAME, strip_line
-from celltally.sources.lines import content_lines, is_table, list_files, read_lines, rejected_lines
+from celltally.sources.lines import (
+    content_lines,
+    current_files,
+    is_table,
+    list_files,
+    read_lines,
+    read_listed_files,
+    rejected_lines,
+)
 
 CHUNK_NAME = rf"r'\A({SAFE_NAME})_part({NUMBER})\.(?:fastq|fq)\.gz\z'"
 MISSING_CHUNKS_SHOWN = 10
@@ -21,10 +29,10 @@ _FIELDS = r"split(line_text, '\t')"
 
 def read_chunk_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
     """The lines of all chunks at a location, or of those named in `only`. Even a file of no bytes has a blank one."""
-    lines = read_lines(spark, location, only)
     if is_table(location):
-        return lines
-    return union_all([lines, list_files(spark, location) if only is None else only.select("file_name")])
+        return read_lines(spark, location, only)
+    files = current_files(spark, location, only)
+    return union_all([read_listed_files(files), (files if only is None else only).select("file_name")])
 
 
 def listed_chunks(spark: SparkSession, location: str, manifest: str | None) -> DataFrame | None:

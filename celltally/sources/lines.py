@@ -2,10 +2,12 @@
 
 A location is a text file, a folder of them (plain or gzip), or a Parquet table that already has
 these columns and whose path ends in `.parquet`. `table.parquet#name` is one file of such a table.
+A folder is listed and read by tasks, so it may hold more files than the application could name.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from celltally.core import storage
 from celltally.core.frames import derive, names_frame, summarize
 from celltally.core.joins import join_lookup
-from celltally.core.receipts import Run
-from celltally.core.scratch import store
-from celltally.functions.text import literal, percent_decoded, strip_line
+from celltally.core.listing import PATH, folder_files, named_files
+from celltally.core.receipts import Run, without_leftovers
+from celltally.core.scratch import checkpoint, store
+from celltally.functions.text import percent_decoded, strip_line
 from celltally.sources.splits import scan_files
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -32,42 +35,37 @@ def is_table(location: str) -> bool:
     return re.search(r"\.parquet/?(#|$)", location) is not None
 
 
-def text_files(location: str) -> list[str]:
-    """Names of the current files at a location. It is an error if there are none."""
-    if storage.is_file(location):
-        return [storage.base_name(location)]
-    run = Run.current(location)
-    names = set(storage.file_sizes(location)) - (run.leftover_files() if run else set())
-    if not names:
-        raise FileNotFoundError(f"{location} is missing or holds no files")
-    return sorted(names)
-
+def current_files(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
+    """The listing of a file or a folder, less what a job's later run has replaced. It is an error if that is empty.
 
-def check_location(location: str) -> None:
+    With `only`, just the files named there are looked up, and the location merely has to exist.
+    """
+    missing = FileNotFoundError(f"{location} is missing or holds no files")
+    if not storage.exists(location):
+        raise missing
+    if storage.is_file(location):
+        folder, name = posixpath.split(storage.qualified(location))
+        names = names_frame(spark, [name]) if only is None else only.where(F.col("file_name") == name)
+        return named_files(names, folder)
+    files = folder_files(spark, location) if only is None else named_files(only, location)
+    if (run := Run.current(location)) and run.replaced_runs():
+        files = without_leftovers(files)
+    if only is None and (files := checkpoint(files)).isEmpty():
+        raise missing
+    return files
+
+
+def check_location(spark: SparkSession, location: str) -> None:
     """Raise if there are no files at a location, before a job starts on its other work."""
-    if not is_table(location):
-        text_files(location)
-
-
-def text_paths(location: str, names: list[str]) -> list[str]:
-    """The paths to give Spark for those files: the location itself if they are all that it has."""
-    whole = storage.is_file(location) or (
-        len(names) == len(storage.file_sizes(location)) and not storage.subfolders(location)
-    )
-    return [location] if whole else [storage.join(location, name) for name in names]
-
-
-def scan_text(spark: SparkSession, paths: list[str], whole_files: bool = False) -> DataFrame:
-    """Spark's text scan of exactly these paths: characters such as `[` are not read as patterns."""
-    escaped = [re.sub(r"([\\*?\[\]{}])", r"\\\1", storage.qualified(path)) for path in paths]
-    return spark.read.text(escaped, wholetext=whole_files, lineSep="\n")
+    if not is_table(location) and not storage.is_file(location):
+        current_files(spark, location)
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The `file_name` of every file at a location."""
     if is_table(location):
         return read_lines(spark, location).select("file_name").distinct()
-    return names_frame(spark, text_files(location))
+    return current_files(spark, location).select("file_name")
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
@@ -92,10 +90,19 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_text_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The numbered lines of text files, or folders of them, whose file names all differ."""
+    """The numbered lines of a few text files or folders, by Spark's own scan. The file names must all differ.
+
+    Characters such as `[` are not read as patterns.
+    """
     if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)
-    return number_lines(scan_text(spark, paths).selectExpr(*TEXT_SCAN_COLUMNS))
+    escaped = [re.sub(r"([\\*?\[\]{}])", r"\\\1", storage.qualified(path)) for path in paths]
+    return number_lines(spark.read.text(escaped, lineSep="\n").selectExpr(*TEXT_SCAN_COLUMNS))
+
+
+def read_listed_files(files: DataFrame) -> DataFrame:
+    """The numbered lines of each `file_name` in its `folder`, a URI. The file names must all differ."""
+    return number_lines(scan_files(derive(files, path=PATH)))
 
 
 def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None) -> DataFrame:
@@ -110,15 +117,9 @@ def read_lines(spark: SparkSession, location: str, only: DataFrame | None = None
         if member:
             lines = lines.where(F.col("file_name") == member)
         return lines if only is None else join_lookup(lines, only.select("file_name"), ["file_name"], "left_semi")
-
-    names, is_file = text_files(location), storage.is_file(location)
-    run = None if is_file else Run.current(location)
-    if only is None and not (run and storage.file_sizes(run.member_indexes)):
-        return read_text_paths(spark, text_paths(location, names))
-    files = names_frame(spark, names)
-    path = "{}" if is_file else "concat({}, '/', file_name)"
-    located = derive(files, path=path.format(literal(storage.qualified(location).rstrip("/"))))
-    return number_lines(scan_files(located if only is None else located.join(only, "file_name", "left_semi")))
+    if only is None and storage.is_file(location):
+        return read_text_paths(spark, [location])
+    return read_listed_files(current_files(spark, location, only))
 
 
 def content_lines(lines: DataFrame, comment: str | None = None) -> DataFrame:

@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.core import storage
-from celltally.core.frames import derive_once, summarize
+from celltally.core.frames import derive, derive_once, summarize
+from celltally.core.listing import PATH
 from celltally.functions.text import literal, percent_decoded, sample_of_file, strip, strip_line, to_number
-from celltally.sources.lines import is_table, scan_text, text_files, text_paths
+from celltally.sources.lines import current_files, is_table
+from celltally.sources.splits import with_contents
 
 REPORTS_SCHEMA = "report_id bigint, file_name string, written_at timestamp, report_text string"
 REPORT_SCAN_COLUMNS = (
@@ -134,18 +136,26 @@ RNA_METRICS = ReportFormat(
 FORMATS = (ALIGNER_LOG, ALIGNER_SUMMARY, COUNT_TABLE, COUNT_SUMMARY, SET_COUNTS, RNA_METRICS)
 
 
+def _has_ending(formats: Sequence[ReportFormat]) -> str:
+    return " OR ".join(f"endswith(file_name, '{form.ending}')" for form in formats)
+
+
 def read_reports(spark: SparkSession, location: str) -> DataFrame:
-    """Uploads in `REPORTS_SCHEMA`, from such a Parquet table or from a folder of report files."""
+    """Uploads in `REPORTS_SCHEMA`, from such a Parquet table or from a folder of report files.
+
+    A folder's empty files, and those in none of the `FORMATS`, are not opened.
+    """
     if is_table(location):
         return spark.read.schema(REPORTS_SCHEMA).parquet(storage.qualified(location))
-    scan = scan_text(spark, text_paths(location, text_files(location)), whole_files=True)
-    return scan.selectExpr(*REPORT_SCAN_COLUMNS)
+    files = current_files(spark, location).where("size > 0").where(_has_ending(FORMATS))
+    read = with_contents(derive(files, path=PATH))
+    return read.selectExpr("0L AS report_id", "file_name", "written_at", "string(content) AS report_text")
 
 
 def current_reports(uploads: DataFrame, formats: Sequence[ReportFormat] = FORMATS) -> DataFrame:
     """The latest upload of each report in one of `formats`, since a rerun uploads a name again."""
     recency = "row_number() OVER (PARTITION BY file_name ORDER BY written_at DESC, report_id DESC)"
-    known = uploads.where(" OR ".join(f"endswith(file_name, '{form.ending}')" for form in formats))
+    known = uploads.where(_has_ending(formats))
     return known.selectExpr("*", f"{recency} AS recency").where("recency = 1").drop("recency")
 
 

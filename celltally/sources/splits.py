@@ -74,6 +74,13 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({name: pa.repeat(one, len(lines)) for name, one in place.items()} | {"line": lines})
 
 
+def _dealt_by_size(work: DataFrame, size: str, task_bytes: int) -> DataFrame:
+    """Rows that each stand for a SQL `size` in bytes, dealt over all cores and into tasks of about `task_bytes`."""
+    work, measured = checkpoint_and_measure(work, count="count(*)", size=f"coalesce(sum({size}), 0)")
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(measured["size"] // task_bytes + 1, min(measured["count"], cores)))
+
+
 def scan_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The (file_name, split_start, line_text) rows of the files whose URIs are in `path`, as a text scan gives them.
 
@@ -81,8 +88,17 @@ def scan_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """
     paths = one_share_per_core(files.select("path"))
     planned = paths.mapInArrow(partial(_plan, split_bytes=split_bytes), SPLITS_SCHEMA)
-    splits, measured = checkpoint_and_measure(planned, count="count(*)", size="coalesce(sum(stop - start), 0)")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(measured["size"] // split_bytes + 1, min(measured["count"], cores))
-    scan = splits.repartition(tasks).mapInArrow(_read, "file_name string, split_start long, line binary")
+    splits = _dealt_by_size(planned, "stop - start", split_bytes)
+    scan = splits.mapInArrow(_read, "file_name string, split_start long, line binary")
     return scan.selectExpr("file_name", "split_start", "try_validate_utf8(string(line)) AS line_text")
+
+
+def with_contents(files: DataFrame) -> DataFrame:
+    """Add the `content`, as stored, of small files that have a URI in `path` and a `size`."""
+
+    def read_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", pa.array([b"".join(storage.read_blocks(path))]))
+
+    return _dealt_by_size(files, "size", SPLIT_BYTES).mapInArrow(read_whole, f"{files.schema.toDDL()}, content binary")

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celltally.core import storage
 from celltally.core.frames import names_frame, union_all
 from celltally.core.joins import join_lookup
-from celltally.core.receipts import Run
-from celltally.core.scratch import temporary_tables
-from celltally.sources.lines import LINES_SCHEMA, read_text_paths
+from celltally.core.receipts import without_leftovers
+from celltally.core.scratch import store, temporary_tables
+from celltally.sources.lines import LINES_SCHEMA, read_listed_files
 from celltally.sources.reports import REPORT_SCAN_COLUMNS, REPORTS_SCHEMA
 
 PROGRESS_FOLDER = "_progress"
@@ -24,16 +22,11 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 
 
 def _current_lines(listing: DataFrame) -> DataFrame:
-    """The lines of one batch's files, of which there are at most `files_per_batch`."""
-    spark, files = listing.sparkSession, listing.toArrow()
-    places = [posixpath.split(path) for path in files["path"].to_pylist()]
-    runs = {folder: Run.current(folder) for folder in {folder for folder, _ in places}}
-    replaced = {(folder, name) for folder, run in runs.items() if run for name in run.leftover_files()}
-    files = files.append_column("file_name", pa.array([name for _, name in places], pa.string()))
-    files = files.filter(pa.array([place not in replaced for place in places], pa.bool_()))
-    times = spark.createDataFrame(files.drop_columns("path").to_pylist(), "written_at timestamp, file_name string")
-    lines = read_text_paths(spark, files["path"].to_pylist())
-    return union_all([join_lookup(lines, times, ["file_name"]), times])
+    """The lines of one batch's files. Several tasks share a large gzip file that a job of this library wrote."""
+    folder, name = "regexp_extract(path, '(?s)(.*)/') AS folder", "substring_index(path, '/', -1) AS file_name"
+    files = store(without_leftovers(listing.selectExpr(folder, name, "written_at")))
+    times = files.drop("folder")
+    return union_all([join_lookup(read_listed_files(files), times, ["file_name"]), times])
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from celltally.sources.archive import FolderArchive
 from celltally.sources.fasta import read_adapters
 from celltally.sources.fastq import read_fastq
 from celltally.sources.gtf import read_gtf
-from celltally.sources.lines import number_lines, read_lines
+from celltally.sources.lines import number_lines, read_lines, read_text_paths
 from celltally.sources.splits import scan_files
 from tests.helpers import (
     as_files,
@@ -40,7 +40,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         write_file(tmp_path / name, "\n".join(texts))
     (tmp_path / "bytes").write_bytes(b"\xff\n\nok\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = read_lines(spark, str(tmp_path)).collect()
+        found = read_text_paths(spark, [str(tmp_path)]).collect()
+        assert sorted(read_lines(spark, str(tmp_path)).collect()) == sorted(found)
         only = read_lines(spark, str(tmp_path), only=names_frame(spark, ["plain [1]+%.txt", "absent"]))
     wanted = [(name, place, text) for name in ("plain [1]+%.txt", "packed.gz") for place, text in enumerate(texts, 1)]
     assert sorted(found) == sorted([*wanted, ("bytes", 1, None), ("bytes", 2, ""), ("bytes", 3, "ok")])
@@ -99,7 +100,8 @@ def test_files_that_a_table_names_read_as_sparks_own_scan_reads_them(spark, tmp_
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     files = spark.createDataFrame([(f"file:{tmp_path}/{name}",) for name in contents], "path string")
-    assert_same_rows(rows_of(number_lines(scan_files(files, split_bytes))), rows_of(read_lines(spark, str(tmp_path))))
+    wanted = rows_of(read_text_paths(spark, [str(tmp_path)]))
+    assert_same_rows(rows_of(number_lines(scan_files(files, split_bytes))), wanted)
 
 
 def test_a_download_of_100000_files_resumes_without_listing_them_in_the_application(spark, tmp_path, monkeypatch):
