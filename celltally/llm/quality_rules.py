@@ -1,7 +1,10 @@
 """Line-first cleaning, in built-in functions only.
 
 Punctuation, navigation and boilerplate rules judge every line. Lines that fail are removed, and a
-document that loses too much of its text is rejected. All of it happens within a row: nothing is shuffled.
+document that loses too much of its text is rejected.
+
+No rule knows any words, so all languages are treated alike. Menus and links are told by their shape. Small
+print is told by its place: it is a short line that stands at the head or foot of many different texts.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.llm.corpus import with_fields
+from celltally.core.frames import summarize
+from celltally.core.joins import join_lookup
+from celltally.core.scratch import checkpoint, store
+from celltally.llm.corpus import KEY, attach, keyed, with_fields, working_space
 from celltally.llm.expressions import let, neighbours
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,42 +28,20 @@ REPEAT_WINDOW = 8
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
 MENU_SEPARATORS = (" | ", " > ", " » ", " › ", " · ", " • ")
 
-# Whole lines that only lead elsewhere on a site.
-NAVIGATION_LINES = (
-    "home",
-    "menu",
-    "search",
-    "log in",
-    "sign in",
-    "sign up",
-    "read more",
-    "next page",
-    "previous page",
-    "back to top",
-    "skip to content",
-    "contact us",
-)
-
-# Phrases that mark a short line as a site's small print.
-BOILERPLATE_PHRASES = (
-    "all rights reserved",
-    "privacy policy",
-    "cookie policy",
-    "uses cookies",
-    "use cookies",
-    "terms of use",
-    "terms of service",
-    "enable javascript",
-    "subscribe to our newsletter",
-    "lorem ipsum",
-)
+# A label that points elsewhere: it trails off, or has an arrow that is not half of a pair of quotation marks.
+LINK = r"^\s*[«‹←][^»›]*$|^[^«‹]*(?:[»›→…]|\.\.\.)\s*$"
+COPYRIGHT_MARK = r"©|\([cC]\) ?[0-9]{4}"
 
 RULES = ("navigation", "boilerplate", "punctuation")
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """The thresholds of `apply_quality_rules`; percentages are of characters unless they say otherwise."""
+    """The thresholds of `apply_quality_rules`; percentages are of characters unless they say otherwise.
+
+    A text's margins are its first and last `margin_lines` lines that are not blank. A short line there is
+    boilerplate if it stands in the margins of `min_bodies` different bodies.
+    """
 
     min_words: int = 20
     max_repeated_word_percent: int = 30
@@ -65,6 +49,8 @@ class QualityLimits:
     max_mark_percent: int = 15
     max_menu_item_length: int = 30
     max_boilerplate_length: int = 200
+    margin_lines: int = 3
+    min_bodies: int = 10
 
 
 def _occurrences(text: Column, *parts: str) -> Column:
@@ -78,13 +64,45 @@ def _total(items: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + value(item))
 
 
-def _failed_rule(line: Column, limits: QualityLimits) -> Column:
+def _margins(text: Column, limits: QualityLimits) -> Column:
+    """The `line_no` of each short line in a text's margins, with hashes of its `wording` and of the text's `body`.
+
+    All numbers are alike to a wording. The body is the longest line, so copies of one text have one body.
+    """
+
+    def described(lines: Column, body: Column) -> Column:
+        def is_marginal(one: Column, at: Column) -> Column:
+            is_outer = F.least(at, F.size(lines) - 1 - at) < limits.margin_lines
+            return is_outer & (one.chars <= limits.max_boilerplate_length)
+
+        def hashed(one: Column) -> Column:
+            wording = F.xxhash64(F.regexp_replace(one.line, "[0-9]+", "0"))
+            return F.struct(one.line_no.alias("line_no"), wording.alias("wording"), body.alias("body"))
+
+        return F.transform(F.filter(lines, is_marginal), hashed)
+
+    def measured(line: Column, number: Column) -> Column:
+        return F.struct(F.length(line).alias("chars"), line.alias("line"), number.alias("line_no"))
+
+    worded = F.filter(F.transform(F.split(text, "\n"), measured), lambda one: one.line.rlike(WORD))
+    return let(worded, lambda lines: let(F.xxhash64(F.array_max(lines).line), lambda body: described(lines, body)))
+
+
+def _recurring_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per `KEY`, the `line_nos` of the lines that frame many bodies. Only hashes are shuffled to find them."""
+    with working_space(docs.sparkSession):
+        margins = store(keyed(docs, _margins(F.col("text"), limits).alias("own")).select(*KEY, F.inline_outer("own")))
+        framed = summarize(margins.dropna(), ["wording"], bodies="count(DISTINCT body)")
+        recurring = framed.where(F.col("bodies") >= limits.min_bodies).select("wording")
+        return checkpoint(summarize(join_lookup(margins, recurring, ["wording"]), KEY, line_nos="collect_set(line_no)"))
+
+
+def _failed_rule(line: Column, recurs: Column, limits: QualityLimits) -> Column:
     """The first of `RULES` that a line breaks, or null. Blank lines break none."""
     size, separators = F.length(line), _occurrences(line, *MENU_SEPARATORS)
-    is_short = size <= limits.max_boilerplate_length
     is_menu = separators >= F.greatest(size / limits.max_menu_item_length - 1, F.lit(1))
-    is_link = is_short & line.rlike(rf"(?i)^\W*(?:{'|'.join(NAVIGATION_LINES)})\W*$")
-    is_small_print = is_short & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
+    is_link = (size <= limits.max_menu_item_length) & line.rlike(LINK)
+    is_small_print = recurs | (size <= limits.max_boilerplate_length) & line.rlike(COPYRIGHT_MARK)
     is_noisy = 100 * (_occurrences(line, *SYMBOLS, "!", "?") - 1) > limits.max_mark_percent * size.cast("long")
     return F.when(
         line.rlike(WORD),
@@ -138,15 +156,22 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     - `n_navigation_lines`, `n_boilerplate_lines`, `n_punctuation_lines` and their `lost_chars`.
     - `base_failed`: too few words or too many repeated ones. Such a document is never kept.
 
-    A null or empty text has zero of everything and fails. A figure exactly at its limit passes.
+    A null or empty text has zero of everything and fails. A figure exactly at its limit passes. Texts of any
+    length are read whole. Repeated rows count as one body and get equal results, columns of these names are
+    replaced, and no rows give no rows.
     """
+
+    def judge(line: Column, number: Column) -> Column:
+        rule = _failed_rule(line, F.array_contains("kept_text", number), limits)
+        return F.struct(line.alias("line"), rule.alias("rule"))
+
+    # The line numbers wait in the column that the text will replace.
+    marked = attach(docs, _recurring_lines(docs, limits).withColumnRenamed("line_nos", "kept_text"))
     text = F.coalesce("text", F.lit(""))
-    judged = F.transform(
-        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), _failed_rule(line, limits).alias("rule"))
-    )
+    judged = F.transform(F.split(text, "\n"), judge)
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     figures = let(all_words, lambda words: let(judged, lambda lines: _figures(text, words, lines)))
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeated_word_percent * n_words)
     lost_little = 100 * F.col("lost_chars") <= limits.max_lost_percent * F.length(text).cast("long")
-    return with_fields(docs, figures).withColumns({"base_failed": base_failed, "kept": ~base_failed & lost_little})
+    return with_fields(marked, figures).withColumns({"base_failed": base_failed, "kept": ~base_failed & lost_little})

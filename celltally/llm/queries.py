@@ -93,10 +93,11 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text statistics, the lines that it loses to each rule, and whether it is kept."""
+    """Each document's text statistics, whether it is kept, the lines that it loses to each rule, and what is left."""
     judged = apply_quality_rules(_documents(spark, sf_dir))
     figures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*figures, "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "lost_chars")
+    losses = ["n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "lost_chars"]
+    return judged.select(*figures, *losses, "kept_text")
 
 
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

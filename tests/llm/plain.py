@@ -176,7 +176,24 @@ def language_profile(text, dimensions):
 def is_good_line(line):
     separators, marks = (sum(map(line.count, parts)) for parts in (quality_rules.MENU_SEPARATORS, "#*$%&|<>!?"))
     is_menu = separators and len(line) <= 30 * (separators + 1)
-    is_link = re.sub(r"(?a)^\W+|\W+$", "", line).lower() in quality_rules.NAVIGATION_LINES
-    is_small_print = any(phrase in line.lower() for phrase in quality_rules.BOILERPLATE_PHRASES)
+    points_back = line.lstrip().startswith((*"«‹←",)) and not set("»›") & set(line)
+    points_on = line.rstrip().endswith((*"»›→…", "...")) and not set("«‹") & set(line)
+    is_link = len(line) <= 30 and (points_back or points_on)
+    is_small_print = len(line) <= 200 and re.search(quality_rules.COPYRIGHT_MARK, line)
     is_sentence = re.search(quality_rules.SENTENCE_END, line, re.ASCII) and 100 * (marks - 1) <= 15 * len(line)
-    return not words_of(line) or (is_sentence and not is_menu and (len(line) > 200 or not (is_link or is_small_print)))
+    return not words_of(line) or bool(is_sentence and not (is_menu or is_link or is_small_print))
+
+
+def judged_lines(texts):
+    """Each text's lines, with whether they stay."""
+    pages, bodies, margins = [text.split("\n") for text in texts], defaultdict(set), []
+    for lines in pages:
+        worded = [at for at, line in enumerate(lines) if words_of(line)]
+        outer = worded[:3] + worded[-3:]
+        margins.append({at: re.sub("[0-9]+", "0", lines[at]) for at in outer if len(lines[at]) <= 200})
+        for wording in margins[-1].values():
+            bodies[wording].add(max((len(lines[at]), lines[at]) for at in worded))
+    return [
+        [(line, is_good_line(line) and len(bodies[own.get(at)]) < 10) for at, line in enumerate(lines)]
+        for lines, own in zip(pages, margins)
+    ]

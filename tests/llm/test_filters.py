@@ -82,20 +82,43 @@ def test_language_thresholds_equal_the_quantiles_of_sorted_lists(spark):
 
 def test_line_rules_and_verdicts_against_brute_force(spark):
     writer = Writer(29)
-    scraps = [*writer.words(6), ".", "!", "?”", "。", " | ", " » ", "$", " ", " ", "Read More", "Privacy policy"]
+    scraps = [*writer.words(6), ".", "!", "?”", "。", " | ", " » ", "«", "…", "$", " ", " ", "©", "(c) 1999"]
+    footers = [f"{writer.line(3)} {{}}." for _ in range(20)]
 
     def line():
+        if writer.random() < 0.2:
+            return writer.choice(footers).format(writer.randrange(500))
         return writer.line(12) if writer.random() < 0.4 else "".join(writer.choices(scraps, k=writer.randrange(14)))
 
     texts = ["\n".join(line() for _ in range(8)) for _ in range(150)]
     found = by_id(apply_quality_rules(documents(spark, texts)), "base_failed", "kept_text", "kept")
-    for text, (base_failed, *verdict) in zip(texts, found, strict=True):
-        lost = sum(len(line) for line in text.split("\n") if not plain.is_good_line(line))
-        kept_text = "\n".join(filter(plain.is_good_line, text.split("\n")))
+    for text, lines, (base_failed, *verdict) in zip(texts, plain.judged_lines(texts), found, strict=True):
+        lost = sum(len(line) for line, stays in lines if not stays)
+        kept_text = "\n".join(line for line, stays in lines if stays)
         assert verdict == [kept_text, not base_failed and 100 * lost <= 30 * len(text)]
     assert {kept for base_failed, _, kept in found if not base_failed} == {True, False}
 
 
+def test_menus_and_small_print_go_in_any_language_and_copies_stay_whole(spark):
+    # The sites' headers and footers are made up for the test.
+    frames = [
+        ("Home | News | Contact us.", "Read more...", "All rights reserved.", "This site has used cookies since {}."),
+        ("Start › Archiv › Impressum.", "Weiterlesen …", "Alle Rechte vorbehalten.", "Zuletzt geändert {}."),
+        ("Accueil · Boutique · Aide.", "Lire la suite. →", "Tous droits réservés.", "Mis à jour en {}."),
+        ("Inicio > Noticias > Cultura.", "« Volver.", "Todos los derechos reservados.", "Visitas: {}."),
+        ("首页 | 新闻 | 联系我们。", "阅读全文…", "版权所有。", "浏览{}次。"),
+    ]
+    writer, cleaned = Writer(30), {}
+    for menu, *footer in frames:
+        for year in range(2010, 2020):
+            body = writer.prose(9)
+            cleaned["\n".join([menu, body, *footer]).format(year)] = body
+    quoting = f"{writer.prose(3)}\nAlle Rechte vorbehalten.\n« Bonjour ! »\n{writer.prose(3)}"
+    whole = [quoting] + [writer.prose(4)] * 50
+    found = by_id(apply_quality_rules(documents(spark, [*cleaned, *whole])), "kept_text", "kept")
+    assert found == [(text, True) for text in [*cleaned.values(), *whole]]
+
+
 def test_text_statistics_against_brute_force(spark):
     writer = Writer(10)
     pieces = ["a ", "b ", "a\n", "#é|\r\n", "\n"]
