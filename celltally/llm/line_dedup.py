@@ -5,13 +5,17 @@ close to the same place. Lines are indexed by their segments and probe the index
 substrings that could be such a segment. Only lines that meet in a bucket are compared.
 
 The argument holds for any k + 1 segments. So where many different lines share one, as those filled into
-a template do, they are partitioned again at the places where they differ.
+a template do, they are partitioned again at the places where they differ. A short field has too few such
+places for single segments to tell lines apart. It is cut into k + t segments, of which t stay unchanged
+together, and lines are indexed by every choice of t.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, combinations, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +42,13 @@ LINE_UNIT = 2048
 # How often a crowded bucket may be partitioned again. What is still crowded then is compared in tiles.
 RECUTS = 2
 
-# A new segment has up to so many pieces. Each piece tells apart the greatest of these shares of the lines that it can.
+# A new segment has up to so many pieces. Each piece tells apart the greatest of these shares of the lines that it can,
+# and the less that is, the more pieces a bucket should be made of.
 PIECES_PER_SEGMENT = 8
-TELLING_SHARES = (1, 0.995, 0.97)
+PIECES_BY_SHARE = {1: 1, 0.995: 2, 0.8: 4}
+
+# Segments are combined only so far that a line probes at most this many new buckets for a crowded one.
+MAX_PROBES = 512
 
 HISTOGRAM_BINS = 32
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -84,10 +92,10 @@ def _index_entries(batches: Batches, max_edits: int, only: Broadcast | None) ->
         yield found if only is None else found.take(passing(found["bucket"].to_numpy(), only))
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
-    """The stored buckets in which lines meet and some line has a segment, with their `total_load`."""
-    totals = summarize(entries, ["bucket"], n="count(*)", is_held="bool_or(holds)", total_load="sum(load)")
-    return store(totals.where("n > 1 AND is_held").select("bucket", "total_load"))
+def _meetings(entries: DataFrame, several: str = "count(*) > 1") -> DataFrame:
+    """The stored buckets in which `several` lines meet and some line has a segment, with their `total_load`."""
+    totals = summarize(entries, ["bucket"], is_shared=several, is_held="bool_or(holds)", total_load="sum(load)")
+    return store(totals.where("is_shared AND is_held").select("bucket", "total_load"))
 
 
 def _shared_buckets(entries: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -107,8 +115,26 @@ def _segment_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
     return _shared_buckets(entries(bit_filter(meetings, "bucket")), meetings)
 
 
-def _telling_cuts(texts: pa.Array, segments: int) -> list[int] | None:
-    """The edges of so many `segments` in each of which nearly all neighbours among `texts` differ, if there are any."""
+def _probes(segments: int, max_edits: int) -> Iterator[list[tuple[int, int]]]:
+    """Every choice of all but `max_edits` of the `segments`, with every shift at which each has to be sought.
+
+    Walk along a line, counting up for each edit and down for each segment. Every new low is reached at an
+    unchanged segment, after just as many edits as segments were passed over. That bounds how far it has moved.
+    """
+    for chosen in combinations(range(segments), segments - max_edits):
+        gaps = [later - earlier - 1 for earlier, later in pairwise((-1, *chosen))]
+        for steps in product(*(range(-gap, gap + 1) for gap in gaps)):
+            yield list(zip(chosen, accumulate(steps)))
+
+
+def _segment_counts(max_edits: int) -> list[int]:
+    """The numbers of segments into which a crowded bucket's lines may be cut."""
+    counts = range(max_edits + 2, max_edits + max(PIECES_BY_SHARE.values()) + 1)
+    return [max_edits + 1, *(count for count in counts if not any(islice(_probes(count, max_edits), MAX_PROBES, None)))]
+
+
+def _telling_cuts(texts: pa.Array, max_edits: int) -> list[int] | None:
+    """The edges of the fewest segments that, but for any `max_edits` of them, tell neighbours among `texts` apart."""
     points, offsets = code_points(texts)
     width, pairs = np.diff(offsets).max(), list(pairwise(np.split(points, offsets[1:-1])))
     if not pairs:
@@ -116,40 +142,58 @@ def _telling_cuts(texts: pa.Array, segments: int) -> list[int] | None:
     origins = np.arange(len(pairs)) * (width + 1)
     places = [np.append(np.flatnonzero(one[: len(other)] != other[: len(one)]), width) for one, other in pairs]
     differences = np.concatenate([origin + own for origin, own in zip(origins, places)])
-    for share in TELLING_SHARES:
+    counts, cuts = _segment_counts(max_edits), None
+    for share, needed in PIECES_BY_SHARE.items():
         edges = [0]
-        while len(edges) <= PIECES_PER_SEGMENT * segments:
+        while len(edges) <= PIECES_PER_SEGMENT * (max_edits + 1):
             upcoming = differences[differences.searchsorted(origins + edges[-1])] - origins
             if (last := int(np.quantile(upcoming, share, method="higher"))) == width:
                 break
             edges.append(last + 1)
-        if len(edges) > segments:
-            return [edges[(len(edges) - 1) * number // segments] for number in range(segments + 1)]
-    return None
+        pieces = len(edges) - 1
+        for segments in (count for count in counts if count <= pieces):
+            cuts = [edges[pieces * number // segments] for number in range(segments + 1)]
+            if (segments - max_edits) * (pieces // segments) >= needed:
+                return cuts
+    return cuts
 
 
 def _choose_cuts(probes: DataFrame, max_edits: int) -> DataFrame:
-    """New `cuts` for the buckets that they would thin out, judged on one part of each. No result depends on them."""
+    """New `cuts` for the buckets that they would thin out, judged on one part of each. No result depends on them.
+
+    The part's first line names a `family`, which the several buckets of one template usually share.
+    """
 
     def choose(batches: Batches) -> Batches:
         for batch, groups in whole_groups(batches, "bucket"):
-            cuts = [_telling_cuts(batch["text"][group], max_edits + 1) for group in groups]
-            buckets = batch["bucket"].take([group.start for group in groups])
-            yield pa.record_batch({"bucket": buckets, "cuts": pa.array(cuts, pa.list_(pa.int32()))}).drop_null()
+            cuts = [_telling_cuts(batch["text"][group], max_edits) for group in groups]
+            firsts = batch.select(["bucket", "line_id"]).take([group.start for group in groups])
+            named = firsts.rename_columns(["bucket", "family"])
+            yield named.append_column("cuts", pa.array(cuts, pa.list_(pa.int32()))).drop_null()
 
     first_parts = probes.where("probe_parts > 1 AND pmod(line_id, probe_parts) = 0").select("bucket", "line_id", "text")
     ordered = first_parts.repartition("bucket").distinct().sortWithinPartitions("bucket", "line_id")
-    return ordered.mapInArrow(choose, "bucket long, cuts array<int>")
+    return ordered.mapInArrow(choose, "bucket long, family long, cuts array<int>")
 
 
 def _recut_buckets(members: DataFrame, max_edits: int) -> DataFrame:
-    """The `_shared_buckets` of the segments between a bucket's `cuts`. Past a line's end, they are short or empty."""
-    segments = members.selectExpr("*", f"explode(sequence(0, {max_edits})) AS segment")
-    shifted = segments.selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
-    content = "substr(text, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
-    bucket = f"xxhash64(bucket, segment, {content}) AS bucket"
-    entries = shifted.selectExpr(bucket, "line_id", "holds AND shift = 0 AS holds", "load")
-    return _shared_buckets(entries, _meetings(entries))
+    """The `_shared_buckets` of the segments between a bucket's `cuts`. Past a line's end, they are short or empty.
+
+    A line is cut only once for all the buckets of its `family`. It makes many entries, so partitions are not merged.
+    """
+    dealt = members.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line_id")
+    lines = summarize(dealt, ["line_id", "family", "cuts", "load", "text"], holds="bool_or(holds)")
+    by_count = {
+        count: [[{"segment": one, "shift": shift} for one, shift in probe] for probe in _probes(count, max_edits)]
+        for count in _segment_counts(max_edits)
+    }
+    table = F.from_json(F.lit(json.dumps(by_count)), "map<string, array<array<struct<segment: int, shift: int>>>>")
+    probing = lines.withColumn("probe", F.explode(table[F.expr("string(size(cuts) - 1)")]))
+    content = "substr(text, cuts[one.segment] + one.shift + 1, cuts[one.segment + 1] - cuts[one.segment])"
+    bucket = f"xxhash64(family, cuts, probe.segment, transform(probe, one -> {content})) AS bucket"
+    entries = probing.selectExpr(bucket, "line_id", "holds AND forall(probe, one -> one.shift = 0) AS holds", "load")
+    # With segments this short, two probes of one line often give the same bucket.
+    return _shared_buckets(entries, _meetings(entries, several="min(line_id) < max(line_id)"))
 
 
 def _histograms(texts: pa.Array) -> np.ndarray:

@@ -1,5 +1,9 @@
 """Large families of similar documents and lines: the results stay exact, and the work does not grow with the pairs."""
 
+from itertools import product
+from string import ascii_lowercase
+
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -71,24 +75,55 @@ def test_template_lines_against_brute_force(spark, max_edits, broadcast_bytes):
     assert found == plain.without_repeated_lines(lines, max_edits, 30)
 
 
-def test_template_lines_meet_only_where_their_own_parts_agree(spark, monkeypatch):
-    writer, size, pairs = Writer(23), 6000, []
-    template = "The request of this visitor was logged under {:032x} and will be answered within a few days."
-    lines = [template.format(writer.getrandbits(128)) for _ in range(size)]
-    copies = ["".join(writer.edited(line, 3, "xyz")) for line in lines[:300]]
-    copies += [f"{line[:47]}x{line[47:57]}y{line[57:66]}z{line[66:]}" for line in lines[300:400]]
-    compare = line_dedup._compare
+@pytest.fixture
+def pairs(monkeypatch):
+    """How many pairs of lines meet in each step of line dedup."""
+    counts, compare = [], line_dedup._compare
 
     def counted(probes, indexed, max_edits):
         held = summarize(indexed, ["bucket"], held="count(*)")
-        pairs.append(probes.join(held, "bucket").selectExpr("coalesce(sum(held), 0)").first()[0])
+        counts.append(probes.join(held, "bucket").selectExpr("coalesce(sum(held), 0)").first()[0])
         return compare(probes, indexed, max_edits)
 
     monkeypatch.setattr(line_dedup, "_compare", counted)
+    return counts
+
+
+def test_template_lines_meet_only_where_their_own_parts_agree(spark, pairs):
+    writer, size = Writer(23), 6000
+    template = "The request of this visitor was logged under {:032x} and will be answered within a few days."
+    lines = [template.format(writer.getrandbits(128)) for _ in range(size)]
+    copies = ["".join(writer.edited(line, 3, "xyz")) for line in lines[:300]]
+    copies += [f"{line[:47]}x{line[47:57]}y{line[57:66]}z{line[66:]}" for line in lines[300:400]]
     assert by_id(deduplicate_lines(documents(spark, lines + copies)), "n_removed") == [0] * size + [1] * len(copies)
     assert sum(pairs) < 10 * size
 
 
+def test_lines_with_a_short_field_meet_about_as_often_as_they_match(spark, pairs):
+    writer = Writer(31)
+    names = ["".join(writer.choices(ascii_lowercase, k=7)) for _ in range(8000)]
+    lines = [f"This comment was written by {name} and approved by a moderator." for name in names]
+    with duckdb.connect() as database:
+        database.register("names", pa.table({"id": range(len(names)), "name": names}))
+        close = "SELECT b.id FROM names a, names b WHERE a.id < b.id AND levenshtein(a.name, b.name) <= 3"
+        later = [number for (number,) in database.sql(close).fetchall()]
+    removed = by_id(deduplicate_lines(documents(spark, lines)), "n_removed")
+    assert {number for number, count in enumerate(removed) if count} == set(later)
+    assert sum(pairs) < 12 * (len(lines) + len(later))
+
+
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 6])
+def test_some_probe_finds_every_edited_copy_however_the_line_is_cut(max_edits):
+    writer = Writer(32)
+    for segments, _ in product(line_dedup._segment_counts(max_edits), range(300)):
+        line, cuts = list(ascii_lowercase[: writer.randint(5, 14)]), [0, *sorted(writer.sample(range(1, 13), segments))]
+        copy = writer.edited(line, max_edits, "XYZ")
+        assert any(
+            all(line[cuts[at] : cuts[at + 1]] == copy[cuts[at] + shift : cuts[at + 1] + shift] for at, shift in probe)
+            for probe in line_dedup._probes(segments, max_edits)
+        )
+
+
 def test_lines_that_differ_in_one_place_are_not_cut_again():
-    assert line_dedup._telling_cuts(pa.array([f"Page {digit} of the archive" for digit in range(10)]), 4) is None
-    assert line_dedup._telling_cuts(pa.array(["A line alone"]), 4) is None
+    assert line_dedup._telling_cuts(pa.array([f"Page {digit} of the archive" for digit in range(10)]), 3) is None
+    assert line_dedup._telling_cuts(pa.array(["A line alone"]), 3) is None
