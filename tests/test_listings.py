@@ -1,5 +1,6 @@
 """Folders are listed, checked and read by tasks: the application holds no list that grows with their files."""
 
+import os
 import zlib
 
 import pytest
@@ -27,8 +28,8 @@ def folder(tmp_path):
 @pytest.fixture
 def listed_here(monkeypatch):
     """The sizes of the listings that this process makes. Tasks have their own `os`, and are not counted."""
-    sizes, scandir = [], storage.os.scandir
-    monkeypatch.setattr(storage.os, "scandir", lambda path: sizes.append(len(storage.os.listdir(path))) or scandir(path))
+    sizes, scandir = [], os.scandir
+    monkeypatch.setattr(os, "scandir", lambda path: sizes.append(len(os.listdir(path))) or scandir(path))
     return sizes
 
 
