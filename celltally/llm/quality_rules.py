@@ -9,6 +9,7 @@ print is told by its place: it is a short line that stands at the head or foot o
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]"""
-MENU_SEPARATORS = (" | ", " > ", " » ", " › ", " · ", " • ")
+MENU_SEPARATORS = "|>»›·•"
 
 # A label that points elsewhere: it trails off, or has an arrow that is not half of a pair of quotation marks.
 LINK = r"^\s*[«‹←][^»›]*$|^[^«‹]*(?:[»›→…]|\.\.\.)\s*$"
@@ -53,11 +54,15 @@ class QualityLimits:
     min_bodies: int = 10
 
 
-def _occurrences(text: Column, *parts: str) -> Column:
-    """How often `parts` occur. Plain replacement is many times faster than a regular expression."""
-    size = F.octet_length(text)
-    lost = [(size - F.octet_length(F.replace(text, F.lit(part)))) / len(part.encode()) for part in parts]
-    return sum(lost[1:], lost[0]).cast("long")
+def _marks(text: Column, characters: str) -> Column:
+    """How many of a text's characters are among `characters`."""
+    return F.regexp_count(text, F.lit(f"[{re.escape(characters)}]")).cast("long")
+
+
+def _separators(line: Column) -> Column:
+    """How often `MENU_SEPARATORS` stand between spaces. One scan clears most lines."""
+    spaced = [F.regexp_count(line, F.lit(f" {re.escape(mark)} ")) for mark in MENU_SEPARATORS]
+    return F.when(line.rlike(f" [{MENU_SEPARATORS}] "), sum(spaced[1:], spaced[0])).otherwise(0)
 
 
 def _total(items: Column, value: Callable[[Column], Column]) -> Column:
@@ -97,13 +102,12 @@ def _recurring_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
         return checkpoint(summarize(join_lookup(margins, recurring, ["wording"]), KEY, line_nos="collect_set(line_no)"))
 
 
-def _failed_rule(line: Column, recurs: Column, limits: QualityLimits) -> Column:
-    """The first of `RULES` that a line breaks, or null. Blank lines break none."""
-    size, separators = F.length(line), _occurrences(line, *MENU_SEPARATORS)
-    is_menu = separators >= F.greatest(size / limits.max_menu_item_length - 1, F.lit(1))
+def _failed_rule(line: Column, size: Column, recurs: Column, limits: QualityLimits) -> Column:
+    """The first of `RULES` that a line of `size` characters breaks, or null. Blank lines break none."""
+    is_menu = _separators(line) >= F.greatest(size / limits.max_menu_item_length - 1, F.lit(1))
     is_link = (size <= limits.max_menu_item_length) & line.rlike(LINK)
     is_small_print = recurs | (size <= limits.max_boilerplate_length) & line.rlike(COPYRIGHT_MARK)
-    is_noisy = 100 * (_occurrences(line, *SYMBOLS, "!", "?") - 1) > limits.max_mark_percent * size.cast("long")
+    is_noisy = 100 * (_marks(line, f"{SYMBOLS}!?") - 1) > limits.max_mark_percent * size.cast("long")
     return F.when(
         line.rlike(WORD),
         F.when(is_menu | is_link, "navigation")
@@ -122,7 +126,7 @@ def _window_hashes(words: Column) -> Column:
 
 def _repeated_words(windows: Column) -> Column:
     """How many words lie in windows that occur twice. Sorting brings equal windows together."""
-    ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
+    ordered = F.sort_array(F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("at")))
     twins = neighbours(ordered, lambda one, other: F.when(one.window == other.window, F.array(one.at, other.at)))
     starts = F.sort_array(F.flatten(F.array_compact(twins)))
     steps = neighbours(starts, lambda one, other: F.least(other - one, F.lit(REPEAT_WINDOW)))
@@ -135,8 +139,8 @@ def _figures(text: Column, words: Column, judged: Column) -> Column:
     failed = F.filter(judged, lambda line: line.rule.isNotNull())
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-        _occurrences(text, *SYMBOLS).alias("n_symbols"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _marks(text, SYMBOLS).alias("n_symbols"),
         let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         let(_window_hashes(words), _repeated_words).alias("n_repeat_words"),
         *((F.size(judged) - F.size(F.array_remove(judged.rule, rule))).alias(f"n_{rule}_lines") for rule in RULES),
@@ -162,7 +166,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     """
 
     def judge(line: Column, number: Column) -> Column:
-        rule = _failed_rule(line, F.array_contains("kept_text", number), limits)
+        rule = let(F.length(line), lambda size: _failed_rule(line, size, F.array_contains("kept_text", number), limits))
         return F.struct(line.alias("line"), rule.alias("rule"))
 
     # The line numbers wait in the column that the text will replace.
