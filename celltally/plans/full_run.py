@@ -16,6 +16,7 @@ from celltally.plans.clean import clean_chunks
 from celltally.plans.organism import Organism, StoredIndex
 from celltally.plans.quantify import publish_measures, quantify_chunks
 from celltally.plans.split import CHUNK_LIST, Split, split_fastq
+from celltally.plans.waves import samples_to_fill_a_wave
 from celltally.sinks.files import Mode, open_outputs
 from celltally.sinks.matrix import EXPRESSION_FILE, QC_FILE
 from celltally.sources.lines import read_lines
@@ -79,6 +80,7 @@ def fastq_to_matrix(
         # No sample had a usable chunk. The last stage would refuse an empty folder.
         (nothing,) = open_outputs([results], Mode.RESUME, job="quantify")
         return publish_measures(spark.createDataFrame([], MEASURES_SCHEMA), nothing)
-    measures = quantify_chunks(spark, cleaned, results, organism, analysis, Mode.RESUME)
+    wave_size = samples_to_fill_a_wave(spark, cleaned)
+    measures = quantify_chunks(spark, cleaned, results, organism, analysis, Mode.RESUME, samples_per_wave=wave_size)
     run.mark_complete()
     return measures

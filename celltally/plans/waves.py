@@ -27,10 +27,13 @@ from celltally.plans.organism import Organism, StoredIndex
 from celltally.sinks.table import REJECTED, StoredTable
 from celltally.sources.chunks import CHUNK_NAME, CheckedChunks, read_chunk_lines
 from celltally.sources.interval_list import read_interval_list
-from celltally.sources.lines import list_files, read_lines
+from celltally.sources.lines import current_files, list_files, read_lines
 
 SAMPLES_PER_WAVE = 4096
 
+# Every wave looks up the genome anew and aligns the reads that it shares with others again, so it should not be tiny.
+CHUNK_BYTES_PER_WAVE = 1 << 30
+
 LEDGER_SCHEMAS = {
     "chunks": "origin string, file_name string",
     "tallies": MEASURES_SCHEMA,
@@ -76,6 +79,13 @@ class Wave:
         return lines.where(F.col("file_name").between(self.first, self.last))
 
 
+def samples_to_fill_a_wave(spark: SparkSession, folder: str) -> int:
+    """How many of a folder's samples hold `CHUNK_BYTES_PER_WAVE` on average; at least `SAMPLES_PER_WAVE`."""
+    files, sample = current_files(spark, folder), f"regexp_extract(file_name, {CHUNK_NAME}, 1)"
+    samples, size = files.selectExpr(f"count(DISTINCT {sample})", "greatest(sum(size), 1)").first()
+    return max(SAMPLES_PER_WAVE, min(samples * CHUNK_BYTES_PER_WAVE // size, samples))
+
+
 def plan_waves(files: DataFrame, samples_per_wave: int | None) -> Iterator[Wave]:
     """Deal the `file_name`s into waves by their sample, in text order; all into one if there is no size."""
     if samples_per_wave is not None and samples_per_wave < 1:
