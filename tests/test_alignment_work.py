@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from celltally.core.joins import BROADCAST_BYTES_SETTING, may_broadcast
 from celltally.functions import chaining
 from celltally.functions.stretches import Stretch
 from celltally.operators.alignment import local
-from tests.test_planted import bases, spliced
+from celltally.queries.genome import align_with_indels
+from tests.helpers import session_settings
+from tests.test_planted import bases, changed, spliced, study_of_reads
 
 
 def chained(contig, read, starts):
@@ -28,3 +31,25 @@ def test_an_insertion_is_found_wherever_a_window_ends(monkeypatch, window):
     monkeypatch.setattr(chaining, "WINDOW", window)
     contig = bases(1, 500)
     assert chained(contig, contig[100:330] + "N" * 40 + contig[330:430], [60, 100]) == ["230M40I100M"]
+
+
+def test_only_reads_with_a_frequent_seed_get_a_second_look(spark, tmp_path, monkeypatch):
+    unique, unit, seen, unproven = bases(1, 2000), bases(2, 60), [], local._unproven
+
+    def counting_unproven(seeds, *more):
+        seen.append(seeds.select("seq").distinct().count())
+        return unproven(seeds, *more)
+
+    monkeypatch.setattr(local, "_unproven", counting_unproven)
+    reads = [[changed(unique[start : start + 70], 30)] for start in range(500, 600)]
+    folder = study_of_reads(tmp_path, {"c": unique, "copies": ("N" * 30).join([unit] * 40)}, [*reads, [unit]])
+    for settings in ({}, {BROADCAST_BYTES_SETTING: "0"}):
+        with session_settings(spark, settings):
+            hits = align_with_indels(spark, folder).orderBy("line_no").select("pos", "nh").collect()
+        assert hits == [*((start + 1, 1) for start in range(500, 600)), (None, 11)]
+    assert seen == [1, 1]
+
+
+def test_an_index_that_would_crowd_the_heap_is_not_broadcast(spark):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(1 << 40)}):
+        assert may_broadcast(spark.range(1), 1 << 20) and not may_broadcast(spark.range(1), 1 << 30)
