@@ -81,6 +81,6 @@ def fastq_to_matrix(
         (nothing,) = open_outputs([results], Mode.RESUME, job="quantify")
         return publish_measures(spark.createDataFrame([], MEASURES_SCHEMA), nothing)
     wave_size = samples_to_fill_a_wave(spark, cleaned)
-    measures = quantify_chunks(spark, cleaned, results, organism, analysis, Mode.RESUME, samples_per_wave=wave_size)
+    measures = quantify_chunks(spark, cleaned, results, organism, analysis, Mode.RESUME, None, wave_size)
     run.mark_complete()
     return measures
