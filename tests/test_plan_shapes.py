@@ -100,3 +100,13 @@ def test_a_stored_index_is_probed_where_it_lies(spark, odd, plan_of, monkeypatch
     probed += rf"(?:\2 *\+- (?:Project|Filter) .*\n)*\2 *\+- {scan}.*Bucketed: true)"
     assert len(re.findall(scan, "".join(plans))) == len(re.findall(probed, "".join(plans))) >= 5
     assert spark.catalog.listTables() == []
+
+
+def test_seeds_meet_a_small_index_without_being_shuffled(spark, odd, plan_of, monkeypatch):
+    study, plans = Study(spark, odd.folder), []
+    mates, targets = Mates.of(study.reads()), study.organism().targets(spark, "genome")
+    checkpoint = type(mates.rows).checkpoint
+    monkeypatch.setattr(type(mates.rows), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    place(mates, targets)
+    (seeding,) = [plan for plan in plans if "to_beat" in plan]
+    assert keyed_shuffles(seeding) == ["seq", "seq"]
